@@ -173,7 +173,7 @@ def status_check_run(
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
     attempt = _open_attempt(output, run_date)
     inputs.lines = attempt.screen("watchlist", watchlist_lines(inputs, watchlist))
-    work = attempt.screen("worklist", inputs.worklist().select(*_WORK, unready_reason().alias("reason")))
+    work = attempt.screen("worklist", inputs.worklist().select(*WORK_COLUMNS, unready_reason().alias("reason")))
 
     items, failures = _extract_all(inputs, work, attempt)
     stored = output.save(f"price_items/run_date={run_date}", items, sort_by=["spider", "sic"])

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from html import unescape
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -132,36 +133,38 @@ def _leave_out(events: Iterable[Event], names: frozenset[str], div_id: str | Non
             yield event
 
 
-def _shorten_tables(events: list[Event], head: int) -> Iterator[Event]:
+def _shorten_tables(events: list[Event], head: int) -> list[Event]:
     """In a table with more than ``head`` rows of its own, keep nothing but the rows at its ends."""
-    tables, n_rows, place_of_row = [], Counter(), {}
+    open_tables, n_rows = [], Counter()
     for position, (kind, name, _) in enumerate(events):
         if name == "table":
-            tables.append(position) if kind == OPEN else tables.pop()
-        elif name == "tr" and kind == OPEN and tables:
-            place_of_row[position] = tables[-1], n_rows[tables[-1]]
-            n_rows[tables[-1]] += 1
-
-    shown, table_shown, enclosing = True, {}, []
+            open_tables.append(position) if kind == OPEN else open_tables.pop()
+        elif name == "tr" and kind == OPEN and open_tables:
+            n_rows[open_tables[-1]] += 1
+    if max(n_rows.values(), default=0) <= head:
+        return events
+
+    # A long table collects each of its rows apart; ``rows`` is None in and outside all other tables.
+    kept, rows, enclosing = [], None, []
     for position, event in enumerate(events):
         kind, name, _ = event
-        if name != "table" and name != "tr":
-            tag_shown = shown
-        elif kind == CLOSE:
-            tag_shown, shown = enclosing.pop()
+        if name == "table" and kind == OPEN:
+            kept.append(event)
+            enclosing.append((kept, rows))
+            kept, rows = ([], []) if n_rows[position] > head else (kept, None)
+        elif name == "table":
+            ends = rows[:head] + rows[head:][-TAIL_ROWS:] if rows else []
+            kept, rows = enclosing.pop()
+            kept.extend(chain(*ends, [event]))
+        elif name != "tr" or rows is None:
+            kept.append(event)
+        elif kind == OPEN:
+            enclosing.append((kept, rows))
+            rows.append(kept := [event])
         else:
-            tag_shown = content_shown = shown
-            if name == "table":
-                table_shown[position] = shown
-                content_shown = shown and n_rows[position] <= head
-            elif position in place_of_row:
-                table, row = place_of_row[position]
-                if n_rows[table] > head:
-                    tag_shown = content_shown = table_shown[table] and not head <= row < n_rows[table] - TAIL_ROWS
-            enclosing.append((tag_shown, shown))
-            shown = content_shown
-        if tag_shown:
-            yield event
+            kept.append(event)
+            kept, rows = enclosing.pop()
+    return kept
 
 
 def _outline(events: list[Event], parts: Sequence[str]) -> dict:
