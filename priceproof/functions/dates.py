@@ -5,52 +5,49 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from priceproof.functions.text import strip, swap
-
-MONTHS = (
-    "january february march april may june july august september october november december"
-).split()
-
-# The accepted spellings. The last one, ISO 8601, may be followed by a time.
-DATE_FORMS = (
-    "{month}/{day}/{year}",
-    "{year}/{month}/{day}",
-    "{month_name} {day}, {year}",
-    "{day} {month_name} {year}",
-    "{day}-{month_name}-{year}",
-    "{year}-{month}-{day}(?:[T ].*)?",
+from priceproof.functions.text import padded_pattern, swap
+
+MONTHS = "january february march april may june july august september october november december".split()
+
+_YEAR, _NUMBER = "((?!0000)[0-9]{4})", "([0-9][0-9]?)"
+# A month's name, short or in full, of which the first three letters are captured.
+_NAME = "(?i:({})(?:{})?)".format(
+    "|".join(month[:3] for month in MONTHS), "|".join(f"(?<={month[:3]}){month[3:]}" for month in MONTHS)
 )
 
+# The accepted spellings, each with the order that makes year-month-day of it.
+_NUMERIC_FORMS = {
+    f"{_NUMBER}/{_NUMBER}/{_YEAR}": "$3-$1-$2",
+    f"{_YEAR}-{_NUMBER}-{_NUMBER}(?s:[T ].*)?": "$1-$2-$3",
+    f"{_YEAR}/{_NUMBER}/{_NUMBER}": "$1-$2-$3",
+}
+_NAMED_FORMS = {
+    f"{_NAME} {_NUMBER}, {_YEAR}": "$3-$1-$2",
+    rf"{_NUMBER}([ -]){_NAME}\2{_YEAR}": "$4-$3-$1",
+}
+
 _MICROS_PER_DAY = 86_400_000_000
 _FIRST_MONDAY = dt.date(1970, 1, 5)
 
 
-def _date_rewrite() -> tuple[str, str]:
-    """A pattern and replacement that turn every form into year-month-day and other text into "--"."""
-    abbreviations = "|".join(month[:3] for month in MONTHS)
-    endings = "|".join(f"(?<={month[:3]}){month[3:]}" for month in MONTHS)
-    forms = "|".join(
-        form.format(
-            year=f"(?<y{n}>(?!0000)[0-9]{{4}})",
-            month=f"(?<m{n}>[0-9][0-9]?)",
-            month_name=f"(?i:(?<m{n}>{abbreviations})(?:{endings})?)",
-            day=f"(?<d{n}>[0-9][0-9]?)",
-        )
-        for n, form in enumerate(DATE_FORMS)
-    )
-    replacement = "-".join("".join(f"${{{field}{n}}}" for n in range(len(DATE_FORMS))) for field in "ymd")
-    return rf"(?s)\A(?:{forms}|.*)\z", replacement
-
-
 def parse_date(text: Column | str) -> Column:
-    """The date as written in one of ``DATE_FORMS``. Anything else, or an impossible date, is null.
+    """The date as written; null for an impossible date or any other text.
 
-    A missing year is never filled in, so the result does not depend on the day the job runs.
+    Accepts 3/7/2025 (month first), 2025-03-07 with or without a time, 2025/03/07, Mar 7, 2025,
+    7 Mar 2025 and 7-Mar-2025. A missing year is never filled in, so the result does not depend on
+    the day the job runs.
     """
-    ordered = F.lower(F.regexp_replace(strip(text), *_date_rewrite()))
+
+    def reordered(forms: dict[str, str]) -> Column:
+        patterns = ((padded_pattern(form), order) for form, order in forms.items())
+        return F.coalesce(
+            *(F.when(F.regexp_like(text, F.lit(form)), F.regexp_replace(text, form, order)) for form, order in patterns)
+        )
+
+    named = F.lower(reordered(_NAMED_FORMS))
     for number, month in enumerate(MONTHS, start=1):
-        ordered = swap(ordered, month[:3], str(number))
-    return ordered.try_cast("date")
+        named = swap(named, month[:3], str(number))
+    return F.coalesce(reordered(_NUMERIC_FORMS), named).try_cast("date")
 
 
 def time_slot(timestamp: Column | str, micros: int) -> Column:

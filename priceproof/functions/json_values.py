@@ -7,7 +7,7 @@ the very mistakes that a check of model replies has to catch.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from priceproof.functions.prices import PLAIN_NUMBER
+_PLAIN_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
 
 def strict_json(text: Column | str) -> Column:
@@ -35,7 +35,7 @@ def json_string(value: Column) -> Column:
 def json_number(value: Column) -> Column:
     """A JSON number, or a string that holds a plain decimal number, as a double; else null."""
     kind = F.schema_of_variant(value)
-    is_number = F.when(kind == "STRING", value.cast("string").rlike(PLAIN_NUMBER)).otherwise(kind != "BOOLEAN")
+    is_number = F.when(kind == "STRING", value.cast("string").rlike(_PLAIN_NUMBER)).otherwise(kind != "BOOLEAN")
     return F.when(is_number, value.try_cast("double"))
 
 

@@ -1,14 +1,11 @@
 """Printed price cells, the choice between them, and the one price that stands for a list."""
 
-from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from priceproof.functions.text import strip, swap
-
 # The ways of quoting a price, most preferred first, with the columns that each needs.
 PRICE_BASES = {
     "thirds": ("top_third", "bottom_third"),
@@ -21,26 +18,27 @@ PRICE_COLUMNS = tuple(column for columns in PRICE_BASES.values() for column in c
 # The price of a product that is listed without a quote.
 NO_PRICE = 0.0
 
-PLAIN_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
-
+# A decimal number, once dollar signs, commas and the white space around it are taken away.
+_PRINTED_NUMBER = (
+    r"\A[$,\p{IsWhite_Space}]*+-?[$,]*+[0-9][0-9$,]*+(?:\.[$,]*+[0-9][0-9$,]*+)?[$,\p{IsWhite_Space}]*+\z"
+)
 
-def parse_price(cell: Column | str) -> Column:
-    """The number in a cell such as " $1,204.50"; null for "-", "n/a", ranges and the like."""
-    digits = strip(swap(swap(cell, "$"), ","))
-    return F.when(digits.rlike(PLAIN_NUMBER), digits.try_cast("double"))
 
+def choose_quote() -> Column:
+    """A struct of ``basis`` and ``prices`` for the first basis whose ``PRICE_COLUMNS`` all hold a number.
 
-def choose_quote(numbers: Mapping[str, Column]) -> Column:
-    """A struct of ``basis`` and ``prices`` for the first basis whose numbers are all there."""
+    " $1,204.50" is a number; "-", "n/a" and ranges are not. Only the chosen cells are converted.
+    """
     quotes = []
     for basis, columns in PRICE_BASES.items():
-        values = [numbers[column] for column in columns]
-        quotes.append(F.when(reduce(and_, (value.isNotNull() for value in values)), _quote(basis, values)))
+        are_numbers = reduce(and_, (F.col(column).rlike(_PRINTED_NUMBER) for column in columns))
+        numbers = [F.regexp_replace(column, "[^-.0-9]", "").try_cast("double") for column in columns]
+        quotes.append(F.when(are_numbers, _quote(basis, numbers)))
     return F.coalesce(*quotes, _quote("none", [F.lit(NO_PRICE)]))
 
 
-def _quote(basis: str, values: list[Column]) -> Column:
-    return F.struct(F.lit(basis).alias("basis"), F.array(*values).alias("prices"))
+def _quote(basis: str, prices: list[Column]) -> Column:
+    return F.struct(F.lit(basis).alias("basis"), F.array(*prices).alias("prices"))
 
 
 def single_price(prices: Column | str) -> Column:

@@ -11,10 +11,17 @@ WHITE_SPACE = (
 
 _WORD_CHARACTER = r"[\p{L}\p{N}]"
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
-_TOKEN = r"[\p{L}\p{N}]+|\P{IsWhite_Space}"
+_PUNCTUATION = r"[^ \p{L}\p{N}]"
+# Without these, one character per token is left. Counting matches instead would copy every token.
+_ALL_BUT_TOKEN_ENDS = r"[\p{L}\p{N}]+(?=[\p{L}\p{N}])|\p{IsWhite_Space}+"
 _SIX_DIGITS = r"(?<![\p{L}\p{N}_])[0-9]{6}(?![\p{L}\p{N}_])"
 
 
+def padded_pattern(pattern: str) -> str:
+    """A regular expression for a whole text that matches ``pattern`` once it is stripped."""
+    return rf"\A\p{{IsWhite_Space}}*+(?:{pattern})\p{{IsWhite_Space}}*+\z"
+
+
 def strip(text: Column | str) -> Column:
     """The text without white space at its ends; unlike ``trim``, this covers tabs and no-break spaces."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -56,13 +63,15 @@ def product_key(*texts: Column | str) -> Column:
     Two descriptions get the same key if they differ only in case, punctuation or word order.
     One word more or less is another product. The key of null is empty text.
     """
-    spelled_out = F.regexp_replace(phrase(F.concat_ws(" ", *texts)), "fzn(?<![^ ]fzn)(?![^ ])", "frozen")
-    return F.concat_ws(" ", F.sort_array(F.array_distinct(F.split(spelled_out, " "))))
+    spaced = F.lower(F.regexp_replace(F.concat_ws(" ", F.lit(""), *texts, F.lit("")), _PUNCTUATION, " "))
+    # Twice, because neighbouring occurrences share a space.
+    spelled_out = swap(swap(spaced, " fzn ", " frozen "), " fzn ", " frozen ")
+    return F.ltrim(F.concat_ws(" ", F.sort_array(F.array_distinct(F.split(F.trim(spelled_out), " ")))))
 
 
 def count_tokens(text: Column | str) -> Column:
     """The number of words plus other visible characters, an estimate of model tokens; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(_TOKEN)), F.lit(0)).cast("bigint")
+    return F.zeroifnull(F.length(F.regexp_replace(text, _ALL_BUT_TOKEN_ENDS, ""))).cast("bigint")
 
 
 def six_digit_code(text: Column | str) -> Column:

@@ -101,9 +101,9 @@ def match_grids(worklist: DataFrame, grids: DataFrame) -> DataFrame:
     return matched.withColumn("reason", F.coalesce(unready_reason(), missing, _unmatched_reason()))
 
 
-def match_feed(worklist: DataFrame, usable_rows: DataFrame) -> DataFrame:
+def match_feed(worklist: DataFrame, dated_rows: DataFrame) -> DataFrame:
     """Give each worklist row the newest matching row of its tabulated report, or a ``reason``."""
-    matched = skew_join(as_listings(worklist), listings.newest_rows(usable_rows), listings.LISTING, "left")
+    matched = skew_join(as_listings(worklist), listings.newest_rows(dated_rows), listings.LISTING, "left")
     return matched.withColumn("reason", F.coalesce(unready_reason(), _unmatched_reason()))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from priceproof.functions.arrays import skip
 from priceproof.functions.dates import parse_date
-from priceproof.functions.prices import PRICE_COLUMNS, choose_quote, parse_price
+from priceproof.functions.prices import PRICE_COLUMNS, choose_quote
 from priceproof.functions.text import has_word, product_key, strip, swap
 from priceproof.operators.relational import computed_once
 
@@ -89,10 +89,9 @@ def grid_listings(grids: DataFrame, keep: Sequence[str]) -> DataFrame:
         "col_ix",
         product_key("table_name", "product", "frequency").alias("listing_key"),
         computed_once(price_date=F.coalesce("report_date", parse_date("printed_date"))),
-        *(parse_price(column).alias(column) for column in PRICE_COLUMNS),
+        choose_quote()["prices"].alias("prices"),
     )
-    prices = choose_quote({column: F.col(column) for column in PRICE_COLUMNS})["prices"]
-    return typed.where("price_date IS NOT NULL").withColumn("prices", prices).drop(*PRICE_COLUMNS)
+    return typed.where("price_date IS NOT NULL")
 
 
 def _with_layout(grids: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceproof.functions.dates import parse_date, weekday_date, weekday_number
-from priceproof.functions.prices import NO_PRICE, PRICE_COLUMNS, choose_quote, parse_price, single_price
+from priceproof.functions.prices import NO_PRICE, PRICE_COLUMNS, choose_quote, single_price
 from priceproof.functions.text import has_word, product_key, strip
 from priceproof.operators.ordered import SlicedWindow
 from priceproof.operators.relational import computed_once, last_per_key, skew_join
@@ -18,51 +18,50 @@ REPORT = ["spider", "report_url"]
 LISTING = [*REPORT, "listing_key"]
 ARRIVAL = ["landed_at", "row_id"]
 
+# How a product is printed. That stays the same day after day, so reducing rows by it saves making most keys.
+_SPELLING = ["table_name", "product", "frequency"]
 
-def type_rows(price_rows: DataFrame) -> DataFrame:
-    """Give each row its product's key, its date and its preferred prices. Redeliveries stay.
 
-    Rows without a product or a readable date get a ``reason``.
-    """
-    kept = ["row_id", *REPORT, "landed_at"]
-    parsed = price_rows.select(
-        *kept,
-        "product",
-        product_key("table_name", "product", "frequency").alias("listing_key"),
-        computed_once(price_date=parse_date("report_date")),
-        *(parse_price(name).alias(name) for name in PRICE_COLUMNS),
-    )
-    quoted = parsed.withColumn("quote", choose_quote({name: F.col(name) for name in PRICE_COLUMNS}))
-    return quoted.select(
-        *kept,
-        "listing_key",
+def date_rows(price_rows: DataFrame) -> DataFrame:
+    """Add ``price_date``. Rows without a product or a readable date get a ``reason``."""
+    reason = F.when(~has_word("product"), "no product").when(F.isnull("price_date"), "no readable date")
+    return price_rows.select("*", computed_once(price_date=parse_date("report_date"))).withColumn("reason", reason)
+
+
+def type_rows(dated: DataFrame) -> DataFrame:
+    """Replace the printed cells of dated rows by the product's key and its preferred prices. Redeliveries stay."""
+    return dated.withColumn("quote", choose_quote()).select(
+        "row_id",
+        *REPORT,
+        "landed_at",
+        product_key(*_SPELLING).alias("listing_key"),
         "price_date",
         "quote.basis",
         "quote.prices",
         single_price("quote.prices").alias("price"),
-        F.when(~has_word("product"), "no product").when(F.isnull("price_date"), "no readable date").alias("reason"),
+        *{"reason"}.intersection(dated.columns),
     )
 
 
-def distinct_products(price_rows: DataFrame, by_table: bool = False) -> DataFrame:
-    """The distinct listings that have a usable row; with ``by_table``, once per ``table_key``.
-
-    A product is printed the same way day after day, so keys are made of distinct spellings only.
-    """
-    spellings = (
-        price_rows.groupBy(*REPORT, "table_name", "product", "frequency")
-        .agg(F.count(parse_date("report_date")).alias("n_dated"))
-        .where((F.col("n_dated") > 0) & has_word("product"))
-    )
-    keys = [product_key("table_name", "product", "frequency").alias("listing_key")]
+def distinct_products(dated: DataFrame, by_table: bool = False) -> DataFrame:
+    """The distinct listings of usable dated rows; with ``by_table``, once per ``table_key``."""
+    keys = [product_key(*_SPELLING).alias("listing_key")]
     if by_table:
         keys.append(product_key("table_name").alias("table_key"))
+    # The count keeps the optimizer from folding the two reductions into one that makes a key per row.
+    spellings = dated.groupBy(*REPORT, *_SPELLING).count().where("count > 0")
     return spellings.select(*REPORT, *keys).distinct()
 
 
-def newest_rows(usable: DataFrame) -> DataFrame:
-    """Per listing, the last delivered row of its newest date."""
-    return last_per_key(usable, LISTING, ["price_date", *ARRIVAL], ["prices"])
+def newest_rows(dated: DataFrame) -> DataFrame:
+    """Per listing of usable dated rows, the last delivered row of its newest date. Only those rows are typed."""
+    by_spelling = last_per_key(dated, [*REPORT, *_SPELLING], ["price_date", *ARRIVAL], PRICE_COLUMNS)
+    return keep_newest(type_rows(by_spelling))
+
+
+def keep_newest(typed: DataFrame) -> DataFrame:
+    """Like ``newest_rows``, for rows that are typed already."""
+    return last_per_key(typed, LISTING, ["price_date", *ARRIVAL], ["prices"])
 
 
 def final_rows(usable: DataFrame) -> DataFrame:

@@ -107,22 +107,29 @@ def found_paths(answers: DataFrame, targets: Sequence[str]) -> DataFrame:
 def word_matching_locator(instructions: str, message: str) -> str:
     """A stand-in for a language model that needs no network.
 
-    For each description it picks the first control whose text and attribute values hold all its words.
+    For each description it picks the first control whose text, name and id hold all its words. The
+    path describes that control rather than counting to it, so one found in a chunk holds for the page.
     """
     asked, _, markup = message.partition(MESSAGE_SEPARATOR)
-    controls, open_controls, counts = [], [], {}
+    controls, open_controls = [], []
     for kind, name, value in page_events(markup):
-        if kind == TEXT and open_controls:
-            open_controls[-1].update(_plain_words(value))
-        elif kind == OPEN and name in CONTROLS:
-            counts[name] = counts.get(name, 0) + 1
+        if kind == OPEN and name in CONTROLS:
+            labels = {key: text for key, text in parse_attributes(value).items() if key in ("name", "id")}
             role = {"a": "link", "button": "button"}.get(name, "field")
-            open_controls.append({role} | _plain_words(" ".join(parse_attributes(value).values())))
-            controls.append((f"(//{name})[{counts[name]}]", open_controls[-1]))
+            path = [f"//{name}", *(f"[@{key}='{text}']" for key, text in labels.items() if "'" not in text)]
+            open_controls.append((path, _plain_words(" ".join([role, *labels.values()]))))
+            controls.append(open_controls[-1])
         elif kind == CLOSE and name in CONTROLS:
             open_controls.pop()
-    wanted = {target: _plain_words(target) for target in json.loads(asked)}
-    return json.dumps({target: next((path for path, has in controls if words <= has), NOT_FOUND) for target, words in wanted.items()})
+        elif kind == TEXT and open_controls:
+            path, words = open_controls[-1]
+            path.extend(f"[contains(., '{piece.strip()}')]" for piece in value.split("'") if piece.strip())
+            words.update(_plain_words(value))
+
+    def locate(target: str) -> str:
+        return next(("".join(path) for path, words in controls if _plain_words(target) <= words), NOT_FOUND)
+
+    return json.dumps({target: locate(target) for target in json.loads(asked)})
 
 
 def _plain_words(text: str) -> set[str]:

@@ -72,24 +72,34 @@ def report_rows(comparison: DataFrame) -> DataFrame:
 
 def scorecard(comparison: DataFrame) -> DataFrame:
     """Count the report's rows by status per source and frequency, per source, and in total."""
-    priority, weight = F.col("priority"), F.expr("n_lines * n_items * n_stored")
+    priority = F.col("priority")
 
     def n_rows(condition: Column) -> Column:
-        return F.sum(F.when(condition, weight).otherwise(0))
-
+        return F.sum(F.when(condition, F.col("weight")).otherwise(0))
+
+    weighted = comparison.selectExpr(
+        "spider",
+        "lower(price_frequency) AS price_frequency",
+        "priority",
+        "datediff(price_date, end_date) AS days_behind",
+        "n_lines * n_items * n_stored AS weight",
+    )
+    # A rollup of no rows has no total, so one weightless row always takes part.
+    weightless = comparison.sparkSession.range(1, numPartitions=1).toDF("weight")
     grain = F.when(F.grouping("spider") == 1, "total").when(F.grouping("price_frequency") == 1, "source")
     counted = (
-        comparison.withColumn("price_frequency", F.lower("price_frequency"))
+        weighted.unionByName(weightless, allowMissingColumns=True)
         .rollup("spider", "price_frequency")
         .agg(
             grain.otherwise("frequency").alias("grain"),
-            F.sum(weight).alias("n_rows"),
+            F.sum("weight").alias("n_rows"),
             n_rows(status.needs_attention("priority")).alias("n_attention"),
             n_rows(priority == status.ALL_GOOD).alias("n_good"),
             n_rows(priority == status.NOTHING_EXTRACTED).alias("n_nothing"),
             n_rows(priority == status.BUNDLE).alias("n_bundle"),
-            F.max(F.datediff("price_date", "end_date")).alias("max_days_behind"),
+            F.max("days_behind").alias("max_days_behind"),
         )
+        .where("n_rows > 0 OR grain = 'total'")
     )
     return counted.select("grain", *(name for name in counted.columns if name != "grain"))
 

@@ -48,7 +48,7 @@ def _in_downloads() -> Column:
 
 
 def _from_feeds(inputs: Inputs, work: DataFrame, output: Output) -> DataFrame:
-    matched = extraction.match_feed(work, inputs.usable_rows)
+    matched = extraction.match_feed(work, inputs.dated_rows)
     return output.screen("items", matched.select(*_ITEM, "row_id", "work_key", "extract_spec", "reason"))
 
 
@@ -233,5 +233,5 @@ def stored_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the model's answers with extraction by rule, to find series where one of them is wrong."""
     inputs = Inputs(spark, data_dir)
-    by_rule = extraction.match_feed(inputs.ready_feed_rows(), inputs.usable_rows)
+    by_rule = extraction.match_feed(inputs.ready_feed_rows(), inputs.dated_rows)
     return extraction.agreement(by_rule, replies.latest_items(inputs.items(), ["spider", "sic"]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from priceproof.functions.dates import utc_day, within_utc_days
 from priceproof.operators import catalog, listings, replies, worklist
 from priceproof.sources.output import accepted
-from priceproof.sources.tables import read_documents, read_table
+from priceproof.sources.tables import read_for_parsing, read_table
 
 
 class Inputs:
@@ -30,17 +30,21 @@ class Inputs:
     def replies(self) -> DataFrame:
         return self.table("model_replies")
 
+    @cached_property
+    def price_rows(self) -> DataFrame:
+        return read_for_parsing(self.spark, self.data_dir, "price_rows")
+
     @cached_property
     def captures(self) -> DataFrame:
-        return read_documents(self.spark, self.data_dir, "page_captures")
+        return read_for_parsing(self.spark, self.data_dir, "page_captures")
 
     @cached_property
     def downloads(self) -> DataFrame:
-        return read_documents(self.spark, self.data_dir, "downloads")
+        return read_for_parsing(self.spark, self.data_dir, "downloads")
 
     @cached_property
     def messages(self) -> DataFrame:
-        return read_documents(self.spark, self.data_dir, "mail_messages")
+        return read_for_parsing(self.spark, self.data_dir, "mail_messages")
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -84,16 +88,22 @@ class Inputs:
 
     def checked_items(self, run_dates: list[dt.date] | None = None) -> DataFrame:
         """``replies.price_items`` of the given run dates, or of all."""
+        received = read_for_parsing(self.spark, self.data_dir, "model_replies")
         if run_dates is None:
-            return replies.price_items(self.replies)
+            return replies.price_items(received)
         in_span = within_utc_days("replied_at", min(run_dates), max(run_dates)) if run_dates else F.lit(False)
-        return replies.price_items(self.replies.where(in_span & utc_day("replied_at").isin(run_dates)))
+        return replies.price_items(received.where(in_span & utc_day("replied_at").isin(run_dates)))
 
     def items(self, run_dates: list[dt.date] | None = None) -> DataFrame:
         """The items of the valid price replies."""
         return accepted(self.checked_items(run_dates)).drop("body")
 
+    @cached_property
+    def dated_rows(self) -> DataFrame:
+        """The price rows that have a product and a date, as printed, redeliveries included."""
+        return accepted(listings.date_rows(self.table("price_rows")))
+
     @cached_property
     def usable_rows(self) -> DataFrame:
-        """The typed price rows that have a product and a date, redeliveries included."""
-        return accepted(listings.type_rows(self.table("price_rows")))
+        """The same rows, typed."""
+        return listings.type_rows(accepted(listings.date_rows(self.price_rows)))

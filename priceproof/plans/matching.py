@@ -9,7 +9,7 @@ from priceproof.sources.folders import materialize
 
 def _products(inputs: Inputs, by_table: bool = False) -> DataFrame:
     """The distinct listings, stored because the joins read them several times and they are few next to the rows."""
-    return materialize(listings.distinct_products(inputs.table("price_rows"), by_table))
+    return materialize(listings.distinct_products(inputs.dated_rows, by_table))
 
 
 def match_specs_closest(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:

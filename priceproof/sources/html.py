@@ -34,7 +34,8 @@ VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param s
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*"""
 _MARKUP = re.compile(
-    rf"""<(?: (?i:script(?=[\s/>]){_ATTRIBUTES}.*?(?:</script(?=[\s/>])[^>]*|\Z))
+    rf"""<(?: td>([^<]*+(?:</td><td>[^<]*+(?=</td>))*+)</td(?=>)
+            | (?i:script(?=[\s/>]){_ATTRIBUTES}.*?(?:</script(?=[\s/>])[^>]*|\Z))
             | (?i:style(?=[\s/>]){_ATTRIBUTES}.*?(?:</style(?=[\s/>])[^>]*|\Z))
             | (/?[A-Za-z][^\s/>]*)({_ATTRIBUTES})
             | !--.*?(?:--(?=>)|\Z)
@@ -44,8 +45,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _CLOSED_ENTITY = re.compile(r"&#?\w+;")
 
-OPEN, CLOSE, TEXT = range(3)
-Event = tuple[int, str, str]
+# Most of a price page is runs of cells without attributes or markup. Each run is one CELLS event.
+OPEN, CLOSE, TEXT, CELLS = range(4)
+Event = tuple[int, str, str | list[str]]
 
 
 def read_page(
@@ -67,7 +69,7 @@ def read_page(
     def parse_html(page: str | None, names: list[str] | None, head: int | None) -> dict | None:
         if page is None:
             return None
-        events = page_events(page)
+        events = _events(page)
         if head and trim_first:
             events = _shorten_tables(list(events), head)
         events = _leave_out(events, frozenset(names or ()), dropped_div)
@@ -81,17 +83,30 @@ def read_page(
 
 
 def page_events(page: str) -> Iterator[Event]:
-    """Yield balanced (kind, tag name, attributes or text) events.
+    """Yield balanced (OPEN, CLOSE or TEXT; tag name; attributes or text) events."""
+    return _cell_by_cell(_events(page))
 
-    An end tag closes the nearest open element of its name and all inside it, or is ignored.
-    """
+
+def _cell_by_cell(events: Iterable[Event]) -> Iterator[Event]:
+    for event in events:
+        if event[0] == CELLS:
+            for text in event[2]:
+                yield from ((OPEN, "td", ""), (TEXT, "", text), (CLOSE, "td", ""))
+        else:
+            yield event
+
+
+def _events(page: str) -> Iterator[Event]:
+    """An end tag closes the nearest open element of its name and all inside it, or is ignored."""
     tokens = iter(_MARKUP.split(page))
     if text := next(tokens):
         yield TEXT, "", unescape(text)
     stack, n_open = [], {}
-    for tag, attributes, text in zip(tokens, tokens, tokens):
+    for cells, tag, attributes, text in zip(tokens, tokens, tokens, tokens):
         if tag is None:
-            pass
+            if cells is not None:
+                texts = cells.split("</td><td>")
+                yield CELLS, "", list(map(unescape, texts)) if "&" in cells else texts
         elif tag[0] != "/":
             name = tag.lower()
             yield OPEN, name, attributes
@@ -170,11 +185,11 @@ def _shorten_tables(events: list[Event], head: int) -> list[Event]:
 def _outline(events: list[Event], parts: Sequence[str]) -> dict:
     outline = _pieces_and_tables(events)
     if "links" in parts:
-        outline["links"] = _links(events)
+        outline["links"] = _links(_cell_by_cell(events))
     if "tags" in parts:
-        outline["tags"] = [name for kind, name, _ in events if kind == OPEN]
+        outline["tags"] = [name for kind, name, _ in _cell_by_cell(events) if kind == OPEN]
     if "markup" in parts:
-        outline["markup"] = "".join(_written(*event) for event in events)
+        outline["markup"] = "".join(_written(*event) for event in _cell_by_cell(events))
     return outline
 
 
@@ -185,6 +200,12 @@ def _pieces_and_tables(events: list[Event]) -> dict:
         if kind == TEXT:
             if piece := text.strip(WHITE_SPACE):
                 pieces.append(piece)
+        elif kind == CELLS:
+            stripped = [cell.strip(WHITE_SPACE) for cell in text]
+            pieces.extend(filter(None, stripped))
+            if open_rows:
+                open_rows[-1][0].extend(stripped)
+                open_rows[-1][1].extend([False] * len(stripped))
         elif (name == "td" or name == "th") and open_rows:
             cells, is_header = open_rows[-1]
             if kind == OPEN:
@@ -211,7 +232,7 @@ def _pieces_and_tables(events: list[Event]) -> dict:
     return {"pieces": pieces, "tables": tables}
 
 
-def _links(events: list[Event]) -> list[tuple]:
+def _links(events: Iterable[Event]) -> list[tuple]:
     links, open_links, table_depth = [], [], 0
     for kind, name, value in events:
         if kind == TEXT:

@@ -34,7 +34,11 @@ SCHEMAS = {
         is_match BOOLEAN""",
 }
 
-_ROW_GROUP_BYTES = 128 << 20
+# Below this many bytes per core a scan leaves cores idle: the least split for rows, a row group for documents.
+_ROW_BYTES_PER_CORE = 4 << 20
+_DOCUMENT_BYTES_PER_CORE = 128 << 20
+# Less than this is not worth a task.
+_MIN_TASK_BYTES = 128 << 10
 
 
 def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
@@ -50,14 +54,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_folder(spark, data_dir, name).path)
 
 
-def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of pages, files or messages, which cost far more to parse than to move.
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows cost far more to parse than to move.
 
-    A table too small to give every core a row group is dealt out by its id. Larger ones are
-    parsed where they are read.
+    A table too small to keep every core busy is dealt out by its id. Larger ones are parsed where
+    they are read.
     """
-    documents = read_table(spark, data_dir, name)
+    rows, size = read_table(spark, data_dir, name), table_folder(spark, data_dir, name).size()
     cores = spark.sparkContext.defaultParallelism
-    if table_folder(spark, data_dir, name).size() < cores * _ROW_GROUP_BYTES:
-        return documents.repartition(cores, documents.columns[0])
-    return documents
+    n_tasks = min(cores, size // _MIN_TASK_BYTES)
+    if n_tasks > 1 and size < cores * (_ROW_BYTES_PER_CORE if name == "price_rows" else _DOCUMENT_BYTES_PER_CORE):
+        return rows.repartition(n_tasks, rows.columns[0])
+    return rows

@@ -15,19 +15,17 @@ from priceproof.streaming.arrivals import catch_up, read_arrivals
 def stream_latest_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every product's newest price up to date as published rows arrive, and quarantine unusable rows."""
     output = Output(spark, output_dir).within("latest_prices")
-    typed = listings.type_rows(read_arrivals(data_dir, "price_rows", output))
-    table = MergedTable(output.folder / "table", listings.newest_rows(typed).schema, listings.newest_rows)
+    dated = listings.date_rows(read_arrivals(data_dir, "price_rows", output))
+    table = MergedTable(output.folder / "table", listings.newest_rows(dated).schema, listings.keep_newest)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         concurrently(
             spark,
             lambda: output.quarantine(f"rows/batch_id={batch_id}", batch),
-            lambda: table.upsert(accepted(batch), batch_id),
+            lambda: table.upsert(listings.newest_rows(accepted(batch)), batch_id),
         )
-        batch.unpersist()
 
-    catch_up(typed, output, apply)
+    catch_up(dated, output, apply)
     return table.read().select(*listings.LISTING, "price_date", "prices", "row_id")
 
 
@@ -73,7 +71,8 @@ def stream_reply_status(spark: SparkSession, data_dir: str, output_dir: str | No
     table = MergedTable(
         output.folder / "table", unanswered.schema, lambda rows: last_per_key(rows, ["line_no"], replies.RECENCY, rated_columns)
     )
-    table.upsert(unanswered, 0)
+    if table.version < 0:
+        table.upsert(unanswered)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         items = output.screen(f"items/batch_id={batch_id}", batch)

@@ -1,6 +1,7 @@
 """Every job on whole data folders: against its SQL statement, a brute-force version or its error bounds."""
 
 import math
+import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -69,10 +70,15 @@ def scores_depend_on_the_texts_only(result, data):
 def paths_lead_to_controls(result, data):
     html = {page["capture_id"]: page["html"] for page in data.rows("page_captures")}
     for row in result:
-        name, _, number = row["xpath"].removeprefix("(//").removesuffix("]").partition(")[")
-        page = pages.tree(html[row["capture_id"]]).without(pages.NOISE + ["em", "strong"]).shortened(5)
-        control = page.find(name)[int(number) - 1]
-        assert row["target"].split()[0] in f"{control.text(' ')} {control.attributes}".lower()
+        name = re.match(r"//(\w+)", row["xpath"])[1]
+        attributes = dict(re.findall(r"@(\w+)='([^']*)'", row["xpath"]))
+        texts = re.findall(r"contains\(\., '([^']*)'", row["xpath"])
+        assert row["target"].split()[0] in row["xpath"].lower() and row["choice_no"] == 1
+        assert any(
+            attributes.items() <= control.attributes.items()
+            and all(text in re.sub("[\n\t]", "", "".join(control.pieces())) for text in texts)
+            for control in pages.tree(html[row["capture_id"]]).without([*pages.NOISE, "em", "strong"]).find(name)
+        )
 
 
 def answers_are_the_recorded_ones(result, data):
