@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from priceproof.functions.text import padded_pattern, swap
+from priceproof.functions.text import padded_pattern
 
 MONTHS = "january february march april may june july august september october november december".split()
 
@@ -30,24 +30,25 @@ _MICROS_PER_DAY = 86_400_000_000
 _FIRST_MONDAY = dt.date(1970, 1, 5)
 
 
-def parse_date(text: Column | str) -> Column:
-    """The date as written; null for an impossible date or any other text.
+def parse_date(column: str) -> Column:
+    """The date as written in a text column; null for an impossible date or any other text.
 
     Accepts 3/7/2025 (month first), 2025-03-07 with or without a time, 2025/03/07, Mar 7, 2025,
     7 Mar 2025 and 7-Mar-2025. A missing year is never filled in, so the result does not depend on
     the day the job runs.
     """
 
-    def reordered(forms: dict[str, str]) -> Column:
-        patterns = ((padded_pattern(form), order) for form, order in forms.items())
-        return F.coalesce(
-            *(F.when(F.regexp_like(text, F.lit(form)), F.regexp_replace(text, form, order)) for form, order in patterns)
+    def reordered(forms: dict[str, str]) -> str:
+        cases = (
+            f"WHEN {column} RLIKE r'{pattern}' THEN regexp_replace({column}, r'{pattern}', '{order}')"
+            for pattern, order in zip(map(padded_pattern, forms), forms.values())
         )
+        return f"CASE {' '.join(cases)} END"
 
-    named = F.lower(reordered(_NAMED_FORMS))
+    named = f"lower({reordered(_NAMED_FORMS)})"
     for number, month in enumerate(MONTHS, start=1):
-        named = swap(named, month[:3], str(number))
-    return F.coalesce(reordered(_NUMERIC_FORMS), named).try_cast("date")
+        named = f"replace({named}, '{month[:3]}', '{number}')"
+    return F.expr(f"try_cast(coalesce({reordered(_NUMERIC_FORMS)}, {named}) AS DATE)")
 
 
 def time_slot(timestamp: Column | str, micros: int) -> Column:

@@ -1,8 +1,5 @@
 """Printed price cells, the choice between them, and the one price that stands for a list."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,16 +26,12 @@ def choose_quote() -> Column:
 
     " $1,204.50" is a number; "-", "n/a" and ranges are not. Only the chosen cells are converted.
     """
-    quotes = []
+    cases = []
     for basis, columns in PRICE_BASES.items():
-        are_numbers = reduce(and_, (F.col(column).rlike(_PRINTED_NUMBER) for column in columns))
-        numbers = [F.regexp_replace(column, "[^-.0-9]", "").try_cast("double") for column in columns]
-        quotes.append(F.when(are_numbers, _quote(basis, numbers)))
-    return F.coalesce(*quotes, _quote("none", [F.lit(NO_PRICE)]))
-
-
-def _quote(basis: str, prices: list[Column]) -> Column:
-    return F.struct(F.lit(basis).alias("basis"), F.array(*prices).alias("prices"))
+        are_numbers = " AND ".join(f"{column} RLIKE r'{_PRINTED_NUMBER}'" for column in columns)
+        numbers = ", ".join(f"try_cast(regexp_replace({column}, '[^-.0-9]', '') AS DOUBLE)" for column in columns)
+        cases.append(f"WHEN {are_numbers} THEN struct('{basis}' AS basis, array({numbers}) AS prices)")
+    return F.expr(f"CASE {' '.join(cases)} ELSE struct('none' AS basis, array({NO_PRICE}D) AS prices) END")
 
 
 def single_price(prices: Column | str) -> Column:

@@ -27,15 +27,15 @@ def clean_watchlist(watchlist: DataFrame) -> DataFrame:
 
 def flatten_metadata(index_meta: DataFrame) -> DataFrame:
     """The stored record of each series, flat. Its specification includes the delivery point."""
-    stored_day = F.substring_index("index_price_end_date", "T", 1)
-    return index_meta.select(
-        F.col("index_code").alias("sic"),
-        F.col("index_provider_id.name").alias("provider"),
-        F.concat("specification", F.lit(", "), "delivery_point").alias("specification"),
+    without_time = index_meta.withColumn("index_price_end_date", F.substring_index("index_price_end_date", "T", 1))
+    return without_time.withColumn("stored_date", parse_date("index_price_end_date")).selectExpr(
+        "index_code AS sic",
+        "index_provider_id.name AS provider",
+        "specification || ', ' || delivery_point AS specification",
         "price_update_url",
         "last_index_price",
-        stored_day.alias("index_price_end_date"),
-        parse_date(stored_day).alias("stored_date"),
+        "index_price_end_date",
+        "stored_date",
         "index_calculation",
         "index_provider_code",
         "delivery_point",

@@ -54,7 +54,7 @@ def decode(files: DataFrame, pdfs: DataFrame | None = None) -> DataFrame:
     if pdfs is None:
         named = named.withColumn("pdf_text", F.lit(None).cast("string"))
     else:
-        named = named.join(pdfs, "file_id", "left")
+        named = named.join(pdfs.hint("merge"), "file_id", "left")
     text = F.when(kind == "text", utf8_text(F.col("content"))).when(kind == "pdf", F.col("pdf_text"))
     decoded = named.select(*kept, "kind", "n_bytes", computed_once(text=text, sheets=read_sheets(kind, "content")))
     is_unread = F.isnull("text") & F.isnull("sheets")

@@ -11,7 +11,7 @@ from priceproof.functions.prices import NO_PRICE, single_price
 from priceproof.functions.text import product_key
 from priceproof.operators import documents, listings, mailbox, pages
 from priceproof.operators.grids import grid_listings
-from priceproof.operators.relational import last_per_key, skew_join
+from priceproof.operators.relational import fetch_by_id, last_per_key, skew_join
 from priceproof.operators.sheets import trimmed_sheets
 from priceproof.operators.worklist import UNIT, unready_reason
 
@@ -55,14 +55,19 @@ def current_downloads(units: DataFrame, downloads: DataFrame) -> DataFrame:
     """The files of the newest fetch of each unit's address."""
     current = documents.current_file_ids(downloads)
     wanted = skew_join(current, units.select(*UNIT, "url"), ["spider", "url"])
-    return downloads.select("file_id", "filename", "content").join(wanted, "file_id")
+    return fetch_by_id(wanted.drop("url"), downloads.select("file_id", "filename", "content"), "file_id")
+
+
+def elements_of(files: DataFrame, pdf_elements: DataFrame) -> DataFrame:
+    """The layout elements of the given files."""
+    return skew_join(pdf_elements, files.select("file_id"), ["file_id"], "left_semi")
 
 
 def download_grids(units: DataFrame, downloads: DataFrame, pdf_elements: DataFrame) -> DataFrame:
     """The grids in the current files of each unit."""
-    current_elements = skew_join(pdf_elements, documents.current_file_ids(downloads), ["file_id"], "left_semi")
-    pdfs = documents.pdf_texts(current_elements, "element_no", "text", "\n")
-    return _unit_grids(documents.file_grids(documents.decode(current_downloads(units, downloads), pdfs)), "file_id")
+    files = current_downloads(units, downloads)
+    pdfs = documents.pdf_texts(elements_of(files, pdf_elements), "element_no", "text", "\n")
+    return _unit_grids(documents.file_grids(documents.decode(files, pdfs)), "file_id")
 
 
 def with_work_keys(attachments: DataFrame, routes: DataFrame) -> DataFrame:

@@ -136,10 +136,10 @@ def page_texts(units: DataFrame, captures: DataFrame) -> DataFrame:
 
 def download_texts(units: DataFrame, downloads: DataFrame, pdf_elements: DataFrame) -> DataFrame:
     """Unit documents from the current downloads, one per file."""
-    current_elements = skew_join(pdf_elements, documents.current_file_ids(downloads), ["file_id"], "left_semi")
-    pdfs = documents.pdf_texts(split_into_sections(current_elements), "section_ix", "content", "\n\n")
-    loaded = documents.text_documents(documents.decode(extraction.current_downloads(units, downloads), pdfs))
-    return _as_documents(accepted(loaded), F.format_string("file %d", "file_id"), "doc_ix")
+    files = extraction.current_downloads(units, downloads)
+    sections = split_into_sections(extraction.elements_of(files, pdf_elements))
+    decoded = documents.decode(files, documents.pdf_texts(sections, "section_ix", "content", "\n\n"))
+    return _as_documents(accepted(documents.text_documents(decoded)), F.format_string("file %d", "file_id"), "doc_ix")
 
 
 def attachment_texts(attachments: DataFrame, routes: DataFrame) -> DataFrame:

@@ -3,93 +3,103 @@
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, StringIndexer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceproof.functions.text import phrase, product_key, split_words
-from priceproof.operators.matching import DECISIVE_WORDS
+from priceproof.functions.text import product_key, split_words, words
 from priceproof.operators.relational import computed_once
 
-# Hashing fixes the size of the category model, whatever the vocabulary.
-_N_TERM_FEATURES = 1 << 13
+# Hashing fixes the size of a model, whatever the vocabulary.
+_N_FEATURES = 1 << 12
 
 # Scores are cut to this many decimals, below which they depend on the order in which tasks finish.
 _SCORE_DECIMALS = 6
 
+# With more differing words than this, it no longer matters which they are.
+_FEW_WORDS = 2
 
-def _with_terms(series: DataFrame) -> DataFrame:
-    """Add ``features``: the hashed words and word pairs of ``extract_spec``, sizes and other numbers aside."""
-    spelled = F.filter(split_words(phrase("extract_spec")), lambda word: ~word.rlike(r"\A\p{N}+\z"))
-    pairs = F.transform("words", lambda word, position: F.concat_ws(" ", word, F.get("words", position + 1)))
-    terms = series.select("*", computed_once(words=spelled)).withColumn("terms", F.concat("words", pairs))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_TERM_FEATURES, binary=True)
-    return hashing.transform(terms).drop("words", "terms")
+
+def _with_features(rows: DataFrame, terms: Column) -> DataFrame:
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_FEATURES, binary=True)
+    return hashing.transform(rows.withColumn("terms", terms)).drop("terms")
+
+
+def _is_number(word: Column) -> Column:
+    return word.rlike(r"\A\p{N}+\z")
+
+
+def _with_spec_features(series: DataFrame) -> DataFrame:
+    """Add ``features``: the words of ``extract_spec``, sizes and other numbers aside."""
+    return _with_features(series, F.filter(words("extract_spec"), lambda word: ~_is_number(word)))
 
 
 def train_categorizer(examples: DataFrame) -> PipelineModel:
     """Fit a multinomial logistic regression from ``extract_spec`` to ``label``."""
     indexer = StringIndexer(inputCol="label", outputCol="label_ix", stringOrderType="alphabetAsc")
-    regression = LogisticRegression(labelCol="label_ix", family="multinomial", maxIter=25, regParam=0.001, standardization=False)
-    return Pipeline(stages=[indexer, regression]).fit(_with_terms(examples))
+    regression = LogisticRegression(
+        labelCol="label_ix", family="multinomial", maxIter=25, regParam=0.001, standardization=False
+    )
+    return Pipeline(stages=[indexer, regression]).fit(_with_spec_features(examples))
 
 
 def predict_categories(model: PipelineModel, series: DataFrame) -> DataFrame:
     """Add the ``predicted`` label. Labels that are equally likely are decided alphabetically."""
     indexer, regression = model.stages
     likelihoods = F.transform(vector_to_array(F.col("probability")), lambda value: F.round(value, _SCORE_DECIMALS))
-    scored = regression.transform(_with_terms(series)).withColumn("likelihoods", likelihoods)
+    scored = regression.transform(_with_spec_features(series)).withColumn("likelihoods", likelihoods)
     best = F.array_position("likelihoods", F.array_max("likelihoods")).cast("int")
     return scored.select(*series.columns, F.element_at(F.lit(indexer.labels), best).alias("predicted"))
 
 
 def accuracy_by_category(predictions: DataFrame) -> DataFrame:
     """Per label, the number of held-out series and the share predicted right."""
-    tested = predictions.where("held_out AND label IS NOT NULL")
-    return tested.groupBy("label").agg(F.count("*").alias("n_series"), F.expr("avg(int(predicted <=> label))").alias("accuracy"))
+    tested = predictions.where("held_out AND label IS NOT NULL").groupBy("label")
+    return tested.agg(F.count("*").alias("n_series"), F.expr("avg(int(predicted <=> label)) AS accuracy"))
 
 
 def with_pair_features(pairs: DataFrame) -> DataFrame:
-    """Add ``features``, which describe how the words of a specification and a listed product differ.
+    """Add ``features``: how many words only the specification or only the product has and, if few, which.
 
-    A word is put down to a typing error if the other side has a leftover word close to it.
+    From these a model learns that "usd" is filler and "frozen" is not. A word is put down to a
+    typing error, and left out, if the other side has a leftover word that is one slip away.
     """
 
-    def is_number(word: Column) -> Column:
-        return word.rlike(r"\p{N}")
+    def is_slip(word: Column, other: Column) -> Column:
+        same_letters = F.sort_array(F.split(word, "")) == F.sort_array(F.split(other, ""))
+        return ~_is_number(word) & ~_is_number(other) & (F.levenshtein(word, other) <= 1 + same_letters.cast("int"))
 
     def unexplained(these: str, others: str) -> Column:
-        def is_slip(word: Column, other: Column) -> Column:
-            allowed = F.when(F.sort_array(F.split(word, "")) == F.sort_array(F.split(other, "")), 2).otherwise(1)
-            return ~is_number(word) & ~is_number(other) & (F.levenshtein(word, other) <= allowed)
-
         return F.filter(these, lambda word: ~F.exists(others, lambda other: is_slip(word, other)))
 
-    spec, listed = split_words(product_key("extract_spec")), split_words(product_key("table_name", "product", "frequency"))
+    def terms(side: str) -> Column:
+        count = F.format_string("%d words", F.least(F.array_size(side), F.lit(_FEW_WORDS + 1)))
+        named = F.transform(side, lambda word: F.when(_is_number(word), "a number").otherwise(word))
+        described = F.when(F.array_size(side) <= _FEW_WORDS, F.array_append(named, count)).otherwise(F.array(count))
+        return F.transform(described, lambda term: F.concat(F.lit(f"{side}: "), term))
+
+    spec, listed = product_key("extract_spec"), product_key("table_name", "product", "frequency")
     compared = (
-        pairs.select("*", computed_once(spec_words=spec, listed_words=listed))
-        .withColumns(
-            {"spec_only": F.array_except("spec_words", "listed_words"), "listed_only": F.array_except("listed_words", "spec_words")}
-        )
-        .withColumns({"spec_extra": unexplained("spec_only", "listed_only"), "listed_extra": unexplained("listed_only", "spec_only")})
+        pairs.select("*", computed_once(spec=split_words(spec), listed=split_words(listed)))
+        .withColumns({"spec_rest": F.array_except("spec", "listed"), "listed_rest": F.array_except("listed", "spec")})
+        .withColumn("only_spec", unexplained("spec_rest", "listed_rest"))
+        .withColumn("only_listed", unexplained("listed_rest", "spec_rest"))
     )
-    n_shared = F.array_size(F.array_intersect("spec_words", "listed_words"))
-    measures = [F.zeroifnull(F.try_divide(n_shared, F.array_size(F.array_union("spec_words", "listed_words"))))]
-    for extra in ("spec_extra", "listed_extra"):
-        measures += [F.array_size(extra) >= count for count in (1, 2, 3)]
-        measures += [F.exists(extra, is_number), F.arrays_overlap(extra, F.lit(list(DECISIVE_WORDS)))]
-    measures.append(F.least(F.array_size("spec_extra"), F.array_size("listed_extra")) >= 1)
-    features = F.array(*(measure.cast("double") for measure in measures))
-    return compared.select(*pairs.columns, array_to_vector(features).alias("features"))
+    featured = _with_features(compared, F.concat(terms("only_spec"), terms("only_listed")))
+    return featured.select(*pairs.columns, "features")
 
 
 def train_matcher(examples: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression from ``features`` to ``is_match``.
 
-    The features take few values, so equal examples are counted first and the solver sees only those counts.
+    Most pairs differ in the same few ways, so equal examples are counted first and the solver
+    iterates over those counts.
     """
     counted = examples.groupBy("features", F.col("is_match").cast("double").alias("label")).count()
-    return LogisticRegression(family="binomial", weightCol="count", maxIter=30, regParam=0.001).fit(counted)
+    regression = LogisticRegression(
+        family="binomial", weightCol="count", maxIter=25, regParam=0.0002, standardization=False
+    )
+    return regression.fit(counted)
 
 
 def score_pairs(model: LogisticRegressionModel, pairs: DataFrame) -> DataFrame:

@@ -118,14 +118,14 @@ def flat_streaks(usable: DataFrame, min_dates: int) -> DataFrame:
 def revisions(usable: DataFrame) -> DataFrame:
     """The rows that give other prices than the row delivered before them for the same listing and date.
 
-    Few prices are ever restated, so those groups are found by an aggregate and only they are
-    sorted. A redelivered row follows its own copy and so is never a revision.
+    Few listings are delivered twice for a date. Those are found by an aggregate over three numbers
+    per row, and only they are sorted; a hash collision merely lets an unrevised row through to that.
     """
     dated = [*LISTING, "price_date"]
-    rows = usable.select(*dated, *ARRIVAL, "prices")
-    restated = rows.groupBy(*dated).agg((F.min("prices") != F.max("prices")).alias("differs")).where("differs")
+    rows = usable.select(*dated, *ARRIVAL, "prices", F.xxhash64(*dated).alias("issue"))
+    repeated = rows.groupBy("issue").agg(F.expr("min(row_id) < max(row_id) AS is_repeated")).where("is_repeated")
     deliveries = SlicedWindow(dated, ARRIVAL)
-    sliced = deliveries.slice(skew_join(rows, restated, dated, "left_semi").distinct())
+    sliced = deliveries.slice(skew_join(rows, repeated, ["issue"], "left_semi").distinct())
     changes = deliveries.last_before(sliced, old=F.struct("landed_at", "prices")).where("prices <> old.prices")
     return deliveries.sum_before(changes, n_earlier_changes=F.lit(1)).select(
         "row_id",

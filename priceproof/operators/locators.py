@@ -108,29 +108,28 @@ def word_matching_locator(instructions: str, message: str) -> str:
     """A stand-in for a language model that needs no network.
 
     For each description it picks the first control whose text, name and id hold all its words. The
-    path describes that control rather than counting to it, so one found in a chunk holds for the page.
+    path tests for those words rather than counting elements, so one found in a chunk holds for the page.
     """
     asked, _, markup = message.partition(MESSAGE_SEPARATOR)
     controls, open_controls = [], []
     for kind, name, value in page_events(markup):
         if kind == OPEN and name in CONTROLS:
-            labels = {key: text for key, text in parse_attributes(value).items() if key in ("name", "id")}
-            role = {"a": "link", "button": "button"}.get(name, "field")
-            path = [f"//{name}", *(f"[@{key}='{text}']" for key, text in labels.items() if "'" not in text)]
-            open_controls.append((path, _plain_words(" ".join([role, *labels.values()]))))
-            controls.append(open_controls[-1])
+            attributes, role = parse_attributes(value), {"a": "link", "button": "button"}.get(name, "field")
+            by_id, by_name = (_word_tests(attributes.get(key, ""), f"@{key}") for key in ("id", "name"))
+            open_controls.append(by_id | by_name | {role: ""})
+            controls.append((name, open_controls[-1]))
         elif kind == CLOSE and name in CONTROLS:
             open_controls.pop()
         elif kind == TEXT and open_controls:
-            path, words = open_controls[-1]
-            path.extend(f"[contains(., '{piece.strip()}')]" for piece in value.split("'") if piece.strip())
-            words.update(_plain_words(value))
+            open_controls[-1].update(_word_tests(value, "."))
 
-    def locate(target: str) -> str:
-        return next(("".join(path) for path, words in controls if _plain_words(target) <= words), NOT_FOUND)
+    def locate(wanted: dict[str, str]) -> str:
+        fitting = ((name, tests) for name, tests in controls if wanted.keys() <= tests.keys())
+        return next((f"//{name}" + "".join(map(tests.get, wanted)) for name, tests in fitting), NOT_FOUND)
 
-    return json.dumps({target: locate(target) for target in json.loads(asked)})
+    return json.dumps({target: locate(_word_tests(target, ".")) for target in json.loads(asked)})
 
 
-def _plain_words(text: str) -> set[str]:
-    return set(re.findall(r"[^\W_]+", text.lower()))
+def _word_tests(text: str, node: str) -> dict[str, str]:
+    """Each word of a text, in lower case, with the XPath test that finds it in a node."""
+    return {word.lower(): f"[contains({node}, '{word}')]" for word in re.findall(r"[^\W_]+", text)}

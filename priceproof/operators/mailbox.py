@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceproof.functions.text import six_digit_code, words
-from priceproof.operators.relational import computed_once
+from priceproof.operators.relational import computed_once, fetch_by_id, skew_join
 from priceproof.sources.mime import read_message, read_searchable
 
 # The declared types of the attachments that can hold prices.
@@ -50,25 +50,26 @@ def searchable(messages: DataFrame) -> DataFrame:
 
 
 def search(texts: DataFrame, sources: DataFrame) -> DataFrame:
-    """Add to each source with a ``mail_term`` the newest message that has it as a word, and ``n_matches``.
+    """Per source with a ``mail_term``, the newest message that has it as a word, and ``n_matches``.
 
-    Messages are reduced to one row per word before they meet the terms, so neither a common word
-    nor a term that many sources share makes a large join.
+    Messages meet the distinct terms word by word and are reduced per term before the sources come
+    in, so neither a common word nor a term that many sources share multiplies rows.
     """
     postings = texts.select("message_id", "subject", F.explode(words("text")).alias("word"))
-    terms = sources.where("mail_term IS NOT NULL").withColumn("word", F.lower("mail_term"))
+    terms = sources.where("mail_term IS NOT NULL").select("spider", F.lower("mail_term").alias("word"))
     hits = (
-        postings.join(terms.select("word"), "word", "left_semi")
+        skew_join(postings, terms.select("word").distinct(), ["word"], "left_semi")
         .groupBy("word")
         .agg(F.max(F.struct("message_id", "subject")).alias("newest"), F.count("*").alias("n_matches"))
     )
-    found = terms.join(hits, "word", "left")
-    return found.select(*sources.columns, "newest.*", F.zeroifnull("n_matches").alias("n_matches"))
+    found = skew_join(terms, hits, ["word"], "left")
+    return found.select("spider", "newest.*", F.zeroifnull("n_matches").alias("n_matches"))
 
 
 def open_found(found: DataFrame, messages: DataFrame) -> DataFrame:
     """The ``parts`` of the messages that a search found. No other message's attachments are decoded."""
-    return open_messages(messages.select("message_id", "raw").join(found.select("spider", "message_id"), "message_id"))
+    wanted = found.select("spider", "message_id").dropna()
+    return open_messages(fetch_by_id(wanted, messages.select("message_id", "raw"), "message_id"))
 
 
 def usable_attachments(opened: DataFrame) -> DataFrame:

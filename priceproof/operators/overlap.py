@@ -45,8 +45,9 @@ def overlapping_pairs(probes: DataFrame, candidates: DataFrame, scope: Sequence[
     loose = F.col("slack") > _MAX_SLACK_FOR_TRIPLES
     probe_lanes = F.when(loose, F.lit([_LOOSE_PROBE])).otherwise(F.lit([_BOTH_TIGHT, _LOOSE_CANDIDATE]))
     candidate_lanes = F.array(F.when(loose, _LOOSE_CANDIDATE).otherwise(_BOTH_TIGHT), F.lit(_LOOSE_PROBE))
+    # Spark estimates the signatures at the size of their sets, which must not tempt it to broadcast them.
     met = _signatures(ordered.where("is_probe"), probe_lanes, scope, "probe").join(
-        _signatures(ordered.where("NOT is_probe"), candidate_lanes, scope, "candidate"),
+        _signatures(ordered.where("NOT is_probe"), candidate_lanes, scope, "candidate").hint("merge"),
         ["signature_hash", "lane", "signature", *scope],
     )
     shared = F.array_intersect("probe_words", "candidate_words")

@@ -14,7 +14,7 @@ from priceproof.functions.dates import parse_date
 from priceproof.functions.files import resolve_url
 from priceproof.functions.text import strip, swap
 from priceproof.operators.grids import stripped_cells
-from priceproof.operators.relational import computed_once, last_per_key, skew_join
+from priceproof.operators.relational import computed_once, fetch_by_id, last_per_key, skew_join
 from priceproof.sources.html import TAIL_ROWS, read_page
 
 # Elements that are removed with their content, and the id of the chart block that goes with them.
@@ -77,8 +77,8 @@ def newest_captures(captures: DataFrame) -> DataFrame:
 
 def with_newest_page(units: DataFrame, captures: DataFrame) -> DataFrame:
     """Add ``capture_id`` and ``html`` of the newest capture to the rows whose spider and url have one."""
-    chosen = units.join(newest_captures(captures), PAGE)
-    return captures.select("capture_id", "html").join(chosen, "capture_id")
+    chosen = skew_join(units, newest_captures(captures), PAGE)
+    return fetch_by_id(chosen, captures.select("capture_id", "html"), "capture_id")
 
 
 def of_sources(captures: DataFrame, routes: DataFrame, condition: str, settings: Sequence[str] = ()) -> DataFrame:

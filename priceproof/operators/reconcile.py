@@ -24,8 +24,10 @@ REPORT_COLUMNS = (
     "priority",
 )
 
+ITEM_COLUMNS = ("run_date", "sic", "price", "price_date", "price_date_raw")
+WEIGHTS = ("n_lines", "n_items", "n_stored")
+
 _LINE = ("sic", "spider", "price_frequency", "end_date", "end_date_raw")
-_ITEM = ("run_date", "sic", "price", "price_date", "price_date_raw")
 
 
 def compare(lines: DataFrame, metadata: DataFrame, items: DataFrame, run_dates: Sequence[dt.date]) -> DataFrame:
@@ -44,7 +46,7 @@ def compare(lines: DataFrame, metadata: DataFrame, items: DataFrame, run_dates:
         .join(metadata.select("sic", "last_index_price", "specification"), "sic")
     )
     series = skew_join(variants, stored, ["sic"], "left")
-    answers = items.groupBy(*_ITEM).agg(F.count("*").alias("n_items"))
+    answers = items.groupBy(*ITEM_COLUMNS).agg(F.count("*").alias("n_items"))
 
     answered = items.groupBy("sic").agg(F.collect_set("run_date").alias("answered_on"))
     all_dates = F.array_compact(F.split(F.lit(" ".join(map(str, run_dates))), " ").try_cast("array<date>"))
@@ -53,7 +55,7 @@ def compare(lines: DataFrame, metadata: DataFrame, items: DataFrame, run_dates:
 
     rows = skew_join(answers, series, ["sic"], "left").unionByName(silent, allowMissingColumns=True)
     rated = with_status(rows).withColumn("is_watched", F.isnotnull("n_lines"))
-    return rated.fillna(1, ["n_lines", "n_items", "n_stored"])
+    return rated.fillna(1, list(WEIGHTS))
 
 
 def with_status(rows: DataFrame) -> DataFrame:
@@ -64,10 +66,24 @@ def with_status(rows: DataFrame) -> DataFrame:
 
 def report_rows(comparison: DataFrame) -> DataFrame:
     """The report in full, with ``run_date``: each compared row as often as its weights say."""
-    rows = comparison
-    for weight in ("n_lines", "n_items", "n_stored"):
-        rows = rows.withColumn("copy_no", F.explode(F.sequence(F.lit(1), weight)))
-    return rows.select("run_date", *REPORT_COLUMNS)
+    return _repeat(comparison, *WEIGHTS).select("run_date", *REPORT_COLUMNS)
+
+
+def ranked_report_rows(comparison: DataFrame, n_parts: int) -> DataFrame:
+    """``report_rows`` in ``n_parts`` consecutive parts, by date and most urgent first.
+
+    Rows are ranged between the repetitions, so even a series with millions of rows is spread.
+    """
+    rank = ["run_date", F.desc("priority"), "sic", "price_date", "most_recent_price", "spider", "end_date"]
+    ranged = _repeat(comparison, "n_lines", "n_items").repartitionByRange(n_parts, *rank, "n_lines", "n_items")
+    return _repeat(ranged, "n_stored").select("run_date", *REPORT_COLUMNS).sortWithinPartitions(*rank)
+
+
+def _repeat(rows: DataFrame, *weights: str) -> DataFrame:
+    """Repeat each row by its weights, which then number the copies."""
+    for weight in weights:
+        rows = rows.withColumn(weight, F.expr(f"explode(sequence(1, {weight}))"))
+    return rows
 
 
 def scorecard(comparison: DataFrame) -> DataFrame:
@@ -82,7 +98,7 @@ def scorecard(comparison: DataFrame) -> DataFrame:
         "lower(price_frequency) AS price_frequency",
         "priority",
         "datediff(price_date, end_date) AS days_behind",
-        "n_lines * n_items * n_stored AS weight",
+        f"{' * '.join(WEIGHTS)} AS weight",
     )
     # A rollup of no rows has no total, so one weightless row always takes part.
     weightless = comparison.sparkSession.range(1, numPartitions=1).toDF("weight")

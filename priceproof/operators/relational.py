@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from priceproof.sources.folders import materialize_measured
+
+_MAX_BROADCAST_BYTES = 64 << 20
+
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always able to split.
@@ -21,6 +25,22 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return joined.drop("key_hash")
 
 
+def fetch_by_id(
+    wanted: DataFrame, documents: DataFrame, id_column: str, max_broadcast_bytes: int = _MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Join a choice of ids to the heavy columns of a document table, moving as few documents as possible.
+
+    The choice is stored and measured first. Ids rise with arrival, so its id range lets the scan
+    skip most of the history. If it is small it is broadcast and no document is shuffled; otherwise
+    the documents in range are. Left to estimates, Spark would shuffle them all, or even broadcast
+    well-compressed pages.
+    """
+    size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*wanted.columns)))))
+    stored, found = materialize_measured(wanted, n_bytes=size, first=F.min(id_column), last=F.max(id_column))
+    in_range = documents.where(F.col(id_column).between(found["first"], found["last"]))
+    return in_range.join(stored.hint("broadcast" if found["n_bytes"] <= max_broadcast_bytes else "merge"), id_column)
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """Per key, the ``order`` and ``carry`` columns of the row that is greatest in ``order``; null is least.
 

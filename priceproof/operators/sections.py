@@ -67,7 +67,7 @@ def split_into_sections(elements: DataFrame, limits: SectionLimits = SectionLimi
         .mapInArrow(number_sections, "file_id bigint, element_no int, piece_no int, section_ix int")
     )
     return (
-        pieces.join(sections, _PIECE)
+        pieces.join(sections.hint("merge"), _PIECE)
         .groupBy("file_id", "section_ix")
         .agg(joined_in_order("piece", ["element_no", "piece_no"], _SEPARATOR).alias("content"))
         .select("file_id", "section_ix", F.length("content").alias("n_chars"), "content")

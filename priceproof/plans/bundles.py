@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from priceproof.operators import bundles, reconcile
 from priceproof.plans.inputs import Inputs
-from priceproof.plans.status import latest_comparison
+from priceproof.plans.status import compare_replies
 
 
 def bundle_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,4 +20,4 @@ def bundle_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def bundle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass the warnings of the newest status report up to the bundles that are built from those series."""
     inputs = Inputs(spark, data_dir)
-    return bundles.alerts(bundles.expand(inputs.table("index_meta")), reconcile.flagged_series(latest_comparison(inputs)))
+    return bundles.alerts(bundles.expand(inputs.table("index_meta")), reconcile.flagged_series(compare_replies(inputs)))

@@ -213,8 +213,11 @@ def _extract_all(inputs: Inputs, work: DataFrame, attempt: Output) -> tuple[Data
     nothing, failures = inputs.spark.createDataFrame([], _ITEM_SCHEMA), []
 
     def run(name: str, method: Method, rows: Column | str) -> DataFrame:
+        output = attempt.within(name)
+        if output.has("items"):
+            return output.read_accepted("items", _ITEM_SCHEMA)
         try:
-            return method(inputs, work.where(rows), attempt.within(name)).select(*_ITEM)
+            return method(inputs, work.where(rows), output).select(*_ITEM)
         except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
             _log.error("Extraction from %s failed; the other sources go on: %s", name, error)
             failures.append((name, str(error)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from priceproof.functions.dates import utc_day, within_utc_days
 from priceproof.operators import catalog, listings, replies, worklist
 from priceproof.sources.output import accepted
-from priceproof.sources.tables import read_for_parsing, read_table
+from priceproof.sources.tables import read_table, spread
 
 
 class Inputs:
@@ -22,6 +22,9 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def table_to_parse(self, name: str) -> DataFrame:
+        return spread(self.table(name), self.data_dir, name)
+
     @cached_property
     def routes(self) -> DataFrame:
         return self.table("source_routes")
@@ -32,19 +35,19 @@ class Inputs:
 
     @cached_property
     def price_rows(self) -> DataFrame:
-        return read_for_parsing(self.spark, self.data_dir, "price_rows")
+        return self.table_to_parse("price_rows")
 
     @cached_property
     def captures(self) -> DataFrame:
-        return read_for_parsing(self.spark, self.data_dir, "page_captures")
+        return self.table_to_parse("page_captures")
 
     @cached_property
     def downloads(self) -> DataFrame:
-        return read_for_parsing(self.spark, self.data_dir, "downloads")
+        return self.table_to_parse("downloads")
 
     @cached_property
     def messages(self) -> DataFrame:
-        return read_for_parsing(self.spark, self.data_dir, "mail_messages")
+        return self.table_to_parse("mail_messages")
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -88,7 +91,7 @@ class Inputs:
 
     def checked_items(self, run_dates: list[dt.date] | None = None) -> DataFrame:
         """``replies.price_items`` of the given run dates, or of all."""
-        received = read_for_parsing(self.spark, self.data_dir, "model_replies")
+        received = self.table_to_parse("model_replies")
         if run_dates is None:
             return replies.price_items(received)
         in_span = within_utc_days("replied_at", min(run_dates), max(run_dates)) if run_dates else F.lit(False)

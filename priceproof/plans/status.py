@@ -3,18 +3,20 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from priceproof.operators import reconcile
 from priceproof.operators.catalog import clean_watchlist
 from priceproof.plans.inputs import Inputs
+from priceproof.sources.folders import materialize
 from priceproof.sources.merged_table import MergedTable
 from priceproof.sources.output import Output, concurrently
 from priceproof.sources.record_files import read_watchlist_csv, report_folder, write_reports
 
 REPORTS = "status_report"
-_REPORT_ROWS = "status_rows"
+_COMPARISONS = "comparisons"
+_ROWS_PER_REPORT_FILE = 250_000
 
 
 def today() -> dt.date:
@@ -29,19 +31,26 @@ def watchlist_lines(inputs: Inputs, watchlist: DataFrame | str | None) -> DataFr
 
 
 def publish(comparison: DataFrame, run_dates: Sequence[dt.date], output: Output) -> DataFrame:
-    """Store the report rows of some run dates and write their CSV reports. Other dates stay as they are."""
-    rows = reconcile.report_rows(comparison)
-    table = (output.folder / _REPORT_ROWS).path
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(table, mode="overwrite", partitionBy="run_date")
-    stored = output.spark.read.schema(rows.schema).parquet(table)
-    write_reports(stored.where(F.col("run_date").isin(*run_dates)), output.folder / REPORTS, run_dates)
-    return stored
+    """Store the comparison of some run dates and write their CSV reports. Other dates stay as they are.
+
+    Returns the report rows of all stored dates.
+    """
+    table, size = (output.folder / _COMPARISONS).path, Observation()
+    weighted = comparison.select("run_date", *reconcile.REPORT_COLUMNS, *reconcile.WEIGHTS)
+    measured = weighted.observe(size, F.expr(f"coalesce(sum({' * '.join(reconcile.WEIGHTS)}), 0) AS n_rows"))
+    measured.write.option("partitionOverwriteMode", "dynamic").parquet(table, mode="overwrite", partitionBy="run_date")
+    stored = output.spark.read.schema(weighted.schema).parquet(table)
+    n_parts = 2 + size.get["n_rows"] // _ROWS_PER_REPORT_FILE
+    ranked = reconcile.ranked_report_rows(stored.where(F.col("run_date").isin(list(run_dates))), n_parts)
+    write_reports(ranked, output.folder / REPORTS, run_dates)
+    return reconcile.report_rows(stored)
 
 
-def latest_comparison(inputs: Inputs) -> DataFrame:
-    """``reconcile.compare`` for the newest run date."""
-    run_dates = [max(inputs.run_dates(), default=today())]
-    return reconcile.compare(inputs.lines, inputs.metadata, inputs.items(run_dates), run_dates)
+def compare_replies(inputs: Inputs, run_dates: list[dt.date] | None = None) -> DataFrame:
+    """``reconcile.compare`` for the model's items of some run dates, by default of the newest."""
+    run_dates = [max(inputs.run_dates(), default=today())] if run_dates is None else run_dates
+    items = materialize(inputs.items(run_dates).select(*reconcile.ITEM_COLUMNS))
+    return reconcile.compare(inputs.lines, inputs.metadata, items, run_dates)
 
 
 def status_report(
@@ -77,7 +86,7 @@ def status_backfill(
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
     run_dates = inputs.run_dates()
     due = [day for day in run_dates if day in rerun or not report_folder(output.folder / REPORTS, day).is_complete()]
-    stored = publish(reconcile.compare(inputs.lines, inputs.metadata, inputs.items(due), due), due, output)
+    stored = publish(compare_replies(inputs, due), due, output)
     return stored.where(F.col("run_date").isin(run_dates)).select(
         "run_date", "sic", "spider", "price_date", "most_recent_price", "status", "priority"
     )
@@ -86,12 +95,12 @@ def status_backfill(
 def status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series whose status changed from one run to the next: warnings raised, cleared or lost."""
     inputs = Inputs(spark, data_dir)
-    return reconcile.status_movements(reconcile.compare(inputs.lines, inputs.metadata, inputs.items(), inputs.run_dates()))
+    return reconcile.status_movements(compare_replies(inputs, inputs.run_dates()))
 
 
 def source_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest status report counted by source and frequency, with subtotals, to show where the trouble is."""
-    return reconcile.scorecard(latest_comparison(Inputs(spark, data_dir)))
+    return reconcile.scorecard(compare_replies(Inputs(spark, data_dir)))
 
 
 def approx_price_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

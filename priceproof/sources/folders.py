@@ -88,10 +88,15 @@ def runs_locally(spark: SparkSession) -> bool:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage, in shared storage that outlives any executor."""
-    path = scratch_folder(rows.sparkSession).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Compute rows once and cut their lineage, in shared storage that outlives any executor.
+
+    The table gets a folder of its own, which is removed when the application ends.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder.path)
+    files, path = folder._locate()
+    files.deleteOnExit(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

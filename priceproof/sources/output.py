@@ -45,6 +45,15 @@ class Output:
         """The output for a subfolder."""
         return Output(self.spark, (self.folder / name).path, self.resume)
 
+    def has(self, name: str) -> bool:
+        """Whether a table was completely written."""
+        return (self.folder / name).is_complete()
+
+    def read_accepted(self, name: str, schema: str) -> DataFrame:
+        """Some columns of the accepted rows of a table that was written earlier."""
+        stored = self.spark.read.schema(f"{schema}, state STRING").parquet((self.folder / name).path)
+        return stored.where("state = 'accepted'").drop("state")
+
     def save(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
     ) -> DataFrame:
@@ -54,7 +63,7 @@ class Output:
         by Parquet statistics, and no text from the data becomes part of a path.
         """
         table = self.folder / name
-        if not (self.resume and table.is_complete()):
+        if not (self.resume and self.has(name)):
             ordered = rows.sortWithinPartitions(*partition_by, *sort_by) if sort_by else rows
             ordered.write.parquet(table.path, mode="overwrite", partitionBy=list(partition_by))
         return self.spark.read.schema(rows.schema).parquet(table.path).select(*rows.columns)

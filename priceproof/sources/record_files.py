@@ -77,13 +77,12 @@ def report_folder(reports: Folder, run_date: dt.date) -> Folder:
     return reports / f"run_date={run_date.isoformat()}"
 
 
-def write_reports(rows: DataFrame, reports: Folder, run_dates: Sequence[dt.date]) -> None:
-    """Write one CSV report per run date, most urgent first, leaving all other dates untouched.
+def write_reports(ranked: DataFrame, reports: Folder, run_dates: Sequence[dt.date]) -> None:
+    """Write one CSV report per run date, leaving all other dates untouched.
 
-    The sort is distributed: a large report is several files that are in order when read by name.
+    A report is several files, which keep the order of the rows when they are read by name.
     """
-    ranked = rows.orderBy("run_date", F.desc("priority"), "sic", "price_date", "most_recent_price")
-    headed = ranked.select("run_date", *(F.col(name).alias(heading) for name, heading in REPORT_HEADINGS.items()))
+    headed = ranked.selectExpr("run_date", *(f"{name} AS `{heading}`" for name, heading in REPORT_HEADINGS.items()))
     writer = headed.write.options(**_CSV, partitionOverwriteMode="dynamic").partitionBy("run_date")
     writer.csv(reports.path, mode="overwrite")
     for run_date in run_dates:

@@ -54,14 +54,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_folder(spark, data_dir, name).path)
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows cost far more to parse than to move.
+def spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Prepare an input table, read as a batch or a stream, for parsing that costs far more than moving it.
 
     A table too small to keep every core busy is dealt out by its id. Larger ones are parsed where
     they are read.
     """
-    rows, size = read_table(spark, data_dir, name), table_folder(spark, data_dir, name).size()
-    cores = spark.sparkContext.defaultParallelism
+    size = table_folder(rows.sparkSession, data_dir, name).size()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(cores, size // _MIN_TASK_BYTES)
     if n_tasks > 1 and size < cores * (_ROW_BYTES_PER_CORE if name == "price_rows" else _DOCUMENT_BYTES_PER_CORE):
         return rows.repartition(n_tasks, rows.columns[0])

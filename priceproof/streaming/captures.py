@@ -8,6 +8,7 @@ from priceproof.operators import pages
 from priceproof.operators.grids import grid_listings
 from priceproof.sources.merged_table import MergedTable
 from priceproof.sources.output import Output
+from priceproof.sources.tables import spread
 from priceproof.streaming.arrivals import catch_up, read_arrivals
 
 _MICROS_PER_MINUTE = 60_000_000
@@ -18,7 +19,8 @@ def stream_page_prices(spark: SparkSession, data_dir: str, output_dir: str | Non
     output = Output(spark, output_dir).within("page_prices")
     place = [*pages.CAPTURE_ORDER, "table_ix"]
     key = [*pages.PAGE, "listing_key", "price_date"]
-    shown = grid_listings(pages.tables(read_arrivals(data_dir, "page_captures", output)), [*pages.PAGE, *place]).select(
+    captures = spread(read_arrivals(data_dir, "page_captures", output), data_dir, "page_captures")
+    shown = grid_listings(pages.tables(captures), [*pages.PAGE, *place]).select(
         *key, F.struct(*place, "row_ix", "col_ix", "prices").alias("latest"), F.col("fetched_at").alias("first_seen_at")
     )
 

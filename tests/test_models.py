@@ -102,8 +102,8 @@ def test_pages_that_the_model_refuses_are_searched_by_chunks(spark, tmp_path):
     assert_same_rows(
         found.select("capture_id", "chunk_ix", "target", "xpath", "choice_no"),
         [
-            (0, None, "account field", "//input[@name='account']", 1),
-            (0, None, "sign in button", "//button[contains(., 'Sign in')]", 1),
+            (0, None, "account field", "//input[contains(@name, 'account')]", 1),
+            (0, None, "sign in button", "//button[contains(., 'Sign')][contains(., 'in')]", 1),
             (1, 2, "sign in button", "//button[contains(., 'Sign')][contains(., 'in')]", 1),
         ],
     )
