@@ -38,6 +38,8 @@ JOBS = {
         extraction.download_prices,
         extraction.mail_prices,
         extraction.mail_file_prices,
+        extraction.mail_pdf_prices,
+        extraction.extraction_gaps,
         extraction.stored_price_audit,
         extraction.model_rule_agreement,
         catalog.load_watchlist,
@@ -55,9 +57,11 @@ JOBS = {
         worklist.categorize_by_rules,
         worklist.match_files_by_name,
         model_runs.extraction_requests,
+        model_runs.assignment_requests,
         model_runs.run_extractor,
         model_runs.model_element_location,
         model_runs.model_price_extraction,
+        model_runs.model_status_check,
         replies.validate_replies,
         replies.reply_completeness,
         replies.rank_locators,

@@ -1,19 +1,36 @@
-"""Assigning series to a price guide's category or to a mailed file by rule, without a model."""
+"""Assigning series to a price guide's category or to a mailed file, by rule or by asking a model."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceproof.functions.text import phrase, split_words, words
+from priceproof.operators.model_calls import MESSAGE_SEPARATOR, CallPolicy, Model, batch_series, call_service, deal_out
 from priceproof.operators.relational import skew_join
 
 # Abbreviations that specifications and file names use, and the words they stand for.
 ABBREVIATIONS = {"hfcs": ["high", "fructose", "corn", "syrup"]}
 
+ASSIGNMENT_INSTRUCTIONS = {
+    "category": """\
+The message holds a JSON list of price series, then the categories of a US price guide. Put every series into one
+of those categories. Organic or non-GMO goes before all else. A product from abroad belongs to the international
+twin of its category, where there is one. Fats and oils count as animal only if they come from animals, or are used
+cooking oil or distillers corn oil. Answer with JSON only: {"series": [{"sic": text, "category": text}]}""",
+    "filename": """\
+The message holds a JSON list of price series, then the names of some price files. For every series, name the file
+most likely to list it; HFCS is high fructose corn syrup.
+Answer with JSON only: {"series": [{"sic": text, "filename": text}]}""",
+}
+
+
+def listed_categories(rules: DataFrame) -> DataFrame:
+    """Each ``category`` that the rules know, international twins included."""
+    return rules.select(F.explode(F.array("category", "abroad_category")).alias("category")).dropna().distinct()
+
 
 def mark_listed(series: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``is_listed``: whether the row's ``category`` is one that the rules know."""
-    known = rules.select(F.explode(F.array("category", "abroad_category")).alias("category")).distinct()
-    marked = skew_join(series, known.withColumn("is_listed", F.lit(True)), ["category"], "left")
+    marked = skew_join(series, listed_categories(rules).withColumn("is_listed", F.lit(True)), ["category"], "left")
     return marked.fillna({"is_listed": False})
 
 
@@ -61,3 +78,49 @@ def best_named_files(series: DataFrame, files: DataFrame) -> DataFrame:
     )
     best = F.min(F.struct(-F.col("n_shared"), "filename", "n_shared"))
     return overlaps.groupBy(*line).agg(best.alias("best")).select(*line, "best.filename", "best.n_shared")
+
+
+def choice_requests(series: DataFrame, task: str, policy: CallPolicy) -> DataFrame:
+    """The requests of one task, in which each source's distinct series are ``asked`` about once."""
+    distinct = series.select("spider", "sic", F.col("extract_spec").alias("specification")).distinct()
+    return batch_series(distinct, ["spider"], ["specification"], policy).select(
+        F.lit(task).alias("task"),
+        "spider",
+        "request_no",
+        F.col("series.sic").alias("asked"),
+        F.to_json("series", {"ignoreNullFields": "false"}).alias("specs_json"),
+    )
+
+
+def with_choices(requests: DataFrame, rules: DataFrame, files: DataFrame) -> DataFrame:
+    """Complete each ``request`` with the categories, or with the files of its source's one newest message.
+
+    A request with nothing to choose from gets a ``reason``.
+    """
+    categories = listed_categories(rules).agg(F.sort_array(F.collect_list("category"))).scalar()
+    names = files.groupBy("spider").agg(F.sort_array(F.collect_list("filename")).alias("filenames"))
+    choices = F.when(F.col("task") == "category", categories).otherwise(F.col("filenames"))
+    offered = skew_join(requests, names, ["spider"], "left").withColumn("choices", choices)
+    request = F.concat("specs_json", F.lit(MESSAGE_SEPARATOR), F.to_json("choices"))
+    reason = F.when(F.get("choices", 0).isNull(), "nothing to choose from")
+    return offered.withColumns({"request": request, "reason": reason}).drop("specs_json", "filenames")
+
+
+def ask_for_choices(requests: DataFrame, model: Model, policy: CallPolicy) -> DataFrame:
+    """Put requests to a model. Gives rows of the ``model_replies`` table, with a ``reason`` where the call failed."""
+
+    def choose(request: dict) -> str:
+        return model(ASSIGNMENT_INSTRUCTIONS[request["task"]], request["request"])
+
+    key = ["task", "spider", "request_no"]
+    replies = call_service(deal_out(requests, key, policy), F.struct("task", "request"), choose, policy)
+    return replies.select(
+        F.xxhash64(*key, F.now()).alias("reply_id"),
+        "task",
+        "spider",
+        F.lit(None).cast("bigint").alias("capture_id"),
+        F.now().alias("replied_at"),
+        "asked",
+        "body",
+        F.col("error").alias("reason"),
+    )

@@ -48,7 +48,9 @@ def expand(index_meta: DataFrame) -> DataFrame:
     """
     terms = formula_terms(index_meta).where("component IS NOT NULL")
     direct = materialize(terms.select("bundle", "component", "component_kind").distinct())
-    nested = shortest_paths(direct.where("component_kind = 'bundle'").selectExpr("bundle AS source", "component AS target"))
+    nested = shortest_paths(
+        direct.where("component_kind = 'bundle'").selectExpr("bundle AS source", "component AS target")
+    )
     inherited = nested.join(direct.withColumnRenamed("bundle", "target"), "target").selectExpr(
         "source AS bundle", "component", "component_kind", "depth + 1 AS depth"
     )
@@ -84,12 +86,15 @@ def evaluate(index_meta: DataFrame) -> DataFrame:
         .when(F.isnull("computed_price"), "incomplete")
         .otherwise("ok")
     )
-    return reduce(DataFrame.union, finished, bundles).select("bundle", outcome.alias("outcome"), "computed_price", "stored_price")
+    all_passes = reduce(DataFrame.union, finished, bundles)
+    return all_passes.select("bundle", outcome.alias("outcome"), "computed_price", "stored_price")
 
 
 def _sum_terms(terms: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("term_ix", "weight", "component", "price", "is_pending")))
-    bundles = terms.groupBy("bundle", "stored_price").agg(in_order.alias("terms"), F.bool_or("is_pending").alias("is_pending"))
+    bundles = terms.groupBy("bundle", "stored_price").agg(
+        in_order.alias("terms"), F.bool_or("is_pending").alias("is_pending")
+    )
     total = F.aggregate("terms", F.lit(0.0), lambda so_far, term: so_far + term["weight"] * term["price"])
     return bundles.withColumn("computed_price", total)
 

@@ -65,7 +65,9 @@ def current_specs(matchings: DataFrame) -> DataFrame:
         F.max(F.when(F.col("description").isNotNull(), recency)).alias("newest"), F.count("*").alias("n_matchings")
     )
     product_fields = F.get(F.split("newest.description", "\t", 2), 1)
-    return series.select("sic", "newest.matching_id", swap(product_fields, "\t", "-").alias("extract_spec"), "n_matchings")
+    return series.select(
+        "sic", "newest.matching_id", swap(product_fields, "\t", "-").alias("extract_spec"), "n_matchings"
+    )
 
 
 def enrich(lines: DataFrame, metadata: DataFrame, specs: DataFrame | None = None) -> DataFrame:
@@ -95,7 +97,9 @@ def audit_coverage(lines: DataFrame, metadata: DataFrame, specs: DataFrame) -> D
         .otherwise("ok")
     )
     counts = (F.zeroifnull(name).alias(name) for name in ("n_lines", "n_spiders", "n_matchings"))
-    return watched.join(stored, "sic", "full").join(specs, "sic", "full").select("sic", *counts, finding.alias("finding"))
+    # Each side has one row per series, so these joins have no hot key.
+    series = watched.join(stored, "sic", "full").join(specs, "sic", "full")
+    return series.select("sic", *counts, finding.alias("finding"))
 
 
 def linked_groups(matchings: DataFrame) -> DataFrame:

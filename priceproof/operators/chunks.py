@@ -48,7 +48,9 @@ def _pack(counts: Column, budget: int) -> Column:
     """Fold the lines' token counts into spans of consecutive lines. No text is copied on the way."""
 
     def span(first_line: Column, n_lines: Column, n_tokens: Column) -> Column:
-        return F.struct(first_line.alias("first_line"), n_lines.alias("n_lines"), n_tokens.cast("bigint").alias("n_tokens"))
+        return F.struct(
+            first_line.alias("first_line"), n_lines.alias("n_lines"), n_tokens.cast("bigint").alias("n_tokens")
+        )
 
     def state(closed: Column, current: Column) -> Column:
         return F.struct(closed.alias("closed"), current.alias("current"))
@@ -65,7 +67,7 @@ def _pack(counts: Column, budget: int) -> Column:
 
 
 def token_savings(pages: DataFrame, budget: int = TOKEN_BUDGET) -> DataFrame:
-    """Per source, the tokens of pages (``raw_tokens``) and of their cleaned ``content``, and how many exceed the budget."""
+    """Per source, the pages' ``raw_tokens`` against those of their ``content``, and how many exceed the budget."""
     counted = pages.select("spider", "raw_tokens", computed_once(clean_tokens=count_tokens("content")))
     totals = counted.groupBy("spider").agg(
         F.count("*").alias("n_pages"),

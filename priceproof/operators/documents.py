@@ -38,7 +38,8 @@ def current_file_ids(downloads: DataFrame, identity: Sequence[str] = ("file_id",
 
 def pdf_texts(texts: DataFrame, order: str, text: str, separator: str) -> DataFrame:
     """Per PDF, its elements or sections as one ``pdf_text``, which is no larger than that one file's text."""
-    return texts.where(F.isnotnull(text)).groupBy("file_id").agg(joined_in_order(text, [order], separator).alias("pdf_text"))
+    files = texts.where(F.isnotnull(text)).groupBy("file_id")
+    return files.agg(joined_in_order(text, [order], separator).alias("pdf_text"))
 
 
 def decode(files: DataFrame, pdfs: DataFrame | None = None) -> DataFrame:
@@ -78,7 +79,9 @@ def text_documents(decoded: DataFrame) -> DataFrame:
         return F.array_join(F.transform(rows["cells"], lambda cells: F.array_join(cells, " ")), "\n")
 
     def record_text(cells: Column) -> Column:
-        fields = F.transform(F.get("records", 0), lambda header, position: F.concat_ws("", header, F.lit(": "), F.get(cells, position)))
+        fields = F.transform(
+            F.get("records", 0), lambda header, position: F.concat_ws("", header, F.lit(": "), F.get(cells, position))
+        )
         return F.array_join(fields, "\n")
 
     kind = F.col("kind")
@@ -89,7 +92,9 @@ def text_documents(decoded: DataFrame) -> DataFrame:
         .otherwise(F.array("text"))
     )
     records = F.when(kind == "csv", F.transform(F.get("sheets", 0)["rows"]["cells"], stripped_cells))
-    exploded = decoded.withColumn("records", records).select("*", F.posexplode_outer(documents).alias("doc_ix", "content"))
+    exploded = decoded.withColumn("records", records).select(
+        "*", F.posexplode_outer(documents).alias("doc_ix", "content")
+    )
     reason = F.coalesce("reason", F.when(F.isnull("doc_ix"), "no content"))
     return exploded.withColumn("reason", reason).drop("text", "sheets", "records")
 

@@ -4,13 +4,13 @@ A series and a listing match if they have exactly the same words, so matching is
 a key, after the listings have been reduced to the newest one per key.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceproof.functions.prices import NO_PRICE, single_price
 from priceproof.functions.text import product_key
-from priceproof.operators import documents, listings, mailbox, pages
-from priceproof.operators.grids import grid_listings
+from priceproof.operators import documents, listings, mailbox, pages, pdf_layout
+from priceproof.operators.grids import grid_listings, text_grids
 from priceproof.operators.relational import fetch_by_id, last_per_key, skew_join
 from priceproof.operators.sheets import trimmed_sheets
 from priceproof.operators.worklist import UNIT, unready_reason
@@ -20,6 +20,7 @@ PRICE_TOLERANCE = 0.000001
 
 # Where a grid was found: the capture, file or message, the attachment, and its place there.
 _GRID_PLACE = ["doc_id", "attachment", "grid_ix"]
+_ATTACHMENT = [*UNIT, "message_id", "filename"]
 
 
 def units_of(worklist: DataFrame) -> DataFrame:
@@ -93,6 +94,23 @@ def mail_grids(attachments: DataFrame, routes: DataFrame) -> DataFrame:
     return _unit_grids(documents.file_grids(decode_attachments(attachments, routes)), "message_id", "filename")
 
 
+def attachment_layouts(attachments: DataFrame, routes: DataFrame) -> DataFrame:
+    """The layout elements of the saved PDF attachments, with their unit, message and file name."""
+    pdfs = with_work_keys(attachments.where(F.col("content_type") == mailbox.PDF_TYPE), routes)
+    return pdf_layout.layout_elements(pdf_layout.text_runs(pdfs), _ATTACHMENT)
+
+
+def mail_pdf_grids(attachments: DataFrame, routes: DataFrame) -> DataFrame:
+    """The tables of the saved PDF attachments, each named by the last title before it."""
+    reading = Window.partitionBy(*_ATTACHMENT).orderBy("element_no")
+    title = F.last(F.when(F.col("kind") == "Title", F.col("text")), ignorenulls=True).over(reading)
+    tables = attachment_layouts(attachments, routes).withColumn("table_name", title).where("kind = 'Table'")
+    grids = tables.withColumns(
+        {"grid_ix": F.col("element_no"), "rows": text_grids("text")[0]["rows"], "reason": F.lit(None).cast("string")}
+    )
+    return _unit_grids(grids, "message_id", "filename")
+
+
 def match_grids(worklist: DataFrame, grids: DataFrame) -> DataFrame:
     """Give each worklist row the newest matching listing in its unit's grids, or a ``reason``.
 
@@ -133,9 +151,9 @@ def audit_stored_prices(ready: DataFrame, usable_rows: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.when(F.col("price") != NO_PRICE, F.struct("price_date", "price"))).alias("issues"))
     )
     known = F.filter("issues", lambda issue: issue["price_date"] <= F.col("end_date"))
-    audited = skew_join(as_listings(ready.where("end_date IS NOT NULL")), histories, listings.LISTING).withColumn("known", known)
+    audited = skew_join(as_listings(ready.where("end_date IS NOT NULL")), histories, listings.LISTING)
     published = F.array_max("known")
-    return audited.select(
+    return audited.withColumn("known", known).select(
         "line_no",
         "sic",
         "end_date",

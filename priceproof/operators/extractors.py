@@ -11,8 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceproof.operators import documents, extraction, mailbox, pages, pdf_layout
-from priceproof.operators.model_calls import MESSAGE_SEPARATOR, CallPolicy, Model, call_service, deal_out
+from priceproof.operators import documents, extraction, mailbox, pages
+from priceproof.operators.model_calls import MESSAGE_SEPARATOR, CallPolicy, Model, batch_series, call_service, deal_out
 from priceproof.operators.relational import last_per_key, skew_join
 from priceproof.operators.replies import check_price_bodies, latest_items
 from priceproof.operators.sections import joined_in_order, split_into_sections
@@ -66,21 +66,14 @@ def questions(ready: DataFrame, recorded_items: DataFrame, unit_documents: DataF
     return skew_join(series, unit_documents.select(*UNIT, "document_id"), UNIT)
 
 
-def answer(
-    asked: DataFrame, unit_documents: DataFrame | None, extractor: Extractor, series_per_request: int, policy: CallPolicy
-) -> DataFrame:
+def answer(asked: DataFrame, unit_documents: DataFrame | None, extractor: Extractor, policy: CallPolicy) -> DataFrame:
     """Put questions to the extractor and return a row of ``ANSWER_SCHEMA`` for each.
 
-    A large unit is split into requests of about ``series_per_request``. If a request fails or its
-    answer breaks the schema, its questions get a ``reason``. Items that nobody asked for are ignored.
+    A large unit is split into several requests. If one fails or its answer breaks the schema, its
+    questions get a ``reason``. Items that nobody asked for are ignored.
     """
     document = [*UNIT, "document_id"]
-    sizes = asked.groupBy(*document).agg(F.ceil(F.count("*") / series_per_request).alias("n_requests"))
-    requests = (
-        skew_join(asked, sizes, document)
-        .groupBy(*document, F.pmod(F.xxhash64("sic"), "n_requests").alias("request_no"))
-        .agg(F.sort_array(F.collect_list(F.struct("sic", "specification", "recorded"))).alias("series"))
-    )
+    requests = batch_series(asked, document, ["specification", "recorded"], policy)
     if unit_documents is None:
         requests = requests.withColumn("document", F.lit(None).cast("string"))
     else:
@@ -92,7 +85,9 @@ def answer(
 
     def item_for(sic: Column) -> Column:
         item = F.try_element_at("items", F.nullif(-F.array_position("last_sic_first", sic).cast("int"), F.lit(0)))
-        return F.struct(sic.alias("sic"), item["prices"].alias("prices"), item["price_date_raw"].alias("price_date_raw"))
+        return F.struct(
+            sic.alias("sic"), item["prices"].alias("prices"), item["price_date_raw"].alias("price_date_raw")
+        )
 
     return checked.withColumn("last_sic_first", F.reverse("items.sic")).select(
         *document, F.inline(F.transform("sics", item_for)), F.coalesce("error", "reason").alias("reason")
@@ -114,7 +109,9 @@ def page_requests(ready: DataFrame, captures: DataFrame) -> DataFrame:
     """Per unit with a page, the message for a model: all its specifications as JSON, then the cleaned page."""
     entry = F.to_json(F.struct("sic", F.col("extract_spec").alias("specification")), {"ignoreNullFields": "false"})
     entries = F.array_join(in_line_order(entry.alias("entry"))["entry"], ",")
-    specs = ready.groupBy(*UNIT).agg(F.count("*").alias("n_series"), F.concat(F.lit("["), entries, F.lit("]")).alias("specs_json"))
+    specs = ready.groupBy(*UNIT).agg(
+        F.count("*").alias("n_series"), F.concat(F.lit("["), entries, F.lit("]")).alias("specs_json")
+    )
     request = F.concat("specs_json", F.lit(MESSAGE_SEPARATOR), "content")
     with_pages = specs.join(page_documents(extraction.units_of(ready), captures), UNIT)
     return with_pages.select(*UNIT, "capture_id", "n_series", "specs_json", request.alias("request"))
@@ -128,7 +125,9 @@ def _as_documents(parts: DataFrame, document_id: Column, order: str) -> DataFram
 def page_texts(units: DataFrame, captures: DataFrame) -> DataFrame:
     """Unit documents from pages: the cleaned text or, for a generated report, its named tables as JSON."""
     capture = F.format_string("capture %d", "capture_id")
-    cleaned = page_documents(units, captures).select(*UNIT, capture.alias("document_id"), F.col("content").alias("document"))
+    cleaned = page_documents(units, captures).select(
+        *UNIT, capture.alias("document_id"), F.col("content").alias("document")
+    )
     tables = accepted(pages.named_tables(pages.with_newest_page(units.where("profile = 'named_tables'"), captures)))
     as_json = F.to_json(F.struct("table_name", F.col("report_date_raw").alias("date"), "headers", "records"))
     return cleaned.union(_as_documents(tables.withColumn("content", as_json), capture, "table_ix"))
@@ -144,9 +143,8 @@ def download_texts(units: DataFrame, downloads: DataFrame, pdf_elements: DataFra
 
 def attachment_texts(attachments: DataFrame, routes: DataFrame) -> DataFrame:
     """Unit documents from saved attachments, one per file. PDFs go through layout analysis."""
-    file = [*UNIT, "message_id", "filename"]
     name = F.format_string("message %d: %s", "message_id", "filename")
-    loaded = accepted(documents.text_documents(extraction.decode_attachments(attachments, routes)))
-    pdfs = extraction.with_work_keys(attachments.where(F.col("content_type") == mailbox.PDF_TYPE), routes)
-    elements = pdf_layout.layout_elements(pdf_layout.text_runs(pdfs), file).withColumnRenamed("text", "content")
+    others = attachments.where(F.col("content_type") != mailbox.PDF_TYPE)
+    loaded = accepted(documents.text_documents(extraction.decode_attachments(others, routes)))
+    elements = extraction.attachment_layouts(attachments, routes).withColumnRenamed("text", "content")
     return _as_documents(loaded, name, "doc_ix").union(_as_documents(elements, name, "element_no"))

@@ -38,24 +38,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     renamings = []
     while True:
-        both_ways = F.inline(
-            F.array(
-                F.struct("source", "target"),
-                F.struct(F.col("target").alias("source"), F.col("source").alias("target")),
-            )
-        )
-        arcs, found = materialize_measured(edges.where("source <> target").select(both_ways).distinct(), n=F.count("*"))
+        pairs = edges.where("source <> target").selectExpr("least(source, target)", "greatest(source, target)")
+        edges, found = materialize_measured(pairs.toDF("source", "target").distinct(), n=F.count("*"))
         if not found["n"]:
             break
-        ranked = (F.struct(F.xxhash64(F.lit(len(renamings)), end).alias("rank"), F.col(end).alias("node")) for end in arcs.columns)
-        renaming = arcs.groupBy(F.col("source").alias("node")).agg(F.min(F.least(*ranked))["node"].alias("root"))
-        renamings.append(renaming)
-        edges = arcs.where("source < target")
+        renamings.append(_least_neighbours(edges, seed=len(renamings)))
         for end in ("source", "target"):
-            edges = skew_join(edges.withColumnRenamed(end, "node"), renaming, ["node"]).drop("node").withColumnRenamed("root", end)
-    if not renamings:
-        return arcs.toDF("node", "root")
-    return reduce(_compose, reversed(renamings))
+            renamed = skew_join(edges, renamings[-1].toDF(end, "root"), [end])
+            edges = renamed.drop(end).withColumnRenamed("root", end)
+    return reduce(_compose, reversed(renamings)) if renamings else edges.toDF("node", "root")
+
+
+def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("root")) for end in edges.columns)
+    offers = edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ends).alias("lesser_end"))
+    return offers.groupBy("node").agg(F.min("lesser_end")["root"].alias("root"))
 
 
 def _compose(later: DataFrame, earlier: DataFrame) -> DataFrame:

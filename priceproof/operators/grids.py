@@ -100,7 +100,9 @@ def _with_layout(grids: DataFrame, keep: Sequence[str]) -> DataFrame:
     is_header = F.transform("rows", lambda cells: F.array_size(F.array_remove(cells, "")) >= 2)
     headed = grids.select(*kept, computed_once(header_ix=F.array_position(is_header, True).cast("int") - 1))
     header = F.get("rows", "header_ix")
-    named = headed.select("*", computed_once(header=header, names=F.transform(header, lambda cell: swap(F.lower(cell), " ", "_"))))
+    named = headed.select(
+        "*", computed_once(header=header, names=F.transform(header, lambda cell: swap(F.lower(cell), " ", "_")))
+    )
     has_item = F.array_contains("names", "item")
     layout = (
         F.when(has_item & F.arrays_overlap("names", F.lit(list(PRICE_COLUMNS))), _BY_ITEM)

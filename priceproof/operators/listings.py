@@ -39,7 +39,7 @@ def type_rows(dated: DataFrame) -> DataFrame:
         "quote.basis",
         "quote.prices",
         single_price("quote.prices").alias("price"),
-        *{"reason"}.intersection(dated.columns),
+        *(name for name in dated.columns if name == "reason"),
     )
 
 
@@ -66,7 +66,8 @@ def keep_newest(typed: DataFrame) -> DataFrame:
 
 def final_rows(usable: DataFrame) -> DataFrame:
     """Per listing and date, the last delivered row."""
-    return last_per_key(usable, [*LISTING, "price_date"], ARRIVAL, ["prices"]).withColumn("price", single_price("prices"))
+    final = last_per_key(usable, [*LISTING, "price_date"], ARRIVAL, ["prices"])
+    return final.withColumn("price", single_price("prices"))
 
 
 def latest_and_previous(usable: DataFrame) -> DataFrame:
@@ -149,7 +150,9 @@ def missed_issues(price_rows: DataFrame) -> DataFrame:
     )
     horizon = F.lit(found["horizon"]).cast("int")
     next_issue = F.lead("issue").over(Window.partitionBy(*REPORT).orderBy("issue"))
-    gaps = issues.select(*REPORT, (F.col("issue") + 1).alias("first"), F.coalesce(next_issue - 1, horizon).alias("last"))
+    gaps = issues.select(
+        *REPORT, (F.col("issue") + 1).alias("first"), F.coalesce(next_issue - 1, horizon).alias("last")
+    )
     return gaps.where(F.col("first") <= F.col("last")).select(
         *REPORT,
         weekday_date(F.col("first")).alias("gap_start"),

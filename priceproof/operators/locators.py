@@ -82,7 +82,9 @@ def ask_whole_pages(captures: DataFrame, targets: Sequence[str], model: Model, p
     return asked.withColumn("markup", F.when(F.isnotnull("reason"), F.col("markup")))
 
 
-def ask_by_chunks(failed: DataFrame, targets: Sequence[str], model: Model, policy: CallPolicy, budget: int) -> DataFrame:
+def ask_by_chunks(
+    failed: DataFrame, targets: Sequence[str], model: Model, policy: CallPolicy, budget: int
+) -> DataFrame:
     """Show the model the chunks of the pages that it could not take whole."""
     chunks = split_into_chunks(failed.select("capture_id", "markup"), "markup", budget).where("n_tokens > 0")
     return _ask(chunks, F.col("chunk"), targets, model, policy).drop("chunk", "n_tokens")

@@ -24,7 +24,9 @@ def open_messages(messages: DataFrame) -> DataFrame:
 def message_parts(messages: DataFrame) -> DataFrame:
     """One row per part of each message, with its ``content``, and one with a ``reason`` per rejected message."""
     opened = open_messages(messages.select("message_id", "raw"))
-    parts = opened.select("message_id", "sender", "subject", "reason", F.posexplode_outer("parts").alias("part_ix", "part"))
+    parts = opened.select(
+        "message_id", "sender", "subject", "reason", F.posexplode_outer("parts").alias("part_ix", "part")
+    )
     return _with_digest(
         parts.selectExpr(
             "message_id",
@@ -78,9 +80,12 @@ def usable_attachments(opened: DataFrame) -> DataFrame:
     Of equal names the last counts. A message without any keeps one row with a null ``filename``.
     """
     named = F.filter(
-        "parts", lambda part: (part["depth"] == 1) & (part["filename"] != "") & part["content_type"].isin(*ATTACHMENT_TYPES)
+        "parts",
+        lambda part: (part["depth"] == 1) & (part["filename"] != "") & part["content_type"].isin(*ATTACHMENT_TYPES),
+    )
+    last_of_name = F.filter(
+        "last_first", lambda part, position: F.array_position("names", part["filename"]) == position + 1
     )
-    last_of_name = F.filter("last_first", lambda part, position: F.array_position("names", part["filename"]) == position + 1)
     files = (
         opened.select("spider", "message_id", computed_once(last_first=F.reverse(named)))
         .withColumn("names", F.col("last_first.filename"))

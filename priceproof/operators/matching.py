@@ -17,7 +17,9 @@ _TILE_SIZE = 256
 
 
 def _specs(ready: DataFrame) -> DataFrame:
-    return ready.select("line_no", "sic", "spider", F.col("url").alias("report_url"), product_key("extract_spec").alias("probe"))
+    return ready.select(
+        "line_no", "sic", "spider", F.col("url").alias("report_url"), product_key("extract_spec").alias("probe")
+    )
 
 
 def _mark_exact(specs: DataFrame, products: DataFrame) -> DataFrame:
@@ -42,7 +44,9 @@ def closest_products(ready: DataFrame, products: DataFrame, threshold: float) ->
         decisive = F.array_join(F.array_intersect(F.lit(list(DECISIVE_WORDS)), split_words(key)), " ")
         return rows.select(*REPORT, decisive.alias("decisive"), F.col(key).alias("key"))
 
-    pairs = similar_pairs(keyed(specs.where("NOT is_exact"), "probe").distinct(), keyed(products, "listing_key"), scope, threshold)
+    pairs = similar_pairs(
+        keyed(specs.where("NOT is_exact"), "probe").distinct(), keyed(products, "listing_key"), scope, threshold
+    )
     best = (
         pairs.groupBy(*REPORT, "probe", "similarity")
         .agg(F.min("candidate").alias("listing_key"), F.count("*").alias("n_tied"))
@@ -108,7 +112,11 @@ def one_word_apart(products: DataFrame) -> DataFrame:
     n_tiles = F.ceil(F.col("count") / _TILE_SIZE).alias("n_tiles")
     shared = offers.groupBy(*pattern).count().where("count > 1").select(*pattern, n_tiles)
     members = materialize(skew_join(offers, shared, pattern))
-    firsts = members.selectExpr(*pattern, "pmod(xxhash64(listing_key), n_tiles) AS tile", "listing_key AS key_a", "word AS only_a")
-    seconds = members.selectExpr(*pattern, "explode(sequence(0, n_tiles - 1)) AS tile", "listing_key AS key_b", "word AS only_b")
+    firsts = members.selectExpr(
+        *pattern, "pmod(xxhash64(listing_key), n_tiles) AS tile", "listing_key AS key_a", "word AS only_a"
+    )
+    seconds = members.selectExpr(
+        *pattern, "explode(sequence(0, n_tiles - 1)) AS tile", "listing_key AS key_b", "word AS only_b"
+    )
     pairs = firsts.join(seconds.hint("merge"), [*pattern, "tile"]).where("key_a < key_b")
     return pairs.select(*REPORT, "key_a", "key_b", "only_a", "only_b")

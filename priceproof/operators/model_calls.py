@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceproof.functions.python_values import per_value
+from priceproof.operators.relational import skew_join
 
 # A language model: given instructions and a message, it returns the text of its reply.
 Model = Callable[[str, str], str]
@@ -19,11 +20,28 @@ MESSAGE_SEPARATOR = ", \n "
 
 @dataclass(frozen=True)
 class CallPolicy:
-    """How a service is used. ``parallel_calls`` defaults to the cluster's cores; pauses double per attempt."""
+    """How a service is used.
+
+    A failed call is repeated up to ``attempts`` in all, after a pause that doubles each time.
+    ``parallel_calls`` defaults to the cluster's cores. A request holds about ``series_per_request``
+    series, and answers are stored after about every ``series_per_commit``.
+    """
 
     attempts: int = 3
     pause_seconds: float = 1.0
     parallel_calls: int | None = None
+    series_per_request: int = 100
+    series_per_commit: int = 1_000_000
+
+
+def batch_series(series: DataFrame, group: list[str], fields: list[str], policy: CallPolicy) -> DataFrame:
+    """Split each group's series by hash into requests: ``request_no`` and ``series``, the sics with their fields."""
+    sizes = series.groupBy(*group).agg(F.ceil(F.count("*") / policy.series_per_request).alias("n_requests"))
+    return (
+        skew_join(series, sizes, group)
+        .groupBy(*group, F.pmod(F.xxhash64("sic"), "n_requests").alias("request_no"))
+        .agg(F.sort_array(F.collect_list(F.struct("sic", *fields))).alias("series"))
+    )
 
 
 def call_service(requests: DataFrame, request: Column, service: Callable, policy: CallPolicy) -> DataFrame:

@@ -51,7 +51,9 @@ class SlicedWindow:
 
         local = sliced.withColumns({name: running(value).over(earlier_rows) for name, value in values.items()})
         last_rows = local.withColumn("ends_slice", F.lead(F.lit(False), 1, True).over(in_slice)).where("ends_slice")
-        totals = last_rows.select(*one_slice, *(combine(value, F.col(name)).alias(name) for name, value in values.items()))
+        totals = last_rows.select(
+            *one_slice, *(combine(value, F.col(name)).alias(name) for name, value in values.items())
+        )
         carried = totals.select(
             *one_slice,
             F.struct(*(running(F.col(name)).over(earlier_slices).alias(name) for name in values)).alias("carried"),

@@ -40,8 +40,9 @@ def overlapping_pairs(probes: DataFrame, candidates: DataFrame, scope: Sequence[
     Both sides have the ``scope`` columns, ``key`` (distinct words joined by spaces) and ``need``,
     with one row per scope and key. Gives the scope, ``probe``, ``candidate`` and ``n_shared``.
     """
-    sides = [side.select(*scope, "key", "need", F.lit(side is probes).alias("is_probe")) for side in (probes, candidates)]
-    ordered = materialize(_rarest_first(materialize(sides[0].union(sides[1])), scope))
+    columns = [*scope, "key", "need"]
+    sets = probes.selectExpr(*columns, "true AS is_probe").union(candidates.selectExpr(*columns, "false"))
+    ordered = materialize(_rarest_first(materialize(sets), scope))
     loose = F.col("slack") > _MAX_SLACK_FOR_TRIPLES
     probe_lanes = F.when(loose, F.lit([_LOOSE_PROBE])).otherwise(F.lit([_BOTH_TIGHT, _LOOSE_CANDIDATE]))
     candidate_lanes = F.array(F.when(loose, _LOOSE_CANDIDATE).otherwise(_BOTH_TIGHT), F.lit(_LOOSE_PROBE))

@@ -14,7 +14,9 @@ def content_changes(cleaned: DataFrame) -> DataFrame:
 
     Only a SHA-256 digest of the content is shuffled.
     """
-    digests = cleaned.where("content <> ''").select(*PAGE, *CAPTURE_ORDER, F.unhex(F.sha2("content", 256)).alias("digest"))
+    digests = cleaned.where("content <> ''").select(
+        *PAGE, *CAPTURE_ORDER, F.unhex(F.sha2("content", 256)).alias("digest")
+    )
     compared = _VISITS.last_before(_VISITS.slice(digests), previous=F.struct("capture_id", "digest"))
     marked = compared.withColumn("changed", F.expr("NOT digest <=> previous.digest"))
     changed_at = F.when(F.col("changed"), F.col("fetched_at"))
@@ -29,7 +31,9 @@ def content_changes(cleaned: DataFrame) -> DataFrame:
 
 def layout_drift(named_tables: DataFrame) -> DataFrame:
     """The named tables that were added, removed or given other headers since the page's previous capture."""
-    firsts = named_tables.groupBy(*PAGE, *CAPTURE_ORDER, "table_name").agg(F.min_by("headers", "table_ix").alias("headers"))
+    firsts = named_tables.groupBy(*PAGE, *CAPTURE_ORDER, "table_name").agg(
+        F.min_by("headers", "table_ix").alias("headers")
+    )
     layouts = firsts.groupBy(*PAGE, *CAPTURE_ORDER).agg(
         F.map_from_entries(F.collect_list(F.struct("table_name", "headers"))).alias("layout")
     )

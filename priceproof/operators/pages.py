@@ -130,7 +130,9 @@ def table_cells(captures: DataFrame) -> DataFrame:
         "capture_id", "table_ix", F.posexplode(F.arrays_zip("rows", "is_header")).alias("row_ix", "row")
     )
     cells = rows.select("*", F.posexplode("row.rows").alias("col_ix", "cell"))
-    return cells.select("capture_id", "table_ix", "row_ix", "col_ix", F.get("row.is_header", "col_ix").alias("is_header"), "cell")
+    return cells.select(
+        "capture_id", "table_ix", "row_ix", "col_ix", F.get("row.is_header", "col_ix").alias("is_header"), "cell"
+    )
 
 
 def table_ends(captures: DataFrame, head_rows: Sequence[int]) -> DataFrame:
@@ -151,7 +153,7 @@ def profile_grids(captures: DataFrame) -> DataFrame:
         return F.struct(name.alias("table_name"), rows.alias("rows"))
 
     comma_rows = F.transform(edge_lines(), lambda line: stripped_cells(F.split(line, ",")))
-    kept_tables = F.when(F.col("profile") == "first_table", F.slice("page.tables", 1, 1)).otherwise(F.col("page.tables"))
+    kept_tables = F.expr("if(profile = 'first_table', slice(page.tables, 1, 1), page.tables)")
     grids = (
         F.when(F.array_size("page.pieces") == 0, None)
         .when(F.col("profile") == "edge_lines", F.array(as_grid(F.lit(None).cast("string"), comma_rows)))
@@ -239,7 +241,9 @@ def labelled_links(captures: DataFrame, label: str) -> DataFrame:
 
     links = F.transform("page.links", labelled)
     candidates = F.filter(links, lambda link: link["href"].isNotNull() & link["label"].contains(label))
-    found = parse(captures.select("capture_id", "url", "html"), "links").select("*", computed_once(candidates=candidates))
+    found = parse(captures.select("capture_id", "url", "html"), "links").select(
+        "*", computed_once(candidates=candidates)
+    )
     exact_first = F.concat(F.filter("candidates", lambda link: link["label"] == label), "candidates")
     chosen = found.select(
         "capture_id",

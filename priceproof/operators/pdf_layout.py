@@ -29,8 +29,12 @@ def layout_elements(decoded: DataFrame, file: Sequence[str]) -> DataFrame:
     Neighbouring lines of a Table or of Text are one element, across pages too. Windows span one
     file, which was a single value to begin with.
     """
-    longest_run = F.array_max(F.transform("runs", lambda run: F.struct(F.length(run["text"]), run["size"].alias("size"))))
-    runs = decoded.withColumn("body_size", longest_run["size"]).select(*file, "body_size", F.posexplode("runs").alias("run_ix", "run"))
+    longest_run = F.array_max(
+        F.transform("runs", lambda run: F.struct(F.length(run["text"]), run["size"].alias("size")))
+    )
+    runs = decoded.withColumn("body_size", longest_run["size"]).select(
+        *file, "body_size", F.posexplode("runs").alias("run_ix", "run")
+    )
     cells = (
         runs.select("*", "run.*")
         .repartition(*file)
@@ -41,7 +45,7 @@ def layout_elements(decoded: DataFrame, file: Sequence[str]) -> DataFrame:
     lines = cells.groupBy(*file, "body_size", "page_no", "baseline").agg(
         F.sort_array(F.collect_list(F.struct("x", "cell")))["cell"].alias("cells"), F.max("size").alias("size")
     )
-    text = F.when(F.array_size("cells") >= _MIN_TABLE_COLUMNS, F.array_join("cells", " | ")).otherwise(F.array_join("cells", " "))
+    text = F.expr(f"array_join(cells, if(size(cells) >= {_MIN_TABLE_COLUMNS}, ' | ', ' '))")
     reading = Window.partitionBy(*file).orderBy("page_no", "baseline")
     ends_page = ~F.lead("page_no").over(reading).eqNullSafe(F.col("page_no"))
     kind = (
@@ -59,7 +63,10 @@ def layout_elements(decoded: DataFrame, file: Sequence[str]) -> DataFrame:
         .withColumn("starts", ~continues)
         .withColumn("block", F.count_if("starts").over(flow))
         .groupBy(*file, "kind", "block")
-        .agg(F.min(F.struct("page_no", "baseline")).alias("start"), joined_in_order("text", ["page_no", "baseline"], "\n").alias("text"))
+        .agg(
+            F.min(F.struct("page_no", "baseline")).alias("start"),
+            joined_in_order("text", ["page_no", "baseline"], "\n").alias("text"),
+        )
     )
     element_no = F.row_number().over(Window.partitionBy(*file).orderBy("start")) - 1
     return elements.select(*file, element_no.alias("element_no"), "start.page_no", "kind", "text")

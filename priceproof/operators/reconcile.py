@@ -51,7 +51,9 @@ def compare(lines: DataFrame, metadata: DataFrame, items: DataFrame, run_dates:
     answered = items.groupBy("sic").agg(F.collect_set("run_date").alias("answered_on"))
     all_dates = F.array_compact(F.split(F.lit(" ".join(map(str, run_dates))), " ").try_cast("array<date>"))
     silent_dates = F.coalesce(F.array_except(all_dates, "answered_on"), all_dates)
-    silent = skew_join(series, answered, ["sic"], "left").select(*series.columns, F.explode(silent_dates).alias("run_date"))
+    silent = skew_join(series, answered, ["sic"], "left").select(
+        *series.columns, F.explode(silent_dates).alias("run_date")
+    )
 
     rows = skew_join(answers, series, ["sic"], "left").unionByName(silent, allowMissingColumns=True)
     rated = with_status(rows).withColumn("is_watched", F.isnotnull("n_lines"))
@@ -177,7 +179,12 @@ def price_offers(items: DataFrame, lines: DataFrame) -> DataFrame:
     """The dated, priced items of watched series, as rows of the table of last known prices."""
     priced = items.where(F.col("price") != NO_PRICE).where("price_date IS NOT NULL")
     return skew_join(priced, lines.select("sic").distinct(), ["sic"], "left_semi").selectExpr(
-        "run_date", "sic", "price_date", "price", *RECENCY, "CAST(NULL AS STRUCT<price: DOUBLE, price_date: DATE>) AS start"
+        "run_date",
+        "sic",
+        "price_date",
+        "price",
+        *RECENCY,
+        "CAST(NULL AS STRUCT<price: DOUBLE, price_date: DATE>) AS start",
     )
 
 

@@ -21,8 +21,8 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     An outer, semi or anti join is split on the left only, so the side with hot keys goes there.
     """
     key_hash = F.xxhash64(*keys)
-    joined = left.withColumn("key_hash", key_hash).join(right.withColumn("key_hash", key_hash), ["key_hash", *keys], how)
-    return joined.drop("key_hash")
+    left, right = left.withColumn("key_hash", key_hash), right.withColumn("key_hash", key_hash)
+    return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
 def fetch_by_id(

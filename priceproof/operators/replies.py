@@ -34,7 +34,8 @@ def check_price_bodies(replies: DataFrame) -> DataFrame:
     parsed = replies.select("*", computed_once(json=strict_json("body"))).select(
         *replies.columns,
         computed_once(
-            is_json=F.isnotnull("json"), items=F.transform(F.try_variant_get("json", "$.items", _UNCHECKED_ITEMS), typed)
+            is_json=F.isnotnull("json"),
+            items=F.transform(F.try_variant_get("json", "$.items", _UNCHECKED_ITEMS), typed),
         ),
     )
     reason = (
@@ -85,7 +86,10 @@ def assignments(replies: DataFrame, tasks: tuple[str, ...] = ASSIGNMENT_TASKS) -
     )
     answer = F.coalesce(*(F.when(F.col("task") == task, json_field("entry", task)) for task in tasks))
     choices = entries.select(
-        "task", "spider", *RECENCY, computed_once(sic=json_string(json_field("entry", "sic")), assigned=json_string(answer))
+        "task",
+        "spider",
+        *RECENCY,
+        computed_once(sic=json_string(json_field("entry", "sic")), assigned=json_string(answer)),
     )
     latest = last_per_key(choices.dropna(subset=["sic", "assigned"]), ["task", "spider", "sic"], RECENCY, ["assigned"])
     return latest.select("task", "spider", "sic", "assigned", "reply_id")

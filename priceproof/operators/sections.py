@@ -23,7 +23,10 @@ Section = tuple[int, list[tuple]]
 
 @dataclass(frozen=True)
 class SectionLimits:
-    """Sizes in characters: no section passes ``hard``, none grows once past ``soft``, and one below ``small`` absorbs the next."""
+    """Sizes in characters.
+
+    No section passes ``hard``, none grows once past ``soft``, and one below ``small`` absorbs the next.
+    """
 
     hard: int = 4000
     soft: int = 3800
@@ -42,12 +45,8 @@ def split_into_sections(elements: DataFrame, limits: SectionLimits = SectionLimi
     lengths, as a sorted stream in constant memory, while their texts stay spread by piece and
     are gathered by section.
     """
-    pieces = elements.select(
-        "file_id",
-        "element_no",
-        "kind",
-        F.posexplode(F.regexp_extract_all(strip("text"), F.lit(f"(?s).{{1,{limits.hard}}}"), 0)).alias("piece_no", "piece"),
-    )
+    cuts = F.regexp_extract_all(strip("text"), F.lit(f"(?s).{{1,{limits.hard}}}+"), 0)
+    pieces = elements.select("file_id", "element_no", "kind", F.posexplode(cuts).alias("piece_no", "piece"))
     shapes = pieces.select(*_PIECE, F.length("piece"), F.expr("piece_no = 0 AND kind <=> 'Title'"))
 
     def number_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

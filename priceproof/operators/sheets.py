@@ -40,39 +40,48 @@ def trimmed_sheets(sheets: Column | str, profile: Column) -> Column:
     and a short one stays whole, blank rows included.
     """
 
-    def row(row_ix: Column, cells: Column) -> Column:
-        return F.struct(row_ix.alias("row_ix"), cells.alias("cells"))
-
     def measured(sheet: Column) -> Column:
-        return sheet.withField("width", F.array_max(F.transform(sheet["rows"]["cells"], F.array_size)))
+        width = F.array_max(F.transform(sheet["rows"]["cells"], F.array_size))
+        return sheet.withField("width", width).withField("height", F.array_max(sheet["rows"]["row_ix"]) + 1)
 
     def trimmed(sheet: Column) -> Column:
-        rows, width = sheet["rows"], sheet["width"]
-        last_row_ix = F.try_element_at(rows, F.lit(-1))["row_ix"]
-        edges = F.transform(rows, lambda each: row(each["row_ix"], F.array(each["cells"][0], F.get(each["cells"], width - 1))))
-        whole = F.transform(
-            F.sequence(F.lit(0), last_row_ix),
-            lambda row_ix: row(row_ix, pad(F.get(F.filter(rows, lambda each: each["row_ix"] == row_ix), 0)["cells"], width)),
-        )
-        filled = F.filter(rows, lambda each: F.array_size(F.array_compact(each["cells"])) >= 2)
-        ends = F.transform(
-            head_and_tail(filled, SHEET_HEAD_ROWS, SHEET_TAIL_ROWS), lambda each: row(each["row_ix"], pad(each["cells"], width))
-        )
+        rows, width, height = sheet["rows"], sheet["width"], sheet["height"]
         kept = (
-            F.when(profile == "sheet_edges", F.filter(edges, lambda each: F.forall(each["cells"], F.isnotnull)))
-            .when(last_row_ix < WHOLE_SHEET_ROWS, whole)
-            .otherwise(ends)
+            F.when(profile == "sheet_edges", _outer_columns(rows, width))
+            .when(height <= WHOLE_SHEET_ROWS, _all_rows(rows, width, height))
+            .otherwise(_outer_rows(rows, width))
         )
         return F.struct(sheet["sheet_name"].alias("sheet_name"), kept.alias("rows"))
 
     return F.transform(F.transform(sheets, measured), trimmed)
 
 
+def _row(row_ix: Column, cells: Column) -> Column:
+    return F.struct(row_ix.alias("row_ix"), cells.alias("cells"))
+
+
+def _outer_columns(rows: Column, width: Column) -> Column:
+    edges = F.transform(rows, lambda row: _row(row["row_ix"], F.array(row["cells"][0], F.get(row["cells"], width - 1))))
+    return F.filter(edges, lambda row: F.forall(row["cells"], F.isnotnull))
+
+
+def _all_rows(rows: Column, width: Column, height: Column) -> Column:
+    cells_of = F.map_from_entries(rows)
+    return F.transform(F.sequence(F.lit(0), height - 1), lambda row_ix: _row(row_ix, pad(cells_of[row_ix], width)))
+
+
+def _outer_rows(rows: Column, width: Column) -> Column:
+    filled = F.filter(rows, lambda row: F.array_size(F.array_compact(row["cells"])) >= 2)
+    ends = head_and_tail(filled, SHEET_HEAD_ROWS, SHEET_TAIL_ROWS)
+    return F.transform(ends, lambda row: _row(row["row_ix"], pad(row["cells"], width)))
+
+
 def trimmed_rows(workbooks: DataFrame) -> DataFrame:
     """One row per row that ``trimmed_sheets`` keeps of a source's workbook, and one per unreadable workbook."""
     file = ["spider", "filename", "reason"]
+    sheets = trimmed_sheets("sheets", F.col("profile"))
     return (
-        workbooks.select(*file, F.posexplode_outer(trimmed_sheets("sheets", F.col("profile"))).alias("sheet_ix", "sheet"))
+        workbooks.select(*file, F.posexplode_outer(sheets).alias("sheet_ix", "sheet"))
         .select(*file, "sheet_ix", "sheet.*")
         .select("*", F.posexplode_outer("rows").alias("out_ix", "row"))
         .where("out_ix IS NOT NULL OR reason IS NOT NULL")

@@ -11,7 +11,7 @@ from priceproof.functions.files import UNSUPPORTED, file_kind
 from priceproof.operators import documents, mailbox, sheets
 from priceproof.operators.sections import SectionLimits, split_into_sections
 from priceproof.plans.inputs import Inputs
-from priceproof.sources.loose_files import land_files, read_files
+from priceproof.sources.loose_files import read_files, through_files
 from priceproof.sources.merged_table import VERSION, MergedTable
 from priceproof.sources.output import Output
 
@@ -33,11 +33,7 @@ def load_documents(
     """
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
     if files is None:
-        landed = output.folder / "landed" / "downloads"
-        land_files(inputs.downloads, landed, "file_id", F.col("filename"), "content")
-        # Spark lists no empty files, so these would never reach the quarantine.
-        empty = inputs.table("downloads").select("file_id", "filename", "content").where("content IS NULL OR content = X''")
-        found = read_files(spark, landed.path).union(empty)
+        found = through_files(inputs.downloads, output.folder / "landed" / "downloads")
     else:
         found = read_files(spark, files)
     pdfs = documents.pdf_texts(split_into_sections(inputs.table("pdf_elements")), "section_ix", "content", "")

@@ -2,7 +2,8 @@
 
 Each job stores ``items``: the matches, and in quarantine every other worklist row with its reason
 (no_key, no_document, no_table, no_spec or no_match). Jobs that read documents also store their
-``grids``, with rejected documents and tables in quarantine.
+``grids``, with rejected documents and tables in quarantine. The mail jobs replace ``attachments``
+by the newest files as received; the grids hold their workbooks trimmed.
 """
 
 import datetime as dt
@@ -16,13 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceproof.functions.files import names_document
-from priceproof.functions.prices import single_price
-from priceproof.operators import extraction, reconcile, replies
+from priceproof.operators import extraction, replies
 from priceproof.operators.worklist import WORK_COLUMNS, unready_reason
 from priceproof.plans.inputs import Inputs
 from priceproof.plans.mail import store_attachments
-from priceproof.plans.status import publish, today, watchlist_lines
-from priceproof.sources.output import Output, concurrently
+from priceproof.plans.status import report_on, today, watchlist_lines
+from priceproof.sources.output import Output, accepted, concurrently
 
 _log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ _TABLE_PAGES = "channel = 'page' AND profile IN ('first_table', 'all_tables', 't
 _CSV_PAGES = "channel = 'page' AND profile = 'edge_lines'"
 
 _ITEM = ("line_no", "sic", "spider", "price_date", "prices")
-_ITEM_SCHEMA = "line_no BIGINT, sic STRING, spider STRING, price_date DATE, prices ARRAY<DOUBLE>"
+_OUTCOME_SCHEMA = "line_no BIGINT, sic STRING, spider STRING, price_date DATE, prices ARRAY<DOUBLE>, reason STRING"
 
 Method = Callable[[Inputs, DataFrame, Output], DataFrame]
 
@@ -70,10 +70,9 @@ def _from_downloads(inputs: Inputs, work: DataFrame, output: Output) -> DataFram
     return _from_grids(work, grids, output)
 
 
-def _from_mail(inputs: Inputs, work: DataFrame, output: Output) -> DataFrame:
+def _from_mail(inputs: Inputs, work: DataFrame, output: Output, grids: Callable = extraction.mail_grids) -> DataFrame:
     sources = inputs.routes.join(work.select("spider").distinct(), "spider", "left_semi")
-    attachments = store_attachments(inputs, sources, output)
-    return _from_grids(work, extraction.mail_grids(attachments, inputs.routes), output)
+    return _from_grids(work, grids(store_attachments(inputs, sources, output), inputs.routes), output)
 
 
 def _extract(
@@ -144,7 +143,9 @@ def download_prices(spark: SparkSession, data_dir: str, output_dir: str | None =
 def mail_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract the prices of all series of a mail source from the attachments of its newest message."""
     output = Output(spark, output_dir).within("mail")
-    _, items = _extract(Inputs(spark, data_dir), output, _from_mail, "channel = 'mail' AND unit_by = 'all'", assigned=False)
+    _, items = _extract(
+        Inputs(spark, data_dir), output, _from_mail, "channel = 'mail' AND unit_by = 'all'", assigned=False
+    )
     return items.selectExpr(*_ITEM, "doc_id AS message_id", "attachment AS filename")
 
 
@@ -156,6 +157,14 @@ def mail_file_prices(spark: SparkSession, data_dir: str, output_dir: str | None
     return items.selectExpr(*_ITEM, "doc_id AS message_id", "attachment AS filename")
 
 
+def mail_pdf_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Extract prices from the PDFs in each mail source's newest message, which the other mail jobs pass over."""
+    output = Output(spark, output_dir).within("mail_pdfs")
+    method = partial(_from_mail, grids=extraction.mail_pdf_grids)
+    _, items = _extract(Inputs(spark, data_dir), output, method, "channel = 'mail'")
+    return items.selectExpr(*_ITEM, "doc_id AS message_id", "attachment AS filename")
+
+
 def status_check_run(
     spark: SparkSession,
     data_dir: str,
@@ -169,28 +178,36 @@ def status_check_run(
     of source failed, the next call continues that attempt and redoes only what is missing. After a
     clean finish it starts afresh. ``run_date`` only names the output and defaults to today.
     """
-    run_date = run_date or today()
-    inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
+    run_date, output = run_date or today(), Output(spark, output_dir)
     attempt = _open_attempt(output, run_date)
-    inputs.lines = attempt.screen("watchlist", watchlist_lines(inputs, watchlist))
+    inputs = Inputs(spark, data_dir)
+    inputs = inputs.with_lines(attempt.screen("watchlist", watchlist_lines(inputs, watchlist)))
     work = attempt.screen("worklist", inputs.worklist().select(*WORK_COLUMNS, unready_reason().alias("reason")))
 
-    items, failures = _extract_all(inputs, work, attempt)
-    stored = output.save(f"price_items/run_date={run_date}", items, sort_by=["spider", "sic"])
-    priced = stored.select(
-        F.lit(run_date).alias("run_date"),
-        "sic",
-        single_price("prices").alias("price"),
-        "price_date",
-        F.col("price_date").cast("string").alias("price_date_raw"),
-    )
-    report = publish(reconcile.compare(inputs.lines, inputs.metadata, priced, [run_date]), [run_date], output)
+    outcomes, failures = _extract_all(inputs, work, attempt)
+    items = output.save(f"price_items/run_date={run_date}", accepted(outcomes), sort_by=["spider", "sic"])
+    report = report_on(items.withColumn("price_date_raw", F.lit(None)), inputs, run_date, output)
     if failures:
         recorded = spark.createDataFrame(failures, "sources STRING, reason STRING").withColumn("failed_at", F.now())
         recorded.write.parquet((attempt.folder / "failures").path, mode="append")
     else:
         attempt.folder.mark_complete()
-    return report.where(F.col("run_date") == run_date).drop("run_date")
+    return report
+
+
+def extraction_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Say for each worklist row that no rule can extract where it got stuck, as a list of things to repair.
+
+    Besides the reasons of the single jobs there are no_source and not_attempted, which means that
+    no rule covers the row's source or that its input failed.
+    """
+    inputs, output = Inputs(spark, data_dir), Output(spark, output_dir).within("gaps")
+    work = output.save("worklist", inputs.worklist().select(*WORK_COLUMNS))
+    outcomes, _ = _extract_all(inputs, work.where("readiness = 'ready'"), output)
+    tried = outcomes.groupBy("line_no").agg(F.count("prices").alias("n_items"), F.min("reason").alias("reason"))
+    reason = F.coalesce(unready_reason(), "reason", F.lit("not_attempted"))
+    stuck = work.join(tried, "line_no", "left").where("coalesce(n_items, 0) = 0")
+    return stuck.select("line_no", "sic", "spider", "work_key", "extract_spec", reason.alias("reason"))
 
 
 def _open_attempt(output: Output, run_date: dt.date) -> Output:
@@ -202,7 +219,10 @@ def _open_attempt(output: Output, run_date: dt.date) -> Output:
 
 
 def _extract_all(inputs: Inputs, work: DataFrame, attempt: Output) -> tuple[DataFrame, list[tuple[str, str]]]:
-    """Extract from all kinds of sources side by side. Gives their items, and the kinds that failed with the cause."""
+    """Extract from all kinds of sources side by side.
+
+    Gives each row's item or ``reason``, and the kinds that failed as a whole, with the cause.
+    """
     kinds = {
         "feeds": (_from_feeds, "channel = 'rows'"),
         "report_pages": (_from_report_pages, _on_report_pages()),
@@ -210,18 +230,18 @@ def _extract_all(inputs: Inputs, work: DataFrame, attempt: Output) -> tuple[Data
         "downloads": (_from_downloads, _in_downloads()),
         "mail": (_from_mail, "channel = 'mail' AND unit_by IN ('all', 'file')"),
     }
-    nothing, failures = inputs.spark.createDataFrame([], _ITEM_SCHEMA), []
+    failures = []
 
     def run(name: str, method: Method, rows: Column | str) -> DataFrame:
         output = attempt.within(name)
-        if output.has("items"):
-            return output.read_accepted("items", _ITEM_SCHEMA)
         try:
-            return method(inputs, work.where(rows), output).select(*_ITEM)
+            if not (output.resume and output.has("items")):
+                method(inputs, work.where(rows), output)
+            return output.read("items", _OUTCOME_SCHEMA)
         except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
             _log.error("Extraction from %s failed; the other sources go on: %s", name, error)
             failures.append((name, str(error)))
-            return nothing
+            return inputs.spark.createDataFrame([], _OUTCOME_SCHEMA)
 
     extracted = concurrently(inputs.spark, *(partial(run, name, *kind) for name, kind in kinds.items()))
     return reduce(DataFrame.union, extracted), failures

@@ -19,6 +19,12 @@ class Inputs:
         self.spark = spark
         self.data_dir = data_dir
 
+    def with_lines(self, lines: DataFrame) -> "Inputs":
+        """The same inputs with these cleaned lines in place of the watchlist table's."""
+        other = Inputs(self.spark, self.data_dir)
+        other.lines = lines
+        return other
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 

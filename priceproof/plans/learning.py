@@ -22,7 +22,11 @@ def learn_categories(spark: SparkSession, data_dir: str, output_dir: str | None
     is_example = F.expr("NOT held_out AND label IS NOT NULL")
     series, found = materialize_measured(
         described.selectExpr(
-            "line_no", "sic", "if(is_listed, category, NULL) AS label", "right(sic, 1) IN ('0', '5') AS held_out", "extract_spec"
+            "line_no",
+            "sic",
+            "if(is_listed, category, NULL) AS label",
+            "right(sic, 1) IN ('0', '5') AS held_out",
+            "extract_spec",
         ),
         n_examples=F.count_if(is_example),
     )

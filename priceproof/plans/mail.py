@@ -5,30 +5,31 @@ from pyspark.sql import functions as F
 
 from priceproof.operators import mailbox, pdf_layout, sheets
 from priceproof.plans.inputs import Inputs
-from priceproof.sources.loose_files import land_files, read_files
+from priceproof.sources.loose_files import read_files, through_files
 from priceproof.sources.output import Output, accepted
 from priceproof.sources.pdf import Decoder, plain_pdf_runs
 
 
-def parse_mail(spark: SparkSession, data_dir: str, output_dir: str | None = None, files: str | None = None) -> DataFrame:
+def parse_mail(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: str | None = None
+) -> DataFrame:
     """Parse ``.eml`` files into their bodies and attachments, and quarantine what is no message.
 
     Without ``files``, the mailbox table is first landed as ``.eml`` files.
     """
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
-    landed = output.folder / "landed" / "mail"
-    if files is None:
-        land_files(inputs.messages, landed, "message_id", F.lit("message.eml"), "raw")
-    messages = read_files(spark, files or landed.path, "*.eml").selectExpr("file_id AS message_id", "content AS raw")
     if files is None:
-        # Spark lists no empty files, so these would never reach the quarantine.
-        messages = messages.union(inputs.table("mail_messages").select("message_id", "raw").where("raw IS NULL OR raw = X''"))
+        named = inputs.messages.selectExpr("message_id AS file_id", "'message.eml' AS filename", "raw AS content")
+        found = through_files(named, output.folder / "landed" / "mail")
+    else:
+        found = read_files(spark, files, "*.eml")
+    messages = found.selectExpr("file_id AS message_id", "content AS raw")
     return output.screen("mail_parts", mailbox.message_parts(messages).drop("content"))
 
 
 def _search(inputs: Inputs, sources: DataFrame, output: Output) -> DataFrame:
     """Store each source's newest message, with the sources that have none in quarantine."""
-    found = mailbox.search(mailbox.searchable(inputs.messages), sources).select("spider", "message_id", "subject", "n_matches")
+    found = mailbox.search(mailbox.searchable(inputs.messages), sources)
     return output.split("newest_mail", found.withColumn("reason", F.when(F.isnull("message_id"), "no mail")))
 
 
@@ -60,7 +61,9 @@ def trim_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     inputs = Inputs(spark, data_dir)
     files = mailbox.newest_attachments(inputs.messages, inputs.routes).where(F.col("content_type") == mailbox.XLSX_TYPE)
     rows = sheets.trimmed_rows(sheets.open_workbooks(files.join(inputs.routes.select("spider", "profile"), "spider")))
-    return Output(spark, output_dir).screen("trimmed_sheets", rows, sort_by=["spider", "filename", "sheet_name", "out_ix"])
+    return Output(spark, output_dir).screen(
+        "trimmed_sheets", rows, sort_by=["spider", "filename", "sheet_name", "out_ix"]
+    )
 
 
 def mail_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,5 +80,7 @@ def read_pdf_attachments(
     """Analyse the layout of mailed PDFs into titles, text, tables and footers. Unreadable ones are quarantined."""
     file = ["message_id", "part_ix", "filename"]
     pdfs = mailbox.message_parts(Inputs(spark, data_dir).messages).where(F.col("content_type") == mailbox.PDF_TYPE)
-    decoded = Output(spark, output_dir).screen("pdf_text_runs", pdf_layout.text_runs(pdfs.select(*file, "content"), decoder))
+    decoded = Output(spark, output_dir).screen(
+        "pdf_text_runs", pdf_layout.text_runs(pdfs.select(*file, "content"), decoder)
+    )
     return pdf_layout.layout_elements(decoded, file)

@@ -4,6 +4,7 @@ The library holds no network client. A model is any function of instructions and
 returns text; it is called on the executors. Without one, the jobs use offline stand-ins.
 """
 
+import datetime as dt
 import math
 from collections.abc import Sequence
 from functools import reduce
@@ -14,16 +15,19 @@ from pyspark.sql.types import StructType
 
 from priceproof.functions.dates import parse_date
 from priceproof.functions.files import names_document
-from priceproof.operators import extraction, extractors, locators
+from priceproof.operators import assignment, extraction, extractors, locators
 from priceproof.operators.chunks import TOKEN_BUDGET
 from priceproof.operators.model_calls import CallPolicy, Model
 from priceproof.operators.relational import last_per_key, skew_join
-from priceproof.operators.worklist import UNIT, WORK_COLUMNS
+from priceproof.operators.worklist import UNIT, WORK_COLUMNS, series_of_sources
+from priceproof.plans.extraction import extract_feed_prices
 from priceproof.plans.inputs import Inputs
 from priceproof.plans.mail import store_attachments
+from priceproof.plans.status import report_on, today
+from priceproof.plans.worklist import mailed_files
 from priceproof.sources.folders import materialize, materialize_measured
 from priceproof.sources.merged_table import MergedTable
-from priceproof.sources.output import Output, accepted, rejected
+from priceproof.sources.output import Output, accepted, concurrently, rejected
 
 # The elements that the crawler has to operate on publishers' pages.
 CRAWL_TARGETS = (
@@ -35,9 +39,6 @@ CRAWL_TARGETS = (
     "latest report link",
 )
 
-_SERIES_PER_REQUEST = 100
-_SERIES_PER_COMMIT = 1_000_000
-
 
 def extraction_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the model's message for each page unit and write them as JSON lines, ready for a batch service."""
@@ -49,24 +50,47 @@ def extraction_requests(spark: SparkSession, data_dir: str, output_dir: str | No
     return spark.read.json(path, requests.schema)
 
 
+def assignment_requests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model: Model | None = None,
+    policy: CallPolicy = CallPolicy(),
+) -> DataFrame:
+    """Build the messages that ask a model for each series' price guide category or mailed file.
+
+    With a ``model`` they are also sent, and ``assignment_replies`` gets rows for the
+    ``model_replies`` table, from which the worklist takes its assignments.
+    """
+    inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
+    catalog = materialize(inputs.catalog().select("spider", "sic", "specification", "extract_spec"))
+    by_category = assignment.choice_requests(series_of_sources(catalog, inputs.routes, "category"), "category", policy)
+    by_file = assignment.choice_requests(series_of_sources(catalog, inputs.routes, "file"), "filename", policy)
+    complete = assignment.with_choices(by_category.union(by_file), inputs.table("category_rules"), mailed_files(inputs))
+    requests = output.screen("assignment_requests", complete)
+    if model:
+        output.split("assignment_replies", assignment.ask_for_choices(requests, model, policy))
+    return requests
+
+
 def _answer_all(
     questions: DataFrame,
     documents: DataFrame | None,
     extractor: extractors.Extractor,
     output: Output,
     policy: CallPolicy,
-    series_per_request: int,
-    series_per_commit: int,
 ) -> DataFrame:
     """Ask what the ``answers`` table lacks, committing whole units in waves so that a stop loses at most one."""
-    answers = MergedTable(output.folder / "answers", StructType.fromDDL(extractors.ANSWER_SCHEMA), extractors.merge_answers)
+    answers = MergedTable(
+        output.folder / "answers", StructType.fromDDL(extractors.ANSWER_SCHEMA), extractors.merge_answers
+    )
     if answers.version >= 0:
         questions = questions.join(accepted(answers.read()), extractors.QUESTION, "left_anti")
     unanswered, found = materialize_measured(questions, n=F.count("*"))
-    n_waves = math.ceil(found["n"] / series_per_commit)
+    n_waves = math.ceil(found["n"] / policy.series_per_commit)
     for wave in range(n_waves):
         asked = unanswered.where(F.pmod(F.xxhash64(*UNIT), n_waves) == wave)
-        answers.upsert(extractors.answer(asked, documents, extractor, series_per_request, policy))
+        answers.upsert(extractors.answer(asked, documents, extractor, policy))
     output.quarantine("failed_questions", answers.read())
     return accepted(answers.read()).where("prices IS NOT NULL")
 
@@ -77,8 +101,6 @@ def run_extractor(
     output_dir: str | None = None,
     extractor: extractors.Extractor = extractors.replay_recorded,
     policy: CallPolicy = CallPolicy(),
-    series_per_request: int = _SERIES_PER_REQUEST,
-    series_per_commit: int = _SERIES_PER_COMMIT,
 ) -> DataFrame:
     """Run an extractor over all work units and give each ready worklist row its answer.
 
@@ -89,7 +111,7 @@ def run_extractor(
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir).within("extractor")
     ready = output.save("worklist", inputs.ready().select(*WORK_COLUMNS))
     questions = extractors.questions(ready, inputs.items())
-    answers = _answer_all(questions, None, extractor, output, policy, series_per_request, series_per_commit)
+    answers = _answer_all(questions, None, extractor, output, policy)
     return skew_join(ready, answers, [*UNIT, "sic"], "left").select(
         "line_no", "sic", *UNIT, F.isnotnull("prices").alias("answered"), "prices", "price_date_raw"
     )
@@ -113,13 +135,15 @@ def model_price_extraction(
     is_file = (F.col("channel") == "download") | (F.col("profile").eqNullSafe("named_tables") & names_document("url"))
     texts = [
         extractors.page_texts(extraction.units_of(ready.where("channel = 'page'").where(~is_file)), inputs.captures),
-        extractors.download_texts(extraction.units_of(ready.where(is_file)), inputs.downloads, inputs.table("pdf_elements")),
+        extractors.download_texts(
+            extraction.units_of(ready.where(is_file)), inputs.downloads, inputs.table("pdf_elements")
+        ),
         extractors.attachment_texts(store_attachments(inputs, inputs.routes, output), inputs.routes),
     ]
     documents = output.save("documents", reduce(DataFrame.union, texts))
     extractor = extractors.model_extractor(model) if model else extractors.replay_recorded
     questions = extractors.questions(ready, inputs.items(), documents)
-    answers = _answer_all(questions, documents, extractor, output, policy, _SERIES_PER_REQUEST, _SERIES_PER_COMMIT)
+    answers = _answer_all(questions, documents, extractor, output, policy)
     dated = answers.withColumn("price_date", parse_date("price_date_raw"))
     newest = last_per_key(dated, [*UNIT, "sic"], ["price_date", "document_id"], ["prices", "price_date_raw"])
     return skew_join(ready, newest, [*UNIT, "sic"]).select(
@@ -127,6 +151,30 @@ def model_price_extraction(
     )
 
 
+def model_status_check(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: dt.date | None = None,
+    model: Model | None = None,
+    policy: CallPolicy = CallPolicy(),
+) -> DataFrame:
+    """Run the whole check with a language model reading the documents, and write the ranked report.
+
+    Tabulated reports need no model and are matched by rule. Answers are kept by ``run_date``,
+    which defaults to today, so a second call for a date asks only for what is still open.
+    """
+    run_date = run_date or today()
+    inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
+    run = (output.folder / "model_runs" / f"run_date={run_date}").path
+    by_model, by_rule = concurrently(
+        spark,
+        lambda: model_price_extraction(spark, data_dir, run, model, policy),
+        lambda: extract_feed_prices(spark, data_dir, run),
+    )
+    return report_on(by_model.unionByName(by_rule, allowMissingColumns=True), inputs, run_date, output)
+
+
 def model_element_location(
     spark: SparkSession,
     data_dir: str,

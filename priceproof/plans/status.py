@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from priceproof.functions.prices import single_price
 from priceproof.operators import reconcile
 from priceproof.operators.catalog import clean_watchlist
 from priceproof.plans.inputs import Inputs
@@ -46,6 +47,19 @@ def publish(comparison: DataFrame, run_dates: Sequence[dt.date], output: Output)
     return reconcile.report_rows(stored)
 
 
+def report_on(extracted: DataFrame, inputs: Inputs, run_date: dt.date, output: Output) -> DataFrame:
+    """Publish and return the report of one run date, from items with ``prices`` and a read or a raw date."""
+    items = extracted.select(
+        F.lit(run_date).alias("run_date"),
+        "sic",
+        single_price("prices").alias("price"),
+        "price_date",
+        F.expr("coalesce(price_date_raw, string(price_date)) AS price_date_raw"),
+    )
+    report = publish(reconcile.compare(inputs.lines, inputs.metadata, items, [run_date]), [run_date], output)
+    return report.where(F.col("run_date") == run_date).drop("run_date")
+
+
 def compare_replies(inputs: Inputs, run_dates: list[dt.date] | None = None) -> DataFrame:
     """``reconcile.compare`` for the model's items of some run dates, by default of the newest."""
     run_dates = [max(inputs.run_dates(), default=today())] if run_dates is None else run_dates
@@ -72,8 +86,7 @@ def status_report(
         lambda: output.screen(f"checked_lines/run_date={run_date}", watchlist_lines(inputs, watchlist)),
         lambda: output.screen(f"checked_items/run_date={run_date}", inputs.checked_items([run_date]).drop("run_date")),
     )
-    comparison = reconcile.compare(lines, inputs.metadata, items.withColumn("run_date", F.lit(run_date)), [run_date])
-    return publish(comparison, [run_date], output).where(F.col("run_date") == run_date).drop("run_date")
+    return report_on(items, inputs.with_lines(lines), run_date, output)
 
 
 def status_backfill(

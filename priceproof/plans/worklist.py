@@ -21,7 +21,9 @@ def route_sources(spark: SparkSession, data_dir: str, output_dir: str | None = N
     routed = output.save("source_routing", worklist.choose_routes(inputs.catalog(with_specs=False), inputs.routes))
     n_unrouted, example = routed.where("route IS NULL").agg(F.count("*"), F.min("spider")).first()
     if n_unrouted:
-        _log.warning("%d sources, such as %r, have no route; see %s/source_routing", n_unrouted, example, output.folder.path)
+        _log.warning(
+            "%d sources, such as %r, have no route; see %s/source_routing", n_unrouted, example, output.folder.path
+        )
     return routed
 
 
@@ -61,10 +63,13 @@ def assign_categories(spark: SparkSession, data_dir: str, output_dir: str | None
     """Attach to each series of a price guide the category that the model last chose for it."""
     inputs = Inputs(spark, data_dir)
     Output(spark, output_dir).quarantine("category_replies", replies.unreadable_replies(inputs.replies, "category"))
-    return categorized_series(inputs, with_specs=False).select("line_no", "sic", "spider", "category", "reply_id", "is_listed")
+    return categorized_series(inputs, with_specs=False).select(
+        "line_no", "sic", "spider", "category", "reply_id", "is_listed"
+    )
 
 
-def _mailed_files(inputs: Inputs) -> DataFrame:
+def mailed_files(inputs: Inputs) -> DataFrame:
+    """The names of the newest attachments of the sources whose series are spread over several files."""
     attachments = mailbox.newest_attachments(inputs.messages, inputs.routes.where("unit_by = 'file'"))
     return attachments.select("spider", "filename")
 
@@ -75,7 +80,7 @@ def assign_files(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Output(spark, output_dir).quarantine("filename_replies", replies.unreadable_replies(inputs.replies, "filename"))
     series = worklist.series_of_sources(inputs.catalog(with_specs=False), inputs.routes, "file")
     assigned = worklist.with_assignment(series, replies.assignments(inputs.replies, ("filename",)), "filename")
-    present = _mailed_files(inputs).withColumn("is_present", F.lit(True))
+    present = mailed_files(inputs).withColumn("is_present", F.lit(True))
     checked = skew_join(assigned, present, ["spider", "filename"], "left").fillna({"is_present": False})
     return checked.select("line_no", "sic", "spider", "filename", "reply_id", "is_present")
 
@@ -91,4 +96,4 @@ def match_files_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose for each series the mailed file whose name fits its specification best, without a model."""
     inputs = Inputs(spark, data_dir)
     series = worklist.series_of_sources(inputs.catalog(), inputs.routes, "file")
-    return assignment.best_named_files(series, _mailed_files(inputs))
+    return assignment.best_named_files(series, mailed_files(inputs))

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceproof.sources.folders import Folder
@@ -15,17 +15,17 @@ _NUMBERED_NAME = r"\Aid(-?[0-9]+)_"
 _MAX_NAME_LENGTH = 100
 
 
-def land_files(documents: DataFrame, folder: Folder, file_id: str, filename: Column, content: str) -> None:
-    """Have the executors write each document's bytes to ``<folder>/<group>/id<file_id>_<filename>``.
+def land_files(documents: DataFrame, folder: Folder) -> None:
+    """Have the executors write each document's ``content`` to ``<folder>/<group>/id<file_id>_<filename>``.
 
     Names are reduced to harmless characters and keep their ending, so none can leave the folder.
     A row's path depends on nothing but the row, which makes a repeated task harmless.
     """
-    safe_name = F.right(F.regexp_replace(filename, "[^A-Za-z0-9.]", "-"), F.lit(_MAX_NAME_LENGTH))
-    files = documents.where(F.col(content).isNotNull()).select(
-        F.shiftright(file_id, _IDS_PER_FOLDER_BITS).alias("group"),
-        F.concat(F.lit("id"), F.col(file_id).cast("string"), F.lit("_"), safe_name).alias("name"),
-        content,
+    safe_name = F.right(F.regexp_replace("filename", "[^A-Za-z0-9.]", "-"), F.lit(_MAX_NAME_LENGTH))
+    files = documents.where("length(content) > 0").select(
+        F.shiftright("file_id", _IDS_PER_FOLDER_BITS).alias("group"),
+        F.format_string("id%d_%s", "file_id", safe_name).alias("name"),
+        "content",
     )
     # Arrow knows Hadoop's S3 connector under the plain scheme.
     uri = folder.uri().replace("s3a://", "s3://", 1)
@@ -58,3 +58,15 @@ def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
         F.regexp_replace(name, _NUMBERED_NAME, "").alias("filename"),
         "content",
     )
+
+
+def through_files(documents: DataFrame, parent: Folder) -> DataFrame:
+    """Land documents in a new folder and read them from there.
+
+    Spark lists no empty files. Documents without content are passed on as they are, so that they
+    still reach a quarantine.
+    """
+    folder = parent / uuid.uuid4().hex
+    land_files(documents, folder)
+    empty = documents.select("file_id", "filename", "content").where("content IS NULL OR content = X''")
+    return read_files(folder.spark, folder.path).union(empty)

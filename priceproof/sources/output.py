@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from priceproof.sources.folders import Folder, scratch_folder
 
@@ -49,10 +50,10 @@ class Output:
         """Whether a table was completely written."""
         return (self.folder / name).is_complete()
 
-    def read_accepted(self, name: str, schema: str) -> DataFrame:
-        """Some columns of the accepted rows of a table that was written earlier."""
-        stored = self.spark.read.schema(f"{schema}, state STRING").parquet((self.folder / name).path)
-        return stored.where("state = 'accepted'").drop("state")
+    def read(self, name: str, schema: StructType | str) -> DataFrame:
+        """The given columns of a table that was written earlier."""
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return self.spark.read.schema(schema).parquet((self.folder / name).path).selectExpr(*schema.names)
 
     def save(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
@@ -66,7 +67,7 @@ class Output:
         if not (self.resume and self.has(name)):
             ordered = rows.sortWithinPartitions(*partition_by, *sort_by) if sort_by else rows
             ordered.write.parquet(table.path, mode="overwrite", partitionBy=list(partition_by))
-        return self.spark.read.schema(rows.schema).parquet(table.path).select(*rows.columns)
+        return self.read(name, rows.schema)
 
     def split(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()

@@ -38,12 +38,15 @@ def read_arrivals(data_dir: str, table: str, output: Output) -> DataFrame:
     replay = output.folder / "replay" / table
     if not replay.is_complete():
         rows = read_table(spark, data_dir, table)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / _MIN_BATCHES)).parquet(replay.path, mode="overwrite")
+        rows_per_file = math.ceil(rows.count() / _MIN_BATCHES)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(replay.path, mode="overwrite")
     n_files = sum(name.endswith(".parquet") for name in replay.names())
     return reader.option("maxFilesPerTrigger", math.ceil(n_files / _MIN_BATCHES)).parquet(replay.path)
 
 
-def catch_up(stream: DataFrame, output: Output, on_batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+def catch_up(
+    stream: DataFrame, output: Output, on_batch: Callable[[DataFrame, int], None], mode: str = "append"
+) -> None:
     """Hand every batch that has arrived since the last checkpoint to ``on_batch``, with its id."""
     writer = (
         stream.writeStream.foreachBatch(on_batch)

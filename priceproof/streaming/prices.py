@@ -69,7 +69,9 @@ def stream_reply_status(spark: SparkSession, data_dir: str, output_dir: str | No
 
     unanswered = rate(inputs.items([]), "left")
     table = MergedTable(
-        output.folder / "table", unanswered.schema, lambda rows: last_per_key(rows, ["line_no"], replies.RECENCY, rated_columns)
+        output.folder / "table",
+        unanswered.schema,
+        lambda rows: last_per_key(rows, ["line_no"], replies.RECENCY, rated_columns),
     )
     if table.version < 0:
         table.upsert(unanswered)

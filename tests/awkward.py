@@ -10,9 +10,20 @@ import random
 
 from tests.support import at, message, pdf, workbook
 
-DATES = ["2025-03-07", "3/7/2025", "7-MAR-2025", "March 10, 2025", "10 mar 2025", "2025/3/11", "2025-3-12 08:00", "13-March-2025"]
+DATES = [
+    "2025-03-07",
+    "3/7/2025",
+    "7-MAR-2025",
+    "March 10, 2025",
+    "10 mar 2025",
+    "2025/3/11",
+    "2025-3-12 08:00",
+    "13-March-2025",
+]
 DATES += ["2025-03-14T23:59:00-08:00", "\xa02025-03-08\t", "Mar 17, 2025", "3/18/2025", "2025-03-21", "May 1, 2024"]
-BAD_DATES = [None, "", "Friday", "Mar 7", "2/30/2025", "2025-13-01", "3/7/25", "Sept 7, 2025", "2025-03-07x", "Maril 7, 2025"]
+BAD_DATES = [
+    None, "", "Friday", "Mar 7", "2/30/2025", "2025-13-01", "3/7/25", "Sept 7, 2025", "2025-03-07x", "Maril 7, 2025"
+]
 PRICES = ["1.5", "1.5", "1.5", "2", " $1,204.50\xa0", "-0.25", "0", "", "-", "n/a", "1.", "1e3", "2 - 3"]
 TABLES = ["North Cuts", "north-cuts", "North Prime Cuts", "Côte Bids"]
 PRODUCTS = ["Loin 5 lb", "LOIN, 5 LB", "Loin 5 lb FZN", "Loin 6 lb", "Rib 5 lb", "Used Cooking Oil Valdoré", "HFCS 42"]
@@ -49,7 +60,10 @@ SOUP = """<table>|</table>|<tr>|</tr>|<td>|</td>|<TH>|</th>|<tr><td>x</td></tr>|
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     maker = Maker(seed)
     names = "source_routes category_rules watchlist index_meta scrape_matchings price_rows page_captures downloads"
-    return {name: list(getattr(maker, name)()) for name in f"{names} pdf_elements mail_messages model_replies match_reviews".split()}
+    return {
+        name: list(getattr(maker, name)())
+        for name in f"{names} pdf_elements mail_messages model_replies match_reviews".split()
+    }
 
 
 class Maker:
@@ -91,7 +105,12 @@ class Maker:
             }
 
     def category_rules(self):
-        rules = [("Used-Cooking oil", "Fats", "Fats-Abroad"), ("oil", "Oils", None), ("lb fzn", "Ice", None), ("?", "None", None)]
+        rules = [
+            ("Used-Cooking oil", "Fats", "Fats-Abroad"),
+            ("oil", "Oils", None),
+            ("lb fzn", "Ice", None),
+            ("?", "None", None),
+        ]
         rules += [("loin", "Meat", None), ("oil used", "Never", None), ("ri", "Never", None), ("VALDORÉ", None, None)]
         for number, (keyword, category, abroad) in enumerate(rules):
             yield {"rule_no": number, "keyword": keyword, "category": category, "abroad_category": abroad}
@@ -113,14 +132,20 @@ class Maker:
         codes = list(self.series)[3:] + [f"XB{n}" for n in range(40)]
         for code in codes:
             spider, number = self.series.get(code, "none"), int(code[2:])
-            parts = [f"XB{number + 1}", f"XA{number + 3}", self.mostly(f"XA{2 * number + 3}", "QQ1", f"XB{number // 2}")]
+            parts = [
+                f"XB{number + 1}", f"XA{number + 3}", self.mostly(f"XA{2 * number + 3}", "QQ1", f"XB{number // 2}")
+            ]
             weighted = [self.one("", "0.1*", "3*") + self.one(*parts) for _ in self.times(1, 2, 4)]
             formula = self.one(" + ", " - ").join(weighted)
             yield {
                 "index_code": code,
-                "specification": "Bundle of" if "B" in code else self.mostly('Loin "A",\nß', None, "Chard Bundles", "Bundle "),
+                "specification": "Bundle of" if "B" in code else self.mostly(
+                    'Loin "A",\nß', None, "Chard Bundles", "Bundle "
+                ),
                 "price_update_url": self.mostly(self.url(spider), None),
-                "last_index_price": self.mostly(self.one(1.5, 2.0), 0.1 + 0.2, 0.0, None, float("inf"), float("nan"), -5e-324),
+                "last_index_price": self.mostly(
+                    self.one(1.5, 2.0), 0.1 + 0.2, 0.0, None, float("inf"), float("nan"), -5e-324
+                ),
                 "index_price_end_date": self.date(),
                 "index_calculation": self.mostly(formula, None, f"{formula} +", f"- {formula}", f"{formula}\n"),
                 "index_provider_code": self.one("1", "Comcode: 2", "Comcode: Comcode: 3", None),
@@ -130,7 +155,9 @@ class Maker:
 
     def description(self):
         fields = [self.mostly(self.one(*TABLES), ""), self.one(*PRODUCTS), self.one("", "", *PERIODS)]
-        return self.mostly("\t".join([f"r{self.random.randrange(3)}", *fields]) + self.mostly("", " extra"), None, "", "no tab", "r\t?")
+        return self.mostly(
+            "\t".join([f"r{self.random.randrange(3)}", *fields]) + self.mostly("", " extra"), None, "", "no tab", "r\t?"
+        )
 
     def scrape_matchings(self):
         for number, sic in enumerate(list(self.series)[6:] * 2 + ["ZZ2"]):
@@ -165,9 +192,16 @@ class Maker:
             ["ITEM", *self.random.sample(DATES, 3)],
             ["Date", *self.random.sample(PRODUCTS, 6)],
         )
-        makers = {"item": lambda: self.one(*PRODUCTS), "period": lambda: self.one(*PERIODS), "table": lambda: self.one(*TABLES, "")}
+        makers = {
+            "item": lambda: self.one(*PRODUCTS),
+            "period": lambda: self.one(*PERIODS),
+            "table": lambda: self.one(*TABLES, ""),
+        }
         makers["date"] = lambda: self.date() or ""
-        rows = [[makers.get(name.lower(), lambda: self.one(*PRICES))() for name in header] for _ in self.times(0, 4, 13, 14, 24, 29, 40)]
+        rows = [
+            [makers.get(name.lower(), lambda: self.one(*PRICES))() for name in header]
+            for _ in self.times(0, 4, 13, 14, 24, 29, 40)
+        ]
         return [header, *(self.mostly(row, row[:2], row[:1], []) for row in rows)]
 
     def html_table(self):
@@ -177,13 +211,17 @@ class Maker:
 
         rows = [[self.one(*TABLES)], *self.grid()]
         written = ["".join(cell(text, "th" if ix < 2 else "td") for text in row) for ix, row in enumerate(rows)]
-        body = "\n".join(self.mostly(f"<tr>{row}</tr>", f"<tr>{row}</tr>", f"<font><tr>{row}</tr></font>") for row in written)
+        body = "\n".join(
+            self.mostly(f"<tr>{row}</tr>", f"<tr>{row}</tr>", f"<font><tr>{row}</tr></font>") for row in written
+        )
         return f"<table><caption>Prices</caption><tbody>{body}</tbody></table>"
 
     def html(self, spider):
         soup = "".join(self.random.choices(SOUP, k=self.one(3, 40, 120)))
         if spider == "stats":
-            lines = ["Date," + ",".join(f"{table} {product.replace(',', '')}" for table in TABLES for product in PRODUCTS)]
+            lines = [
+                "Date," + ",".join(f"{table} {product.replace(',', '')}" for table in TABLES for product in PRODUCTS)
+            ]
             lines += [",".join([self.date() or "", *self.random.choices(PRICES, k=36)]) for _ in self.times(0, 1, 2, 9)]
             return "<pre>" + "\r\n".join(lines)
         navigation = f"<table></table><table><tr><td><a> {self.date()}</a></table><table></table>" * (spider == "mart")
@@ -195,7 +233,13 @@ class Maker:
         for number in range(140):
             spider = spiders[number % len(spiders)]
             html = self.mostly(self.html(spider), None, "", "x " * 6000 + "\n\ny", "<table>" + "<tr><td>open" * 33)
-            yield {"capture_id": number, "spider": spider, "url": self.url(spider), "fetched_at": self.instant(), "html": html}
+            yield {
+                "capture_id": number,
+                "spider": spider,
+                "url": self.url(spider),
+                "fetched_at": self.instant(),
+                "html": html,
+            }
 
     def bar_text(self):
         tables = ["\r\n".join([self.one(*TABLES), *map(" | ".join, self.grid())]) for _ in range(3)]
@@ -204,13 +248,19 @@ class Maker:
     def file(self, name):
         if name.lower().endswith("xlsx"):
             sheets = {table: [[], [None, "title"], *self.grid()] for table in TABLES[1:]}
-            content = workbook({"blank": [], **sheets, "lone": [[1.25], [" a "]], "wide": [["a"], *[[]] * 16, [None] * 27 + [7, 8]]})
+            content = workbook(
+                {"blank": [], **sheets, "lone": [[1.25], [" a "]], "wide": [["a"], *[[]] * 16, [None] * 27 + [7, 8]]}
+            )
         elif name.endswith("csv"):
             buffer = io.StringIO()
             csv.writer(buffer).writerows([*self.grid(), ['Note: "nominal",\nsee desk']])
             content = buffer.getvalue().encode(self.one("utf-8", "utf-8-sig"))
+        elif name.endswith("pdf"):
+            shown = [f"/F1 {7 if '|' in line else 14} Tf ({line}) Tj T*" for line in self.bar_text().splitlines()]
+            sheets = ["\n".join(["BT 9 TL", *lines, "/F1 7 Tf (Page 1) Tj ET"]) for lines in (shown[:9], shown[9:])]
+            content = pdf(*(sheet.encode("cp1252") for sheet in sheets))
         else:
-            content = pdf(b"BT /F1 9 Tf (a | b) Tj ET") if name.endswith("pdf") else self.bar_text().encode("utf-8-sig")
+            content = self.bar_text().encode("utf-8-sig")
         return self.mostly(content, b"", content[: len(content) // 2], b"\xff" + content[:99])
 
     def downloads(self):
@@ -229,15 +279,27 @@ class Maker:
         for file_id in range(-5, 100):
             for number in self.random.sample(range(40), self.one(0, 3, 9)):
                 prose = "🌧" + " x" * self.one(5, 900, 999, 1899, 1900, 2000, 4200)
-                text = self.one(self.bar_text(), prose, prose, None, "\xa0", "Date | Rib 5 lb", "2025-03-25 | 9", "North Cuts")
-                yield {"file_id": file_id, "element_no": number, "kind": self.one("Title", "Text", "Table", None), "text": text}
+                text = self.one(
+                    self.bar_text(), prose, prose, None, "\xa0", "Date | Rib 5 lb", "2025-03-25 | 9", "North Cuts"
+                )
+                yield {
+                    "file_id": file_id,
+                    "element_no": number,
+                    "kind": self.one("Title", "Text", "Table", None),
+                    "text": text,
+                }
 
     def mail_messages(self):
         types = {"csv": ["text/csv"], "txt": ["text/plain"], "pdf": ["application/pdf"], "uts": ["image/png"]}
         for number in range(50):
             term = self.one("müll", "Dairy", "tropic", "softs", "paper", "stats", "dairyman")
-            names = self.random.choices(FILENAMES, k=self.mostly(6, 0) if term in ("müll", "Dairy", "tropic") else self.one(0, 1))
-            files = [(self.mostly(name, None), self.file(name), *self.mostly(types.get(name[-3:], []), ["text/csv"], [])) for name in names]
+            names = self.random.choices(
+                FILENAMES, k=self.mostly(6, 0) if term in ("müll", "Dairy", "tropic") else self.one(0, 1)
+            )
+            files = [
+                (self.mostly(name, None), self.file(name), *self.mostly(types.get(name[-3:], []), ["text/csv"], []))
+                for name in names
+            ]
             code = self.one("code 012345.", "é123456 1234567 654321", "_123456", "none")
             subject, body, sender = self.one(
                 (f"Relevé {term} " + "très " * 20 + "bien", code, "a@b.example"),
@@ -245,7 +307,11 @@ class Maker:
                 ("", code, f"{term} Desk <desk@b.example>"),
             )
             raw = message(subject, body, files, sender, self.one("utf-8", "iso-8859-1"), self.one(True, False))
-            yield {"message_id": number * 13 % 53, "received_at": self.instant(), "raw": self.mostly(raw, None, b"", b"\x00\xff dairy")}
+            yield {
+                "message_id": number * 13 % 53,
+                "received_at": self.instant(),
+                "raw": self.mostly(raw, None, b"", b"\x00\xff dairy"),
+            }
 
     def reply_body(self, task, asked):
         if task == "locator":
@@ -253,11 +319,24 @@ class Maker:
         entries = []
         for sic in asked + self.mostly([], asked[:1], ["ZZ9"], [" XA1"]):
             if task == "prices":
-                prices = self.one([1.5], [2], ["1.5"], [1, "2.0"], [0], [], [1, 2, 3], [0.1, 0.5], [1.5e3], [0.30000000000000004])
-                entries.append({"sic": sic, "most_recent_price": prices, "price_date": self.date() or "Friday", "x": None})
+                prices = self.one(
+                    [1.5], [2], ["1.5"], [1, "2.0"], [0], [], [1, 2, 3], [0.1, 0.5], [1.5e3], [0.30000000000000004]
+                )
+                entries.append(
+                    {"sic": sic, "most_recent_price": prices, "price_date": self.date() or "Friday", "x": None}
+                )
             else:
-                entries.append({"sic": sic, task: self.mostly(self.one(*(CATEGORIES if task == "category" else FILENAMES)), None, 7)})
-        flaws = [{"sic": 7}, {"price_date": None}, *({"most_recent_price": bad} for bad in (7, [True], ["1e3"], [None], [[1]], "[1]"))]
+                entries.append(
+                    {
+                        "sic": sic,
+                        task: self.mostly(self.one(*(CATEGORIES if task == "category" else FILENAMES)), None, 7),
+                    }
+                )
+        flaws = [
+            {"sic": 7},
+            {"price_date": None},
+            *({"most_recent_price": bad} for bad in (7, [True], ["1e3"], [None], [[1]], "[1]")),
+        ]
         entries += self.mostly([], [None], ["text"], *([{**entries[0], **flaw}] for flaw in flaws))
         return {"items": entries} if task == "prices" else {self.one("z", "a.b"): entries, "more": []}
 
@@ -267,7 +346,18 @@ class Maker:
             spider = {"category": "guide", "filename": "dairy_mill"}.get(task, self.one(*SOURCES)[0])
             asked = self.random.sample([sic for sic, source in self.series.items() if source == spider], self.one(1, 6))
             body = json.dumps(self.reply_body(task, asked), indent=self.one(None, 1))
-            broken = [None, "", "{}", "null", f"[{body}]", body[:-1], f"```{body}```", f"{body} Done.", f"{body},1]", body.replace('"', "'")]
+            broken = [
+                None,
+                "",
+                "{}",
+                "null",
+                f"[{body}]",
+                body[:-1],
+                f"```{body}```",
+                f"{body} Done.",
+                f"{body},1]",
+                body.replace('"', "'"),
+            ]
             yield {
                 "reply_id": number,
                 "task": task,
@@ -282,4 +372,9 @@ class Maker:
         for number in range(60):
             product = self.one(*PRODUCTS, None)
             spec = self.one(product, self.one(*PRODUCTS))
-            yield {"review_id": number - 10, "extract_spec": spec, "product": product, "is_match": self.mostly(spec == product, None, True)}
+            yield {
+                "review_id": number - 10,
+                "extract_spec": spec,
+                "product": product,
+                "is_match": self.mostly(spec == product, None, True),
+            }

@@ -2,6 +2,7 @@
 
 import json
 import re
+import zlib
 from collections import defaultdict
 from functools import cache
 from itertools import groupby
@@ -17,7 +18,9 @@ def extract(data, applies, grids_of):
     for row in data.rows("build_worklist"):
         if row["readiness"] == "ready" and applies(work := {**sources[row["spider"]], **row}):
             if (unit := (row["spider"], row["work_key"])) not in units:
-                units[unit] = [(*listing, origin) for origin, *grid in grids_of(work) for listing in values.listings(*grid)]
+                units[unit] = [
+                    (*listing, origin) for origin, *grid in grids_of(work) for listing in values.listings(*grid)
+                ]
             matches = [listing for listing in units[unit] if listing[2] == values.key(row["extract_spec"])]
             if matches:
                 *_, date, prices, origin = sorted(matches, key=lambda listing: listing[3])[-1]
@@ -41,12 +44,19 @@ def from_pages(data, applies, with_category=False):
         origin = [work["work_key"]] * with_category + [page["capture_id"]]
         if work["profile"] == "named_tables":
             raw, tables = pages.report(page["html"])
-            return [(origin, name, [headers, *records], values.date(raw)) for _, name, headers, records in tables if values.date(raw)]
+            return [
+                (origin, name, [headers, *records], values.date(raw))
+                for _, name, headers, records in tables
+                if values.date(raw)
+            ]
         if work["profile"] == "edge_lines":
             lines = (pages.content(page["html"], work) or "").split("\n")
             return [(origin, None, [[cell.strip() for cell in line.split(",")] for line in lines])]
         grids = [table.grid() for table in pages.cleaned_tree(page["html"], work).find("table")]
-        return [(origin, pages.first_cell(grid), grid) for grid in (grids[:1] if work["profile"] == "first_table" else grids)]
+        return [
+            (origin, pages.first_cell(grid), grid)
+            for grid in (grids[:1] if work["profile"] == "first_table" else grids)
+        ]
 
     return extract(data, lambda work: work["channel"] == "page" and applies(work), grids_of)
 
@@ -121,7 +131,9 @@ def from_mail(data, unit_by):
         for source, name, message_id, declared, payload in sorted(files.attachments(data), key=lambda file: file[1]):
             if source["spider"] == work["spider"] and (unit_by == "all" or name == work["work_key"]):
                 is_xlsx = declared == files.XLSX
-                for grid in file_grids(name, payload, lambda cells: files.trimmed(cells if is_xlsx else {}, work["profile"])):
+                for grid in file_grids(
+                    name, payload, lambda cells: files.trimmed(cells if is_xlsx else {}, work["profile"])
+                ):
                     yield [message_id, name], *grid
 
     return extract(data, lambda work: (work["channel"], work["unit_by"]) == ("mail", unit_by), grids_of)
@@ -135,14 +147,33 @@ def mail_file_prices(data):
     return from_mail(data, "file")
 
 
+def mail_pdf_prices(data):
+    def grids_of(work):
+        for source, name, message_id, declared, payload in sorted(files.attachments(data), key=lambda file: file[1]):
+            serves = source["spider"] == work["spider"] and work["work_key"] in ("all", name)
+            if serves and declared == "application/pdf" and payload.endswith(b"%%EOF\n"):
+                streams = map(zlib.decompress, re.findall(rb"(?s)\nstream\n(.*?)\nendstream", payload))
+                shown = re.findall(r"\((.*)\) Tj", b"\n".join(streams).decode("cp1252"))
+                lines = [line for line in shown if not re.fullmatch(r"\s*(Page \d+)?\s*", line)]
+                for grid in text_grids("\n".join(lines)):
+                    yield [message_id, name], *grid
+
+    return extract(data, lambda work: work["channel"] == "mail", grids_of)
+
+
+@cache
+def items_by_rule(data):
+    """The (line_no, sic, spider, date, prices, ...) that the whole check extracts."""
+    page_methods = report_page_prices, table_page_prices, code_page_prices, category_page_prices, csv_page_prices
+    methods = *page_methods, download_prices, mail_prices, mail_file_prices
+    from_feeds = [tuple(row.values()) for row in data.rows("extract_feed_prices")]
+    return from_feeds + [item for method in methods for item in method(data)]
+
+
 def status_check_run(data):
     items, stored = defaultdict(list), defaultdict(list)
-    for row in data.rows("extract_feed_prices"):
-        items[row["sic"]].append((row["price_date"], row["prices"]))
-    page_methods = report_page_prices, table_page_prices, code_page_prices, category_page_prices, csv_page_prices
-    for method in (*page_methods, download_prices, mail_prices, mail_file_prices):
-        for _, sic, _, date, prices, *_ in method(data):
-            items[sic].append((date, prices))
+    for _, sic, _, date, prices, *_ in items_by_rule(data):
+        items[sic].append((date, prices))
     for row in data.rows("build_catalog"):
         stored[row["sic"]].append((row["last_index_price"], row["specification"]))
     for line in data.rows("load_watchlist"):
@@ -182,8 +213,14 @@ def rank_locators(data):
 def bundle_prices(data):
     series = {row["index_code"]: row for row in data.rows("index_meta")}
     term = r" ([+-]) (?:([0-9]+(?:\.[0-9]+)?)\*)?([A-Z]{2}[0-9]+)"
-    texts = {code: f" + {row['index_calculation']}" for code, row in series.items() if "Bundle " in (row["specification"] or "")}
-    formulas = {code: re.findall(term, text) if re.fullmatch(f"(?:{term})+", text) else None for code, text in texts.items()}
+    texts = {
+        code: f" + {row['index_calculation']}"
+        for code, row in series.items()
+        if "Bundle " in (row["specification"] or "")
+    }
+    formulas = {
+        code: re.findall(term, text) if re.fullmatch(f"(?:{term})+", text) else None for code, text in texts.items()
+    }
     depends = defaultdict(set)
     for row in data.rows("bundle_components"):
         depends[row["bundle"]].add(row["component"])

@@ -29,7 +29,9 @@ def decoded(content):
 
 
 def records(content):
-    return [[cell.strip() for cell in row] for row in csv.reader(io.StringIO(decoded(content) or "", newline="")) if row]
+    return [
+        [cell.strip() for cell in row] for row in csv.reader(io.StringIO(decoded(content) or "", newline="")) if row
+    ]
 
 
 def sheets(content):
@@ -112,7 +114,9 @@ def load_documents(data):
             texts = [decoded(content)]
         elif loader == "csv" and records(content):
             header, *rows = records(content)
-            texts = ["\n".join(f"{name}: {cell}" for name, cell in zip(header, row + [""] * len(header))) for row in rows]
+            texts = [
+                "\n".join(f"{name}: {cell}" for name, cell in zip(header, row + [""] * len(header))) for row in rows
+            ]
         elif loader == "workbook":
             grids = [dense(cells) for _, cells in sheets(content) if cells]
             texts = ["\n".join(" ".join(filter(None, row)) for _, row in grid if any(row)) for grid in grids]
@@ -154,10 +158,16 @@ def parse_mail(data):
 
 
 def workbook_cells(data):
-    books = [("download", row["file_id"], 0, row["content"]) for row in data.rows("downloads") if kind(row["filename"]) == "workbook"]
+    books = [
+        ("download", row["file_id"], 0, row["content"])
+        for row in data.rows("downloads")
+        if kind(row["filename"]) == "workbook"
+    ]
     for message_id, mail in mailbox(data).items():
         parts = enumerate(leaves(mail))
-        books += [("mail", message_id, ix, payload) for ix, (_, part, payload) in parts if part.get_content_type() == XLSX]
+        books += [
+            ("mail", message_id, ix, payload) for ix, (_, part, payload) in parts if part.get_content_type() == XLSX
+        ]
     for *book, content in books:
         for sheet_ix, (name, cells) in enumerate(sheets(content)):
             yield from ((*book, sheet_ix, *place, name, cell) for place, cell in cells.items())
@@ -168,7 +178,9 @@ def searches(data):
     """The (source, newest matching id, number of matches) of every source with a term."""
     vocabulary = {}
     for message_id, mail in mailbox(data).items():
-        bodies = [part for _, part, _ in leaves(mail) if part.get_content_type() == "text/plain" and not part.get_filename()]
+        bodies = [
+            part for _, part, _ in leaves(mail) if part.get_content_type() == "text/plain" and not part.get_filename()
+        ]
         vocabulary[message_id] = set(words(" ".join([mail["From"], subject(mail) or "", *map(part_text, bodies)])))
     sources = [source for source in data.rows("source_routes") if source["mail_term"] is not None]
     hits = [[ix for ix, known in vocabulary.items() if source["mail_term"].lower() in known] for source in sources]
@@ -184,7 +196,9 @@ def attachments(data):
     """The (source, filename, message_id, content type, bytes) of the saved attachments."""
     saved = {}
     for source, message_id, n_matches in searches(data):
-        for depth, part, payload in leaves(mailbox(data)[message_id]) if n_matches and source["channel"] == "mail" else []:
+        for depth, part, payload in leaves(
+            mailbox(data)[message_id]
+        ) if n_matches and source["channel"] == "mail" else []:
             name, declared = part.get_filename(), part.get_content_type()
             if depth == 1 and name and declared in (XLSX, "application/pdf", "text/plain", "text/csv"):
                 saved[source["spider"], name] = source, name, message_id, declared, payload
@@ -207,7 +221,9 @@ def mail_codes(data):
         code = None
         if n_matches:
             parts = leaves(mailbox(data)[message_id])
-            bodies = [part for depth, part, _ in parts if depth == 0 or (depth, part.get_content_type()) == (1, "text/plain")]
+            bodies = [
+                part for depth, part, _ in parts if depth == 0 or (depth, part.get_content_type()) == (1, "text/plain")
+            ]
             code = "".join(re.findall(r"\b[0-9]{6}\b", part_text(bodies[0]) if bodies else "")[:1])
         if source["channel"] != "mail":
             yield source["spider"], message_id, code
@@ -221,13 +237,19 @@ def file_series(data):
 
 
 def assign_files(data):
-    return [(*line, row["assigned"], row["reply_id"], row["assigned"] in names) for line, row, names in file_series(data)]
+    return [
+        (*line, row["assigned"], row["reply_id"], row["assigned"] in names) for line, row, names in file_series(data)
+    ]
 
 
 def match_files_by_name(data):
     def spelled_out(text):
-        return {part for word in words(text) for part in ("high fructose corn syrup" if word == "hfcs" else word).split()}
+        return {
+            part for word in words(text) for part in ("high fructose corn syrup" if word == "hfcs" else word).split()
+        }
 
     for line, series, names in file_series(data):
-        scores = [(name, len(spelled_out(name.rsplit(".", 1)[0]) & spelled_out(series["extract_spec"]))) for name in names]
+        scores = [
+            (name, len(spelled_out(name.rsplit(".", 1)[0]) & spelled_out(series["extract_spec"]))) for name in names
+        ]
         yield *line, *max([(None, 0), *scores], key=lambda score: score[1])

@@ -52,7 +52,16 @@ def listings(name: str | None, rows: list[list[str]], fixed_date: dt.date | None
         row = (rows[row_ix] + [""] * len(header))[: len(header)]
         cells = dict(reversed(list(zip(names, row))))
         if "item" in names and any(column in names for choice in PRICE_CHOICES for column in choice):
-            printed = [(names.index("item"), cells.get("table", name), cells["item"], cells.get("period"), cells.get("date"), cells)]
+            printed = [
+                (
+                    names.index("item"),
+                    cells.get("table", name),
+                    cells["item"],
+                    cells.get("period"),
+                    cells.get("date"),
+                    cells,
+                )
+            ]
         elif "item" in names:
             others = [ix for ix, cell in enumerate(row) if cell and ix != names.index("item")]
             printed = [(ix, name, cells["item"], None, header[ix], {"wtd_avg": row[ix]}) for ix in others]

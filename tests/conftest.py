@@ -20,7 +20,9 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "dataset" in metafunc.fixturenames:
-        metafunc.parametrize("dataset", metafunc.config.getoption("datasets").split(","), indirect=True, scope="session")
+        metafunc.parametrize(
+            "dataset", metafunc.config.getoption("datasets").split(","), indirect=True, scope="session"
+        )
 
 
 @pytest.fixture(scope="session")

@@ -113,7 +113,8 @@ def workbook(sheets: dict[str, list[list]]) -> bytes:
         return f'<c {address} t="s"><v>{len(shared) - 1}</v></c>'
 
     def relationships(entries: str) -> str:
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{entries}</Relationships>'
+        package = "http://schemas.openxmlformats.org/package/2006/relationships"
+        return f'<Relationships xmlns="{package}">{entries}</Relationships>'
 
     for number, (name, rows) in zip(range(len(sheets), 0, -1), sheets.items()):
         cells = ("".join(cell(r, c, value) for c, value in enumerate(row)) for r, row in enumerate(rows))
@@ -125,7 +126,9 @@ def workbook(sheets: dict[str, list[list]]) -> bytes:
     parts["xl/sharedStrings.xml"] = f"<sst {main}>{''.join(shared)}</sst>"
     parts["xl/workbook.xml"] = f'<workbook {main} xmlns:r="{office}"><sheets>{listed}</sheets></workbook>'
     parts["xl/_rels/workbook.xml.rels"] = relationships(links)
-    parts["_rels/.rels"] = relationships(f'<Relationship Id="b" Type="{office}/officeDocument" Target="xl/workbook.xml"/>')
+    parts["_rels/.rels"] = relationships(
+        f'<Relationship Id="b" Type="{office}/officeDocument" Target="xl/workbook.xml"/>'
+    )
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
         for path, text in parts.items():

@@ -11,7 +11,12 @@ from priceproof.operators.chunks import split_into_chunks
 from priceproof.operators.extractors import replay_recorded
 from priceproof.operators.model_calls import MESSAGE_SEPARATOR, CallPolicy
 from priceproof.plans.learning import learn_categories, learn_spec_matcher
-from priceproof.plans.model_runs import model_element_location, model_price_extraction, run_extractor
+from priceproof.plans.model_runs import (
+    assignment_requests,
+    model_element_location,
+    model_price_extraction,
+    run_extractor,
+)
 from tests.brute_force import pages
 from tests.support import Dataset, assert_same_rows, at, message, pdf, rows_of, write_tables
 
@@ -29,11 +34,17 @@ def test_failing_units_are_quarantined_and_only_they_are_asked_again(spark, smal
 
     def recovered(request):
         if request["spider"] not in (down, garbled):
-            return {"items": [{"sic": each["sic"], "most_recent_price": [], "price_date": "asked twice"} for each in request["series"]]}
+            return {
+                "items": [
+                    {"sic": each["sic"], "most_recent_price": [], "price_date": "asked twice"}
+                    for each in request["series"]
+                ]
+            }
         unasked = {"sic": expected[0]["sic"] + "?", "most_recent_price": [1], "price_date": ""}
         return json.dumps({"items": [*replay_recorded(request)["items"], unasked]})
 
-    first = run_extractor(spark, small.path, str(tmp_path), unreliable, NO_PATIENCE, series_per_request=3, series_per_commit=70)
+    in_small_steps = CallPolicy(attempts=1, series_per_request=3, series_per_commit=70)
+    first = run_extractor(spark, small.path, str(tmp_path), unreliable, in_small_steps)
     lost = {"answered": False, "prices": None, "price_date_raw": None}
     assert_same_rows(first, [row | lost if row["spider"] in (down, garbled) else row for row in expected])
     quarantine = spark.read.parquet(f"{tmp_path}/extractor/failed_questions").select("spider", "reason").distinct()
@@ -54,6 +65,21 @@ def test_a_request_is_tried_again(spark, small):
     assert_same_rows(result, small.rows("run_extractor"))
 
 
+def test_model_choices_reach_the_worklist(spark, small, tmp_path):
+    def first_choice(instructions, text):
+        series, choices = map(json.loads, text.split(MESSAGE_SEPARATOR))
+        field = "category" if '"category"' in instructions else "filename"
+        return json.dumps({"series": [{"sic": each["sic"], field: choices[0]} for each in series]})
+
+    policy = CallPolicy(attempts=1, series_per_request=3)
+    requests = rows_of(assignment_requests(spark, small.path, str(tmp_path), first_choice, policy))
+    replies = rows_of(spark.read.parquet(str(tmp_path / "assignment_replies")))
+    answered = write_tables(tmp_path / "data", like=small, model_replies=replies)
+    chosen = {(row["spider"], sic, row["choices"][0]) for row in requests for sic in row["asked"]}
+    assert {row["task"] for row in requests} == {"category", "filename"} and len(requests) > 2
+    assert chosen <= {(row["spider"], row["sic"], row["work_key"]) for row in answered.rows("build_worklist")}
+
+
 def test_model_reads_pages_downloads_and_mailed_pdfs(spark, tmp_path):
     sources = [("web", "page", "page_text"), ("files", "download", None), ("post", "mail", None)]
     quote = "Rib costs {} on 2025-03-0{}"
@@ -62,14 +88,29 @@ def test_model_reads_pages_downloads_and_mailed_pdfs(spark, tmp_path):
     data = write_tables(
         tmp_path,
         source_routes=[
-            {"spider": name, "channel": channel, "unit_by": "all", "profile": profile, "base_url": "u", "mail_term": name}
+            {
+                "spider": name,
+                "channel": channel,
+                "unit_by": "all",
+                "profile": profile,
+                "base_url": "u",
+                "mail_term": name,
+            }
             for name, channel, profile in sources
         ],
         watchlist=[{"line_no": n, "sic": f"XA{n}", "spider": source[0]} for n, source in enumerate(sources)],
         index_meta=[{"index_code": f"XA{n}"} for n in range(3)],
-        page_captures=[{"capture_id": 1, "spider": "web", **fetched, "html": f"<b>costs 9 on sale</b>{quote.format(1.5, 7)}"}],
+        page_captures=[
+            {"capture_id": 1, "spider": "web", **fetched, "html": f"<b>costs 9 on sale</b>{quote.format(1.5, 7)}"}
+        ],
         downloads=[
-            {"file_id": n, "spider": "files", **fetched, "filename": f"{n}.txt", "content": quote.format(n, 9 - n).encode()}
+            {
+                "file_id": n,
+                "spider": "files",
+                **fetched,
+                "filename": f"{n}.txt",
+                "content": quote.format(n, 9 - n).encode(),
+            }
             for n in (2, 3)
         ],
         mail_messages=[{"message_id": 4, "raw": message("post", attachments=[sheet])}],
@@ -78,7 +119,9 @@ def test_model_reads_pages_downloads_and_mailed_pdfs(spark, tmp_path):
     def model(instructions, text):
         asked, document = text.split(MESSAGE_SEPARATOR, 1)
         price, date = re.search(r"costs (\S+) on (\S+)", document).groups()
-        return json.dumps({"items": [{**each, "most_recent_price": [price], "price_date": date} for each in json.loads(asked)]})
+        return json.dumps(
+            {"items": [{**each, "most_recent_price": [price], "price_date": date} for each in json.loads(asked)]}
+        )
 
     result = model_price_extraction(spark, data.path, model=model, policy=NO_PATIENCE)
     assert_same_rows(
@@ -89,7 +132,10 @@ def test_model_reads_pages_downloads_and_mailed_pdfs(spark, tmp_path):
 
 def test_pages_that_the_model_refuses_are_searched_by_chunks(spark, tmp_path):
     filler = "<p>" + "word " * 40 + "</p>\n"
-    html = ["<form><input name=account><button>Sign in</button></form>", filler * 5 + "<button>Sign <span>in</span></button>"]
+    html = [
+        "<form><input name=account><button>Sign in</button></form>",
+        filler * 5 + "<button>Sign <span>in</span></button>",
+    ]
     data = write_tables(tmp_path, page_captures=[{"capture_id": n, "html": page} for n, page in enumerate(html)])
 
     def small_model(instructions, text):
@@ -118,9 +164,12 @@ def test_chunks_follow_the_given_budget_and_counter(spark):
 
 def test_layout_of_a_pdf_with_placed_cells(spark):
     def row(y, *cells):
-        return b" ".join(b"1 0 0 1 %d %d Tm (%s) Tj" % (300 - 90 * n, y, cell) for n, cell in enumerate(reversed(cells)))
+        return b" ".join(
+            b"1 0 0 1 %d %d Tm (%s) Tj" % (300 - 90 * n, y, cell) for n, cell in enumerate(reversed(cells))
+        )
 
-    first = b"BT /F1 16 Tf 50 700 Td (C\\364te \\(bids\\)) Tj /F1 9 Tf 0 -20 TD [(Trade)-300(w)20(as quiet today)] TJ <6F6B> ' "
+    first = b"BT /F1 16 Tf 50 700 Td (C\\364te \\(bids\\)) Tj "
+    first += b"/F1 9 Tf 0 -20 TD [(Trade)-300(w)20(as quiet today)] TJ <6F6B> ' "
     first += row(600, b"Item", b"Low", b"High") + b" " + row(20, b"Page 1 of 2") + b" ET"
     second = b"BT /F1 9 Tf " + row(700, b"Rib", b"1", b"2") + b" ET"
     files = spark.createDataFrame([(1, pdf(first, second)), (2, pdf(first)[:-20])], "id int, content binary")
@@ -139,7 +188,9 @@ def test_layout_of_a_pdf_with_placed_cells(spark):
 
 def test_layout_finds_the_tables_that_the_upstream_tool_found(spark, data_root):
     upstream = spark.read.parquet(str(data_root / "sf0.01" / "pdf_elements.parquet"))
-    downloads = spark.read.parquet(str(data_root / "sf0.01" / "downloads.parquet")).join(upstream, "file_id", "left_semi")
+    downloads = spark.read.parquet(str(data_root / "sf0.01" / "downloads.parquet")).join(
+        upstream, "file_id", "left_semi"
+    )
     found = pdf_layout.layout_elements(pdf_layout.text_runs(downloads), ["file_id"]).where("kind = 'Table'")
 
     def table_rows(elements):
@@ -165,11 +216,16 @@ def test_categories_are_learned(spark, large, tmp_path):
 
 def test_matches_are_learned_without_the_held_out_verdicts(spark, large, tmp_path):
     predictions = rows_of(learn_spec_matcher(spark, large.path, str(tmp_path / "out")))
-    hits = [row["predicted"] == row["is_match"] for row in predictions if row["held_out"] and row["is_match"] is not None]
+    hits = [
+        row["predicted"] == row["is_match"] for row in predictions if row["held_out"] and row["is_match"] is not None
+    ]
     assert sum(hits) / len(hits) >= 0.9
     (reported,) = rows_of(spark.read.parquet(str(tmp_path / "out" / "matcher_quality")))
     assert reported["n_pairs"] == len(hits) and min(reported["precision"], reported["recall"]) >= 0.85
 
-    spoiled = [row | {"is_match": not row["is_match"]} if row["review_id"] % 5 == 0 else row for row in large.rows("match_reviews")]
+    spoiled = [
+        row | {"is_match": not row["is_match"]} if row["review_id"] % 5 == 0 else row
+        for row in large.rows("match_reviews")
+    ]
     again = learn_spec_matcher(spark, write_tables(tmp_path / "data", match_reviews=spoiled).path)
     assert_same_rows(again.select("review_id", "score"), predictions)

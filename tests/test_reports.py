@@ -57,7 +57,9 @@ def test_bad_rows_are_quarantined_and_the_report_goes_on(spark, tmp_path):
     report = status_report(spark, data.path, str(tmp_path / "out"), watchlist=str(tmp_path / "alerts.csv"))
     assert_same_rows(report.select("sic", "priority"), [("XA1", 5)])
     quarantined = spark.read.parquet(f"{tmp_path}/out/checked_items/run_date=2025-03-07/state=quarantined")
-    assert_same_rows(quarantined.select("body", "reason"), [(bodies[1], "not JSON"), (bodies[2], "item breaks the schema")])
+    assert_same_rows(
+        quarantined.select("body", "reason"), [(bodies[1], "not JSON"), (bodies[2], "item breaks the schema")]
+    )
     assert spark.read.parquet(f"{tmp_path}/out/checked_lines/run_date=2025-03-07/state=quarantined").count() == 1
 
 

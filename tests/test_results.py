@@ -1,5 +1,6 @@
 """Every job on whole data folders: against its SQL statement, a brute-force version or its error bounds."""
 
+import json
 import math
 import re
 from collections import defaultdict
@@ -68,17 +69,15 @@ def scores_depend_on_the_texts_only(result, data):
 
 
 def paths_lead_to_controls(result, data):
+    def value(control, node):
+        return "".join(control.pieces()) if node == "." else control.attributes.get(node[1:]) or ""
+
     html = {page["capture_id"]: page["html"] for page in data.rows("page_captures")}
     for row in result:
-        name = re.match(r"//(\w+)", row["xpath"])[1]
-        attributes = dict(re.findall(r"@(\w+)='([^']*)'", row["xpath"]))
-        texts = re.findall(r"contains\(\., '([^']*)'", row["xpath"])
-        assert row["target"].split()[0] in row["xpath"].lower() and row["choice_no"] == 1
-        assert any(
-            attributes.items() <= control.attributes.items()
-            and all(text in re.sub("[\n\t]", "", "".join(control.pieces())) for text in texts)
-            for control in pages.tree(html[row["capture_id"]]).without([*pages.NOISE, "em", "strong"]).find(name)
-        )
+        controls = pages.tree(html[row["capture_id"]]).find(re.match(r"//(\w+)", row["xpath"])[1])
+        tests = re.findall(r"\[contains\((\S+), '(\w+)'\)\]", row["xpath"])
+        assert [word.lower() for _, word in tests] == row["target"].split()[:-1] and row["choice_no"] == 1
+        assert any(all(word in value(control, node) for node, word in tests) for control in controls)
 
 
 def answers_are_the_recorded_ones(result, data):
@@ -103,7 +102,43 @@ def elements_are_numbered_per_file(result, data):
     }
 
 
+def gaps_are_the_rows_without_an_item(result, data):
+    extracted = {item[0] for item in checks.items_by_rule(data)}
+    stuck = {row["line_no"]: row["readiness"] for row in data.rows("build_worklist") if row["line_no"] not in extracted}
+    assert sorted(row["line_no"] for row in result) == sorted(stuck)
+    when_ready = ["no_document", "no_table", "no_spec", "no_match", "not_attempted"]
+    for row in result:
+        assert row["reason"] in (when_ready if stuck[row["line_no"]] == "ready" else [stuck[row["line_no"]]])
+
+
+def each_series_is_asked_about_once(result, data):
+    rules, expected = data.rows("category_rules"), set()
+    categories = sorted({rule[name] for rule in rules for name in ("category", "abroad_category")} - {None})
+    guides = [(None, series, categories) for series in data.rows("sourced_series") if series["unit_by"] == "category"]
+    for _, series, choices in [*guides, *files.file_series(data)]:
+        if choices:
+            expected.add((series["spider"], series["sic"], series["extract_spec"], *choices))
+    asked = []
+    for row in result:
+        specs, choices = map(json.loads, row["request"].split(", \n "))
+        assert ([each["sic"] for each in specs], choices) == (row["asked"], row["choices"])
+        asked += [(row["spider"], each["sic"], each["specification"], *choices) for each in specs]
+    assert len(asked) == len(expected) and set(asked) == expected
+
+
+def report_covers_the_watchlist_with_known_answers(result, data):
+    assert {row["sic"] for row in result} == {line["sic"] for line in data.rows("load_watchlist")}
+    feeds = data.rows("extract_feed_prices")
+    by_rule = {(row["sic"], row["price_date"], (row["prices"][0] + row["prices"][-1]) / 2) for row in feeds}
+    by_model = {(row["sic"], row["price_date"], row["price"]) for row in data.rows("recorded_items")}
+    reported = {(row["sic"], row["price_date"], row["most_recent_price"]) for row in result if row["price_date"]}
+    assert by_rule <= reported <= by_rule | by_model and bool(reported - by_rule) == bool(by_model)
+
+
 PROPERTIES = {
+    "assignment_requests": each_series_is_asked_about_once,
+    "extraction_gaps": gaps_are_the_rows_without_an_item,
+    "model_status_check": report_covers_the_watchlist_with_known_answers,
     "approx_listing_counts": listing_counts_are_close,
     "approx_price_gap_quantiles": gap_quantiles_are_close,
     "learn_categories": categories_are_training_labels,

@@ -59,9 +59,9 @@ def test_landed_files_come_back_and_stay_in_their_folder(spark, tmp_path):
     names = ["../../escape.txt", "/etc/hosts", "_hidden", "a b%20c?.CSV", "x" * 500 + ".pdf", "a._COPYING_"]
     rows = [(number * 5000 - 1, name, name.encode()) for number, name in enumerate(names)]
     store = tmp_path / "deep" / "the store"
-    frame = spark.createDataFrame(rows, "id bigint, name string, data binary")
+    frame = spark.createDataFrame(rows, "file_id bigint, filename string, content binary")
     for _ in range(2):
-        land_files(frame, Folder(spark, store), "id", F.col("name"), "data")
+        land_files(frame, Folder(spark, store))
     assert all(store in path.parents for path in tmp_path.rglob("*") if path.is_file())
     assert_same_rows(read_files(spark, str(store)).drop("filename"), [(number, data) for number, _, data in rows])
 
@@ -125,7 +125,9 @@ def test_merged_table_survives_replays_and_stops(spark, tmp_path):
         return spark.range(n_keys).selectExpr("id", "1L AS n")
 
     def reopen():
-        return MergedTable(Folder(spark, tmp_path), counts(0).schema, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+        return MergedTable(
+            Folder(spark, tmp_path), counts(0).schema, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n"))
+        )
 
     def total(table):
         return sum(row["n"] for row in rows_of(table.read()))
