@@ -16,22 +16,35 @@ PRICE_COLUMNS = tuple(column for columns in PRICE_BASES.values() for column in c
 NO_PRICE = 0.0
 
 # A decimal number, once dollar signs, commas and the white space around it are taken away.
-_PRINTED_NUMBER = (
-    r"\A[$,\p{IsWhite_Space}]*+-?[$,]*+[0-9][0-9$,]*+(?:\.[$,]*+[0-9][0-9$,]*+)?[$,\p{IsWhite_Space}]*+\z"
-)
+_PRINTED_NUMBER = r"[$,\p{IsWhite_Space}]*+-?[$,]*+[0-9][0-9$,]*+(?:\.[$,]*+[0-9][0-9$,]*+)?[$,\p{IsWhite_Space}]*+"
 
 
-def choose_quote() -> Column:
-    """A struct of ``basis`` and ``prices`` for the first basis whose ``PRICE_COLUMNS`` all hold a number.
+def price_basis() -> Column:
+    """The first of the ``PRICE_BASES`` whose columns all hold a number, or "none".
 
-    " $1,204.50" is a number; "-", "n/a" and ranges are not. Only the chosen cells are converted.
+    " $1,204.50" is a number; "-", "n/a" and ranges are not.
     """
-    cases = []
-    for basis, columns in PRICE_BASES.items():
-        are_numbers = " AND ".join(f"{column} RLIKE r'{_PRINTED_NUMBER}'" for column in columns)
-        numbers = ", ".join(f"try_cast(regexp_replace({column}, '[^-.0-9]', '') AS DOUBLE)" for column in columns)
-        cases.append(f"WHEN {are_numbers} THEN struct('{basis}' AS basis, array({numbers}) AS prices)")
-    return F.expr(f"CASE {' '.join(cases)} ELSE struct('none' AS basis, array({NO_PRICE}D) AS prices) END")
+    cases = (f"WHEN {_are_numbers(columns)} THEN '{basis}'" for basis, columns in PRICE_BASES.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE 'none' END")
+
+
+def preferred_prices() -> Column:
+    """The numbers of ``price_basis``, or just ``NO_PRICE``.
+
+    The cells are chosen as text and converted once. Converting each column would make the generated
+    code too long for the JVM to compile.
+    """
+    cases = (f"WHEN {_are_numbers(columns)} THEN {_joined(columns)}" for columns in PRICE_BASES.values())
+    chosen = f"CASE {' '.join(cases)} ELSE '{NO_PRICE}' END"
+    return F.expr(f"CAST(split(regexp_replace({chosen}, '[^-.0-9/]', ''), '/') AS ARRAY<DOUBLE>)")
+
+
+def _joined(columns: tuple[str, ...]) -> str:
+    return "(" + " || '/' || ".join(columns) + ")"
+
+
+def _are_numbers(columns: tuple[str, ...]) -> str:
+    return rf"{_joined(columns)} RLIKE r'\A{'/'.join([_PRINTED_NUMBER] * len(columns))}\z'"
 
 
 def single_price(prices: Column | str) -> Column:

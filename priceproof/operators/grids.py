@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from priceproof.functions.arrays import skip
 from priceproof.functions.dates import parse_date
-from priceproof.functions.prices import PRICE_COLUMNS, choose_quote
+from priceproof.functions.prices import PRICE_COLUMNS, preferred_prices
 from priceproof.functions.text import has_word, product_key, strip, swap
 from priceproof.operators.relational import computed_once
 
@@ -60,66 +60,67 @@ def grid_listings(grids: DataFrame, keep: Sequence[str]) -> DataFrame:
     """
     if "report_date" not in grids.columns:
         grids = grids.withColumn("report_date", F.lit(None).cast("date"))
-    cells = _price_cells(_with_layout(grids, keep))
-    layout, header = F.col("layout"), F.get("header", "col_ix")
+    layout, header, cell = F.col("layout"), F.get("header", "col_ix"), F.get("cells", "col_ix")
 
     def named(column: str) -> Column:
-        return F.get("cells", f"{column}_at")
-
-    def printed_price(column: str) -> Column:
-        by_item = F.when(layout == _BY_ITEM, named(column))
-        return by_item.otherwise(F.get("cells", "col_ix")) if column == "wtd_avg" else by_item
-
-    printed = cells.select(
-        *keep,
-        "row_ix",
-        "col_ix",
-        "report_date",
-        F.when((layout == _BY_ITEM) & (F.col("table_at") >= 0), named("table"))
-        .otherwise(F.col("table_name"))
-        .alias("table_name"),
-        F.when(layout == _DATES_DOWN, header).otherwise(named("item")).alias("product"),
-        F.when(layout == _BY_ITEM, named("period")).alias("frequency"),
-        F.when(layout == _DATES_ACROSS, header).otherwise(named("date")).alias("printed_date"),
-        *(printed_price(column).alias(column) for column in PRICE_COLUMNS),
-    )
-    typed = printed.where(has_word("product")).select(
+        return F.get("cells", _position(column))
+
+    printed = {column: named(column) for column in PRICE_COLUMNS} | {
+        "wtd_avg": F.when(layout == _BY_ITEM, named("wtd_avg")).otherwise(cell),
+        "table_name": F.when(_position("table") >= 0, named("table")).otherwise(F.col("table_name")),
+        "product": F.when(layout == _DATES_DOWN, header).otherwise(named("item")),
+        "frequency": named("period"),
+        "printed_date": F.when(layout == _DATES_ACROSS, header).otherwise(named("date")),
+    }
+    listings = _price_cells(_with_layout(grids, keep)).withColumns(printed).where(has_word("product"))
+    return listings.select(
         *keep,
         "row_ix",
         "col_ix",
         product_key("table_name", "product", "frequency").alias("listing_key"),
         computed_once(price_date=F.coalesce("report_date", parse_date("printed_date"))),
-        choose_quote()["prices"].alias("prices"),
-    )
-    return typed.where("price_date IS NOT NULL")
+        preferred_prices().alias("prices"),
+    ).where("price_date IS NOT NULL")
+
+
+def _position(column: str) -> Column:
+    """Where a grid has a named column; -1 if it has none or its layout has no use for it."""
+    return F.get("positions", _NAMED_COLUMNS.index(column))
 
 
 def _with_layout(grids: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Find each grid's header, the position of its named columns (-1 if absent) and its layout."""
-    kept = [*keep, "table_name", "report_date", "rows"]
+    """Find each grid's header, its layout and the positions of its named columns."""
     is_header = F.transform("rows", lambda cells: F.array_size(F.array_remove(cells, "")) >= 2)
-    headed = grids.select(*kept, computed_once(header_ix=F.array_position(is_header, True).cast("int") - 1))
     header = F.get("rows", "header_ix")
-    named = headed.select(
-        "*", computed_once(header=header, names=F.transform(header, lambda cell: swap(F.lower(cell), " ", "_")))
-    )
+    names = F.transform(header, lambda cell: swap(F.lower(cell), " ", "_"))
     has_item = F.array_contains("names", "item")
     layout = (
         F.when(has_item & F.arrays_overlap("names", F.lit(list(PRICE_COLUMNS))), _BY_ITEM)
         .when(has_item, _DATES_ACROSS)
         .when(F.array_contains("names", "date"), _DATES_DOWN)
     )
-    positions = (f"CAST(array_position(names, '{name}') AS INT) - 1 AS {name}_at" for name in _NAMED_COLUMNS)
-    return named.withColumn("layout", layout).where("layout IS NOT NULL").selectExpr("*", *positions)
+
+    def position(name: Column) -> Column:
+        is_used = (F.col("layout") == _BY_ITEM) | name.isin("item", "date")
+        return F.when(is_used, F.array_position("names", name).cast("int") - 1).otherwise(-1)
+
+    return (
+        grids.select(*keep, "table_name", "report_date", "rows")
+        .select("*", computed_once(header_ix=F.array_position(is_header, True).cast("int") - 1))
+        .select("*", computed_once(header=header, names=names))
+        .withColumn("layout", layout)
+        .where("layout IS NOT NULL")
+        .withColumn("positions", F.transform(F.lit(list(_NAMED_COLUMNS)), position))
+    )
 
 
 def _price_cells(grids: DataFrame) -> DataFrame:
     """One row per filled cell that stands for a listing, next to the ``cells`` of its row."""
     layout = F.col("layout")
-    label_at = F.when(layout == _DATES_DOWN, F.col("date_at")).otherwise(F.col("item_at"))
+    label_at = F.when(layout == _DATES_DOWN, _position("date")).otherwise(_position("item"))
     others = F.array_remove(F.sequence(F.lit(0), F.array_size("header") - 1), label_at)
     return (
-        grids.withColumn("listing_columns", F.when(layout == _BY_ITEM, F.array("item_at")).otherwise(others))
+        grids.withColumn("listing_columns", F.when(layout == _BY_ITEM, F.array(label_at)).otherwise(others))
         .select("*", F.posexplode("rows").alias("row_ix", "cells"))
         .where("row_ix > header_ix")
         .withColumn("col_ix", F.explode("listing_columns"))

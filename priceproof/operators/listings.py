@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceproof.functions.dates import parse_date, weekday_date, weekday_number
-from priceproof.functions.prices import NO_PRICE, PRICE_COLUMNS, choose_quote, single_price
+from priceproof.functions.prices import NO_PRICE, PRICE_COLUMNS, preferred_prices, price_basis, single_price
 from priceproof.functions.text import has_word, product_key, strip
 from priceproof.operators.ordered import SlicedWindow
 from priceproof.operators.relational import computed_once, last_per_key, skew_join
@@ -30,15 +30,15 @@ def date_rows(price_rows: DataFrame) -> DataFrame:
 
 def type_rows(dated: DataFrame) -> DataFrame:
     """Replace the printed cells of dated rows by the product's key and its preferred prices. Redeliveries stay."""
-    return dated.withColumn("quote", choose_quote()).select(
+    return dated.withColumn("prices", preferred_prices()).select(
         "row_id",
         *REPORT,
         "landed_at",
         product_key(*_SPELLING).alias("listing_key"),
         "price_date",
-        "quote.basis",
-        "quote.prices",
-        single_price("quote.prices").alias("price"),
+        price_basis().alias("basis"),
+        "prices",
+        single_price("prices").alias("price"),
         *(name for name in dated.columns if name == "reason"),
     )
 

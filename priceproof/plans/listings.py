@@ -22,7 +22,7 @@ def normalize_price_rows(spark: SparkSession, data_dir: str, output_dir: str | N
 
     Rows without a product or a date are quarantined, and returned with ``usable`` false.
     """
-    typed = listings.type_rows(listings.date_rows(Inputs(spark, data_dir).price_rows)).dropDuplicates(["row_id"])
+    typed = listings.type_rows(listings.date_rows(Inputs(spark, data_dir).price_rows)).distinct()
     stored = Output(spark, output_dir).split("typed_rows", typed)
     return stored.withColumn("usable", F.isnull("reason")).drop("reason", "state")
 

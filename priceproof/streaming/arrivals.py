@@ -41,7 +41,7 @@ def read_arrivals(data_dir: str, table: str, output: Output) -> DataFrame:
         rows_per_file = math.ceil(rows.count() / _MIN_BATCHES)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(replay.path, mode="overwrite")
     n_files = sum(name.endswith(".parquet") for name in replay.names())
-    return reader.option("maxFilesPerTrigger", math.ceil(n_files / _MIN_BATCHES)).parquet(replay.path)
+    return reader.option("maxFilesPerTrigger", max(n_files // _MIN_BATCHES, 1)).parquet(replay.path)
 
 
 def catch_up(
