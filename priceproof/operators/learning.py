@@ -66,8 +66,9 @@ def with_pair_features(pairs: DataFrame) -> DataFrame:
     """
 
     def is_slip(word: Column, other: Column) -> Column:
-        same_letters = F.sort_array(F.split(word, "")) == F.sort_array(F.split(other, ""))
-        return ~_is_number(word) & ~_is_number(other) & (F.levenshtein(word, other) <= 1 + same_letters.cast("int"))
+        edits = F.levenshtein(word, other, 2)
+        swapped = (edits == 2) & (F.sort_array(F.split(word, "")) == F.sort_array(F.split(other, "")))
+        return ((edits == 1) | swapped) & ~_is_number(word) & ~_is_number(other)
 
     def unexplained(these: str, others: str) -> Column:
         return F.filter(these, lambda word: ~F.exists(others, lambda other: is_slip(word, other)))

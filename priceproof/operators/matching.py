@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from priceproof.functions.text import product_key, split_words
 from priceproof.operators.listings import LISTING, REPORT
-from priceproof.operators.overlap import n_words, overlapping_pairs, similar_pairs
+from priceproof.operators.overlap import closest_candidates, n_words, overlapping_pairs, similar_pairs
 from priceproof.operators.relational import skew_join
 from priceproof.sources.folders import materialize
 
@@ -22,11 +22,6 @@ def _specs(ready: DataFrame) -> DataFrame:
     )
 
 
-def _mark_exact(specs: DataFrame, products: DataFrame) -> DataFrame:
-    exact = products.select(*REPORT, F.col("listing_key").alias("probe"), F.lit(True).alias("is_exact"))
-    return skew_join(specs, exact, [*REPORT, "probe"], "left").fillna({"is_exact": False})
-
-
 def _without_words(key: str, removed: Column) -> Column:
     return F.array_join(F.array_except(split_words(key), removed), " ")
 
@@ -34,31 +29,24 @@ def _without_words(key: str, removed: Column) -> Column:
 def closest_products(ready: DataFrame, products: DataFrame, threshold: float) -> DataFrame:
     """Per worklist row, the most similar product of its report that agrees on the decisive words.
 
-    ``products`` has one row per listing. Exact matches are settled by a plain join, so only the
-    distinct remaining specifications are searched for.
+    ``products`` has one row per listing.
     """
-    specs = materialize(_mark_exact(_specs(ready), products))
-    scope = [*REPORT, "decisive"]
 
     def keyed(rows: DataFrame, key: str) -> DataFrame:
         decisive = F.array_join(F.array_intersect(F.lit(list(DECISIVE_WORDS)), split_words(key)), " ")
         return rows.select(*REPORT, decisive.alias("decisive"), F.col(key).alias("key"))
 
-    pairs = similar_pairs(
-        keyed(specs.where("NOT is_exact"), "probe").distinct(), keyed(products, "listing_key"), scope, threshold
-    )
+    specs = materialize(_specs(ready))
+    probes, candidates = keyed(specs, "probe").distinct(), keyed(products, "listing_key")
     best = (
-        pairs.groupBy(*REPORT, "probe", "similarity")
+        closest_candidates(probes, candidates, [*REPORT, "decisive"], threshold)
+        .groupBy(*REPORT, "probe", "similarity")
         .agg(F.min("candidate").alias("listing_key"), F.count("*").alias("n_tied"))
         .groupBy(*REPORT, "probe")
         .agg(F.max(F.struct("similarity", "listing_key", "n_tied")).alias("best"))
     )
-    return skew_join(specs, best, [*REPORT, "probe"], "left").selectExpr(
-        "line_no",
-        "sic",
-        "if(is_exact, probe, best.listing_key) AS listing_key",
-        "if(is_exact, 1D, best.similarity) AS similarity",
-        "if(is_exact, 1, coalesce(best.n_tied, 0)) AS n_tied",
+    return skew_join(specs, best, [*REPORT, "probe"], "left").select(
+        "line_no", "sic", "best.listing_key", "best.similarity", F.zeroifnull("best.n_tied").alias("n_tied")
     )
 
 
@@ -81,7 +69,7 @@ def closest_in_named_table(ready: DataFrame, products: DataFrame, threshold: flo
     )
 
     rests = products.select(*table, _without_words("listing_key", split_words("table_key")).alias("key"))
-    pairs = similar_pairs(chosen.select(*table, "key").distinct(), rests, table, threshold)
+    pairs = closest_candidates(chosen.select(*table, "key").distinct(), rests, table, threshold)
     listing_key = F.array_join(F.sort_array(F.concat(split_words("candidate"), split_words("table_key"))), " ")
     closest_first = F.struct(-F.col("similarity"), listing_key.alias("listing_key"), "similarity")
     best = pairs.groupBy(*table, F.col("probe").alias("key")).agg(F.min(closest_first).alias("best"))
@@ -92,7 +80,8 @@ def closest_in_named_table(ready: DataFrame, products: DataFrame, threshold: flo
 
 def suggest_products(ready: DataFrame, products: DataFrame, threshold: float) -> DataFrame:
     """For worklist rows that their own report does not list, all similar products of any report."""
-    lost = materialize(_mark_exact(_specs(ready), products).where("NOT is_exact").select("line_no", "sic", "probe"))
+    listed = products.withColumnRenamed("listing_key", "probe")
+    lost = materialize(skew_join(_specs(ready), listed, [*REPORT, "probe"], "left_anti").drop(*REPORT))
     probes = lost.select(F.col("probe").alias("key")).distinct()
     pairs = similar_pairs(probes, products.select(F.col("listing_key").alias("key")).distinct(), [], threshold)
     located = products.join(pairs.withColumnRenamed("candidate", "listing_key"), "listing_key")

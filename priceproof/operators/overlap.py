@@ -68,6 +68,18 @@ def similar_pairs(probes: DataFrame, candidates: DataFrame, scope: Sequence[str]
     return pairs.withColumn("similarity", similarity).where(F.col("similarity") >= threshold).drop("n_shared")
 
 
+def closest_candidates(probes: DataFrame, candidates: DataFrame, scope: Sequence[str], threshold: float) -> DataFrame:
+    """Those ``similar_pairs`` that can be a probe's best.
+
+    Most probes have a candidate with the very same words, which nothing can beat. A plain join
+    settles them, and only the others are searched for.
+    """
+    twins = candidates.select(*scope, "key", F.lit(1.0).alias("similarity"))
+    marked = materialize(probes.where("key <> ''").join(twins, [*scope, "key"], "left"))
+    settled = marked.where("similarity = 1").selectExpr(*scope, "key AS probe", "key AS candidate", "similarity")
+    return settled.unionByName(similar_pairs(marked.where("similarity IS NULL"), candidates, scope, threshold))
+
+
 def _rarest_first(sets: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Order each set's words by the pairs they would make, leaving out those that the other side lacks."""
     occurrences = sets.withColumn("word", F.explode(split_words("key")))

@@ -38,7 +38,8 @@ def choose_routes(catalog: DataFrame, routes: DataFrame) -> DataFrame:
     )
     is_own_mailbox = F.expr("route = spider AND channel = 'mail' AND unit_by = 'all'")
     preference = F.struct((~is_own_mailbox).alias("yields"), "route_ord", "route", "steps")
-    offers = substrings.groupBy("spider").agg(F.min(preference).alias("best"))
+    fitting = skew_join(substrings, spiders, ["spider"], "left_semi")
+    offers = fitting.groupBy("spider").agg(F.min(preference).alias("best"))
     return spiders.join(offers, "spider", "left").select(
         "spider",
         "n_series",

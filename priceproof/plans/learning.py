@@ -47,7 +47,9 @@ def learn_spec_matcher(spark: SparkSession, data_dir: str, output_dir: str | Non
     Every fifth pair is held out of training; all pairs get a score. Without any verdict it is 0.
     """
     output = Output(spark, output_dir)
-    reviews = Inputs(spark, data_dir).table("match_reviews").withColumn("held_out", F.col("review_id") % 5 == 0)
+    reviews = Inputs(spark, data_dir).table_to_parse("match_reviews").withColumn(
+        "held_out", F.col("review_id") % 5 == 0
+    )
     is_example = F.expr("NOT held_out AND is_match IS NOT NULL")
     pairs, found = materialize_measured(
         learning.with_pair_features(reviews).select("review_id", "is_match", "held_out", "features"),

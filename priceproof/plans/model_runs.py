@@ -105,8 +105,8 @@ def run_extractor(
     """Run an extractor over all work units and give each ready worklist row its answer.
 
     Every answer is checked against the item schema. A request that fails is quarantined and the
-    others go on. Calling again with the same ``output_dir`` asks only for what is still open.
-    The default extractor replays the recorded replies.
+    others go on. Calling again with the same ``output_dir`` asks only for what is still open, so
+    each new run needs a folder of its own. The default extractor replays the recorded replies.
     """
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir).within("extractor")
     ready = output.save("worklist", inputs.ready().select(*WORK_COLUMNS))
@@ -144,7 +144,8 @@ def model_price_extraction(
     extractor = extractors.model_extractor(model) if model else extractors.replay_recorded
     questions = extractors.questions(ready, inputs.items(), documents)
     answers = _answer_all(questions, documents, extractor, output, policy)
-    dated = answers.withColumn("price_date", parse_date("price_date_raw"))
+    current = skew_join(answers, documents.drop("document"), [*UNIT, "document_id"], "left_semi")
+    dated = current.withColumn("price_date", parse_date("price_date_raw"))
     newest = last_per_key(dated, [*UNIT, "sic"], ["price_date", "document_id"], ["prices", "price_date_raw"])
     return skew_join(ready, newest, [*UNIT, "sic"]).select(
         "line_no", "sic", *UNIT, "document_id", "prices", "price_date_raw", "price_date"

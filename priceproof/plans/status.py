@@ -12,8 +12,8 @@ from priceproof.operators.catalog import clean_watchlist
 from priceproof.plans.inputs import Inputs
 from priceproof.sources.folders import materialize
 from priceproof.sources.merged_table import MergedTable
-from priceproof.sources.output import Output, concurrently
-from priceproof.sources.record_files import read_watchlist_csv, report_folder, write_reports
+from priceproof.sources.output import Output, concurrently, date_folder, replace_dates
+from priceproof.sources.record_files import read_watchlist_csv, write_reports
 
 REPORTS = "status_report"
 _COMPARISONS = "comparisons"
@@ -36,11 +36,11 @@ def publish(comparison: DataFrame, run_dates: Sequence[dt.date], output: Output)
 
     Returns the report rows of all stored dates.
     """
-    table, size = (output.folder / _COMPARISONS).path, Observation()
+    table, size = output.folder / _COMPARISONS, Observation()
     weighted = comparison.select("run_date", *reconcile.REPORT_COLUMNS, *reconcile.WEIGHTS)
-    measured = weighted.observe(size, F.expr(f"coalesce(sum({' * '.join(reconcile.WEIGHTS)}), 0) AS n_rows"))
-    measured.write.option("partitionOverwriteMode", "dynamic").parquet(table, mode="overwrite", partitionBy="run_date")
-    stored = output.spark.read.schema(weighted.schema).parquet(table)
+    n_rows = F.zeroifnull(F.sum(F.expr(" * ".join(reconcile.WEIGHTS)))).alias("n_rows")
+    replace_dates(weighted.observe(size, n_rows), table, run_dates, "parquet")
+    stored = output.read(_COMPARISONS, weighted.schema)
     n_parts = 2 + size.get["n_rows"] // _ROWS_PER_REPORT_FILE
     ranked = reconcile.ranked_report_rows(stored.where(F.col("run_date").isin(list(run_dates))), n_parts)
     write_reports(ranked, output.folder / REPORTS, run_dates)
@@ -98,7 +98,7 @@ def status_backfill(
     """
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
     run_dates = inputs.run_dates()
-    due = [day for day in run_dates if day in rerun or not report_folder(output.folder / REPORTS, day).is_complete()]
+    due = [day for day in run_dates if day in rerun or not date_folder(output.folder / REPORTS, day).is_complete()]
     stored = publish(compare_replies(inputs, due), due, output)
     return stored.where(F.col("run_date").isin(run_dates)).select(
         "run_date", "sic", "spider", "price_date", "most_recent_price", "status", "priority"

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Pages and price rows compress well; a table's file size alone would let Spark broadcast too much.
+    "spark.sql.sources.fileCompressionFactor": "5",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run has some hundred stages, and streams repeat theirs: keep their generated code, and share it.

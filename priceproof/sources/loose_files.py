@@ -13,6 +13,7 @@ from priceproof.sources.folders import Folder
 _IDS_PER_FOLDER_BITS = 12
 _NUMBERED_NAME = r"\Aid(-?[0-9]+)_"
 _MAX_NAME_LENGTH = 100
+_BYTES_PER_TASK = 32 << 20
 
 
 def land_files(documents: DataFrame, folder: Folder) -> None:
@@ -52,8 +53,10 @@ def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     Files from ``land_files`` keep their id; any other file's id is a hash of its path.
     """
     files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    # Spark counts each file as 4 MB, which would make a task, and an output file, of every 32 messages.
+    n_tasks = max(spark.sparkContext.defaultParallelism, Folder(spark, path).size() // _BYTES_PER_TASK)
     name = F.substring_index("path", "/", -1)
-    return files.select(
+    return files.coalesce(n_tasks).select(
         F.coalesce(F.regexp_extract(name, _NUMBERED_NAME, 1).try_cast("bigint"), F.xxhash64("path")).alias("file_id"),
         F.regexp_replace(name, _NUMBERED_NAME, "").alias("filename"),
         "content",

@@ -1,5 +1,6 @@
 """The output folder of a job: its tables and their quarantines."""
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -28,6 +29,24 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
         return [each.result() for each in running]
 
 
+def date_folder(table: Folder, run_date: dt.date) -> Folder:
+    """Where a table keeps one run date."""
+    return table / f"run_date={run_date.isoformat()}"
+
+
+def replace_dates(rows: DataFrame, table: Folder, run_dates: Sequence[dt.date], file_format: str, **options) -> None:
+    """Replace some dates of a table that is partitioned by ``run_date``, in one job, and mark each as complete."""
+    earlier = {run_date: date_folder(table, run_date).names() for run_date in run_dates}
+    rows.write.save(table.path, file_format, "overwrite", "run_date", partitionOverwriteMode="dynamic", **options)
+    for run_date in run_dates:
+        folder = date_folder(table, run_date)
+        if folder.names() == earlier[run_date]:
+            # A dynamic overwrite passes over a date that has no rows.
+            nothing = table.spark.createDataFrame([], rows.drop("run_date").schema).limit(0)
+            nothing.write.save(folder.path, file_format, "overwrite", **options)
+        folder.mark_complete()
+
+
 class Output:
     """Writes named Parquet tables below one folder, by default a new one in shared scratch space.
 

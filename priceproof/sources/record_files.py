@@ -3,11 +3,13 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from priceproof.functions.text import WHITE_SPACE, strip
 from priceproof.sources.folders import Folder
+from priceproof.sources.output import replace_dates
 from priceproof.sources.tables import SCHEMAS
 
 WATCHLIST_COLUMNS = ("sic", "spider", "end_date", "price_frequency")
@@ -37,23 +39,26 @@ def write_watchlist_csv(watchlist: DataFrame, folder: Folder) -> None:
 
 
 def read_watchlist_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a watchlist CSV file or folder as ``line_no`` and its first four other columns.
+    """Read a watchlist CSV file or folder as ``line_no`` and its first four other columns, all declared as text.
 
     Headings may carry stray spaces and commas. Without a ``line_no`` column the lines get numbers
     that rise within each file.
     """
     options = {**_CSV, "multiLine": True}
-    headings = [name.strip(WHITE_SPACE + ",") for name in spark.read.options(**options).csv(path).columns]
-    positions = {name: ix for ix, name in [entry for entry in enumerate(headings) if entry[1] != "line_no"][:4]}
-    if set(positions) != set(WATCHLIST_COLUMNS):
-        raise ValueError(f"The watchlist at {path} must start with {WATCHLIST_COLUMNS}, not {tuple(positions)}")
-    schema = ", ".join(f"cell_{ix} STRING" for ix in range(len(headings)))
-    if "line_no" in headings:
-        line_no = strip(f"cell_{headings.index('line_no')}").try_cast("bigint")
-    else:
-        line_no = F.monotonically_increasing_id() + 1
-    cells = (F.col(f"cell_{positions[name]}").alias(name) for name in WATCHLIST_COLUMNS)
-    return spark.read.options(**options).csv(path, schema).select(line_no.alias("line_no"), *cells)
+    written = spark.read.options(**options).csv(path).columns
+    headings = [heading.strip(WHITE_SPACE + ",\ufeff") for heading in written]
+    leading = [heading for heading in headings if heading != "line_no"][: len(WATCHLIST_COLUMNS)]
+    if set(leading) != set(WATCHLIST_COLUMNS):
+        raise ValueError(f"The watchlist at {path} must start with {WATCHLIST_COLUMNS}, not {leading}")
+
+    def cell(heading: str) -> Column:
+        return F.col(f"cell_{headings.index(heading)}")
+
+    schema = StructType([StructField(heading, StringType()) for heading in written])
+    lines = spark.read.options(**options).csv(path, schema).toDF(*(f"cell_{ix}" for ix in range(len(written))))
+    numbered = "line_no" in headings
+    line_no = strip(cell("line_no")).try_cast("bigint") if numbered else F.monotonically_increasing_id() + 1
+    return lines.select(line_no.alias("line_no"), *(cell(name).alias(name) for name in WATCHLIST_COLUMNS))
 
 
 def write_json_records(records: DataFrame, folder: Folder) -> None:
@@ -72,18 +77,10 @@ def read_json_records(spark: SparkSession, path: str, table: str, multi_line: bo
     return spark.read.json(path, SCHEMAS[table], multiLine=multi_line, mode="FAILFAST")
 
 
-def report_folder(reports: Folder, run_date: dt.date) -> Folder:
-    """The folder of one date's status report."""
-    return reports / f"run_date={run_date.isoformat()}"
-
-
 def write_reports(ranked: DataFrame, reports: Folder, run_dates: Sequence[dt.date]) -> None:
     """Write one CSV report per run date, leaving all other dates untouched.
 
     A report is several files, which keep the order of the rows when they are read by name.
     """
     headed = ranked.selectExpr("run_date", *(f"{name} AS `{heading}`" for name, heading in REPORT_HEADINGS.items()))
-    writer = headed.write.options(**_CSV, partitionOverwriteMode="dynamic").partitionBy("run_date")
-    writer.csv(reports.path, mode="overwrite")
-    for run_date in run_dates:
-        report_folder(reports, run_date).mark_complete()
+    replace_dates(headed, reports, run_dates, "csv", **_CSV)

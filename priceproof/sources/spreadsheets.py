@@ -5,7 +5,6 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -17,17 +16,9 @@ from priceproof.functions.python_values import per_value
 SHEETS = "array<struct<sheet_name: string, rows: array<struct<row_ix: int, cells: array<string>>>>>"
 
 _CELL_ADDRESS = re.compile(r"([A-Z]{1,3})([1-9][0-9]{0,6})")
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    csv.Error,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
+
+# A workbook that unpacks to more than this would exhaust a task's memory.
+_MAX_UNPACKED_BYTES = 1 << 30
 
 Rows = list[tuple[int, list[str | None]]]
 
@@ -47,7 +38,8 @@ def _decode_sheets(kind: str, content: bytes | None) -> list[tuple[str | None, R
         return None
     try:
         return _workbook(content) if kind == "workbook" else [(None, _csv_rows(content))]
-    except _DAMAGE:
+    except Exception:
+        # Damage shows as any of a dozen errors of the zip, compression, XML and text layers.
         return None
 
 
@@ -59,6 +51,8 @@ def _csv_rows(content: bytes) -> Rows:
 
 def _workbook(content: bytes) -> list[tuple[str, Rows]]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        if sum(member.file_size for member in archive.infolist()) > _MAX_UNPACKED_BYTES:
+            raise ValueError("too large to unpack")
 
         def xml(path: str) -> ElementTree.Element:
             return ElementTree.fromstring(archive.read(path))

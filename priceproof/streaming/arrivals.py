@@ -1,19 +1,26 @@
 """Reading an input table as a stream of arriving files, and running a stream until it has caught up."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from priceproof.sources.folders import runs_locally
 from priceproof.sources.output import Output
-from priceproof.sources.tables import SCHEMAS, read_table, table_folder
+from priceproof.sources.tables import SCHEMAS, table_folder
 
 # A backlog is worked off in at least this many batches, none of which reads more than this.
 _MIN_BATCHES = 3
 _MAX_BATCH_BYTES = 256 << 30
 
+# By default Spark skips files whose timestamp is a week behind the newest, as copied files may be.
+_ANY_AGE = "36500d"
+
+# Row groups this small let several tasks share one replayed file.
+_REPLAY_GROUP_ROWS = 100_000
+
 # State that no watermark ever ends has to live on disk rather than in the executors' heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,23 +30,25 @@ _STATE_SETTINGS = {
 }
 
 
-def read_arrivals(data_dir: str, table: str, output: Output) -> DataFrame:
-    """Stream an input table with its declared schema.
+def read_arrivals(data_dir: str, table: str, output: Output, unused: Sequence[str] = ()) -> DataFrame:
+    """Stream an input table with its declared schema, less the ``unused`` columns.
 
     A folder is followed in place, so later calls see the files added since. A table that is a
     single file is a closed history, and is cut into several files once to be replayed.
     """
     spark = output.spark
     source = table_folder(spark, data_dir, table)
-    reader = spark.readStream.schema(SCHEMAS[table])
+    schema = StructType([field for field in StructType.fromDDL(SCHEMAS[table]) if field.name not in unused])
+    reader = spark.readStream.schema(schema)
     if not source.is_file():
         batch_bytes = min(source.size() // _MIN_BATCHES + 1, _MAX_BATCH_BYTES)
-        return reader.option("maxBytesPerTrigger", batch_bytes).option("maxFileAge", "36500d").parquet(source.path)
+        return reader.option("maxBytesPerTrigger", batch_bytes).option("maxFileAge", _ANY_AGE).parquet(source.path)
     replay = output.folder / "replay" / table
     if not replay.is_complete():
-        rows = read_table(spark, data_dir, table)
+        rows = spark.read.schema(schema).parquet(source.path)
         rows_per_file = math.ceil(rows.count() / _MIN_BATCHES)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(replay.path, mode="overwrite")
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+        writer.option("parquet.block.row.count.limit", _REPLAY_GROUP_ROWS).parquet(replay.path, mode="overwrite")
     n_files = sum(name.endswith(".parquet") for name in replay.names())
     return reader.option("maxFilesPerTrigger", max(n_files // _MIN_BATCHES, 1)).parquet(replay.path)
 

@@ -42,9 +42,9 @@ def stream_capture_replies(
     under ``n_salts`` keys and each reply goes to one of them, which spreads a flood of replies.
     """
     output = Output(spark, output_dir).within("capture_replies")
-    captures = read_arrivals(data_dir, "page_captures", output).select("capture_id", "spider", "fetched_at")
+    captures = read_arrivals(data_dir, "page_captures", output, unused=["url", "html"])
     answers = (
-        read_arrivals(data_dir, "model_replies", output)
+        read_arrivals(data_dir, "model_replies", output, unused=["asked", "body"])
         .where("task = 'prices'")
         .select("capture_id", "replied_at", F.pmod(F.hash("reply_id"), n_salts).alias("salt"))
     )

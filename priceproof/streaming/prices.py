@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceproof.functions.dates import parse_date, utc_day
+from priceproof.functions.prices import PRICE_COLUMNS
 from priceproof.operators import listings, reconcile, replies
 from priceproof.operators.relational import last_per_key, skew_join
 from priceproof.plans.inputs import Inputs
@@ -33,7 +34,8 @@ def stream_daily_arrivals(spark: SparkSession, data_dir: str, output_dir: str |
     """Count per source and day the rows that arrive, once each, and how many are undated or over a day late."""
     output = Output(spark, output_dir).within("daily_arrivals")
     day = ["spider", "landed_day"]
-    rows = read_arrivals(data_dir, "price_rows", output).withColumn("landed_day", utc_day("landed_at"))
+    cells = ["report_url", "table_name", "product", "frequency", *PRICE_COLUMNS, "price_range"]
+    rows = read_arrivals(data_dir, "price_rows", output, unused=cells).withColumn("landed_day", utc_day("landed_at"))
     counts = (
         rows.select("row_id", *day, F.datediff("landed_day", parse_date("report_date")).alias("days_late"))
         .dropDuplicates(["row_id"])

@@ -63,6 +63,13 @@ def test_bad_rows_are_quarantined_and_the_report_goes_on(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/checked_lines/run_date=2025-03-07/state=quarantined").count() == 1
 
 
+def test_an_empty_report_replaces_a_full_one(spark, small, tmp_path):
+    status_report(spark, small.path, str(tmp_path), RUN_DATES[0])
+    assert status_report(spark, write_tables(tmp_path / "data").path, str(tmp_path), RUN_DATES[0]).isEmpty()
+    (header_only,) = files_in(tmp_path / "status_report")
+    assert header_only.read_text().startswith("sic,spider,") and not report_lines(tmp_path, RUN_DATES[0])
+
+
 def test_backfill_completes_missing_dates_and_reruns_on_request(spark, small, tmp_path):
     def reports():
         return [files_in(tmp_path / "status_report" / f"run_date={day}") for day in RUN_DATES]
