@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from priceproof.functions.text import six_digit_code, words
 from priceproof.operators.relational import computed_once, fetch_by_id, skew_join
+from priceproof.sources.folders import materialize
 from priceproof.sources.mime import read_message, read_searchable
 
 # The declared types of the attachments that can hold prices.
@@ -69,9 +70,13 @@ def search(texts: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def open_found(found: DataFrame, messages: DataFrame) -> DataFrame:
-    """The ``parts`` of the messages that a search found. No other message's attachments are decoded."""
+    """Per source, the ``parts`` of the message that a stored search found.
+
+    Each is parsed once, however many sources it serves, and no other message's attachments are decoded.
+    """
     wanted = found.select("spider", "message_id").dropna()
-    return open_messages(fetch_by_id(wanted, messages.select("message_id", "raw"), "message_id"))
+    raw = fetch_by_id(wanted.select("message_id").distinct(), messages.select("message_id", "raw"), "message_id")
+    return skew_join(wanted, open_messages(raw), ["message_id"])
 
 
 def usable_attachments(opened: DataFrame) -> DataFrame:
@@ -97,7 +102,7 @@ def usable_attachments(opened: DataFrame) -> DataFrame:
 
 def newest_attachments(messages: DataFrame, sources: DataFrame) -> DataFrame:
     """``usable_attachments`` of the newest message of each source that delivers by mail."""
-    found = search(searchable(messages), sources.where("channel = 'mail'"))
+    found = materialize(search(searchable(messages), sources.where("channel = 'mail'")))
     return usable_attachments(open_found(found, messages))
 
 

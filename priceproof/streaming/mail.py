@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from priceproof.operators import mailbox
 from priceproof.operators.relational import skew_join
 from priceproof.plans.inputs import Inputs
+from priceproof.sources.folders import materialize
 from priceproof.sources.merged_table import MergedTable
 from priceproof.sources.output import Output
 from priceproof.streaming.arrivals import catch_up, read_arrivals
@@ -30,8 +31,9 @@ def stream_mail_attachments(spark: SparkSession, data_dir: str, output_dir: str
     def apply(batch: DataFrame, batch_id: int) -> None:
         texts = mailbox.searchable(batch).persist()
         output.quarantine(f"messages/batch_id={batch_id}", texts.select("message_id", "reason"))
-        store.upsert(mailbox.usable_attachments(mailbox.open_found(mailbox.search(texts, sources), batch)), batch_id)
+        found = materialize(mailbox.search(texts, sources))
         texts.unpersist()
+        store.upsert(mailbox.usable_attachments(mailbox.open_found(found, batch)), batch_id)
 
     catch_up(read_arrivals(data_dir, "mail_messages", output), output, apply)
     store.compact()

@@ -7,7 +7,7 @@ import pytest
 
 from priceproof.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import Dataset, write_tables
+from tests.support import LIKE_A_CLUSTER, Dataset, write_tables
 
 
 def pytest_addoption(parser):
@@ -16,6 +16,7 @@ def pytest_addoption(parser):
         default="sf0.01,awkward",
         help="comma-separated: folders in TEST_DATA_DIR, 'empty', 'awkward' or 'awkward-<seed>'",
     )
+    parser.addoption("--like-a-cluster", action="store_true", help="shuffle every join and split skewed partitions")
 
 
 def pytest_generate_tests(metafunc):
@@ -26,7 +27,7 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(pytestconfig, tmp_path_factory):
     session = build_session(
         "local[*]",
         {
@@ -35,6 +36,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             # Far from UTC on purpose: no result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
+            **(LIKE_A_CLUSTER if pytestconfig.getoption("like_a_cluster") else {}),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -19,6 +19,17 @@ from priceproof.operators.mailbox import XLSX_TYPE
 from priceproof.sources.tables import SCHEMAS
 from priceproof.statements import statement
 
+# Settings under which Spark treats kilobytes the way a cluster treats gigabytes.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
+
 ARROW_TYPES = {
     "STRING": pa.string(),
     "BIGINT": pa.int64(),
