@@ -38,11 +38,12 @@ def overlapping_pairs(probes: DataFrame, candidates: DataFrame, scope: Sequence[
     """Pair the probes and candidates of one scope that share as many words as both need, at least one.
 
     Both sides have the ``scope`` columns, ``key`` (distinct words joined by spaces) and ``need``,
-    with one row per scope and key. Gives the scope, ``probe``, ``candidate`` and ``n_shared``.
+    with one row per scope and key, and are read twice. Gives the scope, ``probe``, ``candidate``
+    and ``n_shared``.
     """
     columns = [*scope, "key", "need"]
     sets = probes.selectExpr(*columns, "true AS is_probe").union(candidates.selectExpr(*columns, "false"))
-    ordered = materialize(_rarest_first(materialize(sets), scope))
+    ordered = materialize(_rarest_first(sets, scope))
     loose = F.col("slack") > _MAX_SLACK_FOR_TRIPLES
     probe_lanes = F.when(loose, F.lit([_LOOSE_PROBE])).otherwise(F.lit([_BOTH_TIGHT, _LOOSE_CANDIDATE]))
     candidate_lanes = F.array(F.when(loose, _LOOSE_CANDIDATE).otherwise(_BOTH_TIGHT), F.lit(_LOOSE_PROBE))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from priceproof.functions.files import names_document
 from priceproof.functions.status import is_bundle
 from priceproof.functions.text import swap
 from priceproof.operators.ordered import SlicedWindow
@@ -96,6 +97,12 @@ def unready_reason() -> Column:
     return F.nullif(F.col("readiness"), F.lit("ready"))
 
 
+def is_downloaded() -> Column:
+    """Whether a worklist row's prices come as files: from a download source, or a report address that names one."""
+    is_report_file = (F.col("profile") == "named_tables") & names_document("url")
+    return F.coalesce((F.col("channel") == "download") | is_report_file, F.lit(False))
+
+
 def in_line_order(*columns: str | Column) -> Column:
     """Aggregate a unit's rows to an array of structs of ``line_no`` and the columns, by ``line_no``."""
     return F.sort_array(F.collect_list(F.struct("line_no", *columns)))

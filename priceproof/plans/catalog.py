@@ -20,7 +20,7 @@ def load_watchlist(
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
     if watchlist is None:
         landed = output.folder / "landed" / "watchlist"
-        write_watchlist_csv(inputs.table("watchlist"), landed)
+        write_watchlist_csv(inputs.table_to_parse("watchlist"), landed)
         watchlist = landed.path
     return output.screen("watchlist", watchlist_lines(inputs, watchlist))
 

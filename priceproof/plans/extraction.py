@@ -16,9 +16,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceproof.functions.files import names_document
 from priceproof.operators import extraction, replies
-from priceproof.operators.worklist import WORK_COLUMNS, unready_reason
+from priceproof.operators.worklist import WORK_COLUMNS, is_downloaded, unready_reason
 from priceproof.plans.inputs import Inputs
 from priceproof.plans.mail import store_attachments
 from priceproof.plans.status import report_on, today, watchlist_lines
@@ -32,19 +31,12 @@ _CSV_PAGES = "channel = 'page' AND profile = 'edge_lines'"
 _ITEM = ("line_no", "sic", "spider", "price_date", "prices")
 _OUTCOME_SCHEMA = "line_no BIGINT, sic STRING, spider STRING, price_date DATE, prices ARRAY<DOUBLE>, reason STRING"
 
+# Extracts some worklist rows, stores what it finds and returns the items.
 Method = Callable[[Inputs, DataFrame, Output], DataFrame]
 
 
-def _is_report_file() -> Column:
-    return (F.col("profile") == "named_tables") & F.coalesce(names_document("url"), F.lit(False))
-
-
 def _on_report_pages() -> Column:
-    return F.expr("channel = 'page' AND profile = 'named_tables'") & ~_is_report_file()
-
-
-def _in_downloads() -> Column:
-    return (F.col("channel") == "download") | _is_report_file()
+    return F.expr("channel = 'page' AND profile = 'named_tables'") & ~is_downloaded()
 
 
 def _from_feeds(inputs: Inputs, work: DataFrame, output: Output) -> DataFrame:
@@ -78,7 +70,10 @@ def _from_mail(inputs: Inputs, work: DataFrame, output: Output, grids: Callable
 def _extract(
     inputs: Inputs, output: Output, method: Method, rows: Column | str, assigned: bool = True
 ) -> tuple[DataFrame, DataFrame]:
-    """Store the worklist ``rows`` and extract them. Gives those rows and their items."""
+    """Store the worklist ``rows`` and extract them. Gives those rows and their items.
+
+    Rows that are not ``assigned`` a category or file spare reading the model's replies.
+    """
     work = output.save("worklist", inputs.worklist(with_assignments=assigned).where(rows).select(*WORK_COLUMNS))
     return work, method(inputs, work, output)
 
@@ -136,7 +131,7 @@ def csv_page_prices(spark: SparkSession, data_dir: str, output_dir: str | None =
 def download_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract prices from the text, CSV, workbook and PDF files last fetched from each address."""
     output = Output(spark, output_dir).within("downloads")
-    _, items = _extract(Inputs(spark, data_dir), output, _from_downloads, _in_downloads())
+    _, items = _extract(Inputs(spark, data_dir), output, _from_downloads, is_downloaded())
     return items.selectExpr(*_ITEM, "doc_id AS file_id")
 
 
@@ -185,12 +180,12 @@ def status_check_run(
     work = attempt.screen("worklist", inputs.worklist().select(*WORK_COLUMNS, unready_reason().alias("reason")))
 
     outcomes, failures = _extract_all(inputs, work, attempt)
-    items = output.save(f"price_items/run_date={run_date}", accepted(outcomes), sort_by=["spider", "sic"])
-    report = report_on(items.withColumn("price_date_raw", F.lit(None)), inputs, run_date, output)
     if failures:
         recorded = spark.createDataFrame(failures, "sources STRING, reason STRING").withColumn("failed_at", F.now())
         recorded.write.parquet((attempt.folder / "failures").path, mode="append")
-    else:
+    items = output.save(f"price_items/run_date={run_date}", accepted(outcomes), sort_by=["spider", "sic"])
+    report = report_on(items.withColumn("price_date_raw", F.lit(None)), inputs, run_date, output)
+    if not failures:
         attempt.folder.mark_complete()
     return report
 
@@ -227,7 +222,7 @@ def _extract_all(inputs: Inputs, work: DataFrame, attempt: Output) -> tuple[Data
         "feeds": (_from_feeds, "channel = 'rows'"),
         "report_pages": (_from_report_pages, _on_report_pages()),
         "pages": (_from_pages, f"{_TABLE_PAGES} AND unit_by IN ('url', 'all', 'code', 'category') OR {_CSV_PAGES}"),
-        "downloads": (_from_downloads, _in_downloads()),
+        "downloads": (_from_downloads, is_downloaded()),
         "mail": (_from_mail, "channel = 'mail' AND unit_by IN ('all', 'file')"),
     }
     failures = []

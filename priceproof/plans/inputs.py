@@ -58,7 +58,7 @@ class Inputs:
     @cached_property
     def lines(self) -> DataFrame:
         """The watchlist's lines that name a series."""
-        return accepted(catalog.clean_watchlist(self.table("watchlist")))
+        return accepted(catalog.clean_watchlist(self.table_to_parse("watchlist")))
 
     @cached_property
     def metadata(self) -> DataFrame:

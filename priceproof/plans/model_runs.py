@@ -5,6 +5,7 @@ returns text; it is called on the executors. Without one, the jobs use offline s
 """
 
 import datetime as dt
+import logging
 import math
 from collections.abc import Sequence
 from functools import reduce
@@ -14,12 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from priceproof.functions.dates import parse_date
-from priceproof.functions.files import names_document
 from priceproof.operators import assignment, extraction, extractors, locators
 from priceproof.operators.chunks import TOKEN_BUDGET
 from priceproof.operators.model_calls import CallPolicy, Model
 from priceproof.operators.relational import last_per_key, skew_join
-from priceproof.operators.worklist import UNIT, WORK_COLUMNS, series_of_sources
+from priceproof.operators.worklist import UNIT, WORK_COLUMNS, is_downloaded, series_of_sources
 from priceproof.plans.extraction import extract_feed_prices
 from priceproof.plans.inputs import Inputs
 from priceproof.plans.mail import store_attachments
@@ -29,6 +29,8 @@ from priceproof.sources.folders import materialize, materialize_measured
 from priceproof.sources.merged_table import MergedTable
 from priceproof.sources.output import Output, accepted, concurrently, rejected
 
+_log = logging.getLogger(__name__)
+
 # The elements that the crawler has to operate on publishers' pages.
 CRAWL_TARGETS = (
     "account field",
@@ -108,7 +110,9 @@ def run_extractor(
     others go on. Calling again with the same ``output_dir`` asks only for what is still open, so
     each new run needs a folder of its own. The default extractor replays the recorded replies.
     """
-    inputs, output = Inputs(spark, data_dir), Output(spark, output_dir).within("extractor")
+    # Replayed answers are kept apart, or a later real run would take them for finished work.
+    folder = "replayed_extractor" if extractor is extractors.replay_recorded else "extractor"
+    inputs, output = Inputs(spark, data_dir), Output(spark, output_dir).within(folder)
     ready = output.save("worklist", inputs.ready().select(*WORK_COLUMNS))
     questions = extractors.questions(ready, inputs.items())
     answers = _answer_all(questions, None, extractor, output, policy)
@@ -130,14 +134,15 @@ def model_price_extraction(
     about. Validation and restart are those of ``run_extractor``. Without a ``model`` the documents
     are prepared all the same, but the recorded replies are replayed in place of new answers.
     """
-    inputs, output = Inputs(spark, data_dir), Output(spark, output_dir).within("model_extraction")
+    if not model:
+        _log.warning("No model was given, so the recorded replies are replayed.")
+    inputs, output = Inputs(spark, data_dir), Output(spark, output_dir).within("model" if model else "replayed_model")
     ready = output.save("worklist", inputs.ready().where("channel <> 'rows'").select(*WORK_COLUMNS))
-    is_file = (F.col("channel") == "download") | (F.col("profile").eqNullSafe("named_tables") & names_document("url"))
+    on_pages = extraction.units_of(ready.where("channel = 'page'").where(~is_downloaded()))
+    in_files = extraction.units_of(ready.where(is_downloaded()))
     texts = [
-        extractors.page_texts(extraction.units_of(ready.where("channel = 'page'").where(~is_file)), inputs.captures),
-        extractors.download_texts(
-            extraction.units_of(ready.where(is_file)), inputs.downloads, inputs.table("pdf_elements")
-        ),
+        extractors.page_texts(on_pages, inputs.captures),
+        extractors.download_texts(in_files, inputs.downloads, inputs.table("pdf_elements")),
         extractors.attachment_texts(store_attachments(inputs, inputs.routes, output), inputs.routes),
     ]
     documents = output.save("documents", reduce(DataFrame.union, texts))

@@ -28,7 +28,7 @@ def watchlist_lines(inputs: Inputs, watchlist: DataFrame | str | None) -> DataFr
     """The cleaned lines of a watchlist given as a table or CSV path, by default of the input table."""
     if isinstance(watchlist, str):
         watchlist = read_watchlist_csv(inputs.spark, watchlist)
-    return clean_watchlist(inputs.table("watchlist") if watchlist is None else watchlist)
+    return clean_watchlist(inputs.table_to_parse("watchlist") if watchlist is None else watchlist)
 
 
 def publish(comparison: DataFrame, run_dates: Sequence[dt.date], output: Output) -> DataFrame:

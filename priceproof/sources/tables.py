@@ -34,9 +34,13 @@ SCHEMAS = {
         is_match BOOLEAN""",
 }
 
-# Below this many bytes per core a scan leaves cores idle: the least split for rows, a row group for documents.
-_ROW_BYTES_PER_CORE = 4 << 20
-_DOCUMENT_BYTES_PER_CORE = 128 << 20
+# The tables that cost far more to parse than to move, and the bytes per core below which their scan
+# leaves cores idle: Spark's least split for short rows, a whole row group for documents.
+_BUSY_BYTES_PER_CORE = {
+    **dict.fromkeys(["watchlist", "price_rows", "match_reviews"], 4 << 20),
+    **dict.fromkeys(["page_captures", "downloads", "mail_messages", "model_replies"], 128 << 20),
+}
+
 # Less than this is not worth a task.
 _MIN_TASK_BYTES = 128 << 10
 
@@ -55,7 +59,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Prepare an input table, read as a batch or a stream, for parsing that costs far more than moving it.
+    """Prepare an input table, read as a batch or a stream, for parsing.
 
     A table too small to keep every core busy is dealt out by its id. Larger ones are parsed where
     they are read.
@@ -63,6 +67,6 @@ def spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     size = table_folder(rows.sparkSession, data_dir, name).size()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(cores, size // _MIN_TASK_BYTES)
-    if n_tasks > 1 and size < cores * (_ROW_BYTES_PER_CORE if name == "price_rows" else _DOCUMENT_BYTES_PER_CORE):
+    if n_tasks > 1 and size < cores * _BUSY_BYTES_PER_CORE[name]:
         return rows.repartition(n_tasks, rows.columns[0])
     return rows

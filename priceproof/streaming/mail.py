@@ -10,6 +10,7 @@ from priceproof.plans.inputs import Inputs
 from priceproof.sources.folders import materialize
 from priceproof.sources.merged_table import MergedTable
 from priceproof.sources.output import Output
+from priceproof.sources.tables import spread
 from priceproof.streaming.arrivals import catch_up, read_arrivals
 
 _STORE_SCHEMA = """
@@ -29,7 +30,7 @@ def stream_mail_attachments(spark: SparkSession, data_dir: str, output_dir: str
     store = MergedTable(output.folder / "table", StructType.fromDDL(_STORE_SCHEMA), _of_newest_message)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        texts = mailbox.searchable(batch).persist()
+        texts = mailbox.searchable(spread(batch, data_dir, "mail_messages")).persist()
         output.quarantine(f"messages/batch_id={batch_id}", texts.select("message_id", "reason"))
         found = materialize(mailbox.search(texts, sources))
         texts.unpersist()

@@ -10,6 +10,7 @@ from priceproof.operators.relational import last_per_key, skew_join
 from priceproof.plans.inputs import Inputs
 from priceproof.sources.merged_table import VERSION, MergedTable
 from priceproof.sources.output import Output, accepted, concurrently
+from priceproof.sources.tables import spread
 from priceproof.streaming.arrivals import catch_up, read_arrivals
 
 
@@ -82,5 +83,6 @@ def stream_reply_status(spark: SparkSession, data_dir: str, output_dir: str | No
         items = output.screen(f"items/batch_id={batch_id}", batch)
         table.upsert(rate(items, "inner"), batch_id + 1)
 
-    catch_up(replies.price_items(read_arrivals(data_dir, "model_replies", output)), output, apply)
+    arriving = spread(read_arrivals(data_dir, "model_replies", output, unused=["asked"]), data_dir, "model_replies")
+    catch_up(replies.price_items(arriving), output, apply)
     return table.read().select("line_no", "sic", "reply_id", "price_date", "most_recent_price", "status")
