@@ -15,7 +15,8 @@ class SlicedWindow:
 
     ``slice`` range-partitions the rows by keys and order, which leaves small groups whole and cuts
     a large one into consecutive slices. A running value is then a window inside each slice,
-    combined with a window over one summary row per slice. Keys must not be null.
+    combined with a window over one summary row per slice. Keys must not be null, and the order
+    must have no ties within a group.
     """
 
     keys: Sequence[str]
@@ -24,44 +25,43 @@ class SlicedWindow:
     def slice(self, rows: DataFrame) -> DataFrame:
         """Add ``slice_no``. The rows are stored, so that a recomputed task sees the same borders."""
         # Ranges come from a sampling pass. The first shuffle keeps it from computing the rows twice.
-        dealt = rows.repartition(*self.keys, *self.order).sortWithinPartitions(*self.keys, *self.order)
-        ranged = dealt.repartitionByRange(*self.keys, *self.order)
+        ranged = rows.hint("rebalance", *self.keys, *self.order).repartitionByRange(*self.keys, *self.order)
         return materialize(ranged.withColumn("slice_no", F.spark_partition_id()))
 
     def sum_before(self, sliced: DataFrame, **values: Column) -> DataFrame:
         """Add, under each name, the sum of the value over the group's earlier rows; 0 for the first."""
-        zero = F.lit(0)
-        return self._before(sliced, values, F.sum, lambda near, far: F.coalesce(near, zero) + F.coalesce(far, zero))
+        return self._before(sliced, values, F.sum, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
 
     def last_before(self, sliced: DataFrame, **values: Column) -> DataFrame:
         """Add, under each name, the last non-null value among the group's earlier rows."""
-        return self._before(sliced, values, lambda value: F.last(value, ignorenulls=True), F.coalesce)
+
+        def last_of_slice(value: Column) -> Column:
+            return F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
+
+        return self._before(sliced, values, lambda value: F.last(value, ignorenulls=True), last_of_slice, F.coalesce)
 
     def _before(
         self,
         sliced: DataFrame,
         values: dict[str, Column],
         running: Callable[[Column], Column],
+        summary: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
         one_slice = [*self.keys, "slice_no"]
-        in_slice = Window.partitionBy(*one_slice).orderBy(*self.order)
-        earlier_rows = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-        earlier_slices = Window.partitionBy(*self.keys).orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+        earlier_rows = earlier.partitionBy(*one_slice).orderBy(*self.order)
+        earlier_slices = earlier.partitionBy(*self.keys).orderBy("slice_no")
 
-        local = sliced.withColumns({name: running(value).over(earlier_rows) for name, value in values.items()})
-        last_rows = local.withColumn("ends_slice", F.lead(F.lit(False), 1, True).over(in_slice)).where("ends_slice")
-        totals = last_rows.select(
-            *one_slice, *(combine(value, F.col(name)).alias(name) for name, value in values.items())
-        )
-        carried = totals.select(
+        summaries = sliced.groupBy(*one_slice).agg(*(summary(value).alias(name) for name, value in values.items()))
+        carried = summaries.select(
             *one_slice,
             F.struct(*(running(F.col(name)).over(earlier_slices).alias(name) for name in values)).alias("carried"),
             F.count("*").over(earlier_slices).alias("n_earlier"),
         )
-        continued = carried.where("n_earlier > 0").drop("n_earlier")
+        local = sliced.withColumns({name: running(value).over(earlier_rows) for name, value in values.items()})
         return (
-            local.join(continued, one_slice, "left")
+            local.join(carried.where("n_earlier > 0"), one_slice, "left")
             .withColumns({name: combine(F.col(name), F.col(f"carried.{name}")) for name in values})
-            .drop("carried")
+            .drop("carried", "n_earlier")
         )

@@ -49,7 +49,7 @@ def compare(lines: DataFrame, metadata: DataFrame, items: DataFrame, run_dates:
     answers = items.groupBy(*ITEM_COLUMNS).agg(F.count("*").alias("n_items"))
 
     answered = items.groupBy("sic").agg(F.collect_set("run_date").alias("answered_on"))
-    all_dates = F.array_compact(F.split(F.lit(" ".join(map(str, run_dates))), " ").try_cast("array<date>"))
+    all_dates = F.lit(list(run_dates)).cast("array<date>")
     silent_dates = F.coalesce(F.array_except(all_dates, "answered_on"), all_dates)
     silent = skew_join(series, answered, ["sic"], "left").select(
         *series.columns, F.explode(silent_dates).alias("run_date")

@@ -1,5 +1,6 @@
 """Joins and picks that stay spread over the cluster when one key holds a large share of the rows."""
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -51,6 +52,11 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], car
     return groups.agg(F.max(F.struct(*order, *carry)).alias("last")).select(*keys, "last.*")
 
 
+def distinct_days(rows: DataFrame, day: Column) -> list[dt.date]:
+    """The days that occur, in order. The calendar bounds their number."""
+    return sorted(rows.agg(F.collect_set(day)).first()[0])
+
+
 def computed_once(**columns: Column) -> Column:
     """Select costly columns such that a later filter does not evaluate them a second time.
 

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceproof.functions.dates import within_utc_days
+from priceproof.functions.dates import utc_day, within_utc_days
 from priceproof.functions.files import UNSUPPORTED, file_kind
 from priceproof.operators import documents, mailbox, sheets
+from priceproof.operators.relational import distinct_days
 from priceproof.operators.sections import SectionLimits, split_into_sections
 from priceproof.plans.inputs import Inputs
 from priceproof.sources.loose_files import read_files, through_files
@@ -65,10 +66,9 @@ def refresh_downloads(
     Each of ``days``, by default all, is one atomic upsert that writes only the addresses fetched
     on it. Their order, and applying one twice, make no difference.
     """
-    inputs = Inputs(spark, data_dir)
-    files = inputs.table("downloads").withColumn("sha256", F.sha2("content", 256))
+    files = Inputs(spark, data_dir).table("downloads").withColumn("sha256", F.sha2("content", 256))
     store = MergedTable(Output(spark, output_dir).folder / "current_files", files.schema, _keep_current_files)
-    for day in inputs.days(files, "fetched_at") if days is None else days:
+    for day in distinct_days(files, utc_day("fetched_at")) if days is None else days:
         store.upsert(files.where(within_utc_days("fetched_at", day, day)))
     return store.read().select("spider", "url", "filename", "file_id", "fetched_at", "sha256")
 

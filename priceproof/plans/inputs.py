@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from priceproof.functions.dates import utc_day, within_utc_days
 from priceproof.operators import catalog, listings, replies, worklist
+from priceproof.operators.relational import distinct_days
 from priceproof.sources.output import accepted
 from priceproof.sources.tables import read_table, spread
 
 
 class Inputs:
-    """Builds each view once. Nothing is computed until a job runs an action."""
+    """Lazy views of the tables. A table is opened only when a view that needs it is asked for."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -87,13 +88,9 @@ class Inputs:
         """The ready rows of the sources whose reports arrive tabulated."""
         return self.ready().where("channel = 'rows'")
 
-    def days(self, rows: DataFrame, timestamp: str) -> list[dt.date]:
-        """The distinct UTC days of a timestamp column, in order. The calendar bounds their number."""
-        return sorted(rows.agg(F.collect_set(utc_day(timestamp))).first()[0])
-
     def run_dates(self) -> list[dt.date]:
         """The days on which the model was asked for prices."""
-        return self.days(self.replies.where("task = 'prices'"), "replied_at")
+        return distinct_days(self.replies.where("task = 'prices'"), utc_day("replied_at"))
 
     def checked_items(self, run_dates: list[dt.date] | None = None) -> DataFrame:
         """``replies.price_items`` of the given run dates, or of all."""
@@ -110,9 +107,9 @@ class Inputs:
     @cached_property
     def dated_rows(self) -> DataFrame:
         """The price rows that have a product and a date, as printed, redeliveries included."""
-        return accepted(listings.date_rows(self.table("price_rows")))
+        return accepted(listings.date_rows(self.price_rows))
 
     @cached_property
     def usable_rows(self) -> DataFrame:
         """The same rows, typed."""
-        return listings.type_rows(accepted(listings.date_rows(self.price_rows)))
+        return listings.type_rows(self.dated_rows)

@@ -67,7 +67,7 @@ def trim_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def mail_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the sign-in code from the newest message of each source that mails one. The codes are not stored."""
+    """Read the sign-in code from the newest message of each source that mails one."""
     inputs = Inputs(spark, data_dir)
     found = _search(inputs, inputs.routes.where("channel <> 'mail'"), Output(spark, output_dir).within("sign_in"))
     codes = mailbox.sign_in_codes(mailbox.open_found(found, inputs.messages))

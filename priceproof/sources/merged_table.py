@@ -24,7 +24,7 @@ class MergedTable:
     leaves the last complete version readable.
 
     An upsert writes just its own rows. They are folded into a new snapshot when they outweigh the
-    old one, which keeps both the work per row and the space of replaced rows bounded. Replaced
+    old one or lie in too many folders, which bounds the space that replaced rows take. Replaced
     folders are removed if this run wrote them; ``obsolete`` lists those of earlier runs.
     """
 

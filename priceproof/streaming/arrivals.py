@@ -53,13 +53,10 @@ def read_arrivals(data_dir: str, table: str, output: Output, unused: Sequence[st
     return reader.option("maxFilesPerTrigger", max(n_files // _MIN_BATCHES, 1)).parquet(replay.path)
 
 
-def catch_up(
-    stream: DataFrame, output: Output, on_batch: Callable[[DataFrame, int], None], mode: str = "append"
-) -> None:
+def catch_up(stream: DataFrame, output: Output, on_batch: Callable[[DataFrame, int], None]) -> None:
     """Hand every batch that has arrived since the last checkpoint to ``on_batch``, with its id."""
     writer = (
         stream.writeStream.foreachBatch(on_batch)
-        .outputMode(mode)
         .option("checkpointLocation", (output.folder / "checkpoint").path)
         .trigger(availableNow=True)
     )

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from priceproof.functions.dates import parse_date, utc_day
 from priceproof.functions.prices import PRICE_COLUMNS
 from priceproof.operators import listings, reconcile, replies
-from priceproof.operators.relational import last_per_key, skew_join
+from priceproof.operators.relational import distinct_days, last_per_key, skew_join
 from priceproof.plans.inputs import Inputs
-from priceproof.sources.merged_table import VERSION, MergedTable
+from priceproof.sources.merged_table import MergedTable
 from priceproof.sources.output import Output, accepted, concurrently
 from priceproof.sources.tables import spread
 from priceproof.streaming.arrivals import catch_up, read_arrivals
@@ -32,27 +32,36 @@ def stream_latest_prices(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def stream_daily_arrivals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count per source and day the rows that arrive, once each, and how many are undated or over a day late."""
+    """Count per source and day the rows that arrive, once each, and how many are undated or over a day late.
+
+    The ids seen so far are a table rather than stream state. That way a flood of copies is reduced
+    before the shuffle, and as a copy has its original's day, only the days of a batch are looked up.
+    """
     output = Output(spark, output_dir).within("daily_arrivals")
     day = ["spider", "landed_day"]
     cells = ["report_url", "table_name", "product", "frequency", *PRICE_COLUMNS, "price_range"]
-    rows = read_arrivals(data_dir, "price_rows", output, unused=cells).withColumn("landed_day", utc_day("landed_at"))
-    counts = (
-        rows.select("row_id", *day, F.datediff("landed_day", parse_date("report_date")).alias("days_late"))
-        .dropDuplicates(["row_id"])
-        .groupBy(*day)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.isnull("days_late")).alias("n_undated"),
-            F.count_if(F.col("days_late") > 1).alias("n_late"),
-        )
+    rows = (
+        read_arrivals(data_dir, "price_rows", output, unused=cells)
+        .withColumn("landed_day", utc_day("landed_at"))
+        .select("row_id", *day, F.datediff("landed_day", parse_date("report_date")).alias("days_late"))
     )
 
-    def newest_counts(versions: DataFrame) -> DataFrame:
-        return last_per_key(versions, day, [VERSION], ["n_rows", "n_undated", "n_late"])
+    def as_counts(new: DataFrame) -> DataFrame:
+        undated, late = "bigint(days_late IS NULL) AS n_undated", "if(days_late > 1, 1L, 0L) AS n_late"
+        return new.selectExpr(*day, "1L AS n_rows", undated, late)
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*day).agg(*(F.sum(name).alias(name) for name in ("n_rows", "n_undated", "n_late")))
+
+    table = MergedTable(output.folder / "table", as_counts(rows).schema, add_up)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        arrived = output.save(f"seen/batch_id={batch_id}", batch.distinct(), sort_by=["landed_day"])
+        seen = output.read("seen", "row_id BIGINT, landed_day DATE, batch_id BIGINT").where(f"batch_id < {batch_id}")
+        same_days = seen.where(F.col("landed_day").isin(distinct_days(arrived, F.col("landed_day"))))
+        table.upsert(as_counts(arrived.join(same_days, "row_id", "left_anti")), batch_id)
 
-    table = MergedTable(output.folder / "table", counts.schema, newest_counts)
-    catch_up(counts, output, table.upsert, mode="update")
+    catch_up(rows, output, apply)
     return table.read()
 
 

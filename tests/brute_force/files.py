@@ -196,9 +196,8 @@ def attachments(data):
     """The (source, filename, message_id, content type, bytes) of the saved attachments."""
     saved = {}
     for source, message_id, n_matches in searches(data):
-        for depth, part, payload in leaves(
-            mailbox(data)[message_id]
-        ) if n_matches and source["channel"] == "mail" else []:
+        parts = leaves(mailbox(data)[message_id]) if n_matches and source["channel"] == "mail" else []
+        for depth, part, payload in parts:
             name, declared = part.get_filename(), part.get_content_type()
             if depth == 1 and name and declared in (XLSX, "application/pdf", "text/plain", "text/csv"):
                 saved[source["spider"], name] = source, name, message_id, declared, payload

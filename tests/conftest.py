@@ -34,6 +34,7 @@ def spark(pytestconfig, tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+            "spark.sql.crossJoin.enabled": "false",
             # Far from UTC on purpose: no result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
             **(LIKE_A_CLUSTER if pytestconfig.getoption("like_a_cluster") else {}),
