@@ -16,7 +16,8 @@ DECISIVE_WORDS = ("frozen", "daily", "weekly")
 _TILE_SIZE = 256
 
 
-def _specs(ready: DataFrame) -> DataFrame:
+def sought_products(ready: DataFrame) -> DataFrame:
+    """The ``specs`` that the matchers take: worklist rows with their report and the key of their specification."""
     return ready.select(
         "line_no", "sic", "spider", F.col("url").alias("report_url"), product_key("extract_spec").alias("probe")
     )
@@ -26,7 +27,7 @@ def _without_words(key: str, removed: Column) -> Column:
     return F.array_join(F.array_except(split_words(key), removed), " ")
 
 
-def closest_products(ready: DataFrame, products: DataFrame, threshold: float) -> DataFrame:
+def closest_products(specs: DataFrame, products: DataFrame, threshold: float) -> DataFrame:
     """Per worklist row, the most similar product of its report that agrees on the decisive words.
 
     ``products`` has one row per listing.
@@ -36,7 +37,6 @@ def closest_products(ready: DataFrame, products: DataFrame, threshold: float) ->
         decisive = F.array_join(F.array_intersect(F.lit(list(DECISIVE_WORDS)), split_words(key)), " ")
         return rows.select(*REPORT, decisive.alias("decisive"), F.col(key).alias("key"))
 
-    specs = materialize(_specs(ready))
     probes, candidates = keyed(specs, "probe").distinct(), keyed(products, "listing_key")
     best = (
         closest_candidates(probes, candidates, [*REPORT, "decisive"], threshold)
@@ -50,14 +50,13 @@ def closest_products(ready: DataFrame, products: DataFrame, threshold: float) ->
     )
 
 
-def closest_in_named_table(ready: DataFrame, products: DataFrame, threshold: float) -> DataFrame:
+def closest_in_named_table(specs: DataFrame, products: DataFrame, threshold: float) -> DataFrame:
     """Per worklist row, the table whose words its specification holds, and the closest product there.
 
     ``products`` has one row per listing and ``table_key``. Products are compared without the words
     of their table, which would otherwise make all of them look alike.
     """
     table = [*REPORT, "table_key"]
-    specs = materialize(_specs(ready))
     probes = specs.select(*REPORT, F.col("probe").alias("key"), F.lit(1).alias("need")).distinct()
     tables = products.select(*REPORT, F.col("table_key").alias("key")).distinct().withColumn("need", n_words("key"))
     longest_first = F.struct(-F.col("n_shared"), "candidate")
@@ -78,10 +77,10 @@ def closest_in_named_table(ready: DataFrame, products: DataFrame, threshold: flo
     return matched.select("line_no", "sic", "table_key", "best.listing_key", "best.similarity")
 
 
-def suggest_products(ready: DataFrame, products: DataFrame, threshold: float) -> DataFrame:
+def suggest_products(specs: DataFrame, products: DataFrame, threshold: float) -> DataFrame:
     """For worklist rows that their own report does not list, all similar products of any report."""
     listed = products.withColumnRenamed("listing_key", "probe")
-    lost = materialize(skew_join(_specs(ready), listed, [*REPORT, "probe"], "left_anti").drop(*REPORT))
+    lost = materialize(skew_join(specs, listed, [*REPORT, "probe"], "left_anti").drop(*REPORT))
     probes = lost.select(F.col("probe").alias("key")).distinct()
     pairs = similar_pairs(probes, products.select(F.col("listing_key").alias("key")).distinct(), [], threshold)
     located = products.join(pairs.withColumnRenamed("candidate", "listing_key"), "listing_key")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from priceproof.operators import listings, matching
 from priceproof.plans.inputs import Inputs
 from priceproof.sources.folders import materialize
+from priceproof.sources.output import concurrently
 
 
 def _products(inputs: Inputs, by_table: bool = False) -> DataFrame:
@@ -12,22 +13,28 @@ def _products(inputs: Inputs, by_table: bool = False) -> DataFrame:
     return materialize(listings.distinct_products(inputs.dated_rows, by_table))
 
 
+def _both_sides(inputs: Inputs, by_table: bool = False) -> list[DataFrame]:
+    """The specifications of the tabulated sources' series and the products, both stored."""
+    specs = matching.sought_products(inputs.ready_feed_rows())
+    return concurrently(inputs.spark, lambda: materialize(specs), lambda: _products(inputs, by_table))
+
+
 def match_specs_closest(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Match each series to the product of its report that shares the largest part of their words."""
-    inputs = Inputs(spark, data_dir)
-    return matching.closest_products(inputs.ready_feed_rows(), _products(inputs), threshold)
+    specs, products = _both_sides(Inputs(spark, data_dir))
+    return matching.closest_products(specs, products, threshold)
 
 
 def match_table_first(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Match in two stages: first the table that a specification names, then the closest product in it."""
-    inputs = Inputs(spark, data_dir)
-    return matching.closest_in_named_table(inputs.ready_feed_rows(), _products(inputs, by_table=True), threshold)
+    specs, products = _both_sides(Inputs(spark, data_dir), by_table=True)
+    return matching.closest_in_named_table(specs, products, threshold)
 
 
 def approx_spec_candidates(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Suggest similar products from any report for series that their own report no longer lists. None is missed."""
-    inputs = Inputs(spark, data_dir)
-    return matching.suggest_products(inputs.ready_feed_rows(), _products(inputs), threshold)
+    specs, products = _both_sides(Inputs(spark, data_dir))
+    return matching.suggest_products(specs, products, threshold)
 
 
 def confusable_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,11 +140,12 @@ def model_price_extraction(
     ready = output.save("worklist", inputs.ready().where("channel <> 'rows'").select(*WORK_COLUMNS))
     on_pages = extraction.units_of(ready.where("channel = 'page'").where(~is_downloaded()))
     in_files = extraction.units_of(ready.where(is_downloaded()))
-    texts = [
-        extractors.page_texts(on_pages, inputs.captures),
-        extractors.download_texts(in_files, inputs.downloads, inputs.table("pdf_elements")),
-        extractors.attachment_texts(store_attachments(inputs, inputs.routes, output), inputs.routes),
-    ]
+    texts = concurrently(
+        spark,
+        lambda: extractors.page_texts(on_pages, inputs.captures),
+        lambda: extractors.download_texts(in_files, inputs.downloads, inputs.table("pdf_elements")),
+        lambda: extractors.attachment_texts(store_attachments(inputs, inputs.routes, output), inputs.routes),
+    )
     documents = output.save("documents", reduce(DataFrame.union, texts))
     extractor = extractors.model_extractor(model) if model else extractors.replay_recorded
     questions = extractors.questions(ready, inputs.items(), documents)
