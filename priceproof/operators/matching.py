@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from priceproof.functions.text import product_key, split_words
 from priceproof.operators.listings import LISTING, REPORT
-from priceproof.operators.overlap import closest_candidates, n_words, overlapping_pairs, similar_pairs
+from priceproof.operators.overlap import closest_candidates, overlapping_pairs, similar_pairs
 from priceproof.operators.relational import skew_join
 from priceproof.sources.folders import materialize
 
@@ -57,11 +57,11 @@ def closest_in_named_table(specs: DataFrame, products: DataFrame, threshold: flo
     of their table, which would otherwise make all of them look alike.
     """
     table = [*REPORT, "table_key"]
-    probes = specs.select(*REPORT, F.col("probe").alias("key"), F.lit(1).alias("need")).distinct()
-    tables = products.select(*REPORT, F.col("table_key").alias("key")).distinct().withColumn("need", n_words("key"))
+    probes = specs.select(*REPORT, F.col("probe").alias("key")).distinct()
+    tables = products.select(*REPORT, F.col("table_key").alias("key")).distinct()
     longest_first = F.struct(-F.col("n_shared"), "candidate")
     chosen = materialize(
-        overlapping_pairs(probes, tables, REPORT)
+        overlapping_pairs(probes, tables, REPORT, need=lambda _, table_size: table_size)
         .groupBy(*REPORT, "probe")
         .agg(F.min(longest_first)["candidate"].alias("table_key"))
         .withColumn("key", _without_words("probe", split_words("table_key")))

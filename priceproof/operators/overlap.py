@@ -1,72 +1,59 @@
 """An exact join of word sets by overlap that never compares all sets of a report with each other.
 
 It extends prefix filtering (Wang, Li and Feng, "Can we beat the prefix filtering?", SIGMOD 2012).
-Words are ordered rarest first. If a set may miss at most ``slack`` of its words, the first three
-words that it shares with a partner lie among its first ``slack + 3``. Sets therefore meet only on
-triples of rare words, and only where that triple really is the start of what they share.
+Words are ordered rarest first. The sizes of two sets say how many words they need to share, and so
+how many each may miss: its ``slack``. The first three shared words then lie among a set's first
+``slack + 3``. Sets therefore meet only by their sizes and on triples of rare words, and only
+where that triple really is the start of what they share, which makes every pair once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceproof.functions.text import split_words
-from priceproof.operators.relational import skew_join
+from priceproof.operators.relational import skew_join, stored_for_join
 from priceproof.sources.folders import materialize
 
-_WIDTH = 3
-
-# Beyond this slack a set would have too many triples, and meets its partners on single words.
-_MAX_SLACK_FOR_TRIPLES = 10
-
-# Every pair meets in exactly one lane.
-_BOTH_TIGHT, _LOOSE_CANDIDATE, _LOOSE_PROBE = range(3)
-
-
-def n_words(key: Column | str) -> Column:
-    """The number of words of a key."""
-    return F.array_size(split_words(key))
+# The least overlap, at least 1, of a probe and a candidate with the given sizes. It must not fall as they grow.
+Need = Callable[[Column, Column], Column]
 
+_WIDTH = 3
 
-def share_of_words(key: Column | str, share: float) -> Column:
-    """The least number of words that make up the given share of a key."""
-    return F.ceil(n_words(key) * share - 1e-9).cast("int")
+# Sets from this size on would have too many triples. They count as one size and meet on single words.
+_LONG = 24
 
 
-def overlapping_pairs(probes: DataFrame, candidates: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Pair the probes and candidates of one scope that share as many words as both need, at least one.
+def overlapping_pairs(probes: DataFrame, candidates: DataFrame, scope: Sequence[str], need: Need) -> DataFrame:
+    """Pair the probes and candidates of one scope that share as many words as they ``need``.
 
-    Both sides have the ``scope`` columns, ``key`` (distinct words joined by spaces) and ``need``,
-    with one row per scope and key, and are read twice. Gives the scope, ``probe``, ``candidate``
-    and ``n_shared``.
+    Both sides have one row per ``scope`` and ``key`` (distinct words joined by spaces) and are read
+    twice. Gives the scope, ``probe`` and ``candidate`` with their sizes, and ``n_shared``.
     """
-    columns = [*scope, "key", "need"]
-    sets = probes.selectExpr(*columns, "true AS is_probe").union(candidates.selectExpr(*columns, "false"))
+    sets = probes.selectExpr(*scope, "key", "true AS is_probe").union(candidates.selectExpr(*scope, "key", "false"))
     ordered = materialize(_rarest_first(sets, scope))
-    loose = F.col("slack") > _MAX_SLACK_FOR_TRIPLES
-    probe_lanes = F.when(loose, F.lit([_LOOSE_PROBE])).otherwise(F.lit([_BOTH_TIGHT, _LOOSE_CANDIDATE]))
-    candidate_lanes = F.array(F.when(loose, _LOOSE_CANDIDATE).otherwise(_BOTH_TIGHT), F.lit(_LOOSE_PROBE))
-    # Spark estimates the signatures at the size of their sets, which must not tempt it to broadcast them.
-    met = _signatures(ordered.where("is_probe"), probe_lanes, scope, "probe").join(
-        _signatures(ordered.where("NOT is_probe"), candidate_lanes, scope, "candidate").hint("merge"),
-        ["signature_hash", "lane", "signature", *scope],
-    )
+    sought, _ = stored_for_join(_signatures(ordered.where("is_probe"), scope, need, "probe"))
+    offered = _signatures(ordered.where("NOT is_probe"), scope, need, "candidate")
     shared = F.array_intersect("probe_words", "candidate_words")
     return (
-        met.where(F.col("signature") == F.concat_ws(" ", F.slice(shared, 1, _lane_width())))
-        .select(*scope, "probe", "candidate", "probe_need", "candidate_need", F.array_size(shared).alias("n_shared"))
-        .where(F.col("n_shared") >= F.greatest("probe_need", "candidate_need"))
-        .drop("probe_need", "candidate_need")
+        offered.join(sought, ["signature_hash", "sizes", "width", "signature", *scope])
+        .where(F.col("signature") == F.concat_ws(" ", F.slice(shared, 1, "width")))
+        .select(*scope, "probe", "candidate", "probe_size", "candidate_size", F.array_size(shared).alias("n_shared"))
+        .where(F.col("n_shared") >= need(F.col("probe_size"), F.col("candidate_size")))
     )
 
 
 def similar_pairs(probes: DataFrame, candidates: DataFrame, scope: Sequence[str], threshold: float) -> DataFrame:
     """Pair the keys of one scope whose Jaccard ``similarity`` is at least ``threshold`` (above 0)."""
-    need = share_of_words("key", threshold)
-    pairs = overlapping_pairs(probes.withColumn("need", need), candidates.withColumn("need", need), scope)
-    similarity = F.try_divide("n_shared", n_words("probe") + n_words("candidate") - F.col("n_shared"))
-    return pairs.withColumn("similarity", similarity).where(F.col("similarity") >= threshold).drop("n_shared")
+
+    def need(one: Column, other: Column) -> Column:
+        least = F.greatest((one + other) / (1 + threshold), one, other) * threshold
+        return F.ceil(least - 1e-9).cast("int")
+
+    similarity = F.expr("try_divide(n_shared, probe_size + candidate_size - n_shared) AS similarity")
+    pairs = overlapping_pairs(probes, candidates, scope, need).select(*scope, "probe", "candidate", similarity)
+    return pairs.where(F.col("similarity") >= threshold)
 
 
 def closest_candidates(probes: DataFrame, candidates: DataFrame, scope: Sequence[str], threshold: float) -> DataFrame:
@@ -88,36 +75,36 @@ def _rarest_first(sets: DataFrame, scope: Sequence[str]) -> DataFrame:
     in_both = occurrences.groupBy(*scope, "word").agg(n_pairs.alias("n_pairs")).where("n_pairs > 0")
     return (
         skew_join(occurrences, in_both, [*scope, "word"])
-        .groupBy(F.xxhash64("key").alias("sort_hint"), *scope, "key", "need", "is_probe")
+        .groupBy(F.xxhash64("key").alias("sort_hint"), *scope, "key", "is_probe")
         .agg(F.sort_array(F.collect_list(F.struct("n_pairs", "word")))["word"].alias("words"))
-        .select(*scope, "key", "need", "is_probe", "words", (F.array_size("words") - F.col("need")).alias("slack"))
-        .where("slack >= 0")
+        .select(*scope, "key", "is_probe", "words", F.array_size(split_words("key")).alias("size"))
     )
 
 
-def _lane_width() -> Column:
-    return F.when(F.col("lane") == _BOTH_TIGHT, _WIDTH).otherwise(1)
-
-
-def _signatures(sets: DataFrame, lanes: Column, scope: Sequence[str], side: str) -> DataFrame:
-    """One row per set, lane and way in which its shared words can begin.
+def _signatures(sets: DataFrame, scope: Sequence[str], need: Need, side: str) -> DataFrame:
+    """One row per set, possible size of its partner and way in which their shared words can begin.
 
     A position past the last word stands for "no further shared word".
     """
-    rows = sets.withColumn("lane", F.explode(lanes))
-    previous, picked = F.lit(0), []
-    for step in range(1, _WIDTH + 1):
-        last = F.least(F.col("slack") + step, F.array_size("words") + int(step > 1))
-        positions = F.when(_lane_width() >= step, F.sequence(previous + 1, F.greatest(previous + 1, last)))
-        rows = rows.withColumn(f"position_{step}", F.explode_outer(positions))
-        previous = F.col(f"position_{step}")
-        picked.append(F.try_element_at("words", previous))
+    sizes = ("size", "partner_size") if side == "probe" else ("partner_size", "size")
+    rows = (
+        sets.withColumn("partner_size", F.explode(F.sequence(F.lit(1), F.lit(_LONG))))
+        .withColumn("need", need(*map(F.col, sizes)))
+        .where(f"need <= size(words) AND (need <= partner_size OR partner_size = {_LONG})")
+        .selectExpr("*", f"if(greatest(size, partner_size) < {_LONG}, {_WIDTH}, 1) AS width", "0 AS position_0")
+    )
+    steps = range(1, _WIDTH + 1)
+    for step in steps:
+        positions = f"sequence(position_{step - 1} + 1, size(words) - need + {step})"
+        rows = rows.selectExpr("*", f"explode_outer(if({step} <= width, {positions}, NULL)) AS position_{step}")
+        rows = rows.where(f"{step} > width OR position_{step} <= greatest(size(words), position_{step - 1}) + 1")
     signed = rows.select(
         *scope,
-        "lane",
-        F.concat_ws(" ", *picked).alias("signature"),
+        F.expr(f"least({sizes[0]}, {_LONG}) * {_LONG} + least({sizes[1]}, {_LONG})").alias("sizes"),
+        "width",
+        F.concat_ws(" ", *(F.try_element_at("words", f"position_{step}") for step in steps)).alias("signature"),
         F.col("key").alias(side),
         F.col("words").alias(f"{side}_words"),
-        F.col("need").alias(f"{side}_need"),
+        F.col("size").alias(f"{side}_size"),
     )
-    return signed.withColumn("signature_hash", F.xxhash64("lane", "signature", *scope))
+    return signed.withColumn("signature_hash", F.xxhash64("sizes", "signature", *scope))

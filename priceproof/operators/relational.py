@@ -26,20 +26,29 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
+def stored_for_join(
+    rows: DataFrame, max_broadcast_bytes: int = _MAX_BROADCAST_BYTES, **measures: Column
+) -> tuple[DataFrame, dict]:
+    """Store and measure the smaller side of a join. It is then broadcast if it is small, and else shuffled.
+
+    This is for joins that Spark misjudges, because exploded or well-compressed rows are far larger
+    than the files they come from. Also gives the values of further ``measures``.
+    """
+    size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))))
+    stored, found = materialize_measured(rows, n_bytes=size, **measures)
+    return stored.hint("broadcast" if found["n_bytes"] <= max_broadcast_bytes else "merge"), found
+
+
 def fetch_by_id(
     wanted: DataFrame, documents: DataFrame, id_column: str, max_broadcast_bytes: int = _MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Join a choice of ids to the heavy columns of a document table, moving as few documents as possible.
 
-    The choice is stored and measured first. Ids rise with arrival, so its id range lets the scan
-    skip most of the history. If it is small it is broadcast and no document is shuffled; otherwise
-    the documents in range are. Left to estimates, Spark would shuffle them all, or even broadcast
-    well-compressed pages.
+    Ids rise with arrival, so the range of the choice lets the scan skip most of the history. If the
+    choice is small no document is shuffled; otherwise those in range are.
     """
-    size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*wanted.columns)))))
-    stored, found = materialize_measured(wanted, n_bytes=size, first=F.min(id_column), last=F.max(id_column))
-    in_range = documents.where(F.col(id_column).between(found["first"], found["last"]))
-    return in_range.join(stored.hint("broadcast" if found["n_bytes"] <= max_broadcast_bytes else "merge"), id_column)
+    stored, ids = stored_for_join(wanted, max_broadcast_bytes, first=F.min(id_column), last=F.max(id_column))
+    return documents.where(F.col(id_column).between(ids["first"], ids["last"])).join(stored, id_column)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:

@@ -148,7 +148,7 @@ def model_price_extraction(
     )
     documents = output.save("documents", reduce(DataFrame.union, texts))
     extractor = extractors.model_extractor(model) if model else extractors.replay_recorded
-    questions = extractors.questions(ready, inputs.items(), documents)
+    questions = extractors.questions(ready, inputs.items(run_dates=[] if model else None), documents)
     answers = _answer_all(questions, documents, extractor, output, policy)
     current = skew_join(answers, documents.drop("document"), [*UNIT, "document_id"], "left_semi")
     dated = current.withColumn("price_date", parse_date("price_date_raw"))
