@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from priceproof.functions.arrays import skip
 from priceproof.functions.files import UNSUPPORTED, file_kind, names_document
-from priceproof.functions.text import utf8_text
+from priceproof.functions.text import joined_in_order, utf8_text
 from priceproof.operators.grids import sheet_grids, stripped_cells, text_grids
 from priceproof.operators.relational import computed_once, last_per_key, skew_join
-from priceproof.operators.sections import joined_in_order
 from priceproof.sources.spreadsheets import read_sheets
 
 

@@ -11,11 +11,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from priceproof.functions.text import joined_in_order
 from priceproof.operators import documents, extraction, mailbox, pages
 from priceproof.operators.model_calls import MESSAGE_SEPARATOR, CallPolicy, Model, batch_series, call_service, deal_out
 from priceproof.operators.relational import last_per_key, skew_join
 from priceproof.operators.replies import check_price_bodies, latest_items
-from priceproof.operators.sections import joined_in_order, split_into_sections
+from priceproof.operators.sections import split_into_sections
 from priceproof.operators.worklist import UNIT, in_line_order
 from priceproof.sources.merged_table import VERSION
 from priceproof.sources.output import accepted

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceproof.functions.text import strip
-from priceproof.operators.sections import joined_in_order
+from priceproof.functions.text import joined_in_order, strip
 from priceproof.sources.pdf import Decoder, plain_pdf_runs, read_text_runs
 
 # A line is a title if its font is this much larger than that of the file's body.

@@ -1,98 +1,148 @@
 """Grouping the layout elements of PDFs into sections of a size that a model can read."""
 
-from collections.abc import Iterable, Iterator
+from bisect import bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, islice
-from operator import itemgetter
+from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from priceproof.functions.python_values import per_value
 from priceproof.functions.text import strip
+from priceproof.operators.ordered import SlicedWindow
+from priceproof.operators.relational import skew_join, stored_for_join
+from priceproof.sources.folders import materialize
 
 _SEPARATOR = "\n\n"
-_PIECE = ["file_id", "element_no", "piece_no"]
-_NUMBERED = pa.struct(
-    [("file_id", pa.int64()), ("element_no", pa.int32()), ("piece_no", pa.int32()), ("section_ix", pa.int32())]
-)
-_BATCH_ROWS = 10_000
-
-Section = tuple[int, list[tuple]]
+_GAP = len(_SEPARATOR)
+_READING_ORDER = ["element_no", "piece_no"]
+_SHAPE = ["pieces.length", "pieces.is_title", "n_own"]
 
 
 @dataclass(frozen=True)
 class SectionLimits:
     """Sizes in characters.
 
-    No section passes ``hard``, none grows once past ``soft``, and one below ``small`` absorbs the next.
+    No section passes ``hard``, none grows once past ``soft``, and one below ``small`` absorbs the
+    next. ``block``, at least three times ``hard``, is how much of a file one task works on.
     """
 
     hard: int = 4000
     soft: int = 3800
     small: int = 2000
-
-
-def joined_in_order(text: str, order: list[str], separator: str) -> Column:
-    """Aggregate the texts of a group to one, in the given order."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], separator)
+    block: int = 1 << 21
 
 
 def split_into_sections(elements: DataFrame, limits: SectionLimits = SectionLimits()) -> DataFrame:
     """One row per section of each file. Sections start at titles, and small ones are merged.
 
-    Where a section ends depends on all before it. That pass therefore sees only the pieces'
-    lengths, as a sorted stream in constant memory, while their texts stay spread by piece and
-    are gathered by section.
+    Texts over the hard limit are cut into pieces first. Nearly every file is one block of pieces;
+    the few that are measured to be larger are split into several, with the same result.
     """
     cuts = F.regexp_extract_all(strip("text"), F.lit(f"(?s).{{1,{limits.hard}}}+"), 0)
-    pieces = elements.select("file_id", "element_no", "kind", F.posexplode(cuts).alias("piece_no", "piece"))
-    shapes = pieces.select(*_PIECE, F.length("piece"), F.expr("piece_no = 0 AND kind <=> 'Title'"))
-
-    def number_sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        numbered = (
-            (*piece, section_ix)
-            for _, of_file in groupby(rows, itemgetter(0))
-            for section_ix, (_, members) in enumerate(_merge_small(_break_at_titles(of_file, limits), limits))
-            for piece in members
-        )
-        while batch := list(islice(numbered, _BATCH_ROWS)):
-            yield pa.RecordBatch.from_struct_array(pa.array(batch, _NUMBERED))
-
-    sections = (
-        shapes.repartition("file_id")
-        .sortWithinPartitions(*_PIECE)
-        .mapInArrow(number_sections, "file_id bigint, element_no int, piece_no int, section_ix int")
+    pieces = elements.select("file_id", "element_no", "kind", F.posexplode(cuts).alias("piece_no", "piece")).selectExpr(
+        "file_id", *_READING_ORDER, "piece", "length(piece) AS length", "piece_no = 0 AND kind <=> 'Title' AS is_title"
+    )
+    sizes = elements.groupBy("file_id").agg(F.sum(F.octet_length("text") + _GAP).alias("size"))
+    large, found = stored_for_join(sizes.where(F.col("size") > limits.block), n=F.count("*"))
+    blocks = (
+        skew_join(pieces, large, ["file_id"], "left_anti")
+        .groupBy("file_id")
+        .agg(_in_reading_order(), F.count("*").alias("n_own"))
+        .selectExpr("*", "0 AS entry", "0 AS first_section_ix")
     )
+    if found["n"]:
+        blocks = blocks.unionByName(_chained_blocks(skew_join(pieces, large, ["file_id"], "left_semi"), limits))
+
+    def section_spans(lengths: list[int], is_title: list[bool], n_own: int, entry: int) -> list[tuple[int, int]]:
+        return list(_Block(lengths, is_title, n_own, limits).sections(entry))
+
+    spans = per_value(section_spans, "array<struct<start: int, stop: int>>")(*_SHAPE, "entry")
+    members = F.expr("transform(spans, span -> slice(pieces, span.start + 1, span.stop - span.start).piece)")
     return (
-        pieces.join(sections.hint("merge"), _PIECE)
-        .groupBy("file_id", "section_ix")
-        .agg(joined_in_order("piece", ["element_no", "piece_no"], _SEPARATOR).alias("content"))
-        .select("file_id", "section_ix", F.length("content").alias("n_chars"), "content")
+        blocks.withColumn("spans", spans)
+        .select("file_id", "first_section_ix", F.posexplode(members).alias("position", "members"))
+        .withColumn("content", F.array_join("members", _SEPARATOR))
+        .selectExpr("file_id", "first_section_ix + position AS section_ix", "length(content) AS n_chars", "content")
     )
 
 
-def _break_at_titles(shapes: Iterable[tuple], limits: SectionLimits) -> Iterator[Section]:
-    size, members = 0, []
-    for *piece, length, is_title in shapes:
-        grown = size + len(_SEPARATOR) + length
-        if members and (is_title or size > limits.soft or grown > limits.hard):
-            yield size, members
-            members = []
-        size = grown if members else length
-        members.append(piece)
-    yield size, members
-
-
-def _merge_small(sections: Iterator[Section], limits: SectionLimits) -> Iterator[Section]:
-    size, members = next(sections)
-    for next_size, next_members in sections:
-        grown = size + len(_SEPARATOR) + next_size
-        if size < limits.small and grown <= limits.hard:
-            size = grown
-            members.extend(next_members)
-        else:
-            yield size, members
-            size, members = next_size, next_members
-    yield size, members
+def _in_reading_order() -> Column:
+    return F.sort_array(F.collect_list(F.struct(*_READING_ORDER, "length", "is_title", "piece"))).alias("pieces")
+
+
+def _chained_blocks(pieces: DataFrame, limits: SectionLimits) -> DataFrame:
+    """Cut large files into blocks, each with its ``entry`` piece and the number of its first section.
+
+    A block makes the sections that start among its ``n_own`` pieces, so it also holds the start of
+    the next. Where it is entered depends on all blocks before it. Each therefore works out, in
+    parallel, where every possible entry leads, and only those few numbers are chained per file.
+    """
+    reading = SlicedWindow(["file_id"], _READING_ORDER)
+    own, reach = f"offset DIV {limits.block}", f"greatest(offset - {limits.hard + _GAP}, 0) DIV {limits.block}"
+    blocks = materialize(
+        reading.sum_before(reading.slice(pieces), offset=F.col("length") + _GAP)
+        .selectExpr("*", f"explode(sequence({reach}, {own})) AS block_no")
+        .groupBy("file_id", "block_no")
+        .agg(_in_reading_order(), F.expr(f"count_if(block_no = {own}) AS n_own"))
+    )
+
+    def block_outcomes(lengths: list[int], is_title: list[bool], n_own: int) -> list[tuple[int, int]]:
+        return list(_Block(lengths, is_title, n_own, limits).outcomes())
+
+    outcomes = per_value(block_outcomes, "array<struct<next_entry: int, n_sections: int>>")(*_SHAPE)
+    chained = """posexplode(aggregate(
+        in_order.outcomes,
+        array(struct(0 AS entry, 0 AS first_section_ix)),
+        (done, outcomes) -> array_append(done, struct(
+            outcomes[element_at(done, -1).entry].next_entry AS entry,
+            outcomes[element_at(done, -1).entry].n_sections + element_at(done, -1).first_section_ix AS first_section_ix
+        )))) AS (block_no, start)"""
+    starts = (
+        blocks.withColumn("outcomes", outcomes)
+        .groupBy("file_id")
+        .agg(F.sort_array(F.collect_list(F.struct("block_no", "outcomes"))).alias("in_order"))
+        .selectExpr("file_id", chained)
+    )
+    return blocks.join(starts, ["file_id", "block_no"]).select("file_id", "pieces", "n_own", "start.*")
+
+
+class _Block:
+    """The section rules on the lengths of consecutive pieces."""
+
+    def __init__(self, lengths: list[int], is_title: list[bool], n_own: int, limits: SectionLimits):
+        self._offsets = [0, *accumulate(length + _GAP for length in lengths)]
+        self._titles = [position for position, flag in enumerate([*is_title, True]) if flag]
+        self._n_pieces, self._n_own, self._limits = len(lengths), n_own, limits
+        self._stops: dict[int, int] = {}
+
+    def sections(self, start: int) -> Iterator[tuple[int, int]]:
+        """The spans of the block's sections, if the first starts at the given piece."""
+        while start < self._n_own:
+            if start not in self._stops:
+                self._stops[start] = self._stop_after_merging(start)
+            yield start, self._stops[start]
+            start = self._stops[start]
+
+    def outcomes(self) -> Iterator[tuple[int, int]]:
+        """Per piece at which the block can be entered, the entry of the next block and the number of sections."""
+        for entry in range(self._last_within(0, self._limits.hard) + 1):
+            stops = [entry, *(stop for _, stop in self.sections(entry))]
+            yield stops[-1] - self._n_own, len(stops) - 1
+
+    def _last_within(self, start: int, size: int) -> int:
+        """The farthest stop of a section from ``start`` that has at most ``size`` characters."""
+        return bisect_right(self._offsets, self._offsets[start] + size + _GAP) - 1
+
+    def _next_break(self, start: int) -> int:
+        next_title = self._titles[bisect_right(self._titles, start)]
+        past_soft = self._last_within(start, self._limits.soft) + 1
+        return min(next_title, past_soft, self._last_within(start, self._limits.hard))
+
+    def _stop_after_merging(self, start: int) -> int:
+        still_small = min(self._last_within(start, self._limits.small - 1), self._n_pieces - 1)
+        fitting, stop = self._last_within(start, self._limits.hard), self._next_break(start)
+        while stop <= still_small and (merged := self._next_break(stop)) <= fitting:
+            stop = merged
+        return stop
