@@ -35,10 +35,9 @@ def current_file_ids(downloads: DataFrame, identity: Sequence[str] = ("file_id",
     return skew_join(by_name, newest, [*address, "fetched_at"], "left_semi").select(*address, *identity)
 
 
-def pdf_texts(texts: DataFrame, order: str, text: str, separator: str) -> DataFrame:
-    """Per PDF, its elements or sections as one ``pdf_text``, which is no larger than that one file's text."""
-    files = texts.where(F.isnotnull(text)).groupBy("file_id")
-    return files.agg(joined_in_order(text, [order], separator).alias("pdf_text"))
+def pdf_texts(sections: DataFrame, separator: str) -> DataFrame:
+    """Per PDF, its sections as one ``pdf_text``, for readers that take a file as one document."""
+    return sections.groupBy("file_id").agg(joined_in_order("content", ["section_ix"], separator).alias("pdf_text"))
 
 
 def decode(files: DataFrame, pdfs: DataFrame | None = None) -> DataFrame:

@@ -7,13 +7,15 @@ a key, after the listings have been reduced to the newest one per key.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from priceproof.functions.files import file_kind
 from priceproof.functions.prices import NO_PRICE, single_price
 from priceproof.functions.text import product_key
 from priceproof.operators import documents, listings, mailbox, pages, pdf_layout
-from priceproof.operators.grids import grid_listings, text_grids
+from priceproof.operators.grids import element_grids, grid_listings, text_grids
 from priceproof.operators.relational import fetch_by_id, last_per_key, skew_join
 from priceproof.operators.sheets import trimmed_sheets
 from priceproof.operators.worklist import UNIT, unready_reason
+from priceproof.sources.folders import materialize
 
 # Prices closer than this are taken to be the same.
 PRICE_TOLERANCE = 0.000001
@@ -65,10 +67,18 @@ def elements_of(files: DataFrame, pdf_elements: DataFrame) -> DataFrame:
 
 
 def download_grids(units: DataFrame, downloads: DataFrame, pdf_elements: DataFrame) -> DataFrame:
-    """The grids in the current files of each unit."""
+    """The grids in the current files of each unit. Those of a PDF come from its layout elements."""
     files = current_downloads(units, downloads)
-    pdfs = documents.pdf_texts(elements_of(files, pdf_elements), "element_no", "text", "\n")
-    return _unit_grids(documents.file_grids(documents.decode(files, pdfs)), "file_id")
+    is_pdf = (file_kind("filename") == "pdf") & (F.zeroifnull(F.length("content")) > 0)
+    pdfs = materialize(files.where(is_pdf).select(*UNIT, "file_id"))
+    elements = materialize(elements_of(pdfs, pdf_elements))
+    in_pdfs = skew_join(element_grids(elements), pdfs, ["file_id"])
+    with_table = elements.where(F.col("text").contains("|")).select("file_id").distinct()
+    bare_pdfs = pdfs.join(with_table, "file_id", "left_anti").withColumn("reason", F.lit("no table"))
+    grids = documents.file_grids(documents.decode(files.where(~is_pdf)))
+    for more in (in_pdfs, bare_pdfs):
+        grids = grids.unionByName(more, allowMissingColumns=True)
+    return _unit_grids(grids, "file_id")
 
 
 def with_work_keys(attachments: DataFrame, routes: DataFrame) -> DataFrame:

@@ -138,7 +138,7 @@ def download_texts(units: DataFrame, downloads: DataFrame, pdf_elements: DataFra
     """Unit documents from the current downloads, one per file."""
     files = extraction.current_downloads(units, downloads)
     sections = split_into_sections(extraction.elements_of(files, pdf_elements))
-    decoded = documents.decode(files, documents.pdf_texts(sections, "section_ix", "content", "\n\n"))
+    decoded = documents.decode(files, documents.pdf_texts(sections, "\n\n"))
     return _as_documents(accepted(documents.text_documents(decoded)), F.format_string("file %d", "file_id"), "doc_ix")
 
 

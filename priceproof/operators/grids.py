@@ -1,18 +1,17 @@
 """Price tables of any origin and layout, brought into one form: dated prices of keyed products.
 
 A grid is one row with ``table_name`` and ``rows``, an array of arrays of stripped, non-null cells.
-Everything here is a per-row expression, so grids are unpivoted without a shuffle.
+Grids are unpivoted by per-row expressions, without a shuffle.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceproof.functions.arrays import skip
 from priceproof.functions.dates import parse_date
 from priceproof.functions.prices import PRICE_COLUMNS, preferred_prices
-from priceproof.functions.text import has_word, product_key, strip, swap
+from priceproof.functions.text import has_word, joined_in_order, product_key, strip, swap
 from priceproof.operators.relational import computed_once
 
 _NAMED_COLUMNS = ("item", "period", "date", "table", *PRICE_COLUMNS)
@@ -26,14 +25,58 @@ def stripped_cells(cells: Column) -> Column:
 
 def text_grids(text: Column | str) -> Column:
     """The grids in a text: each run of lines that contain "|", named by the line before it."""
-    blocks = F.split(F.concat(F.lit("\n"), text), r"\n(?![^\n|]*+\|)")
-    tables = F.transform(F.filter(blocks, lambda block: block.contains("|")), lambda block: F.split(block, "\n"))
-    return F.transform(
-        tables,
-        lambda lines: F.struct(
-            lines[0].alias("table_name"),
-            F.transform(skip(lines, 1), lambda line: stripped_cells(F.split(line, r"\|"))).alias("rows"),
-        ),
+    return F.transform(F.filter(_stretches(text), lambda stretch: stretch.contains("|")), _stretch_as_grid)
+
+
+def _stretches(text: Column | str) -> Column:
+    """Cut a text before each line without "|". The first stretch has an empty line in that place."""
+    return F.split(F.concat(F.lit("\n"), text), r"\n(?![^\n|]*+\|)")
+
+
+def _stretch_as_grid(stretch: Column) -> Column:
+    rows = F.transform(F.split(stretch, "\n"), lambda line: stripped_cells(F.split(line, r"\|")))
+    return F.struct(
+        F.substring_index(stretch, "\n", 1).alias("table_name"),
+        F.filter(rows, lambda _, line_ix: line_ix > 0).alias("rows"),
+    )
+
+
+def _could_be_header(cells: Column) -> Column:
+    return F.array_size(F.array_remove(cells, "")) >= 2
+
+
+def element_grids(elements: DataFrame, elements_per_part: int = 512) -> DataFrame:
+    """The ``text_grids`` of each file's layout elements, numbered by ``grid_ix``, without gathering a whole file.
+
+    A file is read in parts. A table that runs on from an earlier part is a grid of its own, and
+    gets that table's name and header from a window over one short row per part.
+    """
+    part = ["file_id", "part_no"]
+    parts = (
+        elements.where("text IS NOT NULL")
+        .groupBy("file_id", F.floor(F.col("element_no") / elements_per_part).alias("part_no"))
+        .agg(F.transform(_stretches(joined_in_order("text", ["element_no"], "\n")), _stretch_as_grid).alias("grids"))
+    )
+    last = F.element_at("grids", -1)
+    ends = parts.select(
+        *part,
+        (F.array_size("grids") > 1).alias("starts_table"),
+        last["table_name"].alias("name"),
+        F.get(F.filter(last["rows"], _could_be_header), 0).alias("header"),
+    )
+    in_file = Window.partitionBy("file_id").orderBy("part_no")
+    in_table = Window.partitionBy("file_id", "table_no").orderBy("part_no")
+    carried = (
+        ends.withColumn("table_no", F.count_if("starts_table").over(in_file))
+        .withColumns({field: F.first(field, ignorenulls=True).over(in_table) for field in ("name", "header")})
+        .select(*part, F.lag(F.struct("name", "header")).over(in_file).alias("open_table"))
+    )
+    grids = parts.join(carried.hint("merge"), part).select("*", F.posexplode("grids").alias("position", "grid"))
+    return grids.where("size(grid.rows) > 0").selectExpr(
+        "file_id",
+        "shiftleft(part_no, 32) + position AS grid_ix",
+        "if(position = 0, open_table.name, grid.table_name) AS table_name",
+        "array_compact(array_prepend(grid.rows, if(position = 0, open_table.header, NULL))) AS rows",
     )
 
 
@@ -90,7 +133,7 @@ def _position(column: str) -> Column:
 
 def _with_layout(grids: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Find each grid's header, its layout and the positions of its named columns."""
-    is_header = F.transform("rows", lambda cells: F.array_size(F.array_remove(cells, "")) >= 2)
+    is_header = F.transform("rows", _could_be_header)
     header = F.get("rows", "header_ix")
     names = F.transform(header, lambda cell: swap(F.lower(cell), " ", "_"))
     has_item = F.array_contains("names", "item")

@@ -37,7 +37,7 @@ def load_documents(
         found = through_files(inputs.downloads, output.folder / "landed" / "downloads")
     else:
         found = read_files(spark, files)
-    pdfs = documents.pdf_texts(split_into_sections(inputs.table("pdf_elements")), "section_ix", "content", "")
+    pdfs = documents.pdf_texts(split_into_sections(inputs.table("pdf_elements")), separator="")
     loaded = output.screen("documents", documents.text_documents(documents.decode(found, pdfs)))
     return loaded.select("file_id", "doc_ix", "kind", "content")
 
