@@ -20,17 +20,17 @@ def stream_page_prices(spark: SparkSession, data_dir: str, output_dir: str | Non
     place = [*pages.CAPTURE_ORDER, "table_ix"]
     key = [*pages.PAGE, "listing_key", "price_date"]
     captures = spread(read_arrivals(data_dir, "page_captures", output), data_dir, "page_captures")
-    shown = grid_listings(pages.tables(captures), [*pages.PAGE, *place]).select(
-        *key, F.struct(*place, "row_ix", "col_ix", "prices").alias("latest"), F.col("fetched_at").alias("first_seen_at")
-    )
+    listed = grid_listings(pages.tables(captures), [*pages.PAGE, *place])
+    shown = listed.withColumn("first_seen_at", F.col("fetched_at"))
 
     def merge(rows: DataFrame) -> DataFrame:
+        latest = F.max(F.struct(*place, "row_ix", "col_ix", "prices"))
         groups = rows.groupBy(F.xxhash64(*key).alias("sort_hint"), *key)
-        return groups.agg(F.max("latest").alias("latest"), F.min("first_seen_at").alias("first_seen_at"))
+        return groups.agg(latest.alias("latest"), F.min("first_seen_at").alias("first_seen_at")).select("*", "latest.*")
 
     history = MergedTable(output.folder / "table", shown.schema, merge)
     catch_up(shown, output, history.upsert)
-    return history.read().select(*key, "latest.prices", "latest.capture_id", "first_seen_at")
+    return history.read().select(*key, "prices", "capture_id", "first_seen_at")
 
 
 def stream_capture_replies(
