@@ -116,14 +116,14 @@ def grid_listings(grids: DataFrame, keep: Sequence[str]) -> DataFrame:
         "printed_date": F.when(layout == _DATES_ACROSS, header).otherwise(named("date")),
     }
     listings = _price_cells(_with_layout(grids, keep)).withColumns(printed).where(has_word("product"))
-    return listings.select(
-        *keep,
-        "row_ix",
-        "col_ix",
-        product_key("table_name", "product", "frequency").alias("listing_key"),
-        computed_once(price_date=F.coalesce("report_date", parse_date("printed_date"))),
-        preferred_prices().alias("prices"),
-    ).where("price_date IS NOT NULL")
+    place = [*keep, "row_ix", "col_ix"]
+    price_date = F.coalesce("report_date", parse_date("printed_date"))
+    dated = listings.select(*place, *printed, computed_once(price_date=price_date)).where("price_date IS NOT NULL")
+    # A generator of its own also keeps the generated method short enough for the JVM to compile.
+    key = product_key("table_name", "product", "frequency")
+    return dated.select(*place, "price_date", computed_once(listing_key=key, prices=preferred_prices())).select(
+        *place, "listing_key", "price_date", "prices"
+    )
 
 
 def _position(column: str) -> Column:
