@@ -82,9 +82,18 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return Folder(spark, root) / f"priceproof-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> Folder:
+    """Make a new ``scratch_folder`` that is removed when the application ends."""
+    folder = scratch_folder(spark)
+    files, path = folder._locate()
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
+
+
 def runs_locally(spark: SparkSession) -> bool:
-    """Whether the whole application lives on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole application lives in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

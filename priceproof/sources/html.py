@@ -4,10 +4,10 @@ Spark's XML functions fail on real pages, so this step runs in Python. It only m
 leaves out what the caller names. Lines, tables, links and prices are derived in ``operators``.
 """
 
+import html as entities
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from html import unescape
 from itertools import chain
 
 from pyspark.sql import Column
@@ -44,6 +44,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _CLOSED_ENTITY = re.compile(r"&#?\w+;")
+_LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 
 # Most of a price page is runs of cells without attributes or markup. Each run is one CELLS event.
 OPEN, CLOSE, TEXT, CELLS = range(4)
@@ -127,6 +128,14 @@ def _events(page: str) -> Iterator[Event]:
         yield CLOSE, name, ""
 
 
+def unescape(text: str) -> str:
+    """Decode character references. A number of any length beyond Unicode gives the replacement character."""
+    if "&#" in text:
+        # Python refuses to convert thousands of digits, and eight are already out of range.
+        text = _LONG_NUMBER.sub(lambda number: f"&#0{number[1].lstrip('0')[:8]}", text)
+    return entities.unescape(text)
+
+
 def parse_attributes(attributes: str) -> dict[str, str]:
     """The attributes of a start tag; of repeated names the first counts."""
     values = {}
