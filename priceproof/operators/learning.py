@@ -16,9 +16,6 @@ _N_FEATURES = 1 << 12
 # Scores are cut to this many decimals, below which they depend on the order in which tasks finish.
 _SCORE_DECIMALS = 6
 
-# With more differing words than this, it no longer matters which they are.
-_FEW_WORDS = 2
-
 
 def _with_features(rows: DataFrame, terms: Column) -> DataFrame:
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_FEATURES, binary=True)
@@ -59,7 +56,7 @@ def accuracy_by_category(predictions: DataFrame) -> DataFrame:
 
 
 def with_pair_features(pairs: DataFrame) -> DataFrame:
-    """Add ``features``: how many words only the specification or only the product has and, if few, which.
+    """Add ``features``: how many words only the specification or only the product has, and which.
 
     From these a model learns that "usd" is filler and "frozen" is not. A word is put down to a
     typing error, and left out, if the other side has a leftover word that is one slip away.
@@ -74,10 +71,9 @@ def with_pair_features(pairs: DataFrame) -> DataFrame:
         return F.filter(these, lambda word: ~F.exists(others, lambda other: is_slip(word, other)))
 
     def terms(side: str) -> Column:
-        count = F.format_string("%d words", F.least(F.array_size(side), F.lit(_FEW_WORDS + 1)))
+        counts = F.transform(side, lambda _, position: F.format_string("over %d words", position))
         named = F.transform(side, lambda word: F.when(_is_number(word), "a number").otherwise(word))
-        described = F.when(F.array_size(side) <= _FEW_WORDS, F.array_append(named, count)).otherwise(F.array(count))
-        return F.transform(described, lambda term: F.concat(F.lit(f"{side}: "), term))
+        return F.transform(F.concat(named, counts), lambda term: F.concat(F.lit(f"{side}: "), term))
 
     spec, listed = product_key("extract_spec"), product_key("table_name", "product", "frequency")
     compared = (
