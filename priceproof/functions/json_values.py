@@ -43,3 +43,15 @@ def first_array(text: Column | str) -> Column:
     """The elements of a JSON object's first value, whatever its key; null unless that is an array."""
     fields = strict_json(text).try_cast("map<string, variant>")
     return F.try_element_at(fields, F.get(F.json_object_keys(text), 0)).try_cast("array<variant>")
+
+
+def json_fields(text: Column | str, fields: str) -> Column:
+    """The declared ``fields`` of a text that is wholly one JSON object, else null.
+
+    A VARIANT cannot hold an object with a repeated key. This reads one, and the last value counts.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    pairs = F.array(F.from_json(sealed, f"array<struct<{fields}, seal: variant>>", strict))
+    return F.get(F.get(F.filter(pairs, lambda pair: F.get(pair, 1)["seal"].try_cast("bigint") == seal), 0), 0)

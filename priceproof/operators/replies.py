@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceproof.functions.dates import parse_date, utc_day
-from priceproof.functions.json_values import first_array, json_field, json_number, json_string, strict_json
+from priceproof.functions.json_values import first_array, json_field, json_fields, json_number, json_string, strict_json
 from priceproof.functions.prices import single_price
 from priceproof.operators.relational import computed_once, last_per_key
 
@@ -31,12 +31,12 @@ def check_price_bodies(replies: DataFrame) -> DataFrame:
         all_numbers = F.coalesce(F.forall(item["prices"], F.isnotnull), F.lit(False))
         return item["sic"].isNotNull() & item["price_date_raw"].isNotNull() & all_numbers
 
-    parsed = replies.select("*", computed_once(json=strict_json("body"))).select(
-        *replies.columns,
-        computed_once(
-            is_json=F.isnotnull("json"),
-            items=F.transform(F.try_variant_get("json", "$.items", _UNCHECKED_ITEMS), typed),
-        ),
+    fields = F.struct(F.try_variant_get("json", "$.items", _UNCHECKED_ITEMS).alias("items"))
+    with_repeated_keys = json_fields("body", f"items: {_UNCHECKED_ITEMS}").dropFields("seal")
+    parsed = (
+        replies.select("*", computed_once(json=strict_json("body")))
+        .select("*", computed_once(fields=F.when(F.isnotnull("json"), fields).otherwise(with_repeated_keys)))
+        .select("*", computed_once(is_json=F.isnotnull("fields"), items=F.transform("fields.items", typed)))
     )
     reason = (
         F.when(F.isnull("body"), "no body")
