@@ -23,6 +23,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("job", choices=JOBS, metavar="JOB")
     parser.add_argument("--data", required=True, help="folder of the input tables")
     parser.add_argument("--output", required=True, help="folder for results, quarantines and restart state")
+    parser.add_argument("--scratch", help="shared folder for intermediate tables, in place of spark.checkpoint.dir")
     parser.add_argument("--run-date", type=dt.date.fromisoformat, help="day of a status check, as YYYY-MM-DD")
     parser.add_argument("--watchlist", help="CSV file or folder to use in place of the watchlist table")
     parser.add_argument("--files", help="folder of JSON, .eml or report files, for the jobs that load them")
@@ -35,12 +36,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     name, data_dir, output_dir = options.pop("job"), options.pop("data"), options.pop("output")
+    settings = {"spark.checkpoint.dir": options.pop("scratch")} if "scratch" in options else None
     parameters = inspect.signature(JOBS[name]).parameters
     if unknown := sorted(options.keys() - parameters.keys()):
         parser.error(f"{name} takes no {', '.join(unknown)}")
     if "output_dir" in parameters:
         options["output_dir"] = output_dir
-    spark = build_session()
+    spark = build_session(settings=settings)
     result = Output(spark, output_dir).save(f"results/{name}", JOBS[name](spark, data_dir, **options))
     print(f"{name}: {result.count()} rows in {output_dir}/results/{name}")
 

@@ -29,6 +29,12 @@ _NAMED_FORMS = {
 _MICROS_PER_DAY = 86_400_000_000
 _FIRST_MONDAY = dt.date(1970, 1, 5)
 
+# Day 0 of a workbook's two date systems, and the dates that both count rightly.
+_DAY_ZERO, _DAY_ZERO_1904 = dt.date(1899, 12, 30), dt.date(1904, 1, 1)
+_FIRST_SERIAL_DATE, _LAST_SERIAL_DATE = dt.date(1900, 3, 1), dt.date(9999, 12, 31)
+# What a number format prints literally or uses as a condition, colour or locale.
+_FORMAT_LITERALS = r'(?s)"[^"]*"?|\[[^\]]*\]?|\\.'
+
 
 def parse_date(column: str) -> Column:
     """The date as written in a text column; null for an impossible date or any other text.
@@ -51,6 +57,16 @@ def parse_date(column: str) -> Column:
     return F.expr(f"try_cast(coalesce({reordered(_NUMERIC_FORMS)}, {named}) AS DATE)")
 
 
+def serial_date(digits: Column, number_format: Column, is_1904: Column) -> Column:
+    """The day that a workbook's number stands for; null unless its format shows a day or year and it is in range."""
+    shows_date = F.regexp_replace(number_format, _FORMAT_LITERALS, "").rlike("[dDyY]")
+    day_zero = F.when(is_1904, _DAY_ZERO_1904).otherwise(_DAY_ZERO)
+    days = F.floor(digits.try_cast("decimal(38, 30)"))
+    in_range = days.between(*(F.datediff(F.lit(day), day_zero) for day in (_FIRST_SERIAL_DATE, _LAST_SERIAL_DATE)))
+    day = F.when(in_range & (digits.try_cast("double") >= 0), F.date_add(day_zero, days.cast("int")))
+    return F.when(shows_date, day)
+
+
 def time_slot(timestamp: Column | str, micros: int) -> Column:
     """The number of the interval of the given length, counted from the epoch, that holds the instant."""
     instant, length = F.unix_micros(timestamp), F.lit(micros)

@@ -11,6 +11,7 @@ from priceproof.plans import (
     matching,
     model_runs,
     pages,
+    price_book,
     replies,
     status,
     worklist,
@@ -42,6 +43,9 @@ JOBS = {
         extraction.extraction_gaps,
         extraction.stored_price_audit,
         extraction.model_rule_agreement,
+        price_book.tolerant_status_check,
+        price_book.price_book,
+        price_book.series_price_history,
         catalog.load_watchlist,
         catalog.load_index_metadata,
         catalog.latest_scrape_spec,
@@ -65,6 +69,7 @@ JOBS = {
         replies.validate_replies,
         replies.reply_completeness,
         replies.rank_locators,
+        replies.route_step_elements,
         listings.parse_dates,
         listings.normalize_price_rows,
         listings.latest_listing_prices,
@@ -87,6 +92,7 @@ JOBS = {
         documents.classify_downloads,
         documents.load_documents,
         documents.workbook_cells,
+        documents.workbook_dates,
         documents.pdf_sections,
         documents.refresh_downloads,
         mail.parse_mail,

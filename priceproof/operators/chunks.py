@@ -14,12 +14,16 @@ TOKEN_BUDGET = 5800
 
 
 def split_into_chunks(
-    rows: DataFrame, text: str, budget: int = TOKEN_BUDGET, token_counter: Callable[[str], int] | None = None
+    rows: DataFrame,
+    text: str,
+    budget: int = TOKEN_BUDGET,
+    token_counter: Callable[[str], int] | None = None,
+    separator: str = "",
 ) -> DataFrame:
     """Replace a text column by ``chunk_ix``, ``n_tokens`` and ``chunk``.
 
     A text within the budget stays as it is. A longer one is packed greedily into chunks of whole
-    lines, which are joined without their line feeds. A line over the budget is never cut; if it is
+    lines, which are joined by ``separator``. A line over the budget is never cut; if it is
     the first, an empty chunk precedes it.
 
     Tokens are counted by ``functions.text.count_tokens`` unless a model's own counter is given.
@@ -31,7 +35,7 @@ def split_into_chunks(
         counts = per_value(lambda lines: list(map(token_counter, lines)), "array<bigint>")("lines")
 
     def chunk(span: Column) -> Column:
-        joined = F.array_join(F.slice("lines", span["first_line"], span["n_lines"]), "")
+        joined = F.array_join(F.slice("lines", span["first_line"], span["n_lines"]), separator)
         content = F.when(F.array_size("spans") == 1, F.array_join("lines", "\n")).otherwise(joined)
         return F.struct(span["n_tokens"].alias("n_tokens"), content.alias("chunk"))
 

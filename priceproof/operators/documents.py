@@ -10,8 +10,11 @@ from priceproof.functions.files import UNSUPPORTED, file_kind, names_document
 from priceproof.functions.text import joined_in_order, utf8_text
 from priceproof.operators.grids import sheet_grids, stripped_cells, text_grids
 from priceproof.operators.relational import computed_once, last_per_key, skew_join
+from priceproof.operators.sheets import with_iso_dates
 from priceproof.sources.spreadsheets import read_sheets
 
+NO_LAYOUT = "PDF without layout elements"
+
 
 def classify(downloads: DataFrame) -> DataFrame:
     """Each file with the ``kind`` of loader that its name calls for, and its size."""
@@ -35,66 +38,77 @@ def current_file_ids(downloads: DataFrame, identity: Sequence[str] = ("file_id",
     return skew_join(by_name, newest, [*address, "fetched_at"], "left_semi").select(*address, *identity)
 
 
-def pdf_texts(sections: DataFrame, separator: str) -> DataFrame:
-    """Per PDF, its sections as one ``pdf_text``, for readers that take a file as one document."""
-    return sections.groupBy("file_id").agg(joined_in_order("content", ["section_ix"], separator).alias("pdf_text"))
-
-
-def decode(files: DataFrame, pdfs: DataFrame | None = None) -> DataFrame:
+def decode(files: DataFrame, real_dates: bool = False) -> DataFrame:
     """Replace ``content`` by ``kind`` and either ``text`` or ``sheets``, or else give a ``reason``.
 
-    A PDF takes its text from ``pdfs``, the result of ``pdf_texts``. That join comes first, so it
-    moves the other files' compact bytes rather than their decoded cells.
+    PDFs are read from their layout elements and get ``NO_LAYOUT`` here. With ``real_dates`` a workbook's
+    date cells read as ISO dates instead of the numbers that stand for them.
     """
     kind = F.col("kind")
     kept = [name for name in files.columns if name != "content"]
-    named = files.withColumns({"kind": file_kind("filename"), "n_bytes": F.zeroifnull(F.length("content"))})
-    named = named.withColumn("content", F.when(kind.isin("text", "csv", "workbook"), F.col("content")))
-    if pdfs is None:
-        named = named.withColumn("pdf_text", F.lit(None).cast("string"))
-    else:
-        named = named.join(pdfs.hint("merge"), "file_id", "left")
-    text = F.when(kind == "text", utf8_text(F.col("content"))).when(kind == "pdf", F.col("pdf_text"))
-    decoded = named.select(*kept, "kind", "n_bytes", computed_once(text=text, sheets=read_sheets(kind, "content")))
+    named = files.withColumns({"kind": file_kind("filename"), "is_empty": _is_empty()})
+    text = F.when(kind == "text", utf8_text(F.col("content")))
+    sheets = with_iso_dates(read_sheets(kind, "content", True)) if real_dates else read_sheets(kind, "content")
+    decoded = named.select("*", computed_once(text=text, sheets=sheets))
     is_unread = F.isnull("text") & F.isnull("sheets")
     reason = (
         F.when(kind == UNSUPPORTED, "unsupported file type")
-        .when(F.col("n_bytes") == 0, "empty file")
-        .when(is_unread & (kind == "pdf"), "PDF without layout elements")
+        .when(F.col("is_empty"), "empty file")
+        .when(kind == "pdf", NO_LAYOUT)
         .when(is_unread & (kind == "workbook"), "unreadable workbook")
         .when(is_unread, "not valid UTF-8")
     )
     return decoded.select(*kept, "kind", "text", "sheets", reason.alias("reason"))
 
 
-def text_documents(decoded: DataFrame) -> DataFrame:
-    """Replace ``text`` and ``sheets`` by ``doc_ix`` and ``content``; rejected files keep one row.
+def _is_empty() -> Column:
+    return F.zeroifnull(F.length("content")) == 0
+
+
+def pdf_documents(pdfs: DataFrame, sections: DataFrame) -> DataFrame:
+    """The ``text_documents`` of PDF files, each made of its sections. No file's bytes take part in the join."""
+    texts = sections.groupBy("file_id").agg(joined_in_order("content", ["section_ix"], "").alias("text"))
+    measured = pdfs.select("file_id", "filename", _is_empty().alias("is_empty"))
+    reason = F.when(F.col("is_empty"), "empty file").when(F.isnull("text"), NO_LAYOUT)
+    return measured.join(texts, "file_id", "left").select(
+        "file_id",
+        "filename",
+        F.lit("pdf").alias("kind"),
+        reason.alias("reason"),
+        F.when(reason.isNull(), 0).alias("doc_ix"),
+        F.when(reason.isNull(), F.col("text")).alias("content"),
+    )
 
-    A text or PDF is one document, a workbook one per sheet, and a CSV file one per record.
-    """
+
+def file_texts() -> Column:
+    """The texts of a decoded file: one for a text, one per sheet of a workbook, and one per record of a CSV file."""
 
     def sheet_text(rows: Column) -> Column:
         return F.array_join(F.transform(rows["cells"], lambda cells: F.array_join(cells, " ")), "\n")
 
-    def record_text(cells: Column) -> Column:
-        fields = F.transform(
-            F.get("records", 0), lambda header, position: F.concat_ws("", header, F.lit(": "), F.get(cells, position))
-        )
-        return F.array_join(fields, "\n")
+    def record_texts(records: Column) -> Column:
+        def record_text(cells: Column) -> Column:
+            header = F.get(records, 0)
+            fields = F.transform(header, lambda name, ix: F.concat_ws("", name, F.lit(": "), F.get(cells, ix)))
+            return F.array_join(fields, "\n")
+
+        return F.transform(skip(records, 1), record_text)
 
     kind = F.col("kind")
-    documents = (
+    tables = F.transform("sheets.rows", lambda rows: F.transform(rows["cells"], stripped_cells))
+    return (
         F.when(F.isnotnull("reason"), None)
-        .when(kind == "csv", F.transform(skip("records", 1), record_text))
+        .when(kind == "csv", F.flatten(F.transform(tables, record_texts)))
         .when(kind == "workbook", F.array_remove(F.transform("sheets.rows", sheet_text), ""))
         .otherwise(F.array("text"))
     )
-    records = F.when(kind == "csv", F.transform(F.get("sheets", 0)["rows"]["cells"], stripped_cells))
-    exploded = decoded.withColumn("records", records).select(
-        "*", F.posexplode_outer(documents).alias("doc_ix", "content")
-    )
+
+
+def text_documents(decoded: DataFrame) -> DataFrame:
+    """Replace ``text`` and ``sheets`` by each text's ``doc_ix`` and ``content``; rejected files keep one row."""
+    exploded = decoded.select("*", F.posexplode_outer(file_texts()).alias("doc_ix", "content"))
     reason = F.coalesce("reason", F.when(F.isnull("doc_ix"), "no content"))
-    return exploded.withColumn("reason", reason).drop("text", "sheets", "records")
+    return exploded.withColumn("reason", reason).drop("text", "sheets")
 
 
 def file_grids(decoded: DataFrame) -> DataFrame:

@@ -43,14 +43,14 @@ def _unit_grids(grids: DataFrame, doc_id: str, attachment: str = "NULL", report_
     )
 
 
-def page_grids(units: DataFrame, captures: DataFrame) -> DataFrame:
+def page_grids(units: DataFrame, captures: DataFrame, newest: DataFrame | None = None) -> DataFrame:
     """The grids on the newest capture of each unit's page, cleaned by its source's profile."""
-    return _unit_grids(pages.profile_grids(pages.with_newest_page(units, captures)), "capture_id")
+    return _unit_grids(pages.profile_grids(pages.with_newest_page(units, captures, newest)), "capture_id")
 
 
-def report_page_grids(units: DataFrame, captures: DataFrame) -> DataFrame:
+def report_page_grids(units: DataFrame, captures: DataFrame, newest: DataFrame | None = None) -> DataFrame:
     """The named tables on the newest capture of each unit's generated report page."""
-    grids = pages.named_table_grids(pages.with_newest_page(units, captures))
+    grids = pages.named_table_grids(pages.with_newest_page(units, captures, newest))
     return _unit_grids(grids, "capture_id", report_date="report_date")
 
 
@@ -67,56 +67,62 @@ def elements_of(files: DataFrame, pdf_elements: DataFrame) -> DataFrame:
 
 
 def download_grids(units: DataFrame, downloads: DataFrame, pdf_elements: DataFrame) -> DataFrame:
-    """The grids in the current files of each unit. Those of a PDF come from its layout elements."""
-    files = current_downloads(units, downloads)
-    is_pdf = (file_kind("filename") == "pdf") & (F.zeroifnull(F.length("content")) > 0)
-    pdfs = materialize(files.where(is_pdf).select(*UNIT, "file_id"))
-    elements = materialize(elements_of(pdfs, pdf_elements))
-    in_pdfs = skew_join(element_grids(elements), pdfs, ["file_id"])
-    with_table = elements.where(F.col("text").contains("|")).select("file_id").distinct()
-    bare_pdfs = pdfs.join(with_table, "file_id", "left_anti").withColumn("reason", F.lit("no table"))
-    grids = documents.file_grids(documents.decode(files.where(~is_pdf)))
-    for more in (in_pdfs, bare_pdfs):
-        grids = grids.unionByName(more, allowMissingColumns=True)
-    return _unit_grids(grids, "file_id")
-
-
-def with_work_keys(attachments: DataFrame, routes: DataFrame) -> DataFrame:
-    """Add the source's ``profile`` and the unit that an attachment serves: its own, or the whole source."""
-    with_settings = skew_join(attachments, routes.select("spider", "unit_by", "profile"), ["spider"])
-    return with_settings.withColumn("work_key", F.when(F.col("unit_by") == "file", F.col("filename")).otherwise("all"))
-
-
-def decode_attachments(attachments: DataFrame, routes: DataFrame) -> DataFrame:
-    """Decode saved attachments. Workbooks count only if sent as such, and are trimmed by their source's profile."""
-    is_workbook = F.col("kind") == "workbook"
+    """The grids in the current files of each unit."""
+    return _unit_grids(grids_of_files(current_downloads(units, downloads), pdf_elements), "file_id")
+
+
+def grids_of_files(files: DataFrame, pdf_elements: DataFrame, real_dates: bool = False) -> DataFrame:
+    """Replace the ``content`` of downloads, which is read once, by their grids. A PDF's are in its layout elements."""
+    grids = materialize(documents.file_grids(documents.decode(files, real_dates)))
+    is_pdf = F.col("reason").eqNullSafe(documents.NO_LAYOUT)
+    pdfs = grids.where(is_pdf).drop("grid_ix", "table_name", "rows", "reason")
+    in_pdfs = skew_join(pdfs, element_grids(elements_of(pdfs, pdf_elements)), ["file_id"], "left")
+    return grids.where(~is_pdf).unionByName(in_pdfs.withColumn("reason", F.when(F.isnull("rows"), "no table")))
+
+
+def decode_attachments(
+    attachments: DataFrame, routes: DataFrame, trimmed: bool = True, real_dates: bool = False
+) -> DataFrame:
+    """``documents.decode`` for mailed files, with the ``work_key`` that each serves: its name, or the whole source.
+
+    Workbooks count only if sent as such, and are ``trimmed`` by their source's profile. What is sent as
+    a PDF keeps its bytes as ``pdf``.
+    """
+    is_workbook, is_pdf = F.col("kind") == "workbook", F.col("content_type") == mailbox.PDF_TYPE
+    served = skew_join(attachments, routes.select("spider", "unit_by", "profile"), ["spider"]).withColumns(
+        {"work_key": F.expr("if(unit_by = 'file', filename, 'all')"), "pdf": F.when(is_pdf, F.col("content"))}
+    )
     reason = (
         F.when(F.isnull("filename"), "no usable attachment")
         .when(is_workbook & (F.col("content_type") != mailbox.XLSX_TYPE), "workbook sent as another type")
         .otherwise(F.col("reason"))
     )
+    decoded = documents.decode(served, real_dates).withColumn("reason", reason)
     sheets = F.when(is_workbook, trimmed_sheets("sheets", F.col("profile"))).otherwise(F.col("sheets"))
-    return documents.decode(with_work_keys(attachments, routes)).withColumns({"sheets": sheets, "reason": reason})
+    return decoded.withColumn("sheets", sheets) if trimmed else decoded
 
 
-def mail_grids(attachments: DataFrame, routes: DataFrame) -> DataFrame:
-    """The grids in saved attachments."""
-    return _unit_grids(documents.file_grids(decode_attachments(attachments, routes)), "message_id", "filename")
+def mail_grids(decoded: DataFrame) -> DataFrame:
+    """The grids in decoded attachments other than PDFs."""
+    return _unit_grids(documents.file_grids(decoded), "message_id", "filename")
 
 
-def attachment_layouts(attachments: DataFrame, routes: DataFrame) -> DataFrame:
-    """The layout elements of the saved PDF attachments, with their unit, message and file name."""
-    pdfs = with_work_keys(attachments.where(F.col("content_type") == mailbox.PDF_TYPE), routes)
-    return pdf_layout.layout_elements(pdf_layout.text_runs(pdfs), _ATTACHMENT)
+def attachment_layouts(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The PDFs among decoded attachments, with a ``reason`` if unreadable, and their layout elements."""
+    pdfs = decoded.where("pdf IS NOT NULL").selectExpr(*_ATTACHMENT, "pdf AS content")
+    runs = materialize(pdf_layout.text_runs(pdfs))
+    return runs.drop("runs"), pdf_layout.layout_elements(runs, _ATTACHMENT)
 
 
-def mail_pdf_grids(attachments: DataFrame, routes: DataFrame) -> DataFrame:
-    """The tables of the saved PDF attachments, each named by the last title before it."""
+def mail_pdf_grids(decoded: DataFrame) -> DataFrame:
+    """The tables of the mailed PDFs, each named by the last title before it. A PDF without any gets a ``reason``."""
+    pdfs, elements = attachment_layouts(decoded)
     reading = Window.partitionBy(*_ATTACHMENT).orderBy("element_no")
     title = F.last(F.when(F.col("kind") == "Title", F.col("text")), ignorenulls=True).over(reading)
-    tables = attachment_layouts(attachments, routes).withColumn("table_name", title).where("kind = 'Table'")
-    grids = tables.withColumns(
-        {"grid_ix": F.col("element_no"), "rows": text_grids("text")[0]["rows"], "reason": F.lit(None).cast("string")}
+    tables = elements.withColumn("table_name", title).where("kind = 'Table'")
+    reason = F.coalesce("reason", F.when(F.isnull("text"), "no table"))
+    grids = pdfs.join(tables, _ATTACHMENT, "left").withColumns(
+        {"grid_ix": F.col("element_no"), "rows": text_grids("text")[0]["rows"], "reason": reason}
     )
     return _unit_grids(grids, "message_id", "filename")
 
@@ -124,11 +130,13 @@ def mail_pdf_grids(attachments: DataFrame, routes: DataFrame) -> DataFrame:
 def match_grids(worklist: DataFrame, grids: DataFrame) -> DataFrame:
     """Give each worklist row the newest matching listing in its unit's grids, or a ``reason``.
 
-    ``grids`` includes the rejected ones, which tells a missing document from a useless one.
+    ``grids`` includes the rejected ones, which tells a missing document from a useless one. For the
+    latter, ``detail`` is the reason of one of them.
     """
     found = grid_listings(grids.where("reason IS NULL"), [*UNIT, *_GRID_PLACE])
     newest = last_per_key(found, [*UNIT, "listing_key"], ["price_date", *_GRID_PLACE, "row_ix", "col_ix"], ["prices"])
-    served = grids.groupBy(*UNIT).agg(F.bool_or(F.isnull("reason")).alias("has_table"))
+    has_table = F.bool_or(F.isnull("reason"))
+    served = grids.groupBy(*UNIT).agg(has_table.alias("has_table"), F.when(~has_table, F.min("reason")).alias("detail"))
     matched = skew_join(skew_join(_keyed(worklist), newest, [*UNIT, "listing_key"], "left"), served, UNIT, "left")
     missing = F.when(F.isnull("has_table"), "no_document").when(~F.col("has_table"), "no_table")
     return matched.withColumn("reason", F.coalesce(unready_reason(), missing, _unmatched_reason()))

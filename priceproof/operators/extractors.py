@@ -11,8 +11,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from priceproof.functions.files import file_kind
 from priceproof.functions.text import joined_in_order
-from priceproof.operators import documents, extraction, mailbox, pages
+from priceproof.operators import documents, extraction, pages
+from priceproof.operators.chunks import split_into_chunks
 from priceproof.operators.model_calls import MESSAGE_SEPARATOR, CallPolicy, Model, batch_series, call_service, deal_out
 from priceproof.operators.relational import last_per_key, skew_join
 from priceproof.operators.replies import check_price_bodies, latest_items
@@ -23,12 +25,16 @@ from priceproof.sources.output import accepted
 
 Extractor = Callable[[dict], dict | str]
 
-# One series, asked about one document of its unit.
-QUESTION = [*UNIT, "document_id", "sic"]
+# A stretch of a unit's document that fits into one request, and one series asked about it.
+CHUNK = [*UNIT, "document_id", "chunk_no"]
+QUESTION = [*CHUNK, "sic"]
 ANSWER_SCHEMA = """
-    spider STRING, work_key STRING, document_id STRING, sic STRING,
+    spider STRING, work_key STRING, document_id STRING, chunk_no BIGINT, sic STRING,
     prices ARRAY<DOUBLE>, price_date_raw STRING, reason STRING"""
 
+# A document that comes as many tables, sections or elements is put together from this many at a time.
+_PIECES_PER_PART = 64
+
 PRICE_INSTRUCTIONS = """\
 The message holds a JSON list of price series, each with a sic and a specification, then a market report.
 For every series, find the one product in the report that its specification describes. Start from the table
@@ -56,15 +62,15 @@ def model_extractor(model: Model, instructions: str = PRICE_INSTRUCTIONS) -> Ext
 
 
 def questions(ready: DataFrame, recorded_items: DataFrame, unit_documents: DataFrame | None = None) -> DataFrame:
-    """One row per distinct series of a unit and per document of that unit, or just one without documents."""
+    """One row per distinct series of a unit and per chunk of its documents, or just one without documents."""
     recorded = latest_items(recorded_items, ["spider", "sic"]).selectExpr(
         "spider", "sic", "named_struct('most_recent_price', prices, 'price_date', price_date_raw) AS recorded"
     )
     distinct = ready.select(*UNIT, "sic", F.col("extract_spec").alias("specification")).distinct()
     series = skew_join(distinct, recorded, ["spider", "sic"], "left")
     if unit_documents is None:
-        return series.withColumn("document_id", F.lit(""))
-    return skew_join(series, unit_documents.select(*UNIT, "document_id"), UNIT)
+        return series.selectExpr("*", "'' AS document_id", "0L AS chunk_no")
+    return skew_join(series, unit_documents.select(*CHUNK), UNIT)
 
 
 def answer(asked: DataFrame, unit_documents: DataFrame | None, extractor: Extractor, policy: CallPolicy) -> DataFrame:
@@ -73,16 +79,15 @@ def answer(asked: DataFrame, unit_documents: DataFrame | None, extractor: Extrac
     A large unit is split into several requests. If one fails or its answer breaks the schema, its
     questions get a ``reason``. Items that nobody asked for are ignored.
     """
-    document = [*UNIT, "document_id"]
-    requests = batch_series(asked, document, ["specification", "recorded"], policy)
+    requests = batch_series(asked, CHUNK, ["specification", "recorded"], policy)
     if unit_documents is None:
         requests = requests.withColumn("document", F.lit(None).cast("string"))
     else:
-        requests = requests.join(unit_documents, document)
+        requests = requests.join(unit_documents, CHUNK)
     replies = call_service(
-        deal_out(requests, [*document, "request_no"], policy), F.struct(*UNIT, "series", "document"), extractor, policy
+        deal_out(requests, [*CHUNK, "request_no"], policy), F.struct(*UNIT, "series", "document"), extractor, policy
     )
-    checked = check_price_bodies(replies.select(*document, F.col("series.sic").alias("sics"), "body", "error"))
+    checked = check_price_bodies(replies.select(*CHUNK, F.col("series.sic").alias("sics"), "body", "error"))
 
     def item_for(sic: Column) -> Column:
         item = F.try_element_at("items", F.nullif(-F.array_position("last_sic_first", sic).cast("int"), F.lit(0)))
@@ -91,7 +96,7 @@ def answer(asked: DataFrame, unit_documents: DataFrame | None, extractor: Extrac
         )
 
     return checked.withColumn("last_sic_first", F.reverse("items.sic")).select(
-        *document, F.inline(F.transform("sics", item_for)), F.coalesce("error", "reason").alias("reason")
+        *CHUNK, F.inline(F.transform("sics", item_for)), F.coalesce("error", "reason").alias("reason")
     )
 
 
@@ -118,34 +123,44 @@ def page_requests(ready: DataFrame, captures: DataFrame) -> DataFrame:
     return with_pages.select(*UNIT, "capture_id", "n_series", "specs_json", request.alias("request"))
 
 
-def _as_documents(parts: DataFrame, document_id: Column, order: str) -> DataFrame:
-    named = parts.withColumn("document_id", document_id)
-    return named.groupBy(*UNIT, "document_id").agg(joined_in_order("content", [order], "\n\n").alias("document"))
+def _whole(texts: DataFrame, document_id: Column, text: Column) -> DataFrame:
+    parts = texts.select(*UNIT, document_id.alias("document_id"), F.lit(0).alias("part_no"), text.alias("text"))
+    return parts.where("text <> ''")
+
+
+def _in_parts(pieces: DataFrame, document_id: Column, order: str) -> DataFrame:
+    part_no = F.floor(F.col(order) / _PIECES_PER_PART).alias("part_no")
+    parts = pieces.groupBy(*UNIT, document_id.alias("document_id"), part_no)
+    return parts.agg(joined_in_order("content", [order], "\n\n").alias("text"))
 
 
 def page_texts(units: DataFrame, captures: DataFrame) -> DataFrame:
-    """Unit documents from pages: the cleaned text or, for a generated report, its named tables as JSON."""
+    """The texts of the units' pages: cleaned or, for a generated report, its named tables as JSON."""
     capture = F.format_string("capture %d", "capture_id")
-    cleaned = page_documents(units, captures).select(
-        *UNIT, capture.alias("document_id"), F.col("content").alias("document")
-    )
+    cleaned = _whole(page_documents(units, captures), capture, F.col("content"))
     tables = accepted(pages.named_tables(pages.with_newest_page(units.where("profile = 'named_tables'"), captures)))
     as_json = F.to_json(F.struct("table_name", F.col("report_date_raw").alias("date"), "headers", "records"))
-    return cleaned.union(_as_documents(tables.withColumn("content", as_json), capture, "table_ix"))
+    return cleaned.union(_in_parts(tables.withColumn("content", as_json), capture, "table_ix"))
 
 
 def download_texts(units: DataFrame, downloads: DataFrame, pdf_elements: DataFrame) -> DataFrame:
-    """Unit documents from the current downloads, one per file."""
-    files = extraction.current_downloads(units, downloads)
-    sections = split_into_sections(extraction.elements_of(files, pdf_elements))
-    decoded = documents.decode(files, documents.pdf_texts(sections, "\n\n"))
-    return _as_documents(accepted(documents.text_documents(decoded)), F.format_string("file %d", "file_id"), "doc_ix")
+    """The texts of the units' current downloads."""
+    name, files = F.format_string("file %d", "file_id"), extraction.current_downloads(units, downloads)
+    pdfs = files.where(file_kind("filename") == "pdf").select(*UNIT, "file_id")
+    sections = skew_join(split_into_sections(extraction.elements_of(pdfs, pdf_elements)), pdfs, ["file_id"])
+    others = _whole(documents.decode(files), name, F.array_join(documents.file_texts(), "\n\n"))
+    return others.union(_in_parts(sections, name, "section_ix"))
 
 
-def attachment_texts(attachments: DataFrame, routes: DataFrame) -> DataFrame:
-    """Unit documents from saved attachments, one per file. PDFs go through layout analysis."""
+def attachment_texts(decoded: DataFrame) -> DataFrame:
+    """The texts of decoded attachments. PDFs go through layout analysis."""
     name = F.format_string("message %d: %s", "message_id", "filename")
-    others = attachments.where(F.col("content_type") != mailbox.PDF_TYPE)
-    loaded = accepted(documents.text_documents(extraction.decode_attachments(others, routes)))
-    elements = extraction.attachment_layouts(attachments, routes).withColumnRenamed("text", "content")
-    return _as_documents(loaded, name, "doc_ix").union(_as_documents(elements, name, "element_no"))
+    others = _whole(decoded.where("pdf IS NULL"), name, F.array_join(documents.file_texts(), "\n\n"))
+    _, elements = extraction.attachment_layouts(decoded)
+    return others.union(_in_parts(elements.withColumnRenamed("text", "content"), name, "element_no"))
+
+
+def in_chunks(texts: DataFrame, budget: int) -> DataFrame:
+    """Cut the units' texts into chunks of whole lines within a token budget, each a ``document`` to ask about."""
+    chunks = split_into_chunks(texts, "text", budget, separator="\n").where("n_tokens > 0")
+    return chunks.selectExpr(*UNIT, "document_id", "shiftleft(part_no, 32) + chunk_ix AS chunk_no", "chunk AS document")

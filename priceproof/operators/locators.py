@@ -1,26 +1,26 @@
 """Finding the links, buttons and fields on a page that the crawler has to operate."""
 
-import json
-import re
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceproof.functions.json_values import json_field, json_string, strict_json
 from priceproof.functions.python_values import per_value
+from priceproof.functions.text import words
 from priceproof.operators import pages
 from priceproof.operators.chunks import split_into_chunks
 from priceproof.operators.model_calls import MESSAGE_SEPARATOR, CallPolicy, Model, call_service
 from priceproof.operators.ordered import SlicedWindow
 from priceproof.operators.relational import computed_once
-from priceproof.sources.html import CLOSE, OPEN, TEXT, page_events, parse_attributes
-
-CONTROLS = ("a", "button", "input", "select")
+from priceproof.sources.html import CONTROLS
 
 # What a model answers for an element that is not in the markup it was shown.
 NOT_FOUND = "Element not found"
 
+_PAGE = ["capture_id", "spider"]
+
+# Words of a description that say nothing about the element.
+_FILLER_WORDS = ("a", "an", "the", "to", "of", "for", "that")
+
 LOCATOR_INSTRUCTIONS = f"""\
 The message holds a JSON list of element descriptions, then HTML. Answer with one JSON object only, which maps
 each description to an XPath that selects just that element, or to "{NOT_FOUND}" if the HTML lacks it."""
@@ -75,63 +75,71 @@ def _common_subsequence_length(first: str, second: str) -> int:
     return len(first) - unmatched.bit_count()
 
 
-def ask_whole_pages(captures: DataFrame, targets: Sequence[str], model: Model, policy: CallPolicy) -> DataFrame:
-    """Show the model each page. Gives its ``paths`` by target, or a ``reason`` and the ``markup`` for a retry."""
-    parsed = pages.parse_for_locating(captures.select("capture_id", "html").dropna(), "markup")
-    asked = _ask(parsed.select("capture_id", "page.markup"), pages.one_line("markup"), targets, model, policy)
+def ask_whole_pages(wanted: DataFrame, model: Model, policy: CallPolicy) -> DataFrame:
+    """Show the model each page and its ``targets``. Gives their ``paths``, or a ``reason`` and the ``markup``."""
+    parsed = pages.parse_for_locating(wanted, "markup").select("*", "page.markup").drop("page")
+    asked = _ask(parsed.where("markup IS NOT NULL"), pages.one_line("markup"), model, policy)
     return asked.withColumn("markup", F.when(F.isnotnull("reason"), F.col("markup")))
 
 
-def ask_by_chunks(
-    failed: DataFrame, targets: Sequence[str], model: Model, policy: CallPolicy, budget: int
-) -> DataFrame:
+def ask_by_chunks(failed: DataFrame, model: Model, policy: CallPolicy, budget: int) -> DataFrame:
     """Show the model the chunks of the pages that it could not take whole."""
-    chunks = split_into_chunks(failed.select("capture_id", "markup"), "markup", budget).where("n_tokens > 0")
-    return _ask(chunks, F.col("chunk"), targets, model, policy).drop("chunk", "n_tokens")
+    chunks = split_into_chunks(failed.select(*_PAGE, "targets", "markup"), "markup", budget).where("n_tokens > 0")
+    return _ask(chunks, F.col("chunk"), model, policy).drop("chunk", "n_tokens")
 
 
-def _ask(rows: DataFrame, markup: Column, targets: Sequence[str], model: Model, policy: CallPolicy) -> DataFrame:
+def _ask(rows: DataFrame, markup: Column, model: Model, policy: CallPolicy) -> DataFrame:
     if policy.parallel_calls:
         rows = rows.repartition(policy.parallel_calls)
-    message = F.concat(F.lit(json.dumps(list(targets)) + MESSAGE_SEPARATOR), markup)
+    message = F.concat(F.to_json("targets"), F.lit(MESSAGE_SEPARATOR), markup)
     replies = call_service(rows, message, lambda text: model(LOCATOR_INSTRUCTIONS, text), policy)
     paths = F.transform_values(strict_json("body").try_cast("map<string, variant>"), lambda _, path: json_string(path))
     reason = F.coalesce("error", F.when(F.isnull("paths"), "not a JSON object"))
     return replies.select("*", computed_once(paths=paths)).select(*rows.columns, "paths", reason.alias("reason"))
 
 
-def found_paths(answers: DataFrame, targets: Sequence[str]) -> DataFrame:
-    """One row per path that a model proposed for one of the targets."""
-    proposed = answers.select("capture_id", "chunk_ix", F.explode("paths").alias("target", "xpath"))
-    return proposed.where(F.col("target").isin(*targets) & _is_path("xpath"))
+def found_paths(answers: DataFrame) -> DataFrame:
+    """One row per path that a model proposed for one of its page's targets."""
+    proposed = answers.select(*_PAGE, "chunk_ix", "targets", F.explode("paths").alias("target", "xpath"))
+    return proposed.where(F.array_contains("targets", F.col("target")) & _is_path("xpath")).drop("targets")
 
 
-def word_matching_locator(instructions: str, message: str) -> str:
-    """A stand-in for a language model that needs no network.
+def paths_by_rule(wanted: DataFrame) -> DataFrame:
+    """For each of a page's ``targets``, the first control whose text, name, id and kind hold all its words.
 
-    For each description it picks the first control whose text, name and id hold all its words. The
-    path tests for those words rather than counting elements, so one found in a chunk holds for the page.
+    The path tests for those words rather than counting elements, so it outlasts changes of layout.
     """
-    asked, _, markup = message.partition(MESSAGE_SEPARATOR)
-    controls, open_controls = [], []
-    for kind, name, value in page_events(markup):
-        if kind == OPEN and name in CONTROLS:
-            attributes, role = parse_attributes(value), {"a": "link", "button": "button"}.get(name, "field")
-            by_id, by_name = (_word_tests(attributes.get(key, ""), f"@{key}") for key in ("id", "name"))
-            open_controls.append(by_id | by_name | {role: ""})
-            controls.append((name, open_controls[-1]))
-        elif kind == CLOSE and name in CONTROLS:
-            open_controls.pop()
-        elif kind == TEXT and open_controls:
-            open_controls[-1].update(_word_tests(value, "."))
-
-    def locate(wanted: dict[str, str]) -> str:
-        fitting = ((name, tests) for name, tests in controls if wanted.keys() <= tests.keys())
-        return next((f"//{name}" + "".join(map(tests.get, wanted)) for name, tests in fitting), NOT_FOUND)
-
-    return json.dumps({target: locate(_word_tests(target, ".")) for target in json.loads(asked)})
-
-
-def _word_tests(text: str, node: str) -> dict[str, str]:
-    """Each word of a text, in lower case, with the XPath test that finds it in a node."""
-    return {word.lower(): f"[contains({node}, '{word}')]" for word in re.findall(r"[^\W_]+", text)}
+
+    def word_tests(text: Column, node: str) -> Column:
+        def test(word: Column) -> Column:
+            predicate = F.format_string(f"[contains({node}, '%s')]", word)
+            return F.struct(F.lower(word).alias("word"), predicate.alias("test"))
+
+        return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{N}]+"), 0), test)
+
+    def described(control: Column) -> Column:
+        tag = control["tag"]
+        kind = F.when(tag == "a", "link").when(tag == "button", "button").otherwise("field")
+        tests = F.concat(
+            word_tests(F.array_join(control["pieces"], " "), "."),
+            F.array(F.struct(kind.alias("word"), F.lit("").alias("test"))),
+            *(word_tests(control[attribute], f"@{attribute}") for attribute in ("name", "id")),
+        )
+        return F.struct(tag.alias("tag"), tests["word"].alias("words"), tests["test"].alias("tests"))
+
+    def path(control: Column) -> Column:
+        def test_for(word: Column) -> Column:
+            return F.element_at(control["tests"], F.array_position(control["words"], word).cast("int"))
+
+        return F.concat_ws("", F.lit("//"), control["tag"], F.transform("sought", test_for))
+
+    fitting = F.filter("controls", lambda control: F.array_size(F.array_except("sought", control["words"])) == 0)
+    return (
+        pages.parse_for_locating(wanted, "controls")
+        .select(*_PAGE, "targets", computed_once(controls=F.transform("page.controls", described)))
+        .withColumn("target", F.explode("targets"))
+        .select("*", computed_once(sought=F.array_except(words("target"), F.lit(list(_FILLER_WORDS)))))
+        .where("size(sought) > 0")
+        .withColumn("xpath", F.explode(F.transform(F.slice(fitting, 1, 1), path)))
+        .selectExpr(*_PAGE, "int(NULL) AS chunk_ix", "target", "xpath")
+    )

@@ -14,6 +14,7 @@ PDF_TYPE = "application/pdf"
 ATTACHMENT_TYPES = (PDF_TYPE, "text/plain", XLSX_TYPE, "text/csv")
 
 ATTACHMENT_COLUMNS = ("spider", "filename", "message_id", "content_type", "n_bytes", "sha256")
+SEARCHABLE_SCHEMA = "message_id BIGINT, subject STRING, words ARRAY<STRING>, reason STRING"
 
 
 def open_messages(messages: DataFrame) -> DataFrame:
@@ -48,8 +49,19 @@ def _with_digest(files: DataFrame) -> DataFrame:
 
 
 def searchable(messages: DataFrame) -> DataFrame:
-    """Per message, its ``subject`` and the ``text`` that a search looks at, or a ``reason``."""
-    return messages.select("message_id", F.inline(F.array(read_searchable("raw"))))
+    """Per message, its ``subject`` and the distinct ``words`` that a search looks at, or a ``reason``."""
+    texts = messages.select("message_id", F.inline(F.array(read_searchable("raw"))))
+    return texts.select("message_id", "subject", computed_once(words=words("text")), "reason")
+
+
+def _terms(sources: DataFrame) -> DataFrame:
+    return sources.where("mail_term IS NOT NULL").select("spider", F.lower("mail_term").alias("word"))
+
+
+def all_matches(texts: DataFrame, sources: DataFrame) -> DataFrame:
+    """``spider`` and ``message_id`` of every message that has a source's ``mail_term`` as a word."""
+    postings = texts.select("message_id", F.explode("words").alias("word"))
+    return skew_join(postings, _terms(sources), ["word"]).select("spider", "message_id")
 
 
 def search(texts: DataFrame, sources: DataFrame) -> DataFrame:
@@ -58,8 +70,8 @@ def search(texts: DataFrame, sources: DataFrame) -> DataFrame:
     Messages meet the distinct terms word by word and are reduced per term before the sources come
     in, so neither a common word nor a term that many sources share multiplies rows.
     """
-    postings = texts.select("message_id", "subject", F.explode(words("text")).alias("word"))
-    terms = sources.where("mail_term IS NOT NULL").select("spider", F.lower("mail_term").alias("word"))
+    postings = texts.select("message_id", "subject", F.explode("words").alias("word"))
+    terms = _terms(sources)
     hits = (
         skew_join(postings, terms.select("word").distinct(), ["word"], "left_semi")
         .groupBy("word")

@@ -75,9 +75,12 @@ def newest_captures(captures: DataFrame) -> DataFrame:
     return last_per_key(captures, PAGE, CAPTURE_ORDER).drop("fetched_at")
 
 
-def with_newest_page(units: DataFrame, captures: DataFrame) -> DataFrame:
-    """Add ``capture_id`` and ``html`` of the newest capture to the rows whose spider and url have one."""
-    chosen = skew_join(units, newest_captures(captures), PAGE)
+def with_newest_page(units: DataFrame, captures: DataFrame, newest: DataFrame | None = None) -> DataFrame:
+    """Add ``capture_id`` and ``html`` of the newest capture to the rows whose spider and url have one.
+
+    ``newest`` are the ``newest_captures``, if the caller has them already.
+    """
+    chosen = skew_join(units, newest_captures(captures) if newest is None else newest, PAGE)
     return fetch_by_id(chosen, captures.select("capture_id", "html"), "capture_id")
 
 
@@ -93,19 +96,19 @@ def text_lines(captures: DataFrame) -> DataFrame:
 
 
 def clean_content(captures: DataFrame) -> DataFrame:
-    """Replace ``html`` by the ``content`` that the row's ``profile`` hands to extraction."""
+    """Replace ``html`` by the ``content`` that the row's ``profile`` hands to extraction, or by a ``reason``."""
 
     def table_text(table: Column) -> Column:
         return F.array_join(F.slice("page.pieces", table["first_piece"] + 1, table["n_pieces"]), "\n")
 
-    profile = F.col("profile")
+    profile, failure = F.col("profile"), F.col("page.failure")
     content = (
         F.when(profile == "first_table", table_text(F.get("page.tables", 0)))
         .when(profile == "page_text", F.array_join(lines(), "\n"))
         .when(profile == "edge_lines", F.array_join(edge_lines(), "\n"))
         .otherwise(F.array_join(F.transform("page.tables", table_text), " "))
     )
-    return parse_by_profile(captures).select("*", computed_once(content=content)).drop("page")
+    return parse_by_profile(captures).select("*", computed_once(content=content, reason=failure)).drop("page")
 
 
 def clean_captures(captures: DataFrame, routes: DataFrame) -> DataFrame:
@@ -146,13 +149,18 @@ def table_ends(captures: DataFrame, head_rows: Sequence[int]) -> DataFrame:
     )
 
 
-def profile_grids(captures: DataFrame) -> DataFrame:
-    """Replace ``html`` by the grids that the row's ``profile`` leaves, or by one row with a ``reason``."""
+def profile_grids(captures: DataFrame, trimmed: bool = True) -> DataFrame:
+    """Replace ``html`` by the grids that the row's ``profile`` leaves, or by one row with a ``reason``.
+
+    Unless ``trimmed``, long tables and histories keep all their rows.
+    """
+    if not trimmed:
+        captures = captures.withColumn("trim_rows", F.lit(False))
 
     def as_grid(name: Column, rows: Column) -> Column:
         return F.struct(name.alias("table_name"), rows.alias("rows"))
 
-    comma_rows = F.transform(edge_lines(), lambda line: stripped_cells(F.split(line, ",")))
+    comma_rows = F.transform(edge_lines() if trimmed else lines(), lambda line: stripped_cells(F.split(line, ",")))
     kept_tables = F.expr("if(profile = 'first_table', slice(page.tables, 1, 1), page.tables)")
     grids = (
         F.when(F.array_size("page.pieces") == 0, None)
@@ -160,7 +168,7 @@ def profile_grids(captures: DataFrame) -> DataFrame:
         .otherwise(F.transform(kept_tables, lambda table: as_grid(_first_cell(table["rows"]), table["rows"])))
     )
     exploded = parse_by_profile(captures).select("*", F.posexplode_outer(grids).alias("grid_ix", "grid"))
-    reason = F.when(F.isnull("grid.rows"), "no table")
+    reason = F.coalesce("page.failure", F.when(F.isnull("grid.rows"), "no table"))
     return exploded.select("*", "grid.*", reason.alias("reason")).drop("page", "grid")
 
 
@@ -193,7 +201,7 @@ def named_tables(captures: DataFrame) -> DataFrame:
     )
     width = F.zeroifnull(F.array_max(F.transform("records", F.array_size)))
     reason = (
-        F.when(F.isnull("position"), "no table")
+        F.when(F.isnull("position"), F.coalesce("page.failure", F.lit("no table")))
         .when(F.isnull("table_name"), "no table name")
         .when(F.isnull("headers"), "no header row")
         .when(width != F.array_size("headers"), "records and headers differ in width")

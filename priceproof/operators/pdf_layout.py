@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceproof.functions.text import joined_in_order, strip
@@ -11,7 +11,11 @@ from priceproof.sources.pdf import Decoder, plain_pdf_runs, read_text_runs
 # A line is a title if its font is this much larger than that of the file's body.
 _TITLE_FACTOR = 1.2
 _PAGE_NUMBER = r"(?i)\A(?:page\s*)?[0-9]+(?:\s*(?:of|/)\s*[0-9]+)?\z"
-_MIN_TABLE_COLUMNS = 3
+_AMOUNT = r"\A[-$]*[0-9][0-9.,]*\z"
+# Cells of one column start within this many font sizes of each other, however they are justified.
+_ALIGNMENT_EMS = 5
+# The usual width of a character, in font sizes.
+_CHARACTER_EMS = 0.5
 
 
 def text_runs(pdfs: DataFrame, decoder: Decoder = plain_pdf_runs) -> DataFrame:
@@ -24,48 +28,113 @@ def layout_elements(decoded: DataFrame, file: Sequence[str]) -> DataFrame:
     """One row per element of each file, in reading order, in the form of the ``pdf_elements`` table.
 
     Runs on one baseline make a line. A line is a Title by its font size, a Footer if it is a page
-    number at the bottom, and a row of a Table if it has "|" or several separately placed cells.
+    number at the bottom, and a row of a Table if it has "|" or its separately placed cells stand in
+    columns. Such cells go under the header cell that they line up with, so a blank one shifts nothing.
     Neighbouring lines of a Table or of Text are one element, across pages too. Windows span one
     file, which was a single value to begin with.
     """
-    longest_run = F.array_max(
-        F.transform("runs", lambda run: F.struct(F.length(run["text"]), run["size"].alias("size")))
-    )
-    runs = decoded.withColumn("body_size", longest_run["size"]).select(
-        *file, "body_size", F.posexplode("runs").alias("run_ix", "run")
-    )
-    cells = (
-        runs.select("*", "run.*")
-        .repartition(*file)
-        .groupBy(*file, "body_size", "page_no", F.round(-F.col("y")).alias("baseline"), "x")
-        .agg(strip(joined_in_order("text", ["run_ix"], "")).alias("cell"), F.max("size").alias("size"))
-        .where("cell <> ''")
-    )
-    lines = cells.groupBy(*file, "body_size", "page_no", "baseline").agg(
-        F.sort_array(F.collect_list(F.struct("x", "cell")))["cell"].alias("cells"), F.max("size").alias("size")
-    )
-    text = F.expr(f"array_join(cells, if(size(cells) >= {_MIN_TABLE_COLUMNS}, ' | ', ' '))")
-    reading = Window.partitionBy(*file).orderBy("page_no", "baseline")
-    ends_page = ~F.lead("page_no").over(reading).eqNullSafe(F.col("page_no"))
+    place = ["page_no", "baseline"]
+    ends_page = ~F.lead("page_no").over(Window.partitionBy(*file).orderBy(*place)).eqNullSafe(F.col("page_no"))
+    lines = _lines(decoded, file).withColumn("is_large", F.col("size") >= F.col("body_size") * _TITLE_FACTOR)
+    lines = lines.withColumn("is_footer", ends_page & ~F.col("is_large") & F.col("text").rlike(_PAGE_NUMBER))
+
+    flow = Window.partitionBy(*file, "is_footer").orderBy(*place)
     kind = (
-        F.when(F.col("text").contains("|"), "Table")
-        .when(F.col("size") >= F.col("body_size") * _TITLE_FACTOR, "Title")
-        .when(ends_page & F.col("text").rlike(_PAGE_NUMBER), "Footer")
+        F.when(F.col("is_footer"), "Footer")
+        .when(F.col("text").contains("|") | F.col("in_columns"), "Table")
+        .when(F.col("is_large"), "Title")
         .otherwise("Text")
     )
-    flow = Window.partitionBy(*file, "is_footer").orderBy("page_no", "baseline")
-    continues = F.col("kind").isin("Table", "Text") & F.lag("kind").over(flow).eqNullSafe(F.col("kind"))
+    manner = F.struct("kind", "in_columns")
+    continues = F.col("kind").isin("Table", "Text") & F.lag(manner).over(flow).eqNullSafe(manner)
     elements = (
-        lines.withColumn("text", text)
+        _mark_columns(lines, file)
         .withColumn("kind", kind)
-        .withColumn("is_footer", F.col("kind") == "Footer")
         .withColumn("starts", ~continues)
         .withColumn("block", F.count_if("starts").over(flow))
+        .withColumn("header", F.last(F.when(F.col("starts"), F.col("cells")), ignorenulls=True).over(flow))
+        .withColumn("text", F.when(F.col("in_columns"), _under_header()).otherwise(F.col("text")))
         .groupBy(*file, "kind", "block")
-        .agg(
-            F.min(F.struct("page_no", "baseline")).alias("start"),
-            joined_in_order("text", ["page_no", "baseline"], "\n").alias("text"),
-        )
+        .agg(F.min(F.struct(*place)).alias("start"), joined_in_order("text", place, "\n").alias("text"))
     )
     element_no = F.row_number().over(Window.partitionBy(*file).orderBy("start")) - 1
     return elements.select(*file, element_no.alias("element_no"), "start.page_no", "kind", "text")
+
+
+def _lines(decoded: DataFrame, file: Sequence[str]) -> DataFrame:
+    """Per line, its font ``size``, its ``text``, and its ``cells`` with their left and estimated right edge.
+
+    ``body_size`` is the size in which most of the file is set.
+    """
+    runs = decoded.select(*file, F.posexplode("runs").alias("run_ix", "run"))
+    cells = (
+        runs.select("*", "run.*")
+        .repartition(*file)
+        .groupBy(*file, "page_no", F.round(-F.col("y")).alias("baseline"), "x")
+        .agg(strip(joined_in_order("text", ["run_ix"], "")).alias("text"), F.max("size").alias("size"))
+        .where("text <> ''")
+    )
+    right = F.col("x") + F.length("text") * F.col("size") * _CHARACTER_EMS
+    cell = F.struct(F.col("x").alias("left"), right.alias("right"), "text")
+    lines = cells.groupBy(*file, "page_no", "baseline").agg(
+        F.sort_array(F.collect_list(cell)).alias("cells"), F.max("size").alias("size")
+    )
+    n_characters = F.sum(F.length("text")).over(Window.partitionBy(*file, "size"))
+    return (
+        lines.withColumn("text", F.array_join("cells.text", " "))
+        .withColumn("use_of_size", F.struct(n_characters, -F.col("size")))
+        .withColumn("body_size", F.max_by("size", "use_of_size").over(Window.partitionBy(*file)))
+    )
+
+
+def _misalignment(cell: Column, other: Column) -> Column:
+    return F.least(F.abs(cell["left"] - other["left"]), F.abs(cell["right"] - other["right"]))
+
+
+def _mark_columns(lines: DataFrame, file: Sequence[str]) -> DataFrame:
+    """Add ``in_columns``: whether a line's cells line up with those of a row next to it or of the widest above it.
+
+    A lone cell is a row whose others are blank if the table goes on below it with amounts, not with a header.
+    """
+
+    def fits(cells: str, columns: str) -> Column:
+        def has_column(cell: Column) -> Column:
+            return F.exists(columns, lambda other: _misalignment(cell, other) <= F.col("size") * _ALIGNMENT_EMS)
+
+        return (F.array_size(columns) > 1) & F.forall(cells, has_column)
+
+    def lines_up_with(other: str) -> Column:
+        return (F.array_size(other) > 1) & (fits("cells", other) | fits(other, "cells"))
+
+    is_placed = (F.array_size("cells") > 1) & ~F.col("text").contains("|")
+    # A title stands between tables, so no line looks past one.
+    n_titles = F.count_if("is_large").over(Window.partitionBy(*file).orderBy("page_no", "baseline"))
+    passed = Window.partitionBy(*file, "is_footer", "n_titles").rowsBetween(Window.unboundedPreceding, -1)
+    upwards, downwards = (passed.orderBy(order("page_no"), order("baseline")) for order in (F.asc, F.desc))
+    row = F.when(is_placed, F.col("cells"))
+    around = lines.withColumn("n_titles", n_titles).withColumns(
+        {
+            "above": F.last(row, ignorenulls=True).over(upwards),
+            "widest": F.max_by(row, F.array_size(row)).over(upwards),
+            "below": F.last(row, ignorenulls=True).over(downwards),
+        }
+    )
+    is_row = lines_up_with("above") | lines_up_with("widest") | lines_up_with("below")
+    has_amounts = F.exists("below.text", lambda text: text.rlike(_AMOUNT))
+    is_blank_row = ~F.col("text").contains("|") & fits("cells", "widest") & has_amounts
+    in_columns = F.when(is_placed, is_row).otherwise(is_blank_row) & ~F.col("is_footer")
+    return around.withColumn("in_columns", F.coalesce(in_columns, F.lit(False)))
+
+
+def _under_header() -> Column:
+    """A row's ``cells`` as text, with one field for each cell of the ``header``."""
+
+    def column_of(cell: Column) -> Column:
+        offers = F.transform("header", lambda head, ix: F.struct(_misalignment(cell, head), ix.alias("ix")))
+        return F.array_min(offers)["ix"]
+
+    def field(_: Column, ix: Column) -> Column:
+        return F.array_join(F.filter("cells", lambda cell: column_of(cell) == ix)["text"], " ")
+
+    is_full = F.array_size("cells") == F.array_size("header")
+    return F.array_join(F.when(is_full, F.col("cells.text")).otherwise(F.transform("header", field)), " | ")

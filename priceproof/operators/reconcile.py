@@ -1,6 +1,7 @@
 """Setting extracted prices against stored ones: the status report and what is derived from it."""
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +30,11 @@ WEIGHTS = ("n_lines", "n_items", "n_stored")
 
 _LINE = ("sic", "spider", "price_frequency", "end_date", "end_date_raw")
 
+# No row is repeated more often than this in one step, and a task makes about this many report rows.
+_BLOCK_ROWS = 4096
+_TASK_ROWS = 1 << 20
+_MAX_TASKS = 1 << 17
+
 
 def compare(lines: DataFrame, metadata: DataFrame, items: DataFrame, run_dates: Sequence[dt.date]) -> DataFrame:
     """Rate every combination of a watched line and an item of its series, per run date.
@@ -66,26 +72,62 @@ def with_status(rows: DataFrame) -> DataFrame:
     return rated.withColumnRenamed("price", "most_recent_price")
 
 
-def report_rows(comparison: DataFrame) -> DataFrame:
-    """The report in full, with ``run_date``: each compared row as often as its weights say."""
-    return _repeat(comparison, *WEIGHTS).select("run_date", *REPORT_COLUMNS)
+def rate_matches(lines: DataFrame, metadata: DataFrame, matches: DataFrame, keyed_by_rule: DataFrame) -> DataFrame:
+    """Rate each line against its own match, if any, and tell whether its series is among those ``keyed_by_rule``."""
+    stored = skew_join(lines, metadata.select("sic", "last_index_price", "specification"), ["sic"], "left")
+    flags = keyed_by_rule.selectExpr("spider", "sic", "true AS key_by_rule")
+    matched = skew_join(stored, flags, ["spider", "sic"], "left").join(matches, "line_no", "left")
+    method = F.expr("CASE WHEN similarity = 1 THEN 'exact' WHEN similarity < 1 THEN 'closest' END AS method")
+    rated = with_status(matched.withColumn("price_date_raw", F.col("price_date").cast("string")))
+    found = ["key_by_rule", "listing_key", method, "similarity"]
+    return rated.fillna({"key_by_rule": False}).select("line_no", *REPORT_COLUMNS, *found)
 
 
-def ranked_report_rows(comparison: DataFrame, n_parts: int) -> DataFrame:
-    """``report_rows`` in ``n_parts`` consecutive parts, by date and most urgent first.
+def report_size() -> list[Column]:
+    """The aggregates over a comparison that ``in_blocks`` needs."""
+    measures = {"n_compared": F.count("*"), "n_rows": F.sum(_n_copies()), "most_copies": F.max(_n_copies())}
+    return [F.zeroifnull(value).alias(name) for name, value in measures.items()]
 
-    Rows are ranged between the repetitions, so even a series with millions of rows is spread.
-    """
-    rank = ["run_date", F.desc("priority"), "sic", "price_date", "most_recent_price", "spider", "end_date"]
-    ranged = _repeat(comparison, "n_lines", "n_items").repartitionByRange(n_parts, *rank, "n_lines", "n_items")
-    return _repeat(ranged, "n_stored").select("run_date", *REPORT_COLUMNS).sortWithinPartitions(*rank)
+
+def _n_copies() -> Column:
+    return F.expr(" * ".join(WEIGHTS))
 
 
-def _repeat(rows: DataFrame, *weights: str) -> DataFrame:
-    """Repeat each row by its weights, which then number the copies."""
-    for weight in weights:
-        rows = rows.withColumn(weight, F.expr(f"explode(sequence(1, {weight}))"))
-    return rows
+def in_blocks(comparison: DataFrame, n_compared: int, n_rows: int, most_copies: int) -> DataFrame:
+    """The report as blocks of ``n_copies`` equal rows, numbered from ``first_copy``.
+
+    A series on n lines stands for n * n rows. Unless there are hardly any such repeats, they are cut
+    into bounded blocks and dealt over the cluster before a single one is made.
+    """
+    blocks = comparison.withColumns({"n_copies": _n_copies(), "first_copy": F.lit(0)}).drop(*WEIGHTS)
+    if n_rows - n_compared <= _BLOCK_ROWS:
+        return blocks
+    n_tasks = max(comparison.sparkSession.sparkContext.defaultParallelism, min(n_rows // _TASK_ROWS, _MAX_TASKS))
+    while True:
+        most_copies = max(_BLOCK_ROWS, math.ceil(most_copies / _BLOCK_ROWS))
+        cut = blocks.withColumn("skipped", F.expr(f"explode(sequence(0, n_copies - 1, {most_copies}))"))
+        rest = {"n_copies": f"least(n_copies - skipped, {most_copies})", "first_copy": "first_copy + skipped"}
+        blocks = cut.withColumns({name: F.expr(value) for name, value in rest.items()}).drop("skipped")
+        blocks = blocks.repartition(n_tasks, *blocks.columns)
+        if most_copies == _BLOCK_ROWS:
+            return blocks
+
+
+def report_rows(blocks: DataFrame) -> DataFrame:
+    """The report in full, with ``run_date``."""
+    return blocks.select("*", F.expr("explode(sequence(1, n_copies))")).select("run_date", *REPORT_COLUMNS)
+
+
+def report_order() -> list[Column | str]:
+    """By date, and most urgent first."""
+    return ["run_date", F.desc("priority"), "sic", "price_date", "most_recent_price", "spider", "end_date"]
+
+
+def ranked_report_rows(blocks: DataFrame, n_parts: int) -> DataFrame:
+    """``report_rows`` in ``n_parts`` consecutive parts of the ``report_order``. Equal rows may span several."""
+    copy_no = F.expr("explode(sequence(first_copy, first_copy + n_copies - 1)) AS copy_no")
+    ranged = blocks.select("run_date", *REPORT_COLUMNS, copy_no).repartitionByRange(n_parts, *report_order(), "copy_no")
+    return ranged.drop("copy_no").sortWithinPartitions(*report_order())
 
 
 def scorecard(comparison: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceproof.functions.arrays import head_and_tail, pad
+from priceproof.functions.dates import parse_date, serial_date
 from priceproof.operators.relational import computed_once
 from priceproof.sources.spreadsheets import read_sheets
 
@@ -13,25 +14,54 @@ SHEET_HEAD_ROWS = 6
 SHEET_TAIL_ROWS = 5
 
 
-def open_workbooks(files: DataFrame) -> DataFrame:
+def open_workbooks(files: DataFrame, with_formats: bool = False) -> DataFrame:
     """Replace ``content`` by ``sheets``. Files that are no complete workbook get a ``reason``."""
-    opened = files.select("*", computed_once(sheets=read_sheets(F.lit("workbook"), "content"))).drop("content")
-    return opened.withColumn("reason", F.when(F.isnull("sheets"), "unreadable workbook"))
+    opened = files.select("*", computed_once(sheets=read_sheets(F.lit("workbook"), "content", with_formats)))
+    return opened.drop("content").withColumn("reason", F.when(F.isnull("sheets"), "unreadable workbook"))
 
 
 def sheet_cells(workbooks: DataFrame) -> DataFrame:
     """Replace ``sheets`` by one row per filled cell."""
+    return _filled_cells(workbooks, "sheet_name", "cell")
+
+
+def date_cells(workbooks: DataFrame) -> DataFrame:
+    """Replace ``sheets`` with formats by one row per cell that holds a ``cell_date``, ``stored_as`` serial or text."""
+    serial = serial_date(F.col("cell"), F.get("formats", "col_ix"), F.col("is_1904"))
+    cells = _filled_cells(workbooks, "cell", computed_once(serial=serial, written=parse_date("cell")))
+    dated = cells.selectExpr(
+        "*", "if(serial IS NULL, 'text', 'serial') AS stored_as", "coalesce(serial, written) AS cell_date"
+    )
+    return dated.where("cell_date IS NOT NULL").drop("serial", "written")
+
+
+def _filled_cells(workbooks: DataFrame, *columns: Column | str) -> DataFrame:
     kept = [name for name in workbooks.columns if name != "sheets"]
     return (
         workbooks.select(*kept, F.posexplode("sheets").alias("sheet_ix", "sheet"))
         .select(*kept, "sheet_ix", "sheet.*")
-        .select(*kept, "sheet_ix", "sheet_name", F.inline("rows"))
+        .select("*", F.inline("rows"))
         .select("*", F.posexplode("cells").alias("col_ix", "cell"))
         .where("cell IS NOT NULL")
-        .select(*kept, "sheet_ix", "row_ix", "col_ix", "sheet_name", "cell")
+        .select(*kept, "sheet_ix", "row_ix", "col_ix", *columns)
     )
 
 
+def with_iso_dates(formatted_sheets: Column) -> Column:
+    """Sheets with formats as plain ones, in which every real date cell reads as its ISO date."""
+
+    def plain(sheet: Column) -> Column:
+        def text(cell: Column, number_format: Column) -> Column:
+            return F.coalesce(serial_date(cell, number_format, sheet["is_1904"]).cast("string"), cell)
+
+        def plain_row(row: Column) -> Column:
+            return _row(row["row_ix"], F.coalesce(F.zip_with(row["cells"], row["formats"], text), row["cells"]))
+
+        return F.struct(sheet["sheet_name"].alias("sheet_name"), F.transform(sheet["rows"], plain_row).alias("rows"))
+
+    return F.transform(formatted_sheets, plain)
+
+
 def trimmed_sheets(sheets: Column | str, profile: Column) -> Column:
     """The sheets, each cut down as its source's profile says.
 

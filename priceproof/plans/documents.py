@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from priceproof.functions.dates import utc_day, within_utc_days
 from priceproof.functions.files import UNSUPPORTED, file_kind
-from priceproof.operators import documents, mailbox, sheets
+from priceproof.operators import documents, mailbox, pdf_layout, sheets
 from priceproof.operators.relational import distinct_days
 from priceproof.operators.sections import SectionLimits, split_into_sections
 from priceproof.plans.inputs import Inputs
+from priceproof.sources.file_store import IS_NEW, FileStore
 from priceproof.sources.loose_files import read_files, through_files
-from priceproof.sources.merged_table import VERSION, MergedTable
 from priceproof.sources.output import Output
+from priceproof.sources.tables import table_folder
 
 
 def classify_downloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,28 +30,42 @@ def load_documents(
 ) -> DataFrame:
     """Load text, CSV, workbook and PDF files from folders into one table of text documents.
 
-    Without ``files``, the downloads are first landed as single files. Unsupported, empty and
-    unreadable files are quarantined.
+    Without ``files``, the downloads are first landed as single files, and PDFs are read from
+    ``pdf_elements``. The PDFs of a given folder go through layout analysis instead. Every file gives
+    documents or is quarantined as unsupported, empty or unreadable.
     """
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
+    is_pdf = file_kind("filename") == "pdf"
     if files is None:
         found = through_files(inputs.downloads, output.folder / "landed" / "downloads")
+        elements = inputs.table("pdf_elements")
     else:
         found = read_files(spark, files)
-    pdfs = documents.pdf_texts(split_into_sections(inputs.table("pdf_elements")), separator="")
-    loaded = output.screen("documents", documents.text_documents(documents.decode(found, pdfs)))
-    return loaded.select("file_id", "doc_ix", "kind", "content")
+        elements = pdf_layout.layout_elements(pdf_layout.text_runs(found.where(is_pdf)), ["file_id"])
+        elements = output.save("pdf_elements", elements)
+    others = documents.text_documents(documents.decode(found.where(~is_pdf)))
+    pdfs = documents.pdf_documents(found.where(is_pdf), split_into_sections(elements))
+    return output.screen("documents", others.unionByName(pdfs)).select("file_id", "doc_ix", "kind", "content")
 
 
-def workbook_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every downloaded or mailed workbook as one long table of cells. Unreadable ones are quarantined."""
-    inputs = Inputs(spark, data_dir)
+def _workbook_files(inputs: Inputs) -> DataFrame:
     downloaded = inputs.downloads.where(file_kind("filename") == "workbook")
     mailed = mailbox.message_parts(inputs.messages).where(F.col("content_type") == mailbox.XLSX_TYPE)
-    files = downloaded.selectExpr("'download' AS origin", "file_id AS doc_id", "0 AS part_ix", "content").union(
+    return downloaded.selectExpr("'download' AS origin", "file_id AS doc_id", "0 AS part_ix", "content").union(
         mailed.selectExpr("'mail'", "message_id", "part_ix", "content")
     )
-    return sheets.sheet_cells(Output(spark, output_dir).screen("workbooks", sheets.open_workbooks(files)))
+
+
+def workbook_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every downloaded or mailed workbook as one long table of cells. Unreadable ones are quarantined."""
+    opened = sheets.open_workbooks(_workbook_files(Inputs(spark, data_dir)))
+    return sheets.sheet_cells(Output(spark, output_dir).screen("workbooks", opened))
+
+
+def workbook_dates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The dates in all workbooks, be they real date cells or text. Unreadable workbooks are quarantined."""
+    opened = sheets.open_workbooks(_workbook_files(Inputs(spark, data_dir)), with_formats=True)
+    return sheets.date_cells(Output(spark, output_dir).screen("formatted_workbooks", opened))
 
 
 def pdf_sections(spark: SparkSession, data_dir: str, limits: SectionLimits = SectionLimits()) -> DataFrame:
@@ -63,16 +78,17 @@ def refresh_downloads(
 ) -> DataFrame:
     """Keep a store of current report files, in which each fetch of an address replaces the one before.
 
-    Each of ``days``, by default all, is one atomic upsert that writes only the addresses fetched
-    on it. Their order, and applying one twice, make no difference.
+    Each of ``days``, by default all, is one upsert, after which the store holds no superseded file.
+    Their order, and applying one twice, make no difference.
     """
     files = Inputs(spark, data_dir).table("downloads").withColumn("sha256", F.sha2("content", 256))
-    store = MergedTable(Output(spark, output_dir).folder / "current_files", files.schema, _keep_current_files)
+    folder, size = Output(spark, output_dir).folder / "current_files", table_folder(spark, data_dir, "downloads").size()
+    store = FileStore(folder, files.schema, ["spider", "url"], _keep_current_files, size)
     for day in distinct_days(files, utc_day("fetched_at")) if days is None else days:
         store.upsert(files.where(within_utc_days("fetched_at", day, day)))
     return store.read().select("spider", "url", "filename", "file_id", "fetched_at", "sha256")
 
 
 def _keep_current_files(files: DataFrame) -> DataFrame:
-    identity = ["file_id", VERSION]
+    identity = ["file_id", IS_NEW]
     return files.join(documents.current_file_ids(files, identity).select(*identity), identity, "left_semi")

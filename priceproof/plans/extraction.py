@@ -3,33 +3,32 @@
 Each job stores ``items``: the matches, and in quarantine every other worklist row with its reason
 (no_key, no_document, no_table, no_spec or no_match). Jobs that read documents also store their
 ``grids``, with rejected documents and tables in quarantine. The mail jobs replace ``attachments``
-by the newest files as received; the grids hold their workbooks trimmed.
+by the newest files, workbooks trimmed.
 """
 
 import datetime as dt
-import logging
+import hashlib
+import threading
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceproof.operators import extraction, replies
+from priceproof.operators import extraction, pages, replies
 from priceproof.operators.worklist import WORK_COLUMNS, is_downloaded, unready_reason
 from priceproof.plans.inputs import Inputs
-from priceproof.plans.mail import store_attachments
+from priceproof.plans.mail import store_trimmed_attachments
 from priceproof.plans.status import report_on, today, watchlist_lines
+from priceproof.sources.folders import materialize
 from priceproof.sources.output import Output, accepted, concurrently
 
-_log = logging.getLogger(__name__)
-
 _TABLE_PAGES = "channel = 'page' AND profile IN ('first_table', 'all_tables', 'tables_no_p', 'page_text')"
 _CSV_PAGES = "channel = 'page' AND profile = 'edge_lines'"
 
 _ITEM = ("line_no", "sic", "spider", "price_date", "prices")
-_OUTCOME_SCHEMA = "line_no BIGINT, sic STRING, spider STRING, price_date DATE, prices ARRAY<DOUBLE>, reason STRING"
+_OUTCOME_SCHEMA = """
+    line_no BIGINT, sic STRING, spider STRING, price_date DATE, prices ARRAY<DOUBLE>, reason STRING, detail STRING"""
 
 # Extracts some worklist rows, stores what it finds and returns the items.
 Method = Callable[[Inputs, DataFrame, Output], DataFrame]
@@ -39,22 +38,24 @@ def _on_report_pages() -> Column:
     return F.expr("channel = 'page' AND profile = 'named_tables'") & ~is_downloaded()
 
 
-def _from_feeds(inputs: Inputs, work: DataFrame, output: Output) -> DataFrame:
+def from_feeds(inputs: Inputs, work: DataFrame, output: Output) -> DataFrame:
+    """Match worklist rows to their tabulated reports, and store and return the items."""
     matched = extraction.match_feed(work, inputs.dated_rows)
     return output.screen("items", matched.select(*_ITEM, "row_id", "work_key", "extract_spec", "reason"))
 
 
 def _from_grids(work: DataFrame, grids: DataFrame, output: Output) -> DataFrame:
     matched = extraction.match_grids(work, output.split("grids", grids))
-    return output.screen("items", matched.select(*_ITEM, "doc_id", "attachment", "work_key", "extract_spec", "reason"))
+    described = matched.select(*_ITEM, "doc_id", "attachment", "work_key", "extract_spec", "reason", "detail")
+    return output.screen("items", described)
 
 
-def _from_report_pages(inputs: Inputs, work: DataFrame, output: Output) -> DataFrame:
-    return _from_grids(work, extraction.report_page_grids(extraction.units_of(work), inputs.captures), output)
+def _from_report_pages(inputs: Inputs, work: DataFrame, output: Output, newest: DataFrame | None = None) -> DataFrame:
+    return _from_grids(work, extraction.report_page_grids(extraction.units_of(work), inputs.captures, newest), output)
 
 
-def _from_pages(inputs: Inputs, work: DataFrame, output: Output) -> DataFrame:
-    return _from_grids(work, extraction.page_grids(extraction.units_of(work), inputs.captures), output)
+def _from_pages(inputs: Inputs, work: DataFrame, output: Output, newest: DataFrame | None = None) -> DataFrame:
+    return _from_grids(work, extraction.page_grids(extraction.units_of(work), inputs.captures, newest), output)
 
 
 def _from_downloads(inputs: Inputs, work: DataFrame, output: Output) -> DataFrame:
@@ -64,7 +65,7 @@ def _from_downloads(inputs: Inputs, work: DataFrame, output: Output) -> DataFram
 
 def _from_mail(inputs: Inputs, work: DataFrame, output: Output, grids: Callable = extraction.mail_grids) -> DataFrame:
     sources = inputs.routes.join(work.select("spider").distinct(), "spider", "left_semi")
-    return _from_grids(work, grids(store_attachments(inputs, sources, output), inputs.routes), output)
+    return _from_grids(work, grids(store_trimmed_attachments(inputs, sources, output)), output)
 
 
 def _extract(
@@ -87,7 +88,7 @@ def _report_assignments(work: DataFrame, output: Output) -> None:
 def extract_feed_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find each series in its publisher's tabulated report and give its newest prices."""
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir).within("feeds")
-    return _from_feeds(inputs, inputs.worklist().where("channel = 'rows'"), output).select(*_ITEM, "row_id")
+    return from_feeds(inputs, inputs.worklist().where("channel = 'rows'"), output).select(*_ITEM, "row_id")
 
 
 def report_page_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -169,23 +170,25 @@ def status_check_run(
 ) -> DataFrame:
     """Run the whole check, from the watchlist and the landed rows, pages, files and mail to the ranked report.
 
-    Every step is stored under ``runs/run_date=<date>/attempt=<n>``. After a stop, or after a kind
-    of source failed, the next call continues that attempt and redoes only what is missing. After a
-    clean finish it starts afresh. ``run_date`` only names the output and defaults to today.
+    A document that cannot be read is quarantined and costs only its own series. Every step is stored
+    under ``runs/run_date=<date>/attempt=<n>``. After a stop, or after an input table failed, the next
+    call with the same watchlist and data folder continues that attempt and redoes only what is
+    missing. Any other call starts afresh. ``run_date`` only names the output and defaults to today.
     """
-    run_date, output = run_date or today(), Output(spark, output_dir)
-    attempt = _open_attempt(output, run_date)
-    inputs = Inputs(spark, data_dir)
-    inputs = inputs.with_lines(attempt.screen("watchlist", watchlist_lines(inputs, watchlist)))
+    run_date, inputs, output = run_date or today(), Inputs(spark, data_dir), Output(spark, output_dir)
+    lines = watchlist_lines(inputs, watchlist)
+    attempt = _open_attempt(output, run_date, _fingerprint(lines, data_dir) if output_dir else "temporary")
+    inputs = inputs.with_lines(attempt.screen("watchlist", lines))
     work = attempt.screen("worklist", inputs.worklist().select(*WORK_COLUMNS, unready_reason().alias("reason")))
 
-    outcomes, failures = _extract_all(inputs, work, attempt)
-    if failures:
-        recorded = spark.createDataFrame(failures, "sources STRING, reason STRING").withColumn("failed_at", F.now())
-        recorded.write.parquet((attempt.folder / "failures").path, mode="append")
-    items = output.save(f"price_items/run_date={run_date}", accepted(outcomes), sort_by=["spider", "sic"])
-    report = report_on(items.withColumn("price_date_raw", F.lit(None)), inputs, run_date, output)
-    if not failures:
+    outcomes, is_whole = _extract_all(inputs, work, attempt)
+    items = accepted(outcomes).select(*_ITEM)
+    _, report = concurrently(
+        spark,
+        lambda: output.save(f"price_items/run_date={run_date}", items, sort_by=["spider", "sic"]),
+        lambda: report_on(items.withColumn("price_date_raw", F.lit(None)), inputs, run_date, output),
+    )
+    if is_whole:
         attempt.folder.mark_complete()
     return report
 
@@ -193,53 +196,71 @@ def status_check_run(
 def extraction_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Say for each worklist row that no rule can extract where it got stuck, as a list of things to repair.
 
-    Besides the reasons of the single jobs there are no_source and not_attempted, which means that
-    no rule covers the row's source or that its input failed.
+    Besides the reasons of the single jobs there are no_source, not_attempted, which means that no rule
+    covers the row's source, and input_failed, whose cause is in the table ``failures``. For no_table,
+    ``detail`` tells what is wrong with the document.
     """
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir).within("gaps")
     work = output.save("worklist", inputs.worklist().select(*WORK_COLUMNS))
     outcomes, _ = _extract_all(inputs, work.where("readiness = 'ready'"), output)
-    tried = outcomes.groupBy("line_no").agg(F.count("prices").alias("n_items"), F.min("reason").alias("reason"))
+    tried = outcomes.groupBy("line_no").agg(
+        F.count("prices").alias("n_items"), F.min("reason").alias("reason"), F.min("detail").alias("detail")
+    )
     reason = F.coalesce(unready_reason(), "reason", F.lit("not_attempted"))
     stuck = work.join(tried, "line_no", "left").where("coalesce(n_items, 0) = 0")
-    return stuck.select("line_no", "sic", "spider", "work_key", "extract_spec", reason.alias("reason"))
+    return stuck.select("line_no", "sic", "spider", "work_key", "extract_spec", reason.alias("reason"), "detail")
 
 
-def _open_attempt(output: Output, run_date: dt.date) -> Output:
-    """The unfinished attempt at a run date, or else a new one."""
-    number = 1
-    while (attempt := output.folder / "runs" / f"run_date={run_date}" / f"attempt={number}").is_complete():
-        number += 1
-    return Output(output.spark, attempt.path, resume=True)
+def _fingerprint(lines: DataFrame, data_dir: str) -> str:
+    """A digest of what a run was asked to check, whatever the order of the lines."""
+    total = lines.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28)"))).first()[0]
+    return hashlib.sha256(f"{total} {data_dir}".encode()).hexdigest()
 
 
-def _extract_all(inputs: Inputs, work: DataFrame, attempt: Output) -> tuple[DataFrame, list[tuple[str, str]]]:
-    """Extract from all kinds of sources side by side.
+def _open_attempt(output: Output, run_date: dt.date, fingerprint: str) -> Output:
+    """The last attempt at a run date if it is unfinished and had the same inputs, or else a new one."""
+    attempts, marker = output.within(f"runs/run_date={run_date}"), f"_inputs-{fingerprint}"
+    number = len(attempts.folder.names())
+    attempt = attempts.within(f"attempt={number}", resume=True)
+    if attempt.folder.is_complete() or not attempt.has(marker):
+        attempt = attempts.within(f"attempt={number + 1}", resume=True)
+        (attempt.folder / marker).mark_complete()
+    return attempt
 
-    Gives each row's item or ``reason``, and the kinds that failed as a whole, with the cause.
-    """
+
+def _extract_all(inputs: Inputs, work: DataFrame, attempt: Output) -> tuple[DataFrame, bool]:
+    """Extract from all kinds of sources side by side. Gives each row's item or ``reason``, and whether none failed."""
+    newest_captures = cache(lambda: materialize(pages.newest_captures(inputs.table("page_captures"))))
+    lock = threading.Lock()
+
+    def with_newest(method: Callable, *arguments) -> DataFrame:
+        with lock:
+            newest = newest_captures()
+        return method(*arguments, newest)
+
+    on_table_pages = f"{_TABLE_PAGES} AND unit_by IN ('url', 'all', 'code', 'category') OR {_CSV_PAGES}"
     kinds = {
-        "feeds": (_from_feeds, "channel = 'rows'"),
-        "report_pages": (_from_report_pages, _on_report_pages()),
-        "pages": (_from_pages, f"{_TABLE_PAGES} AND unit_by IN ('url', 'all', 'code', 'category') OR {_CSV_PAGES}"),
+        "feeds": (from_feeds, "channel = 'rows'"),
+        "report_pages": (partial(with_newest, _from_report_pages), _on_report_pages()),
+        "pages": (partial(with_newest, _from_pages), on_table_pages),
         "downloads": (_from_downloads, is_downloaded()),
         "mail": (_from_mail, "channel = 'mail' AND unit_by IN ('all', 'file')"),
     }
-    failures = []
 
     def run(name: str, method: Method, rows: Column | str) -> DataFrame:
         output = attempt.within(name)
-        try:
-            if not (output.resume and output.has("items")):
-                method(inputs, work.where(rows), output)
-            return output.read("items", _OUTCOME_SCHEMA)
-        except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
-            _log.error("Extraction from %s failed; the other sources go on: %s", name, error)
-            failures.append((name, str(error)))
-            return inputs.spark.createDataFrame([], _OUTCOME_SCHEMA)
-
-    extracted = concurrently(inputs.spark, *(partial(run, name, *kind) for name, kind in kinds.items()))
-    return reduce(DataFrame.union, extracted), failures
+        if not (output.resume and output.has("items")):
+            method(inputs, work.where(rows), output)
+        return output.read("items", _OUTCOME_SCHEMA)
+
+    done = attempt.isolate({name: partial(run, name, *kind) for name, kind in kinds.items()})
+    nothing = "date(NULL) AS price_date", "CAST(NULL AS ARRAY<DOUBLE>) AS prices"
+    failed = (
+        work.where(rows).selectExpr(*_ITEM[:3], *nothing, "'input_failed' AS reason", "string(NULL) AS detail")
+        for name, (_, rows) in kinds.items()
+        if name not in done
+    )
+    return reduce(DataFrame.union, [*done.values(), *failed]), len(done) == len(kinds)
 
 
 def stored_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:

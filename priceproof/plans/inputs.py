@@ -1,5 +1,6 @@
 """The input tables of one data folder and the views of them that many jobs share."""
 
+import copy
 import datetime as dt
 from functools import cached_property
 
@@ -22,10 +23,16 @@ class Inputs:
 
     def with_lines(self, lines: DataFrame) -> "Inputs":
         """The same inputs with these cleaned lines in place of the watchlist table's."""
-        other = Inputs(self.spark, self.data_dir)
+        other = copy.copy(self)
         other.lines = lines
         return other
 
+    def with_assignments(self, assignments: DataFrame) -> "Inputs":
+        """The same inputs with these categories and files in place of the recorded ones."""
+        other = copy.copy(self)
+        other.assignments = assignments
+        return other
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
@@ -73,12 +80,16 @@ class Inputs:
     def specs(self) -> DataFrame:
         return catalog.current_specs(self.matchings)
 
+    @cached_property
+    def assignments(self) -> DataFrame:
+        return replies.assignments(self.replies)
+
     def catalog(self, with_specs: bool = True) -> DataFrame:
         return catalog.enrich(self.lines, self.metadata, self.specs if with_specs else None)
 
     def worklist(self, with_specs: bool = True, with_assignments: bool = True) -> DataFrame:
         """All worklist rows, ready or not, with their catalog columns and source settings."""
-        assignments = replies.assignments(self.replies) if with_assignments else None
+        assignments = self.assignments if with_assignments else None
         return worklist.address_series(self.catalog(with_specs), self.routes, assignments)
 
     def ready(self, with_specs: bool = True) -> DataFrame:

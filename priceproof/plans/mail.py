@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceproof.operators import mailbox, pdf_layout, sheets
+from priceproof.operators import extraction, mailbox, pdf_layout, sheets
+from priceproof.operators.relational import fetch_by_id
 from priceproof.plans.inputs import Inputs
 from priceproof.sources.loose_files import read_files, through_files
 from priceproof.sources.output import Output, accepted
@@ -22,26 +23,45 @@ def parse_mail(
         named = inputs.messages.selectExpr("message_id AS file_id", "'message.eml' AS filename", "raw AS content")
         found = through_files(named, output.folder / "landed" / "mail")
     else:
-        found = read_files(spark, files, "*.eml")
+        found = read_files(spark, files, ".eml")
     messages = found.selectExpr("file_id AS message_id", "content AS raw")
     return output.screen("mail_parts", mailbox.message_parts(messages).drop("content"))
 
 
+def searchable_mail(inputs: Inputs, output: Output) -> DataFrame:
+    """``mailbox.searchable`` for all messages.
+
+    An output folder keeps it as ``mail_words``, so that its jobs and later runs parse only new messages.
+    """
+    if not output.lasting_root:
+        return mailbox.searchable(inputs.messages)
+    kept, ids = output.lasting_root / "mail_words", inputs.table("mail_messages").select("message_id")
+    reader, new = inputs.spark.read.schema(mailbox.SEARCHABLE_SCHEMA), inputs.messages
+    if kept.exists():
+        new = fetch_by_id(ids.join(reader.parquet(kept.path), "message_id", "left_anti"), new, "message_id")
+    mailbox.searchable(new).write.parquet(kept.path, mode="append")
+    return reader.parquet(kept.path).join(ids, "message_id", "left_semi")
+
+
 def _search(inputs: Inputs, sources: DataFrame, output: Output) -> DataFrame:
     """Store each source's newest message, with the sources that have none in quarantine."""
-    found = mailbox.search(mailbox.searchable(inputs.messages), sources)
+    found = mailbox.search(searchable_mail(inputs, output), sources)
     return output.split("newest_mail", found.withColumn("reason", F.when(F.isnull("message_id"), "no mail")))
 
 
-def store_attachments(inputs: Inputs, sources: DataFrame, output: Output) -> DataFrame:
-    """Replace the ``attachments`` table by the usable files of the mail sources' newest messages.
+def newest_files(inputs: Inputs, sources: DataFrame, output: Output) -> DataFrame:
+    """``mailbox.usable_attachments`` of the newest message of each source that delivers by mail."""
+    found = accepted(_search(inputs, sources.where("channel = 'mail'"), output))
+    return mailbox.usable_attachments(mailbox.open_found(found, inputs.messages))
+
+
+def store_trimmed_attachments(inputs: Inputs, sources: DataFrame, output: Output) -> DataFrame:
+    """Replace the ``attachments`` table by the ``newest_files``, decoded. A workbook is saved as its trimmed sheets.
 
-    Names are values in that table and never paths, so no name can lead outside it.
+    Unreadable files, and messages without a usable one, are quarantined. Gives all files.
     """
-    found = accepted(_search(inputs, sources.where("channel = 'mail'"), output))
-    files = mailbox.usable_attachments(mailbox.open_found(found, inputs.messages))
-    judged = files.withColumn("reason", F.when(F.isnull("filename"), "no usable attachment"))
-    return output.screen("attachments", judged, sort_by=["spider", "filename"])
+    decoded = extraction.decode_attachments(newest_files(inputs, sources, output), inputs.routes)
+    return output.split("attachments", decoded, sort_by=["spider", "filename"]).where("filename IS NOT NULL")
 
 
 def latest_mail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,9 +71,14 @@ def latest_mail(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def save_attachments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the usable attachments of each mail source's newest message in place of the earlier ones."""
-    inputs = Inputs(spark, data_dir)
-    return store_attachments(inputs, inputs.routes, Output(spark, output_dir)).select(*mailbox.ATTACHMENT_COLUMNS)
+    """Save the usable attachments of each mail source's newest message in place of the earlier ones.
+
+    Names are values in the table and never paths, so no name can lead outside it.
+    """
+    inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
+    files = newest_files(inputs, inputs.routes, output)
+    judged = files.withColumn("reason", F.when(F.isnull("filename"), "no usable attachment"))
+    return output.screen("attachments", judged, sort_by=["spider", "filename"]).select(*mailbox.ATTACHMENT_COLUMNS)
 
 
 def trim_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
 """Jobs that hand work to a language model or another outside extractor.
 
 The library holds no network client. A model is any function of instructions and a message that
-returns text; it is called on the executors. Without one, the jobs use offline stand-ins.
+returns text; it is called on the executors. Without one, prices are replayed from recorded replies
+and elements are found by rule, and every row says so.
 """
 
 import datetime as dt
@@ -15,15 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from priceproof.functions.dates import parse_date
-from priceproof.operators import assignment, extraction, extractors, locators
+from priceproof.operators import assignment, extraction, extractors, locators, replies, route_steps
 from priceproof.operators.chunks import TOKEN_BUDGET
 from priceproof.operators.model_calls import CallPolicy, Model
 from priceproof.operators.relational import last_per_key, skew_join
 from priceproof.operators.worklist import UNIT, WORK_COLUMNS, is_downloaded, series_of_sources
-from priceproof.plans.extraction import extract_feed_prices
+from priceproof.plans.extraction import from_feeds
 from priceproof.plans.inputs import Inputs
-from priceproof.plans.mail import store_attachments
-from priceproof.plans.status import report_on, today
+from priceproof.plans.mail import store_trimmed_attachments
+from priceproof.plans.status import report_on, today, watchlist_lines
 from priceproof.plans.worklist import mailed_files
 from priceproof.sources.folders import materialize, materialize_measured
 from priceproof.sources.merged_table import MergedTable
@@ -33,9 +34,8 @@ _log = logging.getLogger(__name__)
 
 # The elements that the crawler has to operate on publishers' pages.
 CRAWL_TARGETS = (
-    "account field",
-    "password field",
-    "sign in button",
+    *route_steps.SIGN_IN_ELEMENTS.values(),
+    *route_steps.CODE_ELEMENTS.values(),
     "build report button",
     "dollars button",
     "latest report link",
@@ -65,16 +65,35 @@ def assignment_requests(
     ``model_replies`` table, from which the worklist takes its assignments.
     """
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
-    catalog = materialize(inputs.catalog().select("spider", "sic", "specification", "extract_spec"))
-    by_category = assignment.choice_requests(series_of_sources(catalog, inputs.routes, "category"), "category", policy)
-    by_file = assignment.choice_requests(series_of_sources(catalog, inputs.routes, "file"), "filename", policy)
-    complete = assignment.with_choices(by_category.union(by_file), inputs.table("category_rules"), mailed_files(inputs))
-    requests = output.screen("assignment_requests", complete)
+    requests = _store_assignment_requests(inputs, inputs.catalog(), output, policy)
     if model:
         output.split("assignment_replies", assignment.ask_for_choices(requests, model, policy))
     return requests
 
 
+def _store_assignment_requests(inputs: Inputs, series: DataFrame, output: Output, policy: CallPolicy) -> DataFrame:
+    series = materialize(series.select("spider", "sic", "specification", "extract_spec"))
+    by_category = assignment.choice_requests(series_of_sources(series, inputs.routes, "category"), "category", policy)
+    by_file = assignment.choice_requests(series_of_sources(series, inputs.routes, "file"), "filename", policy)
+    complete = assignment.with_choices(by_category.union(by_file), inputs.table("category_rules"), mailed_files(inputs))
+    return output.screen("assignment_requests", complete)
+
+
+def _with_missing_assignments(inputs: Inputs, output: Output, model: Model, policy: CallPolicy) -> Inputs:
+    """Ask for the categories and files that neither the recorded replies nor earlier calls for this run give."""
+    folder = output.folder / "assignment_replies"
+
+    def known() -> Inputs:
+        if not folder.exists():
+            return inputs
+        own = output.read("assignment_replies", inputs.replies.schema)
+        return inputs.with_assignments(replies.assignments(inputs.replies.union(own)))
+
+    requests = _store_assignment_requests(inputs, known().worklist().where("readiness = 'no_key'"), output, policy)
+    assignment.ask_for_choices(requests, model, policy).write.parquet(folder.path, mode="append")
+    return known()
+
+
 def _answer_all(
     questions: DataFrame,
     documents: DataFrame | None,
@@ -127,35 +146,51 @@ def model_price_extraction(
     output_dir: str | None = None,
     model: Model | None = None,
     policy: CallPolicy = CallPolicy(),
+    run_date: dt.date | None = None,
+    budget: int = TOKEN_BUDGET,
 ) -> DataFrame:
     """Have a language model read each unit's page, files or attachments, whatever their layout.
 
-    Gives, per answered worklist row, the newest prices and the document that they were asked
-    about. Validation and restart are those of ``run_extractor``. Without a ``model`` the documents
-    are prepared all the same, but the recorded replies are replayed in place of new answers.
+    Gives, per answered worklist row, the newest prices and the document that they were read from. A
+    document over the token ``budget`` is read in chunks, all of them. Validation and restart are those
+    of ``run_extractor``.
+
+    Without a ``model`` this is a dry run: the chunks are stored but not read, and the units that have
+    any get the replies recorded up to ``run_date``. Such rows are ``replayed`` and name no document.
     """
-    if not model:
-        _log.warning("No model was given, so the recorded replies are replayed.")
-    inputs, output = Inputs(spark, data_dir), Output(spark, output_dir).within("model" if model else "replayed_model")
+    inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
+    return _read_by_model(inputs, output, model, policy, run_date or today(), budget)
+
+
+def _read_by_model(
+    inputs: Inputs, output: Output, model: Model | None, policy: CallPolicy, run_date: dt.date, budget: int
+) -> DataFrame:
+    output = output.within("model" if model else "dry_run")
     ready = output.save("worklist", inputs.ready().where("channel <> 'rows'").select(*WORK_COLUMNS))
     on_pages = extraction.units_of(ready.where("channel = 'page'").where(~is_downloaded()))
     in_files = extraction.units_of(ready.where(is_downloaded()))
     texts = concurrently(
-        spark,
+        inputs.spark,
         lambda: extractors.page_texts(on_pages, inputs.captures),
         lambda: extractors.download_texts(in_files, inputs.downloads, inputs.table("pdf_elements")),
-        lambda: extractors.attachment_texts(store_attachments(inputs, inputs.routes, output), inputs.routes),
-    )
-    documents = output.save("documents", reduce(DataFrame.union, texts))
-    extractor = extractors.model_extractor(model) if model else extractors.replay_recorded
-    questions = extractors.questions(ready, inputs.items(run_dates=[] if model else None), documents)
-    answers = _answer_all(questions, documents, extractor, output, policy)
-    current = skew_join(answers, documents.drop("document"), [*UNIT, "document_id"], "left_semi")
-    dated = current.withColumn("price_date", parse_date("price_date_raw"))
-    newest = last_per_key(dated, [*UNIT, "sic"], ["price_date", "document_id"], ["prices", "price_date_raw"])
-    return skew_join(ready, newest, [*UNIT, "sic"]).select(
-        "line_no", "sic", *UNIT, "document_id", "prices", "price_date_raw", "price_date"
+        lambda: extractors.attachment_texts(store_trimmed_attachments(inputs, inputs.routes, output)),
     )
+    chunks = output.save("documents", extractors.in_chunks(reduce(DataFrame.union, texts), budget))
+    if model:
+        questions = extractors.questions(ready, inputs.items(run_dates=[]), chunks)
+        answers = _answer_all(questions, chunks, extractors.model_extractor(model), output, policy)
+        current = skew_join(answers, chunks.drop("document"), extractors.CHUNK, "left_semi")
+        dated = current.withColumn("price_date", parse_date("price_date_raw"))
+        order = ["price_date", "document_id", "chunk_no"]
+        newest = last_per_key(dated, [*UNIT, "sic"], order, ["prices", "price_date_raw"])
+        answered = skew_join(ready, newest, [*UNIT, "sic"])
+    else:
+        _log.warning("No model was given, so the replies recorded up to %s are replayed.", run_date)
+        recorded = replies.latest_items(inputs.items().where(F.col("run_date") <= run_date), ["spider", "sic"])
+        served = skew_join(ready, chunks.select(*UNIT).distinct(), UNIT, "left_semi")
+        answered = skew_join(served, recorded, ["spider", "sic"]).withColumn("document_id", F.lit(None).cast("string"))
+    found = ["document_id", "prices", "price_date_raw", "price_date"]
+    return answered.select("line_no", "sic", *UNIT, *found, F.lit(not model).alias("replayed"))
 
 
 def model_status_check(
@@ -165,39 +200,64 @@ def model_status_check(
     run_date: dt.date | None = None,
     model: Model | None = None,
     policy: CallPolicy = CallPolicy(),
+    watchlist: DataFrame | str | None = None,
+    budget: int = TOKEN_BUDGET,
 ) -> DataFrame:
     """Run the whole check with a language model reading the documents, and write the ranked report.
 
-    Tabulated reports need no model and are matched by rule. Answers are kept by ``run_date``,
-    which defaults to today, so a second call for a date asks only for what is still open.
+    The model first assigns the series that lack a category or file. Tabulated reports need no model and
+    are matched by rule. Answers are kept by ``run_date``, which defaults to today, so a second call for
+    a date asks only for what is still open.
+
+    Without a ``model`` the replies recorded up to ``run_date`` stand in. Such a report is marked as
+    ``replayed`` and written below the folder of that name, never over a real one.
     """
-    run_date = run_date or today()
-    inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
-    run = (output.folder / "model_runs" / f"run_date={run_date}").path
+    run_date, inputs, output = run_date or today(), Inputs(spark, data_dir), Output(spark, output_dir)
+    output = output if model else output.within("replayed")
+    run = output.within(f"model_runs/run_date={run_date}")
+    inputs = inputs.with_lines(run.screen("watchlist", watchlist_lines(inputs, watchlist)))
+    if model:
+        inputs = _with_missing_assignments(inputs, run, model, policy)
     by_model, by_rule = concurrently(
         spark,
-        lambda: model_price_extraction(spark, data_dir, run, model, policy),
-        lambda: extract_feed_prices(spark, data_dir, run),
+        lambda: _read_by_model(inputs, run, model, policy, run_date, budget),
+        lambda: from_feeds(inputs, inputs.worklist().where("channel = 'rows'"), run.within("feeds")),
     )
-    return report_on(by_model.unionByName(by_rule, allowMissingColumns=True), inputs, run_date, output)
+    items = run.save("items", by_model.unionByName(by_rule, allowMissingColumns=True))
+    return report_on(items, inputs, run_date, output).withColumn("replayed", F.lit(not model))
 
 
 def model_element_location(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    model: Model = locators.word_matching_locator,
-    targets: Sequence[str] = CRAWL_TARGETS,
+    model: Model | None = None,
+    targets: Sequence[str] | DataFrame = CRAWL_TARGETS,
     policy: CallPolicy = CallPolicy(),
     budget: int = TOKEN_BUDGET,
 ) -> DataFrame:
     """Have a language model locate fields, buttons and links: on the whole page, and by chunks if that fails.
 
-    Gives one row per proposed path, ranked per page and target; ``chunk_ix`` is null for a whole
-    page. Failed requests are quarantined. The default ``model`` only matches words.
+    ``targets`` are descriptions to look for on every page, or the elements per source and step that
+    ``route_step_elements`` lists; then each row also has its ``step_ix`` and ``element``.
+
+    Gives one row per proposed path, ranked per page and target; ``chunk_ix`` is null for a whole page.
+    Failed requests are quarantined. Without a ``model`` the pages' controls are matched by their words.
+    ``found_by`` says which it was.
     """
-    output = Output(spark, output_dir).within("element_location")
-    by_page = output.split("pages", locators.ask_whole_pages(Inputs(spark, data_dir).captures, targets, model, policy))
-    by_chunk = output.screen("chunks", locators.ask_by_chunks(rejected(by_page), targets, model, policy, budget))
-    answers = by_chunk.unionByName(accepted(by_page).select("capture_id", "paths"), allowMissingColumns=True)
-    return locators.rank_candidates(locators.found_paths(answers, targets), "chunk_ix")
+    wanted, elements = Inputs(spark, data_dir).captures.select("capture_id", "spider", "html"), None
+    if isinstance(targets, DataFrame):
+        elements = materialize(route_steps.described_elements(targets))
+        of_source = elements.groupBy("spider").agg(F.sort_array(F.collect_set("target")).alias("targets"))
+        wanted = skew_join(wanted, of_source, ["spider"])
+    else:
+        wanted = wanted.withColumn("targets", F.array_distinct(F.lit(list(targets))))
+    if model:
+        output = Output(spark, output_dir).within("element_location")
+        by_page = output.split("pages", locators.ask_whole_pages(wanted, model, policy))
+        by_chunk = output.screen("chunks", locators.ask_by_chunks(rejected(by_page), model, policy, budget))
+        paths = locators.found_paths(by_chunk.unionByName(accepted(by_page), allowMissingColumns=True))
+    else:
+        paths = locators.paths_by_rule(wanted)
+    ranked = locators.rank_candidates(paths, "chunk_ix").withColumn("found_by", F.lit("model" if model else "rule"))
+    return ranked if elements is None else skew_join(ranked, elements, ["spider", "target"])

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceproof.operators import locators, replies
+from priceproof.operators import locators, replies, route_steps
 from priceproof.plans.inputs import Inputs
+from priceproof.sources.folders import materialize
 from priceproof.sources.output import Output
 
 
@@ -21,3 +22,15 @@ def reply_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_locators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the element paths proposed for a page's chunks by their likeness to the wanted element."""
     return locators.rank_candidates(locators.recorded_candidates(Inputs(spark, data_dir).replies), "reply_id")
+
+
+def route_step_elements(spark: SparkSession, data_dir: str, targets: DataFrame | None = None) -> DataFrame:
+    """List the elements that each route's locate steps must find, with each button's newest known paths.
+
+    A route's nth plain button is its source's nth target: by default of those that the model was asked
+    for, or else of ``targets`` (``spider``, ``targets``). ``model_element_location`` takes the result.
+    """
+    inputs = Inputs(spark, data_dir)
+    numbered = route_steps.asked_targets(inputs.replies) if targets is None else route_steps.given_targets(targets)
+    ranked = materialize(rank_locators(spark, data_dir))
+    return route_steps.with_known_paths(route_steps.step_elements(inputs.routes), numbered, ranked, inputs.replies)

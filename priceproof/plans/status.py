@@ -17,6 +17,10 @@ from priceproof.sources.record_files import read_watchlist_csv, write_reports
 
 REPORTS = "status_report"
 _COMPARISONS = "comparisons"
+_COMPARISON_SCHEMA = """
+    run_date DATE, sic STRING, spider STRING, end_date DATE, last_index_price DOUBLE, price_date DATE,
+    most_recent_price DOUBLE, price_frequency STRING, status STRING, specification STRING, priority INT,
+    n_lines BIGINT, n_items BIGINT, n_stored BIGINT"""
 _ROWS_PER_REPORT_FILE = 250_000
 
 
@@ -34,17 +38,23 @@ def watchlist_lines(inputs: Inputs, watchlist: DataFrame | str | None) -> DataFr
 def publish(comparison: DataFrame, run_dates: Sequence[dt.date], output: Output) -> DataFrame:
     """Store the comparison of some run dates and write their CSV reports. Other dates stay as they are.
 
-    Returns the report rows of all stored dates.
+    Returns the report rows of these dates.
     """
-    table, size = output.folder / _COMPARISONS, Observation()
+    size = Observation()
     weighted = comparison.select("run_date", *reconcile.REPORT_COLUMNS, *reconcile.WEIGHTS)
-    n_rows = F.zeroifnull(F.sum(F.expr(" * ".join(reconcile.WEIGHTS)))).alias("n_rows")
-    replace_dates(weighted.observe(size, n_rows), table, run_dates, "parquet")
-    stored = output.read(_COMPARISONS, weighted.schema)
-    n_parts = 2 + size.get["n_rows"] // _ROWS_PER_REPORT_FILE
-    ranked = reconcile.ranked_report_rows(stored.where(F.col("run_date").isin(list(run_dates))), n_parts)
+    replace_dates(weighted.observe(size, *reconcile.report_size()), output.folder / _COMPARISONS, run_dates, "parquet")
+    blocks = reconcile.in_blocks(_stored_comparison(output, run_dates), **size.get)
+    ranked = reconcile.ranked_report_rows(blocks, n_report_files(size.get["n_rows"]))
     write_reports(ranked, output.folder / REPORTS, run_dates)
-    return reconcile.report_rows(stored)
+    return reconcile.report_rows(blocks)
+
+
+def n_report_files(n_rows: int) -> int:
+    return 2 + n_rows // _ROWS_PER_REPORT_FILE
+
+
+def _stored_comparison(output: Output, run_dates: Sequence[dt.date]) -> DataFrame:
+    return output.read(_COMPARISONS, _COMPARISON_SCHEMA).where(F.col("run_date").isin(list(run_dates)))
 
 
 def report_on(extracted: DataFrame, inputs: Inputs, run_date: dt.date, output: Output) -> DataFrame:
@@ -57,7 +67,7 @@ def report_on(extracted: DataFrame, inputs: Inputs, run_date: dt.date, output: O
         F.expr("coalesce(price_date_raw, string(price_date)) AS price_date_raw"),
     )
     report = publish(reconcile.compare(inputs.lines, inputs.metadata, items, [run_date]), [run_date], output)
-    return report.where(F.col("run_date") == run_date).drop("run_date")
+    return report.drop("run_date")
 
 
 def compare_replies(inputs: Inputs, run_dates: list[dt.date] | None = None) -> DataFrame:
@@ -99,8 +109,10 @@ def status_backfill(
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
     run_dates = inputs.run_dates()
     due = [day for day in run_dates if day in rerun or not date_folder(output.folder / REPORTS, day).is_complete()]
-    stored = publish(compare_replies(inputs, due), due, output)
-    return stored.where(F.col("run_date").isin(run_dates)).select(
+    publish(compare_replies(inputs, due), due, output)
+    stored = _stored_comparison(output, run_dates)
+    blocks = reconcile.in_blocks(stored, **stored.agg(*reconcile.report_size()).first().asDict())
+    return reconcile.report_rows(blocks).select(
         "run_date", "sic", "spider", "price_date", "most_recent_price", "status", "priority"
     )
 

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -58,16 +61,23 @@ class OwnFolders:
     """Remembers the folders that this run made. These are the only ones that it ever removes."""
 
     def __init__(self):
-        self._paths: set[str] = set()
+        self._folders: dict[str, Folder] = {}
 
     def add(self, folder: Folder) -> None:
-        self._paths.add(folder.path)
+        self._folders[folder.path] = folder
 
     def discard(self, folder: Folder) -> None:
-        if folder.path in self._paths:
+        if folder.path in self._folders:
             files, path = folder._locate()
             files.delete(path, True)
-            self._paths.remove(folder.path)
+            del self._folders[folder.path]
+
+    def discard_all(self) -> None:
+        for folder in list(self._folders.values()):
+            self.discard(folder)
+
+
+_SCOPE: ContextVar[OwnFolders | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
@@ -82,15 +92,30 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return Folder(spark, root) / f"priceproof-{uuid.uuid4().hex}"
 
 
-def temporary_folder(spark: SparkSession) -> Folder:
-    """Make a new ``scratch_folder`` that is removed when the application ends."""
-    folder = scratch_folder(spark)
+def temporary_folder(spark: SparkSession, parent: Folder | None = None) -> Folder:
+    """Make a new folder, by default in scratch space, that goes when the application or ``scratch_scope`` ends."""
+    folder = parent / uuid.uuid4().hex if parent else scratch_folder(spark)
     files, path = folder._locate()
     files.mkdirs(path)
-    files.deleteOnExit(path)
+    if scope := _SCOPE.get():
+        scope.add(folder)
+    else:
+        files.deleteOnExit(path)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the temporary folders that this thread makes inside the block, so that a long stream piles up none."""
+    made = OwnFolders()
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        made.discard_all()
+
+
 def runs_locally(spark: SparkSession) -> bool:
     """Whether the whole application lives in one process on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -99,12 +124,10 @@ def runs_locally(spark: SparkSession) -> bool:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, in shared storage that outlives any executor.
 
-    The table gets a folder of its own, which is removed when the application ends.
+    The table gets a ``temporary_folder`` of its own.
     """
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder.path)
-    files, path = folder._locate()
-    files.deleteOnExit(path)
+    folder = temporary_folder(rows.sparkSession)
+    rows.write.parquet(folder.path, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 

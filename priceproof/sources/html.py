@@ -22,10 +22,14 @@ PARTS = {
     "tables": """array<struct<
         first_piece: int, n_pieces: int, rows: array<array<string>>, is_header: array<array<boolean>>>>""",
     "links": "array<struct<href: string, pieces: array<string>, in_table: boolean>>",
+    "controls": "array<struct<tag: string, id: string, name: string, pieces: array<string>>>",
     "tags": "array<string>",
     "markup": "string",
 }
 
+# The elements that a visitor can operate.
+CONTROLS = ("a", "button", "input", "select")
+
 # A shortened table always keeps this many rows at its end.
 TAIL_ROWS = 5
 
@@ -59,7 +63,7 @@ def read_page(
     head_rows: Column | None = None,
     trim_first: bool = True,
 ) -> Column:
-    """A struct with the named ``PARTS`` of a page; null for null html.
+    """A struct with the named ``PARTS`` of a page, or else with the ``failure`` to read it; null for null html.
 
     Scripts, styles, the elements in the array ``dropped`` and the first ``div`` with the id
     ``dropped_div`` are left out with their content. Where ``head_rows`` is not null, longer tables
@@ -68,8 +72,14 @@ def read_page(
     """
 
     def parse_html(page: str | None, names: list[str] | None, head: int | None) -> dict | None:
-        if page is None:
-            return None
+        try:
+            return None if page is None else outline(page, names, head)
+        except MemoryError:
+            raise
+        except Exception as error:
+            return {"failure": f"unreadable page: {type(error).__name__}"}
+
+    def outline(page: str, names: list[str] | None, head: int | None) -> dict:
         events = _events(page)
         if head and trim_first:
             events = _shorten_tables(list(events), head)
@@ -80,7 +90,7 @@ def read_page(
 
     fields = ", ".join(f"{part}: {PARTS[part]}" for part in parts)
     options = F.lit(dropped).cast("array<string>"), F.lit(head_rows).cast("int")
-    return per_value(parse_html, f"struct<{fields}>")(html, *options)
+    return per_value(parse_html, f"struct<{fields}, failure: string>")(html, *options)
 
 
 def page_events(page: str) -> Iterator[Event]:
@@ -195,6 +205,8 @@ def _outline(events: list[Event], parts: Sequence[str]) -> dict:
     outline = _pieces_and_tables(events)
     if "links" in parts:
         outline["links"] = _links(_cell_by_cell(events))
+    if "controls" in parts:
+        outline["controls"] = _controls(_cell_by_cell(events))
     if "tags" in parts:
         outline["tags"] = [name for kind, name, _ in _cell_by_cell(events) if kind == OPEN]
     if "markup" in parts:
@@ -257,6 +269,20 @@ def _links(events: Iterable[Event]) -> list[tuple]:
     return links
 
 
+def _controls(events: Iterable[Event]) -> list[tuple]:
+    controls, open_controls = [], []
+    for kind, name, value in events:
+        if kind == TEXT and open_controls:
+            open_controls[-1].append(value)
+        elif kind == OPEN and name in CONTROLS:
+            attributes = parse_attributes(value)
+            open_controls.append([])
+            controls.append((name, attributes.get("id"), attributes.get("name"), open_controls[-1]))
+        elif name in CONTROLS:
+            open_controls.pop()
+    return controls
+
+
 def _written(kind: int, name: str, value: str) -> str:
     if kind == TEXT:
         return value

@@ -5,34 +5,48 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from priceproof.sources.folders import Folder
+from priceproof.functions.python_values import per_value
+from priceproof.functions.text import swap
+from priceproof.sources.folders import Folder, materialize_measured, temporary_folder
 
 _IDS_PER_FOLDER_BITS = 12
 _NUMBERED_NAME = r"\Aid(-?[0-9]+)_"
-_MAX_NAME_LENGTH = 100
 _BYTES_PER_TASK = 32 << 20
 
+# File systems take names of 255 bytes, and the id needs some of them.
+_LONGEST_NAME_ON_DISK = 220
+
+# What writers leave beside the files: commit markers, Hadoop's checksums, and unfinished files of ``land_files``.
+_BOOKKEEPING = r"\A(?:_SUCCESS|\..+\.crc|\.[0-9a-f]{32})\z"
+
+
+def _name_on_disk() -> Column:
+    """The ``filename`` in URL encoding, with "~" for "%", which leaves only harmless characters."""
+    return swap(swap(F.url_encode("filename"), "*", "%2A"), "%", "~")
+
+
+def _file_system(folder: Folder) -> tuple[fs.FileSystem, str]:
+    # Arrow knows Hadoop's S3 connector under the plain scheme.
+    return fs.FileSystem.from_uri(folder.uri().replace("s3a://", "s3://", 1))
+
 
 def land_files(documents: DataFrame, folder: Folder) -> None:
     """Have the executors write each document's ``content`` to ``<folder>/<group>/id<file_id>_<filename>``.
 
-    Names are reduced to harmless characters and keep their ending, so none can leave the folder.
-    A row's path depends on nothing but the row, which makes a repeated task harmless.
+    Names are encoded, so none can leave the folder; one that is too long for a file system keeps its
+    end. A row's path depends on nothing but the row, which makes a repeated task harmless.
     """
-    safe_name = F.right(F.regexp_replace("filename", "[^A-Za-z0-9.]", "-"), F.lit(_MAX_NAME_LENGTH))
-    files = documents.where("length(content) > 0").select(
+    files = documents.select(
         F.shiftright("file_id", _IDS_PER_FOLDER_BITS).alias("group"),
-        F.format_string("id%d_%s", "file_id", safe_name).alias("name"),
-        "content",
+        F.format_string("id%d_%s", "file_id", F.right(_name_on_disk(), F.lit(_LONGEST_NAME_ON_DISK))).alias("name"),
+        F.coalesce("content", F.lit(b"")).alias("content"),
     )
-    # Arrow knows Hadoop's S3 connector under the plain scheme.
-    uri = folder.uri().replace("s3a://", "s3://", 1)
+    store, root = _file_system(folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for group in batch["group"].unique().to_pylist():
                 store.create_dir(f"{root}/{group}")
@@ -47,29 +61,50 @@ def land_files(documents: DataFrame, folder: Folder) -> None:
     folder.mark_complete()
 
 
-def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """Read the non-empty files below a folder as ``file_id``, ``filename`` and ``content``.
+def read_files(spark: SparkSession, path: str, ending: str = "") -> DataFrame:
+    """Read every file below a folder that has the ``ending`` as ``file_id``, ``filename`` and ``content``.
 
-    Files from ``land_files`` keep their id; any other file's id is a hash of its path.
+    Executors list the folders, since Spark's own listing passes over empty files and names that start
+    with "_" or ".". Files from ``land_files`` keep their id; any other file's id is a hash of its path.
     """
-    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    # Spark counts each file as 4 MB, which would make a task, and an output file, of every 32 messages.
-    n_tasks = max(spark.sparkContext.defaultParallelism, Folder(spark, path).size() // _BYTES_PER_TASK)
+    folder, n_cores = Folder(spark, path), spark.sparkContext.defaultParallelism
+    if not folder.exists():
+        raise FileNotFoundError(f"There are no files at {path}")
+    store, root = _file_system(folder)
+
+    def entries(path: str, recursive: bool) -> list[tuple[str, int | None]]:
+        found = [store.get_file_info(path)]
+        if not found[0].is_file:
+            found = store.get_file_info(fs.FileSelector(path, recursive=recursive))
+        return [(each.path, each.size) for each in found if each.is_file or not recursive]
+
+    def content(path: str) -> bytes:
+        with store.open_input_file(path) as file:
+            return file.read()
+
+    listed = per_value(entries, "array<struct<path: string, size: bigint>>")
+    top = spark.range(1, numPartitions=1).select(F.inline(listed(F.lit(root), F.lit(False))))
     name = F.substring_index("path", "/", -1)
-    return files.coalesce(n_tasks).select(
-        F.coalesce(F.regexp_extract(name, _NUMBERED_NAME, 1).try_cast("bigint"), F.xxhash64("path")).alias("file_id"),
-        F.regexp_replace(name, _NUMBERED_NAME, "").alias("filename"),
-        "content",
+    files = top.repartition(n_cores, "path").select(F.inline(listed("path", F.lit(True))))
+    wanted = files.where(name.endswith(ending) & ~name.rlike(_BOOKKEEPING))
+    files, found = materialize_measured(wanted, n_bytes=F.zeroifnull(F.sum("size")))
+
+    file_id = F.regexp_extract(name, _NUMBERED_NAME, 1).try_cast("bigint")
+    landed_name = F.try_url_decode(swap(F.regexp_replace(name, _NUMBERED_NAME, ""), "~", "%"))
+    return files.repartition(max(n_cores, found["n_bytes"] // _BYTES_PER_TASK), "path").select(
+        F.coalesce(file_id, F.xxhash64("path")).alias("file_id"),
+        F.coalesce(F.when(file_id.isNotNull(), landed_name), name).alias("filename"),
+        per_value(content, "binary")("path").alias("content"),
     )
 
 
 def through_files(documents: DataFrame, parent: Folder) -> DataFrame:
-    """Land documents in a new folder and read them from there.
-
-    Spark lists no empty files. Documents without content are passed on as they are, so that they
-    still reach a quarantine.
-    """
-    folder = parent / uuid.uuid4().hex
-    land_files(documents, folder)
-    empty = documents.select("file_id", "filename", "content").where("content IS NULL OR content = X''")
-    return read_files(folder.spark, folder.path).union(empty)
+    """Land documents in a temporary folder below ``parent`` and read them from there, under their full names."""
+    folder = temporary_folder(parent.spark, parent)
+    too_long, seen = F.length(_name_on_disk()) > _LONGEST_NAME_ON_DISK, Observation()
+    land_files(documents.observe(seen, F.count_if(too_long).alias("n_shortened")), folder)
+    files = read_files(folder.spark, folder.path)
+    if not seen.get["n_shortened"]:
+        return files
+    named = files.join(documents.where(too_long).selectExpr("file_id", "filename AS full_name"), "file_id", "left")
+    return named.selectExpr("file_id", "coalesce(full_name, filename) AS filename", "content")

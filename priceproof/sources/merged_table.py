@@ -62,8 +62,6 @@ class MergedTable:
         """Merge rows into the table. A stream passes its batch id, so that a replay adds nothing."""
         version = self.version + 1 if version is None else version
         if version <= self.version:
-            # A stateful stream saves its state only while its batch is being computed.
-            rows.write.format("noop").mode("append").save()
             return
         changes = self._merged(rows.withColumn(VERSION, F.lit(version)))
         self._live.append(self._write(changes, version, _CHANGES if self._live else _SNAPSHOT))

@@ -1,15 +1,22 @@
 """The output folder of a job: its tables and their quarantines."""
 
+import copy
 import datetime as dt
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from priceproof.sources.folders import Folder, scratch_folder
+from priceproof.sources.folders import Folder, temporary_folder
+
+_log = logging.getLogger(__name__)
 
 
 def accepted(rows: DataFrame) -> DataFrame:
@@ -48,7 +55,7 @@ def replace_dates(rows: DataFrame, table: Folder, run_dates: Sequence[dt.date],
 
 
 class Output:
-    """Writes named Parquet tables below one folder, by default a new one in shared scratch space.
+    """Writes named Parquet tables below one folder, by default a temporary one in shared scratch space.
 
     Operators never drop a bad row; they give it a ``reason``. Such rows are written to
     ``<table>/state=quarantined`` and the others to ``<table>/state=accepted``.
@@ -58,12 +65,16 @@ class Output:
 
     def __init__(self, spark: SparkSession, path: str | None = None, resume: bool = False):
         self.spark = spark
-        self.folder = Folder(spark, path) if path else scratch_folder(spark)
+        self.folder = Folder(spark, path) if path else temporary_folder(spark)
         self.resume = resume
+        # Where jobs keep what later runs can use again; nowhere if the output is temporary.
+        self.lasting_root = self.folder if path else None
 
-    def within(self, name: str) -> "Output":
+    def within(self, name: str, resume: bool = False) -> "Output":
         """The output for a subfolder."""
-        return Output(self.spark, (self.folder / name).path, self.resume)
+        inner = copy.copy(self)
+        inner.folder, inner.resume = self.folder / name, self.resume or resume
+        return inner
 
     def has(self, name: str) -> bool:
         """Whether a table was completely written."""
@@ -104,3 +115,22 @@ class Output:
     def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
         """Write only the rejected rows and read them back."""
         return self.save(f"{name}/state=quarantined", rejected(rows))
+
+    def isolate(self, steps: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Run one step per kind of source, side by side, and give the results of those that succeed.
+
+        A step whose input is missing or damaged is logged and added to the table ``failures``.
+        """
+
+        def attempt(name: str) -> DataFrame | str:
+            try:
+                return steps[name]()
+            except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
+                _log.error("Reading %s failed; the other sources go on: %s", name, error)
+                return str(error)
+
+        outcomes = dict(zip(steps, concurrently(self.spark, *(partial(attempt, name) for name in steps))))
+        if failures := [(name, outcome) for name, outcome in outcomes.items() if isinstance(outcome, str)]:
+            recorded = self.spark.createDataFrame(failures, "sources STRING, reason STRING")
+            recorded.withColumn("failed_at", F.now()).write.parquet((self.folder / "failures").path, mode="append")
+        return {name: outcome for name, outcome in outcomes.items() if not isinstance(outcome, str)}

@@ -29,7 +29,7 @@ _WORD_GAP = 200
 
 def plain_pdf_runs(content: bytes) -> list[Run]:
     """The text runs of a PDF, page by page. Raises ``ValueError`` for a file it cannot read."""
-    if not content.startswith(b"%PDF") or b"%%EOF" not in content[-1024:]:
+    if not content.startswith(b"%PDF") or content.rfind(b"%%EOF") <= content.rfind(b"endobj"):
         raise ValueError("not a complete PDF")
     if re.search(rb"/(?:Encrypt|Type0|ObjStm)\b", content):
         raise ValueError("needs a full PDF decoder")

@@ -77,10 +77,11 @@ def read_json_records(spark: SparkSession, path: str, table: str, multi_line: bo
     return spark.read.json(path, SCHEMAS[table], multiLine=multi_line, mode="FAILFAST")
 
 
-def write_reports(ranked: DataFrame, reports: Folder, run_dates: Sequence[dt.date]) -> None:
+def write_reports(ranked: DataFrame, reports: Folder, run_dates: Sequence[dt.date], extra: Sequence[str] = ()) -> None:
     """Write one CSV report per run date, leaving all other dates untouched.
 
     A report is several files, which keep the order of the rows when they are read by name.
+    ``extra`` columns follow the usual ones.
     """
-    headed = ranked.selectExpr("run_date", *(f"{name} AS `{heading}`" for name, heading in REPORT_HEADINGS.items()))
-    replace_dates(headed, reports, run_dates, "csv", **_CSV)
+    headed = (f"{name} AS `{heading}`" for name, heading in REPORT_HEADINGS.items())
+    replace_dates(ranked.selectExpr("run_date", *headed, *extra), reports, run_dates, "csv", **_CSV)

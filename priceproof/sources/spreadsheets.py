@@ -6,6 +6,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from typing import IO
 from xml.etree import ElementTree
 
 from pyspark.sql import Column
@@ -14,45 +15,51 @@ from pyspark.sql import functions as F
 from priceproof.functions.python_values import per_value
 
 SHEETS = "array<struct<sheet_name: string, rows: array<struct<row_ix: int, cells: array<string>>>>>"
+FORMATTED_SHEETS = """array<struct<
+    sheet_name: string, is_1904: boolean,
+    rows: array<struct<row_ix: int, cells: array<string>, formats: array<string>>>>>"""
 
 _CELL_ADDRESS = re.compile(r"([A-Z]{1,3})([1-9][0-9]{0,6})")
 
-# A workbook that unpacks to more than this would exhaust a task's memory.
-_MAX_UNPACKED_BYTES = 1 << 30
+# The built-in number formats that show a date, by id (ECMA-376, part 1, 18.8.30).
+_BUILT_IN_DATE_FORMATS = {"14": "mm-dd-yy", "15": "d-mmm-yy", "16": "d-mmm", "17": "mmm-yy", "22": "m/d/yy h:mm"}
 
-Rows = list[tuple[int, list[str | None]]]
 
-
-def read_sheets(kind: Column, content: Column | str) -> Column:
+def read_sheets(kind: Column, content: Column | str, with_formats: bool = False) -> Column:
     """The ``SHEETS`` of a file of kind "workbook" or "csv"; null for other kinds and damaged files.
 
     Rows without a value are left out. A workbook's row runs from column A to its last value, with
-    nulls in the gaps. A CSV file is one sheet without a name.
+    nulls in the gaps. A CSV file is one sheet without a name. Sheets are streamed out of the file,
+    and its other members, such as images, are never unpacked.
+
+    ``with_formats`` gives ``FORMATTED_SHEETS`` instead: beside each number its format, if that is a
+    custom one or a built-in date, and whether the workbook counts its days from 1904.
     """
-    content = F.col(content) if isinstance(content, str) else content
-    return per_value(_decode_sheets, SHEETS)(kind, F.when(kind.isin("workbook", "csv"), content))
 
+    def decode_sheets(kind: str, data: bytes | None) -> list[dict] | None:
+        if not data:
+            return None
+        try:
+            return _workbook(data, with_formats) if kind == "workbook" else [{"rows": _csv_rows(data)}]
+        except MemoryError:
+            raise
+        except Exception:
+            # Damage shows as any of a dozen errors of the zip, compression, XML and text layers.
+            return None
 
-def _decode_sheets(kind: str, content: bytes | None) -> list[tuple[str | None, Rows]] | None:
-    if not content:
-        return None
-    try:
-        return _workbook(content) if kind == "workbook" else [(None, _csv_rows(content))]
-    except Exception:
-        # Damage shows as any of a dozen errors of the zip, compression, XML and text layers.
-        return None
+    content = F.col(content) if isinstance(content, str) else content
+    decode = per_value(decode_sheets, FORMATTED_SHEETS if with_formats else SHEETS)
+    return decode(kind, F.when(kind.isin("workbook", "csv"), content))
 
 
-def _csv_rows(content: bytes) -> Rows:
+def _csv_rows(content: bytes) -> list[dict]:
     csv.field_size_limit(max(len(content), csv.field_size_limit()))
     records = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))
-    return list(enumerate(record for record in records if record))
+    return [{"row_ix": row_ix, "cells": record} for row_ix, record in enumerate(filter(None, records))]
 
 
-def _workbook(content: bytes) -> list[tuple[str, Rows]]:
+def _workbook(content: bytes, with_formats: bool) -> list[dict]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        if sum(member.file_size for member in archive.infolist()) > _MAX_UNPACKED_BYTES:
-            raise ValueError("too large to unpack")
 
         def xml(path: str) -> ElementTree.Element:
             return ElementTree.fromstring(archive.read(path))
@@ -63,34 +70,57 @@ def _workbook(content: bytes) -> list[tuple[str, Rows]]:
                 target = posixpath.normpath(posixpath.join("/", folder, link.attrib["Target"]))
                 yield link.attrib["Id"], posixpath.basename(link.attrib["Type"]), target.lstrip("/")
 
-        book = {role: path for _, role, path in related("")}["officeDocument"]
-        paths, shared = {}, []
-        for link_id, role, path in related(book):
+        book_path = {role: path for _, role, path in related("")}["officeDocument"]
+        book, paths, shared, formats = xml(book_path), {}, [], {}
+        for link_id, role, path in related(book_path):
             paths[link_id] = path
             if role == "sharedStrings":
-                shared = [_rich_text(item) for item in xml(path).iterfind("{*}si")]
+                shared = [_rich_text(item) for item in _streamed(archive.open(path), "si")]
+            elif role == "styles" and with_formats and path in archive.namelist():
+                formats = _number_formats(xml(path))
+        is_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr"))
         sheets = []
-        for sheet in xml(book).iterfind("{*}sheets/{*}sheet"):
+        for sheet in book.iterfind("{*}sheets/{*}sheet"):
             (link_id,) = (value for key, value in sheet.attrib.items() if key.endswith("}id"))
-            sheets.append((sheet.get("name"), _sheet_rows(xml(paths[link_id]), shared)))
+            rows = _sheet_rows(archive.open(paths[link_id]), shared, formats)
+            sheets.append({"sheet_name": sheet.get("name"), "is_1904": is_1904, "rows": rows})
         return sheets
 
 
-def _sheet_rows(sheet: ElementTree.Element, shared: list[str]) -> Rows:
-    space = _namespace(sheet)
+def _streamed(part: IO[bytes], name: str) -> Iterator[ElementTree.Element]:
+    """The elements of one name in an XML stream. Each is emptied once it has been used."""
+    for _, element in ElementTree.iterparse(part):
+        if element.tag.rpartition("}")[2] == name:
+            yield element
+            element.clear()
+
+
+def _number_formats(styles: ElementTree.Element) -> dict[str, str | None]:
+    """The number format of each cell style, by the style's number as cells write it."""
+    custom = {each.get("numFmtId"): each.get("formatCode") for each in styles.iterfind("{*}numFmts/{*}numFmt")}
+    codes, cell_styles = _BUILT_IN_DATE_FORMATS | custom, styles.iterfind("{*}cellXfs/{*}xf")
+    return {str(number): codes.get(style.get("numFmtId")) for number, style in enumerate(cell_styles)}
+
+
+def _sheet_rows(sheet: IO[bytes], shared: list[str], formats: dict[str, str | None]) -> list[dict]:
     rows, row_ix = {}, -1
-    for row in sheet.iter(f"{space}row"):
-        row_ix, col_ix = _position(f"A{row.get('r', row_ix + 2)}")[0], -1
+    for row in _streamed(sheet, "row"):
+        space, row_ix, col_ix = _namespace(row), _position(f"A{row.get('r', row_ix + 2)}")[0], -1
         for cell in row.findall(f"{space}c"):
             row_ix, col_ix = _position(cell.get("r")) if cell.get("r") else (row_ix, col_ix + 1)
-            value = cell.findtext(f"{space}v")
-            if cell.get("t") == "s" and value:
+            value, kind = cell.findtext(f"{space}v"), cell.get("t", "n")
+            if kind == "s" and value:
                 value = shared[int(value)]
-            elif cell.get("t") == "inlineStr":
+            elif kind == "inlineStr":
                 value = "".join(map(_rich_text, cell.findall(f"{space}is")))
             if value:
-                rows.setdefault(row_ix, {})[col_ix] = value
-    return [(ix, [cells.get(col) for col in range(max(cells) + 1)]) for ix, cells in sorted(rows.items())]
+                rows.setdefault(row_ix, {})[col_ix] = value, formats.get(cell.get("s", "0")) if kind == "n" else None
+    return [_dense_row(row_ix, rows.pop(row_ix)) for row_ix in sorted(rows)]
+
+
+def _dense_row(row_ix: int, filled: dict[int, tuple[str, str | None]]) -> dict:
+    cells, formats = zip(*(filled.get(col_ix, (None, None)) for col_ix in range(max(filled) + 1)))
+    return {"row_ix": row_ix, "cells": cells, "formats": formats}
 
 
 def _position(address: str) -> tuple[int, int]:

@@ -1,13 +1,12 @@
 """Reading an input table as a stream of arriving files, and running a stream until it has caught up."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from priceproof.sources.folders import runs_locally
+from priceproof.sources.folders import scratch_scope
 from priceproof.sources.output import Output
 from priceproof.sources.tables import SCHEMAS, table_folder
 
@@ -21,20 +20,12 @@ _ANY_AGE = "36500d"
 # Row groups this small let several tasks share one replayed file.
 _REPLAY_GROUP_ROWS = 100_000
 
-# State that no watermark ever ends has to live on disk rather than in the executors' heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def read_arrivals(data_dir: str, table: str, output: Output, unused: Sequence[str] = ()) -> DataFrame:
     """Stream an input table with its declared schema, less the ``unused`` columns.
 
     A folder is followed in place, so later calls see the files added since. A table that is a
-    single file is a closed history, and is cut into several files once to be replayed.
+    single file is cut into several to be replayed, and later calls add the rows that it has gained.
     """
     spark = output.spark
     source = table_folder(spark, data_dir, table)
@@ -44,38 +35,26 @@ def read_arrivals(data_dir: str, table: str, output: Output, unused: Sequence[st
         batch_bytes = min(source.size() // _MIN_BATCHES + 1, _MAX_BATCH_BYTES)
         return reader.option("maxBytesPerTrigger", batch_bytes).option("maxFileAge", _ANY_AGE).parquet(source.path)
     replay = output.folder / "replay" / table
-    if not replay.is_complete():
-        rows = spark.read.schema(schema).parquet(source.path)
-        rows_per_file = math.ceil(rows.count() / _MIN_BATCHES)
-        writer = rows.write.option("maxRecordsPerFile", rows_per_file)
-        writer.option("parquet.block.row.count.limit", _REPLAY_GROUP_ROWS).parquet(replay.path, mode="overwrite")
+    rows = spark.read.schema(schema).parquet(source.path)
+    if replay.exists():
+        rows = rows.exceptAll(spark.read.schema(schema).parquet(replay.path))
+    if (n_new := rows.count()) or not replay.exists():
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(n_new / _MIN_BATCHES))
+        writer.option("parquet.block.row.count.limit", _REPLAY_GROUP_ROWS).parquet(replay.path, mode="append")
     n_files = sum(name.endswith(".parquet") for name in replay.names())
     return reader.option("maxFilesPerTrigger", max(n_files // _MIN_BATCHES, 1)).parquet(replay.path)
 
 
 def catch_up(stream: DataFrame, output: Output, on_batch: Callable[[DataFrame, int], None]) -> None:
     """Hand every batch that has arrived since the last checkpoint to ``on_batch``, with its id."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            on_batch(batch, batch_id)
+
     writer = (
-        stream.writeStream.foreachBatch(on_batch)
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", (output.folder / "checkpoint").path)
         .trigger(availableNow=True)
     )
-    with _stream_settings(output.spark):
-        query = writer.start()
-    query.awaitTermination()
-
-
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A stream copies them as it starts, so they are then withdrawn."""
-    settings = dict(_STATE_SETTINGS)
-    if runs_locally(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+    writer.start().awaitTermination()

@@ -6,13 +6,19 @@ from pyspark.sql import functions as F
 from priceproof.functions.dates import time_slot
 from priceproof.operators import pages
 from priceproof.operators.grids import grid_listings
+from priceproof.operators.relational import skew_join
 from priceproof.sources.merged_table import MergedTable
 from priceproof.sources.output import Output
 from priceproof.sources.tables import spread
 from priceproof.streaming.arrivals import catch_up, read_arrivals
+from priceproof.streaming.history import History
 
 _MICROS_PER_MINUTE = 60_000_000
 
+# Ids rise with arrival, so a batch of captures and their replies falls on few of these shelves.
+_IDS_PER_SHELF_BITS = 20
+_N_SHELVES = 4096
+
 
 def stream_page_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn arriving pages into a growing price history, in which newer captures correct older ones."""
@@ -34,33 +40,40 @@ def stream_page_prices(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def stream_capture_replies(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, timely_minutes: int = 10, n_salts: int = 4
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, timely_minutes: int = 10
 ) -> DataFrame:
     """Count the timely price replies to each capture as both arrive, to find pages that got no answer.
 
-    The join of the two streams emits each pair once, whichever side comes first. A capture waits
-    under ``n_salts`` keys and each reply goes to one of them, which spreads a flood of replies.
+    Either may come first and days late, so their ids and times are kept in a table and not as stream
+    state. Each batch counts anew for just the captures that it names.
     """
     output = Output(spark, output_dir).within("capture_replies")
     captures = read_arrivals(data_dir, "page_captures", output, unused=["url", "html"])
-    answers = (
-        read_arrivals(data_dir, "model_replies", output, unused=["asked", "body"])
-        .where("task = 'prices'")
-        .select("capture_id", "replied_at", F.pmod(F.hash("reply_id"), n_salts).alias("salt"))
-    )
-    waiting = captures.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
-    delay = F.unix_micros("replied_at") - F.unix_micros("fetched_at")
-    pairs = waiting.join(answers, ["capture_id", "salt"]).where(delay.between(0, timely_minutes * _MICROS_PER_MINUTE))
-    counts = pairs.selectExpr(*captures.columns, "1L AS n_replies", "replied_at AS first_reply_at").union(
-        captures.selectExpr("*", "0L", "NULL")
-    )
+    replies = read_arrivals(data_dir, "model_replies", output, unused=["asked", "body"])
+    answers = replies.where("task = 'prices' AND capture_id IS NOT NULL").select("capture_id", "replied_at")
+    arrivals = captures.unionByName(answers, allowMissingColumns=True)
+    shelf = F.pmod(F.shiftright("capture_id", _IDS_PER_SHELF_BITS), F.lit(_N_SHELVES))
+    history = History(output.folder / "seen", arrivals.schema, shelf)
 
     def merge(rows: DataFrame) -> DataFrame:
-        totals = F.sum("n_replies").alias("n_replies"), F.min("first_reply_at").alias("first_reply_at")
+        totals = F.max("n_replies").alias("n_replies"), F.min("first_reply_at").alias("first_reply_at")
         return rows.groupBy(*captures.columns).agg(*totals)
 
-    table = MergedTable(output.folder / "table", counts.schema, merge)
-    catch_up(counts, output, table.upsert)
+    schema = captures.selectExpr("*", "0L AS n_replies", "fetched_at AS first_reply_at").schema
+    table = MergedTable(output.folder / "table", schema, merge)
+    delay = F.unix_micros("replied_at") - F.unix_micros("fetched_at")
+    timely_at = F.when(delay.between(0, timely_minutes * _MICROS_PER_MINUTE), F.col("replied_at"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        seen = history.add(batch, batch_id)
+        named = seen.where(f"batch_id = {batch_id}").select("capture_id").distinct()
+        touched = seen.where("fetched_at IS NOT NULL").select(*captures.columns).join(named, "capture_id")
+        replied = seen.where("replied_at IS NOT NULL").select(*answers.columns)
+        pairs = skew_join(replied, touched, ["capture_id"]).unionByName(touched, allowMissingColumns=True)
+        totals = F.count(timely_at).alias("n_replies"), F.min(timely_at).alias("first_reply_at")
+        table.upsert(pairs.groupBy(*captures.columns).agg(*totals), batch_id)
+
+    catch_up(arrivals, output, apply)
     return table.read()
 
 

@@ -7,10 +7,10 @@ from pyspark.sql.types import StructType
 from priceproof.operators import mailbox
 from priceproof.operators.relational import skew_join
 from priceproof.plans.inputs import Inputs
+from priceproof.sources.file_store import IS_NEW, FileStore
 from priceproof.sources.folders import materialize
-from priceproof.sources.merged_table import MergedTable
 from priceproof.sources.output import Output
-from priceproof.sources.tables import spread
+from priceproof.sources.tables import spread, table_folder
 from priceproof.streaming.arrivals import catch_up, read_arrivals
 
 _STORE_SCHEMA = """
@@ -21,26 +21,25 @@ _STORE_SCHEMA = """
 def stream_mail_attachments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the attachments of each mail source's newest message saved as messages arrive.
 
-    A newer message replaces all files of its source. If it brings none, a row without a file name
-    remembers it, so that an older message that arrives later changes nothing. Unreadable messages
-    are quarantined.
+    A newer message replaces all files of its source, and their bytes leave the store with its batch. If
+    it brings none, a row without a file name remembers it, so that an older message that arrives later
+    changes nothing. Unreadable messages are quarantined.
     """
     output = Output(spark, output_dir).within("mail_attachments")
     sources = Inputs(spark, data_dir).routes.where("channel = 'mail'")
-    store = MergedTable(output.folder / "table", StructType.fromDDL(_STORE_SCHEMA), _of_newest_message)
+    schema, size = StructType.fromDDL(_STORE_SCHEMA), table_folder(spark, data_dir, "mail_messages").size()
+    store = FileStore(output.folder / "table", schema, ["spider"], _of_newest_message, size)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        texts = mailbox.searchable(spread(batch, data_dir, "mail_messages")).persist()
+        texts = materialize(mailbox.searchable(spread(batch, data_dir, "mail_messages")))
         output.quarantine(f"messages/batch_id={batch_id}", texts.select("message_id", "reason"))
         found = materialize(mailbox.search(texts, sources))
-        texts.unpersist()
-        store.upsert(mailbox.usable_attachments(mailbox.open_found(found, batch)), batch_id)
+        store.upsert(materialize(mailbox.usable_attachments(mailbox.open_found(found, batch))))
 
     catch_up(read_arrivals(data_dir, "mail_messages", output), output, apply)
-    store.compact()
     return store.read().where("filename IS NOT NULL").select(*mailbox.ATTACHMENT_COLUMNS)
 
 
 def _of_newest_message(files: DataFrame) -> DataFrame:
-    newest = files.groupBy("spider").agg(F.max("message_id").alias("message_id"))
-    return skew_join(files, newest, ["spider", "message_id"], "left_semi")
+    newest = files.groupBy("spider").agg(F.max(F.struct("message_id", IS_NEW)).alias("newest"))
+    return skew_join(files, newest.select("spider", "newest.*"), ["spider", "message_id", IS_NEW], "left_semi")

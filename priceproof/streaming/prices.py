@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from priceproof.functions.dates import parse_date, utc_day
 from priceproof.functions.prices import PRICE_COLUMNS
 from priceproof.operators import listings, reconcile, replies
-from priceproof.operators.relational import distinct_days, last_per_key, skew_join
+from priceproof.operators.relational import last_per_key, skew_join
 from priceproof.plans.inputs import Inputs
 from priceproof.sources.merged_table import MergedTable
 from priceproof.sources.output import Output, accepted, concurrently
 from priceproof.sources.tables import spread
 from priceproof.streaming.arrivals import catch_up, read_arrivals
+from priceproof.streaming.history import History
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -54,12 +55,12 @@ def stream_daily_arrivals(spark: SparkSession, data_dir: str, output_dir: str |
         return counts.groupBy(*day).agg(*(F.sum(name).alias(name) for name in ("n_rows", "n_undated", "n_late")))
 
     table = MergedTable(output.folder / "table", as_counts(rows).schema, add_up)
+    history = History(output.folder / "seen", rows.schema, shelf=F.unix_date("landed_day"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = output.save(f"seen/batch_id={batch_id}", batch.distinct(), sort_by=["landed_day"])
-        seen = output.read("seen", "row_id BIGINT, landed_day DATE, batch_id BIGINT").where(f"batch_id < {batch_id}")
-        same_days = seen.where(F.col("landed_day").isin(distinct_days(arrived, F.col("landed_day"))))
-        table.upsert(as_counts(arrived.join(same_days, "row_id", "left_anti")), batch_id)
+        seen = history.add(batch.distinct(), batch_id)
+        arrived, earlier = seen.where(f"batch_id = {batch_id}"), seen.where(f"batch_id < {batch_id}")
+        table.upsert(as_counts(arrived.join(earlier, "row_id", "left_anti")), batch_id)
 
     catch_up(rows, output, apply)
     return table.read()

@@ -36,27 +36,25 @@ def is_report_file(work):
     return work["profile"] == "named_tables" and bool(re.search(r"\.pdf|\.txt", work["url"] or ""))
 
 
+def page_grids(html, source, trimmed=True):
+    source = source if trimmed else source | {"trim_rows": False}
+    if source["profile"] == "named_tables":
+        raw, tables = pages.report(html)
+        return [(name, [headers, *rows], values.date(raw)) for _, name, headers, rows in tables if values.date(raw)]
+    if source["profile"] == "edge_lines":
+        lines = (pages.content(html, source if trimmed else source | {"profile": "page_text"}) or "").split("\n")
+        return [(None, [[cell.strip() for cell in line.split(",")] for line in lines])]
+    grids = [table.grid() for table in pages.cleaned_tree(html, source).find("table")]
+    return [(pages.first_cell(grid), grid) for grid in (grids[:1] if source["profile"] == "first_table" else grids)]
+
+
 def from_pages(data, applies, with_category=False):
     def grids_of(work):
         page = newest_pages(data).get((work["spider"], work["url"]))
         if not page:
             return []
         origin = [work["work_key"]] * with_category + [page["capture_id"]]
-        if work["profile"] == "named_tables":
-            raw, tables = pages.report(page["html"])
-            return [
-                (origin, name, [headers, *records], values.date(raw))
-                for _, name, headers, records in tables
-                if values.date(raw)
-            ]
-        if work["profile"] == "edge_lines":
-            lines = (pages.content(page["html"], work) or "").split("\n")
-            return [(origin, None, [[cell.strip() for cell in line.split(",")] for line in lines])]
-        grids = [table.grid() for table in pages.cleaned_tree(page["html"], work).find("table")]
-        return [
-            (origin, pages.first_cell(grid), grid)
-            for grid in (grids[:1] if work["profile"] == "first_table" else grids)
-        ]
+        return [(origin, *grid) for grid in page_grids(page["html"], work)]
 
     return extract(data, lambda work: work["channel"] == "page" and applies(work), grids_of)
 
@@ -103,11 +101,11 @@ def text_grids(text):
             name = list(run)[-1]
 
 
-def file_grids(filename, content, sheet_rows, pdf_text=None):
+def file_grids(filename, content, sheet_rows, pdf_text=None, real_dates=False):
     if files.kind(filename) == "csv":
         return [(None, files.records(content))]
     if files.kind(filename) == "workbook":
-        sheets = [(name, sheet_rows(cells)) for name, cells in files.sheets(content)]
+        sheets = [(name, sheet_rows(cells)) for name, cells in files.sheets(content, real_dates)]
         return [(name, [[(cell or "").strip() for cell in row] for _, row in rows]) for name, rows in sheets]
     return text_grids({"text": files.decoded(content), "pdf": content and pdf_text}.get(files.kind(filename)))
 
@@ -147,16 +145,19 @@ def mail_file_prices(data):
     return from_mail(data, "file")
 
 
+def mailed_pdf_grids(declared, payload):
+    if declared != "application/pdf" or not payload.endswith(b"%%EOF\n"):
+        return []
+    streams = map(zlib.decompress, re.findall(rb"(?s)\nstream\n(.*?)\nendstream", payload))
+    shown = re.findall(r"\((.*)\) Tj", b"\n".join(streams).decode("cp1252"))
+    return text_grids("\n".join(line for line in shown if not re.fullmatch(r"\s*(Page \d+)?\s*", line)))
+
+
 def mail_pdf_prices(data):
     def grids_of(work):
         for source, name, message_id, declared, payload in sorted(files.attachments(data), key=lambda file: file[1]):
-            serves = source["spider"] == work["spider"] and work["work_key"] in ("all", name)
-            if serves and declared == "application/pdf" and payload.endswith(b"%%EOF\n"):
-                streams = map(zlib.decompress, re.findall(rb"(?s)\nstream\n(.*?)\nendstream", payload))
-                shown = re.findall(r"\((.*)\) Tj", b"\n".join(streams).decode("cp1252"))
-                lines = [line for line in shown if not re.fullmatch(r"\s*(Page \d+)?\s*", line)]
-                for grid in text_grids("\n".join(lines)):
-                    yield [message_id, name], *grid
+            if source["spider"] == work["spider"] and work["work_key"] in ("all", name):
+                yield from (([message_id, name], *grid) for grid in mailed_pdf_grids(declared, payload))
 
     return extract(data, lambda work: work["channel"] == "mail", grids_of)
 
@@ -170,27 +171,29 @@ def items_by_rule(data):
     return from_feeds + [item for method in methods for item in method(data)]
 
 
+def report_row(line, stored_price, specification, date, price):
+    rules = [
+        ("Bundle" in (specification or ""), "Bundle", 2),
+        (price is None, "Nothing Extracted", 0),
+        (price == 0 or (price, date) == (stored_price, line["end_date"]), "All Good", 1),
+        (price == stored_price, "Needs Attention: Same Price, Different Dates", 3),
+        (date == line["end_date"], "Needs Attention: Different Price, Same Dates", 4),
+        (True, "Needs Attention: Different Price, Different Dates", 5),
+    ]
+    _, status, priority = next(rule for rule in rules if rule[0])
+    watched = line["sic"], line["spider"], line["end_date"], stored_price
+    return *watched, date, price, line["price_frequency"], status, specification, priority
+
+
 def status_check_run(data):
     items, stored = defaultdict(list), defaultdict(list)
     for _, sic, _, date, prices, *_ in items_by_rule(data):
-        items[sic].append((date, prices))
+        items[sic].append((date, (prices[0] + prices[-1]) / 2))
     for row in data.rows("build_catalog"):
         stored[row["sic"]].append((row["last_index_price"], row["specification"]))
     for line in data.rows("load_watchlist"):
-        for date, prices in items[line["sic"]] or [(None, None)]:
-            for stored_price, specification in stored[line["sic"]] or [(None, None)]:
-                price = prices and (prices[0] + prices[-1]) / 2
-                rules = [
-                    ("Bundle" in (specification or ""), "Bundle", 2),
-                    (prices is None, "Nothing Extracted", 0),
-                    (price == 0 or (price, date) == (stored_price, line["end_date"]), "All Good", 1),
-                    (price == stored_price, "Needs Attention: Same Price, Different Dates", 3),
-                    (date == line["end_date"], "Needs Attention: Different Price, Same Dates", 4),
-                    (True, "Needs Attention: Different Price, Different Dates", 5),
-                ]
-                _, status, priority = next(rule for rule in rules if rule[0])
-                watched = line["sic"], line["spider"], line["end_date"], stored_price
-                yield *watched, date, price, line["price_frequency"], status, specification, priority
+        for item in items[line["sic"]] or [(None, None)]:
+            yield from (report_row(line, *record, *item) for record in stored[line["sic"]] or [(None, None)])
 
 
 def rank_locators(data):
@@ -210,6 +213,26 @@ def rank_locators(data):
         yield from ((reply_id, *group, *path, number) for number, (reply_id, *path) in enumerate(ranked, start=1))
 
 
+def route_step_elements(data):
+    ranked = {row[0]: row for row in rank_locators(data)}
+    paths = {(capture_id, target, number): xpath for _, capture_id, target, xpath, _, number in ranked.values()}
+    asked = [each for each in data.rows("model_replies") if each["task"] == "locator" and each["asked"]]
+    for source in data.rows("source_routes"):
+        own = [each for each in asked if each["spider"] == source["spider"] and each["asked"][0] is not None]
+        in_order = sorted((each["replied_at"], each["asked"][0]) for each in own)
+        targets = iter(dict.fromkeys(target for _, target in in_order))
+        own.sort(key=lambda each: (each["replied_at"], each["reply_id"]))
+        newest = {each["asked"][0]: each["capture_id"] for each in own if each["reply_id"] in ranked}
+        steps = source["steps"] or []
+        for ix in (ix for ix, step in enumerate(steps) if step == "locate"):
+            if steps[ix + 1 : ix + 2] == ["sign_in"]:
+                form = "code_input continue_button" if "read_mail" in steps[:ix] else "username password login_button"
+                yield from ((source["spider"], ix, element, *[None] * 4) for element in form.split())
+            else:
+                page = newest.get(target := next(targets, None))
+                yield source["spider"], ix, "button", target, page, *(paths.get((page, target, n)) for n in (1, 2))
+
+
 def bundle_prices(data):
     series = {row["index_code"]: row for row in data.rows("index_meta")}
     term = r" ([+-]) (?:([0-9]+(?:\.[0-9]+)?)\*)?([A-Z]{2}[0-9]+)"

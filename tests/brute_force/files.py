@@ -1,6 +1,7 @@
 """The jobs on downloads and mail."""
 
 import csv
+import datetime as dt
 import email
 import email.policy
 import hashlib
@@ -11,9 +12,11 @@ from collections import defaultdict
 from functools import cache
 from xml.dom import minidom
 
-from tests.brute_force.values import words
+from tests.brute_force.values import date, words
 
 XLSX = "application/vnd.openxmlformats-officedocument.spreadsheetml.sheet"
+STYLES = "xl/styles.xml"
+FIRST_DAY, LAST_DAY = dt.date(1900, 3, 1).toordinal(), dt.date.max.toordinal()
 
 
 def kind(filename):
@@ -34,7 +37,15 @@ def records(content):
     ]
 
 
-def sheets(content):
+def serial_day(digits, code, is_1904):
+    shown = re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", code).lower()
+    ordinal = dt.date(*((1904, 1, 1) if is_1904 else (1899, 12, 30))).toordinal() + int(float(digits))
+    if re.search("[dy]", shown) and float(digits) >= 0 and FIRST_DAY <= ordinal <= LAST_DAY:
+        return dt.date.fromordinal(ordinal).isoformat()
+    return None
+
+
+def sheets(content, real_dates=False):
     """The (name, {(row, column): text}) of a workbook; none if it is damaged."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
@@ -48,6 +59,10 @@ def sheets(content):
         return "".join(child.data for each in node.getElementsByTagName(tag) for child in each.childNodes)
 
     shared = [text(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
+    custom = {each.getAttribute("numFmtId"): each.getAttribute("formatCode") for each in elements(STYLES, "numFmt")}
+    codes = dict.fromkeys(["14", "15", "16", "17", "22"], "d") | custom
+    styles = [xf.getAttribute("numFmtId") for each in elements(STYLES, "cellXfs") for xf in each.childNodes]
+    is_1904 = any(each.getAttribute("date1904") == "1" for each in elements("xl/workbook.xml", "workbookPr"))
     links = elements("xl/_rels/workbook.xml.rels", "Relationship")
     targets, found = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}, []
     for sheet in elements("xl/workbook.xml", "sheet"):
@@ -56,6 +71,8 @@ def sheets(content):
             letters, number = re.fullmatch(r"([A-Z]+)(\d+)", cell.getAttribute("r")).groups()
             column = sum((ord(letter) - 64) * 26**power for power, letter in enumerate(reversed(letters)))
             value = shared[int(text(cell, "v"))] if cell.getAttribute("t") == "s" else text(cell, "v") + text(cell, "t")
+            if real_dates and value and cell.getAttribute("s") and not cell.getAttribute("t"):
+                value = serial_day(value, codes.get(styles[int(cell.getAttribute("s"))], ""), is_1904) or value
             if value:
                 cells[int(number) - 1, column - 1] = value
         found.append((sheet.getAttribute("name"), cells))
@@ -157,7 +174,7 @@ def parse_mail(data):
             yield message_id, part_ix, depth, *about, part.get_content_type(), part.get_filename(), *digest(payload)
 
 
-def workbook_cells(data):
+def workbook_cells(data, real_dates=False):
     books = [
         ("download", row["file_id"], 0, row["content"])
         for row in data.rows("downloads")
@@ -169,13 +186,19 @@ def workbook_cells(data):
             ("mail", message_id, ix, payload) for ix, (_, part, payload) in parts if part.get_content_type() == XLSX
         ]
     for *book, content in books:
-        for sheet_ix, (name, cells) in enumerate(sheets(content)):
+        for sheet_ix, (name, cells) in enumerate(sheets(content, real_dates)):
             yield from ((*book, sheet_ix, *place, name, cell) for place, cell in cells.items())
 
 
+def workbook_dates(data):
+    for (*place, _, cell), (*_, read) in zip(workbook_cells(data), workbook_cells(data, real_dates=True)):
+        if date(read):
+            yield *place, cell, "text" if read == cell else "serial", date(read)
+
+
 @cache
-def searches(data):
-    """The (source, newest matching id, number of matches) of every source with a term."""
+def matching_messages(data):
+    """The (source, matching ids) of every source with a term."""
     vocabulary = {}
     for message_id, mail in mailbox(data).items():
         bodies = [
@@ -184,7 +207,12 @@ def searches(data):
         vocabulary[message_id] = set(words(" ".join([mail["From"], subject(mail) or "", *map(part_text, bodies)])))
     sources = [source for source in data.rows("source_routes") if source["mail_term"] is not None]
     hits = [[ix for ix, known in vocabulary.items() if source["mail_term"].lower() in known] for source in sources]
-    return [(source, max(ids, default=None), len(ids)) for source, ids in zip(sources, hits)]
+    return list(zip(sources, hits))
+
+
+def searches(data):
+    """The (source, newest matching id, number of matches) of every source with a term."""
+    return [(source, max(ids, default=None), len(ids)) for source, ids in matching_messages(data)]
 
 
 def latest_mail(data):
@@ -192,15 +220,15 @@ def latest_mail(data):
 
 
 @cache
-def attachments(data):
-    """The (source, filename, message_id, content type, bytes) of the saved attachments."""
+def attachments(data, history=False):
+    """The (source, filename, message_id, content type, bytes) of the saved attachments, or of all there ever were."""
     saved = {}
-    for source, message_id, n_matches in searches(data):
-        parts = leaves(mailbox(data)[message_id]) if n_matches and source["channel"] == "mail" else []
-        for depth, part, payload in parts:
-            name, declared = part.get_filename(), part.get_content_type()
-            if depth == 1 and name and declared in (XLSX, "application/pdf", "text/plain", "text/csv"):
-                saved[source["spider"], name] = source, name, message_id, declared, payload
+    for source, ids in matching_messages(data):
+        for message_id in sorted(ids)[0 if history else -1 :] if source["channel"] == "mail" else []:
+            for depth, part, payload in leaves(mailbox(data)[message_id]):
+                name, declared = part.get_filename(), part.get_content_type()
+                if depth == 1 and name and declared in (XLSX, "application/pdf", "text/plain", "text/csv"):
+                    saved[source["spider"], message_id, name] = source, name, message_id, declared, payload
     return list(saved.values())
 
 

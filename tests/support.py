@@ -9,6 +9,7 @@ from email.message import EmailMessage
 from email.policy import SMTP
 from functools import cache
 from pathlib import Path
+from typing import NamedTuple
 from xml.sax.saxutils import escape, quoteattr
 
 import duckdb
@@ -106,16 +107,26 @@ def assert_same_rows(result, expected: list) -> None:
         )
 
 
-def workbook(sheets: dict[str, list[list]]) -> bytes:
+class Formatted(NamedTuple):
+    """A workbook's number with a format: the id of a built-in one, or a custom code."""
+
+    number: float | str
+    format: int | str = 14
+
+
+def workbook(sheets: dict[str, list[list]], is_1904: bool = False) -> bytes:
     """An xlsx file. Texts are shared or inline by turns, and the sheets' files are numbered backwards."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-    shared, parts, listed, links = [], {}, "", ""
+    shared, formats, parts, listed, links = [], [0], {}, "", ""
 
     def cell(row_ix: int, col_ix: int, value) -> str:
         address = f'r="{"A" * (col_ix // 26)}{chr(65 + col_ix % 26)}{row_ix + 1}"'
         if value is None:
             return f"<c {address}/>"
+        if isinstance(value, Formatted):
+            formats.append(value.format)
+            return f'<c {address} s="{len(formats) - 1}"><f>A1</f><v>{value.number}</v></c>'
         if not isinstance(value, str):
             return f"<c {address}><v>{value}</v></c>"
         if (row_ix + col_ix) % 2:
@@ -135,7 +146,13 @@ def workbook(sheets: dict[str, list[list]]) -> bytes:
         links += f'<Relationship Id="s{number}" Type="{office}/worksheet" Target="worksheets/sheet{number}.xml"/>'
     links += f'<Relationship Id="t" Type="{office}/sharedStrings" Target="/xl/sharedStrings.xml"/>'
     parts["xl/sharedStrings.xml"] = f"<sst {main}>{''.join(shared)}</sst>"
-    parts["xl/workbook.xml"] = f'<workbook {main} xmlns:r="{office}"><sheets>{listed}</sheets></workbook>'
+    codes = {164 + n: code for n, code in enumerate(formats) if isinstance(code, str)}
+    custom = "".join(f'<numFmt numFmtId="{n}" formatCode={quoteattr(code)}/>' for n, code in codes.items())
+    styles = "".join(f'<xf numFmtId="{164 + n if 164 + n in codes else each}"/>' for n, each in enumerate(formats))
+    links += f'<Relationship Id="f" Type="{office}/styles" Target="styles.xml"/>'
+    parts["xl/styles.xml"] = f"<styleSheet {main}><numFmts>{custom}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>"
+    settings = f'<workbookPr date1904="{int(is_1904)}"/>'
+    parts["xl/workbook.xml"] = f'<workbook {main} xmlns:r="{office}">{settings}<sheets>{listed}</sheets></workbook>'
     parts["xl/_rels/workbook.xml.rels"] = relationships(links)
     parts["_rels/.rels"] = relationships(
         f'<Relationship Id="b" Type="{office}/officeDocument" Target="xl/workbook.xml"/>'
@@ -158,6 +175,46 @@ def pdf(*pages: bytes) -> bytes:
     return b"%PDF-1.4\n" + body + b"trailer\n<</Root 1 0 R>>\n%%EOF\n"
 
 
+def placed_lines(*lines: str | list[str]) -> bytes:
+    """A PDF of one page. A text is a title, and a list a row of separately placed cells, amounts set to the right."""
+    page = "BT"
+    for number, line in enumerate(lines):
+        page += f" /F1 {14 if isinstance(line, str) else 9} Tf"
+        for column, cell in enumerate([line] if isinstance(line, str) else line):
+            x = 50 + 90 * column + 12 * cell.isdigit()
+            page += f" 1 0 0 1 {x} {700 - 20 * number} Tm ({cell}) Tj" * bool(cell)
+    return pdf(f"{page} ET".encode())
+
+
+def watched(series: list[tuple]) -> dict[str, list[dict]]:
+    """The tables that watch series, each given as its spider, address and product. The nth has the sic XAn."""
+    return {
+        "watchlist": [
+            {"line_no": n, "sic": f"XA{n}", "spider": spider, "end_date": "2025-03-06"}
+            for n, (spider, _, _) in enumerate(series)
+        ],
+        "index_meta": [{"index_code": f"XA{n}", "price_update_url": url} for n, (_, url, _) in enumerate(series)],
+        "scrape_matchings": [
+            {
+                "matching_id": n,
+                "index_details_id": {"index_code": f"XA{n}"},
+                "scrape_details_id": {"description": f"report\t{product}"},
+            }
+            for n, (_, _, product) in enumerate(series)
+        ],
+    }
+
+
+def sources(*settings: tuple) -> list[dict]:
+    """Rows of source_routes from spider, channel, unit_by and profile. The spider is also the mail term."""
+    names = "spider", "channel", "unit_by", "profile"
+    return [dict(zip(names, each), mail_term=each[0], base_url="base/") for each in settings]
+
+
+def quarantined(spark, table: Path, *columns: str):
+    return spark.read.parquet(f"{table}/state=quarantined").select(*columns, "reason")
+
+
 def message(
     subject: str | None,
     body: str = "Prices attached.",

@@ -7,8 +7,11 @@ from tests.support import assert_same_rows
 
 
 def test_job_runs_and_stores_its_result(spark, small, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(command_line, "build_session", lambda: spark)
-    command_line.main(["status_report", "--data", small.path, "--output", str(tmp_path), "--run-date", "2025-03-28"])
+    asked = {}
+    monkeypatch.setattr(command_line, "build_session", lambda settings: asked.update(settings) or spark)
+    folders = ["--data", small.path, "--output", str(tmp_path), "--scratch", "shared"]
+    command_line.main(["status_report", *folders, "--run-date", "2025-03-28"])
+    assert asked == {"spark.checkpoint.dir": "shared"}
     expected = small.rows("status_report")
     assert_same_rows(spark.read.parquet(str(tmp_path / "results" / "status_report")), expected)
     assert f"{len(expected)} rows" in capsys.readouterr().out

@@ -1,26 +1,45 @@
 """Jobs that call or train a model, and the text preparation for them. All model answers here are made up."""
 
+import datetime as dt
 import json
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from priceproof.operators import locators, pdf_layout
+from priceproof.operators import pdf_layout
 from priceproof.operators.chunks import split_into_chunks
 from priceproof.operators.extractors import replay_recorded
+from priceproof.operators.learning import with_pair_features
+from priceproof.operators.locators import NOT_FOUND
 from priceproof.operators.model_calls import MESSAGE_SEPARATOR, CallPolicy
+from priceproof.plans.extraction import mail_pdf_prices
 from priceproof.plans.learning import learn_categories, learn_spec_matcher
 from priceproof.plans.model_runs import (
     assignment_requests,
     model_element_location,
     model_price_extraction,
+    model_status_check,
     run_extractor,
 )
+from priceproof.plans.replies import route_step_elements
 from tests.brute_force import pages
-from tests.support import Dataset, assert_same_rows, at, message, pdf, rows_of, write_tables
+from tests.support import (
+    Dataset,
+    assert_same_rows,
+    at,
+    message,
+    pdf,
+    placed_lines,
+    quarantined,
+    rows_of,
+    sources,
+    watched,
+    write_tables,
+)
 
 NO_PATIENCE = CallPolicy(attempts=1)
+QUOTE = r"costs (\S+) on (\S+)"
 
 
 def test_failing_units_are_quarantined_and_only_they_are_asked_again(spark, small, tmp_path):
@@ -81,7 +100,7 @@ def test_model_choices_reach_the_worklist(spark, small, tmp_path):
 
 
 def test_model_reads_pages_downloads_and_mailed_pdfs(spark, tmp_path):
-    sources = [("web", "page", "page_text"), ("files", "download", None), ("post", "mail", None)]
+    settings = [("web", "page", "page_text"), ("files", "download", None), ("post", "mail", None)]
     quote = "Rib costs {} on 2025-03-0{}"
     sheet = ("sheet.pdf", pdf(b"BT /F1 9 Tf (%s) Tj ET" % quote.format(4.5, 7).encode()), "application/pdf")
     fetched = {"url": "u", "fetched_at": at(7)}
@@ -96,9 +115,9 @@ def test_model_reads_pages_downloads_and_mailed_pdfs(spark, tmp_path):
                 "base_url": "u",
                 "mail_term": name,
             }
-            for name, channel, profile in sources
+            for name, channel, profile in settings
         ],
-        watchlist=[{"line_no": n, "sic": f"XA{n}", "spider": source[0]} for n, source in enumerate(sources)],
+        watchlist=[{"line_no": n, "sic": f"XA{n}", "spider": source[0]} for n, source in enumerate(settings)],
         index_meta=[{"index_code": f"XA{n}"} for n in range(3)],
         page_captures=[
             {"capture_id": 1, "spider": "web", **fetched, "html": f"<b>costs 9 on sale</b>{quote.format(1.5, 7)}"}
@@ -118,7 +137,7 @@ def test_model_reads_pages_downloads_and_mailed_pdfs(spark, tmp_path):
 
     def model(instructions, text):
         asked, document = text.split(MESSAGE_SEPARATOR, 1)
-        price, date = re.search(r"costs (\S+) on (\S+)", document).groups()
+        price, date = re.search(QUOTE, document).groups()
         return json.dumps(
             {"items": [{**each, "most_recent_price": [price], "price_date": date} for each in json.loads(asked)]}
         )
@@ -141,7 +160,10 @@ def test_pages_that_the_model_refuses_are_searched_by_chunks(spark, tmp_path):
     def small_model(instructions, text):
         if len(text) > 600:
             raise ValueError("context length exceeded")
-        return locators.word_matching_locator(instructions, text)
+        known = {"account field": "//input[contains(@name, 'account')]"} if "account\">" in text else {}
+        known |= {"sign in button": "//button[contains(., 'Sign')][contains(., 'in')]"} if "<button>" in text else {}
+        asked = json.loads(text.partition(MESSAGE_SEPARATOR)[0])
+        return json.dumps({target: known.get(target, NOT_FOUND) for target in asked})
 
     targets = ["account field", "sign in button", "latest report link"]
     found = model_element_location(spark, data.path, model=small_model, targets=targets, policy=NO_PATIENCE, budget=100)
@@ -155,6 +177,96 @@ def test_pages_that_the_model_refuses_are_searched_by_chunks(spark, tmp_path):
     )
 
 
+def test_each_source_and_step_gets_its_own_elements(spark, tmp_path):
+    steps = ["open", "locate", "click", "read_mail", "locate", "sign_in", "locate"]
+    page = "<a href=x>Latest report</a><input id=code><input name=password>"
+    data = write_tables(
+        tmp_path,
+        source_routes=[{"spider": "web", "steps": steps}],
+        page_captures=[{"capture_id": n, "spider": spider, "html": page} for n, spider in enumerate(["web", "other"])],
+    )
+    own = spark.createDataFrame([("web", ["link to the latest report"])], "spider string, targets array<string>")
+    found = model_element_location(spark, data.path, targets=route_step_elements(spark, data.path, own))
+    assert_same_rows(
+        found.select("capture_id", "step_ix", "element", "xpath"),
+        [
+            (0, 1, "button", "//a[contains(., 'Latest')][contains(., 'report')]"),
+            (0, 4, "code_input", "//input[contains(@id, 'code')]"),
+        ],
+    )
+
+
+def test_check_by_model_assigns_new_series_and_reads_long_documents_in_chunks(spark, tmp_path):
+    page = "<p>nothing of interest</p>" * 300 + "<p>Rib costs 2.5 on 2025-03-07</p>"
+    data = write_tables(
+        tmp_path / "data",
+        source_routes=sources(("guide", "page", "category", "page_text")),
+        category_rules=[{"rule_no": 1, "keyword": "rib", "category": "meat"}],
+        **watched([("guide", None, "Loin"), ("guide", None, "Rib")]),
+        page_captures=[{"capture_id": 1, "spider": "guide", "url": "base/meat", "fetched_at": at(7), "html": page}],
+    )
+
+    def model(instructions, text):
+        asked, document = text.split(MESSAGE_SEPARATOR, 1)
+        if len(document) > 1000:
+            raise ValueError("context length exceeded")
+        if '"category"' in instructions:
+            return json.dumps({"series": [{**each, "category": json.loads(document)[0]} for each in json.loads(asked)]})
+        quotes = [{"most_recent_price": [price], "price_date": day} for price, day in re.findall(QUOTE, document)]
+        return json.dumps({"items": [each | quote for each in json.loads(asked) for quote in quotes]})
+
+    (tmp_path / "alerts.csv").write_text("sic,spider,end_date,price_frequency\nXA1,guide,,\n")
+    day, watchlist = dt.date(2025, 3, 7), str(tmp_path / "alerts.csv")
+    for answering in (model, lambda instructions, text: "asked twice"):
+        report = model_status_check(spark, data.path, str(tmp_path), day, answering, NO_PATIENCE, watchlist, budget=100)
+        assert_same_rows(report["sic", "price_date", "most_recent_price", "replayed"], [("XA1", day, 2.5, False)])
+    assert list((tmp_path / "status_report").glob("*/*.csv"))
+
+
+def test_a_replay_is_marked_kept_apart_and_knows_nothing_of_later_days(spark, small, tmp_path):
+    day = dt.date(2025, 3, 24)
+    report = rows_of(model_status_check(spark, small.path, str(tmp_path), day))
+    assert list(tmp_path.rglob("status_report")) == [tmp_path / "replayed" / "status_report"]
+    tabulated = {source["spider"] for source in small.rows("source_routes") if source["channel"] == "rows"}
+    by_rule = {line["sic"] for line in small.rows("load_watchlist") if line["spider"] in tabulated}
+    known = {(item["sic"], item["price_date"]) for item in small.rows("validate_replies") if item["run_date"] <= day}
+    replayed = {(row["sic"], row["price_date"]) for row in report if row["price_date"] and row["sic"] not in by_rule}
+    assert replayed and replayed <= known and all(row["replayed"] for row in report)
+
+
+def test_blank_cells_of_mailed_pdfs_shift_no_price(spark, tmp_path):
+    tables = {
+        "down": [["Date", "Rib", "Loin", "Ham"], ["3/7/2025", "", "7", "9"]],
+        "across": [["Item", "3/6/2025", "3/7/2025"], ["Rib", "", "7"], ["Loin"], ["Neck"], ["Ham", "9", ""]],
+        "items": [["Item", "Date", "Low", "High", "Wtd Avg"], ["Rib", "3/7/2025", "", "8", "7"]],
+        "narrow": [["Item", "3/7/2025"], ["Rib", "5"]],
+    }
+    content = placed_lines(*(line for title, rows in tables.items() for line in (title, *rows)))
+    files = {"a.pdf": content, "cut.pdf": content[:-20], "letter.pdf": placed_lines(["No prices today."])}
+    series = [("post", None, f"{title} {product}") for title in tables for product in ("Rib", "Loin", "Ham")]
+    mail = message("post", attachments=[(*file, "application/pdf") for file in files.items()])
+    data = write_tables(
+        tmp_path / "data",
+        source_routes=sources(("post", "mail", "all")),
+        **watched(series),
+        mail_messages=[{"message_id": 1, "raw": mail}],
+    )
+    found = rows_of(mail_pdf_prices(spark, data.path, str(tmp_path)))
+    assert {series[row["line_no"]][2]: (row["price_date"].day, *row["prices"]) for row in found} == {
+        **{"down Loin": (7, 7), "down Ham": (7, 9), "across Rib": (7, 7), "across Ham": (6, 9)},
+        **{"items Rib": (7, 7), "narrow Rib": (7, 5)},
+    }
+    rejected = quarantined(spark, tmp_path / "mail_pdfs/grids", "attachment")
+    assert_same_rows(rejected, [("cut.pdf", "ValueError: not a complete PDF"), ("letter.pdf", "no table")])
+
+
+def test_every_differing_word_is_a_feature(spark):
+    pairs = [(f"rib {extra}", None, "rib", None) for extra in ("usd per cwt", "frozen boneless choice")]
+    schema = "extract_spec string, table_name string, product string, frequency string"
+    fillers, decisive = with_pair_features(spark.createDataFrame(pairs, schema)).collect()
+    assert fillers["features"] != decisive["features"]
+
+
 def test_chunks_follow_the_given_budget_and_counter(spark):
     texts = ["", "ab\ncd", "abcdef\ng", "abcde\n\nf\r\n", "a\nbcdefg\n\nh", "abcdefgh"]
     chunked = split_into_chunks(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "text", 5, len)

@@ -5,11 +5,15 @@ import json
 import pytest
 
 from priceproof.jobs import JOBS
-from tests.support import assert_same_rows, at, message, workbook, write_tables
+from priceproof.sources import html
+from tests.support import assert_same_rows, at, message, quarantined, rows_of, sources, watched, workbook, write_tables
 
 SHEET = workbook({"Cuts": [["Item", "3/7/2025"], ["Rib", 2]]})
 TABLE = "<table><tr><th>Cuts</th></tr><tr><th>Item</th><th>3/7/2025</th></tr><tr><td>Rib</td><td>2</td></tr></table>"
 
+ASSIGNED = {"category": "XA0", "filename": "XA3"}
+UNREADABLE_WORKBOOKS = [("download", "unreadable workbook"), ("mail", "unreadable workbook")]
+
 # Spider, address and product of each watched series.
 SERIES = [
     ("web", "good", "Cuts Rib"),
@@ -30,7 +34,7 @@ SERIES = [
 @pytest.fixture(scope="module")
 def data(tmp_path_factory):
     """One case of each thing that can go wrong. The damaged files are made up for the test."""
-    sources = [
+    settings = [
         ("web", "page", "url", "all_tables"),
         ("fax", "fax", "url", None),
         ("mart", "page", "url", "named_tables"),
@@ -53,23 +57,11 @@ def data(tmp_path_factory):
     ]
     return write_tables(
         tmp_path_factory.mktemp("faults"),
-        source_routes=[
-            {"spider": name, "channel": channel, "unit_by": unit_by, "profile": profile, "mail_term": name}
-            for name, channel, unit_by, profile in sources
-        ],
-        watchlist=[{"line_no": n, "sic": f"XA{n}", "spider": series[0]} for n, series in enumerate(SERIES)],
-        index_meta=[{"index_code": f"XA{n}", "price_update_url": series[1]} for n, series in enumerate(SERIES)],
-        scrape_matchings=[
-            {
-                "matching_id": n,
-                "index_details_id": {"index_code": f"XA{n}"},
-                "scrape_details_id": {"description": f"report\t{series[2]}"},
-            }
-            for n, series in enumerate(SERIES)
-        ],
+        source_routes=sources(*settings),
+        **watched(SERIES),
         page_captures=[
-            {"capture_id": n, "spider": spider, "url": url, "fetched_at": at(7, n), "html": html}
-            for n, (spider, url, html) in enumerate(pages)
+            {"capture_id": n, "spider": spider, "url": url, "fetched_at": at(7, n), "html": page}
+            for n, (spider, url, page) in enumerate(pages)
         ],
         downloads=[
             {
@@ -90,10 +82,6 @@ def data(tmp_path_factory):
     )
 
 
-def quarantined(spark, table, *columns):
-    return spark.read.parquet(f"{table}/state=quarantined").select(*columns, "reason")
-
-
 def test_every_gap_and_every_useless_document_has_its_reason(spark, data, tmp_path):
     gaps = JOBS["extraction_gaps"](spark, data.path, str(tmp_path))
     reasons = "no_match no_spec no_table no_document no_key no_source not_attempted no_table no_table".split()
@@ -113,7 +101,7 @@ def test_every_gap_and_every_useless_document_has_its_reason(spark, data, tmp_pa
 
 def test_rejected_messages_are_quarantined(spark, data, tmp_path):
     JOBS["parse_mail"](spark, data.path, str(tmp_path))
-    assert len(list(tmp_path.rglob("*.eml"))) == 2
+    assert len(list(tmp_path.rglob("*.eml"))) == len(data.rows("mail_messages"))
     assert_same_rows(
         quarantined(spark, tmp_path / "mail_parts", "message_id"), [(2, "no From header"), (3, "no content")]
     )
@@ -144,3 +132,110 @@ def test_requests_are_json_lines(spark, data, tmp_path):
 def test_sources_without_a_route_are_warned_about(spark, data, caplog):
     JOBS["route_sources"](spark, data.path)
     assert "1 sources, such as 'unknown', have no route" in caplog.text
+
+
+def test_a_poisoned_page_costs_only_its_own_series(spark, tmp_path, monkeypatch):
+    # Made up for the test: a reference of thousands of digits, and a fault of the reader on one page.
+    outline = html._outline
+    monkeypatch.setattr(html, "_outline", lambda events, parts: outline(events, parts) if len(events) > 1 else 1 / 0)
+    pages = {"a": TABLE, "b": f"&#{'1' * 5000};{TABLE}", "c": "poison"}
+    data = write_tables(
+        tmp_path / "data",
+        source_routes=sources(*((spider, "page", "url", "all_tables") for spider in pages)),
+        **watched([(spider, "u", "Cuts Rib") for spider in pages]),
+        page_captures=[
+            {"capture_id": n, "spider": spider, "url": "u", "fetched_at": at(7), "html": page}
+            for n, (spider, page) in enumerate(pages.items())
+        ],
+    )
+    cleaned = JOBS["clean_pages"](spark, data.path, str(tmp_path)).selectExpr("spider", "content IS NULL")
+    assert_same_rows(cleaned, [("a", False), ("b", False), ("c", True)])
+    cause = "unreadable page: ZeroDivisionError"
+    assert_same_rows(quarantined(spark, tmp_path / "clean_pages", "capture_id"), [(2, cause)])
+    report = JOBS["status_check_run"](spark, data.path).select("spider", "most_recent_price")
+    assert_same_rows(report, [("a", 2.0), ("b", 2.0), ("c", None)])
+    gaps = JOBS["extraction_gaps"](spark, data.path).select("spider", "reason", "detail")
+    assert_same_rows(gaps, [("c", "no_table", cause)])
+
+
+def test_a_damaged_table_is_named_and_the_other_channels_go_on(spark, data, tmp_path):
+    damaged = write_tables(tmp_path / "data", like=data)
+    (tmp_path / "data/mail_messages.parquet").write_bytes(b"made-up damage in place of a Parquet file")
+    gaps = JOBS["extraction_gaps"](spark, damaged.path, str(tmp_path))
+    assert_same_rows(gaps.where("reason = 'input_failed'").select("spider"), [("post",), ("silent",)])
+    report = JOBS["tolerant_status_check"](spark, damaged.path, str(tmp_path))
+    assert_same_rows(report.where("method = 'exact'").select("line_no"), [(0,)])
+    for failures in ("gaps/failures", "tolerant_runs/*/failures"):
+        assert_same_rows(spark.read.parquet(str(tmp_path / failures)).select("sources"), [("mail",)])
+
+
+def test_mail_jobs_save_workbooks_trimmed_and_parse_each_message_once(spark, data, tmp_path):
+    rows = [["Date", "Rib"], *([f"3/{day}/2025", day] for day in range(1, 29))]
+    newer = {"message_id": 9, "raw": message("post", attachments=[("long.xlsx", workbook({"Cuts": rows}))])}
+    later = write_tables(tmp_path / "later", like=data, mail_messages=[*data.rows("mail_messages"), newer])
+    JOBS["mail_prices"](spark, data.path, str(tmp_path))
+    assert_same_rows(JOBS["mail_prices"](spark, later.path, str(tmp_path)).select("prices"), [([28.0],)])
+    (saved,) = rows_of(spark.read.parquet(str(tmp_path / "mail/attachments/state=accepted")))
+    assert "content" not in saved and saved["filename"] == "long.xlsx"
+    assert [row["row_ix"] for row in saved["sheets"][0]["rows"]] == [*range(6), *range(24, 29)]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "mail_words")).select("message_id"), [(1,), (2,), (3,), (9,)])
+
+
+@pytest.fixture(scope="module")
+def unusable(data, tmp_path_factory):
+    """More that can go wrong. The model's replies are made up for the test."""
+    bodies = [("category", "Sorry."), ("filename", "{}"), ("prices", '{"items": 3}'), ("prices", None)]
+    bodies += [(task, json.dumps({"all": [{"sic": sic, task: "x"}]})) for task, sic in ASSIGNED.items()]
+    spiders = {"category": "guide", "filename": "post", "prices": "web"}
+    tables = watched([("guide", None, "Rib")] * 3 + [("post", None, "Rib")] * 2)
+    tables["scrape_matchings"].append({"matching_id": 99})
+    return write_tables(
+        tmp_path_factory.mktemp("unusable"),
+        like=data,
+        **tables,
+        source_routes=sources(
+            ("guide", "page", "category", "all_tables"),
+            ("post", "mail", "file"),
+            ("mart", "page", "url", "named_tables"),
+        ),
+        model_replies=[
+            {"reply_id": n, "task": task, "spider": spiders[task], "replied_at": at(7), "body": body}
+            for n, (task, body) in enumerate(bodies)
+        ],
+        price_rows=[
+            {"row_id": n, "spider": "s", "report_url": "u", "landed_at": at(7), "product": name, "report_date": day}
+            for n, (name, day) in enumerate([("Rib", "3/7/2025"), ("-", "3/7/2025"), ("Rib", "soon")])
+        ],
+    )
+
+
+@pytest.mark.parametrize(
+    "job, table, key, expected",
+    [
+        ("assign_categories", "category_replies", "reply_id", [(0, "not a JSON object around a list")]),
+        ("assign_files", "filename_replies", "reply_id", [(1, "not a JSON object around a list")]),
+        ("latest_scrape_spec", "matchings", "matching_id", [(99, "no series code")]),
+        ("validate_replies", "reply_items", "body", [('{"items": 3}', "no items array"), (None, "no body")]),
+        ("named_table_records", "named_tables", "table_ix", [(3, "no table name")]),
+        ("workbook_cells", "workbooks", "origin", UNREADABLE_WORKBOOKS),
+        ("workbook_dates", "formatted_workbooks", "origin", UNREADABLE_WORKBOOKS),
+        ("trim_sheets", "trimmed_sheets", "filename", [("cut.xlsx", "unreadable workbook")]),
+        ("price_book", "price_book/mail/grids", "document", [("cut.xlsx", "unreadable workbook")]),
+        ("series_price_history", "price_history/mail/grids", "document", [("cut.xlsx", "unreadable workbook")]),
+        ("stream_latest_prices", "latest_prices/rows", "row_id", [(1, "no product"), (2, "no readable date")]),
+        ("stream_reply_status", "reply_status/items", "reply_id", [(2, "no items array"), (3, "no body")]),
+    ],
+)
+def test_quarantine_holds_the_rejected_rows(spark, unusable, tmp_path, job, table, key, expected):
+    JOBS[job](spark, unusable.path, str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / table))
+    assert_same_rows(stored.where("state = 'quarantined'").select(key, "reason"), expected)
+
+
+@pytest.mark.parametrize(
+    "job, folder, expected",
+    [("category_page_prices", "category_pages", ("guide", 3, 1)), ("mail_file_prices", "mail_files", ("post", 2, 1))],
+)
+def test_assignments_are_counted(spark, unusable, tmp_path, job, folder, expected):
+    JOBS[job](spark, unusable.path, str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path / folder / "assignment_counts")), [expected])

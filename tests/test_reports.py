@@ -5,19 +5,36 @@ import datetime as dt
 import json
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from priceproof.functions.status import STATUSES
 from priceproof.plans.documents import refresh_downloads
 from priceproof.plans.extraction import status_check_run
+from priceproof.plans.price_book import tolerant_status_check
+from priceproof.plans.replies import validate_replies
 from priceproof.plans.status import status_backfill, status_report, upsert_stored_prices
+from priceproof.sources.file_store import FileStore
 from tests.brute_force import checks
-from tests.support import assert_same_rows, at, rows_of, write_tables
+from tests.support import (
+    Formatted,
+    assert_same_rows,
+    at,
+    message,
+    placed_lines,
+    rows_of,
+    sources,
+    watched,
+    workbook,
+    write_tables,
+)
 
 RUN_DATES = [dt.date(2025, 3, day) for day in (24, 26, 28)]
 
 
-def report_lines(output, run_date):
+def report_lines(output, run_date, reports="status_report"):
     lines = []
-    for part in sorted((output / "status_report" / f"run_date={run_date}").glob("*.csv")):
+    for part in sorted((output / reports / f"run_date={run_date}").glob("*.csv")):
         with part.open(newline="", encoding="utf-8") as file:
             lines += csv.DictReader(file)
     return lines
@@ -128,3 +145,73 @@ def test_file_store_ignores_order_and_repeats_of_days(spark, small, tmp_path):
     days = sorted({row["fetched_at"].astimezone(dt.timezone.utc).date() for row in small.rows("downloads")})
     refresh_downloads(spark, small.path, str(tmp_path), days[::-1])
     assert_same_rows(refresh_downloads(spark, small.path, str(tmp_path), days[-1:]), small.rows("refresh_downloads"))
+
+
+def test_file_store_keeps_no_superseded_bytes_across_calls_and_stops(spark, small, tmp_path, monkeypatch):
+    def stop(store):
+        raise OSError("power cut")
+
+    *early, late, last = sorted({row["fetched_at"].astimezone(dt.UTC).date() for row in small.rows("downloads")})
+    first = rows_of(refresh_downloads(spark, small.path, str(tmp_path), early))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(FileStore, "_copy_journal", stop)
+        refresh_downloads(spark, small.path, str(tmp_path), [last])
+    current = small.rows("refresh_downloads")
+    assert_same_rows(refresh_downloads(spark, small.path, str(tmp_path), [late]), current)
+    assert {file["file_id"] for file in first} - {file["file_id"] for file in current}
+    assert_same_rows(spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path)).select("file_id"), current)
+
+
+def test_a_series_on_a_thousand_lines_is_spread_over_the_tasks(spark, tmp_path):
+    lines = [{"line_no": n, "sic": "XA1", "spider": "mill"} for n in range(1000)]
+    data = write_tables(tmp_path / "data", watchlist=lines, index_meta=[{"index_code": "XA1"}])
+    report = status_report(spark, data.path, str(tmp_path), RUN_DATES[0])
+    by_task = [row["count"] for row in rows_of(report.groupBy(F.spark_partition_id(), *report.columns).count())]
+    by_file = [path.read_text().count("XA1") for path in files_in(tmp_path / "status_report")]
+    for counts in (by_task, by_file):
+        assert sum(counts) == 1000 * 1000 and max(counts) <= 0.6 * sum(counts)
+
+
+def test_an_open_attempt_is_not_continued_for_another_watchlist(spark, small, tmp_path):
+    data = write_tables(tmp_path / "data", like=small)
+    (tmp_path / "data/mail_messages.parquet").write_bytes(b"made-up damage in place of a Parquet file")
+    for sic in ("XA1", "XA2"):
+        (tmp_path / "alerts.csv").write_text(f"sic,spider,end_date,price_frequency\n{sic},mill,,\n")
+        report = status_check_run(spark, data.path, str(tmp_path / "out"), RUN_DATES[0], str(tmp_path / "alerts.csv"))
+        assert_same_rows(report.select("sic"), [(sic,)])
+
+
+def test_repeated_keys_do_not_make_a_reply_invalid(spark, tmp_path):
+    # The replies are made up for the test. Only the first two are JSON.
+    item = '{"sic": "XA1", "most_recent_price": [2], "price_date": "", "x": 1, "x": 2}'
+    valid = f'{{"note": 1, "note": 2, "items": [{item}]}}'
+    bodies = [valid, f'{{"items": [], "items": [{item}]}}', f"{valid} more", f"{valid}, {valid}", f"[{valid}]"]
+    bodies += [valid[:-1], *(valid.replace(*change) for change in (('"', "'"), ("1,", "NaN,"), ('"XA1"', "7")))]
+    replies = [{"reply_id": n, "task": "prices", "replied_at": at(7), "body": body} for n, body in enumerate(bodies)]
+    items = validate_replies(spark, write_tables(tmp_path, model_replies=replies).path)
+    assert_same_rows(items.select("reply_id", "sic", "price"), [(0, "XA1", 2.0), (1, "XA1", 2.0)])
+
+
+def test_tolerant_check_falls_back_on_rules_close_matches_pdfs_and_real_dates(spark, tmp_path):
+    sheet = workbook({"Cuts": [["Item", Formatted(45723)], ["Pork Rib Long", 2]]})
+    scan = placed_lines("Cuts", ["Item", "3/7/2025"], ["Beef Loin", "3"])
+    series = ["Cuts Pork Rib Long", "Cuts Pork Rib Long usd", "Cuts Pork Rib Long FZN", "Cuts Beef Loin", "Cuts Lamb"]
+    attachments = [("pork.xlsx", sheet), ("beef.pdf", scan, "application/pdf")]
+    data = write_tables(
+        tmp_path / "data",
+        source_routes=sources(("post", "mail", "file")),
+        **watched([("post", None, product) for product in series]),
+        mail_messages=[{"message_id": 1, "raw": message("post", attachments=attachments)}],
+    )
+    status_report(spark, data.path, str(tmp_path), RUN_DATES[0])
+    usual = files_in(tmp_path / "status_report")
+    for _ in range(2):
+        report = tolerant_status_check(spark, data.path, str(tmp_path), RUN_DATES[0])
+    expected = [(2.0, "exact", 1.0), (2.0, "closest", 0.8), (None,) * 3, (3.0, "exact", 1.0), (None,) * 3]
+    assert_same_rows(
+        report.select("line_no", "key_by_rule", "most_recent_price", "method", "similarity"),
+        [(line_no, line_no < 4, *match) for line_no, match in enumerate(expected)],
+    )
+    written = report_lines(tmp_path, RUN_DATES[0], "tolerant_status_report")
+    assert [(line["method"], line["similarity"]) for line in written[:2]] == [("exact", "1.0"), ("closest", "0.8")]
+    assert len(written) == len(series) and files_in(tmp_path / "status_report") == usual

@@ -11,13 +11,13 @@ import pytest
 
 from priceproof.jobs import JOBS
 from priceproof.statements import statement_names
-from tests.brute_force import checks, files, pages
+from tests.brute_force import book, checks, files, pages
 from tests.support import assert_same_rows
 
 STATED_IN_SQL = sorted(JOBS.keys() & statement_names())
 BRUTE_FORCE = {
     "stream_mail_attachments": files.save_attachments,
-    **{name: getattr(module, name) for module in (pages, files, checks) for name in JOBS if hasattr(module, name)},
+    **{name: getattr(each, name) for each in (pages, files, checks, book) for name in JOBS if hasattr(each, name)},
 }
 
 
@@ -77,6 +77,7 @@ def paths_lead_to_controls(result, data):
         controls = pages.tree(html[row["capture_id"]]).find(re.match(r"//(\w+)", row["xpath"])[1])
         tests = re.findall(r"\[contains\((\S+), '(\w+)'\)\]", row["xpath"])
         assert [word.lower() for _, word in tests] == row["target"].split()[:-1] and row["choice_no"] == 1
+        assert row["found_by"] == "rule"
         assert any(all(word in value(control, node) for node, word in tests) for control in controls)
 
 
@@ -84,6 +85,7 @@ def answers_are_the_recorded_ones(result, data):
     recorded = {row["line_no"]: (row["prices"], row["price_date_raw"]) for row in data.rows("run_extractor")}
     answered = {row["line_no"]: (row["prices"], row["price_date_raw"]) for row in result}
     assert len(answered) == len(result) and all(recorded[line] == answer for line, answer in answered.items())
+    assert all(row["replayed"] and row["document_id"] is None for row in result)
     methods = checks.table_page_prices, checks.report_page_prices, checks.download_prices, checks.mail_file_prices
     with_document = {row[0] for method in methods for row in method(data)}
     assert {line for line in with_document if recorded[line][0] is not None} <= answered.keys()

@@ -1,19 +1,22 @@
 """File formats, scratch space and the table that takes upserts."""
 
+import datetime as dt
+import io
 import json
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from priceproof.operators import mailbox, pages
 from priceproof.plans.catalog import load_index_metadata, load_watchlist
-from priceproof.plans.documents import load_documents
+from priceproof.plans.documents import load_documents, workbook_cells, workbook_dates
 from priceproof.sources import folders
 from priceproof.sources.folders import Folder
-from priceproof.sources.loose_files import land_files, read_files
+from priceproof.sources.loose_files import land_files, read_files, through_files
 from priceproof.sources.merged_table import MergedTable
 from priceproof.sources.record_files import read_json_records, read_watchlist_csv
-from tests.support import assert_same_rows, rows_of, workbook
+from tests.support import Formatted, assert_same_rows, placed_lines, rows_of, workbook, write_tables
 
 
 def test_hand_edited_watchlist_is_read_by_position(spark, small, tmp_path):
@@ -56,7 +59,7 @@ def test_json_array_of_a_service_is_read(spark, tmp_path):
 
 
 def test_landed_files_come_back_and_stay_in_their_folder(spark, tmp_path):
-    names = ["../../escape.txt", "/etc/hosts", "_hidden", "a b%20c?.CSV", "x" * 500 + ".pdf", "a._COPYING_"]
+    names = ["../../escape.txt", "/etc/hosts", "_hidden", "a b%20c?.CSV", "x" * 500 + ".pdf", "a._COPYING_", "é~41*"]
     rows = [(number * 5000 - 1, name, name.encode()) for number, name in enumerate(names)]
     store = tmp_path / "deep" / "the store"
     frame = spark.createDataFrame(rows, "file_id bigint, filename string, content binary")
@@ -64,6 +67,7 @@ def test_landed_files_come_back_and_stay_in_their_folder(spark, tmp_path):
         land_files(frame, Folder(spark, store))
     assert all(store in path.parents for path in tmp_path.rglob("*") if path.is_file())
     assert_same_rows(read_files(spark, str(store)).drop("filename"), [(number, data) for number, _, data in rows])
+    assert_same_rows(through_files(frame, Folder(spark, tmp_path / "landed")), rows)
 
 
 def test_documents_load_from_a_plain_download_folder(spark, small, tmp_path):
@@ -72,10 +76,49 @@ def test_documents_load_from_a_plain_download_folder(spark, small, tmp_path):
     (folder / "Prices.CSV").write_text("Item,High\nRib,2\n")
     (folder / "week 9.xlsx").write_bytes(workbook({"Cuts": [["Rib", None, 2.5]]}))
     (folder / "logo.png").write_bytes(b"png")
+    (folder / "_older/deep").mkdir(parents=True)
+    (folder / "_older/deep/_c.txt").write_text("note")
+    (folder / "empty.txt").touch()
+    (folder / "padded.pdf").write_bytes(placed_lines("Cuts", ["Item", "High"], ["Rib", "2"]) + bytes(5000))
+    (folder / "cut.pdf").write_bytes(placed_lines("Cuts")[:-20])
     loaded = load_documents(spark, small.path, str(tmp_path / "out"), files=str(folder))
-    assert_same_rows(loaded.select("kind", "content"), [("csv", "Item: Rib\nHigh: 2"), ("workbook", "Rib 2.5")])
+    texts = {"csv": "Item: Rib\nHigh: 2", "workbook": "Rib 2.5", "text": "note", "pdf": "Cuts\n\nItem | High\nRib | 2"}
+    assert_same_rows(loaded.select("kind", "content"), list(texts.items()))
     quarantine = spark.read.parquet(str(tmp_path / "out/documents/state=quarantined"))
-    assert_same_rows(quarantine.select("filename", "reason"), [("logo.png", "unsupported file type")])
+    reasons = {"logo.png": "unsupported file type", "empty.txt": "empty file", "cut.pdf": "PDF without layout elements"}
+    assert_same_rows(quarantine.select("filename", "reason"), list(reasons.items()))
+
+
+def downloaded(folder, *workbooks: bytes) -> str:
+    rows = [{"file_id": n, "filename": "a.xlsx", "content": each} for n, each in enumerate(workbooks)]
+    return write_tables(folder, downloads=rows).path
+
+
+def test_a_workbook_with_a_huge_image_gives_its_cells(spark, tmp_path):
+    content = io.BytesIO(workbook({"Cuts": [["Rib", 2]]}))
+    with zipfile.ZipFile(content, "a", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        with archive.open("xl/media/image1.bmp", "w") as image:
+            for _ in range(1025):
+                image.write(bytes(1 << 20))
+    assert_same_rows(workbook_cells(spark, downloaded(tmp_path, content.getvalue())).select("cell"), [("Rib",), ("2",)])
+
+
+def test_real_and_written_dates_of_workbooks(spark, tmp_path):
+    march_7 = dt.date(2025, 3, 7)
+    dates = {
+        Formatted(45723): march_7,
+        Formatted("45723.999999999999999", 22): march_7,
+        Formatted("4.5723E4", '[$-409]"on" D mmm'): march_7,
+        Formatted(61, "yyyy"): dt.date(1900, 3, 1),
+        Formatted(2958465): dt.date.max,
+        " Mar 7, 2025": march_7,
+    }
+    others = [45723, "45723", *map(Formatted, (60, -1, 2958466, "1E+300"))]
+    others += [Formatted(45723, code) for code in (4, 18, "h:mm", '0 "days"', "[Red]0", r"0\d")]
+    first, from_1904 = workbook({"A": [list(dates), others]}), workbook({"A": [[Formatted(0), Formatted(-0.5)]]}, True)
+    found = workbook_dates(spark, downloaded(tmp_path, first, from_1904)).select("cell", "stored_as", "cell_date")
+    serials = [(str(cell.number), "serial", day) for cell, day in dates.items() if isinstance(cell, Formatted)]
+    assert_same_rows(found, [*serials, (" Mar 7, 2025", "text", march_7), ("0", "serial", dt.date(1904, 1, 1))])
 
 
 def test_unusual_mail_keeps_its_bytes(spark):
@@ -112,6 +155,17 @@ def test_scratch_space_is_the_checkpoint_folder(spark):
     assert folders.scratch_folder(spark).path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scratch_scope_removes_only_its_own_tables(spark):
+    def is_stored(table):
+        return Folder(spark, table.inputFiles()[0]).exists()
+
+    outer = folders.materialize(spark.range(1))
+    with folders.scratch_scope():
+        inner = folders.materialize(outer)
+        assert is_stored(inner)
+    assert is_stored(outer) and not is_stored(inner)
+
+
 def test_a_cluster_must_name_its_scratch_space(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
