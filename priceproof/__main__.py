@@ -4,15 +4,15 @@ import argparse
 import datetime as dt
 import inspect
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from priceproof.jobs import JOBS
 from priceproof.session import build_session
 from priceproof.sources.output import Output
 
 
-def _parser() -> argparse.ArgumentParser:
-    summaries = "\n".join(f"  {name:<28}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    summaries = "\n".join(f"  {name:<28}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="priceproof",
         description="Run one job and store its result as the Parquet table results/JOB in the output folder.",
@@ -20,7 +20,7 @@ def _parser() -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
         argument_default=argparse.SUPPRESS,
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB")
+    parser.add_argument("job", choices=jobs, metavar="JOB")
     parser.add_argument("--data", required=True, help="folder of the input tables")
     parser.add_argument("--output", required=True, help="folder for results, quarantines and restart state")
     parser.add_argument("--scratch", help="shared folder for intermediate tables, in place of spark.checkpoint.dir")
@@ -32,18 +32,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    parser = _parser(jobs)
     options = vars(parser.parse_args(arguments))
     name, data_dir, output_dir = options.pop("job"), options.pop("data"), options.pop("output")
     settings = {"spark.checkpoint.dir": options.pop("scratch")} if "scratch" in options else None
-    parameters = inspect.signature(JOBS[name]).parameters
+    parameters = inspect.signature(jobs[name]).parameters
     if unknown := sorted(options.keys() - parameters.keys()):
         parser.error(f"{name} takes no {', '.join(unknown)}")
     if "output_dir" in parameters:
         options["output_dir"] = output_dir
     spark = build_session(settings=settings)
-    result = Output(spark, output_dir).save(f"results/{name}", JOBS[name](spark, data_dir, **options))
+    result = Output(spark, output_dir).save(f"results/{name}", jobs[name](spark, data_dir, **options))
     print(f"{name}: {result.count()} rows in {output_dir}/results/{name}")
 
 
