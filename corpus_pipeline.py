@@ -15,7 +15,7 @@ from priceproof.llm.packing import pack_pieces
 from priceproof.llm.quality import drop_low_quality
 from priceproof.llm.queries import SEQUENCE_TOKENS, read_corpus, training_pieces
 from priceproof.llm.simhash import drop_near_duplicates
-from priceproof.sources.folders import Folder, temporary_folder
+from priceproof.sources.folders import Folder, scratch_scope, temporary_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,6 +67,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result = output / name / str(n_attempts)
         if not result.is_complete():
             result = output / name / str(n_attempts + 1)
-            stage(spark, docs, sf_dir).write.parquet(result.path)
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(result.path)
         docs = spark.read.parquet(result.path)
     return docs

@@ -34,7 +34,8 @@ def package(path, records: dict[str, bytes], name="a.warc.gz", method=zipfile.ZI
     """A package as another tool might write it, with numbers as strings and a compressed index."""
     lines, offset = ["!meta 0 {}\n"], 0
     for url, data in records.items():
-        lines.append(f"key 2025 {json.dumps({'url': url, 'filename': name, 'offset': str(offset), 'length': str(len(data))})}\n")
+        entry = {"url": url, "filename": name, "offset": str(offset), "length": str(len(data))}
+        lines.append(f"key 2025 {json.dumps(entry)}\n")
         offset += len(data)
     with zipfile.ZipFile(path, "w") as archive:
         archive.writestr(f"archive/{name}", b"".join(records.values()), method)
@@ -64,14 +65,16 @@ def test_members_are_found_in_plain_and_zip64_directories(tmp_path, start):
 def test_odd_pages_survive_the_round_trip(spark, tmp_path, without_broadcasts):
     tricky = "é\U0001f600\r\n\r\nWARC/1.1\r\n\r\n"
     rows = [(5, "u5", tricky), (3, "a b\r\nWARC-Type: x", tricky), (None, "u", tricky), (1, None, None), (2, "u2", "")]
-    rows += [(7, "u7", "long " * 1_000_000), (8, "u8", "twice"), (8, "u8", "twice"), *((n, "", "hot") for n in range(10, 60))]
+    rows += [(7, "u7", "long " * 1_000_000), (8, "u8", "twice"), (8, "u8", "twice")]
+    rows += [(n, "", "hot") for n in range(10, 60)]
     folder = tmp_path / "with blank"
     manifest = write_packages(with_clashing_columns(frame(spark, rows, PAGES)), str(folder), package_bytes=5000)
     records = read_packages(manifest).selectExpr("*", "cast(headers['warc-page-id'] AS long) AS page_id")
     found = resolve_revisits(records, ["page_id", "payload"]).selectExpr(
         "page_id", "url", "string(coalesce(original.payload, payload))", "original.page_id AS first_id", "reason"
     )
-    urls, firsts = {1: "urn:unknown", 3: "a%20b%0D%0AWARC-Type:%20x"}, {5: 3, None: 3, 2: 1} | dict.fromkeys(range(11, 60), 10)
+    urls = {1: "urn:unknown", 3: "a%20b%0D%0AWARC-Type:%20x"}
+    firsts = {5: 3, None: 3, 2: 1} | dict.fromkeys(range(11, 60), 10)
     assert_same_rows(found, [(n, urls.get(n, url), html or "", firsts.get(n), None) for n, url, html in rows])
 
     paths = list(folder.glob("packages/*.wacz"))
@@ -100,7 +103,7 @@ def test_foreign_and_damaged_packages(spark, tmp_path):
     package(tmp_path / "bad_index.wacz", packed("e", "f"), index=lambda data: gzip.compress(data)[:-12])
     package(tmp_path / "deflated.zip", {"g": record("g", b"g")}, "a.warc", zipfile.ZIP_DEFLATED)
     (tmp_path / "cut.wacz").write_bytes((tmp_path / "indexed.wacz").read_bytes()[:-30])
-    extra = frame(spark, [(None,), ((tmp_path / "indexed.wacz").as_uri().replace("///", "/"),), (f"{tmp_path}/gone",)], "package string")
+    extra = frame(spark, [(None,), (f"file:{tmp_path}/indexed.wacz",), (f"{tmp_path}/gone",)], "package string")
 
     places = record_places(package_members(list_packages(spark, str(tmp_path)).union(extra)))
     records = rows_of(read_records(places, range_bytes=100))

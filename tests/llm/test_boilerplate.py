@@ -1,6 +1,12 @@
 from pyspark.sql import functions as F
 
-from priceproof.llm.boilerplate import drop_boilerplate, hashed_lines, remove_boilerplate, site_sketches, widespread_lines
+from priceproof.llm.boilerplate import (
+    drop_boilerplate,
+    hashed_lines,
+    remove_boilerplate,
+    site_sketches,
+    widespread_lines,
+)
 from priceproof.llm.queries import texts_without_boilerplate
 from tests.llm.support import frame, odd_documents, stated_rows, with_clashing_columns
 from tests.support import assert_same_rows

@@ -33,8 +33,9 @@ def test_phrase_search_equals_brute_force(spark, slop):
     for phrase_id, terms in enumerate(phrases):
         _, rarest, lead = min((counts[term], term, offset) for offset, term in enumerate(terms))
         for doc_id, text in enumerate(texts):
-            for start in (at - lead for at, word in enumerate(text) if word == rarest):
-                gaps = ([abs(at - start - n) for at, word in enumerate(text) if word == term] for n, term in enumerate(terms))
+            places = {term: [at for at, word in enumerate(text) if word == term] for term in terms}
+            for start in (at - lead for at in places[rarest]):
+                gaps = ([abs(at - start - offset) for at in places[term]] for offset, term in enumerate(terms))
                 if (distance := max(min(each, default=slop + 1) for each in gaps)) <= slop:
                     expected.append((doc_id, phrase_id, start, start + len(terms), distance))
     index = build_index(frame(spark, [(n, " ".join(text)) for n, text in enumerate(texts)]))

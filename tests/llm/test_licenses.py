@@ -21,7 +21,8 @@ def matches_in(spark, texts: list[str], **settings) -> list[list[dict]]:
 
 
 def notices(matches: list[dict]) -> list[tuple]:
-    return [(each["label"], each["start"], each["end"], each["similarity"]) for each in matches if each["end"] - each["start"] > 8]
+    long = (each for each in matches if each["end"] - each["start"] > 8)
+    return [(each["label"], each["start"], each["end"], each["similarity"]) for each in long]
 
 
 def test_family_names_equal_brute_force(spark, corpus):
@@ -62,7 +63,8 @@ def test_own_templates(spark):
 
 
 def test_odd_rows(spark, without_broadcasts):
-    rows = [*odd_documents(), *[(1, "CC BY cc-by\nMIT_License")] * 2, (1, "gnu general public"), (None, "cc by " * 3000)]
+    rows = [*odd_documents(), *[(1, "CC BY cc-by\nMIT_License")] * 2]
+    rows += [(1, "gnu general public"), (None, "cc by " * 3000)]
     rows.append((2, "general public license, GNU general public gnu general public license; apache licensé"))
     result = scan_licenses(with_clashing_columns(frame(spark, rows)))
     found = result.selectExpr("doc.doc_id", "n_words", "filter(matches, each -> each.is_family).start")

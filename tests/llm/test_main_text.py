@@ -11,8 +11,8 @@ from priceproof.llm.queries import page_articles
 from tests.llm.support import frame, table_rows, with_clashing_columns
 from tests.support import assert_same_rows
 
-FIRST = "The harvest came early, the barns were full, and prices fell for the third week in a row at the inland markets."
-SECOND = "Millers bought little, traders waited, and only the export desks, short of cargo, kept bidding for prompt wheat."
+FIRST = "The harvest came early, the barns were full, and prices fell for the third week in a row at inland markets."
+SECOND = "Millers bought little, traders waited, and only the export desks, short of cargo, bid for prompt wheat."
 THIRD = "By Friday, with rain on the way, the mood had turned again."
 BODY = f"<h1>Wheat</h1><p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
 CHATTER = "<p>" + "I disagree, strongly, with all of this, and here is why. " * 20 + "</p>"
@@ -24,7 +24,7 @@ LAYOUTS = {
     "unnamed": f"<div>{LINKS}</div><div><div>{BODY}</div></div><div>All rights reserved, 2025.</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>Weather: fine</table>",
     "bare": f"<head><title>Site</title><body>{BODY}<footer>{CHATTER}</footer>",
-    "siblings": f'<h1>Wheat</h1><div class="x"><p>{FIRST}<p>{SECOND}</div><div>Buy</div><div class="x"><p>{THIRD}</div>',
+    "siblings": f"<h1>Wheat</h1><div class=x><p>{FIRST}<p>{SECOND}</div><div>Buy</div><div class=x><p>{THIRD}</div>",
     "sections": f"<article><h1>Wheat</h1><section><p>{FIRST}<p>{SECOND}</section><div>{THIRD}</div></article><p>Bye",
     "inner furniture": f"""<main><article><header><h1>Wheat</h1><p>By staff</p></header><p>{FIRST}</p>
         <div class="adSlot">Buy</div><p class="cookie-notice">We use cookies<p>{SECOND}<span class="ad">Buy</span></p>
@@ -51,7 +51,8 @@ def test_the_article_is_found_in_any_layout(layout):
 
 def test_nothing_of_the_article_is_dropped_or_altered():
     page = """<article><p>Ok</p><p>un<b>broken</b> &lt;p&gt;&#233;&amp;amp;<br>next\n\t line</p>
-        <p><a href="/a">One link</a></p><ul><li>x<li>y</ul><table><tr><td>1</td><td>2</td></tr></table><p>Ok</article>"""
+        <p><a href="/a">One link</a></p><ul><li>x<li>y</ul>
+        <table><tr><td>1</td><td>2</td></tr></table><p>Ok</article>"""
     assert article_paragraphs(page) == ["Ok", "unbroken <p>é&amp; next line", "One link", "x", "y", "1", "2", "Ok"]
 
 

@@ -88,7 +88,7 @@ def test_bins_that_take_nothing_more_are_not_gathered(spark):
 def test_sequences_hold_the_ids_of_their_pieces(spark):
     rows = [(3, b"aaa", 0), (3, b"aaa", 0), (2, b"bb", 0), (2, b"bb", 0), (5, b"ccccc", 0)]
     packed = pack_pieces(with_clashing_columns(frame(spark, rows, "length long, ids binary, offset long")), 5)
-    assert_same_rows(join_sequences(packed).drop("sequence_id"), [(b"aaabb", [3, 2]), (b"aaabb", [3, 2]), (b"ccccc", [5])])
+    assert_same_rows(join_sequences(packed).drop("sequence_id"), [(b"aaabb", [3, 2])] * 2 + [(b"ccccc", [5])])
 
 
 def test_null_oversized_and_missing_pieces(spark):

@@ -31,21 +31,24 @@ def test_thresholds_follow_the_source_and_small_groups_borrow_them(spark):
 
 def test_junk_that_fills_a_third_of_a_source_is_still_junk(spark):
     rows = [(n, prose(n) if n % 3 else tabular(0), None, None) for n in range(150)]
-    assert sorted(row["doc_id"] for row in rows_of(drop_low_quality(frame(spark, rows)))) == [n for n in range(150) if n % 3]
+    assert_same_rows(drop_low_quality(frame(spark, rows)), [row for row in rows if row[0] % 3])
 
 
 def test_sketches_of_batches_merge(spark):
     counts = text_counts(frame(spark, [(n, prose(n), "en", f"s{n % 2}") for n in range(60)]))
     batches = signal_sketches(counts.where("doc.doc_id < 25")).union(signal_sketches(counts.where("doc.doc_id >= 25")))
-    merged, whole = (rows_of(adaptive_thresholds(each, min_docs=10).sort("source")) for each in (batches, signal_sketches(counts)))
+    merged = rows_of(adaptive_thresholds(batches, min_docs=10).sort("source"))
+    whole = rows_of(adaptive_thresholds(signal_sketches(counts), min_docs=10).sort("source"))
     assert merged == whole and merged[0]["limits"] != merged[1]["limits"]
 
 
 def test_odd_rows(spark, without_broadcasts):
     half_repeated = prose(1, 25).lower() + " " + prose(2, 50) + " " + prose(1, 25).lower()
-    rows = [*odd_documents(), (1, half_repeated, "en", "a"), (2, prose(3, 49), "en", "a"), (3, "a\na \na\n\n\n", "en", "a")]
+    rows = [*odd_documents(), (1, half_repeated, "en", "a"), (2, prose(3, 49), "en", "a")]
+    rows += [(3, "a\na \na\n\n\n", "en", "a")]
     docs = with_clashing_columns(frame(spark, rows))
-    assert_same_rows(rate_quality(docs).select("doc.doc_id", *COUNTS), [(row[0], *quality_counts(row[1])) for row in rows])
+    expected = [(row[0], *quality_counts(row[1])) for row in rows]
+    assert_same_rows(rate_quality(docs).select("doc.doc_id", *COUNTS), expected)
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id"), [(9004,), (9006,), (9006,), (9006,), (None,)])

@@ -54,7 +54,8 @@ def test_random_keys_of_unknown_form_are_found(spark):
     chance = random.Random(7)
     alphabets = [string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/"]
     alphabets += [string.ascii_uppercase + "234567", string.ascii_lowercase + string.digits]
-    keys = ["".join(chance.choices(letters, k=size)) for letters in alphabets for size in (20, 32, 44) for _ in range(50)]
+    sizes = [20] * 50 + [32] * 50 + [44] * 50
+    keys = ["".join(chance.choices(letters, k=size)) for letters in alphabets for size in sizes]
     found = found_in(spark, [f"use {key} here" for key in keys])
     assert sum(("random", 4, 4 + len(key)) in spans for key, spans in zip(keys, found)) >= 0.95 * len(keys)
 
@@ -72,7 +73,8 @@ def test_digests_and_identifiers_are_not_random_secrets(spark):
         "/usr/lib/x86_64-linux-gnu/libssl Donaudampfschifffahrtsgesellschaft 2025-03-28-09-15-00 4000123412341234",
         *(name for name in dir(F) if len(name) >= 16),
     ]
-    assert [text for text, spans in zip(texts, found_in(spark, texts)) if any(span[0] == "random" for span in spans)] == []
+    found = zip(texts, found_in(spark, texts))
+    assert [text for text, spans in found if any(span[0] == "random" for span in spans)] == []
 
 
 def test_odd_rows_and_overlapping_forms(spark):

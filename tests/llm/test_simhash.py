@@ -48,8 +48,10 @@ def test_a_tree_has_one_child_per_distance_and_misses_no_neighbour(values, radiu
     _, tree = trees.to_pylist()
     edges = list(zip(tree["parents"], tree["distances"]))
     assert len(set(edges)) == len(edges)
-    assert tree["distances"] == [((node ^ tree["nodes"][up]) % 2**64).bit_count() for node, up in zip(values, tree["parents"])]
-    links = [link for batch in search_trees(trees.append_column("probes", trees["nodes"]), radius) for link in batch.to_pylist()]
+    for node, (parent, distance) in zip(values, edges):
+        assert distance == ((node ^ tree["nodes"][parent]) % 2**64).bit_count()
+    batches = search_trees(trees.append_column("probes", trees["nodes"]), radius)
+    links = [link for batch in batches for link in batch.to_pylist()]
     assert len(links) < len(values)
     assert connected(values, links) == groups(values, radius)
 
@@ -58,7 +60,8 @@ def test_a_tree_has_one_child_per_distance_and_misses_no_neighbour(values, radiu
 def test_a_crowd_of_near_copies_is_split_without_losing_links(spark, max_tree_size):
     chance = random.Random(1)
     centre, weak_bits = chance.getrandbits(64), [63, *chance.sample(range(63), 19)]
-    values = {signed(centre ^ sum(1 << bit for bit in chance.sample(weak_bits, chance.randint(0, 8)))) for _ in range(700)}
+    flipped = (chance.sample(weak_bits, chance.randint(0, 8)) for _ in range(700))
+    values = {signed(centre ^ sum(1 << bit for bit in bits)) for bits in flipped}
     values |= {signed(chance.getrandbits(64)) for _ in range(300)}
     distinct = frame(spark, [(value,) for value in values], "fingerprint long")
     largest = shard_fingerprints(distinct, 3, max_tree_size).agg(F.max(F.array_size("nodes"))).first()[0]
@@ -68,7 +71,8 @@ def test_a_crowd_of_near_copies_is_split_without_losing_links(spark, max_tree_si
 
 def test_odd_rows(spark, without_broadcasts):
     text = prose(1, 3000)
-    rows = [*odd_documents(), (7, text), (5, text.upper()), (6, f"{text} more"), (None, text), (8, "one"), (9, "one two")]
+    rows = [*odd_documents(), (7, text), (5, text.upper()), (6, f"{text} more"), (None, text)]
+    rows += [(8, "one"), (9, "one two")]
     docs, expected = with_clashing_columns(frame(spark, rows)), first_ids(rows)
     assert [first for _, _, first in expected[-6:-2]] == [5] * 4
     result = near_duplicates(docs).select("doc.doc_id", "fingerprint", F.col("first.doc_id").alias("first_id"))
