@@ -3,8 +3,8 @@
 It extends prefix filtering (Wang, Li and Feng, "Can we beat the prefix filtering?", SIGMOD 2012).
 Words are ordered rarest first. The sizes of two sets say how many words they need to share, and so
 how many each may miss: its ``slack``. The first three shared words then lie among a set's first
-``slack + 3``. Sets therefore meet only by their sizes and on triples of rare words, and only
-where that triple really is the start of what they share, which makes every pair once.
+``slack + 3``. Sets therefore meet only by their sizes and on triples of rare words. They do so as
+an id and a hash, and the words are fetched for the pairs that have met.
 """
 
 from collections.abc import Callable, Sequence
@@ -32,14 +32,18 @@ def overlapping_pairs(probes: DataFrame, candidates: DataFrame, scope: Sequence[
     twice. Gives the scope, ``probe`` and ``candidate`` with their sizes, and ``n_shared``.
     """
     sets = probes.selectExpr(*scope, "key", "true AS is_probe").union(candidates.selectExpr(*scope, "key", "false"))
-    ordered = materialize(_rarest_first(sets, scope))
-    sought, _ = stored_for_join(_signatures(ordered.where("is_probe"), scope, need, "probe"))
-    offered = _signatures(ordered.where("NOT is_probe"), scope, need, "candidate")
-    shared = F.array_intersect("probe_words", "candidate_words")
+    ordered = materialize(_rarest_first(sets, scope).withColumn("set_id", F.monotonically_increasing_id()))
+    sides = {"probe": ordered.where("is_probe"), "candidate": ordered.where("NOT is_probe")}
+    sought, offered = (_signatures(rows, scope, need, side) for side, rows in sides.items())
+    pairs = offered.join(stored_for_join(sought)[0], "signature").select("probe_id", "candidate_id").distinct()
+    for side, rows in sides.items():
+        described = rows.select("set_id", F.struct("key", *scope), "words", "size")
+        pairs = pairs.join(described.toDF(*(f"{side}_{name}" for name in ("id", "set", "words", "size"))), f"{side}_id")
+    n_shared = F.array_size(F.array_intersect("probe_words", "candidate_words")).alias("n_shared")
+    keys = (F.col(f"{side}_set.key").alias(side) for side in sides)
     return (
-        offered.join(sought, ["signature_hash", "sizes", "width", "signature", *scope])
-        .where(F.col("signature") == F.concat_ws(" ", F.slice(shared, 1, "width")))
-        .select(*scope, "probe", "candidate", "probe_size", "candidate_size", F.array_size(shared).alias("n_shared"))
+        pairs.where(" AND ".join(["true", *(f"probe_set.{name} = candidate_set.{name}" for name in scope)]))
+        .select(*(f"probe_set.{name}" for name in scope), *keys, "probe_size", "candidate_size", n_shared)
         .where(F.col("n_shared") >= need(F.col("probe_size"), F.col("candidate_size")))
     )
 
@@ -98,13 +102,6 @@ def _signatures(sets: DataFrame, scope: Sequence[str], need: Need, side: str) ->
         positions = f"sequence(position_{step - 1} + 1, size(words) - need + {step})"
         rows = rows.selectExpr("*", f"explode_outer(if({step} <= width, {positions}, NULL)) AS position_{step}")
         rows = rows.where(f"{step} > width OR position_{step} <= greatest(size(words), position_{step - 1}) + 1")
-    signed = rows.select(
-        *scope,
-        F.expr(f"least({sizes[0]}, {_LONG}) * {_LONG} + least({sizes[1]}, {_LONG})").alias("sizes"),
-        "width",
-        F.concat_ws(" ", *(F.try_element_at("words", f"position_{step}") for step in steps)).alias("signature"),
-        F.col("key").alias(side),
-        F.col("words").alias(f"{side}_words"),
-        F.col("size").alias(f"{side}_size"),
-    )
-    return signed.withColumn("signature_hash", F.xxhash64("sizes", "signature", *scope))
+    words = F.concat_ws(" ", *(F.try_element_at("words", f"position_{step}") for step in steps))
+    signature = F.xxhash64(*(F.least(size, F.lit(_LONG)) for size in sizes), words, *scope)
+    return rows.select(F.col("set_id").alias(f"{side}_id"), signature.alias("signature"))
