@@ -14,8 +14,9 @@ from tokenizers import Tokenizer
 _ID_TYPE = np.dtype("<u4")
 _PIECE_COLUMNS = {"piece": "int", "start": "long", "length": "long", "ids": "binary"}
 
-# So much text is tokenized together. More would share more words, and take more memory.
+# So much text is tokenized together, and a worker remembers the ids of about so many bytes of words.
 _BLOCK_BYTES = 16 << 20
+_MAX_KNOWN_BYTES = 16 << 20
 _WORDS_PER_CALL = 512
 
 
@@ -33,21 +34,21 @@ def token_pieces(
     as little-endian unsigned 32-bit numbers. Only a document's last piece is shorter.
 
     ``by_word`` is for tokenizers that drop white space and never merge across it. It gives the same ids
-    several times faster, by encoding each distinct word of a block of documents once.
+    several times faster, by encoding only the words that a worker has not met before.
 
     A null or empty text is the one id ``end_id``. Repeated rows and null ids give pieces like all
     others, further columns are ignored, and no rows give no rows.
     """
-    definition = Path(tokenizer_file).read_text("utf-8")
+    # A Python worker keeps a broadcast value between tasks, and with it the encoder and the words that it knows.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for batch in batches:
             for block in _blocks(batch):
-                ids = (_encode_by_word if by_word else _encode_each)(tokenizer, block["text"])
+                ids = encoder.by_word(block["text"]) if by_word else encoder.each(block["text"])
                 yield _cut(block["doc_id"], ids, max_tokens, end_id)
 
     texts = docs.select(F.col("doc_id").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -61,31 +62,50 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return map(batch.slice, firsts, sizes)
 
 
-def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
-    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, _ID_TYPE)
-
-
-def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    return pa.array([_encode(tokenizer, text.as_py()) for text in texts], pa.list_(pa.uint32()))
-
+class _Encoder:
+    """Turns an array of texts into an array of lists of ids."""
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
-    calls = (coded.dictionary.slice(at, _WORDS_PER_CALL) for at in range(0, len(coded.dictionary), _WORDS_PER_CALL))
-    ids = pa.concat_arrays([_encode_words(tokenizer, some) for some in calls]).take(coded.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    """One call for many words is cheaper. NUL marks their ends, unless its token turns out to be ambiguous."""
-    mark = _encode(tokenizer, "\0")
-    ids = _encode(tokenizer, " \0 ".join([*words.to_pylist(), ""]))
-    ends = np.flatnonzero(ids == mark) if len(mark) == 1 else []
-    if len(ends) != len(words):
-        return _encode_each(tokenizer, words)
-    offsets = np.append(0, ends - np.arange(len(ends)))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.delete(ids, ends))
+    def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        # Added tokens are found before any other work is done, which makes one the cheapest mark between words.
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._mark = min((token.content for token in added), default=" \0 ")
+        self._known_words, self._known_ids = pa.array([], pa.string()), self.each([])
+
+    def each(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array([self._ids(text.as_py()) for text in texts], pa.list_(pa.uint32()))
+
+    def by_word(self, texts: pa.Array) -> pa.ListArray:
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        ids = self._recall(coded.dictionary.cast(pa.string())).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Frequent ones turn up early, so the first to be met are those worth keeping."""
+        places = pc.index_in(words, self._known_words)
+        new = words.filter(places.is_null())
+        calls = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
+        ids = pa.concat_arrays([self._known_ids, *map(self._together, calls)])
+        new_places = np.arange(len(self._known_words), len(ids), dtype=np.int32)
+        if self._known_words.nbytes < _MAX_KNOWN_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(pc.replace_with_mask(places, places.is_null(), new_places))
+
+    def _together(self, words: pa.Array) -> pa.ListArray:
+        """One call for many words, with a mark after each, unless the mark turns out to be ambiguous."""
+        mark, ids = self._ids(self._mark), self._ids(self._mark.join([*words.to_pylist(), ""]))
+        ends = np.flatnonzero(ids == mark) if len(mark) == 1 else []
+        if len(ends) != len(words):
+            return self.each(words)
+        offsets = np.append(0, ends - np.arange(len(ends)))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.delete(ids, ends))
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, _ID_TYPE)
 
 
 def _cut(doc_ids: pa.Array, ids: pa.ListArray, max_tokens: int, end_id: int) -> pa.RecordBatch:
