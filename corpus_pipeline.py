@@ -24,7 +24,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and the documents that held nothing else. ``n_chars`` follows."""
+    """Remove the lines that many sources share; ``n_chars`` follows. Wholly mirrored texts are left to near-dedup."""
     cleaned = drop_boilerplate(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 

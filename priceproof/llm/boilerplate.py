@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from priceproof.llm.documents import doc_key, join_side, keyed, unwrapped
 from priceproof.llm.text import let
-from priceproof.operators.relational import computed_once
+from priceproof.operators.relational import computed_once, skew_join
 from priceproof.sources.folders import materialize
 
 _BLANKS = " \t\r\f\v"
@@ -46,7 +46,8 @@ def widespread_lines(lines: DataFrame, sketches: DataFrame, min_sites: int) -> D
     possible = materialize(estimates.where(estimate >= min_sites - margin))
     certain = possible.where(estimate > min_sites + margin).select("line_hash")
     doubtful = possible.where(estimate <= min_sites + margin).select("line_hash")
-    counted = lines.join(join_side(doubtful), "line_hash").groupBy("line_hash").agg(F.count_distinct("site").alias("n"))
+    sightings = skew_join(lines, join_side(doubtful), ["line_hash"])
+    counted = sightings.groupBy("line_hash").agg(F.count_distinct("site").alias("n"))
     return certain.union(counted.where(F.col("n") >= min_sites).select("line_hash"))
 
 
@@ -66,9 +67,13 @@ def remove_boilerplate(docs: DataFrame, site: Column | str = "source", min_sites
 
 
 def drop_boilerplate(docs: DataFrame, site: Column | str = "source", min_sites: int = 10) -> DataFrame:
-    """Like ``remove_boilerplate``, but add no columns and leave out the rows that lost their last word."""
-    cleaned = _cleaned(docs, site, min_sites).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
-    return unwrapped(cleaned, text=F.col("text"))
+    """Like ``remove_boilerplate``, but add no columns, and leave a text whole if it would lose its last word.
+
+    Such a text is a document that many sites mirror. Near-dedup keeps one copy of it, where
+    removing its lines would keep none.
+    """
+    text = F.when(F.col("text").rlike(r"\S"), F.col("text")).otherwise(F.col("row.text"))
+    return unwrapped(_cleaned(docs, site, min_sites), text=text)
 
 
 def _cleaned(docs: DataFrame, site: Column | str, min_sites: int) -> DataFrame:

@@ -42,7 +42,7 @@ def test_odd_rows(spark, without_broadcasts):
     assert_same_rows(result.select("doc_id", "text", "n_removed"), [(row[0], text, n) for row, text, n in cases])
     kept = drop_boilerplate(docs, min_sites=3)
     assert kept.dtypes == docs.dtypes
-    assert_same_rows(kept.select("doc_id", "text"), [(row[0], text) for row, text, n in cases if text or not n])
+    assert_same_rows(kept.select("doc_id", "text"), [(row[0], text or row[1]) for row, text, _ in cases])
 
 
 def test_no_documents(spark):

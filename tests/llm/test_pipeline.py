@@ -21,12 +21,13 @@ def test_every_stage_takes_effect_and_a_second_call_repeats_none(spark, tmp_path
         (20, prose(20).replace(" ", "### "), "en", "a"),
         *((n, copied + ending, "en", "a") for n, ending in ((30, ""), (31, ""), (32, " more"))),
         (40, f"{prose(40)} {passage}", "en", "a"),
+        *((n, prose(50), "en", f"mirror{n}") for n in range(50, 62)),
     ]
     docs = write_inputs(spark, tmp_path, clean + planted + odd_documents(), [(1, passage)])
     packed = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
 
-    remaining = [*range(12), 30, 31, 32, 40, 9004, 9006, 9006, 9006, None]
-    for (name, _), removed in zip(corpus_pipeline.STAGES, [[], [], [31, 32, 9006], [40]]):
+    remaining = [*range(12), 30, 31, 32, 40, *range(50, 62), 9004, 9006, 9006, 9006, None]
+    for (name, _), removed in zip(corpus_pipeline.STAGES, [[], [], [31, 32, *range(51, 62), 9006], [40]]):
         kept = pq.read_table(tmp_path / "out" / name / "1")
         for doc_id in removed:
             remaining.remove(doc_id)
