@@ -106,20 +106,19 @@ def adaptive_thresholds(
     documents in a language is judged by the merged sketches of that language, and a language with
     fewer by those of the corpus.
     """
-    merged = (F.kll_merge_agg_double(rule.name, _SKETCH_SIZE).alias(rule.name) for rule in rules)
-    pools = sketches.rollup("lang", "source").agg(F.grouping_id().alias("level"), F.sum("n_docs").alias("n"), *merged)
+
+    def merged(parts: DataFrame, *keys: str) -> DataFrame:
+        signals = (F.kll_merge_agg_double(rule.name, _SKETCH_SIZE).alias(rule.name) for rule in rules)
+        return parts.groupBy(*keys).agg(F.sum("n_docs").alias("n_docs"), *signals)
+
     limits = F.struct(*(_limits(rule, reach).alias(rule.name) for rule in rules))
-    pools = materialize(pools.select("level", "lang", "source", "n", limits.alias("limits")))
-
-    of_source, of_language, of_corpus = 0, 1, 3
-    level = F.col("level")
-    lang, source = F.when(level <= of_language, F.col("lang")), F.when(level == of_source, F.col("source"))
-    pool = F.struct(level.cast("int").alias("level"), lang.alias("lang"), source.alias("source")).alias("pool")
-    levels = F.explode(F.lit([of_source, of_language, of_corpus]))
-    choices = pools.where(level == of_source).withColumn("level", levels).select("lang", "source", pool)
-    large_enough = pools.where((F.col("n") >= min_docs) | (level == of_corpus)).select(pool, "limits")
-    offers = skew_join(choices, large_enough, ["pool"])
-    return offers.groupBy("lang", "source").agg(F.min_by("limits", "pool.level").alias("limits"))
+    own_limits = F.when(F.col("n_docs") >= min_docs, limits)
+    sources = materialize(merged(sketches.withColumn("language", F.struct("lang")), "language", "source"))
+    languages = merged(sources, "language")
+    of_corpus = merged(languages).where("n_docs > 0").select(limits).scalar()
+    of_source = sources.select("language", "source", own_limits.alias("of_source"))
+    offers = skew_join(of_source, languages.select("language", own_limits.alias("of_language")), ["language"])
+    return offers.select("language.lang", "source", F.coalesce("of_source", "of_language", of_corpus).alias("limits"))
 
 
 def _limits(rule: Rule, reach: float) -> Column:
