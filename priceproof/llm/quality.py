@@ -1,14 +1,14 @@
 """Quality rules whose thresholds follow each language and source. Spark expressions only.
 
 What is normal for German is odd for English, and a forum differs from a manual. So each signal is
-summed up in a KLL quantile sketch per language and source, and a document is rejected when it lies
+summed up in a quantile sketch per language and source, and a document is rejected when it lies
 far outside the bulk of its own group. No share is cut by construction: a clean source keeps all.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceproof.llm.documents import doc_key, join_side, without
@@ -20,8 +20,10 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
 _REPEAT_WINDOW = 3
-# Ranks in a sketch of this size are right to about 0.3 %.
-_SKETCH_SIZE = 1024
+
+# A sketch gives each quantile to within this share of its value, since each bucket is this much wider than the last.
+_RELATIVE_ERROR = 0.005
+_BUCKET_RATIO = (1 + _RELATIVE_ERROR) / (1 - _RELATIVE_ERROR)
 
 
 class Rule(NamedTuple):
@@ -92,9 +94,15 @@ def _n_repeat_words(words: Column) -> Column:
 
 
 def signal_sketches(counts: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Per ``lang`` and ``source``: ``n_docs`` that have words, and a sketch of each rule's signal over them all."""
-    sketches = (F.kll_sketch_agg_double(rule.signal(), _SKETCH_SIZE).alias(rule.name) for rule in rules)
-    return counts.where("n_words > 0").groupBy("lang", "source").agg(F.count("*").alias("n_docs"), *sketches)
+    """A DDSketch (Masson, Rim and Lee, VLDB 2019) per ``lang``, ``source`` and ``rule``, of all documents with words.
+
+    It is the ``n_docs`` in each logarithmic ``bucket`` of the signal, null for zero. Sketches merge by adding
+    up, so their quantiles do not depend on how the rows were split, and a hot source spreads over its buckets.
+    """
+    signals = F.array(*(F.struct(F.lit(rule.name).alias("rule"), rule.signal().alias("signal")) for rule in rules))
+    bucket = F.ceil(F.log(_BUCKET_RATIO, "signal")).alias("bucket")
+    measured = counts.where("n_words > 0").select("lang", "source", F.inline(signals))
+    return measured.groupBy("lang", "source", "rule", bucket).agg(F.count("*").alias("n_docs"))
 
 
 def adaptive_thresholds(
@@ -106,23 +114,32 @@ def adaptive_thresholds(
     documents in a language is judged by the merged sketches of that language, and a language with
     fewer by those of the corpus.
     """
+    sketches = materialize(sketches.withColumn("language", F.struct("lang")))
 
-    def merged(parts: DataFrame, *keys: str) -> DataFrame:
-        signals = (F.kll_merge_agg_double(rule.name, _SKETCH_SIZE).alias(rule.name) for rule in rules)
-        return parts.groupBy(*keys).agg(F.sum("n_docs").alias("n_docs"), *signals)
+    def limits_per(*keys: str, least: int = min_docs) -> DataFrame:
+        limits = F.struct(*(_limits(rule, reach).alias(rule.name) for rule in rules))
+        return _merge(sketches, keys).groupBy(*keys).agg(F.when(F.max("n_docs") >= least, limits))
 
-    limits = F.struct(*(_limits(rule, reach).alias(rule.name) for rule in rules))
-    own_limits = F.when(F.col("n_docs") >= min_docs, limits)
-    sources = materialize(merged(sketches.withColumn("language", F.struct("lang")), "language", "source"))
-    languages = merged(sources, "language")
-    of_corpus = merged(languages).where("n_docs > 0").select(limits).scalar()
-    of_source = sources.select("language", "source", own_limits.alias("of_source"))
-    offers = skew_join(of_source, languages.select("language", own_limits.alias("of_language")), ["language"])
-    return offers.select("language.lang", "source", F.coalesce("of_source", "of_language", of_corpus).alias("limits"))
+    of_source = limits_per("language", "source").toDF("language", "source", "of_source")
+    offers = skew_join(of_source, limits_per("language").toDF("language", "of_language"), ["language"])
+    limits = F.coalesce("of_source", "of_language", limits_per(least=1).scalar())
+    return offers.select("language.lang", "source", limits.alias("limits"))
+
+
+def _merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per keys and rule, each bucket's ``value`` and ``rank``: the share of all ``n_docs`` that lie in it or below."""
+    merged = sketches.groupBy(*keys, "rule", "bucket").agg(F.sum("n_docs").alias("in_bucket"))
+    sketch = Window.partitionBy(*keys, "rule")
+    n_docs, up_to_here = (F.sum("in_bucket").over(buckets) for buckets in (sketch, sketch.orderBy("bucket")))
+    value = F.zeroifnull(F.pow(_BUCKET_RATIO, "bucket") * (1 - _RELATIVE_ERROR))
+    return merged.withColumns({"value": value, "rank": up_to_here / n_docs, "n_docs": n_docs})
 
 
 def _limits(rule: Rule, reach: float) -> Column:
-    lower, median, upper = (F.kll_sketch_get_quantile_double(rule.name, F.lit(rank)) for rank in (0.25, 0.5, 0.75))
+    def quantile(rank: float) -> Column:
+        return F.min(F.when((F.col("rule") == rule.name) & (F.col("rank") >= rank), F.col("value")))
+
+    lower, median, upper = map(quantile, (0.25, 0.5, 0.75))
     # Junk stretches one side only, so the narrower side still shows the spread when a third of a group is junk.
     spread = F.greatest(2 * F.least(upper - median, median - lower), F.lit(rule.min_spread))
     low = median - reach * spread if rule.two_sided else F.lit(0.0)
@@ -138,7 +155,6 @@ def rate_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float =
 
     A null or empty text counts zero throughout and fails. Null is a language and a source of its own.
     Repeated rows each count and each get a row; other columns are ignored; no rows give no rows.
-    Sketches of over a thousand documents are randomised, so their limits vary slightly between runs.
     """
     counts = materialize(text_counts(docs))
     group = F.struct("lang", "source").alias("group")

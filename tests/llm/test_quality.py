@@ -1,4 +1,13 @@
-from priceproof.llm.quality import adaptive_thresholds, drop_low_quality, rate_quality, signal_sketches, text_counts
+import pytest
+
+from priceproof.llm.quality import (
+    Rule,
+    adaptive_thresholds,
+    drop_low_quality,
+    rate_quality,
+    signal_sketches,
+    text_counts,
+)
 from priceproof.llm.queries import quality_verdicts
 from tests.llm.support import frame, odd_documents, prose, quality_counts, table_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -42,6 +51,13 @@ def test_sketches_of_batches_merge(spark):
     assert merged == whole and merged[0]["limits"] != merged[1]["limits"]
 
 
+def test_limits_follow_the_median_and_the_spread(spark):
+    counts = spark.range(1, 10_001).selectExpr("'en' AS lang", "'a' AS source", "1 AS n_words", "id AS n_symbols")
+    rules = [Rule("symbols", "n_symbols", "n_words", min_spread=1, two_sided=True)]
+    (group,) = rows_of(adaptive_thresholds(signal_sketches(counts, rules), rules, reach=0.2))
+    assert group["limits"]["symbols"] == pytest.approx({"low": 4000, "high": 6000}, rel=0.02)
+
+
 def test_odd_rows(spark, without_broadcasts):
     half_repeated = prose(1, 25).lower() + " " + prose(2, 50) + " " + prose(1, 25).lower()
     rows = [*odd_documents(), (1, half_repeated, "en", "a"), (2, prose(3, 49), "en", "a")]
