@@ -5,18 +5,22 @@ The underfull ones go up a tree, where those of several groups meet and are pack
 """
 
 import math
+import re
 from bisect import bisect_left, insort
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceproof.llm.documents import unwrapped
+from priceproof.operators.ordered import SlicedWindow
 from priceproof.sources.folders import materialize_measured
 
 _PLACE_SCHEMA = "group long, piece_no long, length long, bin long, offset long, fill long"
+# Equal rows are counted off in slices of 2 ** _SLICE_BITS pieces, side by side.
+_SLICE_BITS = 20
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -41,17 +45,15 @@ def pack_pieces(
 ) -> DataFrame:
     """Give every row of ``pieces`` (``length``) a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
-    Pieces are dealt at random into groups of about ``group_size``, so each sees the corpus's mix of
-    lengths however the input is sorted. A bin filled to ``min_fill`` is final. The others are merged
-    with those of ``fan_in`` groups, level by level, until one group is left or so many bins take
-    nothing more that fewer groups could not hold them.
+    Pieces are dealt by a hash of their content into groups of about ``group_size``. So each group sees
+    the corpus's mix of lengths, and the result is the same however the input is ordered or split.
+    A bin filled to ``min_fill`` is final. The others are merged with those of ``fan_in`` groups, level by
+    level, until one group is left or so many bins take nothing more that fewer groups could not hold them.
 
     A null length counts as 0, and one above ``capacity`` is an error. Repeated rows are packed one by
     one. All columns are kept, except those with the names of the two results. No rows give no rows.
     """
-    length = F.zeroifnull("length").cast("long").alias("length")
-    numbered = pieces.select(F.monotonically_increasing_id().alias("piece_no"), length, F.struct("*").alias("row"))
-    numbered, found = materialize_measured(numbered, n=F.count("*"), longest=F.zeroifnull(F.max("length")))
+    numbered, found = materialize_measured(_numbered(pieces), n=F.count("*"), longest=F.zeroifnull(F.max("length")))
     if found["longest"] > capacity:
         raise ValueError(f"A piece of {found['longest']} tokens does not fit into a sequence of {capacity}.")
 
@@ -59,22 +61,42 @@ def pack_pieces(
         return _merge_bins(places, capacity)
 
     underfull = F.col("fill") < min_fill * capacity
-    places = numbered.selectExpr("xxhash64(piece_no) AS group", "piece_no", "length", "piece_no AS bin", "0L AS offset")
-    n_groups, final = max(1, math.ceil(found["n"] / group_size)), []
+    n_groups = max(1, math.ceil(found["n"] / group_size))
+    places, final = _dealt(numbered, n_groups), []
     while True:
-        regrouped = places.withColumn("group", F.pmod("group", F.lit(n_groups)))
-        merged = regrouped.groupBy("group").applyInArrow(merge_bins, _PLACE_SCHEMA)
-        places, found = materialize_measured(merged, n_underfull=F.count_if(underfull & F.expr("piece_no = bin")))
+        merged = places.groupBy("group").applyInArrow(merge_bins, _PLACE_SCHEMA)
+        places, found = materialize_measured(merged, n_underfull=F.count_if(underfull & (F.col("offset") == 0)))
         fewer = max(math.ceil(n_groups / fan_in), math.ceil(found["n_underfull"] / group_size))
         if fewer >= n_groups or found["n_underfull"] < 2:
             break
         final.append(places.where(~underfull))
-        places, n_groups = places.where(underfull), fewer
+        places, n_groups = places.where(underfull).withColumn("group", F.col("group") % fewer), fewer
 
     layout = reduce(DataFrame.union, final, places).select("piece_no", "bin", "offset")
     return unwrapped(numbered.join(layout, "piece_no"), sequence_id=F.col("bin"), offset=F.col("offset"))
 
 
+def _numbered(pieces: DataFrame) -> DataFrame:
+    row = F.col("row")
+    hashable = (row[name] for name, kind in pieces.dtypes if not re.search("map<|variant", kind))
+    return pieces.select(F.struct("*").alias("row")).select(
+        F.monotonically_increasing_id().alias("piece_no"),
+        F.zeroifnull(row["length"]).cast("long").alias("length"),
+        F.xxhash64(*hashable).alias("content"),
+        row,
+    )
+
+
+def _dealt(numbered: DataFrame, n_groups: int) -> DataFrame:
+    """Put each piece into a group and a bin of its own. Equal rows are counted off, so that they spread too."""
+    sliced = numbered.select("piece_no", "length", "content", F.shiftright("piece_no", _SLICE_BITS).alias("slice_no"))
+    counted = SlicedWindow(["content"], ["piece_no"]).sum_before(sliced, copy_no=F.lit(1))
+    lot = F.xxhash64("content", "copy_no")
+    own_bin = F.shiftleft("group", 32) + F.row_number().over(Window.partitionBy("group").orderBy(lot))
+    grouped = counted.withColumn("group", F.pmod(lot, F.lit(n_groups)))
+    return grouped.select("group", "piece_no", "length", own_bin.alias("bin"), F.lit(0).alias("offset"))
+
+
 def _merge_bins(places: pa.Table, capacity: int) -> pa.Table:
     """Best fit over a group's bins as items. A piece moves with its bin, and a new bin is named after its first."""
     names, item_of_piece = np.unique(places["bin"].to_numpy(), return_inverse=True)

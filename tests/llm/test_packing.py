@@ -80,6 +80,13 @@ def test_underfull_bins_of_many_groups_are_merged(spark, without_broadcasts):
     assert n_gapless_sequences(packed, 1000) <= 7
 
 
+def test_the_layout_depends_on_neither_order_nor_partitions(spark):
+    rows = [(n % 150, 1 + n % 50) for n in range(300)]
+    pieces = frame(spark, rows, "n long, length long")
+    expected = rows_of(pack_pieces(pieces, 64, group_size=40))
+    assert_same_rows(pack_pieces(pieces.repartition(7).sortWithinPartitions("length"), 64, group_size=40), expected)
+
+
 def test_bins_that_take_nothing_more_are_not_gathered(spark):
     packed = rows_of(pack_pieces(frame(spark, [(6,)] * 200, "length long"), 10, group_size=10))
     assert n_gapless_sequences(packed, 10) == 200
