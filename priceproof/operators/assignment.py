@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from priceproof.functions.text import phrase, split_words, words
 from priceproof.operators.model_calls import MESSAGE_SEPARATOR, CallPolicy, Model, batch_series, call_service, deal_out
-from priceproof.operators.relational import skew_join
+from priceproof.operators.relational import skew_join, tiled_join
+from priceproof.sources.folders import materialize
 
 # Abbreviations that specifications and file names use, and the words they stand for.
 ABBREVIATIONS = {"hfcs": ["high", "fructose", "corn", "syrup"]}
@@ -72,7 +73,7 @@ def best_named_files(series: DataFrame, files: DataFrame) -> DataFrame:
     file_words = files.select("spider", "filename", F.explode(_spelled_out(stem)).alias("word"))
     spec_words = series.select(*line, F.explode_outer(_spelled_out("extract_spec")).alias("word"))
     overlaps = (
-        spec_words.join(file_words, ["spider", "word"], "left")
+        tiled_join(materialize(spec_words), file_words, ["spider", "word"], "left")
         .groupBy(*line, "filename")
         .agg(F.count("filename").cast("int").alias("n_shared"))
     )

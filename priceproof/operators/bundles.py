@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from priceproof.functions.status import is_bundle
 from priceproof.functions.text import swap
 from priceproof.operators.graphs import shortest_paths
-from priceproof.operators.relational import skew_join
+from priceproof.operators.relational import skew_join, tiled_join
 from priceproof.sources.folders import materialize, materialize_measured
 
 _TERM = r"\A[+-] (?:[0-9]+(?:\.[0-9]+)?\*)?[A-Z]{2}[0-9]+\z"
@@ -51,7 +51,7 @@ def expand(index_meta: DataFrame) -> DataFrame:
     nested = shortest_paths(
         direct.where("component_kind = 'bundle'").selectExpr("bundle AS source", "component AS target")
     )
-    inherited = nested.join(direct.withColumnRenamed("bundle", "target"), "target").selectExpr(
+    inherited = tiled_join(nested, direct.withColumnRenamed("bundle", "target"), ["target"]).selectExpr(
         "source AS bundle", "component", "component_kind", "depth + 1 AS depth"
     )
     reached = direct.withColumn("depth", F.lit(1)).unionByName(inherited)

@@ -7,7 +7,6 @@ a key, after the listings have been reduced to the newest one per key.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceproof.functions.files import file_kind
 from priceproof.functions.prices import NO_PRICE, single_price
 from priceproof.functions.text import product_key
 from priceproof.operators import documents, listings, mailbox, pages, pdf_layout

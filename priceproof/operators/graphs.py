@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceproof.operators.relational import skew_join
+from priceproof.operators.relational import skew_join, tiled_join
 from priceproof.sources.folders import materialize_measured
 
 
@@ -22,7 +22,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             return paths
         heads = paths.where(F.col("depth") == reach).select("source", F.col("target").alias("via"))
         tails = paths.select(F.col("source").alias("via"), "target", (F.col("depth") + reach).alias("depth"))
-        longer = heads.join(tails, "via").drop("via")
+        longer = tiled_join(heads, tails, ["via"]).drop("via")
         paths = paths.unionByName(longer).groupBy("source", "target").agg(F.min("depth").alias("depth"))
         reach *= 2
 

@@ -112,12 +112,6 @@ def usable_attachments(opened: DataFrame) -> DataFrame:
     return _with_digest(files).select(*ATTACHMENT_COLUMNS, "content")
 
 
-def newest_attachments(messages: DataFrame, sources: DataFrame) -> DataFrame:
-    """``usable_attachments`` of the newest message of each source that delivers by mail."""
-    found = materialize(search(searchable(messages), sources.where("channel = 'mail'")))
-    return usable_attachments(open_found(found, messages))
-
-
 def sign_in_codes(opened: DataFrame) -> DataFrame:
     """Per source, the six-digit ``code`` in the body of its message, or empty text."""
     bodies = F.filter("parts", lambda part: (part["depth"] <= 1) & part["text"].isNotNull())

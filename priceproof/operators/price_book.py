@@ -106,7 +106,7 @@ def _sought(ready: DataFrame) -> DataFrame:
 
 def price_histories(ready: DataFrame, quotes: DataFrame, routes: DataFrame) -> DataFrame:
     """Per ready worklist row and date, the last quote with exactly its words, and whether the store has missed it."""
-    sought = materialize(_sought(ready).withColumnRenamed("probe", "listing_key"))
+    sought = _sought(ready).withColumnRenamed("probe", "listing_key")
     wanted = sought.select(*listings.LISTING).distinct()
     watched = skew_join(_scoped(quotes, routes), wanted, listings.LISTING, "left_semi")
     final = last_per_key(watched, [*listings.LISTING, "price_date"], _RECENCY, ["prices", "origin"])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from priceproof.sources.folders import materialize_measured
 
 _MAX_BROADCAST_BYTES = 64 << 20
+_TILE_ROWS = 256
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,6 +27,29 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str =
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
+def over_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out short rows that stand for much work. Going by their size, Spark would give them to one task."""
+    spark = rows.sparkSession
+    n_configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, n_configured), *keys)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join for keys with many rows on both sides.
+
+    Adaptive execution sees only the size of a join's input, not the pairs that it will make. Here
+    a key's left rows are cut into tiles, each of which meets the key's right rows in a task of its own.
+    """
+    tiles = left.groupBy(*keys).agg(F.ceil(F.count("*") / _TILE_ROWS).alias("n_tiles")).where("n_tiles > 1")
+    n_tiles = F.coalesce("n_tiles", F.lit(1))
+    placed = F.pmod(F.xxhash64(*left.columns), n_tiles), F.explode(F.sequence(F.lit(0), n_tiles - 1))
+    left, right = (
+        skew_join(side, tiles, keys, "left").withColumn("tile", tile).drop("n_tiles")
+        for side, tile in zip((left, right), placed)
+    )
+    return over_all_tasks(left, *keys, "tile").join(right.hint("merge"), [*keys, "tile"], how).drop("tile")
+
+
 def stored_for_join(
     rows: DataFrame, max_broadcast_bytes: int = _MAX_BROADCAST_BYTES, **measures: Column
 ) -> tuple[DataFrame, dict]:

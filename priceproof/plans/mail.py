@@ -83,12 +83,10 @@ def save_attachments(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def trim_sheets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cut the newest mailed workbooks down to their headers and recent prices, and store the result."""
-    inputs = Inputs(spark, data_dir)
-    files = mailbox.newest_attachments(inputs.messages, inputs.routes).where(F.col("content_type") == mailbox.XLSX_TYPE)
+    inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
+    files = newest_files(inputs, inputs.routes, output).where(F.col("content_type") == mailbox.XLSX_TYPE)
     rows = sheets.trimmed_rows(sheets.open_workbooks(files.join(inputs.routes.select("spider", "profile"), "spider")))
-    return Output(spark, output_dir).screen(
-        "trimmed_sheets", rows, sort_by=["spider", "filename", "sheet_name", "out_ix"]
-    )
+    return output.screen("trimmed_sheets", rows, sort_by=["spider", "filename", "sheet_name", "out_ix"])
 
 
 def mail_codes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

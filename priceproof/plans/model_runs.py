@@ -75,8 +75,8 @@ def _store_assignment_requests(inputs: Inputs, series: DataFrame, output: Output
     series = materialize(series.select("spider", "sic", "specification", "extract_spec"))
     by_category = assignment.choice_requests(series_of_sources(series, inputs.routes, "category"), "category", policy)
     by_file = assignment.choice_requests(series_of_sources(series, inputs.routes, "file"), "filename", policy)
-    complete = assignment.with_choices(by_category.union(by_file), inputs.table("category_rules"), mailed_files(inputs))
-    return output.screen("assignment_requests", complete)
+    rules, files = inputs.table("category_rules"), mailed_files(inputs, output)
+    return output.screen("assignment_requests", assignment.with_choices(by_category.union(by_file), rules, files))
 
 
 def _with_missing_assignments(inputs: Inputs, output: Output, model: Model, policy: CallPolicy) -> Inputs:

@@ -27,10 +27,9 @@ _BOOK_SCHEMA = "spider STRING, document STRING, listing_key STRING, price_date D
 
 
 def _channels(
-    inputs: Inputs, output: Output, attachments: Callable[[], DataFrame], history: bool = False
+    inputs: Inputs, routes: DataFrame, output: Output, attachments: Callable[[], DataFrame], history: bool = False
 ) -> dict[str, Callable[[], DataFrame]]:
-    """For each channel, the step that gives its quotes."""
-    routes = inputs.routes
+    """For each channel, the step that gives the quotes of the sources in ``routes``."""
 
     def quotes(name: str, grids: DataFrame) -> DataFrame:
         return book.grid_quotes(output.within(name).screen("grids", grids))
@@ -49,7 +48,8 @@ def _channels(
 def price_book(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Gather the newest price of every product that any source lists, watched or not, into one table."""
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir).within("price_book")
-    channels = _channels(inputs, output, lambda: newest_files(inputs, inputs.routes, output.within("mail")))
+    routes = inputs.routes
+    channels = _channels(inputs, routes, output, lambda: newest_files(inputs, routes, output.within("mail")))
     quotes = reduce(DataFrame.unionByName, concurrently(spark, *channels.values()))
     return output.save("book", book.newest_quotes(quotes), sort_by=["spider", "document"])
 
@@ -57,15 +57,16 @@ def price_book(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def series_price_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild each watched series' dated prices from all that ever landed, and mark the dates that the store missed."""
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir).within("price_history")
+    ready = output.save("worklist", inputs.ready().select(*WORK_COLUMNS, "end_date"))
+    watched = inputs.routes.join(ready.select("spider").distinct(), "spider", "left_semi")
 
     def all_attachments() -> DataFrame:
-        found = mailbox.all_matches(searchable_mail(inputs, output), inputs.routes.where("channel = 'mail'"))
+        found = mailbox.all_matches(searchable_mail(inputs, output), watched.where("channel = 'mail'"))
         return mailbox.usable_attachments(mailbox.open_found(materialize(found), inputs.messages))
 
-    channels = _channels(inputs, output, all_attachments, history=True)
+    channels = _channels(inputs, watched, output, all_attachments, history=True)
     quotes = reduce(DataFrame.unionByName, concurrently(spark, *channels.values()))
-    histories = book.price_histories(inputs.ready().select(*WORK_COLUMNS, "end_date"), quotes, inputs.routes)
-    return output.save("history", histories, sort_by=["line_no", "price_date"])
+    return output.save("history", book.price_histories(ready, quotes, watched), sort_by=["line_no", "price_date"])
 
 
 def tolerant_status_check(
@@ -106,8 +107,8 @@ def tolerant_status_check(
 
 def _readable_book(inputs: Inputs, run: Output) -> tuple[DataFrame, DataFrame]:
     """The book of the channels that can be read, and the names of the newest mailed files."""
-    mail, names = run.within("mail"), "spider STRING, filename STRING"
-    channels = _channels(inputs, run, lambda: mail.save("attachments", newest_files(inputs, inputs.routes, mail)))
+    routes, mail, names = inputs.routes, run.within("mail"), "spider STRING, filename STRING"
+    channels = _channels(inputs, routes, run, lambda: mail.save("attachments", newest_files(inputs, routes, mail)))
 
     def stored_book(name: str) -> Callable[[], DataFrame]:
         return lambda: run.within(name).save("book", book.newest_quotes(channels[name]()))

@@ -5,9 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceproof.operators import assignment, mailbox, replies, worklist
+from priceproof.operators import assignment, replies, worklist
 from priceproof.operators.relational import skew_join
 from priceproof.plans.inputs import Inputs
+from priceproof.plans.mail import newest_files
 from priceproof.sources.output import Output
 
 _log = logging.getLogger(__name__)
@@ -68,19 +69,19 @@ def assign_categories(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
-def mailed_files(inputs: Inputs) -> DataFrame:
+def mailed_files(inputs: Inputs, output: Output) -> DataFrame:
     """The names of the newest attachments of the sources whose series are spread over several files."""
-    attachments = mailbox.newest_attachments(inputs.messages, inputs.routes.where("unit_by = 'file'"))
+    attachments = newest_files(inputs, inputs.routes.where("unit_by = 'file'"), output.within("mailed_files"))
     return attachments.select("spider", "filename")
 
 
 def assign_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Attach to each series the mailed file that the model last chose for it, and tell whether that arrived."""
-    inputs = Inputs(spark, data_dir)
-    Output(spark, output_dir).quarantine("filename_replies", replies.unreadable_replies(inputs.replies, "filename"))
+    inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
+    output.quarantine("filename_replies", replies.unreadable_replies(inputs.replies, "filename"))
     series = worklist.series_of_sources(inputs.catalog(with_specs=False), inputs.routes, "file")
     assigned = worklist.with_assignment(series, replies.assignments(inputs.replies, ("filename",)), "filename")
-    present = mailed_files(inputs).withColumn("is_present", F.lit(True))
+    present = mailed_files(inputs, output).withColumn("is_present", F.lit(True))
     checked = skew_join(assigned, present, ["spider", "filename"], "left").fillna({"is_present": False})
     return checked.select("line_no", "sic", "spider", "filename", "reply_id", "is_present")
 
@@ -92,8 +93,8 @@ def categorize_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return assignment.categorize(series, inputs.table("category_rules"))
 
 
-def match_files_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_files_by_name(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Choose for each series the mailed file whose name fits its specification best, without a model."""
     inputs = Inputs(spark, data_dir)
     series = worklist.series_of_sources(inputs.catalog(), inputs.routes, "file")
-    return assignment.best_named_files(series, mailed_files(inputs))
+    return assignment.best_named_files(series, mailed_files(inputs, Output(spark, output_dir)))
