@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from priceproof.llm.zip_ranges import STORED, file_system, members, open_range
-from priceproof.operators.relational import computed_once, skew_join
+from priceproof.operators.relational import computed_once, over_all_tasks, skew_join
 from priceproof.sources.folders import materialize
 
 _MEMBER_SCHEMA = "package string, name string, method int, offset long, size long, reason string"
@@ -53,7 +53,7 @@ def package_members(packages: DataFrame) -> DataFrame:
     def list_members(file: pa.NativeFile, _: dict) -> Iterator[dict]:
         return (member._asdict() for member in members(file))
 
-    distinct = _spread(packages.select("package").where("package IS NOT NULL"), "package").distinct()
+    distinct = over_all_tasks(packages.select("package").where("package IS NOT NULL"), "package").distinct()
     return _from_packages(distinct, list_members, _MEMBER_SCHEMA)
 
 
@@ -63,13 +63,14 @@ def record_places(listed: DataFrame) -> DataFrame:
     An index entry gives a row of its member's columns with ``url``, ``record_offset`` and ``record_size``.
     A member gives one row without them, which stands for all its records, if no index covers it, if an
     index of its package is damaged, or if the ZIP file compresses it, since then it has no byte ranges.
+    A file that an index names but the package lacks gives a row with a ``reason``.
     """
 
     def index_lines(file: pa.NativeFile, index: dict) -> Iterator[dict]:
         return ({"line": line.decode("utf-8", "replace")} for line in _open_member(file, index))
 
     listed, name = materialize(listed), F.col("name")
-    indexes = _spread(listed.where(name.rlike(r"(?i)\.cdxj?(\.gz)?$")), "package", "name")
+    indexes = over_all_tasks(listed.where(name.rlike(r"(?i)\.cdxj?(\.gz)?$")), "package", "name")
     lines = _from_packages(indexes, index_lines, _LINE_SCHEMA).where(r"line IS NULL OR line RLIKE '^[^!\\s]'")
     fields = "url string, filename string, offset string, length string"
     entries = lines.select("package", computed_once(entry=F.from_json(F.regexp_extract("line", r" (\{.*)", 1), fields)))
@@ -84,15 +85,16 @@ def record_places(listed: DataFrame) -> DataFrame:
 
     is_sound = F.expr("coalesce(filename IS NOT NULL AND record_offset >= 0 AND record_size > 0, false)")
     warcs = listed.where(name.rlike(r"(?i)\.warc(\.gz)?$") | F.col("reason").isNotNull())
-    indexed = (
-        warcs.where(F.col("method") == STORED)
-        .withColumn("filename", F.regexp_replace(name, "^archive/", ""))
-        .join(entries.select("package", "filename").distinct(), ["package", "filename"], "semi")
-        .join(entries.where(~is_sound).select("package").distinct(), "package", "anti")
-    )
+    warcs, file = warcs.withColumn("filename", F.regexp_replace(name, "^archive/", "")), ["package", "filename"]
+    named = entries.where(is_sound).select(file).distinct()
+    distrusted = entries.where(~is_sound).select("package").distinct()
+    indexed = warcs.where(F.col("method") == STORED).join(named, file, "semi").join(distrusted, "package", "anti")
     indexed = materialize(indexed)
-    located = skew_join(entries, indexed, ["package", "filename"]).drop("filename")
-    return located.unionByName(warcs.join(indexed, ["package", "offset"], "anti"), allowMissingColumns=True)
+    lost = named.join(warcs, file, "anti").selectExpr("*", "filename AS name", "'indexed file is missing' AS reason")
+    places = skew_join(entries, indexed, file)
+    for more in (warcs.join(indexed, ["package", "offset"], "anti"), lost):
+        places = places.unionByName(more, allowMissingColumns=True)
+    return places.drop("filename")
 
 
 def read_records(places: DataFrame, range_bytes: int = 4 << 20) -> DataFrame:
@@ -116,13 +118,14 @@ def read_records(places: DataFrame, range_bytes: int = 4 << 20) -> DataFrame:
 
     start = F.col("record_offset")
     byte_range = F.when(start.isNotNull(), F.struct(start.alias("start"), F.col("record_size").alias("size")))
-    stretches = _spread(places.withColumn("stretch", F.floor(start / range_bytes)), "package", "offset", "stretch")
+    stretches = places.withColumn("stretch", F.floor(start / range_bytes))
+    stretches = over_all_tasks(stretches, "package", "offset", "stretch")
     reads = stretches.groupBy("package", "name", "method", "offset", "size", "reason", "stretch")
     return _from_packages(reads.agg(F.sort_array(F.collect_set(byte_range)).alias("ranges")), read, _RECORD_SCHEMA)
 
 
 def read_packages(packages: DataFrame) -> DataFrame:
-    """All records of the ``packages`` (``package``, a URI).
+    """The records of the ``packages`` (``package``, a URI): those that their indexes list, or else all.
 
     A repeated package is read once, a null one not at all, and other columns are ignored. An empty,
     missing or damaged package gives a row with a ``reason``. No rows give no rows.
@@ -140,13 +143,6 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return joined.withColumn("original", F.when(F.col("record_type") == "revisit", F.col("original"))).drop("wanted_id")
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """A short row here stands for much reading, so the number of tasks is fixed and not left to the rows' size."""
-    spark = rows.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(n_tasks, *keys)
-
-
 def _from_packages(rows: DataFrame, read: Callable[[pa.NativeFile, dict], Iterator[dict]], schema: str) -> DataFrame:
     """Open each row's ``package`` and give the rows that ``read`` finds there, filled up from the row itself."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

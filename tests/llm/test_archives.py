@@ -102,14 +102,15 @@ def test_foreign_and_damaged_packages(spark, tmp_path):
     package(tmp_path / "no_index.wacz", packed("c", "d"), index=None)
     package(tmp_path / "bad_index.wacz", packed("e", "f"), index=lambda data: gzip.compress(data)[:-12])
     package(tmp_path / "deflated.zip", {"g": record("g", b"g")}, "a.warc", zipfile.ZIP_DEFLATED)
+    package(tmp_path / "renamed.wacz", packed("h"), index=lambda data: data.replace(b"a.warc", b"b.warc"))
     (tmp_path / "cut.wacz").write_bytes((tmp_path / "indexed.wacz").read_bytes()[:-30])
     extra = frame(spark, [(None,), (f"file:{tmp_path}/indexed.wacz",), (f"{tmp_path}/gone",)], "package string")
 
     places = record_places(package_members(list_packages(spark, str(tmp_path)).union(extra)))
     records = rows_of(read_records(places, range_bytes=100))
-    assert sorted(row["payload"] for row in records if not row["reason"]) == [bytes([each]) for each in b"abcdefg"]
+    assert sorted(row["payload"] for row in records if not row["reason"]) == [bytes([each]) for each in b"abcdefgh"]
     failed = sorted(row["package"].rpartition("/")[2] for row in records if row["reason"])
-    assert failed == ["cut.wacz", "gone", "indexed.wacz", "indexed.wacz"]
+    assert failed == ["cut.wacz", "gone", "indexed.wacz", "indexed.wacz", "renamed.wacz"]
     assert_same_rows(read_records(places.where("url = 'b'")).select("payload", "reason"), [(b"b", None)])
 
 
