@@ -138,7 +138,7 @@ def _read_tree(html: str) -> tuple[list[_Block], list[_Paragraph]]:
             continue
         outer.append((block, is_unread, in_link))
         attributes = parse_attributes(data) if data else {}
-        words = _name_words(attributes)
+        words = _name_words(tag, attributes)
         in_link |= tag == "a" and "href" in attributes
         is_unread |= (tag in _UNREAD and not data.endswith("/")) or _is_hidden(attributes)
         if tag in _BLOCKS:
@@ -152,8 +152,11 @@ def _read_tree(html: str) -> tuple[list[_Block], list[_Paragraph]]:
     return blocks, paragraphs
 
 
-def _name_words(attributes: dict[str, str]) -> set[str]:
-    names = " ".join([attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes])
+def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    # The longer ids of sections are made from their headings, such as "search-and-replace".
+    is_slug = tag == "section" and attributes.get("id", "").count("-") > 1
+    naming = ("class", "role", "itemprop") if is_slug else ("class", "id", "role", "itemprop")
+    names = " ".join([attributes[name] for name in naming if name in attributes])
     return set(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names)))) if names else set()
 
 

@@ -30,6 +30,7 @@ LAYOUTS = {
         <div class="adSlot">Buy</div><p class="cookie-notice">We use cookies<p>{SECOND}<span class="ad">Buy</span></p>
         {LINKS}<form>Join us<input></form><p hidden>Later</p><p>{THIRD}</p><script>x = "</p>"</script>
         <section class="comments"><article>{CHATTER}</article></section></article></main>""",
+    "id from a heading": f'<main><section id="the-menu-of-wheat">{BODY}</section></main>',
     "form around all": f'<form id="page"><div>{LINKS}</div><div>{BODY}</div></form>',
     "misleading wrapper": f'<body class="menu-open"><div class="sidebar-layout"><main>{BODY}</main></div>',
 }
