@@ -19,6 +19,9 @@ _TURN = ["conv_id", "turn", "digest"]
 _IN_ORDER = SlicedWindow(["conv_id"], ["turn", "digest"])
 # A conversation is hashed in slices of 2 ** _SLICE_BITS turn numbers, side by side.
 _SLICE_BITS = 10
+# A prefix hash is several sums of signed values, short enough for any number of turns to add up in 64 bits.
+_LANES = ("lane_0", "lane_1", "lane_2")
+_LANE_BITS = 36
 
 
 class ChatTemplate(NamedTuple):
@@ -76,31 +79,27 @@ def _turns(log: DataFrame) -> DataFrame:
 
 
 def _rolling_prefixes(turns: DataFrame) -> DataFrame:
-    """Per turn, its ``position`` and the hash of the ``prefix`` before it.
+    """Per turn, its ``position`` and, in the ``_LANES``, the hash of the turns before it.
 
     The hash of some turns is the sum of their ``_links``. It rolls on by one addition, and slices of
     a conversation can be summed apart.
     """
     narrow = turns.select(*_TURN, F.shiftright("turn", _SLICE_BITS).alias("slice_no"))
     placed = _IN_ORDER.sum_before(narrow.repartition("conv_id", "slice_no").distinct(), position=F.lit(1))
-    links = _links()
-    return _IN_ORDER.sum_before(placed, **links).select(*_TURN, "position", _hash_of(*map(F.col, links)))
+    return _IN_ORDER.sum_before(placed, **_links()).select(*_TURN, "position", *_LANES)
 
 
 def _links() -> dict[str, Column]:
-    """Two independent hashes of a turn at its position."""
-    return {f"lane_{seed}": F.xxhash64(F.lit(seed), "position", "digest").cast("decimal(19)") for seed in range(2)}
-
-
-def _hash_of(*sums: Column) -> Column:
-    return F.array(*(total.cast("decimal(38)") for total in sums)).alias("prefix")
+    """An independent hash per lane of a turn at its position."""
+    return {lane: F.shiftright(F.xxhash64(F.lit(lane), "position", "digest"), 64 - _LANE_BITS) for lane in _LANES}
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
-    whole = prefixes.groupBy("conv_id").agg(F.count("*").alias("n_turns"), _hash_of(*map(F.sum, _links().values())))
-    distinct = whole.groupBy("n_turns", "prefix").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    continued = prefixes.where("position > 0").selectExpr("position AS n_turns", "prefix").distinct()
-    return distinct.join(continued, ["n_turns", "prefix"], "anti").drop("prefix")
+    sums = (F.sum(link).alias(lane) for lane, link in _links().items())
+    whole = prefixes.groupBy("conv_id").agg(F.count("*").alias("n_turns"), *sums)
+    distinct = whole.groupBy("n_turns", *_LANES).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    continued = prefixes.where("position > 0").selectExpr("position AS n_turns", *_LANES).distinct()
+    return distinct.join(continued, ["n_turns", *_LANES], "anti").drop(*_LANES)
 
 
 def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
