@@ -39,8 +39,11 @@ def token_pieces(
     A null or empty text is the one id ``end_id``. Repeated rows and null ids give pieces like all
     others, further columns are ignored, and no rows give no rows.
     """
+    definition = Path(tokenizer_file).read_text("utf-8")
+    if by_word and not _Encoder(definition).drops_white_space():
+        raise ValueError(f"{tokenizer_file} encodes white space, so it cannot be applied word by word.")
     # A Python worker keeps a broadcast value between tasks, and with it the encoder and the words that it knows.
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
@@ -75,6 +78,9 @@ class _Encoder:
         self._mark = min((token.content for token in added), default=" \0 ")
         self._known_words, self._known_ids = pa.array([], pa.string()), self.each([])
 
+    def drops_white_space(self) -> bool:
+        return np.array_equal(self._ids(" one  two\n"), np.concatenate([self._ids("one"), self._ids("two")]))
+
     def each(self, texts: pa.Array) -> pa.ListArray:
         return pa.array([self._ids(text.as_py()) for text in texts], pa.list_(pa.uint32()))
 

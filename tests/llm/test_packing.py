@@ -98,6 +98,11 @@ def test_sequences_hold_the_ids_of_their_pieces(spark):
     assert_same_rows(join_sequences(packed).drop("sequence_id"), [(b"aaabb", [3, 2])] * 2 + [(b"ccccc", [5])])
 
 
+def test_a_tokenizer_that_keeps_white_space_is_not_applied_by_word(spark):
+    with pytest.raises(ValueError, match="encodes white space"):
+        token_pieces(frame(spark, []), vocabulary_file(BYTES), 8, 1, by_word=True)
+
+
 def test_null_oversized_and_missing_pieces(spark):
     assert n_gapless_sequences(rows_of(pack_pieces(frame(spark, [(None,), (0,), (4,)], "length long"), 5)), 5) == 1
     with pytest.raises(ValueError, match="does not fit"):
