@@ -64,7 +64,7 @@ def layout_elements(decoded: DataFrame, file: Sequence[str]) -> DataFrame:
 def _lines(decoded: DataFrame, file: Sequence[str]) -> DataFrame:
     """Per line, its font ``size``, its ``text``, and its ``cells`` with their left and estimated right edge.
 
-    ``body_size`` is the size in which most of the file is set.
+    ``body_size`` is the size in which most of the file's cells are set.
     """
     runs = decoded.select(*file, F.posexplode("runs").alias("run_ix", "run"))
     cells = (
@@ -79,10 +79,11 @@ def _lines(decoded: DataFrame, file: Sequence[str]) -> DataFrame:
     lines = cells.groupBy(*file, "page_no", "baseline").agg(
         F.sort_array(F.collect_list(cell)).alias("cells"), F.max("size").alias("size")
     )
-    n_characters = F.sum(F.length("text")).over(Window.partitionBy(*file, "size"))
+    of_size = Window.partitionBy(*file, "size")
+    n_cells, n_characters = (F.sum(count).over(of_size) for count in (F.array_size("cells"), F.length("text")))
     return (
         lines.withColumn("text", F.array_join("cells.text", " "))
-        .withColumn("use_of_size", F.struct(n_characters, -F.col("size")))
+        .withColumn("use_of_size", F.struct(n_cells, n_characters, -F.col("size")))
         .withColumn("body_size", F.max_by("size", "use_of_size").over(Window.partitionBy(*file)))
     )
 

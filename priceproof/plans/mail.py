@@ -1,5 +1,7 @@
 """Jobs on the subscriber's mailbox."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +33,12 @@ def parse_mail(
 def searchable_mail(inputs: Inputs, output: Output) -> DataFrame:
     """``mailbox.searchable`` for all messages.
 
-    An output folder keeps it as ``mail_words``, so that its jobs and later runs parse only new messages.
+    An output folder keeps it below ``mail_words``, per data folder, so that later jobs parse only new messages.
     """
     if not output.lasting_root:
         return mailbox.searchable(inputs.messages)
-    kept, ids = output.lasting_root / "mail_words", inputs.table("mail_messages").select("message_id")
+    kept = output.lasting_root / "mail_words" / f"mailbox={hashlib.sha256(str(inputs.data_dir).encode()).hexdigest()}"
+    ids = inputs.table("mail_messages").select("message_id")
     reader, new = inputs.spark.read.schema(mailbox.SEARCHABLE_SCHEMA), inputs.messages
     if kept.exists():
         new = fetch_by_id(ids.join(reader.parquet(kept.path), "message_id", "left_anti"), new, "message_id")

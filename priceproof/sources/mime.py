@@ -83,7 +83,7 @@ def _parse_searchable(raw: bytes | None) -> dict:
 
 
 def _open(raw: bytes | None) -> _Part:
-    if raw is None:
+    if not raw:
         raise ValueError("no content")
     message = email.message_from_bytes(raw, _Part, policy=_PlainHeaders())
     if "From" not in message:

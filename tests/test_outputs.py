@@ -172,8 +172,8 @@ def test_a_damaged_table_is_named_and_the_other_channels_go_on(spark, data, tmp_
 def test_mail_jobs_save_workbooks_trimmed_and_parse_each_message_once(spark, data, tmp_path):
     rows = [["Date", "Rib"], *([f"3/{day}/2025", day] for day in range(1, 29))]
     newer = {"message_id": 9, "raw": message("post", attachments=[("long.xlsx", workbook({"Cuts": rows}))])}
-    later = write_tables(tmp_path / "later", like=data, mail_messages=[*data.rows("mail_messages"), newer])
-    JOBS["mail_prices"](spark, data.path, str(tmp_path))
+    JOBS["mail_prices"](spark, write_tables(tmp_path / "data", like=data).path, str(tmp_path))
+    later = write_tables(tmp_path / "data", like=data, mail_messages=[*data.rows("mail_messages"), newer])
     assert_same_rows(JOBS["mail_prices"](spark, later.path, str(tmp_path)).select("prices"), [([28.0],)])
     (saved,) = rows_of(spark.read.parquet(str(tmp_path / "mail/attachments/state=accepted")))
     assert "content" not in saved and saved["filename"] == "long.xlsx"
