@@ -48,11 +48,12 @@ def token_pieces(
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
             shared.value["encoder"] = _Encoder(shared.value["definition"])
-        encoder = shared.value["encoder"]
+        encode = shared.value["encoder"].by_word if by_word else shared.value["encoder"].each
         for batch in batches:
             for block in _blocks(batch):
-                ids = encoder.by_word(block["text"]) if by_word else encoder.each(block["text"])
-                yield _cut(block["doc_id"], ids, max_tokens, end_id)
+                yield _cut(block["doc_id"], encode(block["text"]), max_tokens, end_id)
+                # Arrow would keep a block's working memory for as long as the worker lives.
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     columns = [texts.dtypes[0], *_PIECE_COLUMNS.items()]
