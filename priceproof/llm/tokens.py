@@ -15,7 +15,7 @@ _ID_TYPE = np.dtype("<u4")
 _PIECE_COLUMNS = {"piece": "int", "start": "long", "length": "long", "ids": "binary"}
 
 # So much text is tokenized together, and a worker remembers the ids of about so many bytes of words.
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 8 << 20
 _MAX_KNOWN_BYTES = 16 << 20
 _WORDS_PER_CALL = 512
 
@@ -93,14 +93,17 @@ class _Encoder:
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. Frequent ones turn up early, so the first to be met are those worth keeping."""
-        places = pc.index_in(words, self._known_words)
-        new = words.filter(places.is_null())
+        # The lookup hashes its second argument, which therefore is the smaller one.
+        met_again = pc.index_in(self._known_words, words)
+        places = np.full(len(words), -1)
+        places[met_again.drop_null().to_numpy()] = np.flatnonzero(met_again.is_valid())
+        new = words.filter(places < 0)
         calls = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
         ids = pa.concat_arrays([self._known_ids, *map(self._together, calls)])
-        new_places = np.arange(len(self._known_words), len(ids), dtype=np.int32)
+        places[places < 0] = np.arange(len(self._known_words), len(ids))
         if self._known_words.nbytes < _MAX_KNOWN_BYTES:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
-        return ids.take(pc.replace_with_mask(places, places.is_null(), new_places))
+        return ids.take(places)
 
     def _together(self, words: pa.Array) -> pa.ListArray:
         """One call for many words, with a mark after each, unless the mark turns out to be ambiguous."""
