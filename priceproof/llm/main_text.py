@@ -6,13 +6,14 @@ best container is the article, together with those of its siblings that continue
 """
 
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceproof.functions.python_values import per_value
-from priceproof.sources.html import OPEN, TEXT, page_events, parse_attributes
+from priceproof.sources.html import CLOSE, OPEN, TEXT, Event, page_events, parse_attributes
 
 # HTML elements by the part that they play. All others run on inside a block.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
@@ -22,6 +23,16 @@ _FURNITURE = frozenset("nav menu header footer aside form dialog".split())
 _SMALL_BLOCKS = frozenset("li dt dd tr th caption figcaption address details summary fieldset legend hr".split())
 _BLOCKS = _PROSE | _CONTAINERS | _FURNITURE | _SMALL_BLOCKS
 _UNREAD = frozenset("title noscript template iframe object svg canvas audio video button select textarea".split())
+# Elements that need no end tag, and the start tags that end them.
+_ENDED_BY = {
+    "p": _BLOCKS,
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+    "tr": {"tr"},
+}
 
 # Words in a class, id or role that mark adverts, other page furniture, and the article.
 _ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo".split())
@@ -31,9 +42,26 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     notice cookie cookies consent gdpr alert popup modal dialog newsletter subscribe signup login search
     comment comments reply replies disqus""".split()
 )
-_ARTICLE_WORDS = frozenset("article content entry main post story body text".split())
-# Classes such as has-sidebar or tag-social describe the page and not the element.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+# Those that also count inside a block, where "comment" may just as well colour a line of code.
+_INLINE_FURNITURE_WORDS = _ADVERT_WORDS | {"share", "sharing"}
+# Those that mean readers' remarks beside an article, but one of its chapters inside it.
+_REMARK_WORDS = frozenset("discussion responses respond reactions feedback".split())
+_STORY_WORDS = frozenset("article entry post story".split())
+_ARTICLE_WORDS = _STORY_WORDS | frozenset("content main body text".split())
+# A furniture word may be written as one with its place or its shape, as in rightsidebar or commentlist.
+_FURNITURE_NAME = re.compile(
+    "(?:main|site|page|top|bottom|left|right|side|user|reader)?"
+    f"(?:{'|'.join(sorted(_FURNITURE_WORDS))})"
+    "(?:list|box|bar|area|form|section|wrap|wrapper|links|slot|unit)?"
+)
+# Headings that open a box of comments or of pointers to other pages.
+_FURNITURE_HEADING = re.compile(
+    r"""(?ix) (?:(?:\d+|no|reader|user)\s)? (?:comments?|kommentare|commentaires|comentarios) (?:\s\(\d+\))? :?
+            | \d+\s(?:responses?|replies|reply) | (?:leave|add|post)\sa\s(?:comment|reply)
+            | related\s(?:articles|posts|stories) | read\s(?:more|next)"""
+)
+# Classes such as has-sidebar, tag-social or comments-open describe the page and not the element.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]\S*|\S*[-_](?:open|closed|enabled)(?!\S))")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 _COMMA = re.compile("[,،、，]")
@@ -48,14 +76,19 @@ _SIBLING_SHARE, _MIN_SIBLING_POINTS = 0.2, 10
 
 @dataclass(eq=False, slots=True)
 class _Block:
-    """A block element. The counts cover what is inside it, except furniture."""
+    """A block element. The counts cover what is inside it, except furniture.
+
+    In an article's own header, ``headings_to`` is the block around that header, which gets its headings.
+    """
 
     tag: str
     parent: "_Block | None" = None
     style: str = ""
     is_furniture: bool = False
-    is_header: bool = False
     is_named_article: bool = False
+    in_article: bool = False
+    headings_to: "_Block | None" = None
+    first_paragraph: int = 0
     has_blocks: bool = False
     is_out: bool = False
     n_chars: int = 0
@@ -120,11 +153,13 @@ def _read_tree(html: str) -> tuple[list[_Block], list[_Paragraph]]:
 
     def end_paragraph() -> None:
         if text := " ".join("".join(pieces).split()):
+            if block.tag in _HEADINGS and block.parent.first_paragraph == len(paragraphs):
+                block.parent.is_furniture |= _announces_furniture(block, text)
             paragraphs.append((block, text, links.copy()))
         pieces.clear()
         links.clear()
 
-    for kind, tag, data in page_events(html.removeprefix("\ufeff")):
+    for kind, tag, data in _with_implied_ends(page_events(html.removeprefix("\ufeff"))):
         if kind == TEXT:
             if not is_unread:
                 pieces.append(data)
@@ -142,19 +177,38 @@ def _read_tree(html: str) -> tuple[list[_Block], list[_Paragraph]]:
         in_link |= tag == "a" and "href" in attributes
         is_unread |= (tag in _UNREAD and not data.endswith("/")) or _is_hidden(attributes)
         if tag in _BLOCKS:
-            block = _open_block(tag, block, attributes.get("class", ""), words)
+            block = _open_block(tag, block, attributes, words)
+            block.first_paragraph = len(paragraphs)
             blocks.append(block)
         elif tag == "br":
             pieces.append(" ")
         else:
-            is_unread |= not words.isdisjoint(_ADVERT_WORDS)
+            is_unread |= not words.isdisjoint(_INLINE_FURNITURE_WORDS)
     end_paragraph()
     return blocks, paragraphs
 
 
+def _with_implied_ends(events: Iterable[Event]) -> Iterator[Event]:
+    """Close an element without an end tag where browsers do, so that what follows does not share its fate."""
+    # Per open element: its depth among the given events, its tag and that of the block that it runs on in.
+    depth, elements = 0, [(0, "", "")]
+    for kind, tag, data in events:
+        if kind == OPEN:
+            while tag in _ENDED_BY.get(elements[-1][2], ()):
+                yield CLOSE, elements.pop()[1], ""
+            depth += 1
+            elements.append((depth, tag, tag if tag in _BLOCKS or tag in _UNREAD else elements[-1][2]))
+        elif kind == CLOSE:
+            depth -= 1
+            if elements[-1][0] <= depth:
+                continue
+            elements.pop()
+        yield kind, tag, data
+
+
 def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
-    # The longer ids of sections are made from their headings, such as "search-and-replace".
-    is_slug = tag == "section" and attributes.get("id", "").count("-") > 1
+    # The ids of headings, and the longer ones of sections, are made from the text, such as "search-and-replace".
+    is_slug = tag in _HEADINGS or (tag == "section" and attributes.get("id", "").count("-") > 1)
     naming = ("class", "role", "itemprop") if is_slug else ("class", "id", "role", "itemprop")
     names = " ".join([attributes[name] for name in naming if name in attributes])
     return set(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names)))) if names else set()
@@ -164,18 +218,36 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or ("style" in attributes and bool(_HIDING_STYLE.search(attributes["style"])))
 
 
-def _open_block(tag: str, parent: _Block, style: str, words: set[str]) -> _Block:
-    if parent.tag == "p" or (parent.tag == tag and tag in ("li", "td")):
-        # These elements need no end tag.
-        parent = parent.parent
-    if tag in _HEADINGS and parent.is_header and parent.parent.tag == "article":
-        parent = parent.parent
+def _open_block(tag: str, parent: _Block, attributes: dict[str, str], words: set[str]) -> _Block:
+    if tag in _HEADINGS:
+        parent = parent.headings_to or parent
     parent.has_blocks = True
-    if tag in ("html", "body") or tag in _HEADINGS:
-        return _Block(tag, parent)
-    is_furniture = tag in _FURNITURE or (tag != "main" and not words.isdisjoint(_FURNITURE_WORDS))
-    is_named_article = tag in ("article", "main") or (tag in _CONTAINERS and not words.isdisjoint(_ARTICLE_WORDS))
-    return _Block(tag, parent, style, is_furniture, tag == "header" or "header" in words, is_named_article)
+    block = _Block(tag, parent, in_article=parent.in_article or tag == "article")
+    if tag in _HEADINGS:
+        block.is_furniture = not words.isdisjoint(_ADVERT_WORDS)
+    elif tag not in ("html", "body"):
+        block.style = attributes.get("class", "")
+        block.is_furniture = _is_furniture(block, words) or attributes.get("aria-hidden") == "true"
+        block.is_named_article = tag in ("article", "main") or (tag in _CONTAINERS and bool(words & _ARTICLE_WORDS))
+        if not block.is_furniture:
+            block.headings_to = parent.headings_to
+        elif "header" in {tag, *words} and (parent.tag in ("article", "main") or words & _STORY_WORDS):
+            block.headings_to = parent.headings_to or parent
+    return block
+
+
+def _is_furniture(block: _Block, words: set[str]) -> bool:
+    if block.tag in _FURNITURE:
+        return True
+    if block.tag == "main" or (block.tag in ("tr", "th") and words == {"header"}):
+        return False
+    may_be_chapter = block.in_article or block.tag == "section"
+    return any(map(_FURNITURE_NAME.fullmatch, words)) or not (may_be_chapter or words.isdisjoint(_REMARK_WORDS))
+
+
+def _announces_furniture(heading: _Block, text: str) -> bool:
+    opens_box = heading.tag != "h1" and heading.parent.tag not in ("html", "body", "main", "article")
+    return opens_box and bool(_FURNITURE_HEADING.fullmatch(text))
 
 
 def _score(blocks: list[_Block], paragraphs: list[_Paragraph]) -> None:

@@ -1,3 +1,5 @@
+"""All pages here, with their adverts and comments, are made up for the tests."""
+
 import html
 import re
 
@@ -14,7 +16,8 @@ from tests.support import assert_same_rows
 FIRST = "The harvest came early, the barns were full, and prices fell for the third week in a row at inland markets."
 SECOND = "Millers bought little, traders waited, and only the export desks, short of cargo, bid for prompt wheat."
 THIRD = "By Friday, with rain on the way, the mood had turned again."
-BODY = f"<h1>Wheat</h1><p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
+TEXT = f"<p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
+BODY = f"<h1>Wheat</h1>{TEXT}"
 CHATTER = "<p>" + "I disagree, strongly, with all of this, and here is why. " * 20 + "</p>"
 LINKS = "<ul>" + '<li><a href="/">A section of the site, with a long name</a>' * 30 + "</ul>"
 
@@ -33,6 +36,22 @@ LAYOUTS = {
     "id from a heading": f'<main><section id="the-menu-of-wheat">{BODY}</section></main>',
     "form around all": f'<form id="page"><div>{LINKS}</div><div>{BODY}</div></form>',
     "misleading wrapper": f'<body class="menu-open"><div class="sidebar-layout"><main>{BODY}</main></div>',
+    "comments by heading": f"<div><div>{BODY}</div><div><h3>2 Comments</h3><div>{CHATTER}</div>{CHATTER}</div></div>",
+    "reply box by heading": f"<article>{BODY}<section><h2>Leave a reply</h2>{CHATTER}</section></article>",
+    "pointers by heading": f"<article>{BODY}<div><h3>Read more</h3><p><a href=/a>Barley</a> is dear</div></article>",
+    "remarks beside": f'<div class="post">{BODY}</div><div class="discussion">{CHATTER}</div>',
+    "names in one word": f"<div>{BODY}</div><ol class=commentlist><li>{CHATTER}</ol><div id=rightsidebar>{CHATTER}",
+    "not read out": f'<article>{BODY}<div aria-hidden="true">Close</div><span class="share">Share</span></article>',
+    "behind a dialog": f'<div aria-hidden="true"><main>{BODY}</main></div><dialog>{CHATTER}</dialog>',
+    "header in main": f"<header><h1>Site</h1></header><main><header><h1>Wheat</h1></header>{TEXT}</main>",
+    "header of an entry": f"<div><div class=entry-header><h1>Wheat</h1>By staff</div><div class=text>{TEXT}</div>",
+    "header in layers": f"<article><header><div><h1>Wheat</h1></div><nav><h2>Jump</h2></nav></header>{TEXT}</article>",
+    "header of the site": f"<div class=content><div class=main-header><h1>Site</h1></div>{BODY}</div>",
+    "header row": f"<article><table><tr class=header><th>Wheat</th></tr></table>{TEXT}</article>",
+    "heading of an advert": f'<article><h1 id="ad">Wheat</h1><h4 class="ad-label">Advertisement</h4>{TEXT}</article>',
+    "open items": f"<article><h1>Wheat</h1><ul><li>{FIRST}<li class=ad><p>Buy<li>{SECOND}</ul><p hidden>x<p>{THIRD}",
+    "open terms": f"<article><h1>Wheat</h1><dl><dt class=ad>Buy<dd>{FIRST}<dt>{SECOND}<dd>{THIRD}</dl></article>",
+    "open rows": f"<article><h1>Wheat</h1><table><tr class=ad><td>Buy<tr><td>{FIRST}<th>{SECOND}<tr><td>{THIRD}",
 }
 
 
@@ -57,6 +76,12 @@ def test_nothing_of_the_article_is_dropped_or_altered():
     assert article_paragraphs(page) == ["Ok", "unbroken <p>é&amp; next line", "One link", "x", "y", "1", "2", "Ok"]
 
 
+def test_what_only_sounds_like_furniture_stays():
+    page = """<article class="post comments-open"><h1>Comments</h1><div id="discussion"><p>Yields rose</p>
+        <h2>No comment</h2><pre>x <span class="comment"># one</span></pre></div><p class="commentary">So</article>"""
+    assert article_paragraphs(page) == ["Comments", "Yields rose", "No comment", "x # one", "So"]
+
+
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(st.sampled_from(re.findall("<[^>]*>|[^<]+", "".join(LAYOUTS.values()).replace(LINKS, "<li><a href>")))))
 def test_any_jumble_of_markup_is_read(tokens):
