@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from priceproof.llm.batches import in_blocks
+
 _ID_TYPE = np.dtype("<u4")
 _PIECE_COLUMNS = {"piece": "int", "start": "long", "length": "long", "ids": "binary"}
 
 # So much text is tokenized together, and a worker remembers the ids of about so many bytes of words.
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 2 << 20
 _MAX_KNOWN_BYTES = 16 << 20
 _WORDS_PER_CALL = 512
 
@@ -50,22 +52,14 @@ def token_pieces(
             shared.value["encoder"] = _Encoder(shared.value["definition"])
         encode = shared.value["encoder"].by_word if by_word else shared.value["encoder"].each
         for batch in batches:
-            for block in _blocks(batch):
+            for block in in_blocks(batch, pc.binary_length(batch["text"]), _BLOCK_BYTES):
                 yield _cut(block["doc_id"], encode(block["text"]), max_tokens, end_id)
-                # Arrow would keep a block's working memory for as long as the worker lives.
-                pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     columns = [texts.dtypes[0], *_PIECE_COLUMNS.items()]
     return texts.mapInArrow(tokenize, ", ".join(f"{name} {kind}" for name, kind in columns))
 
 
-def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    block_of_row = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _BLOCK_BYTES
-    _, firsts, sizes = np.unique(block_of_row, return_index=True, return_counts=True)
-    return map(batch.slice, firsts, sizes)
-
-
 class _Encoder:
     """Turns an array of texts into an array of lists of ids."""
 
@@ -77,7 +71,8 @@ class _Encoder:
         # Added tokens are found before any other work is done, which makes one the cheapest mark between words.
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._mark = min((token.content for token in added), default=" \0 ")
-        self._known_words, self._known_ids = pa.array([], pa.string()), self.each([])
+        # A table grows by chunks, so what it already holds is never copied.
+        self._known = pa.table({"word": pa.array([], pa.string()), "ids": self.each([])})
 
     def drops_white_space(self) -> bool:
         return np.array_equal(self._ids(" one  two\n"), np.concatenate([self._ids("one"), self._ids("two")]))
@@ -94,16 +89,17 @@ class _Encoder:
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. Frequent ones turn up early, so the first to be met are those worth keeping."""
         # The lookup hashes its second argument, which therefore is the smaller one.
-        met_again = pc.index_in(self._known_words, words)
+        met_again = pc.index_in(self._known["word"], words)
+        recalled = self._known["ids"].filter(met_again.is_valid())
         places = np.full(len(words), -1)
-        places[met_again.drop_null().to_numpy()] = np.flatnonzero(met_again.is_valid())
+        places[met_again.drop_null().to_numpy()] = np.arange(len(recalled))
         new = words.filter(places < 0)
+        places[places < 0] = np.arange(len(recalled), len(words))
         calls = (new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._known_ids, *map(self._together, calls)])
-        places[places < 0] = np.arange(len(self._known_words), len(ids))
-        if self._known_words.nbytes < _MAX_KNOWN_BYTES:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
-        return ids.take(places)
+        new_ids = pa.concat_arrays([self.each([]), *map(self._together, calls)])
+        if len(new) and self._known["word"].nbytes < _MAX_KNOWN_BYTES:
+            self._known = pa.concat_tables([self._known, pa.table({"word": new, "ids": new_ids})])
+        return pa.concat_arrays([*recalled.chunks, new_ids]).take(places)
 
     def _together(self, words: pa.Array) -> pa.ListArray:
         """One call for many words, with a mark after each, unless the mark turns out to be ambiguous."""

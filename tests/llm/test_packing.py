@@ -10,10 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from priceproof.llm import tokens
 from priceproof.llm.packing import best_fit, join_sequences, pack_pieces
 from priceproof.llm.queries import packing_layout
 from priceproof.llm.tokens import token_pieces, vocabulary_file
-from tests.llm.support import frame, odd_documents, table_rows, with_clashing_columns
+from tests.llm.support import frame, odd_documents, prose, table_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -60,6 +61,14 @@ def test_odd_rows_give_the_ids_of_the_whole_text(spark, name, by_word):
     assert_same_rows(pieces, plain_pieces(rows, name, 64))
 
 
+def test_words_remembered_over_many_blocks_give_the_same_ids(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "_BLOCK_BYTES", 500)
+    monkeypatch.setattr(tokens, "_MAX_KNOWN_BYTES", 4000)
+    rows = [(n, prose(n % 20) if n % 7 else None) for n in range(90)]
+    pieces = token_pieces(frame(spark, rows).coalesce(1), vocabulary_file(WORDS), 64, 1, by_word=True)
+    assert_same_rows(pieces, plain_pieces(rows, WORDS, 64))
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 20), max_size=40))
 def test_best_fit_fills_bins_like_the_plain_algorithm(sizes):
