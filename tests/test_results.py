@@ -154,7 +154,8 @@ PROPERTIES = {
 @pytest.fixture(scope="module")
 def results(request, spark, dataset):
     """The selected jobs' results. On tables this small a job mostly waits, so several run at a time."""
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    own_tests = (item for item in request.session.items if item.module is request.module)
+    selected = [item.callspec.params for item in own_tests if "results" in item.fixturenames]
     with ThreadPoolExecutor(5) as pool:
         yield {
             name: pool.submit(lambda job: job(spark, dataset.path).toArrow(), JOBS[name])
