@@ -7,12 +7,15 @@ JOBS = (
     queries.archived_pages,
     queries.page_articles,
     queries.quality_verdicts,
+    queries.quality_scores,
+    queries.filter_interactions,
     queries.texts_without_boilerplate,
     queries.simhash_groups,
     queries.benchmark_overlap,
     queries.secret_findings,
     queries.license_findings,
     queries.maximal_chats,
+    queries.shared_prefixes,
     queries.packing_layout,
 )
 

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from priceproof.llm.boilerplate import remove_boilerplate
 from priceproof.llm.chats import collapse_snapshots
 from priceproof.llm.decontamination import find_contamination
+from priceproof.llm.filter_audit import audit_filters
 from priceproof.llm.licenses import scan_licenses
 from priceproof.llm.main_text import extract_main_text
 from priceproof.llm.packing import pack_pieces
+from priceproof.llm.prefix_trie import Trie, number_turns, prefix_trie, with_end_digests
 from priceproof.llm.quality import rate_quality
+from priceproof.llm.quality_model import MIN_SCORE, score_quality, text_features, train_quality_model
 from priceproof.llm.secret_scan import KNOWN_FORMS, RANDOM, scan_secrets, span_list
 from priceproof.llm.simhash import near_duplicates
 from priceproof.llm.tokens import token_pieces, vocabulary_file
@@ -22,6 +25,8 @@ from priceproof.sources.tables import table_folder
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
+# One document in so many is held out from training.
+N_FOLDS = 5
 
 # A single file up to this size may be one row group, which only one task can read.
 _ROW_GROUP_BYTES = 128 << 20
@@ -158,5 +163,32 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from the labels of four fifths of the documents, and score all of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0, F.lit(False))
+    features = materialize(text_features(read_corpus(spark, data_dir, "documents")))
+    model = train_quality_model(features, read_corpus(spark, data_dir, "labels").where(~held_out))
+    scored = score_quality(features, model).select("doc.doc_id", "score", "objection")
+    predicted = (F.col("score") >= MIN_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "objection")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what each of five filters removes from each language, in every order of the filters."""
+    docs, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
+    return audit_filters(docs, labels).withColumn("filter_order", F.concat_ws("", "filter_order")).drop("filter")
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct beginning of the conversations, with what sharing it saves."""
+    return trie_report(prefix_trie(number_turns(read_corpus(spark, data_dir, "conversations"))))
+
+
+def trie_report(trie: Trie) -> DataFrame:
+    """A trie's nodes, each with a digest of the conversations that end there."""
+    totals = "n_convs", "n_children", "n_leaves", "saved_tokens"
+    return with_end_digests(trie).select("conv_id", "depth", "parent_conv_id", *totals, "ends_sha256")
+
+
 def _count(values: Column) -> Column:
     return F.array_size(values).cast("long")

@@ -20,7 +20,8 @@ from priceproof.llm.queries import statement
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
 # Names that the operators use for columns of their own.
-CLASHING = "doc row words lines term position site cut hashes first fingerprint group piece_no bin digest a.b".split()
+CLASHING = """doc row words lines term position site cut hashes first fingerprint group piece_no bin digest a.b
+    part mask marks count depth content rank kept features label key""".split()
 
 _SYLLABLES = "ba co di fu ga he ki lo mu na pe ri so tu va we".split()
 
@@ -67,7 +68,7 @@ def table_rows(folder: Path, name: str) -> list[dict]:
 def stated_rows(folder: Path, query: str) -> list[dict]:
     """What a query's SQL statement gives for a data folder."""
     database = duckdb.connect()
-    for name in ("documents", "pages", "conversations"):
+    for name in ("documents", "labels", "pages", "conversations"):
         database.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
     return pa.table(database.sql(statement(query))).to_pylist()
 
