@@ -1,4 +1,6 @@
-"""Ends of arrays, safe for arrays that are shorter than asked for."""
+"""Array expressions that are safe for arrays and ranges shorter than asked for."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,3 +19,13 @@ def head_and_tail(values: Column | str, head: int, tail: int) -> Column:
 def pad(values: Column, length: Column) -> Column:
     """An array of strings, filled up with nulls to ``length``; null counts as empty."""
     return F.transform(F.sequence(F.lit(0), length - 1), lambda position: F.get(values, position))
+
+
+def numbers_between(start: Column, end: Column) -> Column:
+    """The whole numbers from ``start`` up to, but without, ``end``; unlike ``sequence`` it never counts down."""
+    return F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array())
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for ``body``. Inside a lambda, Spark would evaluate it again for every element."""
+    return F.transform(F.array(value), body)[0]

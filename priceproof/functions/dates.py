@@ -81,8 +81,12 @@ def utc_day(timestamp: Column | str) -> Column:
 def within_utc_days(timestamp: str, first: dt.date, last: dt.date) -> Column:
     """Whether an instant falls on the given UTC days, as a range that reaches the Parquet scan."""
     start = dt.datetime.combine(first, dt.time.min, dt.timezone.utc)
-    end = dt.datetime.combine(last, dt.time.max, dt.timezone.utc)
-    return F.col(timestamp).between(start, end)
+    return (F.col(timestamp) >= start) & until_utc_day(timestamp, last)
+
+
+def until_utc_day(timestamp: str, last: dt.date) -> Column:
+    """Whether an instant falls on or before the given UTC day."""
+    return F.col(timestamp) <= dt.datetime.combine(last, dt.time.max, dt.timezone.utc)
 
 
 def weekday_number(day: Column | str) -> Column:

@@ -14,8 +14,12 @@ from priceproof.functions.prices import PRICE_COLUMNS, preferred_prices
 from priceproof.functions.text import has_word, joined_in_order, product_key, strip, swap
 from priceproof.operators.relational import computed_once
 
+# A range makes a row a listing like any other price column, but never gives its price.
+PRINTED_PRICE_COLUMNS = (*PRICE_COLUMNS, "price_range")
+
 _NAMED_COLUMNS = ("item", "period", "date", "table", *PRICE_COLUMNS)
 _BY_ITEM, _DATES_ACROSS, _DATES_DOWN = range(3)
+_ELEMENTS_PER_PART = 512
 
 
 def stripped_cells(cells: Column) -> Column:
@@ -23,6 +27,21 @@ def stripped_cells(cells: Column) -> Column:
     return F.transform(cells, lambda cell: F.coalesce(strip(cell), F.lit("")))
 
 
+def column_name(header: Column) -> Column:
+    """A header cell as it is compared: in lower case, with underscores for spaces."""
+    return swap(F.lower(header), " ", "_")
+
+
+def header_position(rows: Column | str) -> Column:
+    """The place of the first row with two filled cells, counted from 1; 0 if there is none."""
+    return F.array_position(F.transform(rows, _could_be_header), True).cast("int")
+
+
+def text_blocks(text: Column | str) -> Column:
+    """All of a text: its ``text_grids``, and between them each other line as the name of a grid without rows."""
+    return F.transform(_stretches(text), _stretch_as_grid)
+
+
 def text_grids(text: Column | str) -> Column:
     """The grids in a text: each run of lines that contain "|", named by the line before it."""
     return F.transform(F.filter(_stretches(text), lambda stretch: stretch.contains("|")), _stretch_as_grid)
@@ -45,8 +64,13 @@ def _could_be_header(cells: Column) -> Column:
     return F.array_size(F.array_remove(cells, "")) >= 2
 
 
-def element_grids(elements: DataFrame, elements_per_part: int = 512) -> DataFrame:
-    """The ``text_grids`` of each file's layout elements, numbered by ``grid_ix``, without gathering a whole file.
+def element_grids(elements: DataFrame, elements_per_part: int = _ELEMENTS_PER_PART) -> DataFrame:
+    """The ``element_blocks`` that are tables."""
+    return element_blocks(elements, elements_per_part).where("size(rows) > 0")
+
+
+def element_blocks(elements: DataFrame, elements_per_part: int = _ELEMENTS_PER_PART) -> DataFrame:
+    """The ``text_blocks`` of each file's layout elements, numbered by ``grid_ix``, without gathering a whole file.
 
     A file is read in parts. A table that runs on from an earlier part is a grid of its own, and
     gets that table's name and header from a window over one short row per part.
@@ -72,7 +96,7 @@ def element_grids(elements: DataFrame, elements_per_part: int = 512) -> DataFram
         .select(*part, F.lag(F.struct("name", "header")).over(in_file).alias("open_table"))
     )
     grids = parts.join(carried.hint("merge"), part).select("*", F.posexplode("grids").alias("position", "grid"))
-    return grids.where("size(grid.rows) > 0").selectExpr(
+    return grids.where("position > 0 OR size(grid.rows) > 0").selectExpr(
         "file_id",
         "shiftleft(part_no, 32) + position AS grid_ix",
         "if(position = 0, open_table.name, grid.table_name) AS table_name",
@@ -133,12 +157,11 @@ def _position(column: str) -> Column:
 
 def _with_layout(grids: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Find each grid's header, its layout and the positions of its named columns."""
-    is_header = F.transform("rows", _could_be_header)
     header = F.get("rows", "header_ix")
-    names = F.transform(header, lambda cell: swap(F.lower(cell), " ", "_"))
+    names = F.transform(header, column_name)
     has_item = F.array_contains("names", "item")
     layout = (
-        F.when(has_item & F.arrays_overlap("names", F.lit(list(PRICE_COLUMNS))), _BY_ITEM)
+        F.when(has_item & F.arrays_overlap("names", F.lit(list(PRINTED_PRICE_COLUMNS))), _BY_ITEM)
         .when(has_item, _DATES_ACROSS)
         .when(F.array_contains("names", "date"), _DATES_DOWN)
     )
@@ -149,7 +172,7 @@ def _with_layout(grids: DataFrame, keep: Sequence[str]) -> DataFrame:
 
     return (
         grids.select(*keep, "table_name", "report_date", "rows")
-        .select("*", computed_once(header_ix=F.array_position(is_header, True).cast("int") - 1))
+        .select("*", computed_once(header_ix=header_position("rows") - 1))
         .select("*", computed_once(header=header, names=names))
         .withColumn("layout", layout)
         .where("layout IS NOT NULL")

@@ -28,7 +28,7 @@ class Folder:
     def uri(self) -> str:
         """The path with its scheme, as every executor understands it."""
         files, path = self._locate()
-        return files.makeQualified(path).toUri().toString()
+        return files.makeQualified(path).toUri().toASCIIString()
 
     def exists(self) -> bool:
         files, path = self._locate()

@@ -39,13 +39,14 @@ VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param s
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*"""
 _MARKUP = re.compile(
     rf"""<(?: td>([^<]*+(?:</td><td>[^<]*+(?=</td>))*+)</td(?=>)
-            | (?i:script(?=[\s/>]){_ATTRIBUTES}.*?(?:</script(?=[\s/>])[^>]*|\Z))
-            | (?i:style(?=[\s/>]){_ATTRIBUTES}.*?(?:</style(?=[\s/>])[^>]*|\Z))
+            | ( (?i:script(?=[\s/>]){_ATTRIBUTES}.*?(?:</script(?=[\s/>])[^>]*|\Z))
+              | (?i:style(?=[\s/>]){_ATTRIBUTES}.*?(?:</style(?=[\s/>])[^>]*|\Z)) )
             | (/?[A-Za-z][^\s/>]*)({_ATTRIBUTES})
             | !--.*?(?:--(?=>)|\Z)
             | [!?/][^>]* )(?:>|\Z)""",
     re.DOTALL | re.VERBOSE | re.ASCII,
 )
+_CODE = re.compile(rf"(?ais)(\w+)({_ATTRIBUTES})>?(.*?)(?:</\1(?![^\s/])[^>]*)?")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _CLOSED_ENTITY = re.compile(r"&#?\w+;")
 _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
@@ -93,9 +94,9 @@ def read_page(
     return per_value(parse_html, f"struct<{fields}, failure: string>")(html, *options)
 
 
-def page_events(page: str) -> Iterator[Event]:
-    """Yield balanced (OPEN, CLOSE or TEXT; tag name; attributes or text) events."""
-    return _cell_by_cell(_events(page))
+def page_events(page: str, with_code: bool = False) -> Iterator[Event]:
+    """Yield balanced (OPEN, CLOSE or TEXT; tag name; attributes or text) events, of scripts and styles on request."""
+    return _cell_by_cell(_events(page, with_code))
 
 
 def _cell_by_cell(events: Iterable[Event]) -> Iterator[Event]:
@@ -107,17 +108,23 @@ def _cell_by_cell(events: Iterable[Event]) -> Iterator[Event]:
             yield event
 
 
-def _events(page: str) -> Iterator[Event]:
+def _events(page: str, with_code: bool = False) -> Iterator[Event]:
     """An end tag closes the nearest open element of its name and all inside it, or is ignored."""
     tokens = iter(_MARKUP.split(page))
     if text := next(tokens):
         yield TEXT, "", unescape(text)
     stack, n_open = [], {}
-    for cells, tag, attributes, text in zip(tokens, tokens, tokens, tokens):
+    for cells, code, tag, attributes, text in zip(tokens, tokens, tokens, tokens, tokens):
         if tag is None:
             if cells is not None:
                 texts = cells.split("</td><td>")
                 yield CELLS, "", list(map(unescape, texts)) if "&" in cells else texts
+            elif code and with_code:
+                name, attributes, source = _CODE.fullmatch(code).groups()
+                yield OPEN, name.lower(), attributes
+                if source:
+                    yield TEXT, "", source
+                yield CLOSE, name.lower(), ""
         elif tag[0] != "/":
             name = tag.lower()
             yield OPEN, name, attributes

@@ -4,6 +4,7 @@ import datetime as dt
 import re
 
 PRICE_CHOICES = [("top_third", "bottom_third"), ("mostly_high", "mostly_low"), ("high", "low"), ("wtd_avg",)]
+PRICE_CELLS = [*(column for choice in PRICE_CHOICES for column in choice), "price_range"]
 
 
 def words(text: str | None) -> list[str]:
@@ -51,7 +52,7 @@ def listings(name: str | None, rows: list[list[str]], fixed_date: dt.date | None
     for row_ix in range(start + 1, len(rows)):
         row = (rows[row_ix] + [""] * len(header))[: len(header)]
         cells = dict(reversed(list(zip(names, row))))
-        if "item" in names and any(column in names for choice in PRICE_CHOICES for column in choice):
+        if "item" in names and set(names) & set(PRICE_CELLS):
             printed = [
                 (
                     names.index("item"),
@@ -84,3 +85,37 @@ def common_subsequence(first: str, second: str) -> int:
             row.append(above[ix] + 1 if one == other else max(above[ix + 1], row[-1]))
         above = row
     return above[-1]
+
+
+def is_typo(one: str, other: str) -> bool:
+    if max(len(one), len(other)) < 4 or {one, other} & {"frozen", "daily", "weekly"} or not (one + other).isalpha():
+        return False
+    halves = [(one[:at], one[at:]) for at in range(len(one) + 1)]
+    edits = {head + tail[1:] for head, tail in halves} | {head + tail[1::-1] + tail[2:] for head, tail in halves}
+    edits |= {head + letter + rest for head, tail in halves for letter in other for rest in (tail, tail[1:])}
+    return other in edits - {one}
+
+
+def n_typos(probe: str, listed: str) -> int | None:
+    """Try every way to pair off the words that two keys do not share."""
+
+    def pair_off(wrong: list[str], right: set[str]) -> bool:
+        return not wrong or any(is_typo(wrong[0], word) and pair_off(wrong[1:], right - {word}) for word in right)
+
+    wrong, right = set(probe.split()) - set(listed.split()), set(listed.split()) - set(probe.split())
+    return len(wrong) if len(wrong) == len(right) and pair_off(list(wrong), right) else None
+
+
+def aligned_grids(text: str) -> list[tuple]:
+    """The (first line, name, rows) of the tables that spaces align."""
+    lines, found, at = [*re.split("\r?\n", text), ""], [], 0
+    while at < len(lines):
+        if "  " in lines[at].strip():
+            first, at = at, next(n for n in range(at, len(lines)) if not lines[n].strip())
+            own = lines[first:at]
+            profile = "".join(" x"[any(line[n : n + 1].strip() for line in own)] for n in range(max(map(len, own))))
+            columns = [slice(*column.span()) for column in re.finditer("x+(?: x+)*", profile)]
+            name = lines[first - 1] if first else None
+            found.append((first, name, [[line[column].strip() for column in columns] for line in own]))
+        at += 1
+    return found

@@ -15,6 +15,8 @@ from xml.sax.saxutils import escape, quoteattr
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from priceproof.operators.mailbox import XLSX_TYPE
 from priceproof.sources.tables import SCHEMAS
@@ -80,6 +82,13 @@ def at(day: int, hour: int = 0, minute: int = 0, second: float = 0) -> dt.dateti
     return dt.datetime(2025, 3, day, tzinfo=dt.timezone.utc) + dt.timedelta(hours=hour, minutes=minute, seconds=second)
 
 
+def table(spark, rows, schema: str):
+    """A DataFrame of tuples, which are cut or filled with nulls to fit the schema."""
+    struct = StructType.fromDDL(schema)
+    listed = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(listed, struct).coalesce(3)
+
+
 def rows_of(frame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
@@ -94,11 +103,11 @@ def _comparable(value):
 
 def assert_same_rows(result, expected: list) -> None:
     """Compare a DataFrame or Arrow table with dicts, or tuples in column order: as multisets and exactly."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    columns = table.column_names
+    found = result if isinstance(result, pa.Table) else result.toArrow()
+    columns = found.column_names
     listed = ([row[name] for name in columns] if isinstance(row, dict) else row for row in expected)
     wanted = Counter(map(_comparable, listed))
-    got = Counter(_comparable(list(row.values())) for row in table.to_pylist())
+    got = Counter(_comparable(list(row.values())) for row in found.to_pylist())
     missing, surplus = wanted - got, got - wanted
     if missing or surplus:
         raise AssertionError(
