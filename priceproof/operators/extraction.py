@@ -4,7 +4,7 @@ A series and a listing match if they have exactly the same words, so matching is
 a key, after the listings have been reduced to the newest one per key.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceproof.functions.prices import NO_PRICE, single_price
@@ -114,11 +114,9 @@ def attachment_layouts(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def mail_pdf_grids(decoded: DataFrame) -> DataFrame:
-    """The tables of the mailed PDFs, each named by the last title before it. A PDF without any gets a ``reason``."""
+    """The tables of the mailed PDFs, each named by its caption. A PDF without any gets a ``reason``."""
     pdfs, elements = attachment_layouts(decoded)
-    reading = Window.partitionBy(*_ATTACHMENT).orderBy("element_no")
-    title = F.last(F.when(F.col("kind") == "Title", F.col("text")), ignorenulls=True).over(reading)
-    tables = elements.withColumn("table_name", title).where("kind = 'Table'")
+    tables = elements.where("kind = 'Table'").withColumnRenamed("caption", "table_name")
     reason = F.coalesce("reason", F.when(F.isnull("text"), "no table"))
     grids = pdfs.join(tables, _ATTACHMENT, "left").withColumns(
         {"grid_ix": F.col("element_no"), "rows": text_grids("text")[0]["rows"], "reason": reason}

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceproof.functions.text import joined_in_order, strip
+from priceproof.operators.pdf_tables import has_amount, split_panels, table_captions
+from priceproof.sources.folders import materialize
 from priceproof.sources.pdf import Decoder, plain_pdf_runs, read_text_runs
 
 # A line is a title if its font is this much larger than that of the file's body.
 _TITLE_FACTOR = 1.2
 _PAGE_NUMBER = r"(?i)\A(?:page\s*)?[0-9]+(?:\s*(?:of|/)\s*[0-9]+)?\z"
-_AMOUNT = r"\A[-$]*[0-9][0-9.,]*\z"
 # Cells of one column start within this many font sizes of each other, however they are justified.
 _ALIGNMENT_EMS = 5
 # The usual width of a character, in font sizes.
@@ -30,35 +31,41 @@ def layout_elements(decoded: DataFrame, file: Sequence[str]) -> DataFrame:
     Runs on one baseline make a line. A line is a Title by its font size, a Footer if it is a page
     number at the bottom, and a row of a Table if it has "|" or its separately placed cells stand in
     columns. Such cells go under the header cell that they line up with, so a blank one shifts nothing.
-    Neighbouring lines of a Table or of Text are one element, across pages too. Windows span one
+    Neighbouring lines of a Table or of Text are one element, across pages too. Tables side by side
+    are read one after the other, and each Table has the ``caption`` that stands above it. Windows span one
     file, which was a single value to begin with.
     """
-    place = ["page_no", "baseline"]
-    ends_page = ~F.lead("page_no").over(Window.partitionBy(*file).orderBy(*place)).eqNullSafe(F.col("page_no"))
-    lines = _lines(decoded, file).withColumn("is_large", F.col("size") >= F.col("body_size") * _TITLE_FACTOR)
-    lines = lines.withColumn("is_footer", ends_page & ~F.col("is_large") & F.col("text").rlike(_PAGE_NUMBER))
+    on_page = Window.partitionBy(*file).orderBy("page_no", "baseline")
+    ends_page = ~F.lead("page_no").over(on_page).eqNullSafe(F.col("page_no"))
+    is_large = F.col("size") >= F.col("body_size") * _TITLE_FACTOR
+    lines = _lines(decoded, file).withColumn("is_footer", ends_page & ~is_large & F.col("text").rlike(_PAGE_NUMBER))
+    lines = split_panels(lines, file).withColumn("is_large", is_large)
 
-    flow = Window.partitionBy(*file, "is_footer").orderBy(*place)
+    flow = Window.partitionBy(*file, "is_footer").orderBy("place")
     kind = (
         F.when(F.col("is_footer"), "Footer")
         .when(F.col("text").contains("|") | F.col("in_columns"), "Table")
         .when(F.col("is_large"), "Title")
         .otherwise("Text")
     )
-    manner = F.struct("kind", "in_columns")
+    manner = F.struct("kind", "in_columns", "panel")
     continues = F.col("kind").isin("Table", "Text") & F.lag(manner).over(flow).eqNullSafe(manner)
-    elements = (
+    lines = materialize(
         _mark_columns(lines, file)
         .withColumn("kind", kind)
         .withColumn("starts", ~continues)
         .withColumn("block", F.count_if("starts").over(flow))
         .withColumn("header", F.last(F.when(F.col("starts"), F.col("cells")), ignorenulls=True).over(flow))
         .withColumn("text", F.when(F.col("in_columns"), _under_header()).otherwise(F.col("text")))
-        .groupBy(*file, "kind", "block")
-        .agg(F.min(F.struct(*place)).alias("start"), joined_in_order("text", place, "\n").alias("text"))
+        .withColumns({"left": F.array_min("cells.left"), "right": F.array_max("cells.right")})
+        .select(*file, "kind", "block", "starts", "place", "left", "right", "text")
     )
+    element = [*file, "kind", "block"]
+    elements = lines.groupBy(element).agg(F.min("place").alias("start"), joined_in_order("text", ["place"], "\n").alias("text"))
     element_no = F.row_number().over(Window.partitionBy(*file).orderBy("start")) - 1
-    return elements.select(*file, element_no.alias("element_no"), "start.page_no", "kind", "text")
+    return elements.join(table_captions(lines, file), element, "left").select(
+        *file, element_no.alias("element_no"), "start.page_no", "kind", "text", "caption"
+    )
 
 
 def _lines(decoded: DataFrame, file: Sequence[str]) -> DataFrame:
@@ -75,7 +82,7 @@ def _lines(decoded: DataFrame, file: Sequence[str]) -> DataFrame:
         .where("text <> ''")
     )
     right = F.col("x") + F.length("text") * F.col("size") * _CHARACTER_EMS
-    cell = F.struct(F.col("x").alias("left"), right.alias("right"), "text")
+    cell = F.struct(F.col("x").alias("left"), right.alias("right"), "text", "size")
     lines = cells.groupBy(*file, "page_no", "baseline").agg(
         F.sort_array(F.collect_list(cell)).alias("cells"), F.max("size").alias("size")
     )
@@ -109,9 +116,9 @@ def _mark_columns(lines: DataFrame, file: Sequence[str]) -> DataFrame:
 
     is_placed = (F.array_size("cells") > 1) & ~F.col("text").contains("|")
     # A title stands between tables, so no line looks past one.
-    n_titles = F.count_if("is_large").over(Window.partitionBy(*file).orderBy("page_no", "baseline"))
-    passed = Window.partitionBy(*file, "is_footer", "n_titles").rowsBetween(Window.unboundedPreceding, -1)
-    upwards, downwards = (passed.orderBy(order("page_no"), order("baseline")) for order in (F.asc, F.desc))
+    n_titles = F.count_if("is_large").over(Window.partitionBy(*file).orderBy("place"))
+    passed = Window.partitionBy(*file, "is_footer", "panel", "n_titles").rowsBetween(Window.unboundedPreceding, -1)
+    upwards, downwards = (passed.orderBy(order("place")) for order in (F.asc, F.desc))
     row = F.when(is_placed, F.col("cells"))
     around = lines.withColumn("n_titles", n_titles).withColumns(
         {
@@ -121,8 +128,7 @@ def _mark_columns(lines: DataFrame, file: Sequence[str]) -> DataFrame:
         }
     )
     is_row = lines_up_with("above") | lines_up_with("widest") | lines_up_with("below")
-    has_amounts = F.exists("below.text", lambda text: text.rlike(_AMOUNT))
-    is_blank_row = ~F.col("text").contains("|") & fits("cells", "widest") & has_amounts
+    is_blank_row = ~F.col("text").contains("|") & fits("cells", "widest") & has_amount(F.col("below"))
     in_columns = F.when(is_placed, is_row).otherwise(is_blank_row) & ~F.col("is_footer")
     return around.withColumn("in_columns", F.coalesce(in_columns, F.lit(False)))
 

@@ -1,7 +1,7 @@
 """A decoder that finds the positioned text of plain, generated PDFs, such as mailed price sheets.
 
-It reads uncompressed and Flate-compressed pages in single-byte fonts. Scans, encrypted files and
-composite fonts need a full PDF library, which ``read_text_runs`` takes as its ``decoder``.
+It reads uncompressed and Flate-compressed pages in single-byte fonts. Scans, encrypted files, turned text
+and composite fonts need a full PDF library, which ``read_text_runs`` takes as its ``decoder``.
 """
 
 import re
@@ -23,6 +23,9 @@ _TOKEN = re.compile(rb"\((?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*\)|<[0-9A-Fa-f\s]*
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|\r?\n|(.))", re.DOTALL)
 _CONTROLS = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", None: b""}
 
+_Matrix = tuple[float, float, float, float, float, float]
+_UNMOVED = (1.0, 0.0, 0.0, 1.0, 0.0, 0.0)
+
 # A gap of this many thousandths of the font size inside a run is a space.
 _WORD_GAP = 200
 
@@ -64,30 +67,43 @@ def read_text_runs(content: Column | str, decoder: Decoder = plain_pdf_runs) ->
 
 
 def _page_runs(page: bytes) -> Iterator[tuple[float, float, float, str]]:
-    x = y = leading = size = 0.0
-    scale, operands = 1.0, []
+    """``frame`` places what is drawn on the page, and ``line`` places the current line of text in the frame."""
+    frame, line, leading, size, saved, operands = _UNMOVED, _UNMOVED, 0.0, 0.0, [], []
     for token in _TOKEN.findall(page):
         if token[:1] in b"(</+-.0123456789":
             operands.append(token)
             continue
-        if token == b"BT":
-            x, y, scale = 0.0, 0.0, 1.0
+        if token == b"q":
+            saved.append((frame, leading, size))
+        elif token == b"Q" and saved:
+            frame, leading, size = saved.pop()
+        elif token == b"cm":
+            frame = _within(tuple(map(float, operands[-6:])), frame)
+        elif token in (b"BT", b"Tm"):
+            line = tuple(map(float, operands[-6:])) if token == b"Tm" else _UNMOVED
         elif token == b"Tf":
             size = float(operands[-1])
         elif token == b"TL":
             leading = float(operands[-1])
-        elif token == b"Tm":
-            scale, x, y = map(float, operands[-3:])
         elif token in (b"Td", b"TD"):
             right, up = map(float, operands[-2:])
-            x, y, leading = x + right * scale, y + up * scale, -up if token == b"TD" else leading
+            line, leading = _within((1, 0, 0, 1, right, up), line), -up if token == b"TD" else leading
         elif token in (b"T*", b"'", b'"'):
-            y -= leading * scale
+            line = _within((1, 0, 0, 1, 0, -leading), line)
         if token in (b"Tj", b"TJ", b"'", b'"'):
-            yield x, y, abs(size * scale), "".join(map(_shown, operands))
+            along, rise, _, height, x, y = _within(line, frame)
+            if abs(rise) >= along:
+                raise ValueError("turned text needs a full PDF decoder")
+            yield x, y, abs(size * height), "".join(map(_shown, operands))
         operands = []
 
 
+def _within(inner: _Matrix, outer: _Matrix) -> _Matrix:
+    """The product of two affine matrices."""
+    (a, b, c, d, e, f), (g, h, i, j, x, y) = inner, outer
+    return a * g + b * i, a * h + b * j, c * g + d * i, c * h + d * j, e * g + f * i + x, e * h + f * j + y
+
+
 def _shown(operand: bytes) -> str:
     if operand.startswith(b"("):
         data = _ESCAPE.sub(lambda m: bytes([int(m[1], 8) % 256]) if m[1] else _CONTROLS.get(m[2], m[2]), operand[1:-1])
