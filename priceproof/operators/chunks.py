@@ -1,17 +1,23 @@
 """Fitting texts into a model's token budget."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from priceproof.functions.arrays import skip
 from priceproof.functions.python_values import per_value
 from priceproof.functions.text import count_tokens
+from priceproof.operators.grids import header_position
+from priceproof.operators.ordered import SlicedWindow
 from priceproof.operators.relational import computed_once
 
 # The tokens that fit into one request.
 TOKEN_BUDGET = 5800
 
+# A document of more than this many budgets is packed in stretches of that size, side by side.
+_BUDGETS_PER_STRETCH = 64
+
 
 def split_into_chunks(
     rows: DataFrame,
@@ -29,10 +35,6 @@ def split_into_chunks(
     Tokens are counted by ``functions.text.count_tokens`` unless a model's own counter is given.
     """
     kept = [name for name in rows.columns if name != text]
-    if token_counter is None:
-        counts = F.transform("lines", count_tokens)
-    else:
-        counts = per_value(lambda lines: list(map(token_counter, lines)), "array<bigint>")("lines")
 
     def chunk(span: Column) -> Column:
         joined = F.array_join(F.slice("lines", span["first_line"], span["n_lines"]), separator)
@@ -42,13 +44,77 @@ def split_into_chunks(
     return (
         rows.where(F.isnotnull(text))
         .select(*kept, computed_once(lines=F.split(text, "\n")))
-        .select(*kept, "lines", computed_once(spans=_pack(counts, budget)))
+        .select(*kept, "lines", computed_once(spans=_pack(_line_tokens(token_counter), budget)))
         .select(*kept, F.posexplode(F.transform("spans", chunk)).alias("chunk_ix", "packed"))
         .select(*kept, "chunk_ix", "packed.*")
     )
 
 
-def _pack(counts: Column, budget: int) -> Column:
+def split_tables(
+    grids: DataFrame,
+    budget: int = TOKEN_BUDGET,
+    token_counter: Callable[[str], int] | None = None,
+    title: Column | None = None,
+) -> DataFrame:
+    """Replace each grid's ``rows`` by chunks that can be read on their own, as ``chunk_ix`` and ``chunk``.
+
+    A row with cells is a line. Every chunk starts with the context: the ``title``, if any, and the lines down to the
+    header. Its ``n_rows`` data lines follow, as many as keep its ``n_tokens`` within the budget but at least
+    one, and none is ever cut. A table without data is one chunk, and one without any line gives none.
+    """
+    kept = [name for name in grids.columns if name != "rows"]
+    titles = F.array_compact(F.array(F.lit(title).cast("string")))
+    filled = F.filter("rows", lambda cells: F.array_size(cells) > 0)
+    lines = F.concat(titles, F.transform(filled, lambda cells: F.array_join(cells, " | ")))
+    n_context, spent = F.col("n_context"), F.col("context_tokens")
+    context_tokens = F.aggregate(F.slice("counts", 1, n_context), F.lit(0).cast("bigint"), lambda total, n: total + n)
+
+    def chunk(span: Column) -> Column:
+        own = F.slice("lines", n_context + span["first_line"], span["n_lines"])
+        text = F.array_join(F.concat(F.slice("lines", 1, n_context), own), "\n")
+        return F.struct(span["n_lines"].alias("n_rows"), (spent + span["n_tokens"]).alias("n_tokens"), text.alias("chunk"))
+
+    used_spans = F.filter("spans", lambda span: (span["n_lines"] > 0) | (F.array_size("spans") == 1))
+    return (
+        grids.select(*kept, computed_once(lines=lines, n_context=F.array_size(titles) + header_position(filled)))
+        .where("size(lines) > 0")
+        .select("*", computed_once(counts=_line_tokens(token_counter)))
+        .select("*", computed_once(context_tokens=context_tokens))
+        .select("*", computed_once(spans=_pack(skip("counts", n_context), budget - spent)))
+        .select(*kept, F.posexplode(F.transform(used_spans, chunk)).alias("chunk_ix", "packed"))
+        .select(*kept, "chunk_ix", "packed.*")
+    )
+
+
+def join_chunks(chunks: DataFrame, document: Sequence[str], order: Sequence[str], budget: int) -> DataFrame:
+    """Join each document's consecutive chunks for as long as they fit the budget, as ``chunk_no`` and ``chunk``.
+
+    A document within the budget is one chunk, however many it was before.
+    """
+    reading = SlicedWindow(document, order)
+    placed = reading.sum_before(reading.slice(chunks.where("n_tokens > 0")), tokens_before=F.col("n_tokens"))
+    stretch = F.floor(F.col("tokens_before") / (budget * _BUDGETS_PER_STRETCH)).alias("stretch")
+    in_order = F.sort_array(F.collect_list(F.struct("tokens_before", "n_tokens", "chunk")))
+    spans = F.filter(_pack(F.col("pieces.n_tokens"), budget), lambda span: span["n_lines"] > 0)
+
+    def joined(span: Column) -> Column:
+        return F.array_join(F.slice("pieces", span["first_line"], span["n_lines"])["chunk"], "\n")
+
+    return (
+        placed.groupBy(*document, stretch)
+        .agg(in_order.alias("pieces"))
+        .select(*document, "stretch", F.posexplode(F.transform(spans, joined)).alias("position", "chunk"))
+        .selectExpr(*document, "shiftleft(stretch, 32) + position AS chunk_no", "chunk")
+    )
+
+
+def _line_tokens(token_counter: Callable[[str], int] | None) -> Column:
+    if token_counter is None:
+        return F.transform("lines", count_tokens)
+    return per_value(lambda lines: list(map(token_counter, lines)), "array<bigint>")("lines")
+
+
+def _pack(counts: Column, budget: Column | int) -> Column:
     """Fold the lines' token counts into spans of consecutive lines. No text is copied on the way."""
 
     def span(first_line: Column, n_lines: Column, n_tokens: Column) -> Column:

@@ -12,29 +12,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceproof.functions.files import file_kind
-from priceproof.functions.text import joined_in_order
 from priceproof.operators import documents, extraction, pages
-from priceproof.operators.chunks import split_into_chunks
+from priceproof.operators.aligned_text import with_bars
+from priceproof.operators.chunks import join_chunks, split_tables
+from priceproof.operators.grids import element_blocks, sheet_grids, text_blocks
 from priceproof.operators.model_calls import MESSAGE_SEPARATOR, CallPolicy, Model, batch_series, call_service, deal_out
 from priceproof.operators.relational import last_per_key, skew_join
 from priceproof.operators.replies import check_price_bodies, latest_items
-from priceproof.operators.sections import split_into_sections
 from priceproof.operators.worklist import UNIT, in_line_order
 from priceproof.sources.merged_table import VERSION
 from priceproof.sources.output import accepted
 
 Extractor = Callable[[dict], dict | str]
 
+_DOCUMENT = [*UNIT, "document_id"]
+
 # A stretch of a unit's document that fits into one request, and one series asked about it.
-CHUNK = [*UNIT, "document_id", "chunk_no"]
+CHUNK = [*_DOCUMENT, "chunk_no"]
 QUESTION = [*CHUNK, "sic"]
 ANSWER_SCHEMA = """
     spider STRING, work_key STRING, document_id STRING, chunk_no BIGINT, sic STRING,
     prices ARRAY<DOUBLE>, price_date_raw STRING, reason STRING"""
 
-# A document that comes as many tables, sections or elements is put together from this many at a time.
-_PIECES_PER_PART = 64
-
 PRICE_INSTRUCTIONS = """\
 The message holds a JSON list of price series, each with a sic and a specification, then a market report.
 For every series, find the one product in the report that its specification describes. Start from the table
@@ -123,44 +122,48 @@ def page_requests(ready: DataFrame, captures: DataFrame) -> DataFrame:
     return with_pages.select(*UNIT, "capture_id", "n_series", "specs_json", request.alias("request"))
 
 
-def _whole(texts: DataFrame, document_id: Column, text: Column) -> DataFrame:
-    parts = texts.select(*UNIT, document_id.alias("document_id"), F.lit(0).alias("part_no"), text.alias("text"))
-    return parts.where("text <> ''")
+def _numbered(rows: DataFrame, document_id: Column, blocks: Column) -> DataFrame:
+    exploded = rows.select(*UNIT, document_id.alias("document_id"), F.posexplode(blocks).alias("block_no", "block"))
+    return exploded.select(*_DOCUMENT, "block_no", "block.table_name", "block.rows")
 
 
-def _in_parts(pieces: DataFrame, document_id: Column, order: str) -> DataFrame:
-    part_no = F.floor(F.col(order) / _PIECES_PER_PART).alias("part_no")
-    parts = pieces.groupBy(*UNIT, document_id.alias("document_id"), part_no)
-    return parts.agg(joined_in_order("content", [order], "\n\n").alias("text"))
+def _file_blocks() -> Column:
+    text = F.when(F.col("text").contains("|"), F.col("text")).otherwise(with_bars("text"))
+    return F.when(F.isnull("reason"), F.coalesce(text_blocks(text), sheet_grids("sheets")))
 
 
-def page_texts(units: DataFrame, captures: DataFrame) -> DataFrame:
-    """The texts of the units' pages: cleaned or, for a generated report, its named tables as JSON."""
-    capture = F.format_string("capture %d", "capture_id")
-    cleaned = _whole(page_documents(units, captures), capture, F.col("content"))
-    tables = accepted(pages.named_tables(pages.with_newest_page(units.where("profile = 'named_tables'"), captures)))
-    as_json = F.to_json(F.struct("table_name", F.col("report_date_raw").alias("date"), "headers", "records"))
-    return cleaned.union(_in_parts(tables.withColumn("content", as_json), capture, "table_ix"))
+def page_blocks(units: DataFrame, captures: DataFrame) -> DataFrame:
+    """The lines and tables of the units' cleaned pages. A generated report gives its named tables, with its date."""
+    capture, is_report = F.format_string("capture %d", "capture_id"), F.col("profile") == "named_tables"
+    cleaned = pages.profile_blocks(pages.with_newest_page(units.where(~is_report), captures))
+    tables = accepted(pages.named_tables(pages.with_newest_page(units.where(is_report), captures)))
+    title, rows = F.concat_ws(", ", "table_name", "report_date_raw"), F.concat(F.array("headers"), "records")
+    return _numbered(cleaned, capture, F.col("blocks")).union(tables.select(*UNIT, capture, "table_ix", title, rows))
 
 
-def download_texts(units: DataFrame, downloads: DataFrame, pdf_elements: DataFrame) -> DataFrame:
-    """The texts of the units' current downloads."""
+def download_blocks(units: DataFrame, downloads: DataFrame, pdf_elements: DataFrame) -> DataFrame:
+    """The lines and tables of the units' current downloads."""
     name, files = F.format_string("file %d", "file_id"), extraction.current_downloads(units, downloads)
     pdfs = files.where(file_kind("filename") == "pdf").select(*UNIT, "file_id")
-    sections = skew_join(split_into_sections(extraction.elements_of(pdfs, pdf_elements)), pdfs, ["file_id"])
-    others = _whole(documents.decode(files), name, F.array_join(documents.file_texts(), "\n\n"))
-    return others.union(_in_parts(sections, name, "section_ix"))
+    in_pdfs = skew_join(element_blocks(extraction.elements_of(pdfs, pdf_elements)), pdfs, ["file_id"])
+    others = _numbered(documents.decode(files), name, _file_blocks())
+    return others.union(in_pdfs.select(*UNIT, name, "grid_ix", "table_name", "rows"))
 
 
-def attachment_texts(decoded: DataFrame) -> DataFrame:
-    """The texts of decoded attachments. PDFs go through layout analysis."""
+def attachment_blocks(decoded: DataFrame) -> DataFrame:
+    """The lines and tables of decoded attachments. PDFs go through layout analysis."""
     name = F.format_string("message %d: %s", "message_id", "filename")
-    others = _whole(decoded.where("pdf IS NULL"), name, F.array_join(documents.file_texts(), "\n\n"))
     _, elements = extraction.attachment_layouts(decoded)
-    return others.union(_in_parts(elements.withColumnRenamed("text", "content"), name, "element_no"))
+    in_pdfs = elements.select("*", F.posexplode(text_blocks(F.concat_ws("\n", "caption", "text"))).alias("n", "block"))
+    block_no = F.expr("shiftleft(bigint(element_no), 32) + n")
+    others = _numbered(decoded.where("pdf IS NULL"), name, _file_blocks())
+    return others.union(in_pdfs.select(*UNIT, name, block_no, "block.table_name", "block.rows"))
 
 
-def in_chunks(texts: DataFrame, budget: int) -> DataFrame:
-    """Cut the units' texts into chunks of whole lines within a token budget, each a ``document`` to ask about."""
-    chunks = split_into_chunks(texts, "text", budget, separator="\n").where("n_tokens > 0")
-    return chunks.selectExpr(*UNIT, "document_id", "shiftleft(part_no, 32) + chunk_ix AS chunk_no", "chunk AS document")
+def in_chunks(blocks: DataFrame, budget: int, token_counter: Callable[[str], int] | None = None) -> DataFrame:
+    """Pack the units' lines and tables into chunks within a token budget, each a ``document`` to ask about.
+
+    Only the budget parts a document, and every part of a table repeats its name and header.
+    """
+    pieces = split_tables(blocks, budget, token_counter, F.col("table_name")).drop("table_name", "n_rows")
+    return join_chunks(pieces, _DOCUMENT, ["block_no", "chunk_ix"], budget).withColumnRenamed("chunk", "document")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceproof.functions.arrays import head_and_tail, skip
+from priceproof.functions.arrays import head_and_tail, numbers_between, skip
 from priceproof.functions.dates import parse_date
 from priceproof.functions.files import resolve_url
 from priceproof.functions.text import strip, swap
@@ -161,17 +161,63 @@ def profile_grids(captures: DataFrame, trimmed: bool = True) -> DataFrame:
         return F.struct(name.alias("table_name"), rows.alias("rows"))
 
     comma_rows = F.transform(edge_lines() if trimmed else lines(), lambda line: stripped_cells(F.split(line, ",")))
-    kept_tables = F.expr("if(profile = 'first_table', slice(page.tables, 1, 1), page.tables)")
     grids = (
         F.when(F.array_size("page.pieces") == 0, None)
         .when(F.col("profile") == "edge_lines", F.array(as_grid(F.lit(None).cast("string"), comma_rows)))
-        .otherwise(F.transform(kept_tables, lambda table: as_grid(_first_cell(table["rows"]), table["rows"])))
+        .otherwise(F.transform(_kept_tables(), lambda table: as_grid(_first_cell(table["rows"]), table["rows"])))
     )
     exploded = parse_by_profile(captures).select("*", F.posexplode_outer(grids).alias("grid_ix", "grid"))
     reason = F.coalesce("page.failure", F.when(F.isnull("grid.rows"), "no table"))
     return exploded.select("*", "grid.*", reason.alias("reason")).drop("page", "grid")
 
 
+def profile_blocks(captures: DataFrame) -> DataFrame:
+    """Replace ``html`` by ``blocks``: all that the row's ``profile`` leaves, as ``grids.text_blocks`` in page order.
+
+    A table with others inside only lays out the page, so its own text counts as lines. A caption is a table's name.
+    """
+    profile, pieces, tables = F.col("profile"), F.col("page.pieces"), F.col("page.tables")
+
+    def covered(table: Column) -> Column:
+        return numbers_between(table["first_piece"], table["first_piece"] + table["n_pieces"])
+
+    def is_grid(table: Column, position: Column) -> Column:
+        has_inner = F.get(tables, position + 1)["first_piece"] < table["first_piece"] + table["n_pieces"]
+        has_cells = F.array_size(F.flatten(table["rows"])) > 0
+        return has_cells & ~has_inner.eqNullSafe(True) & F.array_contains("shown", table["first_piece"])
+
+    def block(name: Column, rows: Column) -> Column:
+        return F.struct(name.alias("table_name"), rows.cast("array<array<string>>").alias("rows"))
+
+    def as_blocks(texts: Column) -> Column:
+        return F.transform(texts, lambda line: block(strip(line), F.array()))
+
+    def placed_table(table: Column) -> Column:
+        first_text, first_cell = pieces[table["first_piece"]], F.get(F.array_remove(F.flatten(table["rows"]), ""), 0)
+        named = block(F.when(~first_cell.startswith(first_text), first_text), table["rows"])
+        return F.struct(table["first_piece"].alias("place"), F.array(named).alias("blocks"))
+
+    def placed_piece(number: Column) -> Column:
+        return F.struct(number.alias("place"), as_blocks(F.split(pieces[number], "[\r\n]")).alias("blocks"))
+
+    in_tables = F.flatten(F.transform(_kept_tables(), covered))
+    shown = F.when(profile == "page_text", numbers_between(F.lit(0), F.array_size(pieces))).otherwise(in_tables)
+    loose = F.array_except("shown", F.flatten(F.transform("grids", covered)))
+    in_order = F.sort_array(F.concat(F.transform("grids", placed_table), F.transform(loose, placed_piece)))
+    blocks = F.when(profile == "edge_lines", as_blocks(edge_lines())).otherwise(F.flatten(in_order["blocks"]))
+    return (
+        parse_by_profile(captures)
+        .select("*", computed_once(shown=shown))
+        .select("*", computed_once(grids=F.filter(tables, is_grid)))
+        .withColumn("blocks", blocks)
+        .drop("page", "shown", "grids")
+    )
+
+
+def _kept_tables() -> Column:
+    return F.expr("if(profile = 'first_table', slice(page.tables, 1, 1), page.tables)")
+
+
 def named_tables(captures: DataFrame) -> DataFrame:
     """Replace ``html`` by the tables of a generated report page, with the page's report date.
 

@@ -8,7 +8,7 @@ and elements are found by rule, and every row says so.
 import datetime as dt
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -148,34 +148,42 @@ def model_price_extraction(
     policy: CallPolicy = CallPolicy(),
     run_date: dt.date | None = None,
     budget: int = TOKEN_BUDGET,
+    token_counter: Callable[[str], int] | None = None,
 ) -> DataFrame:
     """Have a language model read each unit's page, files or attachments, whatever their layout.
 
     Gives, per answered worklist row, the newest prices and the document that they were read from. A
-    document over the token ``budget`` is read in chunks, all of them. Validation and restart are those
-    of ``run_extractor``.
+    document over the token ``budget`` is read in chunks, all of them, and each repeats the name and header
+    of its tables. ``token_counter`` is the model's own, if it has one. Validation and restart are those of
+    ``run_extractor``.
 
     Without a ``model`` this is a dry run: the chunks are stored but not read, and the units that have
     any get the replies recorded up to ``run_date``. Such rows are ``replayed`` and name no document.
     """
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir)
-    return _read_by_model(inputs, output, model, policy, run_date or today(), budget)
+    return _read_by_model(inputs, output, model, policy, run_date or today(), budget, token_counter)
 
 
 def _read_by_model(
-    inputs: Inputs, output: Output, model: Model | None, policy: CallPolicy, run_date: dt.date, budget: int
+    inputs: Inputs,
+    output: Output,
+    model: Model | None,
+    policy: CallPolicy,
+    run_date: dt.date,
+    budget: int,
+    token_counter: Callable[[str], int] | None = None,
 ) -> DataFrame:
     output = output.within("model" if model else "dry_run")
     ready = output.save("worklist", inputs.ready().where("channel <> 'rows'").select(*WORK_COLUMNS))
     on_pages = extraction.units_of(ready.where("channel = 'page'").where(~is_downloaded()))
     in_files = extraction.units_of(ready.where(is_downloaded()))
-    texts = concurrently(
+    blocks = concurrently(
         inputs.spark,
-        lambda: extractors.page_texts(on_pages, inputs.captures),
-        lambda: extractors.download_texts(in_files, inputs.downloads, inputs.table("pdf_elements")),
-        lambda: extractors.attachment_texts(store_trimmed_attachments(inputs, inputs.routes, output)),
+        lambda: extractors.page_blocks(on_pages, inputs.captures),
+        lambda: extractors.download_blocks(in_files, inputs.downloads, inputs.table("pdf_elements")),
+        lambda: extractors.attachment_blocks(store_trimmed_attachments(inputs, inputs.routes, output)),
     )
-    chunks = output.save("documents", extractors.in_chunks(reduce(DataFrame.union, texts), budget))
+    chunks = output.save("documents", extractors.in_chunks(reduce(DataFrame.union, blocks), budget, token_counter))
     if model:
         questions = extractors.questions(ready, inputs.items(run_dates=[]), chunks)
         answers = _answer_all(questions, chunks, extractors.model_extractor(model), output, policy)

@@ -273,3 +273,23 @@ def stream_page_prices(data):
         page = pages[capture_id]
         shown[page["spider"], page["url"], key, date].append((page["fetched_at"], capture_id, place, prices))
     return [(*listing, max(seen)[3], max(seen)[1], min(seen)[0]) for listing, seen in shown.items()]
+
+
+def chunks_of_table(grid, budget=5800, count=values.n_tokens):
+    """The (data lines, tokens, text) of each chunk."""
+    rows = [row for row in grid if row]
+    n_context = next((n + 1 for n, row in enumerate(rows) if sum(map(bool, row)) >= 2), 0)
+    lines = [(" | ".join(row), count(" | ".join(row))) for row in rows]
+    parts = [lines[:n_context]] if lines else []
+    for line in lines[n_context:]:
+        if len(parts[-1]) > n_context and sum(tokens for _, tokens in [*parts[-1], line]) > budget:
+            parts.append(lines[:n_context])
+        parts[-1].append(line)
+    return [(len(texts) - n_context, sum(tokens), "\n".join(texts)) for texts, tokens in (zip(*part) for part in parts)]
+
+
+def table_chunks(data):
+    for page in data.rows("page_captures"):
+        for table_ix, table in enumerate(tree(page["html"]).without(NOISE).find("table")):
+            for chunk_ix, chunk in enumerate(chunks_of_table(table.grid())):
+                yield page["capture_id"], table_ix, chunk_ix, *chunk
