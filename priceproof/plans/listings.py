@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceproof.functions.dates import parse_date
-from priceproof.operators import listings
+from priceproof.functions.dates import parse_date, utc_day
+from priceproof.operators import date_orders, listings
 from priceproof.plans.inputs import Inputs
+from priceproof.sources.folders import materialize
 from priceproof.sources.output import Output
 
 
@@ -17,6 +18,23 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("date_text", parse_date("date_text").alias("parsed"), "n_rows")
 
 
+def infer_report_dates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Date the published rows, once each, also where they are written day first, wordily or without a year.
+
+    Each report's unambiguous dates decide its ``date_order``. A missing year is that in which the row landed.
+    Dates that rest on such a year or on an undecided order are flagged, and the table ``undecided_reports``
+    lists the reports whose order someone has to look up.
+    """
+    rows = Inputs(spark, data_dir).price_rows.select("row_id", *listings.REPORT, "report_date", "landed_at").distinct()
+    readings = materialize(date_orders.with_readings(rows, "report_date", F.year(utc_day("landed_at"))))
+    output = Output(spark, output_dir)
+    orders = output.save("date_orders", date_orders.vote_on_orders(readings, listings.REPORT))
+    output.save("undecided_reports", orders.where((orders.date_order == date_orders.UNDECIDED) & (orders.n_ambiguous > 0)))
+    return date_orders.settle_dates(readings, orders, listings.REPORT).select(
+        "row_id", *listings.REPORT, "report_date", "date_order", "price_date", "is_guess"
+    )
+
+
 def normalize_price_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the published rows, once each, with a comparable product key and the preferred prices.
 
