@@ -1,8 +1,9 @@
 """Jobs that check the recorded replies of the language model."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from priceproof.operators import locators, replies, route_steps
+from priceproof.operators import element_paths, locators, replies, route_steps
 from priceproof.plans.inputs import Inputs
 from priceproof.sources.folders import materialize
 from priceproof.sources.output import Output
@@ -24,6 +25,20 @@ def rank_locators(spark: SparkSession, data_dir: str) -> DataFrame:
     return locators.rank_candidates(locators.recorded_candidates(Inputs(spark, data_dir).replies), "reply_id")
 
 
+def check_locators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Try the ranked element paths on their captured pages, and move on to a fallback where one finds nothing.
+
+    The table ``unlocated_elements`` lists each page and target without a usable path, to be located anew.
+    """
+    ranked = materialize(rank_locators(spark, data_dir).drop("similarity"))
+    tried = materialize(element_paths.try_paths(ranked, Inputs(spark, data_dir).table("page_captures")))
+    output = Output(spark, output_dir)
+    checked = output.save("checked_locators", element_paths.mark_used(tried))
+    elements = checked.groupBy(element_paths.WANTED_ELEMENT).agg(F.count("*").alias("n_paths"), F.bool_or("is_used").alias("has_path"))
+    output.save("unlocated_elements", elements.where("NOT has_path").drop("has_path"))
+    return checked.select(*ranked.columns, "n_found", "n_any_case", "element_ix", "is_used")
+
+
 def route_step_elements(spark: SparkSession, data_dir: str, targets: DataFrame | None = None) -> DataFrame:
     """List the elements that each route's locate steps must find, with each button's newest known paths.
 
