@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from priceproof.functions.text import phrase, split_words, words
 from priceproof.operators.model_calls import MESSAGE_SEPARATOR, CallPolicy, Model, batch_series, call_service, deal_out
+from priceproof.operators.places import find_places
 from priceproof.operators.relational import skew_join, tiled_join
 from priceproof.sources.folders import materialize
 
@@ -58,6 +59,27 @@ def categorize(series: DataFrame, rules: DataFrame) -> DataFrame:
     return decided.select("line_no", "sic", category.alias("category"), "rule.rule_no", "is_abroad")
 
 
+def categorize_with_places(series: DataFrame, rules: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Like ``categorize``, but a series is also abroad if it names a place that the gazetteer puts there.
+
+    Adds the first such ``place`` or else the first at home, be it in the specification or in the stored one.
+    """
+    texts = materialize(series.select("line_no", "sic", "extract_spec", "specification"))
+    naming = texts.select("line_no", F.posexplode(F.array("extract_spec", "specification")).alias("text_ix", "text"))
+    first_place = F.min(F.struct(F.expr("NOT is_abroad AS at_home"), "text_ix", "start", "name")).alias("named")
+    named = skew_join(naming, find_places(naming, gazetteer), ["text"]).groupBy("line_no").agg(first_place)
+    by_rule = skew_join(categorize(texts, rules), rules.select("rule_no", "abroad_category"), ["rule_no"], "left")
+    is_abroad = F.col("is_abroad") | F.col("named.at_home").eqNullSafe(False)
+    return by_rule.join(named, "line_no", "left").select(
+        "line_no",
+        "sic",
+        F.coalesce(F.when(is_abroad, F.col("abroad_category")), "category").alias("category"),
+        "rule_no",
+        is_abroad.alias("is_abroad"),
+        F.col("named.name").alias("place"),
+    )
+
+
 def _spelled_out(text: Column | str) -> Column:
     found = words(text)
     for abbreviation, meaning in ABBREVIATIONS.items():

@@ -10,6 +10,7 @@ from priceproof.operators.relational import skew_join
 from priceproof.plans.inputs import Inputs
 from priceproof.plans.mail import newest_files
 from priceproof.sources.output import Output
+from priceproof.sources.tables import table_folder
 
 _log = logging.getLogger(__name__)
 
@@ -93,6 +94,17 @@ def categorize_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return assignment.categorize(series, inputs.table("category_rules"))
 
 
+def categorize_by_places(spark: SparkSession, data_dir: str, places: DataFrame | None = None) -> DataFrame:
+    """Categorize by keyword rules and a hierarchy of places, so that any foreign town selects the international twin.
+
+    ``places`` is a gazetteer as ``operators.places`` describes it, by default the table of that name.
+    """
+    inputs = Inputs(spark, data_dir)
+    series = worklist.series_of_sources(inputs.catalog(), inputs.routes, "category")
+    gazetteer = spark.read.parquet(table_folder(spark, data_dir, "places").path) if places is None else places
+    return assignment.categorize_with_places(series, inputs.table("category_rules"), gazetteer)
+
+
 def match_files_by_name(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Choose for each series the mailed file whose name fits its specification best, without a model."""
     inputs = Inputs(spark, data_dir)
