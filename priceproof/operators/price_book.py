@@ -2,7 +2,8 @@
 
 A quote is one dated price of one product in one document. A document is a report's address or a mailed
 file's name. The functions that give grids read the current documents as their sources' profiles trim
-them or, with ``history``, every version that ever landed, in full.
+them or, with ``history``, every version that ever landed, in full. Given the ``wanted`` addresses
+(``spider``, ``url``), they parse no other.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from priceproof.functions.prices import single_price
 from priceproof.functions.text import product_key
-from priceproof.operators import documents, extraction, listings, matching, pages
+from priceproof.operators import documents, extraction, listings, matching, pages, typos
 from priceproof.operators.grids import grid_listings
 from priceproof.operators.relational import fetch_by_id, last_per_key, skew_join
 from priceproof.operators.worklist import is_downloaded
@@ -20,13 +21,23 @@ PRODUCT = ["spider", "document", "listing_key"]
 
 _GRID = ["spider", "document", "origin", "landed_at", "origin_id", "filename", "grid_ix"]
 # Of two quotes for one date, the later in this order wins.
-_RECENCY = ["landed_at", "origin_id", "filename", "grid_ix", "row_ix", "col_ix"]
+RECENCY = ["landed_at", "origin_id", "filename", "grid_ix", "row_ix", "col_ix"]
 _PAGE_PROFILES = ("named_tables", "first_table", "all_tables", "tables_no_p", "page_text", "edge_lines")
 
 
-def row_quotes(dated_rows: DataFrame, routes: DataFrame, history: bool) -> DataFrame:
+def _at_addresses(rows: DataFrame, wanted: DataFrame | None, url: str = "url") -> DataFrame:
+    if wanted is None:
+        return rows
+    return skew_join(rows, wanted.selectExpr("spider", f"url AS {url}").distinct(), ["spider", url], "left_semi")
+
+
+def row_quotes(dated_rows: DataFrame, routes: DataFrame, history: bool, wanted: DataFrame | None = None) -> DataFrame:
     """The quotes of the sources whose reports arrive tabulated; without ``history``, each product's newest."""
-    rows = skew_join(dated_rows, routes.where("channel = 'rows'").select("spider"), ["spider"], "left_semi")
+    sources = routes.where("channel = 'rows'").select("spider")
+    if wanted is None:
+        rows = skew_join(dated_rows, sources, ["spider"], "left_semi")
+    else:
+        rows = _at_addresses(dated_rows, skew_join(wanted, sources, ["spider"], "left_semi"), "report_url")
     typed = listings.type_rows(rows) if history else listings.newest_rows(rows)
     return typed.selectExpr(
         *("spider", "report_url AS document", "'rows' AS origin", "landed_at", "row_id AS origin_id"),
@@ -42,13 +53,14 @@ def _labelled(grids: DataFrame, origin: str, **columns: str) -> DataFrame:
     return labelled.select(*_GRID, "table_name", "report_date", "rows", "reason")
 
 
-def page_grids(captures: DataFrame, routes: DataFrame, history: bool) -> DataFrame:
+def page_grids(captures: DataFrame, routes: DataFrame, history: bool, wanted: DataFrame | None = None) -> DataFrame:
     """The grids on the pages of the sources that publish them, or a ``reason`` per useless page or table."""
     versions = captures.select(*pages.PAGE, *pages.CAPTURE_ORDER)
     versions = versions if history else last_per_key(versions, pages.PAGE, pages.CAPTURE_ORDER)
     sources = routes.where((F.col("channel") == "page") & F.col("profile").isin(*_PAGE_PROFILES))
     chosen = skew_join(versions, sources.select("spider", "channel", "profile", "trim_rows"), ["spider"])
-    chosen, is_report = materialize(chosen.where(~is_downloaded())), F.col("profile") == "named_tables"
+    chosen = materialize(_at_addresses(chosen.where(~is_downloaded()), wanted))
+    is_report = F.col("profile") == "named_tables"
     reports, others = (
         fetch_by_id(chosen.where(kind), captures.select("capture_id", "html"), "capture_id")
         for kind in (is_report, ~is_report)
@@ -58,14 +70,16 @@ def page_grids(captures: DataFrame, routes: DataFrame, history: bool) -> DataFra
     return on_reports.union(_labelled(pages.profile_grids(others, trimmed=not history), "page", **place))
 
 
-def download_grids(downloads: DataFrame, pdf_elements: DataFrame, routes: DataFrame, history: bool) -> DataFrame:
+def download_grids(
+    downloads: DataFrame, pdf_elements: DataFrame, routes: DataFrame, history: bool, wanted: DataFrame | None = None
+) -> DataFrame:
     """The grids in the fetched report files, the last of each name in a fetch, or a ``reason`` per useless file."""
     if history:
         versions = downloads.groupBy("spider", "url", "fetched_at", "filename").agg(F.max("file_id").alias("file_id"))
     else:
         versions = documents.current_file_ids(downloads)
     sourced = skew_join(versions, routes.where("channel <> 'rows'").select("spider", "channel", "profile"), ["spider"])
-    files = fetch_by_id(sourced.where(is_downloaded()).select("file_id"), downloads, "file_id")
+    files = fetch_by_id(_at_addresses(sourced.where(is_downloaded()), wanted).select("file_id"), downloads, "file_id")
     grids = extraction.grids_of_files(files, pdf_elements, real_dates=True)
     return _labelled(grids, "download", document="url", landed_at="fetched_at", origin_id="file_id")
 
@@ -87,7 +101,7 @@ def grid_quotes(grids: DataFrame) -> DataFrame:
 
 def newest_quotes(quotes: DataFrame) -> DataFrame:
     """The book: each product's quote of the newest date, with its single ``price``."""
-    newest = last_per_key(quotes, PRODUCT, ["price_date", *_RECENCY], ["prices", "origin"])
+    newest = last_per_key(quotes, PRODUCT, ["price_date", *RECENCY], ["prices", "origin"])
     return newest.select(*PRODUCT, "price_date", "prices", single_price("prices").alias("price"), "origin", "origin_id")
 
 
@@ -109,7 +123,7 @@ def price_histories(ready: DataFrame, quotes: DataFrame, routes: DataFrame) -> D
     sought = _sought(ready).withColumnRenamed("probe", "listing_key")
     wanted = sought.select(*listings.LISTING).distinct()
     watched = skew_join(_scoped(quotes, routes), wanted, listings.LISTING, "left_semi")
-    final = last_per_key(watched, [*listings.LISTING, "price_date"], _RECENCY, ["prices", "origin"])
+    final = last_per_key(watched, [*listings.LISTING, "price_date"], RECENCY, ["prices", "origin"])
     return skew_join(final, sought, listings.LISTING).selectExpr(
         "line_no", "price_date", "sic", "spider", "prices", "origin", "origin_id", "price_date > end_date AS is_missed"
     )
@@ -122,3 +136,14 @@ def closest_quotes(ready: DataFrame, book: DataFrame, routes: DataFrame, thresho
     matches = specs.join(matching.closest_products(specs, products, threshold).drop("sic"), "line_no")
     quoted = skew_join(matches, products, listings.LISTING)
     return quoted.select("line_no", "listing_key", "similarity", "price_date", "price")
+
+
+def misspelt_quotes(ready: DataFrame, book: DataFrame, routes: DataFrame) -> DataFrame:
+    """Per ready row, the quote of the product with the fewest typos, or the ``reason`` why there is none."""
+    products = materialize(last_per_key(_scoped(book, routes), listings.LISTING, ["price_date", "document"], ["prices"]))
+    specs = _sought(ready).select("line_no", "sic", *listings.REPORT, "probe")
+    matches = skew_join(typos.fewest_typos(specs, products, listings.REPORT), products, listings.LISTING)
+    reason = F.when(F.col("probe") == "", "no_spec").when(F.isnull("listing_key"), "no_match")
+    return skew_join(specs, matches, [*listings.REPORT, "probe"], "left").select(
+        "line_no", "sic", "spider", "listing_key", "n_typos", "n_tied", "price_date", "prices", reason.alias("reason")
+    )

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from priceproof.operators import assignment, mailbox, reconcile
 from priceproof.operators import price_book as book
 from priceproof.operators.relational import skew_join
-from priceproof.operators.worklist import WORK_COLUMNS, series_of_sources, unready_reason, with_assignment
+from priceproof.operators.worklist import (
+    WORK_COLUMNS,
+    address_series,
+    series_of_sources,
+    unready_reason,
+    with_assignment,
+)
 from priceproof.plans.inputs import Inputs
 from priceproof.plans.mail import newest_files, searchable_mail
 from priceproof.plans.status import n_report_files, today, watchlist_lines
@@ -23,23 +29,28 @@ from priceproof.sources.record_files import write_reports
 
 TOLERANT_REPORTS = "tolerant_status_report"
 
-_BOOK_SCHEMA = "spider STRING, document STRING, listing_key STRING, price_date DATE, price DOUBLE"
+_BOOK_SCHEMA = "spider STRING, document STRING, listing_key STRING, price_date DATE, prices ARRAY<DOUBLE>, price DOUBLE"
 
 
 def _channels(
-    inputs: Inputs, routes: DataFrame, output: Output, attachments: Callable[[], DataFrame], history: bool = False
+    inputs: Inputs,
+    routes: DataFrame,
+    output: Output,
+    attachments: Callable[[], DataFrame],
+    history: bool = False,
+    wanted: DataFrame | None = None,
 ) -> dict[str, Callable[[], DataFrame]]:
-    """For each channel, the step that gives the quotes of the sources in ``routes``."""
+    """For each channel, the step that gives the quotes of the sources in ``routes``, at the ``wanted`` addresses."""
 
     def quotes(name: str, grids: DataFrame) -> DataFrame:
         return book.grid_quotes(output.within(name).screen("grids", grids))
 
     def in_downloads() -> DataFrame:
-        return book.download_grids(inputs.downloads, inputs.table("pdf_elements"), routes, history)
+        return book.download_grids(inputs.downloads, inputs.table("pdf_elements"), routes, history, wanted)
 
     return {
-        "rows": lambda: book.row_quotes(inputs.dated_rows, routes, history),
-        "pages": lambda: quotes("pages", book.page_grids(inputs.captures, routes, history)),
+        "rows": lambda: book.row_quotes(inputs.dated_rows, routes, history, wanted),
+        "pages": lambda: quotes("pages", book.page_grids(inputs.captures, routes, history, wanted)),
         "downloads": lambda: quotes("downloads", in_downloads()),
         "mail": lambda: quotes("mail", book.mail_grids(attachments(), routes, history)),
     }
@@ -58,17 +69,30 @@ def series_price_history(spark: SparkSession, data_dir: str, output_dir: str | N
     """Rebuild each watched series' dated prices from all that ever landed, and mark the dates that the store missed."""
     inputs, output = Inputs(spark, data_dir), Output(spark, output_dir).within("price_history")
     ready = output.save("worklist", inputs.ready().select(*WORK_COLUMNS, "end_date"))
-    watched = inputs.routes.join(ready.select("spider").distinct(), "spider", "left_semi")
+    watched = _routes_of(inputs, ready)
 
     def all_attachments() -> DataFrame:
         found = mailbox.all_matches(searchable_mail(inputs, output), watched.where("channel = 'mail'"))
         return mailbox.usable_attachments(mailbox.open_found(materialize(found), inputs.messages))
 
-    channels = _channels(inputs, watched, output, all_attachments, history=True)
+    channels = _channels(inputs, watched, output, all_attachments, history=True, wanted=ready)
     quotes = reduce(DataFrame.unionByName, concurrently(spark, *channels.values()))
     return output.save("history", book.price_histories(ready, quotes, watched), sort_by=["line_no", "price_date"])
 
 
+def misspelt_spec_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Extract each series' newest prices from any channel, even if its specification or its product is misspelt.
+
+    Each word may be one typing error off, unless it is short, has a digit or says frozen, daily or weekly.
+    ``n_typos`` counts such words, and ``n_tied`` the products that fit as well. The ``items`` are stored, with the
+    unmatched rows in quarantine. A channel whose input fails is recorded and skipped.
+    """
+    inputs, output = Inputs(spark, data_dir), Output(spark, output_dir).within("misspelt_specs")
+    ready = output.screen("worklist", inputs.worklist().select(*WORK_COLUMNS, unready_reason().alias("reason")))
+    prices, _ = _readable_book(inputs, output, ready)
+    return output.screen("items", book.misspelt_quotes(ready, prices, inputs.routes))
+
+
 def tolerant_status_check(
     spark: SparkSession,
     data_dir: str,
@@ -79,7 +103,7 @@ def tolerant_status_check(
 ) -> DataFrame:
     """Run the whole check with fallbacks: assignments by rule, and the closest product where none is exact.
 
-    It reads every channel as ``price_book`` does, so mailed PDFs and real workbook dates count. Each
+    It reads the watched documents as ``price_book`` does, so mailed PDFs and real workbook dates count. Each
     watchlist line gets one row, which says whether its key came by rule, and by which ``method`` and
     with what ``similarity`` it matched. Frozen, daily and weekly products are never taken for others.
     A channel whose input fails is recorded and skipped. The CSV report has a folder of its own.
@@ -87,11 +111,18 @@ def tolerant_status_check(
     run_date, inputs, output = run_date or today(), Inputs(spark, data_dir), Output(spark, output_dir)
     run = output.within(f"tolerant_runs/run_date={run_date}")
     inputs = inputs.with_lines(run.screen("watchlist", watchlist_lines(inputs, watchlist)))
-    prices, mailed_files = _readable_book(inputs, run)
-
-    by_rule = run.save("assigned_by_rule", _assign_by_rule(inputs, mailed_files))
-    kept = inputs.assignments.join(by_rule, ["task", "spider", "sic"], "left_anti")
-    work = inputs.with_assignments(kept.unionByName(by_rule, allowMissingColumns=True)).worklist()
+    inputs = inputs.with_assignments(materialize(inputs.assignments))
+    catalog = materialize(inputs.catalog())
+
+    def worklist_with(by_rule: DataFrame) -> DataFrame:
+        kept = inputs.assignments.join(by_rule, ["task", "spider", "sic"], "left_anti")
+        return address_series(catalog, inputs.routes, kept.unionByName(by_rule, allowMissingColumns=True))
+
+    # Categories decide which pages are wanted, while files can be chosen only once the mail is read.
+    categories = materialize(_categories_by_rule(inputs, catalog))
+    prices, mailed_files = _readable_book(inputs, run, materialize(worklist_with(categories)["spider", "url"].distinct()))
+    by_rule = run.save("assigned_by_rule", categories.union(_files_by_rule(inputs, catalog, mailed_files)))
+    work = worklist_with(by_rule)
     ready = run.screen("worklist", work.select(*WORK_COLUMNS, unready_reason().alias("reason")))
     matches = book.closest_quotes(ready, prices, inputs.routes, threshold)
 
@@ -105,10 +136,16 @@ def tolerant_status_check(
     return report
 
 
-def _readable_book(inputs: Inputs, run: Output) -> tuple[DataFrame, DataFrame]:
-    """The book of the channels that can be read, and the names of the newest mailed files."""
-    routes, mail, names = inputs.routes, run.within("mail"), "spider STRING, filename STRING"
-    channels = _channels(inputs, routes, run, lambda: mail.save("attachments", newest_files(inputs, routes, mail)))
+def _routes_of(inputs: Inputs, series: DataFrame) -> DataFrame:
+    return inputs.routes.join(series.select("spider").distinct(), "spider", "left_semi")
+
+
+def _readable_book(inputs: Inputs, run: Output, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The book of the ``wanted`` sources and addresses, as far as it can be read, and their mailed files' names."""
+    routes, mail, names = _routes_of(inputs, wanted), run.within("mail"), "spider STRING, filename STRING"
+    channels = _channels(
+        inputs, routes, run, lambda: mail.save("attachments", newest_files(inputs, routes, mail)), wanted=wanted
+    )
 
     def stored_book(name: str) -> Callable[[], DataFrame]:
         return lambda: run.within(name).save("book", book.newest_quotes(channels[name]()))
@@ -118,15 +155,18 @@ def _readable_book(inputs: Inputs, run: Output) -> tuple[DataFrame, DataFrame]:
     return prices, mail.read("attachments", names) if "mail" in books else inputs.spark.createDataFrame([], names)
 
 
-def _assign_by_rule(inputs: Inputs, mailed_files: DataFrame) -> DataFrame:
-    """What the rules choose, if anything, where the model chose no known category or no file that arrived."""
-    catalog, rules = materialize(inputs.catalog()), inputs.table("category_rules")
+def _categories_by_rule(inputs: Inputs, catalog: DataFrame) -> DataFrame:
+    """What the rules choose, if anything, where the model chose no known category."""
+    rules = inputs.table("category_rules")
+    chosen = with_assignment(series_of_sources(catalog, inputs.routes, "category"), inputs.assignments, "category")
+    unlisted = assignment.mark_listed(chosen, rules).where("NOT is_listed")
+    categories = assignment.categorize(unlisted, rules).join(catalog.select("line_no", "spider"), "line_no")
+    return categories.selectExpr("'category' AS task", "spider", "sic", "category AS assigned").distinct()
 
-    def chosen_by_model(unit_by: str, task: str) -> DataFrame:
-        return with_assignment(series_of_sources(catalog, inputs.routes, unit_by), inputs.assignments, task)
 
-    unlisted = assignment.mark_listed(chosen_by_model("category", "category"), rules).where("NOT is_listed")
-    categories = assignment.categorize(unlisted, rules).join(catalog.select("line_no", "spider"), "line_no")
-    absent = skew_join(chosen_by_model("file", "filename"), mailed_files, ["spider", "filename"], "left_anti")
-    files = assignment.best_named_files(absent, mailed_files).selectExpr("'filename'", "spider", "sic", "filename")
-    return categories.selectExpr("'category' AS task", "spider", "sic", "category AS assigned").union(files).distinct()
+def _files_by_rule(inputs: Inputs, catalog: DataFrame, mailed_files: DataFrame) -> DataFrame:
+    """The best named file, if any, where the model chose none that arrived."""
+    chosen = with_assignment(series_of_sources(catalog, inputs.routes, "file"), inputs.assignments, "filename")
+    absent = skew_join(chosen, mailed_files, ["spider", "filename"], "left_anti")
+    files = assignment.best_named_files(absent, mailed_files)
+    return files.selectExpr("'filename' AS task", "spider", "sic", "filename AS assigned").distinct()

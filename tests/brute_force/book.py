@@ -1,9 +1,13 @@
-"""The price book, the series' histories and the tolerant check."""
+"""The price book and its changes, the series' histories, and the tolerant ways to look them up."""
 
+import datetime as dt
 from collections import defaultdict
 from functools import cache, partial
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 from tests.brute_force import checks, files, pages, values
+from tests.support import write_tables
 
 
 def versions_of_documents(data, history):
@@ -112,3 +116,37 @@ def tolerant_status_check(data):
         date, price, *how = matches.get(line["line_no"]) or [None] * 5
         rated = checks.report_row(line, *stored.get(line["line_no"], (None, None)), date, price)
         yield line["line_no"], *rated, by_rule.get(line["line_no"]) is not None, *how
+
+
+def misspelt_spec_prices(data):
+    sources = {source["spider"]: source for source in data.rows("source_routes")}
+    for row in (row for row in data.rows("build_worklist") if row["readiness"] == "ready"):
+        sought, offers = values.key(row["extract_spec"]), defaultdict(list)
+        for spider, document, key, date, prices, *_ in price_book(data):
+            if spider == row["spider"] and serves(document, sources[spider], row["work_key"], row["url"]):
+                if (n_typos := values.n_typos(sought, key)) is not None:
+                    offers[n_typos, key].append((date, document, prices))
+        if offers:
+            (n_typos, key), (date, _, prices) = min(offers), max(offers[min(offers)])
+            n_tied = sum(each == n_typos for each, _ in offers)
+            yield row["line_no"], row["sic"], row["spider"], key, n_typos, n_tied, date, prices
+
+
+def landed_by(data, day):
+    """The rows of each published table that had landed by the end of a day."""
+    times = {"price_rows": "landed_at", "page_captures": "fetched_at", "downloads": "fetched_at", "mail_messages": "received_at"}
+    return {name: [row for row in data.rows(name) if row[at].astimezone(dt.UTC).date() <= day] for name, at in times.items()}
+
+
+def price_book_changes(data):
+    asked = (reply["replied_at"] for reply in data.rows("model_replies") if reply["task"] == "prices")
+    old, nothing = {}, (None, None)
+    for day in sorted({instant.astimezone(dt.UTC).date() for instant in asked}):
+        with TemporaryDirectory() as folder:
+            new = {row[:3]: row[3:5] for row in price_book(write_tables(Path(folder), data, **landed_by(data, day)))}
+        for product in old.keys() | new.keys():
+            before, after = old.get(product, nothing), new.get(product, nothing)
+            kinds = {"added": before == nothing, "removed": after == nothing, "repriced": before[1] != after[1]}
+            if before != after:
+                yield day, *product, next(filter(kinds.get, kinds), "redated"), *after, *before
+        old = new
