@@ -12,7 +12,7 @@ from priceproof.sources.folders import Folder, OwnFolders
 # The column in which a merge function finds the number of the upsert that brought a row.
 VERSION = "table_version"
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_SNAPSHOT, _ROLLUP, _CHANGES = "snapshot", "rollup", "changes"
 _MAX_PENDING_UPSERTS = 16
 
 
@@ -24,8 +24,9 @@ class MergedTable:
     leaves the last complete version readable.
 
     An upsert writes just its own rows. They are folded into a new snapshot when they outweigh the
-    old one or lie in too many folders, which bounds the space that replaced rows take. Replaced
-    folders are removed if this run wrote them; ``obsolete`` lists those of earlier runs.
+    old one, which bounds the space that replaced rows take. Many small ones are rolled up among
+    themselves, so they never cause the table to be rewritten. Replaced folders are removed if this run
+    wrote them; ``obsolete`` lists those of earlier runs.
     """
 
     def __init__(self, folder: Folder, schema: StructType, merge: Callable[[DataFrame], DataFrame]):
@@ -38,7 +39,8 @@ class MergedTable:
     def _find_live(self) -> list[str]:
         live = []
         for name in reversed(self.folder.names()):
-            if name.endswith((_SNAPSHOT, _CHANGES)) and (self.folder / name).is_complete():
+            kinds = _SNAPSHOT if live and live[0].endswith(_ROLLUP) else (_SNAPSHOT, _ROLLUP, _CHANGES)
+            if name.endswith(kinds) and (self.folder / name).is_complete():
                 live.insert(0, name)
                 if name.endswith(_SNAPSHOT):
                     break
@@ -51,11 +53,14 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
+        return self._read(self._live)
+
+    def _read(self, names: list[str]) -> DataFrame:
         spark = self.folder.spark
-        parts = [spark.read.schema(self.schema).parquet((self.folder / name).path) for name in self._live]
+        parts = [spark.read.schema(self.schema).parquet((self.folder / name).path) for name in names]
         if len(parts) <= 1:
             return parts[0] if parts else spark.createDataFrame([], self.schema)
-        numbered = (part.withColumn(VERSION, F.lit(_version_of(name))) for name, part in zip(self._live, parts))
+        numbered = (part.withColumn(VERSION, F.lit(_version_of(name))) for name, part in zip(names, parts))
         return self._merged(reduce(DataFrame.union, numbered))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
@@ -66,19 +71,25 @@ class MergedTable:
         changes = self._merged(rows.withColumn(VERSION, F.lit(version)))
         self._live.append(self._write(changes, version, _CHANGES if self._live else _SNAPSHOT))
         snapshot, *pending = ((self.folder / name).size() for name in self._live)
-        if sum(pending) > snapshot or len(pending) > _MAX_PENDING_UPSERTS:
+        if sum(pending) > snapshot:
             self.compact()
+        elif len(pending) > _MAX_PENDING_UPSERTS:
+            self._fold(self._live[1:], _ROLLUP)
 
     def compact(self) -> None:
         """Fold the pending upserts into a new snapshot."""
         if len(self._live) > 1:
-            replaced, self._live = self._live, [self._write(self.read(), self.version, _SNAPSHOT)]
-            for name in replaced:
-                self._own.discard(self.folder / name)
+            self._fold(self._live, _SNAPSHOT)
 
     def obsolete(self) -> list[str]:
         """Paths that earlier runs left behind and that no reader needs any more."""
-        return [(self.folder / name).path for name in self.folder.names() if self._live and name < self._live[0]]
+        earlier = (name for name in self.folder.names() if self._live and name < self._live[-1])
+        return [(self.folder / name).path for name in earlier if name not in self._live]
+
+    def _fold(self, replaced: list[str], kind: str) -> None:
+        self._live = [*self._live[: -len(replaced)], self._write(self._read(replaced), self.version, kind)]
+        for name in replaced:
+            self._own.discard(self.folder / name)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows).select(*self.schema.names)
