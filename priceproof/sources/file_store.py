@@ -1,29 +1,36 @@
-"""A table of current files, in which a newer version is written over the one before."""
+"""A table of current files, in which replacing a few costs about as much as writing those few."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from priceproof.sources.folders import Folder, OwnFolders
+from priceproof.operators.relational import skew_join, stored_for_join
+from priceproof.sources.folders import Folder, OwnFolders, materialize, materialize_measured, scratch_scope
+from priceproof.sources.merged_table import VERSION, MergedTable
 
 # The column in which a merge function finds whether a row has just arrived.
 IS_NEW = "is_new"
 
-_MIN_BUCKETS, _MAX_BUCKETS = 8, 1 << 16
-_BYTES_PER_BUCKET = 1 << 30
+MAX_WASTE = 0.25
+SHELF_BYTES = 256 << 20
+
+# An upsert that is tried again writes a file again, so it takes both ids to name one copy of its bytes.
+_COPY = ["entry_id", "upsert_id"]
+_LOCATION = "entry_id STRING, upsert_id STRING, stored_bytes BIGINT, shelf INT"
 
 
 class FileStore:
-    """Parquet partitions by a hash of the ``key``. An upsert rewrites those that its rows fall into, and no other.
+    """A narrow ``index`` of the current files, and their ``content`` in Parquet partitions called ``shelves``.
 
-    Unlike a ``MergedTable`` it keeps no superseded bytes, whichever run wrote them. ``merge`` reduces
-    stored and new rows to the current ones, and must keep at least one for every key. A new store
-    takes its number of partitions from ``expected_bytes``.
+    ``merge`` reduces stored and new rows, which it sees without content, to the current ones, and must keep at
+    least one for every ``key``. A key stays on its shelf, and new keys fill new shelves of about ``shelf_bytes``.
 
-    The new partitions are first committed as a journal and only then copied into place. If a run stops
-    in between, the next one to open the store finishes the copy, so no reader of it meets a mix.
+    An upsert appends the files that win and then commits the index, so a stop leaves every key with all its old
+    files or all its new ones. A shelf is rewritten once more than the share ``max_waste`` of it is superseded; with 0
+    no superseded byte outlives its upsert. A rewrite goes through a journal, which the next run finishes if need be.
     """
 
     def __init__(
@@ -32,46 +39,116 @@ class FileStore:
         schema: StructType,
         key: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
-        expected_bytes: int = 0,
+        max_waste: float = MAX_WASTE,
+        shelf_bytes: int = SHELF_BYTES,
     ):
-        self.schema, self._merge, self._journal = schema, merge, folder / "journal"
-        wanted = min(max(expected_bytes // _BYTES_PER_BUCKET, _MIN_BUCKETS), _MAX_BUCKETS)
-        n_buckets = _noted(folder, "n_buckets=") or wanted
-        self._table = folder / f"n_buckets={n_buckets}"
-        self._bucket = F.pmod(F.xxhash64(*key), F.lit(n_buckets))
-        n_committed = _noted(self._journal, "_n_rows-")
-        if n_committed and n_committed == self._read(self._journal).count():
+        self.schema, self.key, self.max_waste, self.shelf_bytes = schema, list(key), max_waste, shelf_bytes
+        self._merge, self._shelves, self._journal = merge, folder / "shelves", folder / "journal"
+        self._described_by = [name for name in schema.names if name != "content"]
+        self._shelf_schema = StructType([*schema, *StructType.fromDDL(_LOCATION)])
+        index_schema = StructType([field for field in self._shelf_schema if field.name != "content"])
+        self._index = MergedTable(folder / "index", index_schema, self._newest_entries)
+        if self._has_pending_journal():
             self._copy_journal()
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._read(self._table)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge rows into the store. They are computed twice, the first time only for their keys."""
-        touched = rows.agg(F.collect_set(self._bucket)).first()[0]
-        if not touched:
+    def entries(self) -> DataFrame:
+        """The current files without their content. No shelf is opened."""
+        return self._index.read().select(*self._described_by)
+
+    def files(self, condition: Column | str = "true") -> DataFrame:
+        """The current files whose ``entries`` meet a condition, with content. Only their shelves are opened."""
+        return self._fetch(self._index.read().where(condition)).select(*self.schema.names)
+
+    def upsert(self, files: DataFrame) -> None:
+        """Merge distinct files into the store. Those that it has already, or that lose, are not written."""
+        offered = files.select(
+            *self.schema.names,
+            F.md5(F.to_json(F.struct(*self._described_by), {"timeZone": "UTC"})).alias("entry_id"),
+            F.lit(uuid.uuid4().hex).alias("upsert_id"),
+            # Even an empty file takes a row.
+            (F.zeroifnull(F.length("content")).cast("long") + 1).alias("stored_bytes"),
+        )
+        with scratch_scope():
+            current = self._placed(materialize(offered.drop("content")))
+            winners, found = stored_for_join(current.where(IS_NEW).select("entry_id", "shelf"), n=F.count("*"))
+            if found["n"]:
+                shelved = offered.join(winners, "entry_id").hint("rebalance", "shelf")
+                shelved.write.parquet(self._shelves.path, mode="append", partitionBy="shelf")
+                changed = current.where(IS_NEW).select(*self.key).distinct()
+                self._index.upsert(skew_join(current, changed, self.key, "left_semi"))
+            self._rewrite(self._wasteful(_shelves_of(current)))
+
+    def _placed(self, offered: DataFrame) -> DataFrame:
+        """The entries that the offered keys will have, each with its ``shelf``."""
+        stored = skew_join(self._index.read(), offered.select(*self.key).distinct(), self.key, "left_semi")
+        stored = materialize(stored).withColumn(IS_NEW, F.lit(False))
+        new = offered.join(stored.select("entry_id"), "entry_id", "left_anti").withColumn(IS_NEW, F.lit(True))
+        merged = self._merge(new.unionByName(stored.drop("shelf")))
+        current, found = materialize_measured(
+            skew_join(merged, stored.select(*self.key, "shelf").distinct(), self.key, "left"),
+            unplaced_bytes=F.sum(F.when(F.isnull("shelf"), F.col("stored_bytes"))),
+        )
+        if not found["unplaced_bytes"]:
+            return current
+        return current.withColumn("shelf", F.coalesce("shelf", self._free_shelf(found["unplaced_bytes"])))
+
+    def _free_shelf(self, n_bytes: int) -> Column:
+        """Where new keys with so many bytes in all go: onto the last shelf if they fit, and else onto new ones."""
+        last = _bytes_by_shelf(self._index.read(), "used").orderBy(F.desc("shelf")).first()
+        if last and last["used"] + n_bytes <= self.shelf_bytes:
+            return F.lit(last["shelf"])
+        spread = F.pmod(F.xxhash64(*self.key), F.lit(n_bytes // self.shelf_bytes + 1)).cast("int")
+        return spread + (last["shelf"] + 1 if last else 0)
+
+    def _newest_entries(self, entries: DataFrame) -> DataFrame:
+        newest = entries.groupBy(*self.key).agg(F.max(VERSION).alias(VERSION))
+        return skew_join(entries, newest, [*self.key, VERSION], "left_semi")
+
+    def _wasteful(self, shelves: list[int]) -> list[int]:
+        sizes = _bytes_by_shelf(self._open(shelves), "held").join(_bytes_by_shelf(self._index.read(), "used"), "shelf")
+        return _shelves_of(sizes.where(F.expr("held - used") > F.col("held") * self.max_waste))
+
+    def _rewrite(self, shelves: list[int]) -> None:
+        if not shelves:
             return
-        stored = self._read(*(self._table / f"bucket={bucket}" for bucket in touched))
-        both = rows.select(*self.schema.names, F.lit(True).alias(IS_NEW)).union(stored.withColumn(IS_NEW, F.lit(False)))
         size, own = Observation(), OwnFolders()
-        merged = self._merge(both).select(*self.schema.names).observe(size, F.count("*").alias("n"))
-        self._table.mark_complete()
-        merged.write.parquet(self._journal.path, mode="overwrite")
+        kept = self._fetch(self._index.read().where(F.col("shelf").isin(shelves)))
+        kept.observe(size, F.count("*").alias("n")).write.parquet(self._journal.path, mode="overwrite")
         own.add(self._journal)
-        (self._journal / f"_n_rows-{size.get['n']}").mark_complete()
+        (self._journal / self._seal(size.get["n"])).mark_complete()
         self._copy_journal()
         own.discard(self._journal)
 
+    def _seal(self, n_rows: int) -> str:
+        """The name of a journal's commit marker. It holds only while the journal is whole and the index unchanged."""
+        return f"_index-{self._index.version}-rows-{n_rows}"
+
+    def _has_pending_journal(self) -> bool:
+        return self._journal.exists() and (self._journal / self._seal(self._read_journal().count())).exists()
+
+    def _read_journal(self) -> DataFrame:
+        return self._journal.spark.read.schema(self._shelf_schema).parquet(self._journal.path)
+
     def _copy_journal(self) -> None:
-        rows = self._read(self._journal).withColumn("bucket", self._bucket)
-        rows.write.save(self._table.path, "parquet", "overwrite", "bucket", partitionOverwriteMode="dynamic")
+        rows = self._read_journal().hint("rebalance", "shelf")
+        rows.write.save(self._shelves.path, "parquet", "overwrite", "shelf", partitionOverwriteMode="dynamic")
+
+    def _fetch(self, entries: DataFrame) -> DataFrame:
+        wanted, _ = stored_for_join(entries.select(*_COPY, "shelf"))
+        return self._open(_shelves_of(entries)).join(wanted, _COPY, "left_semi")
+
+    def _open(self, shelves: list[int]) -> DataFrame:
+        spark = self._shelves.spark
+        if not shelves:
+            return spark.createDataFrame([], self._shelf_schema)
+        paths = ((self._shelves / f"shelf={shelf}").path for shelf in shelves)
+        return spark.read.schema(self._shelf_schema).option("basePath", self._shelves.path).parquet(*paths)
+
 
-    def _read(self, *folders: Folder) -> DataFrame:
-        paths = [folder.path for folder in folders if folder.exists()]
-        return self._table.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
+def _shelves_of(rows: DataFrame) -> list[int]:
+    """The numbers of the shelves that occur. There is one per partition folder, which Spark lists here anyway."""
+    return rows.agg(F.collect_set("shelf")).first()[0]
 
 
-def _noted(folder: Folder, prefix: str) -> int | None:
-    """The number in the name of the folder's entry that has the prefix."""
-    return next((int(name.removeprefix(prefix)) for name in folder.names() if name.startswith(prefix)), None)
+def _bytes_by_shelf(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("shelf").agg(F.sum("stored_bytes").alias(name))

@@ -10,13 +10,16 @@ from priceproof.plans.inputs import Inputs
 from priceproof.sources.file_store import IS_NEW, FileStore
 from priceproof.sources.folders import materialize
 from priceproof.sources.output import Output
-from priceproof.sources.tables import spread, table_folder
+from priceproof.sources.tables import spread
 from priceproof.streaming.arrivals import catch_up, read_arrivals
 
 _STORE_SCHEMA = """
     spider STRING, filename STRING, message_id BIGINT, content_type STRING, n_bytes BIGINT, sha256 STRING,
     content BINARY"""
 
+# Superseded mail goes at once. Small shelves bound what that costs per source, whatever the size of the store.
+_SHELF_BYTES = 4 << 20
+
 
 def stream_mail_attachments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the attachments of each mail source's newest message saved as messages arrive.
@@ -27,8 +30,8 @@ def stream_mail_attachments(spark: SparkSession, data_dir: str, output_dir: str
     """
     output = Output(spark, output_dir).within("mail_attachments")
     sources = Inputs(spark, data_dir).routes.where("channel = 'mail'")
-    schema, size = StructType.fromDDL(_STORE_SCHEMA), table_folder(spark, data_dir, "mail_messages").size()
-    store = FileStore(output.folder / "table", schema, ["spider"], _of_newest_message, size)
+    folder, schema = output.folder / "table", StructType.fromDDL(_STORE_SCHEMA)
+    store = FileStore(folder, schema, ["spider"], _of_newest_message, max_waste=0, shelf_bytes=_SHELF_BYTES)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         texts = materialize(mailbox.searchable(spread(batch, data_dir, "mail_messages")))
@@ -37,7 +40,7 @@ def stream_mail_attachments(spark: SparkSession, data_dir: str, output_dir: str
         store.upsert(materialize(mailbox.usable_attachments(mailbox.open_found(found, batch))))
 
     catch_up(read_arrivals(data_dir, "mail_messages", output), output, apply)
-    return store.read().where("filename IS NOT NULL").select(*mailbox.ATTACHMENT_COLUMNS)
+    return store.entries().where("filename IS NOT NULL").select(*mailbox.ATTACHMENT_COLUMNS)
 
 
 def _of_newest_message(files: DataFrame) -> DataFrame:

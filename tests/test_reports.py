@@ -152,14 +152,16 @@ def test_file_store_keeps_no_superseded_bytes_across_calls_and_stops(spark, smal
         raise OSError("power cut")
 
     *early, late, last = sorted({row["fetched_at"].astimezone(dt.UTC).date() for row in small.rows("downloads")})
-    first = rows_of(refresh_downloads(spark, small.path, str(tmp_path), early))
+    first = rows_of(refresh_downloads(spark, small.path, str(tmp_path), early, max_waste=0))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(FileStore, "_copy_journal", stop)
-        refresh_downloads(spark, small.path, str(tmp_path), [last])
+        refresh_downloads(spark, small.path, str(tmp_path), [last], max_waste=0)
     current = small.rows("refresh_downloads")
-    assert_same_rows(refresh_downloads(spark, small.path, str(tmp_path), [late]), current)
+    assert_same_rows(refresh_downloads(spark, small.path, str(tmp_path), [late], max_waste=0), current)
     assert {file["file_id"] for file in first} - {file["file_id"] for file in current}
-    assert_same_rows(spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path)).select("file_id"), current)
+    with_bytes = (str(path) for path in tmp_path.rglob("*.parquet") if "index" not in path.parts)
+    assert_same_rows(spark.read.parquet(*with_bytes).select("file_id").distinct(), current)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "current_files/shelves")).select("file_id"), current)
 
 
 def test_a_series_on_a_thousand_lines_is_spread_over_the_tasks(spark, tmp_path):
