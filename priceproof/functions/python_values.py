@@ -1,15 +1,17 @@
 """The bridge to Python for the few things that Spark has no expression for."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 # Parsed documents take many times their size as Python objects, so few are alive at a time.
 _ROWS_IN_MEMORY = 256
+_YIELDED_ROWS_PER_BATCH = 2048
 
 
 def per_value(function: Callable, result_type: str) -> Callable[..., Column]:
@@ -26,3 +28,24 @@ def per_value(function: Callable, result_type: str) -> Callable[..., Column]:
 
     apply.__name__ = getattr(function, "__name__", "per_value")
     return F.arrow_udf(apply, spark_type)
+
+
+def rows_per_value(rows: DataFrame, column: str, function: Callable[..., Iterable[dict]], schema: str) -> DataFrame:
+    """A table function: replace ``column`` by the rows that ``function`` yields for its value.
+
+    They leave Python in small batches while the function is still at work, so one value may give any number.
+    A UDTF in a lateral join would gather all rows of a call first.
+    """
+    added = StructType.fromDDL(schema)
+    result = StructType([*rows.drop(column).schema, *added])
+    added_types, names = to_arrow_schema(added), result.names
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yielded = ((origin, row) for origin, value in enumerate(batch[column]) for row in function(value.as_py()))
+            for block in batched(yielded, _YIELDED_ROWS_PER_BATCH):
+                origins, new_rows = zip(*block)
+                kept = (each.take(pa.array(origins)) for each in batch.drop_columns([column]).columns)
+                yield pa.record_batch([*kept, *pa.RecordBatch.from_pylist(new_rows, added_types).columns], names)
+
+    return rows.mapInArrow(apply, result)

@@ -11,7 +11,7 @@ from priceproof.functions.text import joined_in_order, utf8_text
 from priceproof.operators.grids import sheet_grids, stripped_cells, text_grids
 from priceproof.operators.relational import computed_once, last_per_key, skew_join
 from priceproof.operators.sheets import with_iso_dates
-from priceproof.sources.spreadsheets import read_sheets
+from priceproof.sources.spreadsheets import UNREADABLE_WORKBOOK, read_sheets
 
 NO_LAYOUT = "PDF without layout elements"
 
@@ -55,12 +55,19 @@ def decode(files: DataFrame, real_dates: bool = False) -> DataFrame:
         F.when(kind == UNSUPPORTED, "unsupported file type")
         .when(F.col("is_empty"), "empty file")
         .when(kind == "pdf", NO_LAYOUT)
-        .when(is_unread & (kind == "workbook"), "unreadable workbook")
+        .when(is_unread & (kind == "workbook"), UNREADABLE_WORKBOOK)
         .when(is_unread, "not valid UTF-8")
     )
     return decoded.select(*kept, "kind", "text", "sheets", reason.alias("reason"))
 
 
+def decode_texts(files: DataFrame) -> DataFrame:
+    """Like ``decode`` for the text files alone, which need no Python: ``file_id``, ``filename``, ``text``, ``reason``."""
+    texts = files.where(file_kind("filename") == "text").withColumn("text", utf8_text(F.col("content")))
+    reason = F.when(_is_empty(), "empty file").when(F.isnull("text"), "not valid UTF-8")
+    return texts.select("file_id", "filename", "text", reason.alias("reason"))
+
+
 def _is_empty() -> Column:
     return F.zeroifnull(F.length("content")) == 0
 

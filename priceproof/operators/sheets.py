@@ -1,12 +1,15 @@
-"""Workbooks: their cells, and the few rows of a long sheet that hold headers and recent prices."""
+"""Workbooks: their cells, dates and prices, and the few rows of a long sheet that hold headers and recent prices."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceproof.functions.arrays import head_and_tail, pad
 from priceproof.functions.dates import parse_date, serial_date
-from priceproof.operators.relational import computed_once
-from priceproof.sources.spreadsheets import read_sheets
+from priceproof.operators.grids import grid_listings, header_position, stripped_cells
+from priceproof.operators.relational import computed_once, skew_join
+from priceproof.sources.spreadsheets import UNREADABLE_WORKBOOK, read_sheets
 
 # A sheet up to this many rows stays whole; of a longer one, this many rows stay at each end.
 WHOLE_SHEET_ROWS = 15
@@ -14,54 +17,67 @@ SHEET_HEAD_ROWS = 6
 SHEET_TAIL_ROWS = 5
 
 
-def open_workbooks(files: DataFrame, with_formats: bool = False) -> DataFrame:
+def open_workbooks(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``sheets``. Files that are no complete workbook get a ``reason``."""
-    opened = files.select("*", computed_once(sheets=read_sheets(F.lit("workbook"), "content", with_formats)))
-    return opened.drop("content").withColumn("reason", F.when(F.isnull("sheets"), "unreadable workbook"))
+    opened = files.select("*", computed_once(sheets=read_sheets(F.lit("workbook"), "content")))
+    return opened.drop("content").withColumn("reason", F.when(F.isnull("sheets"), UNREADABLE_WORKBOOK))
 
 
-def sheet_cells(workbooks: DataFrame) -> DataFrame:
-    """Replace ``sheets`` by one row per filled cell."""
-    return _filled_cells(workbooks, "sheet_name", "cell")
+def sheet_cells(rows: DataFrame, file: Sequence[str]) -> DataFrame:
+    """One row per filled cell of the ``read_sheet_rows``."""
+    return _filled_cells(rows, file, "sheet_name", "cell")
 
 
-def date_cells(workbooks: DataFrame) -> DataFrame:
-    """Replace ``sheets`` with formats by one row per cell that holds a ``cell_date``, ``stored_as`` serial or text."""
+def date_cells(rows: DataFrame, file: Sequence[str]) -> DataFrame:
+    """One row per cell of ``read_sheet_rows`` with formats that holds a ``cell_date``, ``stored_as`` serial or text."""
     serial = serial_date(F.col("cell"), F.get("formats", "col_ix"), F.col("is_1904"))
-    cells = _filled_cells(workbooks, "cell", computed_once(serial=serial, written=parse_date("cell")))
+    cells = _filled_cells(rows, file, "cell", computed_once(serial=serial, written=parse_date("cell")))
     dated = cells.selectExpr(
         "*", "if(serial IS NULL, 'text', 'serial') AS stored_as", "coalesce(serial, written) AS cell_date"
     )
     return dated.where("cell_date IS NOT NULL").drop("serial", "written")
 
 
-def _filled_cells(workbooks: DataFrame, *columns: Column | str) -> DataFrame:
-    kept = [name for name in workbooks.columns if name != "sheets"]
-    return (
-        workbooks.select(*kept, F.posexplode("sheets").alias("sheet_ix", "sheet"))
-        .select(*kept, "sheet_ix", "sheet.*")
-        .select("*", F.inline("rows"))
-        .select("*", F.posexplode("cells").alias("col_ix", "cell"))
-        .where("cell IS NOT NULL")
-        .select(*kept, "sheet_ix", "row_ix", "col_ix", *columns)
+def _filled_cells(rows: DataFrame, file: Sequence[str], *columns: Column | str) -> DataFrame:
+    cells = rows.select("*", F.posexplode("cells").alias("col_ix", "cell")).where("cell IS NOT NULL")
+    return cells.select(*file, "sheet_ix", "row_ix", "col_ix", *columns)
+
+
+def sheet_listings(rows: DataFrame, file: Sequence[str]) -> DataFrame:
+    """The ``grid_listings`` of ``read_sheet_rows`` with formats, real dates included.
+
+    No sheet is gathered: each row meets its sheet's header in a join, and the two are read as a grid of their own.
+    """
+    sheet = [*file, "sheet_ix"]
+    cells = stripped_cells(_dates_as_iso(F.col("cells"), F.col("formats"), F.col("is_1904")))
+    plain = rows.select(*sheet, "sheet_name", "row_ix", computed_once(cells=cells))
+    could_be_header = header_position(F.array("cells")) > 0
+    headers = plain.where(could_be_header).groupBy(sheet).agg(F.min(F.struct("row_ix", "cells")).alias("head"))
+    grids = skew_join(plain, headers, sheet).where("row_ix > head.row_ix").selectExpr(
+        *sheet, "row_ix AS sheet_row", "sheet_name AS table_name", "array(head.cells, cells) AS rows"
     )
+    return grid_listings(grids, [*sheet, "sheet_row"]).drop("row_ix").withColumnRenamed("sheet_row", "row_ix")
 
 
 def with_iso_dates(formatted_sheets: Column) -> Column:
     """Sheets with formats as plain ones, in which every real date cell reads as its ISO date."""
 
     def plain(sheet: Column) -> Column:
-        def text(cell: Column, number_format: Column) -> Column:
-            return F.coalesce(serial_date(cell, number_format, sheet["is_1904"]).cast("string"), cell)
-
         def plain_row(row: Column) -> Column:
-            return _row(row["row_ix"], F.coalesce(F.zip_with(row["cells"], row["formats"], text), row["cells"]))
+            return _row(row["row_ix"], _dates_as_iso(row["cells"], row["formats"], sheet["is_1904"]))
 
         return F.struct(sheet["sheet_name"].alias("sheet_name"), F.transform(sheet["rows"], plain_row).alias("rows"))
 
     return F.transform(formatted_sheets, plain)
 
 
+def _dates_as_iso(cells: Column, formats: Column, is_1904: Column) -> Column:
+    def text(cell: Column, number_format: Column) -> Column:
+        return F.coalesce(serial_date(cell, number_format, is_1904).cast("string"), cell)
+
+    return F.coalesce(F.zip_with(cells, formats, text), cells)
+
+
 def trimmed_sheets(sheets: Column | str, profile: Column) -> Column:
     """The sheets, each cut down as its source's profile says.
 

@@ -5,17 +5,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from priceproof.functions.dates import utc_day, within_utc_days
 from priceproof.functions.files import UNSUPPORTED, file_kind
 from priceproof.operators import documents, mailbox, pdf_layout, sheets
+from priceproof.operators.aligned_text import aligned_listings
 from priceproof.operators.relational import distinct_days
 from priceproof.operators.sections import SectionLimits, split_into_sections
 from priceproof.plans.inputs import Inputs
-from priceproof.sources.file_store import IS_NEW, FileStore
+from priceproof.sources.file_store import IS_NEW, MAX_WASTE, FileStore
 from priceproof.sources.loose_files import read_files, through_files
 from priceproof.sources.output import Output
-from priceproof.sources.tables import table_folder
+from priceproof.sources.spreadsheets import read_sheet_rows
+from priceproof.sources.tables import SCHEMAS
+
+_WORKBOOK = ["origin", "doc_id", "part_ix"]
 
 
 def classify_downloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,24 +53,56 @@ def load_documents(
     return output.screen("documents", others.unionByName(pdfs)).select("file_id", "doc_ix", "kind", "content")
 
 
-def _workbook_files(inputs: Inputs) -> DataFrame:
+def text_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files: str | None = None
+) -> DataFrame:
+    """``file_id`` and ``text`` of the downloaded text files, or of those in a folder. Unreadable ones are quarantined."""
+    found = Inputs(spark, data_dir).downloads if files is None else read_files(spark, files)
+    return Output(spark, output_dir).screen("text_reports", documents.decode_texts(found)).drop("filename")
+
+
+def aligned_text_listings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files: str | None = None,
+    reports: DataFrame | None = None,
+) -> DataFrame:
+    """Read dated product prices from text reports whose columns are set apart by spaces alone.
+
+    The reports are the ``text_reports``, or a caller's own with ``file_id`` and ``text``. No widths are needed.
+    """
+    if reports is None:
+        reports = text_reports(spark, data_dir, output_dir, files)
+    return aligned_listings(reports, ["file_id"])
+
+
+def _workbook_rows(inputs: Inputs, output: Output, with_formats: bool) -> DataFrame:
+    """Store the rows of all downloaded and mailed workbooks, with the unreadable workbooks in quarantine."""
     downloaded = inputs.downloads.where(file_kind("filename") == "workbook")
     mailed = mailbox.message_parts(inputs.messages).where(F.col("content_type") == mailbox.XLSX_TYPE)
-    return downloaded.selectExpr("'download' AS origin", "file_id AS doc_id", "0 AS part_ix", "content").union(
+    files = downloaded.selectExpr("'download' AS origin", "file_id AS doc_id", "0 AS part_ix", "content").union(
         mailed.selectExpr("'mail'", "message_id", "part_ix", "content")
     )
+    return output.screen("formatted_workbooks" if with_formats else "workbooks", read_sheet_rows(files, with_formats))
 
 
 def workbook_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every downloaded or mailed workbook as one long table of cells. Unreadable ones are quarantined."""
-    opened = sheets.open_workbooks(_workbook_files(Inputs(spark, data_dir)))
-    return sheets.sheet_cells(Output(spark, output_dir).screen("workbooks", opened))
+    rows = _workbook_rows(Inputs(spark, data_dir), Output(spark, output_dir), with_formats=False)
+    return sheets.sheet_cells(rows, _WORKBOOK)
 
 
 def workbook_dates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The dates in all workbooks, be they real date cells or text. Unreadable workbooks are quarantined."""
-    opened = sheets.open_workbooks(_workbook_files(Inputs(spark, data_dir)), with_formats=True)
-    return sheets.date_cells(Output(spark, output_dir).screen("formatted_workbooks", opened))
+    rows = _workbook_rows(Inputs(spark, data_dir), Output(spark, output_dir), with_formats=True)
+    return sheets.date_cells(rows, _WORKBOOK)
+
+
+def workbook_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every dated product price in all workbooks, untrimmed and however long. Unreadable ones are quarantined."""
+    rows = _workbook_rows(Inputs(spark, data_dir), Output(spark, output_dir), with_formats=True)
+    return sheets.sheet_listings(rows, _WORKBOOK)
 
 
 def pdf_sections(spark: SparkSession, data_dir: str, limits: SectionLimits = SectionLimits()) -> DataFrame:
@@ -74,19 +111,29 @@ def pdf_sections(spark: SparkSession, data_dir: str, limits: SectionLimits = Sec
 
 
 def refresh_downloads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: Sequence[dt.date] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days: Sequence[dt.date] | None = None,
+    max_waste: float = MAX_WASTE,
 ) -> DataFrame:
     """Keep a store of current report files, in which each fetch of an address replaces the one before.
 
-    Each of ``days``, by default all, is one upsert, after which the store holds no superseded file.
-    Their order, and applying one twice, make no difference.
+    Each of ``days``, by default all, is one upsert, which writes only the files that replace others. Their order,
+    and applying one twice, make no difference. Superseded bytes never exceed the share ``max_waste`` of the store.
     """
     files = Inputs(spark, data_dir).table("downloads").withColumn("sha256", F.sha2("content", 256))
-    folder, size = Output(spark, output_dir).folder / "current_files", table_folder(spark, data_dir, "downloads").size()
-    store = FileStore(folder, files.schema, ["spider", "url"], _keep_current_files, size)
+    store = download_store(spark, output_dir, max_waste)
     for day in distinct_days(files, utc_day("fetched_at")) if days is None else days:
         store.upsert(files.where(within_utc_days("fetched_at", day, day)))
-    return store.read().select("spider", "url", "filename", "file_id", "fetched_at", "sha256")
+    return store.entries().select("spider", "url", "filename", "file_id", "fetched_at", "sha256")
+
+
+def download_store(spark: SparkSession, output_dir: str | None, max_waste: float = MAX_WASTE) -> FileStore:
+    """The store that ``refresh_downloads`` keeps in an output folder. Its ``files`` have their content."""
+    schema = StructType.fromDDL(f"{SCHEMAS['downloads']}, sha256 STRING")
+    folder = Output(spark, output_dir).folder / "current_files"
+    return FileStore(folder, schema, ["spider", "url"], _keep_current_files, max_waste)
 
 
 def _keep_current_files(files: DataFrame) -> DataFrame:

@@ -30,6 +30,11 @@ class Folder:
         files, path = self._locate()
         return files.makeQualified(path).toUri().toASCIIString()
 
+    def qualified(self) -> str:
+        """The path with its scheme and without escapes, as Spark's file sources report it."""
+        files, path = self._locate()
+        return files.makeQualified(path).toString()
+
     def exists(self) -> bool:
         files, path = self._locate()
         return files.exists(path)

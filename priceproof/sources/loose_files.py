@@ -1,5 +1,7 @@
 """Documents as single files in folders, the way a browser or a mail client leaves them."""
 
+import os
+import posixpath
 import uuid
 from collections.abc import Iterator
 
@@ -8,9 +10,9 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from priceproof.functions.python_values import per_value
+from priceproof.functions.python_values import per_value, rows_per_value
 from priceproof.functions.text import swap
-from priceproof.sources.folders import Folder, materialize_measured, temporary_folder
+from priceproof.sources.folders import Folder, materialize, temporary_folder
 
 _IDS_PER_FOLDER_BITS = 12
 _NUMBERED_NAME = r"\Aid(-?[0-9]+)_"
@@ -21,6 +23,8 @@ _LONGEST_NAME_ON_DISK = 220
 
 # What writers leave beside the files: commit markers, Hadoop's checksums, and unfinished files of ``land_files``.
 _BOOKKEEPING = r"\A(?:_SUCCESS|\..+\.crc|\.[0-9a-f]{32})\z"
+# The paths below a folder that Spark's file sources take for hidden or unfinished.
+_HIDDEN = r"/[_.]|\._COPYING_(?:/|\z)"
 
 
 def _name_on_disk() -> Column:
@@ -64,40 +68,72 @@ def land_files(documents: DataFrame, folder: Folder) -> None:
 def read_files(spark: SparkSession, path: str, ending: str = "") -> DataFrame:
     """Read every file below a folder that has the ``ending`` as ``file_id``, ``filename`` and ``content``.
 
-    Executors list the folders, since Spark's own listing passes over empty files and names that start
-    with "_" or ".". Files from ``land_files`` keep their id; any other file's id is a hash of its path.
+    Spark's ``binaryFile`` source reads them. It passes over empty files and names that start with "_" or ".",
+    so the executors look for those. Files from ``land_files`` keep their id; any other's is a hash of its path.
     """
-    folder, n_cores = Folder(spark, path), spark.sparkContext.defaultParallelism
+    folder = Folder(spark, path)
     if not folder.exists():
         raise FileNotFoundError(f"There are no files at {path}")
     store, root = _file_system(folder)
+    name, is_hidden = F.substring_index("inner_path", "/", -1), F.col("inner_path").rlike(_HIDDEN)
 
-    def entries(path: str, recursive: bool) -> list[tuple[str, int | None]]:
-        found = [store.get_file_info(path)]
-        if not found[0].is_file:
-            found = store.get_file_info(fs.FileSelector(path, recursive=recursive))
-        return [(each.path, each.size) for each in found if each.is_file or not recursive]
+    def inner_path(top: str) -> Column:
+        n_outer = len(posixpath.dirname(top) if folder.is_file() else top)
+        return F.substr("path", F.lit(n_outer + 1)).alias("inner_path")
 
     def content(path: str) -> bytes:
         with store.open_input_file(path) as file:
             return file.read()
 
-    listed = per_value(entries, "array<struct<path: string, size: bigint>>")
-    top = spark.range(1, numPartitions=1).select(F.inline(listed(F.lit(root), F.lit(False))))
-    name = F.substring_index("path", "/", -1)
-    files = top.repartition(n_cores, "path").select(F.inline(listed("path", F.lit(True))))
-    wanted = files.where(name.endswith(ending) & ~name.rlike(_BOOKKEEPING))
-    files, found = materialize_measured(wanted, n_bytes=F.zeroifnull(F.sum("size")))
-
+    wanted = list_files(folder).select("*", inner_path(root)).where(name.endswith(ending) & ~name.rlike(_BOOKKEEPING))
+    measured = wanted.observe(seen := Observation(), F.zeroifnull(F.sum("size")).alias("n_bytes"))
+    passed_over = materialize(measured.where(is_hidden | F.expr("size = 0")))
+    ordinary = (
+        spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{ending}")
+        .select(inner_path(folder.qualified()), "content")
+        .where(~is_hidden)
+        # Spark reckons 4 MiB for opening a file, which would give small ones far too many tasks.
+        .coalesce(max(spark.sparkContext.defaultParallelism, seen.get["n_bytes"] // _BYTES_PER_TASK))
+    )
     file_id = F.regexp_extract(name, _NUMBERED_NAME, 1).try_cast("bigint")
     landed_name = F.try_url_decode(swap(F.regexp_replace(name, _NUMBERED_NAME, ""), "~", "%"))
-    return files.repartition(max(n_cores, found["n_bytes"] // _BYTES_PER_TASK), "path").select(
-        F.coalesce(file_id, F.xxhash64("path")).alias("file_id"),
+    return ordinary.union(passed_over.select("inner_path", per_value(content, "binary")("path"))).select(
+        F.coalesce(file_id, F.xxhash64("inner_path")).alias("file_id"),
         F.coalesce(F.when(file_id.isNotNull(), landed_name), name).alias("filename"),
-        per_value(content, "binary")("path").alias("content"),
+        "content",
     )
 
 
+def list_files(folder: Folder) -> DataFrame:
+    """The ``path`` and ``size`` of every file at or below a folder, hidden and empty ones too.
+
+    Names are handed on in small batches as they come, and the subfolders are dealt out over the tasks.
+    """
+    spark, (store, root) = folder.spark, _file_system(folder)
+
+    def entries(path: str) -> Iterator[dict]:
+        """A folder's direct entries, with no size for subfolders."""
+        if (own := store.get_file_info(path)).is_file:
+            yield {"path": path, "size": own.size}
+        elif isinstance(store, fs.LocalFileSystem):
+            with os.scandir(path) as found:
+                for each in found:
+                    yield {"path": each.path, "size": None if each.is_dir() else each.stat().st_size}
+        else:
+            yield from ({"path": each.path, "size": each.size} for each in store.get_file_info(fs.FileSelector(path)))
+
+    def files_at(entry: dict) -> Iterator[dict]:
+        if entry["size"] is None:
+            yield from (file for inner in entries(entry["path"]) for file in files_at(inner))
+        else:
+            yield entry
+
+    schema = "path STRING, size BIGINT"
+    top = rows_per_value(spark.range(1, numPartitions=1).select(F.lit(root).alias("top")), "top", entries, schema)
+    dealt = top.repartition(spark.sparkContext.defaultParallelism, "path").select(F.struct("*").alias("entry"))
+    return rows_per_value(dealt, "entry", files_at, schema)
+
+
 def through_files(documents: DataFrame, parent: Folder) -> DataFrame:
     """Land documents in a temporary folder below ``parent`` and read them from there, under their full names."""
     folder = temporary_folder(parent.spark, parent)

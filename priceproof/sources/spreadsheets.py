@@ -1,23 +1,36 @@
-"""Decoders that turn the bytes of an xlsx or CSV file into arrays of rows."""
+"""Decoders for the bytes of xlsx and CSV files: into arrays of rows, or row by row for workbooks of any length."""
 
 import csv
 import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import IO
 from xml.etree import ElementTree
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceproof.functions.python_values import per_value
+from priceproof.functions.python_values import per_value, rows_per_value
 
 SHEETS = "array<struct<sheet_name: string, rows: array<struct<row_ix: int, cells: array<string>>>>>"
 FORMATTED_SHEETS = """array<struct<
     sheet_name: string, is_1904: boolean,
     rows: array<struct<row_ix: int, cells: array<string>, formats: array<string>>>>>"""
+SHEET_ROWS = """
+    sheet_ix INT, sheet_name STRING, is_1904 BOOLEAN,
+    row_ix INT, cells ARRAY<STRING>, formats ARRAY<STRING>, reason STRING"""
+
+UNREADABLE_WORKBOOK = "unreadable workbook"
+
+# So many rows wait in memory until their workbook has proved whole.
+_WAITING_ROWS = 4096
+
+# The values and number formats of a row, by column.
+_Filled = dict[int, tuple[str, str | None]]
 
 _CELL_ADDRESS = re.compile(r"([A-Z]{1,3})([1-9][0-9]{0,6})")
 
@@ -52,6 +65,30 @@ def read_sheets(kind: Column, content: Column | str, with_formats: bool = False)
     return decode(kind, F.when(kind.isin("workbook", "csv"), content))
 
 
+def read_sheet_rows(workbooks: DataFrame, with_formats: bool = False) -> DataFrame:
+    """Replace the ``content`` of workbooks by their ``SHEET_ROWS``, which are as in ``read_sheets``.
+
+    Rows are handed on as they are read, so only a file's bytes and shared texts have to fit into a task. A damaged
+    workbook gives nothing but one row with a ``reason``; to know that in time, a long one is read through once before.
+    """
+
+    def rows_in(content: bytes) -> Iterator[dict]:
+        for sheet_ix, (sheet, rows) in enumerate(_sheets(content, with_formats)):
+            yield from ({"sheet_ix": sheet_ix, **sheet, **_dense_row(*row)} for row in rows)
+
+    def checked_rows(content: bytes | None) -> Iterable[dict]:
+        rows = rows_in(content or b"")
+        try:
+            waiting, n_more = list(islice(rows, _WAITING_ROWS)), sum(1 for _ in rows)
+        except MemoryError:
+            raise
+        except Exception:
+            return [{"reason": UNREADABLE_WORKBOOK}]
+        return rows_in(content) if n_more else waiting
+
+    return rows_per_value(workbooks, "content", checked_rows, SHEET_ROWS)
+
+
 def _csv_rows(content: bytes) -> list[dict]:
     csv.field_size_limit(max(len(content), csv.field_size_limit()))
     records = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))
@@ -59,6 +96,17 @@ def _csv_rows(content: bytes) -> list[dict]:
 
 
 def _workbook(content: bytes, with_formats: bool) -> list[dict]:
+    def in_order(rows: Iterator[tuple[int, _Filled]]) -> list[dict]:
+        merged = defaultdict(dict)
+        for row_ix, filled in rows:
+            merged[row_ix] |= filled
+        return [_dense_row(row_ix, merged.pop(row_ix)) for row_ix in sorted(merged)]
+
+    return [sheet | {"rows": in_order(rows)} for sheet, rows in _sheets(content, with_formats)]
+
+
+def _sheets(content: bytes, with_formats: bool) -> Iterator[tuple[dict, Iterator[tuple[int, _Filled]]]]:
+    """Each sheet's description, and its rows, which must be used before the next sheet is asked for."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
 
         def xml(path: str) -> ElementTree.Element:
@@ -79,12 +127,10 @@ def _workbook(content: bytes, with_formats: bool) -> list[dict]:
             elif role == "styles" and with_formats and path in archive.namelist():
                 formats = _number_formats(xml(path))
         is_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr"))
-        sheets = []
         for sheet in book.iterfind("{*}sheets/{*}sheet"):
             (link_id,) = (value for key, value in sheet.attrib.items() if key.endswith("}id"))
             rows = _sheet_rows(archive.open(paths[link_id]), shared, formats)
-            sheets.append({"sheet_name": sheet.get("name"), "is_1904": is_1904, "rows": rows})
-        return sheets
+            yield {"sheet_name": sheet.get("name"), "is_1904": is_1904}, rows
 
 
 def _streamed(part: IO[bytes], name: str) -> Iterator[ElementTree.Element]:
@@ -102,9 +148,10 @@ def _number_formats(styles: ElementTree.Element) -> dict[str, str | None]:
     return {str(number): codes.get(style.get("numFmtId")) for number, style in enumerate(cell_styles)}
 
 
-def _sheet_rows(sheet: IO[bytes], shared: list[str], formats: dict[str, str | None]) -> list[dict]:
-    rows, row_ix = {}, -1
+def _sheet_rows(sheet: IO[bytes], shared: list[str], formats: dict[str, str | None]) -> Iterator[tuple[int, _Filled]]:
+    row_ix = -1
     for row in _streamed(sheet, "row"):
+        rows = defaultdict(dict)
         space, row_ix, col_ix = _namespace(row), _position(f"A{row.get('r', row_ix + 2)}")[0], -1
         for cell in row.findall(f"{space}c"):
             row_ix, col_ix = _position(cell.get("r")) if cell.get("r") else (row_ix, col_ix + 1)
@@ -114,11 +161,11 @@ def _sheet_rows(sheet: IO[bytes], shared: list[str], formats: dict[str, str | No
             elif kind == "inlineStr":
                 value = "".join(map(_rich_text, cell.findall(f"{space}is")))
             if value:
-                rows.setdefault(row_ix, {})[col_ix] = value, formats.get(cell.get("s", "0")) if kind == "n" else None
-    return [_dense_row(row_ix, rows.pop(row_ix)) for row_ix in sorted(rows)]
+                rows[row_ix][col_ix] = value, formats.get(cell.get("s", "0")) if kind == "n" else None
+        yield from rows.items()
 
 
-def _dense_row(row_ix: int, filled: dict[int, tuple[str, str | None]]) -> dict:
+def _dense_row(row_ix: int, filled: _Filled) -> dict:
     cells, formats = zip(*(filled.get(col_ix, (None, None)) for col_ix in range(max(filled) + 1)))
     return {"row_ix": row_ix, "cells": cells, "formats": formats}
 

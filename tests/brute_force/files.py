@@ -12,7 +12,7 @@ from collections import defaultdict
 from functools import cache
 from xml.dom import minidom
 
-from tests.brute_force.values import date, words
+from tests.brute_force.values import aligned_grids, date, listings, words
 
 XLSX = "application/vnd.openxmlformats-officedocument.spreadsheetml.sheet"
 STYLES = "xl/styles.xml"
@@ -196,6 +196,26 @@ def workbook_dates(data):
             yield *place, cell, "text" if read == cell else "serial", date(read)
 
 
+def workbook_listings(data):
+    by_sheet = defaultdict(dict)
+    for *sheet, row_ix, col_ix, name, cell in workbook_cells(data, real_dates=True):
+        by_sheet[*sheet, name][row_ix, col_ix] = cell
+    for (*sheet, name), cells in by_sheet.items():
+        rows = [[(cell or "").strip() for cell in row] for _, row in dense(cells)]
+        yield from ((*sheet, *listing) for listing in listings(name, rows))
+
+
+def listings_in_text(text):
+    for first_line, name, rows in aligned_grids(text or ""):
+        yield from ((first_line + row_ix, *listing) for row_ix, *listing in listings(name, rows))
+
+
+def aligned_text_listings(data):
+    for file in data.rows("downloads"):
+        if kind(file["filename"]) == "text":
+            yield from ((file["file_id"], *listing) for listing in listings_in_text(decoded(file["content"])))
+
+
 @cache
 def matching_messages(data):
     """The (source, matching ids) of every source with a term."""

@@ -2,21 +2,23 @@
 
 import datetime as dt
 import io
+import itertools
 import json
 import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from priceproof.functions.python_values import rows_per_value
 from priceproof.operators import mailbox, pages
 from priceproof.plans.catalog import load_index_metadata, load_watchlist
-from priceproof.plans.documents import load_documents, workbook_cells, workbook_dates
+from priceproof.plans.documents import load_documents, workbook_cells, workbook_dates, workbook_listings
 from priceproof.sources import folders
 from priceproof.sources.folders import Folder
-from priceproof.sources.loose_files import land_files, read_files, through_files
+from priceproof.sources.loose_files import land_files, list_files, read_files, through_files
 from priceproof.sources.merged_table import MergedTable
 from priceproof.sources.record_files import read_json_records, read_watchlist_csv
-from tests.support import Formatted, assert_same_rows, placed_lines, rows_of, workbook, write_tables
+from tests.support import Formatted, assert_same_rows, placed_lines, quarantined, rows_of, workbook, write_tables
 
 
 def test_hand_edited_watchlist_is_read_by_position(spark, small, tmp_path):
@@ -89,6 +91,30 @@ def test_documents_load_from_a_plain_download_folder(spark, small, tmp_path):
     assert_same_rows(quarantine.select("filename", "reason"), list(reasons.items()))
 
 
+def test_a_flat_folder_is_listed_as_rows(spark, tmp_path):
+    for number in range(5000):
+        (tmp_path / f"{number}.txt").write_bytes(b"x" * (number % 3))
+    assert_same_rows(list_files(Folder(spark, tmp_path)), [(f"{tmp_path}/{n}.txt", n % 3) for n in range(5000)])
+
+
+def test_spark_reads_the_ordinary_files_and_the_others_come_once(spark, tmp_path):
+    ordinary, others = ["a.txt", "x=1/b c.txt"], ["_d.txt", ".e/f.txt", "g._COPYING_", "_y=2/h.txt", "_metadata"]
+    for name in ordinary + others:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(name)
+    files = read_files(spark, str(tmp_path))
+    assert_same_rows(files.select("content"), [(name.encode(),) for name in ordinary + others])
+    assert {"a.txt", "b%20c.txt"} <= {path.rpartition("/")[2] for path in files.inputFiles()}
+    for name in ("a.txt", "_d.txt"):
+        assert_same_rows(read_files(spark, str(tmp_path / name)).drop("file_id"), [(name, name.encode())])
+
+
+def test_a_table_function_hands_on_rows_before_it_ends(spark):
+    starts = spark.range(5, 6, numPartitions=1).selectExpr("id", "id AS start")
+    endless = rows_per_value(starts, "start", lambda start: ({"n": n} for n in itertools.count(start)), "n LONG")
+    assert endless.take(3) == [(5, 5), (5, 6), (5, 7)]
+
+
 def downloaded(folder, *workbooks: bytes) -> str:
     rows = [{"file_id": n, "filename": "a.xlsx", "content": each} for n, each in enumerate(workbooks)]
     return write_tables(folder, downloads=rows).path
@@ -103,6 +129,19 @@ def test_a_workbook_with_a_huge_image_gives_its_cells(spark, tmp_path):
     assert_same_rows(workbook_cells(spark, downloaded(tmp_path, content.getvalue())).select("cell"), [("Rib",), ("2",)])
 
 
+def test_a_long_workbook_is_read_row_by_row_unless_its_end_is_damaged(spark, tmp_path):
+    rows = [["Prices"], ["Item", Formatted(45723)], *([f"cut {n}", n] for n in range(9000))]
+    whole, damaged = workbook({"Beef": rows}), io.BytesIO()
+    # Made up for the test: the same workbook, with the last bytes of its sheet cut off.
+    with zipfile.ZipFile(io.BytesIO(whole)) as source, zipfile.ZipFile(damaged, "w") as copy:
+        for name in source.namelist():
+            copy.writestr(name, source.read(name)[: -5 if "worksheets" in name else None])
+    found = workbook_listings(spark, downloaded(tmp_path / "data", whole, damaged.getvalue()), str(tmp_path))
+    expected = [("download", 0, 0, 0, n + 2, 1, f"{n} beef cut", dt.date(2025, 3, 7), [n]) for n in range(9000)]
+    assert_same_rows(found, expected)
+    assert_same_rows(quarantined(spark, tmp_path / "formatted_workbooks", "doc_id"), [(1, "unreadable workbook")])
+
+
 def test_real_and_written_dates_of_workbooks(spark, tmp_path):
     march_7 = dt.date(2025, 3, 7)
     dates = {
