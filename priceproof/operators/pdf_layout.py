@@ -58,10 +58,10 @@ def layout_elements(decoded: DataFrame, file: Sequence[str]) -> DataFrame:
         .withColumn("header", F.last(F.when(F.col("starts"), F.col("cells")), ignorenulls=True).over(flow))
         .withColumn("text", F.when(F.col("in_columns"), _under_header()).otherwise(F.col("text")))
         .withColumns({"left": F.array_min("cells.left"), "right": F.array_max("cells.right")})
-        .select(*file, "kind", "block", "starts", "place", "left", "right", "text")
+        .select(*file, "kind", "block", "starts", "place", "left", "right", "text", "cells")
     )
-    element = [*file, "kind", "block"]
-    elements = lines.groupBy(element).agg(F.min("place").alias("start"), joined_in_order("text", ["place"], "\n").alias("text"))
+    element, text = [*file, "kind", "block"], joined_in_order("text", ["place"], "\n")
+    elements = lines.groupBy(element).agg(F.min("place").alias("start"), text.alias("text"))
     element_no = F.row_number().over(Window.partitionBy(*file).orderBy("start")) - 1
     return elements.join(table_captions(lines, file), element, "left").select(
         *file, element_no.alias("element_no"), "start.page_no", "kind", "text", "caption"

@@ -8,9 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from priceproof.functions.arrays import let
+
 _AMOUNT = r"\A[-$]*[0-9][0-9.,]*\z"
 # Edges within this many font sizes of each other are one edge.
 _EDGE_EMS = 2
+# A gap of this many font sizes is wider than any between the words of one caption.
+_CAPTION_GAP_EMS = 4
 # A line above a table that is a remark and not its name: in brackets, a sentence, or about units or sources.
 _REMARK = r"(?i)\A[(\[].*[)\]]\z|\A(?:\S+ ){3}.*[.!?]\z|\A(?:\$|(?:(?:all )?prices|in|usd|dollars|cents|source|note)\b)"
 
@@ -31,7 +35,10 @@ def split_panels(lines: DataFrame, file: Sequence[str]) -> DataFrame:
     is_worded = ~has_amount(cells) & ~F.col("text").contains("|")
 
     def crosses(borders: Column) -> Column:
-        return F.exists(borders, lambda x: F.exists(cells, lambda cell: x.between(cell["left"] + reach, cell["right"] - reach)))
+        def is_inside_a_cell(x: Column) -> Column:
+            return F.exists(cells, lambda cell: x.between(cell["left"] + reach, cell["right"] - reach))
+
+        return F.exists(borders, is_inside_a_cell)
 
     below = F.col("borders_below")
     heads_them = is_worded & (F.size(cells) <= F.size(below) + 1) & ~crosses(below)
@@ -84,7 +91,8 @@ def _own_borders(is_worded: Column) -> Column:
         is_next_run &= before["text"].endswith("|") == cell["text"].startswith("|")
         is_captioned = (F.size("above") * 2 <= F.size(cells)) & ~has_amount(starting_with(cell, "below"))
         is_captioned &= F.least(*(F.size(starting_with(each, "above")) for each in (cells[0], cell))) > 0
-        is_next_header = is_worded & n.between(2, F.size(cells) - 2) & ((cell["text"] == cells[0]["text"]) | is_captioned)
+        starts_again = (cell["text"] == cells[0]["text"]) | is_captioned
+        is_next_header = is_worded & n.between(2, F.size(cells) - 2) & starts_again
         margin = F.greatest(F.least((cell["left"] - before["right"]) / 2, size * _EDGE_EMS), size / 2)
         return F.when(is_next_run | is_next_header, cell["left"] - margin)
 
@@ -92,22 +100,42 @@ def _own_borders(is_worded: Column) -> Column:
 
 
 def table_captions(lines: DataFrame, file: Sequence[str]) -> DataFrame:
-    """The ``caption`` of each table's ``block``: the nearest line above that overlaps it, whatever its font size.
+    """The ``caption`` of each table's ``block``: the nearest text above that overlaps it, whatever its font size.
 
-    Remarks in body type are passed over. A table meets the lines of its own page and of the one before, and
-    if none of them fits, it takes the last title.
+    A line offers each of its parts between wide gaps, the leftmost first. Remarks in body type are passed over.
+    A table meets the lines of its own page and of the one before, and if none of them fits, it takes the last title.
     """
-    is_title = F.col("kind") == "Title"
+    is_title, height = F.col("kind") == "Title", F.struct("place.page_no", "place.baseline").alias("height")
     title = F.last(F.when(is_title, F.col("text")), ignorenulls=True).over(Window.partitionBy(*file).orderBy("place"))
-    extent = F.struct("place.page_no", "place.baseline").alias("height"), "left", "right"
     tables = lines.withColumn("title", title).where("kind = 'Table' AND starts")
-    offers = lines.where(is_title | ((F.col("kind") == "Text") & ~F.col("text").rlike(_REMARK))).select(
-        *file, F.struct(*extent, "text").alias("line"), F.expr("explode(array(place.page_no, place.page_no + 1)) page_no")
+    offers = (
+        lines.where("kind IN ('Title', 'Text')")
+        .select(*file, "kind", height, F.inline(_between_wide_gaps(F.col("cells"))))
+        .where(is_title | ~F.col("text").rlike(_REMARK))
+        .select(*file, F.struct("height", (-F.col("left")).alias("lead"), "left", "right", "text").alias("offer"))
+        .withColumn("page_no", F.expr("explode(array(offer.height.page_no, offer.height.page_no + 1))"))
     )
-    fits = F.expr("line.height < height AND line.left < right AND left < line.right")
+    fits = F.expr("offer.height < height AND offer.left < right AND left < offer.right")
     return (
-        tables.select(*file, "place.page_no", "kind", "block", "title", *extent)
+        tables.select(*file, "place.page_no", "kind", "block", "title", height, "left", "right")
         .join(offers, [*file, "page_no"], "left")
         .groupBy(*file, "kind", "block")
-        .agg(F.coalesce(F.max(F.when(fits, F.col("line")))["text"], F.max("title")).alias("caption"))
+        .agg(F.coalesce(F.max(F.when(fits, F.col("offer")))["text"], F.max("title")).alias("caption"))
     )
+
+
+def _between_wide_gaps(cells: Column) -> Column:
+    """The ``left`` edge, ``right`` edge and ``text`` of each run of cells that stand close together."""
+
+    def start(cell: Column, n: Column) -> Column:
+        return F.when((n == 0) | (cell["left"] - F.get(cells, n - 1)["right"] > cell["size"] * _CAPTION_GAP_EMS), n)
+
+    def runs(starts: Column) -> Column:
+        def run(first: Column, n: Column) -> Column:
+            own = F.slice(cells, first + 1, F.coalesce(F.get(starts, n + 1), F.size(cells)) - first)
+            edges = F.array_min(own["left"]).alias("left"), F.array_max(own["right"]).alias("right")
+            return F.struct(*edges, F.array_join(own["text"], " ").alias("text"))
+
+        return F.transform(starts, run)
+
+    return let(F.array_compact(F.transform(cells, start)), runs)
