@@ -1,6 +1,7 @@
 """All jobs by name, as the command line offers them."""
 
 from priceproof.plans import (
+    book_changes,
     bundles,
     catalog,
     documents,
@@ -46,6 +47,8 @@ JOBS = {
         price_book.tolerant_status_check,
         price_book.price_book,
         price_book.series_price_history,
+        price_book.misspelt_spec_prices,
+        book_changes.price_book_changes,
         catalog.load_watchlist,
         catalog.load_index_metadata,
         catalog.latest_scrape_spec,
@@ -59,6 +62,7 @@ JOBS = {
         worklist.assign_categories,
         worklist.assign_files,
         worklist.categorize_by_rules,
+        worklist.categorize_by_places,
         worklist.match_files_by_name,
         model_runs.extraction_requests,
         model_runs.assignment_requests,
@@ -69,8 +73,10 @@ JOBS = {
         replies.validate_replies,
         replies.reply_completeness,
         replies.rank_locators,
+        replies.check_locators,
         replies.route_step_elements,
         listings.parse_dates,
+        listings.infer_report_dates,
         listings.normalize_price_rows,
         listings.latest_listing_prices,
         listings.approx_listing_counts,
@@ -82,9 +88,11 @@ JOBS = {
         pages.html_table_cells,
         pages.named_table_records,
         pages.table_listings,
+        pages.spanned_table_listings,
         pages.trim_table_rows,
         pages.locator_markup,
         pages.chunk_pages,
+        pages.table_chunks,
         pages.latest_report_links,
         pages.page_changes,
         pages.table_layout_drift,
@@ -93,6 +101,8 @@ JOBS = {
         documents.load_documents,
         documents.workbook_cells,
         documents.workbook_dates,
+        documents.workbook_listings,
+        documents.aligned_text_listings,
         documents.pdf_sections,
         documents.refresh_downloads,
         mail.parse_mail,

@@ -11,13 +11,14 @@ import pytest
 
 from priceproof.jobs import JOBS
 from priceproof.statements import statement_names
-from tests.brute_force import book, checks, files, pages
+from tests.brute_force import book, checks, files, pages, paths, spans
 from tests.support import assert_same_rows
 
 STATED_IN_SQL = sorted(JOBS.keys() & statement_names())
+PLAIN_VERSIONS = pages, files, checks, book, paths, spans
 BRUTE_FORCE = {
     "stream_mail_attachments": files.save_attachments,
-    **{name: getattr(each, name) for each in (pages, files, checks, book) for name in JOBS if hasattr(each, name)},
+    **{name: getattr(each, name) for each in PLAIN_VERSIONS for name in JOBS if hasattr(each, name)},
 }
 
 
@@ -182,4 +183,5 @@ def test_job_without_a_fixed_result_keeps_its_promises(results, dataset, name):
 
 
 def test_every_job_is_checked():
-    assert sorted([*STATED_IN_SQL, *BRUTE_FORCE, *PROPERTIES]) == sorted(JOBS)
+    with_a_table_of_their_own = ["categorize_by_places"]
+    assert sorted([*STATED_IN_SQL, *BRUTE_FORCE, *PROPERTIES, *with_a_table_of_their_own]) == sorted(JOBS)
