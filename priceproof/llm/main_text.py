@@ -3,11 +3,16 @@
 Paragraphs earn points for their length and commas and pass them to the containers around them, less
 to each further one. A container's points are discounted by the share of its text that is links. The
 best container is the article, together with those of its siblings that continue it.
+
+A tag or name that suggests page furniture is a discount too. A block that outscores the rest of the page
+in spite of it is the article's wrapper, whatever it is called and however short the article is.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from enum import IntEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,11 +41,17 @@ _ENDED_BY = {
 
 # Words in a class, id or role that mark adverts, other page furniture, and the article.
 _ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo".split())
-_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar skip header masthead
-    banner footer contentinfo copyright sidebar aside complementary widget related recommended share sharing social
-    notice cookie cookies consent gdpr alert popup modal dialog newsletter subscribe signup login search
-    comment comments reply replies disqus""".split()
+# Those for the frame of a page, after which a wrapper may be named as well.
+_FRAME_WORDS = frozenset("nav header footer sidebar".split())
+# Those that may just as well name a topic or a building block of the article.
+_LOOSE_WORDS = frozenset(
+    """navigation menu skip banner aside widget related recommended share sharing social notice alert modal dialog
+    login search""".split()
+)
+_FURNITURE_WORDS = (_ADVERT_WORDS | _FRAME_WORDS | _LOOSE_WORDS).union(
+    """navbar menubar breadcrumb breadcrumbs pagination pager toolbar topbar masthead contentinfo copyright
+    complementary cookie cookies consent gdpr popup newsletter subscribe signup comment comments reply replies
+    disqus""".split()
 )
 # Those that also count inside a block, where "comment" may just as well colour a line of code.
 _INLINE_FURNITURE_WORDS = _ADVERT_WORDS | {"share", "sharing"}
@@ -48,11 +59,15 @@ _INLINE_FURNITURE_WORDS = _ADVERT_WORDS | {"share", "sharing"}
 _REMARK_WORDS = frozenset("discussion responses respond reactions feedback".split())
 _STORY_WORDS = frozenset("article entry post story".split())
 _ARTICLE_WORDS = _STORY_WORDS | frozenset("content main body text".split())
+_PLACE_WORDS = frozenset("main site page top bottom left right side user reader".split())
+_SHAPE_WORDS = frozenset(
+    """list box bar area form section wrap wrapper links slot unit container block panel buttons icons tools media
+    posts articles stories""".split()
+)
+_NEUTRAL_WORDS = _ARTICLE_WORDS | _PLACE_WORDS | _SHAPE_WORDS
 # A furniture word may be written as one with its place or its shape, as in rightsidebar or commentlist.
 _FURNITURE_NAME = re.compile(
-    "(?:main|site|page|top|bottom|left|right|side|user|reader)?"
-    f"(?:{'|'.join(sorted(_FURNITURE_WORDS))})"
-    "(?:list|box|bar|area|form|section|wrap|wrapper|links|slot|unit)?"
+    "(?:{})?({})(?:{})?".format(*("|".join(sorted(words)) for words in (_PLACE_WORDS, _FURNITURE_WORDS, _SHAPE_WORDS)))
 )
 # Headings that open a box of comments or of pointers to other pages.
 _FURNITURE_HEADING = re.compile(
@@ -65,18 +80,33 @@ _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]\S*|
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 _COMMA = re.compile("[,،、，]")
+# What stands between the links of a sentence, but not between those of a menu.
+_WORDING = re.compile(r"[^\W\d_]|[.!?]")
 
 # The shares of a paragraph's points that go to its containers, the nearest first.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _FULL_PARAGRAPH_CHARS = 25
-_WRAPPED_ARTICLE_CHARS = 250
+# What a doubted block keeps of its points, by the number of signs that it holds the article after all.
+_DISCOUNTS = (0.01, 0.25, 1)
 _ARTICLE_BONUS = 25
 _SIBLING_SHARE, _MIN_SIBLING_POINTS = 0.2, 10
 
 
+class _Doubt(IntEnum):
+    """How far a block's tag and names speak against it."""
+
+    NONE = 0
+    # One suggestive word among others, as in related-work. Inside the article that is not enough.
+    VAGUE = 1
+    # A form, or a name that says nothing else, as in social-links.
+    PLAIN = 2
+    # An element made for furniture, or a word that means nothing else, such as advert.
+    CERTAIN = 3
+
+
 @dataclass(eq=False, slots=True)
 class _Block:
-    """A block element. The counts cover what is inside it, except furniture.
+    """A block element. The counts cover what is inside it, except doubted blocks.
 
     In an article's own header, ``headings_to`` is the block around that header, which gets its headings.
     """
@@ -84,7 +114,7 @@ class _Block:
     tag: str
     parent: "_Block | None" = None
     style: str = ""
-    is_furniture: bool = False
+    doubt: _Doubt = _Doubt.NONE
     is_named_article: bool = False
     in_article: bool = False
     headings_to: "_Block | None" = None
@@ -94,6 +124,7 @@ class _Block:
     n_chars: int = 0
     n_link_chars: int = 0
     n_links: int = 0
+    has_prose: bool = False
     points: float = 0.0
 
     def link_density(self) -> float:
@@ -102,12 +133,14 @@ class _Block:
     def score(self) -> float:
         return (self.points + _ARTICLE_BONUS * self.is_named_article) * (1 - self.link_density())
 
-    def is_menu(self) -> bool:
-        return self.n_links >= (3 if self.tag == "p" else 2) and self.link_density() > 2 / 3
+    def is_furniture(self) -> bool:
+        """Whether a block inside the article is no part of it: by its name, or as a row of nothing but links."""
+        is_confirmed = self.doubt > _Doubt.VAGUE or (self.doubt and self.link_density() > 0.5)
+        return is_confirmed or (self.n_links > 1 and not self.has_prose)
 
 
-# A run of text between two block borders: its block, its text and the lengths of its link texts.
-_Paragraph = tuple[_Block, str, list[int]]
+# A run of text between two block borders: its block, its text, the lengths of its links and the text between these.
+_Paragraph = tuple[_Block, str, list[int], str]
 
 
 def extract_main_text(pages: DataFrame, separator: str = " ") -> DataFrame:
@@ -131,59 +164,60 @@ def extract_main_text(pages: DataFrame, separator: str = " ") -> DataFrame:
 def article_paragraphs(html: str) -> list[str]:
     """The texts of the blocks of one page's article."""
     blocks, paragraphs = _read_tree(html)
+    for block in _wrappers(blocks, paragraphs):
+        block.doubt = _Doubt.NONE
     _score(blocks, paragraphs)
-    if wrappers := _wrappers(blocks, paragraphs):
-        for block in wrappers:
-            block.is_furniture = False
-        _score(blocks, paragraphs)
     if not blocks[0].n_chars:
         return []
     best = _whole_article(max((block for block in reversed(blocks) if block.points), key=_Block.score))
     kept = {best, *(block for block in blocks[1:] if block.parent is best.parent and _continues(block, best))}
     for block in blocks:
-        if block.parent in kept and not block.is_out and not block.is_menu():
+        if block.parent in kept and not block.is_furniture():
             kept.add(block)
-    return [text for block, text, _ in paragraphs if block in kept]
+    return [text for block, text, *_ in paragraphs if block in kept]
 
 
 def _read_tree(html: str) -> tuple[list[_Block], list[_Paragraph]]:
     """The blocks, each after its parent, and the paragraphs in page order."""
-    block, is_unread, in_link = _Block("html"), False, False
-    blocks, paragraphs, outer, pieces, links = [block], [], [], [], []
+    block, is_unread, link = _Block("html"), False, 0
+    blocks, paragraphs, outer, pieces, unlinked, links = [block], [], [], [], [], {}
 
     def end_paragraph() -> None:
         if text := " ".join("".join(pieces).split()):
-            if block.tag in _HEADINGS and block.parent.first_paragraph == len(paragraphs):
-                block.parent.is_furniture |= _announces_furniture(block, text)
-            paragraphs.append((block, text, links.copy()))
-        pieces.clear()
-        links.clear()
-
-    for kind, tag, data in _with_implied_ends(page_events(html.removeprefix("\ufeff"))):
+            opens_parent = block.tag in _HEADINGS and block.parent.first_paragraph == len(paragraphs)
+            if opens_parent and _announces_furniture(block, text):
+                block.parent.doubt = _Doubt.CERTAIN
+            paragraphs.append((block, text, list(links.values()), "".join(unlinked)))
+        for gathered in (pieces, unlinked, links):
+            gathered.clear()
+
+    for number, (kind, tag, data) in enumerate(_with_implied_ends(page_events(html.removeprefix("\ufeff"))), start=1):
         if kind == TEXT:
             if not is_unread:
                 pieces.append(data)
-                if in_link and not data.isspace():
-                    links.append(len(data.strip()))
+                if not link:
+                    unlinked.append(data)
+                elif not data.isspace():
+                    links[link] = links.get(link, 0) + len(data.strip())
             continue
         if tag in _BLOCKS and pieces:
             end_paragraph()
         if kind != OPEN:
-            block, is_unread, in_link = outer.pop()
+            block, is_unread, link = outer.pop()
             continue
-        outer.append((block, is_unread, in_link))
+        outer.append((block, is_unread, link))
         attributes = parse_attributes(data) if data else {}
-        words = _name_words(tag, attributes)
-        in_link |= tag == "a" and "href" in attributes
+        names = _names(tag, attributes)
+        link = number if tag == "a" and "href" in attributes else link
         is_unread |= (tag in _UNREAD and not data.endswith("/")) or _is_hidden(attributes)
         if tag in _BLOCKS:
-            block = _open_block(tag, block, attributes, words)
+            block = _open_block(tag, block, attributes, names)
             block.first_paragraph = len(paragraphs)
             blocks.append(block)
         elif tag == "br":
             pieces.append(" ")
         else:
-            is_unread |= not words.isdisjoint(_INLINE_FURNITURE_WORDS)
+            is_unread |= any(name & _INLINE_FURNITURE_WORDS for name in names)
     end_paragraph()
     return blocks, paragraphs
 
@@ -206,43 +240,52 @@ def _with_implied_ends(events: Iterable[Event]) -> Iterator[Event]:
         yield kind, tag, data
 
 
-def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
+def _names(tag: str, attributes: dict[str, str]) -> list[set[str]]:
+    """The words of each of an element's classes, ids and roles."""
     # The ids of headings, and the longer ones of sections, are made from the text, such as "search-and-replace".
     is_slug = tag in _HEADINGS or (tag == "section" and attributes.get("id", "").count("-") > 1)
     naming = ("class", "role", "itemprop") if is_slug else ("class", "id", "role", "itemprop")
     names = " ".join([attributes[name] for name in naming if name in attributes])
-    return set(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names)))) if names else set()
+    return [set(map(str.lower, _NAME_WORD.findall(name))) for name in _DESCRIPTIVE_CLASS.sub("", names).split()]
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or ("style" in attributes and bool(_HIDING_STYLE.search(attributes["style"])))
 
 
-def _open_block(tag: str, parent: _Block, attributes: dict[str, str], words: set[str]) -> _Block:
+def _open_block(tag: str, parent: _Block, attributes: dict[str, str], names: list[set[str]]) -> _Block:
     if tag in _HEADINGS:
         parent = parent.headings_to or parent
     parent.has_blocks = True
-    block = _Block(tag, parent, in_article=parent.in_article or tag == "article")
+    block, words = _Block(tag, parent, in_article=parent.in_article or tag == "article"), set().union(*names)
     if tag in _HEADINGS:
-        block.is_furniture = not words.isdisjoint(_ADVERT_WORDS)
+        block.doubt = _Doubt.CERTAIN if words & _ADVERT_WORDS else _Doubt.NONE
     elif tag not in ("html", "body"):
         block.style = attributes.get("class", "")
-        block.is_furniture = _is_furniture(block, words) or attributes.get("aria-hidden") == "true"
+        block.doubt = _Doubt.CERTAIN if attributes.get("aria-hidden") == "true" else _doubt(block, names, words)
         block.is_named_article = tag in ("article", "main") or (tag in _CONTAINERS and bool(words & _ARTICLE_WORDS))
-        if not block.is_furniture:
+        if not block.doubt:
             block.headings_to = parent.headings_to
         elif "header" in {tag, *words} and (parent.tag in ("article", "main") or words & _STORY_WORDS):
             block.headings_to = parent.headings_to or parent
     return block
 
 
-def _is_furniture(block: _Block, words: set[str]) -> bool:
-    if block.tag in _FURNITURE:
-        return True
-    if block.tag == "main" or (block.tag in ("tr", "th") and words == {"header"}):
-        return False
-    may_be_chapter = block.in_article or block.tag == "section"
-    return any(map(_FURNITURE_NAME.fullmatch, words)) or not (may_be_chapter or words.isdisjoint(_REMARK_WORDS))
+def _doubt(block: _Block, names: list[set[str]], words: set[str]) -> _Doubt:
+    by_tag = _Doubt.PLAIN if block.tag == "form" else _Doubt.CERTAIN if block.tag in _FURNITURE else _Doubt.NONE
+    if not words or block.tag == "main" or (block.tag in ("tr", "th") and words == {"header"}):
+        return by_tag
+    meanings = {word: match[1] for word in words if (match := _FURNITURE_NAME.fullmatch(word))}
+    if not block.in_article and block.tag != "section":
+        meanings |= {word: word for word in words & _REMARK_WORDS}
+    if not meanings:
+        return by_tag
+    suggested = set(meanings.values())
+    says_nothing_else = any(name & meanings.keys() and name - meanings.keys() <= _NEUTRAL_WORDS for name in names)
+    is_plain = says_nothing_else or len(suggested) > 1 or (block.tag != "section" and not suggested <= _LOOSE_WORDS)
+    if is_plain and not suggested <= _LOOSE_WORDS | _FRAME_WORDS:
+        return _Doubt.CERTAIN
+    return max(by_tag, _Doubt.PLAIN if is_plain else _Doubt.VAGUE)
 
 
 def _announces_furniture(heading: _Block, text: str) -> bool:
@@ -250,49 +293,89 @@ def _announces_furniture(heading: _Block, text: str) -> bool:
     return opens_box and bool(_FURNITURE_HEADING.fullmatch(text))
 
 
+def _points(text: str) -> float:
+    return min(1, len(text) / _FULL_PARAGRAPH_CHARS) + len(_COMMA.findall(text)) + min(3, len(text) // 100)
+
+
 def _score(blocks: list[_Block], paragraphs: list[_Paragraph]) -> None:
     container_of = {blocks[0]: None}
-    for block in blocks:
-        block.n_chars = block.n_link_chars = block.n_links = block.points = 0
-        if parent := block.parent:
-            block.is_out = block.is_furniture or parent.is_out
-            container_of[block] = parent if parent.tag in _CONTAINERS else container_of[parent]
-    for block, text, links in paragraphs:
-        if block.is_out:
-            continue
+    for block in blocks[1:]:
+        block.is_out = bool(block.doubt) or block.parent.is_out
+        container_of[block] = block.parent if block.parent.tag in _CONTAINERS else container_of[block.parent]
+    for block, text, links, unlinked in paragraphs:
         block.n_chars += len(text)
         block.n_link_chars += sum(links)
         block.n_links += len(links)
-        points = min(1, len(text) / _FULL_PARAGRAPH_CHARS) + len(_COMMA.findall(text)) + min(3, len(text) // 100)
+        block.has_prose |= block.tag in _HEADINGS or block.tag in ("td", "th") or bool(_WORDING.search(unlinked))
+        if block.is_out:
+            continue
         # A container of nothing but text is itself a paragraph.
         holds_paragraphs = block.has_blocks or block.is_named_article or not block.parent
         container = block if block.tag in _CONTAINERS and holds_paragraphs else container_of[block]
+        points = _points(text)
         for share in _SHARES:
             container.points += share * points
             if not (container := container_of[container]):
                 break
     for block in reversed(blocks[1:]):
-        block.parent.n_chars += block.n_chars
-        block.parent.n_link_chars += block.n_link_chars
-        block.parent.n_links += block.n_links
+        if not block.doubt:
+            block.parent.n_chars += block.n_chars
+            block.parent.n_link_chars += block.n_link_chars
+            block.parent.n_links += block.n_links
+        block.parent.has_prose |= block.has_prose and block.doubt <= _Doubt.VAGUE
 
 
 def _wrappers(blocks: list[_Block], paragraphs: list[_Paragraph]) -> list[_Block]:
-    """What looks like furniture but has the article inside, such as a form around the whole page."""
-    if any(block.tag in ("article", "main") and not block.is_out for block in blocks):
-        return []
-    prose = dict.fromkeys(blocks, 0)
-    titled = {block for block in blocks if block.tag in ("main", "h1")}
-    around_main = {block for block in titled if block.tag == "main"}
-    for block, text, links in paragraphs:
-        prose[block] += len(text) - sum(links)
-    for block in reversed(blocks[1:]):
-        prose[block.parent] += prose[block]
-        for holders in (titled, around_main):
-            if block in holders:
-                holders.add(block.parent)
-    enough = max(_WRAPPED_ARTICLE_CHARS, prose[blocks[0]] / 2)
-    return [block for block in titled if block.is_furniture and (block in around_main or prose[block] > enough)]
+    """The doubted blocks that have the article inside, such as a form around the whole page, and those of their class.
+
+    Each doubted block competes with the undoubted rest of the page, by the discounted points of its own paragraphs.
+    """
+    root, zone_of, points = blocks[0], {}, Counter()
+    for block in blocks:
+        zone_of[block] = block if block.doubt or block is root else zone_of[block.parent]
+    weights = _weights(blocks, {block for block in blocks if zone_of[block] is root})
+    for block, text, links, _ in paragraphs:
+        if weights[block] and block.tag not in _HEADINGS:
+            points[zone_of[block]] += weights[block] * _points(text) * max(0, 1 - sum(links) / len(text))
+    best = max([root, *points], key=lambda zone: points[zone])
+    around = {block for block in _with_ancestors([best]) if block.doubt}
+    kinds = {(block.tag, block.style) for block in around if block.style}
+    return [block for block in blocks if block in around or (block.tag, block.style) in kinds] if around else []
+
+
+def _weights(blocks: list[_Block], undoubted: set[_Block]) -> dict[_Block, float]:
+    """The product of the ``_DISCOUNTS`` from the root down to each block.
+
+    The signs of an article are a main element or title, an article's name, and a heading where the rest of the page
+    has none. Against a certain doubt it takes the first, and nothing else counts beside an undoubted article element.
+    """
+    has_main, has_title, has_heading = (
+        _with_ancestors(block for block in blocks if block.tag in tags) for tags in ({"main"}, {"h1"}, _HEADINGS)
+    )
+    is_named = _with_ancestors(block for block in blocks if block.is_named_article)
+    lacks_heading = not any(block.tag in _HEADINGS for block in undoubted)
+    marked = {block for block in undoubted if block.tag in ("article", "main")}
+    weights, is_beside = {blocks[0]: 1.0}, {blocks[0]: bool(marked)}
+    for block in blocks[1:]:
+        is_beside[block], discount = is_beside[block.parent] and block not in marked, 1
+        if block.doubt and block not in has_main:
+            n_signs = 2 * (block in has_title) + (block in is_named) + (block.tag in ("form", "article"))
+            n_signs += lacks_heading and block in has_heading
+            if block.doubt == _Doubt.CERTAIN:
+                discount = _DISCOUNTS[0] * (block in has_title and not marked)
+            else:
+                discount = _DISCOUNTS[min(n_signs, 2)] * (not is_beside[block] or block in has_title and lacks_heading)
+        weights[block] = weights[block.parent] * discount
+    return weights | {block: 0 for block in undoubted if is_beside[block]}
+
+
+def _with_ancestors(blocks: Iterable[_Block]) -> set[_Block]:
+    found = set()
+    for block in blocks:
+        while block and block not in found:
+            found.add(block)
+            block = block.parent
+    return found
 
 
 def _whole_article(best: _Block) -> _Block:
@@ -308,9 +391,11 @@ def _whole_article(best: _Block) -> _Block:
 
 
 def _continues(sibling: _Block, best: _Block) -> bool:
-    if sibling.is_out or sibling.link_density() > 0.5:
-        return False
     is_alike = (sibling.tag, sibling.style) == (best.tag, best.style)
+    if sibling.doubt or sibling.is_furniture():
+        return is_alike and best.tag == "section" and not sibling.is_furniture()
+    if sibling.link_density() > 0.5 and sibling.tag not in _HEADINGS:
+        return False
     is_strong = sibling.points * (1 - sibling.link_density()) >= max(_MIN_SIBLING_POINTS, _SIBLING_SHARE * best.points)
     if best.tag in ("article", "main"):
         return is_alike and is_strong

@@ -69,6 +69,42 @@ def test_the_article_is_found_in_any_layout(layout):
     assert article_paragraphs(LAYOUTS[layout]) == ["Wheat", FIRST, SECOND, THIRD]
 
 
+@pytest.mark.parametrize("paragraphs", [["Wheat fell, and barley too."], [FIRST, SECOND], [THIRD] * 15])
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+@pytest.mark.parametrize(
+    "frame_of_page",
+    [
+        '<div class="content-sidebar-wrap">{title}{text}<div class="sidebar">{chatter}</div></div>',
+        '<div class="widget Blog"><div class="post">{title}{text}</div></div><div class="widget HTML">{chatter}</div>',
+        '<form id="page"><div>{links}</div><div>{title}{text}</div><div id="comments">{chatter}</div></form>',
+        '<article>{title}<div class="elementor-widget"><div class="elementor-widget-container">{text}</article>',
+        '<article>{title}<div class="widget">{text}</div><div class="social-links">Follow us</div></article>',
+        '<article class="story social">{title}{text}</article>',
+        '<article>{title}<section id="related-work">{text}</section><div class="related-posts">Rye</div></article>',
+    ],
+)
+def test_a_suspect_name_loses_no_article_of_any_length(frame_of_page, heading, paragraphs):
+    text = "".join(f"<p>{each}</p>" for each in paragraphs)
+    page = frame_of_page.format(title=f"<{heading}>Wheat</{heading}>", text=text, chatter=CHATTER, links=LINKS)
+    assert article_paragraphs(f"<body>{page}<div>All rights reserved.</div>") == ["Wheat", *paragraphs]
+
+
+def test_linked_titles_sentences_and_cells_and_chapters_with_suggestive_ids_stay():
+    page = f"""<article><h1><a href="/">Wheat <em>falls</em> again</a></h1>{TEXT}
+        <p><a href=a>Winter wheat</a>, <a href=b>malting barley</a> and <a href=c>yellow maize</a> fell.</p>
+        <table><tr><td><a href=a>Wheat</a></td><td><a href=b>Report</a></td></tr></table>
+        <section id="social-impact"><p>Bread is cheap</p></section><section id="informed-consent">Asked</section>
+        <div class="fancy-sharing"><a href=a>Tell a friend</a></div><p><a href=a>Home</a> | <a href=b>Top</a>"""
+    title, sentence = "Wheat falls again", "Winter wheat, malting barley and yellow maize fell."
+    expected = [title, FIRST, SECOND, THIRD, sentence, "Wheat", "Report", "Bread is cheap", "Asked"]
+    assert article_paragraphs(page) == expected
+
+
+def test_furniture_is_no_article_where_there_is_none():
+    around = f'<header><h1>Site</h1><p>News</p></header><div class=ad>Buy</div><div class=sidebar>{CHATTER}</div>'
+    assert article_paragraphs(f"{around}<article></article>") == []
+
+
 def test_nothing_of_the_article_is_dropped_or_altered():
     page = """<article><p>Ok</p><p>un<b>broken</b> &lt;p&gt;&#233;&amp;amp;<br>next\n\t line</p>
         <p><a href="/a">One link</a></p><ul><li>x<li>y</ul>
