@@ -2,7 +2,8 @@
 
 What is normal for German is odd for English, and a forum differs from a manual. So each signal is
 summed up in a quantile sketch per language and source, and a document is rejected when it lies
-far outside the bulk of its own group. No share is cut by construction: a clean source keeps all.
+far outside the bulk of its own group. No rule has a cutoff of its own, and no share is cut by
+construction: a clean source keeps all.
 """
 
 from collections.abc import Sequence
@@ -12,14 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceproof.llm.documents import doc_key, join_side, without
-from priceproof.llm.text import let, map_windows, spaced_words
-from priceproof.operators.relational import computed_once, skew_join
+from priceproof.llm.text_counts import count_in_texts
+from priceproof.operators.relational import skew_join
 from priceproof.sources.folders import materialize
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-_REPEAT_WINDOW = 3
+# Ordinary text has heavy tails, and junk lies far beyond them: this many spreads from the median are still normal.
+REACH = 10.0
 
 # A sketch gives each quantile to within this share of its value, since each bucket is this much wider than the last.
 _RELATIVE_ERROR = 0.005
@@ -29,87 +31,60 @@ _BUCKET_RATIO = (1 + _RELATIVE_ERROR) / (1 - _RELATIVE_ERROR)
 class Rule(NamedTuple):
     """A ratio of two counts that must not lie far above its group's median, or if ``two_sided`` below it.
 
-    ``min_spread`` stands in for the group's spread where nearly all documents have the same value.
+    A signal that is mostly zero and then comes in bursts, as repetition does, shows no spread around its median.
+    It names the rank of the ``tail`` quantile that stands for its spread instead.
     """
 
     name: str
     count: str
     per: str
-    min_spread: float
     two_sided: bool = False
+    tail: float | None = None
 
     def signal(self) -> Column:
         return F.try_divide(self.count, self.per)
 
 
 RULES = (
-    Rule("word_length", "word_chars", "n_words", 0.55, two_sided=True),
-    Rule("symbols", "n_symbols", "n_words", 0.03),
-    Rule("non_letters", "n_non_letters", "word_chars", 0.06),
-    Rule("capitals", "n_capitals", "word_chars", 0.06),
-    Rule("repeated_lines", "n_dup_lines", "n_lines", 0.125),
-    Rule("repeated_words", "n_repeat_words", "n_words", 0.12),
+    Rule("word_length", "word_chars", "n_words", two_sided=True),
+    Rule("symbols", "n_symbols", "n_words"),
+    Rule("non_letters", "n_non_letters", "word_chars"),
+    Rule("capitals", "n_capitals", "word_chars"),
+    Rule("repeated_lines", "n_dup_lines", "n_lines", tail=0.9),
+    Rule("repeated_words", "n_repeat_words", "n_words", tail=0.9),
 )
 
+_BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-def text_counts(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: ``doc``, ``lang``, ``source`` and the counts that rules are made of.
 
-    Words stand between ASCII white space, and lines count if they hold a word. ``n_dup_lines`` equal
-    an earlier line. ``n_repeat_words`` lie in a three-word window that the text holds more than once.
-    """
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
-    texts = docs.select(doc_key().alias("doc"), "lang", "source", F.coalesce(text, F.lit("")).alias("text"))
-    filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    counts = {
-        "n_words": F.array_size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
-        "n_dup_lines": F.array_size(lines) - F.array_size(F.array_distinct(lines)),
-        "n_repeat_words": _n_repeat_words(words),
-        "n_lines": F.array_size(lines),
-        "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\s]")),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-    }
-    split = texts.select("*", computed_once(words=spaced_words(text), lines=filled_lines))
-    return split.select("doc", "lang", "source", *(value.cast("long").alias(name) for name, value in counts.items()))
-
-
-def _n_repeat_words(words: Column) -> Column:
-    """Sorting the windows' hashes puts equal ones side by side, so a text costs n log n and no shuffle."""
-
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return window["hash"].isin(F.get(ordered, at - 1)["hash"], F.get(ordered, at + 1)["hash"])
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
-
-    def n_covered(starts: Column) -> Column:
-        steps = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(_REPEAT_WINDOW)))
-        return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
-
-    hashes = map_windows(words, _REPEAT_WINDOW, F.xxhash64)
-    windows = F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start")))
-    return let(let(F.sort_array(windows), repeated_starts), n_covered)
+def text_counts(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Per row of ``docs``: ``doc``, ``lang``, ``source``, the base counts and all others that the rules are made of."""
+    names = dict.fromkeys([*_BASE_COUNTS, *(name for rule in rules for name in (rule.count, rule.per))])
+    return count_in_texts(docs, names, doc_key().alias("doc"), "lang", "source")
 
 
 def signal_sketches(counts: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """A DDSketch (Masson, Rim and Lee, VLDB 2019) per ``lang``, ``source`` and ``rule``, of all documents with words.
+    """A DDSketch (Masson, Rim and Lee, VLDB 2019) per ``lang``, ``source`` and ``name``, of all documents with words.
 
-    It is the ``n_docs`` in each logarithmic ``bucket`` of the signal, null for zero. Sketches merge by adding
-    up, so their quantiles do not depend on how the rows were split, and a hot source spreads over its buckets.
+    There is one for each rule's signal and one for each count that a rule divides by. It is the ``n_docs`` in each
+    logarithmic ``bucket``, null for zero. Sketches merge by adding up, so their quantiles do not depend on how
+    the rows were split, and a hot source spreads over its buckets.
     """
-    signals = F.array(*(F.struct(F.lit(rule.name).alias("rule"), rule.signal().alias("signal")) for rule in rules))
+    sketched = {rule.name: rule.signal() for rule in rules} | {rule.per: F.col(rule.per) for rule in rules}
+    signals = F.array(*(F.struct(F.lit(name).alias("name"), value.alias("signal")) for name, value in sketched.items()))
     bucket = F.ceil(F.log(_BUCKET_RATIO, "signal")).alias("bucket")
     measured = counts.where("n_words > 0").select("lang", "source", F.inline(signals))
-    return measured.groupBy("lang", "source", "rule", bucket).agg(F.count("*").alias("n_docs"))
+    return measured.groupBy("lang", "source", "name", bucket).agg(F.count("*").alias("n_docs"))
 
 
 def adaptive_thresholds(
-    sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 4.0, min_docs: int = 100
+    sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float = REACH, min_docs: int = 100
 ) -> DataFrame:
     """Per ``lang`` and ``source``, the ``limits`` of every rule: its median, give or take ``reach`` spreads.
 
+    A spread is the distance from the median to the nearer outer decile, or to the rule's ``tail``, plus the
+    counting noise of a document of the group's median length.
+
     ``sketches`` may be the union of those of several batches. A source with fewer than ``min_docs``
     documents in a language is judged by the merged sketches of that language, and a language with
     fewer by those of the corpus.
@@ -127,36 +102,40 @@ def adaptive_thresholds(
 
 
 def _merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per keys and rule, each bucket's ``value`` and ``rank``: the share of all ``n_docs`` that lie in it or below."""
-    merged = sketches.groupBy(*keys, "rule", "bucket").agg(F.sum("n_docs").alias("in_bucket"))
-    sketch = Window.partitionBy(*keys, "rule")
+    """Per keys and name, each bucket's ``value`` and ``rank``: the share of all ``n_docs`` that lie in it or below."""
+    merged = sketches.groupBy(*keys, "name", "bucket").agg(F.sum("n_docs").alias("in_bucket"))
+    sketch = Window.partitionBy(*keys, "name")
     n_docs, up_to_here = (F.sum("in_bucket").over(buckets) for buckets in (sketch, sketch.orderBy("bucket")))
     value = F.zeroifnull(F.pow(_BUCKET_RATIO, "bucket") * (1 - _RELATIVE_ERROR))
     return merged.withColumns({"value": value, "rank": up_to_here / n_docs, "n_docs": n_docs})
 
 
 def _limits(rule: Rule, reach: float) -> Column:
-    def quantile(rank: float) -> Column:
-        return F.min(F.when((F.col("rule") == rule.name) & (F.col("rank") >= rank), F.col("value")))
+    def quantile(rank: float, name: str = rule.name) -> Column:
+        return F.min(F.when((F.col("name") == name) & (F.col("rank") >= rank), F.col("value")))
 
-    lower, median, upper = map(quantile, (0.25, 0.5, 0.75))
+    median, length = quantile(0.5), quantile(0.5, rule.per)
     # Junk stretches one side only, so the narrower side still shows the spread when a third of a group is junk.
-    spread = F.greatest(2 * F.least(upper - median, median - lower), F.lit(rule.min_spread))
+    width = quantile(rule.tail) - median if rule.tail else F.least(quantile(0.9) - median, median - quantile(0.1))
+    # A count varies by its square root through chance alone. That leaves room even where most documents are copies.
+    spread = width + F.try_divide(F.sqrt(median * length + 1), length)
     low = median - reach * spread if rule.two_sided else F.lit(0.0)
     return F.struct(low.alias("low"), (median + reach * spread).alias("high"))
 
 
-def rate_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 4.0, min_docs: int = 100) -> DataFrame:
+def rate_quality(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = REACH, min_docs: int = 100
+) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``, ``lang``, ``source``): its ``text_counts`` and the verdict.
 
     ``base_failed`` marks what no group can excuse: fewer than ``MIN_WORDS`` words, or more than
     ``MAX_REPEAT_PERCENT`` of them repeated. ``failed_rules`` names the signals outside the group's
     limits, and a value on a limit is inside. A document with neither is ``kept``.
 
-    A null or empty text counts zero throughout and fails. Null is a language and a source of its own.
-    Repeated rows each count and each get a row; other columns are ignored; no rows give no rows.
+    A null or empty text counts zero throughout and fails, and a very long one is counted whole. Null is a language
+    and a source of its own. Repeated rows each count and each get a row; other columns are ignored; no rows give none.
     """
-    counts = materialize(text_counts(docs))
+    counts = materialize(text_counts(docs, rules))
     group = F.struct("lang", "source").alias("group")
     thresholds = adaptive_thresholds(signal_sketches(counts, rules), rules, reach, min_docs).select(group, "limits")
 

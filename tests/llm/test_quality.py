@@ -1,6 +1,11 @@
+import math
+import random
+
 import pytest
 
 from priceproof.llm.quality import (
+    REACH,
+    RULES,
     Rule,
     adaptive_thresholds,
     drop_low_quality,
@@ -8,7 +13,7 @@ from priceproof.llm.quality import (
     signal_sketches,
     text_counts,
 )
-from priceproof.llm.queries import quality_verdicts
+from priceproof.llm.queries import quality_verdicts, read_corpus
 from tests.llm.support import frame, odd_documents, prose, quality_counts, table_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
@@ -35,7 +40,7 @@ def test_thresholds_follow_the_source_and_small_groups_borrow_them(spark):
     rows = [(n, prose(n), "en", "news") for n in range(90)] + [(n, tabular(n), "en", "wiki") for n in range(100, 130)]
     rows += [(200, tabular(200), "en", "news"), (201, tabular(201), "en", "tiny"), (202, tabular(202), "xx", "wiki")]
     rejected = rate_quality(frame(spark, rows), min_docs=30).where("NOT kept").select("doc.doc_id", "failed_rules")
-    assert_same_rows(rejected, [(200, ["symbols"]), (201, ["symbols"]), (202, ["symbols"])])
+    assert_same_rows(rejected, [(doc_id, ["symbols", "non_letters"]) for doc_id in (200, 201, 202)])
 
 
 def test_junk_that_fills_a_third_of_a_source_is_still_junk(spark):
@@ -53,11 +58,48 @@ def test_sketches_of_batches_merge(spark):
 
 def test_limits_follow_the_median_and_the_spread(spark):
     counts = spark.range(1, 10_001).selectExpr("'en' AS lang", "'a' AS source", "1 AS n_words", "id AS n_symbols")
-    rules = [Rule("symbols", "n_symbols", "n_words", min_spread=1, two_sided=True)]
-    (group,) = rows_of(adaptive_thresholds(signal_sketches(counts, rules), rules, reach=0.2))
+    rules = [Rule("symbols", "n_symbols", "n_words", two_sided=True)]
+    (group,) = rows_of(adaptive_thresholds(signal_sketches(counts, rules), rules, reach=0.25))
     assert group["limits"]["symbols"] == pytest.approx({"low": 4000, "high": 6000}, rel=0.02)
 
 
+def test_equal_medians_with_different_spreads_give_different_verdicts(spark):
+    def shouted(seed: int, share: float) -> str:
+        text = prose(seed, 600).lower()
+        return text[: int(share * len(text))].upper() + text[int(share * len(text)) :]
+
+    chance, spreads = random.Random(1), {"steady": 0.005, "lively": 0.1}
+    shares = {each: [0.1 + chance.uniform(-1, 1) * spreads[each] for _ in range(100)] + [0.5] for each in spreads}
+    rows = [(n, shouted(n, share), "en", each) for each in spreads for n, share in enumerate(shares[each])]
+    rejected = rate_quality(frame(spark, rows)).where("NOT kept").select("doc.doc_id", "source", "failed_rules")
+    assert_same_rows(rejected, [(100, "steady", ["capitals"])])
+
+
+def test_verdicts_equal_those_of_exact_quantiles_beyond_the_error_of_the_sketch(spark, corpus):
+    def quantile(values: list[float], rank: float) -> float:
+        return sorted(values)[math.ceil(round(rank * len(values), 9)) - 1]
+
+    worded = [row for row in rows_of(rate_quality(read_corpus(spark, str(corpus), "documents"))) if row["n_words"]]
+    n_decided = 0
+    for lang, source in {(row["lang"], row["source"]) for row in worded}:
+        of_language = [row for row in worded if row["lang"] == lang]
+        own = [row for row in of_language if row["source"] == source]
+        peers, excesses = next(rows for rows in (own, of_language, worded) if len(rows) >= 100), []
+        for rule in RULES:
+            values = [row[rule.count] / row[rule.per] for row in peers]
+            low, median, high = (quantile(values, rank) for rank in (0.1, 0.5, rule.tail or 0.9))
+            length = quantile([row[rule.per] for row in peers], 0.5)
+            width = high - median if rule.tail else min(high - median, median - low)
+            allowed = REACH * (width + math.sqrt(median * length + 1) / length)
+            offsets = (row[rule.count] / row[rule.per] - median for row in own)
+            error = 0.011 * (REACH * median + allowed)
+            excesses.append([((abs(each) if rule.two_sided else each) - allowed) / error for each in offsets])
+        decided = [(row, excess) for row, excess in zip(own, map(max, *excesses)) if abs(excess) > 1]
+        assert all(row["kept"] == (excess < 0 and not row["base_failed"]) for row, excess in decided)
+        n_decided += len(decided)
+    assert n_decided >= 0.98 * len(worded)
+
+
 def test_odd_rows(spark, without_broadcasts):
     half_repeated = prose(1, 25).lower() + " " + prose(2, 50) + " " + prose(1, 25).lower()
     rows = [*odd_documents(), (1, half_repeated, "en", "a"), (2, prose(3, 49), "en", "a")]
@@ -67,7 +109,8 @@ def test_odd_rows(spark, without_broadcasts):
     assert_same_rows(rate_quality(docs).select("doc.doc_id", *COUNTS), expected)
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id"), [(9004,), (9006,), (9006,), (9006,), (None,)])
+    # The half-repeated text is on the base limit, and in so small a corpus it is itself the tail that sets the spread.
+    assert_same_rows(kept.select("doc_id"), [(1,), (9004,), (9006,), (9006,), (9006,), (None,)])
 
 
 def test_no_documents(spark):
