@@ -10,20 +10,23 @@ from priceproof.operators.relational import skew_join
 from priceproof.sources.folders import materialize
 
 
-def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
-    """The distinct runs of ``size`` words in the items, as stored phrases with the ``item_ids`` that hold them.
+def benchmark_windows(benchmark: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct runs of ``size`` words in the items as stored phrases, and the ``item_id`` of each ``item_set``.
 
-    An item of fewer words is one window, and an item without words has none.
+    A phrase names the items that hold it by a 128-bit digest of their ids, so the windows of a prompt that thousands
+    of items share carry no list of them. An item of fewer words is one window, and an item without words has none.
     """
 
     def runs(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.array_size(words) - size + 1, F.lit(1)))
         return F.transform(starts, lambda start: F.slice(words, start, size))
 
-    windows = benchmark.select("item_id", F.explode(let(plain_words(F.col("text")), runs)).alias("terms"))
-    item_ids = F.sort_array(F.collect_set(F.col("item_id").cast("string")))
-    phrases = windows.where("array_size(terms) > 0").groupBy("terms").agg(item_ids.alias("item_ids"))
-    return materialize(phrases.withColumn("phrase_id", F.monotonically_increasing_id()))
+    terms = F.explode(let(plain_words(F.col("text")), runs)).alias("terms")
+    windows = materialize(benchmark.select(F.col("item_id").cast("string"), terms).where("size(terms) > 0").distinct())
+    item_set = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("high", "low")))
+    phrases = windows.groupBy("terms").agg(item_set.alias("item_set"))
+    phrases = materialize(phrases.withColumn("phrase_id", F.monotonically_increasing_id()))
+    return phrases, skew_join(windows, phrases, ["terms"]).select("item_set", "item_id").distinct()
 
 
 def find_contamination(
@@ -34,26 +37,29 @@ def find_contamination(
     Of the ``doc``'s ``n_words``, ``n_hit`` lie in an exact occurrence of some item's window, and
     ``item_ids`` are those items, sorted as strings. The document is ``contaminated`` if at least
     ``min_percent`` of its words are hit. ``near_item_ids`` are further items of which a window occurs
-    only with words up to ``slop`` positions out of place; they are for review and decide nothing.
+    only with up to ``slop`` other words inserted; they are for review and decide nothing.
 
-    A null or empty text has no words and is clean, as is everything if the benchmark is empty. Repeated
-    documents each get a row. Items count once per id; one without an id hits words but is not listed.
-    Other columns are ignored, and no documents give no rows.
+    A null or empty text has no words and is clean, as is everything if the benchmark is empty. A very long text is
+    indexed whole and searched in short stretches. Repeated documents each get a row. Items count once per id; one
+    without an id hits words but is not listed. Other columns are ignored, and no documents give no rows.
     """
-    phrases = benchmark_windows(benchmark, window)
+    phrases, items = benchmark_windows(benchmark, window)
     index = build_index(docs, phrases.select(F.explode("terms").alias("term")))
-    matches = skew_join(find_phrases(index, phrases, slop), phrases.drop("terms"), ["phrase_id"])
+    matches = materialize(skew_join(find_phrases(index, phrases, slop), phrases.drop("terms"), ["phrase_id"]))
 
-    def items(condition: Column) -> Column:
-        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.when(condition, F.col("item_ids"))))))
+    def item_ids(condition: Column) -> Column:
+        return F.sort_array(F.collect_set(F.when(condition, F.col("item_id"))))
 
     exact, end = F.col("distance") == 0, F.col("end")
     earlier = Window.partitionBy("doc").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     first_new = F.greatest("start", F.max(F.when(exact, end)).over(earlier))
+    covered = matches.withColumn("n_new", F.when(exact & (end > first_new), end - first_new))
+    closest = matches.groupBy("doc", "item_set").agg(F.min("distance").alias("distance"))
     hits = (
-        matches.withColumn("n_new", F.when(exact & (end > first_new), end - first_new))
+        skew_join(closest, items, ["item_set"])
         .groupBy("doc")
-        .agg(F.sum("n_new").alias("n_hit"), items(exact).alias("exact"), items(~exact).alias("near"))
+        .agg(item_ids(exact).alias("exact"), item_ids(~exact).alias("near"))
+        .join(covered.groupBy("doc").agg(F.sum("n_new").alias("n_hit")), "doc")
     )
     n_hit, nothing = F.zeroifnull("n_hit"), F.array().cast("array<string>")
     return document_lengths(index).join(hits, "doc", "left").select(

@@ -1,15 +1,21 @@
-"""A positional inverted index over a corpus, and phrase search in it. Spark expressions only."""
+"""A positional inverted index over a corpus, and phrase search in it. Spark expressions only.
 
-from pyspark.sql import DataFrame
+A search intersects the offset-adjusted lists of each phrase's two rarest terms, and reads the other lists only
+where these meet. Phrases that share the two terms and their distance share that intersection, and a posting
+meets only those near it. So the work per posting has a bound, however many phrases are made of common words.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceproof.llm.documents import doc_key, join_side
-from priceproof.llm.text import plain_words
-from priceproof.operators.relational import computed_once, skew_join
+from priceproof.functions.arrays import skip
+from priceproof.llm.documents import doc_key, join_side, measured_side
+from priceproof.llm.text import let, plain_words
+from priceproof.operators.relational import computed_once, over_all_tasks, skew_join
 from priceproof.sources.folders import materialize
 
-# No word is empty, so this term can mark the end of every document.
-_END = ""
+# No word is empty, so this term can mark the end of every document, and a position without a posting.
+_NO_WORD = ""
 
 # Lists meet within stretches of this many positions, so a word that fills a long text costs no square.
 _STRETCH = 32
@@ -22,73 +28,119 @@ def build_index(docs: DataFrame, vocabulary: DataFrame | None = None) -> DataFra
     a frequent term is spread like the corpus. Without a ``vocabulary`` (``term``) the index answers
     any later phrase; with one it is smaller and answers those made of these terms.
     """
-    texts = docs.select(computed_once(doc=doc_key(), terms=F.concat(plain_words(F.col("text")), F.lit([_END]))))
+    texts = docs.select(computed_once(doc=doc_key(), terms=F.concat(plain_words(F.col("text")), F.lit([_NO_WORD]))))
     postings = texts.select("doc", F.posexplode("terms").alias("position", "term"))
     if vocabulary is not None:
-        end = docs.sparkSession.range(1, numPartitions=1).select(F.lit(_END))
+        end = docs.sparkSession.range(1, numPartitions=1).select(F.lit(_NO_WORD))
         postings = postings.join(join_side(vocabulary.select("term").union(end).distinct()), "term", "semi")
     return materialize(postings)
 
 
 def document_lengths(index: DataFrame) -> DataFrame:
     """``doc`` and ``n_words`` of every indexed row, empty ones included."""
-    return index.where(F.col("term") == _END).select("doc", F.col("position").cast("long").alias("n_words"))
+    return index.where(F.col("term") == _NO_WORD).select("doc", F.col("position").cast("long").alias("n_words"))
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """Every occurrence of the ``phrases`` (a unique ``phrase_id``, ``terms``).
 
-    Each posting of a phrase's rarest term says where all its other words would have to stand. The
-    phrase occurs if each is found at most ``slop`` positions from there; a word that the phrase
-    repeats may be found at one position twice. The second rarest term is looked up first, which
-    leaves few documents in which the lists of the frequent terms have to be read.
-
-    Gives ``doc``, ``phrase_id``, the word positions ``start`` and ``end`` (exclusive) that the rarest
-    term implies, and the ``distance`` of the word that is furthest off: 0 for the exact phrase.
+    A phrase occurs where its words stand in order, each at a position of its own, with at most ``slop`` others
+    between them in all. Gives ``doc``, ``phrase_id``, the word positions ``start`` and ``end`` (exclusive) and the
+    ``distance``: the fewest such other words. Where a phrase stands exactly, no looser one of its length is sought.
+    """
+    pairs, found = measured_side(_rarest_pairs(index, phrases, slop), longest=F.max("length"))
+    reach = (found["longest"] or 1) - 1 + slop
+    known = join_side(phrases.select("phrase_id", "terms"))
+    starts = _candidate_starts(index, materialize(_intersect(index, pairs, reach)), reach, slop)
+    tried = starts.withColumn("terms", F.slice("words", 1, F.col("length"))).join(known, "terms", "left")
+    unsettled = F.when(F.isnull("phrase_id") & F.lit(slop > 0), F.col("words"))
+    tried = materialize(tried.select("doc", "start", "length", "phrase_id", unsettled.alias("words")))
+
+    exact = tried.where("phrase_id IS NOT NULL").withColumn("distance", F.lit(0))
+    near = _thinned(tried.where("words IS NOT NULL").drop("phrase_id"), slop).join(known, "terms")
+    occurrence = ["doc", "phrase_id", "start", "length"]
+    matches = exact.select(*occurrence, "distance").union(near.select(*occurrence, "distance"))
+    closest = matches.groupBy(occurrence).agg(F.min("distance").alias("distance"))
+    return closest.selectExpr("doc", "phrase_id", "start", "start + length + distance AS end", "distance")
+
+
+def _rarest_pairs(index: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
+    """Per ``length``, rarest term (``lead``), ``second`` rarest and possible ``gap``: the lead's range of offsets.
+
+    A phrase with an unknown term cannot occur, and the only word of a phrase is paired with itself.
     """
-    ranked = materialize(_rarest_first(index, phrases))
-    leads = ranked.selectExpr(
-        "phrase_id", "slots[0].term AS term", "slots[0].offset AS lead", "coalesce(get(slots, 1), slots[0]) AS slot"
+    slots = phrases.selectExpr("phrase_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)")
+    return (
+        skew_join(slots, index.groupBy("term").count(), ["term"])
+        .groupBy("phrase_id", "length")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "term", "offset"))).alias("slots"))
+        .where("size(slots) = length")
+        .selectExpr("length", "slots[0] AS lead", "coalesce(get(slots, 1), slots[0]) AS second")
+        .withColumn("n_between", F.explode(F.sequence(F.lit(0), F.lit(slop))))
+        .withColumn("gap", F.expr("second.offset - lead.offset + int(sign(second.offset - lead.offset)) * n_between"))
+        .groupBy(F.col("lead.term").alias("lead"), F.col("second.term").alias("second"), "gap", "length")
+        .agg(F.min("lead.offset").alias("least_offset"), F.max("lead.offset").alias("greatest_offset"))
     )
-    anchors = index.join(join_side(leads), "term").selectExpr("doc", "phrase_id", "position - lead AS start", "slot")
-    second_lists = index.join(join_side(leads.select("slot.term").distinct()), "term", "semi")
-    occurrence = ["doc", "phrase_id", "start"]
-    candidates = materialize(_intersect(anchors, second_lists, slop, "semi").select(occurrence).distinct())
 
-    wanted = skew_join(candidates, ranked, ["phrase_id"]).select(
-        *occurrence, (F.col("start") + F.array_size("slots")).alias("end"), F.explode("slots").alias("slot")
-    )
-    other_lists = index.join(join_side(candidates.select("doc").distinct()), "doc", "semi")
+
+def _intersect(index: DataFrame, pairs: DataFrame, reach: int) -> DataFrame:
+    """Per ``doc``, ``stretch`` and ``length``, the ``first`` and ``last`` start that the pairs found there allow."""
+    rare_terms = join_side(pairs.select(F.explode(F.array("lead", "second")).alias("term")).distinct())
     return (
-        _intersect(wanted, other_lists, slop, "inner")
-        .groupBy(*occurrence, "end", "place")
-        .agg(F.min(F.abs(F.col("position") - F.col("place"))).alias("distance"))
-        .groupBy(*occurrence, "end")
-        .agg(F.count("*").alias("n_found"), F.max("distance").alias("distance"))
-        .where("n_found = end - start")
-        .drop("n_found")
+        _gathered(_in_stretches(index.join(rare_terms, "term", "semi"), reach))
+        .select("*", F.inline("postings").alias("position", "lead"))
+        .where(F.floor(F.col("position") / _STRETCH) == F.col("stretch"))
+        .select("doc", "stretch", "position", "lead", F.inline("postings").alias("second_position", "second"))
+        .withColumn("gap", F.expr("second_position - position"))
+        .where(F.abs("gap") <= reach)
+        .join(pairs, ["lead", "second", "gap"])
+        .groupBy("doc", "stretch", "length")
+        .agg(F.expr("min(position - greatest_offset) AS first"), F.expr("max(position - least_offset) AS last"))
     )
 
 
-def _rarest_first(index: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Each phrase's ``slots`` (``term``, ``offset``) by rising frequency. One with an unknown term cannot occur."""
-    slots = phrases.select("phrase_id", F.array_size("terms").alias("n"), F.posexplode("terms").alias("offset", "term"))
+def _candidate_starts(index: DataFrame, candidates: DataFrame, reach: int, slop: int) -> DataFrame:
+    """Each candidate ``start`` and ``length``, with the ``words`` that all lists put at the positions from there."""
+    origin = (F.col("stretch") * _STRETCH - reach).cast("int")
+
+    def in_order(term_at: Column) -> Column:
+        positions = F.sequence(origin, origin + _STRETCH + 2 * reach - 1)
+        return F.transform(positions, lambda position: F.coalesce(term_at[position], F.lit(_NO_WORD)))
+
+    in_candidates = index.join(join_side(candidates.select("doc").distinct()), "doc", "semi")
+    stretches = join_side(candidates.select("doc", "stretch").distinct())
     return (
-        skew_join(slots, index.groupBy("term").count(), ["term"])
-        .groupBy("phrase_id", "n")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "term", "offset"))).alias("slots"))
-        .where("array_size(slots) = n")
-        .drop("n")
+        _gathered(_in_stretches(in_candidates, reach).join(stretches, ["doc", "stretch"], "semi"))
+        .select("doc", "stretch", let(F.map_from_entries("postings"), in_order).alias("words"))
+        .join(candidates, ["doc", "stretch"])
+        .withColumn("start", F.explode(F.sequence(F.col("first") - slop, "last")))
+        .withColumn("words", F.slice("words", F.col("start") - origin + 1, F.col("length") + slop))
+        .where(F.get("words", 0) != _NO_WORD)
+        .select("doc", "start", "length", "words")
     )
 
 
-def _intersect(wanted: DataFrame, postings: DataFrame, slop: int, how: str) -> DataFrame:
-    """Join each ``slot`` of a phrase at ``start`` to the postings of its term near the ``place`` it belongs."""
-    place, position = F.col("place"), F.col("position")
-    placed = wanted.withColumns({"term": F.col("slot.term"), "place": F.col("start") + F.col("slot.offset")})
-    stretches = F.sequence(F.floor((place - slop) / _STRETCH), F.floor((place + slop) / _STRETCH))
-    left = placed.drop("slot").withColumn("stretch", F.explode(stretches))
-    right = postings.select("doc", "term", F.floor(position / _STRETCH), position)
-    same_list = F.expr("doc = in_doc AND term = of_term AND stretch = in_stretch")
-    near = F.abs(position - place) <= slop
-    return left.join(right.toDF("in_doc", "of_term", "in_stretch", "position"), same_list & near, how)
+def _in_stretches(postings: DataFrame, reach: int) -> DataFrame:
+    """Each posting once per ``stretch`` that it is within ``reach`` of."""
+    first, last = (F.floor(F.greatest(F.col("position") + way, F.lit(0)) / _STRETCH) for way in (-reach, reach))
+    return postings.withColumn("stretch", F.explode(F.sequence(first, last)))
+
+
+def _gathered(postings: DataFrame) -> DataFrame:
+    return postings.groupBy("doc", "stretch").agg(F.collect_set(F.struct("position", "term")).alias("postings"))
+
+
+def _thinned(starts: DataFrame, slop: int) -> DataFrame:
+    """The ``terms`` that are left of each start's words, for every way to leave out a ``distance`` of inner ones."""
+    terms, cut, length = F.col("terms"), F.col("cut"), F.col("length")
+    rows = (
+        over_all_tasks(starts.where(length > 1), "doc", "start")
+        .dropDuplicates(["doc", "start", "length"])
+        .withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(max(slop, 1)))))
+        .withColumns({"terms": F.slice("words", 1, length + F.col("distance")), "cut": F.lit(1)})
+    )
+    for _ in range(slop):
+        cuts = F.when(F.size(terms) > length, F.sequence(cut, length - 1)).otherwise(F.array(length))
+        rest = F.concat(F.slice(terms, 1, cut), skip(terms, cut + 1))
+        rows = rows.withColumn("cut", F.explode(cuts)).withColumn("terms", rest)
+    return rows

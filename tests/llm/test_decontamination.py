@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -23,26 +23,45 @@ def test_overlap_equals_brute_force(spark, corpus):
     assert_same_rows(benchmark_overlap(spark, str(corpus)).drop("n_near_items"), expected)
 
 
+def in_order(terms: list[str], words: list[str]) -> bool:
+    remaining = iter(words)
+    return all(term in remaining for term in terms)
+
+
 @pytest.mark.parametrize("slop", [0, 2])
 def test_phrase_search_equals_brute_force(spark, slop):
     chance = random.Random(slop)
     texts = [chance.choices("abcdefgh", range(1, 9), k=150) for _ in range(12)]
     phrases = [chance.choices("abcdefgh", k=size) for size in (1, 2, 3, 3, 4, 5)] + [["a", "unknown"]]
-    counts = Counter(word for text in texts for word in text)
+    phrases += [["h", "h", "h"], ["a", "a"]]
     expected = []
-    for phrase_id, terms in enumerate(phrases):
-        _, rarest, lead = min((counts[term], term, offset) for offset, term in enumerate(terms))
-        for doc_id, text in enumerate(texts):
-            places = {term: [at for at, word in enumerate(text) if word == term] for term in terms}
-            for start in (at - lead for at in places[rarest]):
-                gaps = ([abs(at - start - offset) for at in places[term]] for offset, term in enumerate(terms))
-                if (distance := max(min(each, default=slop + 1) for each in gaps)) <= slop:
-                    expected.append((doc_id, phrase_id, start, start + len(terms), distance))
+    for doc_id, text in enumerate(texts):
+        for start, (phrase_id, terms) in product(range(len(text)), enumerate(phrases)):
+            end = start + len(terms)
+            allowed = range(1 if text[start:end] in phrases else slop + 1)
+            if text[start] == terms[0] and (fits := [n for n in allowed if in_order(terms, text[start : end + n])]):
+                expected.append((doc_id, phrase_id, start, end + fits[0], fits[0]))
+    assert {row[-1] for row in expected} == set(range(slop + 1))
     index = build_index(frame(spark, [(n, " ".join(text)) for n, text in enumerate(texts)]))
     found = find_phrases(index, frame(spark, list(enumerate(phrases)), "phrase_id long, terms array<string>"), slop)
     assert_same_rows(found.select("doc.doc_id", "phrase_id", "start", "end", "distance"), expected)
 
 
+def test_items_of_nothing_but_common_words_and_with_one_prompt(spark):
+    chance = random.Random(5)
+
+    def digits(n: int) -> str:
+        return " ".join(chance.choices("0123456789", k=n))
+
+    prompt = digits(20)
+    items = [(n, f"{prompt} {digits(40)}") for n in range(200)]
+    texts = [digits(1000) for _ in range(98)] + [f"{digits(500)} {items[7][1][40:]} {digits(200)}", prompt]
+    expected = [(n, *found) for n, found in enumerate(overlaps(texts, items))]
+    assert [len(row[3]) for row in expected if row[-1]] == [1, 200]
+    found = find_contamination(frame(spark, list(enumerate(texts))), frame(spark, items, ITEMS))
+    assert_same_rows(found.select(RESULT), expected)
+
+
 def test_odd_rows_and_the_edge_of_the_rule(spark, without_broadcasts):
     passage = prose(1, 13)
     items = [(2, passage), (10, passage), (10, passage), (3, "école"), (4, None), (5, "?!"), (6, "again " * 30)]
