@@ -1,5 +1,8 @@
 """The wordings that the license scan looks for. Case and punctuation do not matter."""
 
+from itertools import product
+from typing import NamedTuple
+
 # Names of license families, by label. They must stand word for word.
 FAMILY_NAMES = {
     "gpl": "GNU General Public License",
@@ -23,6 +26,37 @@ STATEMENTS = {
     "mpl": "Mozilla Public License",
 }
 
+# The versions of the Creative Commons licenses, and the ways in which these have spelt their conditions.
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+_CC_USES = {"": "", "NonCommercial": "-nc", "Non-Commercial": "-nc"}
+_CC_CHANGES = {
+    "": "",
+    "ShareAlike": "-sa",
+    "Share Alike": "-sa",
+    "NoDerivatives": "-nd",
+    "NoDerivs": "-nd",
+    "No Derivative Works": "-nd",
+}
+
+# Their labels and full names. The version follows the last condition, so no name is the start of another.
+CREATIVE_COMMONS_NAMES = [
+    (f"cc-by{_CC_USES[use]}{_CC_CHANGES[change]}-{version}", f"Creative Commons Attribution {use} {change} {version}")
+    for use, change, version in product(_CC_USES, _CC_CHANGES, _CC_VERSIONS)
+]
+
+
+class Notice(NamedTuple):
+    """The granting passage of a license, which may be reworded a little, except for two of its phrases.
+
+    Without the ``name`` a passage is not this notice at all. Without the ``version`` it is labelled as the ``family``.
+    """
+
+    text: str
+    name: str = ""
+    version: str = ""
+    family: str = ""
+
+
 _GNU_NOTICE = """
     This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as
     published by the Free Software Foundation, either version {version} of the License, or (at your option) any
@@ -35,42 +69,64 @@ _BSD_CONDITIONS = """
     above copyright notice, this list of conditions and the following disclaimer in the documentation and/or
     other materials provided with the distribution."""
 
-_CREATIVE_COMMONS_NOTICE = "This work is licensed under a Creative Commons {terms} 4.0 International License."
 
-# The granting passages of the standard notices, by SPDX identifier in lower case. They may be reworded a little.
+def _gnu(family: str, work: str, name: str, version: str) -> Notice:
+    text = _GNU_NOTICE.format(work=work, name=name, version=version)
+    return Notice(text, f"GNU {name}", f"version {version} of", family)
+
+
+def _creative_commons(terms: str) -> Notice:
+    text = f"This work is licensed under a Creative Commons {terms} 4.0 International License."
+    return Notice(text, "Creative Commons Attribution", f"{terms} 4.0", "cc")
+
+
+# The standard notices, by SPDX identifier in lower case.
 NOTICES = {
-    "agpl-3.0": _GNU_NOTICE.format(work="program", name="Affero General Public License", version="3"),
-    "apache-2.0": """
-        Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+    "agpl-3.0": _gnu("agpl", "program", "Affero General Public License", "3"),
+    "apache-2.0": Notice(
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at""",
-    "bsd-2-clause": _BSD_CONDITIONS,
-    "bsd-3-clause": f"""{_BSD_CONDITIONS}
+        name="the Apache License",
+        version="Version 2.0",
+        family="apache",
+    ),
+    "bsd-2-clause": Notice(_BSD_CONDITIONS),
+    "bsd-3-clause": Notice(
+        f"""{_BSD_CONDITIONS}
         3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
-        promote products derived from this software without specific prior written permission.""",
-    "cc-by-4.0": _CREATIVE_COMMONS_NOTICE.format(terms="Attribution"),
-    "cc-by-nc-4.0": _CREATIVE_COMMONS_NOTICE.format(terms="Attribution-NonCommercial"),
-    "cc-by-nc-nd-4.0": _CREATIVE_COMMONS_NOTICE.format(terms="Attribution-NonCommercial-NoDerivatives"),
-    "cc-by-nc-sa-4.0": _CREATIVE_COMMONS_NOTICE.format(terms="Attribution-NonCommercial-ShareAlike"),
-    "cc-by-nd-4.0": _CREATIVE_COMMONS_NOTICE.format(terms="Attribution-NoDerivatives"),
-    "cc-by-sa-4.0": _CREATIVE_COMMONS_NOTICE.format(terms="Attribution-ShareAlike"),
-    "gpl-2.0": _GNU_NOTICE.format(work="program", name="General Public License", version="2"),
-    "gpl-3.0": _GNU_NOTICE.format(work="program", name="General Public License", version="3"),
-    "isc": """
-        Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
-    "lgpl-2.1": _GNU_NOTICE.format(work="library", name="Lesser General Public License", version="2.1"),
-    "lgpl-3.0": _GNU_NOTICE.format(work="library", name="Lesser General Public License", version="3"),
-    "mit": """
-        Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+        promote products derived from this software without specific prior written permission."""
+    ),
+    "cc-by-4.0": _creative_commons("Attribution"),
+    "cc-by-nc-4.0": _creative_commons("Attribution-NonCommercial"),
+    "cc-by-nc-nd-4.0": _creative_commons("Attribution-NonCommercial-NoDerivatives"),
+    "cc-by-nc-sa-4.0": _creative_commons("Attribution-NonCommercial-ShareAlike"),
+    "cc-by-nd-4.0": _creative_commons("Attribution-NoDerivatives"),
+    "cc-by-sa-4.0": _creative_commons("Attribution-ShareAlike"),
+    "gpl-2.0": _gnu("gpl", "program", "General Public License", "2"),
+    "gpl-3.0": _gnu("gpl", "program", "General Public License", "3"),
+    "isc": Notice(
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+        hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
+    ),
+    "lgpl-2.1": _gnu("lgpl", "library", "Lesser General Public License", "2.1"),
+    "lgpl-3.0": _gnu("lgpl", "library", "Lesser General Public License", "3"),
+    "mit": Notice(
+        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including
         without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
         copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
-        following conditions:""",
-    "mpl-2.0": """
-        This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+        following conditions:"""
+    ),
+    "mpl-2.0": Notice(
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
         was not distributed with this file, You can obtain one at""",
-    "unlicense": """
-        This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+        name="Mozilla Public License",
+        version="v. 2.0",
+        family="mpl",
+    ),
+    "unlicense": Notice(
+        """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
         publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
-        binary, for any purpose, commercial or non-commercial, and by any means.""",
+        binary, for any purpose, commercial or non-commercial, and by any means."""
+    ),
 }

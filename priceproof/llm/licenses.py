@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from priceproof.functions.arrays import skip
 from priceproof.llm.documents import doc_key, join_side
-from priceproof.llm.license_texts import FAMILY_NAMES, NOTICES, STATEMENTS
+from priceproof.llm.license_texts import CREATIVE_COMMONS_NAMES, FAMILY_NAMES, NOTICES, STATEMENTS, Notice
 from priceproof.llm.text import let, plain_words
 from priceproof.operators.relational import computed_once
 from priceproof.sources.folders import materialize, materialize_measured
@@ -21,28 +21,28 @@ _FIRST_SYMBOL = 0x100
 
 
 def standard_templates(spark: SparkSession, max_edit_percent: int = 20) -> DataFrame:
-    """The ``license_texts`` and their SPDX tags, as ``label``, ``text``, ``max_edit_percent``, ``is_family``."""
+    """The ``license_texts`` and their SPDX tags: ``label``, ``max_edit_percent``, ``is_family`` and a ``Notice``."""
     rows = [
-        *((label, text, 0, True) for label, text in FAMILY_NAMES.items()),
-        *((label, text, 0, False) for label, text in STATEMENTS.items()),
-        *((label, f"SPDX-License-Identifier: {label}", 0, False) for label in NOTICES),
-        *((label, text, max_edit_percent, False) for label, text in NOTICES.items()),
+        *((label, 0, True, *Notice(text)) for label, text in FAMILY_NAMES.items()),
+        *((label, 0, False, *Notice(text)) for label, text in [*STATEMENTS.items(), *CREATIVE_COMMONS_NAMES]),
+        *((label, 0, False, *Notice(f"SPDX-License-Identifier: {label}")) for label in NOTICES),
+        *((label, max_edit_percent, False, *notice) for label, notice in NOTICES.items()),
     ]
-    columns = dict(zip(("label", "text", "max_edit_percent", "is_family"), zip(*rows)))
+    columns = dict(zip(("label", "max_edit_percent", "is_family", *Notice._fields), zip(*rows)))
     return spark.createDataFrame(pa.table(columns)).coalesce(1)
 
 
 def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, gram_words: int = 3) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): ``doc``, ``n_words`` and the ``matches`` of the templates, in order.
 
-    ``templates`` look like the ``standard_templates``, which are the default. A match has the word positions
-    ``start`` and ``end`` (exclusive), its template's ``label`` and ``is_family``, and a ``similarity``: 1 minus
-    the word edits per template word. A template that allows no edits is reported wherever it stands.
-    Of overlapping matches of the others, such as two versions of one notice, the best stays; ties go
-    to the first label.
+    ``templates`` look like the ``standard_templates``, which are the default, and need no more of a ``Notice`` than
+    its ``text``. A match has the word positions ``start`` and ``end`` (exclusive), its template's ``label`` and
+    ``is_family``, and a ``similarity``: 1 minus the word edits per template word. A notice of another version gets
+    only its family's label. A template that allows no edits is reported wherever it stands. Of overlapping matches
+    of the others, one of the right version stays, and among those the best; ties go to the first label.
 
-    A null or empty text has no words and no matches. Repeated rows each get a row, other columns are
-    ignored, and no rows give no rows.
+    A null or empty text has no words and no matches, and a very long one is scanned whole. Repeated rows each get
+    a row, other columns are ignored, and no rows give no rows.
     """
     prepared = _prepare(standard_templates(docs.sparkSession) if templates is None else templates, gram_words)
     prepared, found = materialize_measured(prepared, sizes=F.collect_set("gram_size"))
@@ -66,8 +66,17 @@ def _prepare(templates: DataFrame, gram_words: int) -> DataFrame:
         code = F.array_position(F.array_distinct("words"), word) + _FIRST_SYMBOL
         return F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
 
+    def grams_of(phrase: Column) -> Column:
+        """The offsets of the grams that all vote if a phrase of the template stands word for word."""
+        size = F.array_size(phrase)
+        first = F.get(F.filter(F.sequence(F.lit(0), length), lambda at: F.slice("words", at + 1, size) == phrase), 0)
+        last = F.greatest(first + size - gram_words, F.lit(0))
+        return F.when(size > 0, F.sequence(F.least(first, last), last)).otherwise(F.array())
+
     length = F.array_size("words")
-    split = templates.select("label", "is_family", "max_edit_percent", computed_once(words=plain_words(F.col("text"))))
+    optional = [name if name in templates.columns else F.lit("").alias(name) for name in Notice._field_defaults]
+    words = computed_once(words=plain_words(F.col("text")))
+    split = templates.select("label", "is_family", "max_edit_percent", *optional, words)
     return split.where(length > 0).select(
         F.monotonically_increasing_id().alias("template"),
         "label",
@@ -77,6 +86,8 @@ def _prepare(templates: DataFrame, gram_words: int) -> DataFrame:
         F.least(length, F.lit(gram_words)).alias("gram_size"),
         F.floor(length * F.col("max_edit_percent") / 100).cast("int").alias("max_edits"),
         F.concat_ws("", F.transform("words", symbol)).alias("symbols"),
+        "family",
+        *(let(plain_words(F.col(name)), grams_of).alias(f"{name}_grams") for name in ("name", "version")),
     )
 
 
@@ -121,7 +132,8 @@ def _vote(hits: DataFrame, templates: DataFrame) -> DataFrame:
 def _verify(peaks: DataFrame) -> DataFrame:
     """Rebuild each span from its votes, and keep it if few enough word edits turn it into the template.
 
-    A word that no vote covers is taken to differ, so ``n_edits`` is never too low.
+    A word that no vote covers is taken to differ, so ``n_edits`` is never too low. No edit may touch the
+    template's name, and one that touches its version leaves only its family as the label.
     """
 
     def position_of_outermost(direction: int) -> Column:
@@ -141,7 +153,14 @@ def _verify(peaks: DataFrame) -> DataFrame:
     bounded = peaks.select("*", computed_once(start=position_of_outermost(-1), last=position_of_outermost(1)))
     inside = F.sort_array(F.filter("votes", lambda vote: vote["position"].between(F.col("start"), F.col("last"))))
     measured = computed_once(end=F.expr("last + gram_size"), n_edits=F.levenshtein(let(inside, spelled), "symbols"))
-    return bounded.select("*", measured).where("n_edits <= max_edits")
+    has_name, has_version = (
+        F.array_size(F.array_except(grams, inside["offset"])) == 0 for grams in ("name_grams", "version_grams")
+    )
+    return (
+        bounded.select("*", measured, has_version.alias("has_version"))
+        .where(F.expr("n_edits <= max_edits") & has_name)
+        .withColumn("label", F.expr("if(has_version, label, family)"))
+    )
 
 
 def _best_of_overlapping(spans: DataFrame) -> DataFrame:
@@ -150,5 +169,6 @@ def _best_of_overlapping(spans: DataFrame) -> DataFrame:
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     passages = spans.withColumn("is_apart", F.col("start") >= reached)
     passages = passages.withColumn("passage", F.count_if("is_apart").over(in_order))
-    by_fit = Window.partitionBy("doc", is_literal, "passage").orderBy(F.expr("2 * n_edits - length"), "label", "start")
+    fit = F.desc("has_version"), F.expr("2 * n_edits - length")
+    by_fit = Window.partitionBy("doc", is_literal, "passage").orderBy(*fit, "label", "start")
     return passages.withColumn("rank", F.row_number().over(by_fit)).where(is_literal | (F.col("rank") == 1))

@@ -40,14 +40,15 @@ def test_family_names_equal_brute_force(spark, corpus):
 
 
 def test_each_notice_is_told_from_its_relatives_even_twice_in_a_row(spark):
-    found = matches_in(spark, [f"{prose(1, 30)} {text} {text} {prose(2, 30)}" for text in NOTICES.values()])
-    for (label, text), matches in zip(NOTICES.items(), found):
+    texts = [notice.text for notice in NOTICES.values()]
+    found = matches_in(spark, [f"{prose(1, 30)} {text} {text} {prose(2, 30)}" for text in texts])
+    for label, text, matches in zip(NOTICES, texts, found):
         size = len(plain_words(text))
         assert notices(matches) == [(label, 30, 30 + size, 1.0), (label, 30 + size, 30 + 2 * size, 1.0)]
 
 
 def test_neighbouring_diagonals_merge_and_spans_are_verified(spark):
-    words = plain_words(NOTICES["mit"])
+    words = plain_words(NOTICES["mit"].text)
     reworded = [*words[:15], "two", "more", *words[15:30], *words[31:50], "other", *words[51:]]
     swapped = [word for at in range(0, len(words), 12) for word in words[at + 6 : at + 12] + words[at : at + 6]]
     texts = [reworded, swapped, words[: len(words) // 2], random.Random(1).sample(words, len(words))]
@@ -55,6 +56,46 @@ def test_neighbouring_diagonals_merge_and_spans_are_verified(spark):
     assert found == [[("mit", 0, len(reworded), 1 - 4 / len(words))], [], [], []]
 
 
+def test_no_notice_gets_the_label_of_another_version_or_of_other_terms(spark):
+    gpl, commons = NOTICES["gpl-2.0"].text, "This work is licensed under a Creative Commons {} License."
+    cases = {
+        gpl.replace("version 2", "version 1"): {"gpl"},
+        gpl.replace("This program", "Our tool"): {"gpl", "gpl-2.0"},
+        gpl.replace("GNU", "GNU Lesser"): {"lgpl"},
+        gpl.replace("GNU", "GNU Library"): set(),
+        NOTICES["apache-2.0"].text.replace("2.0", "1.1"): {"apache"},
+        commons.format("Attribution 3.0 International"): {"cc-by-3.0"},
+        commons.format("Attribution-NonCommercial 3.0 Unported"): {"cc-by-nc-3.0"},
+        commons.format("Attribution-NoDerivs 4.0 International"): {"cc-by-nd-4.0"},
+        commons.format("Attribution-Non-Commercial-Share Alike 2.5 Generic"): {"cc-by-nc-sa-2.5"},
+        commons.format("Attribution-NoPrinting 4.0 International"): set(),
+    }
+    found = matches_in(spark, list(cases))
+    assert [{match["label"] for match in matches} - {"cc"} for matches in found] == list(cases.values())
+    assert [[each[0] for each in notices(found[n])] for n in (0, -1)] == [["gpl"], ["cc"]]
+
+
+def test_reworded_notices_have_the_edit_distance_of_brute_force(spark):
+    def n_edits(one: list[str], other: list[str]) -> int:
+        above = list(range(len(other) + 1))
+        for n, word in enumerate(one, start=1):
+            row = [n]
+            for at, each in enumerate(other):
+                row.append(min(above[at] + (word != each), above[at + 1] + 1, row[-1] + 1))
+            above = row
+        return above[-1]
+
+    chance, texts, expected = random.Random(3), [], []
+    for label in ["isc", "mit", "unlicense", "bsd-2-clause"] * 10:
+        words = plain_words(NOTICES[label].text)
+        reworded = words.copy()
+        for at in sorted(chance.sample(range(4, len(words) - 4, 5), chance.randint(0, 4)), reverse=True):
+            reworded[at : at + 1] = chance.choice([[], ["changed"], ["added", words[at]]])
+        texts.append(f"{prose(1, 7)} {' '.join(reworded)} {prose(2, 7)}")
+        expected.append([(label, 7, 7 + len(reworded), 1 - n_edits(words, reworded) / len(words))])
+    assert list(map(notices, matches_in(spark, texts))) == expected
+
+
 def test_own_templates(spark):
     rows = [("one", "Copyleft", 0, False), ("blank", "?", 0, False), ("null", None, 0, False)]
     templates = frame(spark, rows, "label string, text string, max_edit_percent int, is_family boolean")
