@@ -1,13 +1,16 @@
 """Find credentials in texts: those of a known form, and random strings of any form.
 
 A BPE vocabulary has long tokens for what people write and none for noise. Words and names take three
-or more characters per token, and random keys about 1.4. Digests and generated ids are random too, but
-harmless, so their known forms are ruled out first.
+or more characters per token, and random keys from 1.2 to, if all their letters have one case, 1.8.
+Digests and generated ids are random too, but harmless, so their known forms are ruled out first.
 """
 
 import base64
+import math
 import re
+import string
 from collections.abc import Iterator
+from operator import ne
 from pathlib import Path
 
 import tiktoken
@@ -48,40 +51,103 @@ _HARMLESS_LABEL = re.compile(r"""(?i)(?:;base64,|\b(?:md5|sha-?\d+|checksum|dige
 _LABEL_REACH = 24
 
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# A long run of consonants, not counting those that real languages pile up.
-_UNSPEAKABLE = re.compile(r"(?i)(?:[bfgjkmpqvwxz][cdhlnrst]{0,3}){4}")
-_MAX_ABBREVIATION = 10
-_MOSTLY = 0.75
+_KEY_LIKE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+# What may stand before and after a key in prose, code and addresses.
+_BEFORE_KEY, _AFTER_KEY = "\"'`([{<>=:,.?&", "\"'`)]}<>,.;:?&@"
+# The share of a string that must be words for it to be a name.
+_WORDY = 0.5
+# From this length on, the choice of letters says enough; about one random string in twenty has such odds.
+_LONG_WORD, _MIN_LOG_ODDS = 12, -2
+
+_Span = tuple[str, int, int, float]
+
+
+class Scanner:
+    """The test that ``scan_secrets`` applies to each text."""
+
+    def __init__(self, encoding: tiktoken.Encoding, max_chars_per_token: float = 2.0, min_length: int = 16):
+        self.encoding, self.max_chars_per_token, self.min_length = encoding, max_chars_per_token, min_length
+        spelled = b"".join(encoding.token_byte_values()).lower()
+        counts = {letter: spelled.count(letter.encode()) + 1 for letter in string.ascii_lowercase}
+        # How much likelier each letter is in what people write than in a random string, as a logarithm.
+        self._odds = {letter: math.log(n * len(counts) / sum(counts.values())) for letter, n in counts.items()}
+
+    def find_secrets(self, text: str) -> list[_Span]:
+        known = list(_known_forms(text))
+        pending, covered_to, found = sorted((span[1:] for span in known), reverse=True), 0, known.copy()
+        for run in re.finditer(f"[!-~]{{{self.min_length},}}", text):
+            for start, end in self._random_spans(text, *run.span()):
+                while pending and pending[-1][0] <= start:
+                    covered_to = max(covered_to, pending.pop()[1])
+                if end > covered_to:
+                    found.append((RANDOM, start, end))
+        found.sort(key=lambda span: (span[1], _KINDS.index(span[0])))
+        return [(kind, start, end, self._chars_per_token(text[start:end])) for kind, start, end in found]
+
+    def _random_spans(self, text: str, start: int, end: int) -> list[tuple[int, int]]:
+        """The keys in a run of visible characters, or the whole run if it is a password with punctuation in it."""
+        keys = [key.span() for key in _KEY_LIKE.finditer(text, start, end) if len(key[0]) >= self.min_length]
+        frames_a_key = any(
+            (first == start or text[first - 1] in _BEFORE_KEY) and (after == end or text[after] in _AFTER_KEY)
+            for first, after in keys
+        )
+        if not frames_a_key and _mixes_cases(text[start:end]) and self._is_random(text, start, end):
+            return [(start, end)]
+        return [key for key in keys if self._is_random(text, *key)]
+
+    def _is_random(self, text: str, start: int, end: int) -> bool:
+        return (
+            self._chars_per_token(text[start:end]) <= self.max_chars_per_token
+            and not self._is_identifier(_KNOWN_RANDOM.sub("", text[start:end]))
+            and not _HARMLESS_LABEL.search(text, max(0, start - _LABEL_REACH), start)
+        )
+
+    def _is_identifier(self, name: str) -> bool:
+        """Whether a string is mostly words, or has too few letters and digits to be a key.
+
+        Where short parts of uneven length are strung together, as in a path or a macro, one word among them will do.
+        """
+        lengths = [len(part) for part in re.findall("[A-Za-z0-9]+", name)]
+        in_words = sum(map(len, filter(self._is_word, map(str.lower, _WORD.findall(name)))))
+        if 2 * sum(lengths) < self.min_length or in_words >= _WORDY * sum(lengths):
+            return True
+        is_strung = len(lengths) > 2 and min(lengths) < max(lengths) < self.min_length and not _mixes_cases(name)
+        return is_strung and in_words > 0
+
+    def _is_word(self, letters: str) -> bool:
+        """A word costs few tokens once it is written as in prose. A long foreign one at least has the usual letters."""
+        if len(letters) >= _LONG_WORD and sum(map(self._odds.get, letters)) > _MIN_LOG_ODDS:
+            return True
+        return len(letters) > 2 and self._chars_per_token(f" {letters}") > 3
+
+    def _chars_per_token(self, text: str, stretch: int = 1024) -> float:
+        """Merging takes time in the square of an unbroken run's length, so a very long string goes in stretches."""
+        stretches = (text[at : at + stretch] for at in range(0, len(text), stretch))
+        return len(text) / sum(len(self.encoding.encode_ordinary(each)) for each in stretches)
+
+
+def load_encoding(ranks_file: str | Path) -> tiktoken.Encoding:
+    """The vocabulary in a tiktoken file."""
+    entries = map(bytes.split, Path(ranks_file).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+    return tiktoken.Encoding("secret_scan", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def scan_secrets(
-    docs: DataFrame, ranks_file: str | Path, max_chars_per_token: float = 1.75, min_length: int = 16
+    docs: DataFrame, ranks_file: str | Path, max_chars_per_token: float = 2.0, min_length: int = 16
 ) -> DataFrame:
     """Every row of ``docs`` (``text``) with its ``secrets``, in place of any column of that name.
 
     A secret has a ``kind``, ``start`` and ``end`` (code points, exclusive) and ``chars_per_token`` under the
     tiktoken vocabulary in ``ranks_file``. They are ordered by start, then by kind. The ``KNOWN_FORMS``
     always count, even where two kinds overlap. Any other string of at least ``min_length`` key
-    characters is ``RANDOM`` if it takes no more than ``max_chars_per_token``, unless it is a known digest
-    or an identifier made of words.
+    characters, or of any visible ones if it mixes cases like a password, is ``RANDOM`` if it takes no more
+    than ``max_chars_per_token``, unless it is a known digest or an identifier made of words.
 
     Texts are scanned whole and row by row, so repeats and nulls elsewhere do not matter. A null or empty
     text has no secrets, and no rows give no rows.
     """
-    entries = map(bytes.split, Path(ranks_file).read_bytes().splitlines())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    encoding = tiktoken.Encoding("secret_scan", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    key_like = re.compile(rf"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}")
-
-    def find_secrets(text: str) -> list[tuple[str, int, int, float]]:
-        def rated(kind: str, start: int, end: int) -> tuple[str, int, int, float]:
-            return kind, start, end, _chars_per_token(encoding, text[start:end])
-
-        known = list(_known_forms(text))
-        others = (rated(RANDOM, *span) for span in _unexplained(text, key_like, known))
-        found = [*(rated(*span) for span in known), *(span for span in others if span[3] <= max_chars_per_token)]
-        return sorted(found, key=lambda span: (span[1], _KINDS.index(span[0])))
-
+    find_secrets = Scanner(load_encoding(ranks_file), max_chars_per_token, min_length).find_secrets
     return docs.withColumn("secrets", per_value(find_secrets, _SPANS_TYPE)(F.coalesce("text", F.lit(""))))
 
 
@@ -90,43 +156,10 @@ def _known_forms(text: str) -> Iterator[tuple[str, int, int]]:
         yield from ((kind, *match.span(1)) for match in pattern.finditer(text) if len(match[1]) >= min_length)
 
 
-def _unexplained(text: str, key_like: re.Pattern, known: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
-    """The strings that could be keys and are neither inside a known secret nor harmless."""
-    pending, covered_to = sorted((span[1:] for span in known), reverse=True), 0
-    for match in key_like.finditer(text):
-        start, end = match.span()
-        while pending and pending[-1][0] <= start:
-            covered_to = max(covered_to, pending.pop()[1])
-        if end <= covered_to or _is_identifier(_KNOWN_RANDOM.sub("", match[0])):
-            continue
-        if not _HARMLESS_LABEL.search(text, max(0, start - _LABEL_REACH), start):
-            yield start, end
-
-
-def _is_identifier(name: str) -> bool:
-    """Whether most of what stands between a string's punctuation is abbreviations, words or words in camel case."""
-    segments = re.findall("[A-Za-z0-9]+", name)
-    return sum(map(len, filter(_is_name, segments))) >= _MOSTLY * sum(map(len, segments))
-
-
-def _is_name(segment: str) -> bool:
-    words = _WORD.findall(segment)
-    if len(re.findall("[0-9]+", segment)) > 1:
-        return False
-    if len(segment) <= _MAX_ABBREVIATION and len(words) <= 2:
-        return True
-    return sum(map(len, filter(_is_speakable, words))) >= _MOSTLY * sum(map(len, words))
-
-
-def _is_speakable(word: str) -> bool:
-    n_vowels = sum(map(word.lower().count, "aeiouy"))
-    return len(word) >= 3 and 5 * n_vowels >= len(word) - 3 and not _UNSPEAKABLE.search(word)
-
-
-def _chars_per_token(encoding: tiktoken.Encoding, string: str, stretch: int = 1024) -> float:
-    """Merging takes time in the square of an unbroken run's length, so a very long string goes in stretches."""
-    n_tokens = sum(len(encoding.encode_ordinary(string[at : at + stretch])) for at in range(0, len(string), stretch))
-    return len(string) / n_tokens
+def _mixes_cases(run: str) -> bool:
+    """Whether capitals, small letters and digits take turns often, which tells a password from code and from junk."""
+    kinds = [(each.isupper(), each.islower()) for each in run if each.isalnum()]
+    return run.lower() != run != run.upper() and sum(map(ne, kinds, kinds[1:])) >= max(3, len(kinds) / 4)
 
 
 def span_list(secrets: Column) -> Column:

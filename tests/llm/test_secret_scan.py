@@ -7,10 +7,11 @@ import re
 import string
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from priceproof.llm.queries import secret_findings
-from priceproof.llm.secret_scan import scan_secrets
+from priceproof.llm.secret_scan import Scanner, load_encoding, scan_secrets
 from priceproof.llm.tokens import vocabulary_file
 from tests.llm.support import frame, odd_documents, sha256, table_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -60,6 +61,25 @@ def test_random_keys_of_unknown_form_are_found(spark):
     assert sum(("random", 4, 4 + len(key)) in spans for key, spans in zip(keys, found)) >= 0.95 * len(keys)
 
 
+@pytest.mark.parametrize(
+    "shape, letters",
+    [
+        ("XXXXX-XXXXX-XXXXX-XXXXX-XXXXX", string.ascii_uppercase + string.digits),
+        ("XXXXX-XXXXX-XXXXX-XXXXX-XXXXX", string.ascii_uppercase),
+        ("X" * 20, string.ascii_uppercase),
+        ("X" * 20, string.ascii_lowercase),
+        ("X" * 20, string.ascii_letters + string.digits + "!@#$%^&*"),
+        ("X" * 20, string.ascii_letters + string.digits + string.punctuation),
+    ],
+)
+def test_grouped_keys_and_passwords_are_found_whole_with_their_ratio(shape, letters):
+    chance, encoding = random.Random(8), load_encoding(vocabulary_file("byte_bpe_50k.tiktoken"))
+    keys = [re.sub("X", lambda _: chance.choice(letters), shape) for _ in range(500)]
+    spans = {key: ("random", 4, 4 + len(key), len(key) / len(encoding.encode_ordinary(key))) for key in keys}
+    scanner = Scanner(encoding)
+    assert sum(scanner.find_secrets(f"use {key} here") == [spans[key]] for key in keys) >= 0.9 * len(keys)
+
+
 def test_digests_and_identifiers_are_not_random_secrets(spark):
     digest = hashlib.sha256(b"made up")
     texts = [
@@ -71,6 +91,7 @@ def test_digests_and_identifiers_are_not_random_secrets(spark):
         f"order_{uuid.UUID(bytes=digest.digest()[:16])}",
         "AbstractSingletonProxyFactoryBean XMLHttpRequestEventTarget MAX_BROADCAST_BYTES_PER_TASK",
         "/usr/lib/x86_64-linux-gnu/libssl Donaudampfschifffahrtsgesellschaft 2025-03-28-09-15-00 4000123412341234",
+        "HAVE_SYS_LOADAVG_H _ipv4_mapped_ipv6_to_str self._calc_julian(year,week_of_year) ERSCHSCHBERBERTZ",
         *(name for name in dir(F) if len(name) >= 16),
     ]
     found = zip(texts, found_in(spark, texts))
