@@ -58,29 +58,33 @@ def remove_boilerplate(docs: DataFrame, site: Column | str = "source", min_sites
     compared without the white space at their ends. Blank lines stay, and so does all else, unchanged.
     ``n_lines`` and ``n_removed`` are added, in place of any columns of those names.
 
-    A null text stays null and has no lines; a text of nothing but boilerplate becomes empty. A null
-    site counts for no line but loses boilerplate like any other. Repeated rows stay and add no
-    site. No rows give no rows.
+    A null text stays null and has no lines; a text of nothing but boilerplate becomes empty; a very long
+    one is read whole. A null site counts for no line but loses boilerplate like any other. Repeated rows
+    stay and add no site. No rows give no rows.
     """
     n_lines = F.zeroifnull(F.array_size(F.split("row.text", "\n"))).cast("long")
-    return unwrapped(_cleaned(docs, site, min_sites), text=F.col("text"), n_lines=n_lines, n_removed=F.col("n_removed"))
+    cleaned = _cleaned(docs, _boilerplate_lines(docs, site, min_sites))
+    return unwrapped(cleaned, text=F.col("text"), n_lines=n_lines, n_removed=F.col("n_removed"))
 
 
 def drop_boilerplate(docs: DataFrame, site: Column | str = "source", min_sites: int = 10) -> DataFrame:
-    """Like ``remove_boilerplate``, but add no columns, and leave a text whole if it would lose its last word.
+    """Like ``remove_boilerplate``, but add no columns, and leave alone a text that so many sites hold as a whole.
 
-    Such a text is a document that many sites mirror. Near-dedup keeps one copy of it, where
-    removing its lines would keep none.
+    That is a mirrored document. Near-dedup keeps one copy of it, where removing its lines would keep none.
     """
-    text = F.when(F.col("text").rlike(r"\S"), F.col("text")).otherwise(F.col("row.text"))
-    return unwrapped(_cleaned(docs, site, min_sites), text=text)
+    lines = materialize(_boilerplate_lines(docs, site, min_sites).select("doc", "doc.text_hash", "site", "line_no"))
+    mirrored = lines.groupBy("text_hash").agg(F.count_distinct("site").alias("n")).where(F.col("n") >= min_sites)
+    return unwrapped(_cleaned(docs, skew_join(lines, mirrored, ["text_hash"], "left_anti")), text=F.col("text"))
 
 
-def _cleaned(docs: DataFrame, site: Column | str, min_sites: int) -> DataFrame:
-    """Only line numbers travel back to the documents."""
+def _boilerplate_lines(docs: DataFrame, site: Column | str, min_sites: int) -> DataFrame:
     lines = materialize(hashed_lines(docs, site))
-    boilerplate = join_side(widespread_lines(lines, site_sketches(lines), min_sites))
-    cuts = lines.join(boilerplate, "line_hash").groupBy("doc").agg(F.collect_set("line_no").alias("cut"))
+    return lines.join(join_side(widespread_lines(lines, site_sketches(lines), min_sites)), "line_hash")
+
+
+def _cleaned(docs: DataFrame, unwanted_lines: DataFrame) -> DataFrame:
+    """Only line numbers travel back to the documents."""
+    cuts = unwanted_lines.groupBy("doc").agg(F.collect_set("line_no").alias("cut"))
 
     def remaining(all_lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.array_size(all_lines) - 1), F.col("cut"))

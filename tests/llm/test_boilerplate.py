@@ -1,3 +1,5 @@
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from priceproof.llm.boilerplate import (
@@ -8,12 +10,18 @@ from priceproof.llm.boilerplate import (
     widespread_lines,
 )
 from priceproof.llm.queries import texts_without_boilerplate
-from tests.llm.support import frame, odd_documents, stated_rows, with_clashing_columns
+from tests.llm.support import frame, odd_documents, stated_rows, table_rows, with_clashing_columns
 from tests.support import assert_same_rows
 
 
-def test_query_equals_its_statement(spark, corpus):
+def test_query_equals_its_statement_and_brute_force(spark, corpus):
+    docs, sites = table_rows(corpus, "documents"), defaultdict(set)
+    for doc in docs:
+        for line in filter(None, map(str.strip, doc["text"].split("\n"))):
+            sites[line].add(doc["source"])
+    rare = {doc["doc_id"]: [line for line in doc["text"].split("\n") if len(sites[line.strip()]) < 10] for doc in docs}
     expected = stated_rows(corpus, "texts_without_boilerplate")
+    assert {row["doc_id"]: row["text"] for row in expected} == {doc_id: "\n".join(rare[doc_id]) for doc_id in rare}
     assert any(row["n_removed"] for row in expected)
     assert_same_rows(texts_without_boilerplate(spark, str(corpus)), expected)
 
@@ -40,9 +48,11 @@ def test_odd_rows(spark, without_broadcasts):
     result = remove_boilerplate(docs, min_sites=3)
     assert result.columns == [*docs.columns, "n_lines"]
     assert_same_rows(result.select("doc_id", "text", "n_removed"), [(row[0], text, n) for row, text, n in cases])
-    kept = drop_boilerplate(docs, min_sites=3)
+    mirrored = [(5, "Share this\nmirrored", "en", site) for site in "abc"]
+    kept = drop_boilerplate(docs.unionByName(frame(spark, mirrored), allowMissingColumns=True), min_sites=3)
     assert kept.dtypes == docs.dtypes
-    assert_same_rows(kept.select("doc_id", "text"), [(row[0], text or row[1]) for row, text, _ in cases])
+    expected = [(row[0], text) for row, text, _ in cases] + [row[:2] for row in mirrored]
+    assert_same_rows(kept.select("doc_id", "text"), expected)
 
 
 def test_no_documents(spark):
