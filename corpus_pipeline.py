@@ -1,11 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes a session, the documents that the one before kept, and the data folder. All but the
-last return the columns they were given, whatever these are. Rows without a text leave at the first
-stage and repeated rows at the third; a null id, language or source is a value like any other. An
-empty table stays empty.
+last return the columns they were given, whatever these are. A null id, language or source is a value
+like any other, and an empty table stays empty. Each stage says what it does with other odd rows.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,31 +17,50 @@ from priceproof.llm.quality import drop_low_quality
 from priceproof.llm.queries import SEQUENCE_TOKENS, read_corpus, training_pieces
 from priceproof.llm.simhash import drop_near_duplicates
 from priceproof.sources.folders import Folder, scratch_scope, temporary_folder
+from priceproof.sources.tables import table_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are short, repetitive, or far from what their language and source make normal."""
+    """Drop the documents that are short, repetitive, or far from what their language and source make normal.
+
+    Null and empty texts go, and very long ones are counted whole. Repeated rows share their verdict, and a value
+    on a limit is inside it.
+    """
     return drop_low_quality(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share; ``n_chars`` follows. Wholly mirrored texts are left to near-dedup."""
+    """Remove the lines that many sources share; ``n_chars`` follows. Wholly mirrored texts are left to near-dedup.
+
+    Every row stays, repeats too. A null text stays null, one of nothing but boilerplate becomes empty, and a very
+    long one is read whole. A line goes from exactly ten sources on.
+    """
     cleaned = drop_boilerplate(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of exact and near copies: that with the least id."""
+    """Keep one row of each group of exact and near copies: that with the least id.
+
+    Of repeated rows one stays. Null and empty texts are copies of each other, and very long ones are hashed whole.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more repeats benchmark items."""
+    """Drop the documents of which a twentieth or more repeats benchmark items.
+
+    Null and empty texts are clean, and very long ones are searched whole. Repeated rows share their verdict.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ``ids`` and its place in a sequence; see ``join_sequences``."""
+    """One row per piece of a document, with its token ``ids`` and its place in a sequence; see ``join_sequences``.
+
+    A null or empty text is just the end marker, and a very long one is cut into pieces, none of which is lost.
+    Repeated rows are packed one by one, and pieces of equal length in the order of a hash.
+    """
     packed = pack_pieces(training_pieces(docs), SEQUENCE_TOKENS)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
@@ -57,17 +77,30 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` table. Each result is written as Parquet and read by the next stage.
 
-    With ``output_dir`` the results stay there as ``<stage>/<attempt>``, and a second call continues after
-    the last stage that was completed. Nothing is overwritten, so use a new folder for new input.
+    With ``output_dir`` the results stay there as ``<stage>/<attempt>``, and a second call continues after the
+    last stage that was completed. If the input files have changed since, all stages make a new attempt.
     """
     output = Folder(spark, output_dir) if output_dir else temporary_folder(spark)
     docs = read_corpus(spark, sf_dir, "documents")
+    origin = _describe_inputs(spark, sf_dir) if output_dir else ""
     for name, stage in STAGES:
-        n_attempts = len((output / name).names())
-        result = output / name / str(n_attempts)
-        if not result.is_complete():
-            result = output / name / str(n_attempts + 1)
+        attempt, marker = len((output / name).names()), f"_from-{hashlib.sha256(origin.encode()).hexdigest()}"
+        if not (output / name / str(attempt) / marker).is_complete():
+            attempt += 1
             with scratch_scope():
-                stage(spark, docs, sf_dir).write.parquet(result.path)
-        docs = spark.read.parquet(result.path)
+                stage(spark, docs, sf_dir).write.parquet((output / name / str(attempt)).path)
+            (output / name / str(attempt) / marker).mark_complete()
+        docs = spark.read.parquet((output / name / str(attempt)).path)
+        origin += f" {name}/{attempt}"
     return docs
+
+
+def _describe_inputs(spark: SparkSession, sf_dir: str) -> str:
+    """A text that changes with the path, size or time of any input file. No column is read for it."""
+
+    def digest(name: str) -> str:
+        table = spark.read.parquet(table_folder(spark, sf_dir, name).path)
+        files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        return str(files.distinct().agg(F.bit_xor(F.xxhash64("*"))).first()[0])
+
+    return " ".join(map(digest, ("documents", "benchmark")))
