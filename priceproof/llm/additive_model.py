@@ -116,7 +116,8 @@ def fit_additive_model(examples: DataFrame, names: Sequence[str], how: Training
 
     def strengths(values: np.ndarray, label: np.ndarray) -> np.ndarray:
         logit = model.logit(values)
-        return np.array([interaction_strength(pair.cells(values), square, label, logit, how.boosting) for pair in pairs])
+        cells = (pair.cells(values) for pair in pairs)
+        return np.array([interaction_strength(places, square, label, logit, how.boosting) for places in cells])
 
     strongest = np.argsort(-_mean_over_bags(bags, len(names), strengths), kind="stable")[: how.n_pairs]
     return with_fitted(model, [pairs[n] for n in strongest], square)

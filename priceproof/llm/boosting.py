@@ -39,7 +39,9 @@ def boost(cells: Sequence[np.ndarray], shape: tuple, label: np.ndarray, logit: n
     return tables
 
 
-def interaction_strength(places: np.ndarray, shape: tuple, label: np.ndarray, logit: np.ndarray, how: Boosting) -> float:
+def interaction_strength(
+    places: np.ndarray, shape: tuple, label: np.ndarray, logit: np.ndarray, how: Boosting
+) -> float:
     """How much a single tree over a pair of features would lower the loss (Lou et al., KDD 2013)."""
     sums = _histogram(places, shape, label, logit)
     return float((sums[0] * _tree(sums, how.depth, how.shrinkage)).sum())

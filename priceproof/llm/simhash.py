@@ -128,8 +128,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3, ma
     text breaks ties. Copies are reduced to one fingerprint before any search. ``max_tree_size`` shapes
     the work and not the result.
 
-    Null and empty texts have fingerprint 0 and so are one group. Repeated rows each get a row, other
-    columns are ignored, and no rows give no rows.
+    Null and empty texts have fingerprint 0 and so are one group, and very long ones are hashed whole.
+    Repeated rows each get a row, other columns are ignored, and no rows give no rows.
     """
     prints = materialize(fingerprints(docs, shingle_words))
     ranked = F.struct(F.col("doc.doc_id").isNull(), "doc")

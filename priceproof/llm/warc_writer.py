@@ -45,7 +45,7 @@ def write_packages(
 
     The payload is the html in UTF-8. Of equal payloads of at least ``min_revisit_bytes``, that of the least
     ``page_id`` is a response and the others are revisits of it. Records are dated ``captured_at``, by
-    default now. A task starts a new package after ``package_bytes``.
+    default now. A task starts a new package after ``package_bytes``, and a very long page is still one record.
 
     Returns the table ``<folder>/manifest`` (``package``, ``n_records``). Read the packages through it: it
     lists those of finished tasks only, and a lost or repeated attempt may leave others behind.

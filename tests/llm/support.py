@@ -69,7 +69,8 @@ def stated_rows(folder: Path, query: str) -> list[dict]:
     """What a query's SQL statement gives for a data folder."""
     database = duckdb.connect()
     for name in ("documents", "labels", "pages", "conversations"):
-        database.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
+        if (table := folder / f"{name}.parquet").exists():
+            database.read_parquet(str(table)).create_view(name)
     return pa.table(database.sql(statement(query))).to_pylist()
 
 

@@ -2,6 +2,8 @@
 
 import random
 
+import pyarrow.parquet as pq
+
 from priceproof.llm.chats import ChatTemplate, collapse_snapshots
 from priceproof.llm.queries import maximal_chats
 from tests.llm.support import frame, stated_rows, with_clashing_columns
@@ -36,12 +38,16 @@ def test_loss_spans_cover_the_answers_and_markers_forge_no_turn(spark):
     assert [chat["text"][span["start"] : span["end"]] for span in chat["loss_spans"]] == ["No.<|im_end|>", "<|im_end|>"]
 
 
-def test_a_huge_conversation_comes_in_parts(spark):
+def test_a_huge_conversation_comes_in_parts(spark, tmp_path):
     rows = [(n, at, "user", str(at)) for n, size in enumerate([2500, 2499, 1030]) for at in range(size)]
     parts = rows_of(collapse_snapshots(frame(spark, rows, TURNS), PLAIN).sort("part"))
     assert [(part["conv_id"], part["n_turns"], part["part"]) for part in parts] == [(0, 2500, n) for n in range(3)]
     assert "".join(part["text"] for part in parts) == "".join(f"[[user\n{at}]]\n" for at in range(2500))
 
+    answers = frame(spark, [(n, at, "assistant", text) for n, at, _, text in rows], TURNS)
+    pq.write_table(answers.toArrow(), tmp_path / "conversations.parquet")
+    assert_same_rows(maximal_chats(spark, str(tmp_path)), stated_rows(tmp_path, "maximal_chats"))
+
 
 def test_odd_rows(spark):
     long = "word " * 200_000

@@ -42,6 +42,33 @@ def test_every_stage_takes_effect_and_a_second_call_repeats_none(spark, tmp_path
     assert_same_rows(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")), rows_of(packed))
 
 
+def test_changed_input_is_not_answered_from_an_earlier_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, lambda _, docs, __: docs) for name in ("first", "second")])
+    for name, doc_id in (("a", 1), ("b", 2)):
+        write_inputs(spark, tmp_path / name, [(doc_id, "text")], [])
+        found = corpus_pipeline.run(spark, str(tmp_path / name), str(tmp_path / "out"))
+        assert_same_rows(found.select("doc_id"), [(doc_id,)])
+    found.write.parquet(str(tmp_path / "b/documents.parquet"), mode="append")
+    assert corpus_pipeline.run(spark, str(tmp_path / "b"), str(tmp_path / "out")).count() == 2
+
+
+def test_each_later_stage_alone_takes_odd_rows(spark, tmp_path):
+    rows = odd_documents()
+    docs = write_inputs(spark, tmp_path, rows, [(1, "again again")])
+    ids = [row[0] for row in rows]
+    expected = {
+        "line_dedup": ids,
+        "simhash_near_dedup": [9003, 9004, 9005, 9006, 9006, None, 9000],
+        "benchmark_decontamination": [doc_id for doc_id in ids if doc_id != 9005],
+    }
+    for name, kept_ids in expected.items():
+        kept = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        assert_same_rows(kept.select("doc_id"), list(zip(kept_ids)))
+    packed = corpus_pipeline.best_fit_packing(spark, docs, str(tmp_path))
+    assert_same_rows(packed.select("doc_id", "piece", "start", "length", "ids"), plain_pieces(rows, WORDS, 4096))
+
+
 def test_empty_tables(spark, tmp_path):
     write_inputs(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
