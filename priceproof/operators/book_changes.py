@@ -52,7 +52,8 @@ def revise_entries(entries: DataFrame, renewed: DataFrame, quotes: DataFrame) ->
     touched = skew_join(listed, renewed.select(FEED), FEED, "left_semi")
     offers = quotes.unionByName(touched.where("origin = 'rows'"), allowMissingColumns=True)
     current = last_per_key(offers, PRODUCT, ["price_date", *RECENCY], ["prices", "origin"])
-    old, new = (side.select(*PRODUCT, F.struct(*_QUOTE).alias(name)) for name, side in (("old", touched), ("new", current)))
+    quote = F.struct(*_QUOTE)
+    old, new = touched.select(*PRODUCT, quote.alias("old")), current.select(*PRODUCT, quote.alias("new"))
     change = (
         F.when(F.isnull("old"), "added")
         .when(F.isnull("new"), "removed")

@@ -72,7 +72,8 @@ def split_tables(
     def chunk(span: Column) -> Column:
         own = F.slice("lines", n_context + span["first_line"], span["n_lines"])
         text = F.array_join(F.concat(F.slice("lines", 1, n_context), own), "\n")
-        return F.struct(span["n_lines"].alias("n_rows"), (spent + span["n_tokens"]).alias("n_tokens"), text.alias("chunk"))
+        n_tokens = spent + span["n_tokens"]
+        return F.struct(span["n_lines"].alias("n_rows"), n_tokens.alias("n_tokens"), text.alias("chunk"))
 
     used_spans = F.filter("spans", lambda span: (span["n_lines"] > 0) | (F.array_size("spans") == 1))
     return (

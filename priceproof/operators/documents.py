@@ -62,7 +62,7 @@ def decode(files: DataFrame, real_dates: bool = False) -> DataFrame:
 
 
 def decode_texts(files: DataFrame) -> DataFrame:
-    """Like ``decode`` for the text files alone, which need no Python: ``file_id``, ``filename``, ``text``, ``reason``."""
+    """Like ``decode`` for text files alone, which need no Python: ``file_id``, ``filename``, ``text``, ``reason``."""
     texts = files.where(file_kind("filename") == "text").withColumn("text", utf8_text(F.col("content")))
     reason = F.when(_is_empty(), "empty file").when(F.isnull("text"), "not valid UTF-8")
     return texts.select("file_id", "filename", "text", reason.alias("reason"))

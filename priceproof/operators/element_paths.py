@@ -48,7 +48,8 @@ def path_steps(xpath: Column) -> Column:
             F.transform(F.regexp_extract_all(text, F.lit(_PREDICATE), 0), test).alias("tests"),
         )
 
-    return F.when(xpath.rlike(rf"\A(?:{_STEP})++\s*\z"), F.transform(F.regexp_extract_all(xpath, F.lit(_STEP), 0), step))
+    is_supported = xpath.rlike(rf"\A(?:{_STEP})++\s*\z")
+    return F.when(is_supported, F.transform(F.regexp_extract_all(xpath, F.lit(_STEP), 0), step))
 
 
 def selected_nodes(page: Column, steps: Column, any_case: bool) -> Column:
@@ -103,7 +104,8 @@ def try_paths(candidates: DataFrame, captures: DataFrame) -> DataFrame:
     and an unsupported path gives nulls. Only pages with a path are read, once for every few dozen distinct paths.
     """
     distinct = candidates.select("capture_id", "xpath").distinct()
-    paths = materialize(distinct.select("*", computed_once(steps=path_steps(F.col("xpath")))).where("steps IS NOT NULL"))
+    parsed = distinct.select("*", computed_once(steps=path_steps(F.col("xpath"))))
+    paths = materialize(parsed.where("steps IS NOT NULL"))
     n_rows = paths.groupBy("capture_id").agg(F.ceil(F.count("*") / _PATHS_PER_ROW).alias("n_rows"))
     bundles = (
         skew_join(paths, n_rows, ["capture_id"])

@@ -140,7 +140,8 @@ def closest_quotes(ready: DataFrame, book: DataFrame, routes: DataFrame, thresho
 
 def misspelt_quotes(ready: DataFrame, book: DataFrame, routes: DataFrame) -> DataFrame:
     """Per ready row, the quote of the product with the fewest typos, or the ``reason`` why there is none."""
-    products = materialize(last_per_key(_scoped(book, routes), listings.LISTING, ["price_date", "document"], ["prices"]))
+    newest = last_per_key(_scoped(book, routes), listings.LISTING, ["price_date", "document"], ["prices"])
+    products = materialize(newest)
     specs = _sought(ready).select("line_no", "sic", *listings.REPORT, "probe")
     matches = skew_join(typos.fewest_typos(specs, products, listings.REPORT), products, listings.LISTING)
     reason = F.when(F.col("probe") == "", "no_spec").when(F.isnull("listing_key"), "no_match")

@@ -102,7 +102,9 @@ def _verified(candidates: DataFrame) -> DataFrame:
     sought, listed = split_words("probe"), split_words("listing_key")
     partners = F.transform("wrong", lambda word: F.filter("right", lambda other: is_typo(word, other)))
     return (
-        candidates.select("*", computed_once(wrong=F.array_except(sought, listed), right=F.array_except(listed, sought)))
+        candidates.select(
+            "*", computed_once(wrong=F.array_except(sought, listed), right=F.array_except(listed, sought))
+        )
         .where("size(wrong) = size(right)")
         .select("*", computed_once(partners=partners))
         .where("forall(partners, words -> size(words) > 0)")

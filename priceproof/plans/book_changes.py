@@ -68,15 +68,17 @@ def _stored_entries(output: Output) -> MergedTable:
 def _read_news(inputs: Inputs, feeds: MergedTable, day: dt.date, run: Output) -> tuple[DataFrame, DataFrame]:
     """The feeds that have changed since the last run, and their new quotes."""
     routes, known = inputs.routes, feeds.read()
-    last_ids = known.agg(*(F.max(F.when(known.origin == each, known.origin_id)).alias(each) for each in _LANDINGS)).first()
+    greatest = (F.max(F.when(known.origin == each, known.origin_id)).alias(each) for each in _LANDINGS)
+    last_ids = known.agg(*greatest).first()
 
     def arrived(origin: str) -> DataFrame:
         table, landed_at, number = _LANDINGS[origin]
         landed = inputs.table_to_parse(table).where(until_utc_day(landed_at, day))
         if last_ids[origin] is None:
             return landed
+        landed_since = ~until_utc_day(landed_at, dt.date.fromordinal(feeds.version))
         # Ids rise as rows are stored, so they betray a row that landed before the last run but was stored after it.
-        return landed.where(~until_utc_day(landed_at, dt.date.fromordinal(feeds.version)) | (F.col(number) > last_ids[origin]))
+        return landed.where(landed_since | (F.col(number) > last_ids[origin]))
 
     def renewed_by(origin: str, arrivals: DataFrame, url: str, landed_at: str) -> DataFrame:
         versions = arrivals.selectExpr(f"'{origin}'", "spider", url, landed_at, _LANDINGS[origin][2])

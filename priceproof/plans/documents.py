@@ -56,7 +56,7 @@ def load_documents(
 def text_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files: str | None = None
 ) -> DataFrame:
-    """``file_id`` and ``text`` of the downloaded text files, or of those in a folder. Unreadable ones are quarantined."""
+    """``file_id`` and ``text`` of the text files, downloaded or in a folder. Unreadable ones are quarantined."""
     found = Inputs(spark, data_dir).downloads if files is None else read_files(spark, files)
     return Output(spark, output_dir).screen("text_reports", documents.decode_texts(found)).drop("filename")
 

@@ -29,7 +29,8 @@ def infer_report_dates(spark: SparkSession, data_dir: str, output_dir: str | Non
     readings = materialize(date_orders.with_readings(rows, "report_date", F.year(utc_day("landed_at"))))
     output = Output(spark, output_dir)
     orders = output.save("date_orders", date_orders.vote_on_orders(readings, listings.REPORT))
-    output.save("undecided_reports", orders.where((orders.date_order == date_orders.UNDECIDED) & (orders.n_ambiguous > 0)))
+    is_undecided = (orders.date_order == date_orders.UNDECIDED) & (orders.n_ambiguous > 0)
+    output.save("undecided_reports", orders.where(is_undecided))
     return date_orders.settle_dates(readings, orders, listings.REPORT).select(
         "row_id", *listings.REPORT, "report_date", "date_order", "price_date", "is_guess"
     )

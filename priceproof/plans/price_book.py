@@ -120,7 +120,8 @@ def tolerant_status_check(
 
     # Categories decide which pages are wanted, while files can be chosen only once the mail is read.
     categories = materialize(_categories_by_rule(inputs, catalog))
-    prices, mailed_files = _readable_book(inputs, run, materialize(worklist_with(categories)["spider", "url"].distinct()))
+    addresses = materialize(worklist_with(categories).select("spider", "url").distinct())
+    prices, mailed_files = _readable_book(inputs, run, addresses)
     by_rule = run.save("assigned_by_rule", categories.union(_files_by_rule(inputs, catalog, mailed_files)))
     work = worklist_with(by_rule)
     ready = run.screen("worklist", work.select(*WORK_COLUMNS, unready_reason().alias("reason")))

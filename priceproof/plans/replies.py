@@ -34,7 +34,9 @@ def check_locators(spark: SparkSession, data_dir: str, output_dir: str | None =
     tried = materialize(element_paths.try_paths(ranked, Inputs(spark, data_dir).table("page_captures")))
     output = Output(spark, output_dir)
     checked = output.save("checked_locators", element_paths.mark_used(tried))
-    elements = checked.groupBy(element_paths.WANTED_ELEMENT).agg(F.count("*").alias("n_paths"), F.bool_or("is_used").alias("has_path"))
+    elements = checked.groupBy(element_paths.WANTED_ELEMENT).agg(
+        F.count("*").alias("n_paths"), F.bool_or("is_used").alias("has_path")
+    )
     output.save("unlocated_elements", elements.where("NOT has_path").drop("has_path"))
     return checked.select(*ranked.columns, "n_found", "n_any_case", "element_ix", "is_used")
 
