@@ -288,7 +288,7 @@ def test_layout_of_a_pdf_with_placed_cells(spark):
     decoded = pdf_layout.text_runs(files)
     assert_same_rows(decoded.select("id", "reason"), [(1, None), (2, "ValueError: not a complete PDF")])
     assert_same_rows(
-        pdf_layout.layout_elements(decoded, ["id"]).drop("id"),
+        pdf_layout.layout_elements(decoded, ["id"]).drop("id", "caption"),
         [
             (0, 1, "Title", "Côte (bids)"),
             (1, 1, "Text", "Trade was quiet today\nok"),
