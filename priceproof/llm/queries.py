@@ -50,7 +50,7 @@ def statement(name: str) -> str:
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive the pages as ZIP-packaged WARC files, and report each page as it is read back from them."""
     packages = write_packages(read_corpus(spark, data_dir, "pages"), output_dir or temporary_folder(spark).path)
-    records = read_packages(packages).select(
+    records = read_packages(packages, trust_indexes=True).select(
         F.col("headers")[PAGE_ID_HEADER.lower()].try_cast("long").alias("page_id"),
         F.length("payload").cast("long").alias("payload_bytes"),
         *("payload_digest", "record_type", "record_id", "refers_to", "reason"),

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from priceproof.llm.zip_ranges import STORED, file_system, members, open_range
+from priceproof.operators.ordered import SlicedWindow
 from priceproof.operators.relational import computed_once, over_all_tasks, skew_join
 from priceproof.sources.folders import materialize
 
@@ -34,6 +35,7 @@ _RECORD_SCHEMA = """
 _DAMAGE = (ValueError, EOFError, zlib.error, gzip.BadGzipFile, FileNotFoundError)
 _GZIP_MAGIC = b"\x1f\x8b"
 _BATCH_ROWS, _BATCH_BYTES = 4096, 8 << 20
+_SLICE_BYTES = 64 << 20
 
 
 def payload_digest(payload: bytes) -> str:
@@ -97,6 +99,27 @@ def record_places(listed: DataFrame) -> DataFrame:
     return places.drop("filename")
 
 
+def unindexed_places(places: DataFrame, slice_bytes: int = _SLICE_BYTES) -> DataFrame:
+    """The stretches of indexed files that none of the ``record_places`` covers, each as if it were a member.
+
+    Crawlers often index responses only, and an index may have lost lines. Entries may repeat, overlap or reach
+    beyond their file. Where one ends and the next starts the two cancel, so only the borders of gaps are sorted.
+    """
+    member, position = ["package", "name", "method", "offset", "size"], F.col("position")
+    entries = places.where("record_offset IS NOT NULL")
+    start = F.least("record_offset", "size")
+    end = start + F.least("record_size", F.col("size") - start)
+    steps = entries.select(*member, F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("position", "step"))
+    file_ends = entries.select(member).distinct().selectExpr("*", "size AS position", "1 AS step")
+    borders = steps.union(file_ends).groupBy(*member, position).agg(F.sum("step").alias("step")).where("step <> 0")
+    sliced = materialize(borders.withColumn("slice_no", F.floor(position / slice_bytes)))
+
+    in_file, gap_start = SlicedWindow(["package", "offset"], ["position"]), F.zeroifnull("previous")
+    covered = in_file.last_before(in_file.sum_before(sliced, n_covering=F.col("step")), previous=position)
+    gaps = covered.where((F.col("n_covering") == 0) & (gap_start < position))
+    return gaps.withColumns({"offset": F.col("offset") + gap_start, "size": position - gap_start}).select(member)
+
+
 def read_records(places: DataFrame, range_bytes: int = 4 << 20) -> DataFrame:
     """The WARC records at the ``record_places``. Those that start within ``range_bytes`` share one read.
 
@@ -124,13 +147,18 @@ def read_records(places: DataFrame, range_bytes: int = 4 << 20) -> DataFrame:
     return _from_packages(reads.agg(F.sort_array(F.collect_set(byte_range)).alias("ranges")), read, _RECORD_SCHEMA)
 
 
-def read_packages(packages: DataFrame) -> DataFrame:
-    """The records of the ``packages`` (``package``, a URI): those that their indexes list, or else all.
+def read_packages(packages: DataFrame, trust_indexes: bool = False) -> DataFrame:
+    """All records of the ``packages`` (``package``, a URI), including those that their indexes leave out.
 
+    ``trust_indexes`` spares the search for these, for packages whose indexes are known to list every record.
     A repeated package is read once, a null one not at all, and other columns are ignored. An empty,
     missing or damaged package gives a row with a ``reason``. No rows give no rows.
     """
-    return read_records(record_places(package_members(packages)))
+    places = record_places(package_members(packages))
+    if not trust_indexes:
+        places = materialize(places)
+        places = places.unionByName(unindexed_places(places), allowMissingColumns=True)
+    return read_records(places)
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:

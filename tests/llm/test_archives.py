@@ -2,6 +2,8 @@ import base64
 import gzip
 import hashlib
 import json
+import random
+import re
 import zipfile
 
 import pyarrow as pa
@@ -15,10 +17,11 @@ from priceproof.llm.warc_reader import (
     read_records,
     record_places,
     resolve_revisits,
+    unindexed_places,
 )
 from priceproof.llm.warc_writer import write_packages
 from priceproof.llm.zip_ranges import members, open_range
-from tests.llm.support import frame, stated_rows, with_clashing_columns
+from tests.llm.support import frame, stated_rows, table_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
 PAGES = "page_id long, url string, html string"
@@ -47,6 +50,16 @@ def test_query_equals_its_statement(spark, corpus):
     assert_same_rows(archived_pages(spark, str(corpus)), stated_rows(corpus, "archived_pages"))
 
 
+def test_query_equals_a_plain_version(spark, corpus):
+    expected, firsts = [], {}
+    for page in sorted(table_rows(corpus, "pages"), key=lambda page: page["page_id"]):
+        page_id, payload = page["page_id"], (page["html"] or "").encode()
+        first = firsts.setdefault(payload, page_id)
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind, None))
+    assert_same_rows(archived_pages(spark, str(corpus)), expected)
+
+
 @pytest.mark.parametrize("start", [0, 5 << 30])
 def test_members_are_found_in_plain_and_zip64_directories(tmp_path, start):
     contents = {"é.warc": b"stored", "packed": b"deflated " * 500_000, "empty": b""}
@@ -114,5 +127,30 @@ def test_foreign_and_damaged_packages(spark, tmp_path):
     assert_same_rows(read_records(places.where("url = 'b'")).select("payload", "reason"), [(b"b", None)])
 
 
+def test_records_that_an_index_leaves_out_are_read(spark, tmp_path):
+    def only_the_second(index: bytes) -> bytes:
+        return index.splitlines()[2]
+
+    plain = {url: record(url, url.encode()) for url in "abcd"}
+    # The damage is made up for the test.
+    packed = {url: gzip.compress(record(url, url.encode())) for url in "ef"} | {"g": b"noise"}
+    package(tmp_path / "plain.wacz", plain, "a.warc", index=only_the_second)
+    package(tmp_path / "packed.wacz", packed, index=only_the_second)
+    records = read_packages(list_packages(spark, str(tmp_path))).selectExpr("string(payload)", "reason")
+    assert_same_rows(records, [*((url, None) for url in "abcdef"), (None, "no WARC record")])
+
+
+def test_unindexed_places_are_the_bytes_that_no_entry_covers(spark, without_broadcasts):
+    chance, entries, expected = random.Random(1), [], []
+    for number in range(40):
+        member = f"package {number % 3}", f"{number}.warc", 0
+        ranges = [(chance.randrange(0, 110, 5), chance.randrange(5, 30, 5)) for _ in range(number + 1)]
+        entries += [(*member, 1000 * number, 100, *each) for each in [*ranges, ranges[0], (2**62, 2**62)]]
+        free = "".join("x" if any(0 <= at - start < size for start, size in ranges) else " " for at in range(100))
+        expected += [(*member, 1000 * number + gap.start(), len(gap[0])) for gap in re.finditer(" +", free)]
+    schema = "package string, name string, method int, offset long, size long, record_offset long, record_size long"
+    assert_same_rows(unindexed_places(frame(spark, entries, schema), slice_bytes=16), expected)
+
+
 def test_no_pages(spark, tmp_path):
     assert read_packages(write_packages(frame(spark, [], PAGES), str(tmp_path))).count() == 0
