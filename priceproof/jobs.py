@@ -1,6 +1,7 @@
 """All jobs by name, as the command line offers them."""
 
 from priceproof.plans import (
+    any_layout,
     book_changes,
     bundles,
     catalog,
@@ -45,6 +46,7 @@ JOBS = {
         extraction.stored_price_audit,
         extraction.model_rule_agreement,
         price_book.tolerant_status_check,
+        any_layout.any_layout_status_check,
         price_book.price_book,
         price_book.series_price_history,
         price_book.misspelt_spec_prices,

@@ -125,6 +125,16 @@ def grid_listings(grids: DataFrame, keep: Sequence[str]) -> DataFrame:
 
     If the grids have a ``report_date`` column, a value there dates all listings of its grid.
     """
+    price_date = F.coalesce("report_date", parse_date("printed_date"))
+    return _listings(grids, keep, "price_date", price_date)
+
+
+def printed_listings(grids: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Like ``grid_listings``, but with the ``printed_date`` as it stands, readable or not."""
+    return _listings(grids, keep, "printed_date", F.coalesce(F.col("report_date").cast("string"), "printed_date"))
+
+
+def _listings(grids: DataFrame, keep: Sequence[str], date_name: str, date: Column) -> DataFrame:
     if "report_date" not in grids.columns:
         grids = grids.withColumn("report_date", F.lit(None).cast("date"))
     layout, header, cell = F.col("layout"), F.get("header", "col_ix"), F.get("cells", "col_ix")
@@ -141,12 +151,12 @@ def grid_listings(grids: DataFrame, keep: Sequence[str]) -> DataFrame:
     }
     listings = _price_cells(_with_layout(grids, keep)).withColumns(printed).where(has_word("product"))
     place = [*keep, "row_ix", "col_ix"]
-    price_date = F.coalesce("report_date", parse_date("printed_date"))
-    dated = listings.select(*place, *printed, computed_once(price_date=price_date)).where("price_date IS NOT NULL")
+    texts = (name for name in printed if name != date_name)
+    dated = listings.select(*place, *texts, computed_once(**{date_name: date})).where(F.isnotnull(date_name))
     # A generator of its own also keeps the generated method short enough for the JVM to compile.
     key = product_key("table_name", "product", "frequency")
-    return dated.select(*place, "price_date", computed_once(listing_key=key, prices=preferred_prices())).select(
-        *place, "listing_key", "price_date", "prices"
+    return dated.select(*place, date_name, computed_once(listing_key=key, prices=preferred_prices())).select(
+        *place, "listing_key", date_name, "prices"
     )
 
 

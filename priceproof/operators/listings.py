@@ -4,6 +4,8 @@ A listing is one product of one report. Windows here run over one row per listin
 their size is bounded by the calendar, however many rows a listing has.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def date_rows(price_rows: DataFrame) -> DataFrame:
     return price_rows.select("*", computed_once(price_date=parse_date("report_date"))).withColumn("reason", reason)
 
 
-def type_rows(dated: DataFrame) -> DataFrame:
+def type_rows(dated: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
     """Replace the printed cells of dated rows by the product's key and its preferred prices. Redeliveries stay."""
     return dated.withColumn("prices", preferred_prices()).select(
         "row_id",
@@ -39,7 +41,7 @@ def type_rows(dated: DataFrame) -> DataFrame:
         price_basis().alias("basis"),
         "prices",
         single_price("prices").alias("price"),
-        *(name for name in dated.columns if name == "reason"),
+        *(name for name in dated.columns if name in ("reason", *notes)),
     )
 
 
@@ -53,15 +55,18 @@ def distinct_products(dated: DataFrame, by_table: bool = False) -> DataFrame:
     return spellings.select(*REPORT, *keys).distinct()
 
 
-def newest_rows(dated: DataFrame) -> DataFrame:
-    """Per listing of usable dated rows, the last delivered row of its newest date. Only those rows are typed."""
-    by_spelling = last_per_key(dated, [*REPORT, *_SPELLING], ["price_date", *ARRIVAL], PRICE_COLUMNS)
-    return keep_newest(type_rows(by_spelling))
+def newest_rows(dated: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
+    """Per listing of usable dated rows, the last delivered row of its newest date. Only those rows are typed.
+
+    The columns named in ``notes`` stay with their row.
+    """
+    by_spelling = last_per_key(dated, [*REPORT, *_SPELLING], ["price_date", *ARRIVAL], [*PRICE_COLUMNS, *notes])
+    return keep_newest(type_rows(by_spelling, notes), notes)
 
 
-def keep_newest(typed: DataFrame) -> DataFrame:
+def keep_newest(typed: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
     """Like ``newest_rows``, for rows that are typed already."""
-    return last_per_key(typed, LISTING, ["price_date", *ARRIVAL], ["prices"])
+    return last_per_key(typed, LISTING, ["price_date", *ARRIVAL], ["prices", *notes])
 
 
 def final_rows(usable: DataFrame) -> DataFrame:

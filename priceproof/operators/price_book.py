@@ -6,6 +6,8 @@ them or, with ``history``, every version that ever landed, in full. Given the ``
 (``spider``, ``url``), they parse no other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from priceproof.sources.folders import materialize
 
 PRODUCT = ["spider", "document", "listing_key"]
 
-_GRID = ["spider", "document", "origin", "landed_at", "origin_id", "filename", "grid_ix"]
+GRID = ["spider", "document", "origin", "landed_at", "origin_id", "filename", "grid_ix"]
 # Of two quotes for one date, the later in this order wins.
 RECENCY = ["landed_at", "origin_id", "filename", "grid_ix", "row_ix", "col_ix"]
 _PAGE_PROFILES = ("named_tables", "first_table", "all_tables", "tables_no_p", "page_text", "edge_lines")
@@ -33,15 +35,24 @@ def _at_addresses(rows: DataFrame, wanted: DataFrame | None, url: str = "url") -
 
 def row_quotes(dated_rows: DataFrame, routes: DataFrame, history: bool, wanted: DataFrame | None = None) -> DataFrame:
     """The quotes of the sources whose reports arrive tabulated; without ``history``, each product's newest."""
+    rows = chosen_rows(dated_rows, routes, wanted)
+    return typed_row_quotes(listings.type_rows(rows) if history else listings.newest_rows(rows))
+
+
+def chosen_rows(price_rows: DataFrame, routes: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    """The rows that ``row_quotes`` reads."""
     sources = routes.where("channel = 'rows'").select("spider")
     if wanted is None:
-        rows = skew_join(dated_rows, sources, ["spider"], "left_semi")
-    else:
-        rows = _at_addresses(dated_rows, skew_join(wanted, sources, ["spider"], "left_semi"), "report_url")
-    typed = listings.type_rows(rows) if history else listings.newest_rows(rows)
+        return skew_join(price_rows, sources, ["spider"], "left_semi")
+    return _at_addresses(price_rows, skew_join(wanted, sources, ["spider"], "left_semi"), "report_url")
+
+
+def typed_row_quotes(typed: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
+    """Typed rows as quotes, with the columns named in ``notes``."""
     return typed.selectExpr(
         *("spider", "report_url AS document", "'rows' AS origin", "landed_at", "row_id AS origin_id"),
         *("'' AS filename", "0L AS grid_ix", "0 AS row_ix", "0 AS col_ix", "listing_key", "price_date", "prices"),
+        *notes,
     )
 
 
@@ -50,16 +61,25 @@ def _labelled(grids: DataFrame, origin: str, **columns: str) -> DataFrame:
     if "report_date" not in grids.columns:
         columns["report_date"] = "date(NULL)"
     labelled = grids.withColumns({name: F.expr(value) for name, value in columns.items()})
-    return labelled.select(*_GRID, "table_name", "report_date", "rows", "reason")
+    return labelled.select(*GRID, "table_name", "report_date", "rows", "reason")
 
 
 def page_grids(captures: DataFrame, routes: DataFrame, history: bool, wanted: DataFrame | None = None) -> DataFrame:
     """The grids on the pages of the sources that publish them, or a ``reason`` per useless page or table."""
+    return grids_of_pages(chosen_pages(captures, routes, history, wanted), captures, trimmed=not history)
+
+
+def chosen_pages(captures: DataFrame, routes: DataFrame, history: bool, wanted: DataFrame | None) -> DataFrame:
+    """The captures that ``page_grids`` reads, with their sources' settings and without their html."""
     versions = captures.select(*pages.PAGE, *pages.CAPTURE_ORDER)
     versions = versions if history else last_per_key(versions, pages.PAGE, pages.CAPTURE_ORDER)
     sources = routes.where((F.col("channel") == "page") & F.col("profile").isin(*_PAGE_PROFILES))
     chosen = skew_join(versions, sources.select("spider", "channel", "profile", "trim_rows"), ["spider"])
-    chosen = materialize(_at_addresses(chosen.where(~is_downloaded()), wanted))
+    return materialize(_at_addresses(chosen.where(~is_downloaded()), wanted))
+
+
+def grids_of_pages(chosen: DataFrame, captures: DataFrame, trimmed: bool) -> DataFrame:
+    """The grids on the ``chosen_pages``."""
     is_report = F.col("profile") == "named_tables"
     reports, others = (
         fetch_by_id(chosen.where(kind), captures.select("capture_id", "html"), "capture_id")
@@ -67,19 +87,28 @@ def page_grids(captures: DataFrame, routes: DataFrame, history: bool, wanted: Da
     )
     place = {"document": "url", "landed_at": "fetched_at", "origin_id": "capture_id"}
     on_reports = _labelled(pages.named_table_grids(reports), "page", **place)
-    return on_reports.union(_labelled(pages.profile_grids(others, trimmed=not history), "page", **place))
+    return on_reports.union(_labelled(pages.profile_grids(others, trimmed=trimmed), "page", **place))
 
 
 def download_grids(
     downloads: DataFrame, pdf_elements: DataFrame, routes: DataFrame, history: bool, wanted: DataFrame | None = None
 ) -> DataFrame:
     """The grids in the fetched report files, the last of each name in a fetch, or a ``reason`` per useless file."""
+    return grids_of_downloads(chosen_downloads(downloads, routes, history, wanted), pdf_elements)
+
+
+def chosen_downloads(downloads: DataFrame, routes: DataFrame, history: bool, wanted: DataFrame | None) -> DataFrame:
+    """The files that ``download_grids`` reads."""
     if history:
         versions = downloads.groupBy("spider", "url", "fetched_at", "filename").agg(F.max("file_id").alias("file_id"))
     else:
         versions = documents.current_file_ids(downloads)
     sourced = skew_join(versions, routes.where("channel <> 'rows'").select("spider", "channel", "profile"), ["spider"])
-    files = fetch_by_id(_at_addresses(sourced.where(is_downloaded()), wanted).select("file_id"), downloads, "file_id")
+    return fetch_by_id(_at_addresses(sourced.where(is_downloaded()), wanted).select("file_id"), downloads, "file_id")
+
+
+def grids_of_downloads(files: DataFrame, pdf_elements: DataFrame) -> DataFrame:
+    """The grids in the ``chosen_downloads``."""
     grids = extraction.grids_of_files(files, pdf_elements, real_dates=True)
     return _labelled(grids, "download", document="url", landed_at="fetched_at", origin_id="file_id")
 
@@ -96,13 +125,14 @@ def mail_grids(attachments: DataFrame, routes: DataFrame, history: bool) -> Data
 
 def grid_quotes(grids: DataFrame) -> DataFrame:
     """The quotes in accepted grids."""
-    return grid_listings(grids, _GRID)
+    return grid_listings(grids, GRID)
 
 
-def newest_quotes(quotes: DataFrame) -> DataFrame:
-    """The book: each product's quote of the newest date, with its single ``price``."""
-    newest = last_per_key(quotes, PRODUCT, ["price_date", *RECENCY], ["prices", "origin"])
-    return newest.select(*PRODUCT, "price_date", "prices", single_price("prices").alias("price"), "origin", "origin_id")
+def newest_quotes(quotes: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
+    """The book: each product's quote of the newest date, with its single ``price`` and the columns in ``notes``."""
+    newest = last_per_key(quotes, PRODUCT, ["price_date", *RECENCY], ["prices", "origin", *notes])
+    price = single_price("prices").alias("price")
+    return newest.select(*PRODUCT, "price_date", "prices", price, "origin", "origin_id", *notes)
 
 
 def _scope(document: str) -> Column:
@@ -130,12 +160,35 @@ def price_histories(ready: DataFrame, quotes: DataFrame, routes: DataFrame) -> D
 
 
 def closest_quotes(ready: DataFrame, book: DataFrame, routes: DataFrame, threshold: float) -> DataFrame:
-    """Per ready row with a match in the book: ``listing_key``, ``similarity``, ``price_date`` and ``price``."""
+    """Per ready row with a match: ``listing_key``, ``method``, ``similarity``, ``price_date`` and ``price``."""
     products = materialize(last_per_key(_scoped(book, routes), listings.LISTING, ["price_date", "document"], ["price"]))
     specs = materialize(_sought(ready).select("line_no", "sic", *listings.REPORT, "probe"))
     matches = specs.join(matching.closest_products(specs, products, threshold).drop("sic"), "line_no")
     quoted = skew_join(matches, products, listings.LISTING)
-    return quoted.select("line_no", "listing_key", "similarity", "price_date", "price")
+    method = "if(similarity = 1, 'exact', 'closest') AS method"
+    return quoted.selectExpr("line_no", "listing_key", method, "similarity", "price_date", "price")
+
+
+def best_quotes(
+    ready: DataFrame, book: DataFrame, routes: DataFrame, threshold: float, notes: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``closest_quotes``, but a product whose words are merely misspelt goes before one with other words.
+
+    Such a match has a ``similarity`` of 1. Also gives ``n_tied`` and the book's columns in ``notes``.
+    """
+    newest = last_per_key(_scoped(book, routes), listings.LISTING, ["price_date", "document"], ["price", *notes])
+    products, probe = materialize(newest), [*listings.REPORT, "probe"]
+    specs = _sought(ready).select("line_no", "sic", *probe)
+    tried = materialize(skew_join(specs, typos.fewest_typos(specs, products, listings.REPORT), probe, "left"))
+    same_words = tried.where("listing_key IS NOT NULL").selectExpr(
+        "line_no", *listings.LISTING, "if(n_typos = 0, 'exact', 'misspelt') AS method", "1D AS similarity", "n_tied"
+    )
+    rest = tried.where("listing_key IS NULL").select(specs.columns)
+    searched = skew_join(products, rest.select(listings.REPORT).distinct(), listings.REPORT, "left_semi")
+    closest = rest.join(matching.closest_products(rest, searched, threshold).drop("sic"), "line_no")
+    matches = same_words.union(closest.selectExpr("line_no", *listings.LISTING, "'closest'", "similarity", "n_tied"))
+    quoted = skew_join(matches, products, listings.LISTING)
+    return quoted.select("line_no", "listing_key", "method", "similarity", "n_tied", *notes, "price_date", "price")
 
 
 def misspelt_quotes(ready: DataFrame, book: DataFrame, routes: DataFrame) -> DataFrame:

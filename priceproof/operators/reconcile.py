@@ -77,9 +77,8 @@ def rate_matches(lines: DataFrame, metadata: DataFrame, matches: DataFrame, keye
     stored = skew_join(lines, metadata.select("sic", "last_index_price", "specification"), ["sic"], "left")
     flags = keyed_by_rule.selectExpr("spider", "sic", "true AS key_by_rule")
     matched = skew_join(stored, flags, ["spider", "sic"], "left").join(matches, "line_no", "left")
-    method = F.expr("CASE WHEN similarity = 1 THEN 'exact' WHEN similarity < 1 THEN 'closest' END AS method")
     rated = with_status(matched.withColumn("price_date_raw", F.col("price_date").cast("string")))
-    found = ["key_by_rule", "listing_key", method, "similarity"]
+    found = ["key_by_rule", *matches.drop("line_no", "price_date", "price").columns]
     return rated.fillna({"key_by_rule": False}).select("line_no", *REPORT_COLUMNS, *found)
 
 

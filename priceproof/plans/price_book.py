@@ -4,8 +4,9 @@ Each stores the ``grids`` of its pages, downloads and mail, with the unreadable
 """
 
 import datetime as dt
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +28,24 @@ from priceproof.sources.folders import materialize
 from priceproof.sources.output import Output, concurrently
 from priceproof.sources.record_files import write_reports
 
-TOLERANT_REPORTS = "tolerant_status_report"
+# For each channel, the step that gives its quotes.
+Channels = dict[str, Callable[[], DataFrame]]
 
 _BOOK_SCHEMA = "spider STRING, document STRING, listing_key STRING, price_date DATE, prices ARRAY<DOUBLE>, price DOUBLE"
 
 
+class Fallbacks(NamedTuple):
+    """How a check reads its ``channels`` and finds a series' ``match``, and the ``name`` that its folders start with.
+
+    ``notes`` are flags of the quotes that go into the report.
+    """
+
+    name: str
+    channels: Callable[..., Channels]
+    match: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+    notes: Sequence[str] = ()
+
+
 def _channels(
     inputs: Inputs,
     routes: DataFrame,
@@ -39,7 +53,7 @@ def _channels(
     attachments: Callable[[], DataFrame],
     history: bool = False,
     wanted: DataFrame | None = None,
-) -> dict[str, Callable[[], DataFrame]]:
+) -> Channels:
     """For each channel, the step that gives the quotes of the sources in ``routes``, at the ``wanted`` addresses."""
 
     def quotes(name: str, grids: DataFrame) -> DataFrame:
@@ -108,8 +122,16 @@ def tolerant_status_check(
     with what ``similarity`` it matched. Frozen, daily and weekly products are never taken for others.
     A channel whose input fails is recorded and skipped. The CSV report has a folder of its own.
     """
-    run_date, inputs, output = run_date or today(), Inputs(spark, data_dir), Output(spark, output_dir)
-    run = output.within(f"tolerant_runs/run_date={run_date}")
+    fallbacks = Fallbacks("tolerant", _channels, partial(book.closest_quotes, threshold=threshold))
+    return check_with_fallbacks(Inputs(spark, data_dir), Output(spark, output_dir), run_date, watchlist, fallbacks)
+
+
+def check_with_fallbacks(
+    inputs: Inputs, output: Output, run_date: dt.date | None, watchlist: DataFrame | str | None, how: Fallbacks
+) -> DataFrame:
+    """Assign by rule what the model left open, read the watched documents, match, and write the ranked report."""
+    run_date = run_date or today()
+    run = output.within(f"{how.name}_runs/run_date={run_date}")
     inputs = inputs.with_lines(run.screen("watchlist", watchlist_lines(inputs, watchlist)))
     inputs = inputs.with_assignments(materialize(inputs.assignments))
     catalog = materialize(inputs.catalog())
@@ -121,11 +143,11 @@ def tolerant_status_check(
     # Categories decide which pages are wanted, while files can be chosen only once the mail is read.
     categories = materialize(_categories_by_rule(inputs, catalog))
     addresses = materialize(worklist_with(categories).select("spider", "url").distinct())
-    prices, mailed_files = _readable_book(inputs, run, addresses)
+    prices, mailed_files = _readable_book(inputs, run, addresses, how.channels, how.notes)
     by_rule = run.save("assigned_by_rule", categories.union(_files_by_rule(inputs, catalog, mailed_files)))
     work = worklist_with(by_rule)
     ready = run.screen("worklist", work.select(*WORK_COLUMNS, unready_reason().alias("reason")))
-    matches = book.closest_quotes(ready, prices, inputs.routes, threshold)
+    matches = how.match(ready, prices, inputs.routes)
 
     size = Observation()
     rated = reconcile.rate_matches(inputs.lines, inputs.metadata, matches, by_rule.where("assigned IS NOT NULL"))
@@ -133,7 +155,7 @@ def tolerant_status_check(
     dated, order = report.withColumn("run_date", F.lit(run_date)), reconcile.report_order()
     n_files = n_report_files(size.get["n_rows"])
     ranked = dated.repartitionByRange(n_files, *order, "line_no").sortWithinPartitions(*order)
-    write_reports(ranked, output.folder / TOLERANT_REPORTS, [run_date], extra=["method", "similarity"])
+    write_reports(ranked, output.folder / f"{how.name}_status_report", [run_date], ["method", "similarity", *how.notes])
     return report
 
 
@@ -141,18 +163,21 @@ def _routes_of(inputs: Inputs, series: DataFrame) -> DataFrame:
     return inputs.routes.join(series.select("spider").distinct(), "spider", "left_semi")
 
 
-def _readable_book(inputs: Inputs, run: Output, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _readable_book(
+    inputs: Inputs, run: Output, wanted: DataFrame, read: Callable[..., Channels] = _channels, notes: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
     """The book of the ``wanted`` sources and addresses, as far as it can be read, and their mailed files' names."""
     routes, mail, names = _routes_of(inputs, wanted), run.within("mail"), "spider STRING, filename STRING"
-    channels = _channels(
+    channels = read(
         inputs, routes, run, lambda: mail.save("attachments", newest_files(inputs, routes, mail)), wanted=wanted
     )
 
     def stored_book(name: str) -> Callable[[], DataFrame]:
-        return lambda: run.within(name).save("book", book.newest_quotes(channels[name]()))
+        return lambda: run.within(name).save("book", book.newest_quotes(channels[name](), notes))
 
     books = run.isolate({name: stored_book(name) for name in channels})
-    prices = reduce(DataFrame.union, books.values()) if books else inputs.spark.createDataFrame([], _BOOK_SCHEMA)
+    schema = ", ".join([_BOOK_SCHEMA, *(f"{note} BOOLEAN" for note in notes)])
+    prices = reduce(DataFrame.union, books.values()) if books else inputs.spark.createDataFrame([], schema)
     return prices, mail.read("attachments", names) if "mail" in books else inputs.spark.createDataFrame([], names)
 
 

@@ -11,7 +11,7 @@ import pytest
 
 from priceproof.jobs import JOBS
 from priceproof.statements import statement_names
-from tests.brute_force import book, checks, files, pages, paths, spans
+from tests.brute_force import book, checks, files, pages, paths, spans, values
 from tests.support import assert_same_rows
 
 STATED_IN_SQL = sorted(JOBS.keys() & statement_names())
@@ -138,7 +138,21 @@ def report_covers_the_watchlist_with_known_answers(result, data):
     assert by_rule <= reported <= by_rule | by_model and bool(reported - by_rule) == bool(by_model)
 
 
+def no_match_of_the_tolerant_check_is_lost(result, data):
+    tolerant = {row[0]: row[-3:-1] for row in book.tolerant_status_check(data)}
+    specs = {row["line_no"]: values.key(row["extract_spec"]) for row in data.rows("build_worklist")}
+    assert sorted(row["line_no"] for row in result) == sorted(tolerant)
+    for row in result:
+        key, method = tolerant[row["line_no"]]
+        assert row["method"] or not method
+        assert method != "exact" or (row["listing_key"], row["method"]) == (key, method)
+        if row["method"]:
+            n_typos = values.n_typos(specs[row["line_no"]], row["listing_key"])
+            assert row["method"] == {None: "closest", 0: "exact"}.get(n_typos, "misspelt")
+
+
 PROPERTIES = {
+    "any_layout_status_check": no_match_of_the_tolerant_check_is_lost,
     "assignment_requests": each_series_is_asked_about_once,
     "extraction_gaps": gaps_are_the_rows_without_an_item,
     "model_status_check": report_covers_the_watchlist_with_known_answers,
