@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceproof.llm.documents import unwrapped
+from priceproof.llm.documents import join_side, unwrapped
 from priceproof.operators.ordered import SlicedWindow
 from priceproof.sources.folders import materialize_measured
 
@@ -72,7 +72,7 @@ def pack_pieces(
         final.append(places.where(~underfull))
         places, n_groups = places.where(underfull).withColumn("group", F.col("group") % fewer), fewer
 
-    layout = reduce(DataFrame.union, final, places).select("piece_no", "bin", "offset")
+    layout = join_side(reduce(DataFrame.union, final, places).select("piece_no", "bin", "offset"))
     return unwrapped(numbered.join(layout, "piece_no"), sequence_id=F.col("bin"), offset=F.col("offset"))
 
 
