@@ -42,6 +42,7 @@ JOBS = {
         extraction.mail_prices,
         extraction.mail_file_prices,
         extraction.mail_pdf_prices,
+        extraction.workbook_prices,
         extraction.extraction_gaps,
         extraction.stored_price_audit,
         extraction.model_rule_agreement,

@@ -7,12 +7,13 @@ a key, after the listings have been reduced to the newest one per key.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from priceproof.functions.files import file_kind
 from priceproof.functions.prices import NO_PRICE, single_price
 from priceproof.functions.text import product_key
 from priceproof.operators import documents, listings, mailbox, pages, pdf_layout
 from priceproof.operators.grids import element_grids, grid_listings, text_grids
 from priceproof.operators.relational import fetch_by_id, last_per_key, skew_join
-from priceproof.operators.sheets import trimmed_sheets
+from priceproof.operators.sheets import sheet_listings, trimmed_sheets
 from priceproof.operators.worklist import UNIT, unready_reason
 from priceproof.sources.folders import materialize
 
@@ -22,6 +23,9 @@ PRICE_TOLERANCE = 0.000001
 # Where a grid was found: the capture, file or message, the attachment, and its place there.
 _GRID_PLACE = ["doc_id", "attachment", "grid_ix"]
 _ATTACHMENT = [*UNIT, "message_id", "filename"]
+_WORKBOOK = ["origin", "doc_id", "filename"]
+# The unit that a mailed file serves.
+_MAILED_WORK_KEY = "if(unit_by = 'file', filename, 'all')"
 
 
 def units_of(worklist: DataFrame) -> DataFrame:
@@ -89,7 +93,7 @@ def decode_attachments(
     """
     is_workbook, is_pdf = F.col("kind") == "workbook", F.col("content_type") == mailbox.PDF_TYPE
     served = skew_join(attachments, routes.select("spider", "unit_by", "profile"), ["spider"]).withColumns(
-        {"work_key": F.expr("if(unit_by = 'file', filename, 'all')"), "pdf": F.when(is_pdf, F.col("content"))}
+        {"work_key": F.expr(_MAILED_WORK_KEY), "pdf": F.when(is_pdf, F.col("content"))}
     )
     reason = (
         F.when(F.isnull("filename"), "no usable attachment")
@@ -124,6 +128,16 @@ def mail_pdf_grids(decoded: DataFrame) -> DataFrame:
     return _unit_grids(grids, "message_id", "filename")
 
 
+def unit_workbooks(downloaded: DataFrame, attachments: DataFrame, routes: DataFrame) -> DataFrame:
+    """The workbooks among ``current_downloads`` and usable attachments, each with its unit and its ``content``."""
+    sent = attachments.where(F.col("content_type") == mailbox.XLSX_TYPE)
+    mailed = skew_join(sent, routes.select("spider", "unit_by"), ["spider"])
+    files = downloaded.selectExpr(*UNIT, "'download' AS origin", "file_id AS doc_id", "filename", "content").union(
+        mailed.selectExpr("spider", _MAILED_WORK_KEY, "'mail'", "message_id", "filename", "content")
+    )
+    return files.where(file_kind("filename") == "workbook")
+
+
 def match_grids(worklist: DataFrame, grids: DataFrame) -> DataFrame:
     """Give each worklist row the newest matching listing in its unit's grids, or a ``reason``.
 
@@ -132,8 +146,20 @@ def match_grids(worklist: DataFrame, grids: DataFrame) -> DataFrame:
     """
     found = grid_listings(grids.where("reason IS NULL"), [*UNIT, *_GRID_PLACE])
     newest = last_per_key(found, [*UNIT, "listing_key"], ["price_date", *_GRID_PLACE, "row_ix", "col_ix"], ["prices"])
+    return _with_listing(worklist, newest, grids)
+
+
+def match_sheet_rows(worklist: DataFrame, rows: DataFrame) -> DataFrame:
+    """Like ``match_grids``, for the ``read_sheet_rows`` of the ``unit_workbooks``. No sheet is ever gathered."""
+    found = sheet_listings(rows.where("reason IS NULL"), [*UNIT, *_WORKBOOK])
+    recency = ["price_date", *_WORKBOOK, "sheet_ix", "row_ix", "col_ix"]
+    return _with_listing(worklist, last_per_key(found, [*UNIT, "listing_key"], recency, ["prices"]), rows)
+
+
+def _with_listing(worklist: DataFrame, newest: DataFrame, read: DataFrame) -> DataFrame:
+    """Join each row to the ``newest`` listing of its key. What was ``read`` for its unit explains a missing one."""
     has_table = F.bool_or(F.isnull("reason"))
-    served = grids.groupBy(*UNIT).agg(has_table.alias("has_table"), F.when(~has_table, F.min("reason")).alias("detail"))
+    served = read.groupBy(*UNIT).agg(has_table.alias("has_table"), F.when(~has_table, F.min("reason")).alias("detail"))
     matched = skew_join(skew_join(_keyed(worklist), newest, [*UNIT, "listing_key"], "left"), served, UNIT, "left")
     missing = F.when(F.isnull("has_table"), "no_document").when(~F.col("has_table"), "no_table")
     return matched.withColumn("reason", F.coalesce(unready_reason(), missing, _unmatched_reason()))

@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 from priceproof.operators import extraction, pages, replies
 from priceproof.operators.worklist import WORK_COLUMNS, is_downloaded, unready_reason
 from priceproof.plans.inputs import Inputs
-from priceproof.plans.mail import store_trimmed_attachments
+from priceproof.plans.mail import newest_files, store_trimmed_attachments
 from priceproof.plans.status import report_on, today, watchlist_lines
 from priceproof.sources.folders import materialize
 from priceproof.sources.output import Output, accepted, concurrently
+from priceproof.sources.spreadsheets import read_sheet_rows
 
 _TABLE_PAGES = "channel = 'page' AND profile IN ('first_table', 'all_tables', 'tables_no_p', 'page_text')"
 _CSV_PAGES = "channel = 'page' AND profile = 'edge_lines'"
 
 _ITEM = ("line_no", "sic", "spider", "price_date", "prices")
+_WORKBOOK_CELL = ("origin", "doc_id", "filename", "sheet_ix", "row_ix", "col_ix")
 _OUTCOME_SCHEMA = """
     line_no BIGINT, sic STRING, spider STRING, price_date DATE, prices ARRAY<DOUBLE>, reason STRING, detail STRING"""
 
@@ -68,6 +70,19 @@ def _from_mail(inputs: Inputs, work: DataFrame, output: Output, grids: Callable
     return _from_grids(work, grids(store_trimmed_attachments(inputs, sources, output)), output)
 
 
+def _from_workbooks(inputs: Inputs, work: DataFrame, output: Output) -> DataFrame:
+    sources = inputs.routes.join(work.select("spider").distinct(), "spider", "left_semi")
+    downloaded, mailed = concurrently(
+        inputs.spark,
+        lambda: extraction.current_downloads(extraction.units_of(work.where(is_downloaded())), inputs.downloads),
+        lambda: newest_files(inputs, sources, output),
+    )
+    rows = read_sheet_rows(extraction.unit_workbooks(downloaded, mailed, inputs.routes), with_formats=True)
+    matched = extraction.match_sheet_rows(work, output.split("sheet_rows", rows))
+    described = matched.select(*_ITEM, *_WORKBOOK_CELL, "work_key", "extract_spec", "reason", "detail")
+    return output.screen("items", described)
+
+
 def _extract(
     inputs: Inputs, output: Output, method: Method, rows: Column | str, assigned: bool = True
 ) -> tuple[DataFrame, DataFrame]:
@@ -161,6 +176,19 @@ def mail_pdf_prices(spark: SparkSession, data_dir: str, output_dir: str | None =
     return items.selectExpr(*_ITEM, "doc_id AS message_id", "attachment AS filename")
 
 
+def workbook_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Extract prices from the current downloaded and mailed workbooks, read whole however long they are.
+
+    Nothing is trimmed, so a product in the middle of a long sheet is found, and real date cells count as dates.
+    Each item names its sheet, row and column, counted from 0; of equal dates the last file and cell wins.
+    The job stores ``sheet_rows`` in place of grids. A series whose unit has no filled workbook has no_document.
+    """
+    output = Output(spark, output_dir).within("whole_workbooks")
+    rows = is_downloaded() | (F.col("channel") == "mail")
+    _, items = _extract(Inputs(spark, data_dir), output, _from_workbooks, rows)
+    return items.select(*_ITEM, *_WORKBOOK_CELL)
+
+
 def status_check_run(
     spark: SparkSession,
     data_dir: str,

@@ -162,6 +162,42 @@ def mail_pdf_prices(data):
     return extract(data, lambda work: work["channel"] == "mail", grids_of)
 
 
+def workbook_prices(data):
+    sources = {source["spider"]: source for source in data.rows("source_routes")}
+    contents = {row["file_id"]: row["content"] for row in data.rows("downloads")}
+
+    def files_of(work):
+        if work["channel"] == "download" or is_report_file(work):
+            for file in data.rows("refresh_downloads"):
+                if (file["spider"], file["url"]) == (work["spider"], work["url"]):
+                    yield "download", file["file_id"], file["filename"], contents[file["file_id"]]
+        for source, name, message_id, declared, payload in files.attachments(data):
+            served = source["spider"], name if source["unit_by"] == "file" else "all"
+            if served == (work["spider"], work["work_key"]) and declared == files.XLSX:
+                yield "mail", message_id, name, payload
+
+    @cache
+    def quotes_in(content):
+        found = defaultdict(list)
+        for sheet_ix, grid in enumerate(file_grids("any.xlsx", content, files.dense, real_dates=True)):
+            for row_ix, col_ix, key, date, prices in values.listings(*grid):
+                found[key].append((date, (sheet_ix, row_ix, col_ix), prices))
+        return found
+
+    for row in data.rows("build_worklist"):
+        matches = [
+            (date, (origin, doc_id, name, *cell), prices)
+            for origin, doc_id, name, content in (
+                files_of(sources[row["spider"]] | row) if row["readiness"] == "ready" else []
+            )
+            if files.kind(name) == "workbook"
+            for date, cell, prices in quotes_in(content)[values.key(row["extract_spec"])]
+        ]
+        if matches:
+            date, place, prices = max(matches)
+            yield row["line_no"], row["sic"], row["spider"], date, prices, *place
+
+
 @cache
 def items_by_rule(data):
     """The (line_no, sic, spider, date, prices, ...) that the whole check extracts."""
