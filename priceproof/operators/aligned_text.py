@@ -14,6 +14,10 @@ from priceproof.functions.text import WHITE_SPACE, strip
 from priceproof.operators.grids import grid_listings
 
 _GAP = "  "
+# A line drawn across a table or under its headings.
+_RULE = r"[ \t]*+[-=_*~]{3}[-=_*~ \t]*+\r?(?:\n|\z)"
+# The start of a line, up to a cell after the first that is a bare number.
+_UP_TO_AMOUNT = r"[^\n]*?(?:\S {2,}+|\| *+)[-$]*+[0-9][0-9.,]*+(?![^\s|])"
 
 
 def aligned_listings(reports: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -39,14 +43,28 @@ def aligned_grids(text: Column | str) -> Column:
 
 
 def with_bars(text: Column | str) -> Column:
-    """The text with " | " between the cells of its ``aligned_grids``, for whatever reads ``text_grids``."""
+    """The text with " | " between the cells of its ``aligned_grids``, for whatever reads ``text_grids``.
+
+    Drawn lines go. A paragraph with bars of its own gets no more, so one text may hold tables of both kinds.
+    """
 
     def paragraph(lines: Column, start: Column, first: Column, end: Column) -> Column:
-        rows = let(F.slice(lines, first + 1, end - first), _in_columns)
-        barred = F.transform(rows, lambda cells: F.array_join(cells, " | "))
+        spaced = F.slice(lines, first + 1, end - first)
+        has_bars = F.exists(F.slice(lines, start + 1, end - start), lambda line: line.contains("|"))
+        rows = F.transform(let(spaced, _in_columns), lambda cells: F.array_join(cells, " | "))
+        barred = F.when(has_bars, spaced).otherwise(rows)
         return F.concat(F.slice(lines, start + 1, first - start), barred, F.slice(lines, end + 1, 1))
 
-    return F.array_join(F.flatten(_map_paragraphs(text, paragraph)), "\n")
+    return F.array_join(F.flatten(_map_paragraphs(_without_rules(text), paragraph)), "\n")
+
+
+def _without_rules(text: Column | str) -> Column:
+    """The text without its drawn lines, which leave no position blank and part a table from its name.
+
+    One between a line with amounts and a line without closes a table, and leaves a blank line in its place.
+    """
+    closing = rf"(?dm)^((?={_UP_TO_AMOUNT})[^\n]*+\n){_RULE}(?!{_UP_TO_AMOUNT})"
+    return F.regexp_replace(F.regexp_replace(text, closing, "$1\n"), f"(?dm)^{_RULE}", "")
 
 
 def _map_paragraphs(text: Column | str, function: Callable[[Column, Column, Column, Column], Column]) -> Column:

@@ -28,10 +28,9 @@ _AFTER_ALL_GRIDS = 1 << 32
 
 
 def with_ruled_columns(files: DataFrame) -> DataFrame:
-    """Put bars between the space-aligned columns of the text files that have none. Other ``content`` stays as it is."""
+    """Take the drawn lines out of text files and put bars between their aligned columns. Other ``content`` stays."""
     text = F.when(file_kind("filename") == "text", utf8_text(F.col("content")))
-    ruled = F.when(~text.contains("|"), with_bars(text).cast("binary"))
-    return files.withColumn("content", F.coalesce(ruled, "content"))
+    return files.withColumn("content", F.coalesce(with_bars(text).cast("binary"), "content"))
 
 
 def printed_rows(price_rows: DataFrame) -> DataFrame:

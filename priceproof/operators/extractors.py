@@ -128,8 +128,7 @@ def _numbered(rows: DataFrame, document_id: Column, blocks: Column) -> DataFrame
 
 
 def _file_blocks() -> Column:
-    text = F.when(F.col("text").contains("|"), F.col("text")).otherwise(with_bars("text"))
-    return F.when(F.isnull("reason"), F.coalesce(text_blocks(text), sheet_grids("sheets")))
+    return F.when(F.isnull("reason"), F.coalesce(text_blocks(with_bars("text")), sheet_grids("sheets")))
 
 
 def page_blocks(units: DataFrame, captures: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """A decoder that finds the positioned text of plain, generated PDFs, such as mailed price sheets.
 
-It reads uncompressed and Flate-compressed pages in single-byte fonts. Scans, encrypted files, turned text
-and composite fonts need a full PDF library, which ``read_text_runs`` takes as its ``decoder``.
+It reads uncompressed and Flate-compressed pages in single-byte fonts. Scans, encrypted files, composite fonts,
+turned text and text in form objects need a full PDF library, which ``read_text_runs`` takes as its ``decoder``.
 """
 
 import re
@@ -22,6 +22,7 @@ _OBJECT = re.compile(rb"(?<!\d)(\d+) \d+ obj(.*?)(?:stream\r?\n(.*?)endstream\s*
 _TOKEN = re.compile(rb"\((?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*\)|<[0-9A-Fa-f\s]*>|/?[^\s()<>\[\]/]+", re.DOTALL)
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|\r?\n|(.))", re.DOTALL)
 _CONTROLS = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", None: b""}
+_SHOW_TEXT = (b"Tj", b"TJ", b"'", b'"')
 
 _Matrix = tuple[float, float, float, float, float, float]
 _UNMOVED = (1.0, 0.0, 0.0, 1.0, 0.0, 0.0)
@@ -37,6 +38,9 @@ def plain_pdf_runs(content: bytes) -> list[Run]:
     if re.search(rb"/(?:Encrypt|Type0|ObjStm)\b", content):
         raise ValueError("needs a full PDF decoder")
     objects = {number: (entries, stream) for number, entries, stream in _OBJECT.findall(content)}
+    forms = (_unpacked(*each) for each in objects.values() if re.search(rb"/Subtype\s*/Form\b", each[0]))
+    if any(token in _SHOW_TEXT for form in forms for token in _TOKEN.findall(form)):
+        raise ValueError("text in a form object needs a full PDF decoder")
 
     def linked(entries: bytes, key: bytes) -> list[bytes]:
         value = re.search(key + rb"\s*(\[[^\]]*\]|\d+ \d+ R)", entries)
@@ -47,8 +51,7 @@ def plain_pdf_runs(content: bytes) -> list[Run]:
         for child in linked(entries, b"/Kids") or linked(entries, b"/Pages"):
             yield from pages(child)
         if re.search(rb"/Type\s*/Page\b", entries):
-            streams = (objects[number] for number in linked(entries, b"/Contents"))
-            yield b"\n".join(zlib.decompress(data) if b"/FlateDecode" in about else data for about, data in streams)
+            yield b"\n".join(_unpacked(*objects[number]) for number in linked(entries, b"/Contents"))
 
     (root,) = linked(content[content.rfind(b"/Root") :], b"/Root")
     return [(page_no, *run) for page_no, page in enumerate(pages(root), start=1) for run in _page_runs(page)]
@@ -66,6 +69,10 @@ def read_text_runs(content: Column | str, decoder: Decoder = plain_pdf_runs) ->
     return per_value(decode_pdf, _RESULT)(content)
 
 
+def _unpacked(entries: bytes, stream: bytes) -> bytes:
+    return zlib.decompress(stream) if b"/FlateDecode" in entries else stream
+
+
 def _page_runs(page: bytes) -> Iterator[tuple[float, float, float, str]]:
     """``frame`` places what is drawn on the page, and ``line`` places the current line of text in the frame."""
     frame, line, leading, size, saved, operands = _UNMOVED, _UNMOVED, 0.0, 0.0, [], []
@@ -90,7 +97,7 @@ def _page_runs(page: bytes) -> Iterator[tuple[float, float, float, str]]:
             line, leading = _within((1, 0, 0, 1, right, up), line), -up if token == b"TD" else leading
         elif token in (b"T*", b"'", b'"'):
             line = _within((1, 0, 0, 1, 0, -leading), line)
-        if token in (b"Tj", b"TJ", b"'", b'"'):
+        if token in _SHOW_TEXT:
             along, rise, _, height, x, y = _within(line, frame)
             if abs(rise) >= along:
                 raise ValueError("turned text needs a full PDF decoder")
