@@ -74,15 +74,15 @@ class Scanner:
 
     def find_secrets(self, text: str) -> list[_Span]:
         known = list(_known_forms(text))
-        pending, covered_to, found = sorted((span[1:] for span in known), reverse=True), 0, known.copy()
+        pending, covered_to = sorted((match.span(1) for _, match in known), reverse=True), 0
+        found = [(kind, *match.span(), self._chars_per_token(match[1])) for kind, match in known]
         for run in re.finditer(f"[!-~]{{{self.min_length},}}", text):
             for start, end in self._random_spans(text, *run.span()):
                 while pending and pending[-1][0] <= start:
                     covered_to = max(covered_to, pending.pop()[1])
                 if end > covered_to:
-                    found.append((RANDOM, start, end))
-        found.sort(key=lambda span: (span[1], _KINDS.index(span[0])))
-        return [(kind, start, end, self._chars_per_token(text[start:end])) for kind, start, end in found]
+                    found.append((RANDOM, start, end, self._chars_per_token(text[start:end])))
+        return sorted(found, key=lambda span: (span[1], _KINDS.index(span[0])))
 
     def _random_spans(self, text: str, start: int, end: int) -> list[tuple[int, int]]:
         """The keys in a run of visible characters, or the whole run if it is a password with punctuation in it."""
@@ -144,6 +144,9 @@ def scan_secrets(
     characters, or of any visible ones if it mixes cases like a password, is ``RANDOM`` if it takes no more
     than ``max_chars_per_token``, unless it is a known digest or an identifier made of words.
 
+    The span of a known form is its whole match, so that of an assignment starts at its keyword. Its
+    ``chars_per_token`` is that of the assigned value alone.
+
     Texts are scanned whole and row by row, so repeats and nulls elsewhere do not matter. A null or empty
     text has no secrets, and no rows give no rows.
     """
@@ -151,9 +154,9 @@ def scan_secrets(
     return docs.withColumn("secrets", per_value(find_secrets, _SPANS_TYPE)(F.coalesce("text", F.lit(""))))
 
 
-def _known_forms(text: str) -> Iterator[tuple[str, int, int]]:
+def _known_forms(text: str) -> Iterator[tuple[str, re.Match]]:
     for kind, (pattern, min_length) in KNOWN_FORMS.items():
-        yield from ((kind, *match.span(1)) for match in pattern.finditer(text) if len(match[1]) >= min_length)
+        yield from ((kind, match) for match in pattern.finditer(text) if len(match[1]) >= min_length)
 
 
 def _mixes_cases(run: str) -> bool:

@@ -25,7 +25,7 @@ FORMS = [
 
 def known_spans(text: str | None) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in FORMS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -106,5 +106,11 @@ def test_odd_rows_and_overlapping_forms(spark):
     ]
     found = found_in(spark, texts)
     assert [[span for span in spans if span[0] != "random"] for spans in found] == list(map(known_spans, texts))
-    assert found[-3] == [("assign", 14, 38), ("hex", 14, 38)]
+    assert found[-3] == [("assign", 2, 38), ("hex", 14, 38)]
     assert found_in(spark, []) == []
+
+
+def test_an_assignment_spans_its_keyword_but_only_its_value_must_be_long_enough(spark, tmp_path):
+    frame(spark, [(1, "password=abcde é PASSWD: 'abcdef'")]).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:17:32"
+    assert_same_rows(secret_findings(spark, str(tmp_path)), [(1, 1, 0, 0, sha256(listed), listed, 0)])
