@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from priceproof.functions.python_values import BATCH_BYTES_SETTING, in_small_batches
 from priceproof.operators.stacked_headers import stacked_listings
 from priceproof.sources import html_spans
+from priceproof.sources.spreadsheets import read_sheet_rows
 
 
 def long_table(n_rows: int) -> str:
@@ -53,3 +54,7 @@ def test_a_sessions_own_batch_limit_is_kept(spark):
     session.conf.set(BATCH_BYTES_SETTING, "5000")
     in_small_batches(session.range(1))
     assert session.conf.get(BATCH_BYTES_SETTING) == "5000"
+
+
+def test_workbooks_come_in_small_batches(spark):
+    assert most_documents_at_once(spark, lambda texts: read_sheet_rows(texts.selectExpr("binary(html) content"))) < 30
