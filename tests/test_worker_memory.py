@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from priceproof.functions.python_values import BATCH_BYTES_SETTING, in_small_batches
+from priceproof.operators import pages
 from priceproof.operators.stacked_headers import stacked_listings
 from priceproof.sources import html_spans
 from priceproof.sources.spreadsheets import read_sheet_rows
@@ -58,3 +59,8 @@ def test_a_sessions_own_batch_limit_is_kept(spark):
 
 def test_workbooks_come_in_small_batches(spark):
     assert most_documents_at_once(spark, lambda texts: read_sheet_rows(texts.selectExpr("binary(html) content"))) < 30
+
+
+def test_pages_to_clean_come_in_small_batches(spark):
+    columns = "html", "'page_text' AS profile", "false AS trim_rows"
+    assert most_documents_at_once(spark, lambda texts: pages.clean_content(texts.selectExpr(*columns))) < 30
