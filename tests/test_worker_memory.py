@@ -3,10 +3,11 @@
 import tracemalloc
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from priceproof.functions.python_values import BATCH_BYTES_SETTING, in_small_batches
-from priceproof.operators import pages
+from priceproof.operators import documents, mailbox, pages
 from priceproof.operators.stacked_headers import stacked_listings
 from priceproof.sources import html_spans
 from priceproof.sources.spreadsheets import read_sheet_rows
@@ -57,6 +58,12 @@ def test_a_sessions_own_batch_limit_is_kept(spark):
     assert session.conf.get(BATCH_BYTES_SETTING) == "5000"
 
 
+@pytest.mark.parametrize("read", [documents.decode, mailbox.searchable, mailbox.open_messages, pages.named_tables])
+def test_files_mail_and_report_pages_come_in_small_batches(spark, read):
+    columns = "html", "id AS message_id", "'a.csv' AS filename", "binary(html) AS content", "binary(html) AS raw"
+    assert most_documents_at_once(spark, lambda texts: read(texts.selectExpr(*columns))) < 30
+
+
 def test_workbooks_come_in_small_batches(spark):
     assert most_documents_at_once(spark, lambda texts: read_sheet_rows(texts.selectExpr("binary(html) content"))) < 30
 
